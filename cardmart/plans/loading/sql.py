@@ -69,20 +69,16 @@ directory AS (
 )"""
 
 
-def _cascade(*also_naming_card_keys: str) -> str:
-    """Clients, accounts, the directory and cards, merged from `loaded`."""
-    numbered = "(SELECT r.*, card_dir_key FROM accounts_rows r JOIN directory USING (period, card_num))"
-    return ",".join(
-        [
-            _merge("clients", "loaded", "dim_accounts_hist"),
-            _merge("accounts", "clients_rows", "dim_cards_hist"),
-            _directory("dim_cards_hist"),
-            _merge("cards", numbered, *also_naming_card_keys),
-        ]
-    )
-
-
-_ALL_MERGES = f"{_cascade('fact_transactions')}, {_merge('terminals', 'cards_rows', 'fact_transactions')}"
+_CARD_ROWS = "(SELECT r.*, card_dir_key FROM accounts_rows r JOIN directory USING (period, card_num))"
+_CASCADE = ",".join(
+    [
+        _merge("clients", "loaded", "dim_accounts_hist"),
+        _merge("accounts", "clients_rows", "dim_cards_hist"),
+        _directory("dim_cards_hist"),
+        _merge("cards", _CARD_ROWS, "fact_transactions"),
+    ]
+)
+_ALL_MERGES = f"{_CASCADE}, {_merge('terminals', 'cards_rows', 'fact_transactions')}"
 _LOADED = f"{UNSEEN}, loaded AS (SELECT 0 AS period, * FROM unseen)"
 
 
@@ -169,7 +165,7 @@ FROM accounts_all a LEFT JOIN clients_all c USING (client_key)
 """
 
 SCD2_CARDS_MERGE = f"""
-WITH {_LOADED}, {_cascade()}
+WITH {_LOADED}, {_CASCADE}
 SELECT card_num, c.version_no, card_key, card_dir_key, account_key, account_num, a.version_no AS account_version_no,
     c.start_dt, c.end_dt
 FROM cards_all c JOIN directory USING (card_dir_key) LEFT JOIN accounts_all a USING (account_key)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.grouping import join_summary
 from cardmart.sources.frames import union_all
-from cardmart.sources.scratch import pinned
+from cardmart.sources.scratch import pinned, spilled
 
 # How many steps an iterative plan may grow by before its lineage is cut.
 STEPS_PER_CHECKPOINT = 5
@@ -31,7 +31,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     def least_parents(edges: DataFrame, key: str) -> DataFrame:
         return edges.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("least"))
 
-    edges = pinned(shared_memberships(memberships).where("node != hub").selectExpr("node", "hub AS parent"))
+    edges = spilled(shared_memberships(memberships).where("node != hub").selectExpr("node", "hub AS parent"))
     while True:
         lifted = join_summary(edges, least_parents(edges, "parent"), "parent", "left").selectExpr(
             "node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved"
@@ -39,7 +39,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         gathered = join_summary(lifted, least_parents(lifted, "node"), "node").selectExpr(
             "IF(parent = least, node, parent) AS node", "least AS parent", "moved OR parent != least AS moved"
         )
-        edges = pinned(gathered.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
+        edges = spilled(gathered.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("node", "parent AS component")
 
@@ -52,7 +52,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     sources = pinned(sources.selectExpr("node", "node AS source").distinct())
     levels = [sources.withColumn("distance", F.lit(0))]
-    remaining = pinned(shared_memberships(memberships).drop("hub").join(sources, "node", "left"))
+    remaining = spilled(shared_memberships(memberships).drop("hub").join(sources, "node", "left"))
     frontier = remaining.where("source IS NOT NULL")
     distance = 0
     while not frontier.isEmpty():
@@ -60,7 +60,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         unreached = remaining.where("source IS NULL").drop("source")
         touched = frontier.groupBy("group").agg(F.min("source").alias("source"))
         reached = join_summary(unreached, touched, "group").groupBy("node").agg(F.min("source").alias("source"))
-        remaining = pinned(join_summary(unreached, reached, "node", "left"))
+        remaining = spilled(join_summary(unreached, reached, "node", "left"))
         frontier = remaining.where("source IS NOT NULL")
         levels.append(frontier.selectExpr("node", "source", f"{distance} AS distance"))
         if len(levels) == LEVELS_PER_UNION:

@@ -55,7 +55,7 @@ class Snowflake:
 
     @cached_property
     def directory(self) -> DataFrame:
-        return self.tables.read(schema.CARD_DIRECTORY)
+        return self.tables.read(schema.CARD_DIRECTORY).drop("load_ts")
 
     @cached_property
     def cards(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.clock import timestamp
 from cardmart.functions.labels import first_that_applies
 from cardmart.functions.validation import is_valid, violations
-from cardmart.schema import FEED_COLUMNS
+from cardmart.schema import STAGED
 
 CONFLICT = "conflict"
 OUT_OF_PERIOD = "out_of_period"
@@ -33,16 +33,18 @@ def has_status(status: str) -> Column:
     return F.col("status") == status
 
 
-def collapse_repeats(staged: DataFrame) -> DataFrame:
+def collapse_repeats(staged: DataFrame, one_batch: bool = False) -> DataFrame:
     """One row per batch and id among the valid rows. `conflict` tells whether differing rows carry the id.
 
     The rows of an id all agree exactly when their least and greatest agree. Both combine before the shuffle, so
-    any number of copies or variants of one id costs one row per task.
+    any number of copies or variants of one id costs one row per task. Knowing that there is only `one_batch`
+    leaves the result partitioned by id, which saves `with_status` its shuffle.
     """
-    record = f"struct({', '.join(name for name in FEED_COLUMNS if name != 'trans_id')})"
+    keys = ["trans_id"] if one_batch else ["trans_id", "load_ts"]
+    record = f"struct({', '.join(name for name in STAGED.columns if name not in keys)})"
     extremes = F.expr(f"min({record}) AS least"), F.expr(f"max({record}) AS greatest")
-    ids = staged.where(is_valid()).groupBy(*DELIVERY).agg(*extremes)
-    return ids.selectExpr(*DELIVERY, "least.*", "least != greatest AS conflict")
+    ids = staged.where(is_valid()).groupBy(*keys).agg(*extremes)
+    return ids.selectExpr(*keys, "least.*", "least != greatest AS conflict")
 
 
 def with_status(deliveries: DataFrame, stored: DataFrame, in_period: Column | None = None) -> DataFrame:

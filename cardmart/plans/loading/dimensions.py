@@ -7,15 +7,12 @@ tables at `location` are never changed. Running a job again with the same `outpu
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardmart.operators.triage import NEW, has_status
 from cardmart.operators.versions import with_version_no
 from cardmart.plans.loading import steps
-from cardmart.plans.loading.intake import DELIVERIES, run_job
+from cardmart.plans.loading.intake import run_job
 from cardmart.schema import ACCOUNTS, CARD_DIRECTORY, CARDS, CLIENTS, FACT, TERMINALS, Dimension
 from cardmart.sources.store import Snapshot
-from cardmart.sources.tables import open_tables
 
 
 def numbered_history(tables: Snapshot, dimension: Dimension) -> DataFrame:
@@ -82,9 +79,7 @@ def scd2_cards_merge(spark: SparkSession, location: str, output: str | None = No
 def card_directory_append(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Add unseen card numbers to the insert-only directory, and show the batch that brought each new one."""
     tables = run_job(spark, location, output, steps.extend_directory, FACT, CARD_DIRECTORY)
-    first_uses = tables.read(DELIVERIES).where(has_status(NEW)).groupBy("card_num").agg(F.min("load_ts").alias("added_ts"))
-    additions = first_uses.join(open_tables(spark, location).read(CARD_DIRECTORY), "card_num", "left_anti")
-    return tables.read(CARD_DIRECTORY).join(additions, "card_num", "left")
+    return tables.read(CARD_DIRECTORY).selectExpr("card_num", "card_dir_key", "load_ts AS added_ts")
 
 
 def scd1_terminals_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

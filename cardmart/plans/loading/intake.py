@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
 from cardmart.operators.timeline import HeavyKeys, heavy_keys
 from cardmart.operators.triage import CONFLICT, NEW, batch_sizes, collapse_repeats, has_status, in_batches, with_status
-from cardmart.schema import BY_BATCH, FACT, FEED_TYPES, STAGED, Table
+from cardmart.schema import FACT, STAGED, Table
 from cardmart.sources.frames import union_all
+from cardmart.sources.scratch import pinned
 from cardmart.sources.store import Snapshot, TableStore, Transaction
 from cardmart.sources.tables import Tables, open_tables, output_store
 
@@ -26,8 +27,8 @@ SURROGATE_KEYS = ("terminal_key", "client_key", "account_key", "card_key", "card
 # What the warehouse calls the feed's identifiers.
 WAREHOUSE_NAMES = ("client AS client_id", "terminal AS terminal_id")
 
-# Every id of every batch taken in, with its row and what became of it.
-DELIVERIES = Table("deliveries", {**FEED_TYPES, "status": "string"}, (BY_BATCH,))
+# The transactions that a job has taken in.
+SEEN_IDS = Table("seen_ids", {"trans_id": "string"})
 
 
 @dataclass(frozen=True)
@@ -112,9 +113,8 @@ class FeedJob:
             return
         staged = staged.where(in_batches(sizes))
         with self.store.transaction() as changes:
-            loaded = changes.read(DELIVERIES).where(has_status(NEW))
-            known = changes.read(FACT).select("trans_id").union(loaded.select("trans_id"))
-            triaged = changes.append_and_read(DELIVERIES, with_status(collapse_repeats(staged), known))
+            triaged = pinned(with_status(collapse_repeats(staged, len(sizes) == 1), changes.read(SEEN_IDS)))
+            changes.append(SEEN_IDS, triaged.where(has_status(NEW)))
             self.step(changes, Intake(staged, triaged, sizes))
             mark_completed(changes, list(sizes))
 
@@ -125,6 +125,7 @@ def start_job(spark: SparkSession, source: Tables, output: str | None, step: Ste
     if stored and not store.exists():
         with store.transaction() as changes:
             adopt_tables(changes, source, stored)
+            changes.attach(SEEN_IDS, *changes.paths(FACT.name))
     return FeedJob(store, step)
 
 

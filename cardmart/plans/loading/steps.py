@@ -84,7 +84,7 @@ def merge_histories(changes: Transaction, intake: Intake) -> FactLinks:
 
 def extend_directory(changes: Transaction, intake: Intake) -> DataFrame:
     """Append unseen card numbers to the directory. Returns the entries of all the intake's cards."""
-    stored = changes.read(CARD_DIRECTORY)
+    stored = changes.read(CARD_DIRECTORY).drop("load_ts")
     mentions = intake.rows.select("card_num", "load_ts").unionByName(stored, allowMissingColumns=True)
     cards = mentions.groupBy("card_num").agg(F.min("load_ts").alias("load_ts"), F.max("card_dir_key").alias("card_dir_key"))
     cards = pinned(cards.where("load_ts IS NOT NULL"))
@@ -93,7 +93,7 @@ def extend_directory(changes: Transaction, intake: Intake) -> DataFrame:
     last_key, sizes = _last_key(changes, "card_dir_key"), batch_sizes(unseen)
     added = changes.append_and_read(CARD_DIRECTORY, assign_keys(unseen, "card_dir_key", ["card_num"], last_key, sizes))
     changes.notes["last_keys"]["card_dir_key"] = last_key + sum(sizes.values())
-    return cards.where("card_dir_key IS NOT NULL").drop("load_ts").unionByName(added)
+    return cards.where("card_dir_key IS NOT NULL").unionByName(added).drop("load_ts")
 
 
 def upsert_latest(changes: Transaction, intake: Intake, dimensions: tuple[Dimension, ...] = DIMENSIONS) -> None:

@@ -30,7 +30,7 @@ from cardmart.plans.loading.intake import (
 )
 from cardmart.schema import DIMENSIONS, FACT, HISTORY_MODEL, QUARANTINE, TIMESTAMP, WAREHOUSE_TABLES, Table
 from cardmart.sources.frames import literal_frame, union_all
-from cardmart.sources.scratch import spilled
+from cardmart.sources.scratch import pinned, spilled
 from cardmart.sources.store import TableStore, Transaction
 from cardmart.sources.tables import PERIODS, Tables, current_period, period_stores
 
@@ -166,7 +166,7 @@ class Warehouse:
         return self._load(staged.where(in_batches(sizes)), sizes) if sizes else []
 
     def _load(self, staged: DataFrame, sizes: Mapping[datetime, int]) -> list[LoadOutcome]:
-        deliveries = spilled(collapse_repeats(staged))
+        deliveries = pinned(collapse_repeats(staged))
         spent = {date.fromisoformat(day) for day in self.current().snapshot().notes.get("spent_days", [])}
         outcomes = []
         for run in split_by_period(list(sizes), batch_spans(deliveries), spent):

@@ -124,8 +124,8 @@ TABLE_OPERATIONS = Table(
     },
 )
 
-# The history model: facts link to versions of their card and terminal. A fact's load_ts names the batch that
-# brought it, and is null for facts adopted from another system.
+# The history model: facts link to versions of their card and terminal. In the insert-only tables, load_ts names
+# the batch that brought a row; it is null for rows adopted from another system.
 FACT = Table(
     "fact_transactions",
     {
@@ -141,7 +141,7 @@ TERMINALS_HIST = Table(
     "dim_terminals_hist",
     {"terminal_key": "bigint", "terminal_id": "string", **feed_types(*TERMINAL_FIELDS), **_VALIDITY},
 )
-CARD_DIRECTORY = Table("dim_cards_directory", {"card_dir_key": "bigint", "card_num": "string"})
+CARD_DIRECTORY = Table("dim_cards_directory", {"card_dir_key": "bigint", "card_num": "string", "load_ts": TIMESTAMP})
 CARDS_HIST = Table(
     "dim_cards_hist", {"card_key": "bigint", "card_dir_key": "bigint", "account_key": "bigint", **_VALIDITY}
 )

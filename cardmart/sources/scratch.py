@@ -34,7 +34,11 @@ def pinned(rows: DataFrame) -> DataFrame:
 
 
 def spilled(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet. Better than `pinned` when readers each need a few of many columns."""
+    """Compute `rows` once into Parquet.
+
+    Better than `pinned` when readers each need a few of many columns, and in loops: a checkpoint keeps the
+    optimizer's size estimate, which every self-join multiplies until planning itself becomes slow.
+    """
     path = new_folder(rows.sparkSession, "spill")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

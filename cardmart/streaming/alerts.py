@@ -10,25 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.banking import holder_details
-from cardmart.functions.clock import day_of, midnight
+from cardmart.functions.clock import day_of
 from cardmart.operators import rules
 from cardmart.operators.grouping import last_per
 from cardmart.operators.snowflake import Snowflake, follow_holder
-from cardmart.operators.timeline import Timeline
 from cardmart.plans.loading.intake import Intake
 from cardmart.schema import (
     AMOUNT,
     BY_FRAUD_CODE,
     BY_FRAUD_DAY,
     HOLDER_COLUMNS,
-    TIME_ORDER,
+    NAME_FIELDS,
     TIMESTAMP,
     Table,
     feed_types,
 )
 from cardmart.sources.scratch import spilled
 from cardmart.sources.store import Transaction
-from cardmart.streaming.lateness import first_open_day, set_aside_untimely, timely_rows_after
+from cardmart.streaming.lateness import first_open_day, open_timeline, set_aside_untimely
 from cardmart.streaming.runner import replay
 
 EXPIRY_ALERTS = Table(
@@ -84,8 +83,7 @@ def stream_expiry_alerts(spark: SparkSession, location: str, output: str | None
 def rescreen_city_hops(changes: Transaction, intake: Intake) -> None:
     set_aside_untimely(changes, intake)
     first_day = first_open_day(intake)
-    rows = timely_rows_after(changes, midnight(first_day) - rules.HOP_SPAN)
-    timeline = Timeline.of(rows.select("card_num", *TIME_ORDER, *rules.HOP_COLUMNS, "passport_num"), "card_num", TIME_ORDER)
+    timeline = open_timeline(changes, intake, [*rules.HOP_COLUMNS, "passport_num"], rules.HOP_SPAN)
     hops = rules.city_hops(timeline).withColumn("fraud_day", day_of("trans_date")).where(F.col("fraud_day") >= first_day)
     last_hop = F.expr(
         "max(struct(trans_date AS fraud_dt, trans_id, prev1.terminal_city AS from_city, terminal_city AS to_city, "
@@ -104,11 +102,18 @@ def stream_city_hop(spark: SparkSession, location: str, output: str | None = Non
 def rescreen_amount_guessing(changes: Transaction, intake: Intake) -> None:
     set_aside_untimely(changes, intake)
     first_day = first_open_day(intake)
-    rows = timely_rows_after(changes, midnight(first_day) - rules.GUESS_SPAN)
-    attempts = rows.select("card_num", *TIME_ORDER, *rules.GUESS_COLUMNS, *holder_details())
-    guesses = rules.amount_guesses(Timeline.of(attempts, "card_num", TIME_ORDER)).where(day_of("trans_date") >= first_day)
-    first = f"prev{rules.GUESS_ATTEMPTS - 1}"
-    alerts = guesses.selectExpr("*", "trans_date AS fraud_dt", f"{first}.trans_date AS first_dt", f"{first}.amt AS first_amt")
+    columns = [*rules.GUESS_COLUMNS, *NAME_FIELDS, "passport_num", "phone"]
+    guesses = rules.amount_guesses(open_timeline(changes, intake, columns, rules.GUESS_SPAN))
+    first_try = F.col(f"prev{rules.GUESS_ATTEMPTS - 1}")
+    alerts = guesses.where(day_of("trans_date") >= first_day).select(
+        "trans_id",
+        "card_num",
+        first_try["trans_date"].alias("first_dt"),
+        first_try["amt"].alias("first_amt"),
+        "amt",
+        F.col("trans_date").alias("fraud_dt"),
+        *holder_details(),
+    )
     changes.replace_days(GUESS_ALERTS, alerts, first_day)
 
 

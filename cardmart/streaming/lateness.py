@@ -1,14 +1,15 @@
 """How late a row may be for the event-time streams. The limit bounds how far back a batch can change results."""
 
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardmart.functions.clock import interval, timestamp
-from cardmart.operators.triage import NEW, has_status
-from cardmart.plans.loading.intake import DELIVERIES, Intake
-from cardmart.schema import STAGED, Table
+from cardmart.functions.clock import interval, midnight, timestamp
+from cardmart.operators.timeline import Timeline
+from cardmart.plans.loading.intake import Intake
+from cardmart.schema import BY_BATCH, STAGED, TIME_ORDER, Table, feed_types
 from cardmart.sources.store import Transaction
 
 ALLOWED_LATENESS = timedelta(hours=72)
@@ -34,7 +35,14 @@ def set_aside_untimely(changes: Transaction, intake: Intake) -> None:
     changes.append(SET_ASIDE, intake.rows.where(~is_timely()).withColumn("reason", reason))
 
 
-def timely_rows_after(changes: Transaction, moment: datetime) -> DataFrame:
-    """The timely rows of all batches so far that are dated after `moment`. Older batches are not read."""
-    recent = (F.col("load_ts") > timestamp(moment)) & (F.col("trans_date") > timestamp(moment))
-    return changes.read(DELIVERIES).where(recent & has_status(NEW) & is_timely())
+def open_timeline(changes: Transaction, intake: Intake, columns: Sequence[str], lookback: timedelta) -> Timeline:
+    """Each card's timely rows, of this intake and earlier ones, from `lookback` before the first open day.
+
+    The intake's rows are kept for later batches. A row is never dated after its batch, so old batches are skipped.
+    """
+    kept = Table("timely_rows", feed_types("card_num", *TIME_ORDER, *columns), (BY_BATCH,))
+    start = timestamp(midnight(first_open_day(intake)) - lookback)
+    earlier = changes.read(kept).where((F.col("load_ts") > start) & (F.col("trans_date") > start))
+    arrived = intake.rows.where(is_timely()).selectExpr(*kept.stored_columns)
+    changes.append(kept, arrived)
+    return Timeline.of(earlier.unionByName(arrived), "card_num", TIME_ORDER)

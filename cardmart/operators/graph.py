@@ -71,7 +71,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 def spread_scores(arcs: DataFrame, start: DataFrame, steps: int, damping: float) -> DataFrame:
     """Personalised PageRank for a fixed number of steps.
 
-    `arcs` has one row per (`node`, `target`) with a `weight`, and `start` a `score` for some nodes. In a step each
+    `arcs` lead from a `node` to a `target` with a `weight`, and `start` gives some nodes a `score`. In a step each
     node splits its score among its targets by weight, and a node's new score is `damping` times what it receives
     plus the rest times its start score. Returns the `score` of every `node`.
     """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.clock import timestamp
-from cardmart.operators.timeline import Timeline, position, slice_rows
+from cardmart.operators.timeline import HeavyKeys, Timeline, position, slice_rows
 
 
 def assign_keys(
@@ -25,7 +25,8 @@ def assign_keys(
     offsets = dict(zip(sizes, accumulate(sizes.values(), initial=after)))
     offset = F.coalesce(*(F.when(F.col("load_ts") == timestamp(batch), start) for batch, start in offsets.items()))
     limit = slice_rows(rows.sparkSession)
-    heavy = {offsets[batch]: size for batch, size in sizes.items() if size > limit}
+    large = {offsets[batch]: size for batch, size in sizes.items() if size > limit}
+    heavy = HeavyKeys("_offset", list(large), sum(large.values()))
     batches = Timeline.of(rows.withColumn("_offset", offset), "_offset", order, heavy)
     numbered = batches.with_running(place=position()).rows()
     return numbered.withColumn(name, F.col("_offset") + F.col("place")).drop("_offset", "place")

@@ -50,8 +50,11 @@ class HistoryMerge:
         merged = union_all([closed.withColumn("end_dt", F.coalesce("end_dt", "closed_at")), self.chain.where(~was_current)])
         return merged.selectExpr(*self.dimension.history.columns)
 
-    def link(self, rows: DataFrame) -> DataFrame:
-        """Add the key of the version that is current after each row's own batch; fail if there is none."""
+    def link(self, rows: DataFrame, required: bool = True) -> DataFrame:
+        """Add the key of the version that is current after each row's own batch.
+
+        A row without such a version fails the job if the link is `required`, and is dropped otherwise.
+        """
         entity, key = self.dimension.entity, self.dimension.key
         # Without the zero-length versions an entity has at most one row per batch, which bounds the join.
         spans = self.chain.where("NOT (start_dt = end_dt) <=> true").selectExpr(
@@ -59,7 +62,7 @@ class HistoryMerge:
         )
         covering = f"{entity} = _entity AND (_from IS NULL OR _from <= load_ts) AND (_until IS NULL OR load_ts < _until)"
         resolved = f"coalesce({key}, raise_error(concat_ws(' ', 'no current version for {entity}', string({entity}))))"
-        linked = rows.join(spans, F.expr(covering), "left")
+        linked = rows.join(spans, F.expr(covering), "left" if required else "inner")
         return linked.withColumn(key, F.expr(resolved)).drop("_entity", "_from", "_until")
 
 
@@ -77,7 +80,7 @@ def merge_history(
     current = current_versions(history.selectExpr(entity, key, *tracked, "end_dt"), dimension)
 
     # The current version has no load_ts, so it sorts first and is what the entity's first row is compared with.
-    heavy = heavy_keys(rows, entity) if heavy is None else heavy
+    heavy = heavy or heavy_keys(rows, entity)
     walk = Timeline.of(union_all([rows, current]), entity, WALK_ORDER, heavy).with_previous(tracked)
     states = walk.where(~F.struct(*tracked).eqNullSafe(F.col("prev1"))).rows()
     states = pinned(states.withColumn("is_first", F.col("prev1").isNull()).drop("prev1"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardmart import schema
 from cardmart.functions.clock import midnight, timestamp
 from cardmart.operators.periods import LATER, Period
-from cardmart.operators.timeline import HeavyKeys, Timeline, heavy_keys
+from cardmart.operators.timeline import MAX_HEAVY_KEYS, HeavyKeys, Timeline, heavy_keys
 from cardmart.sources.tables import Tables, open_tables
 
 _BOOKKEEPING = ("start_dt", "end_dt", "expiry_band")
@@ -118,7 +118,17 @@ class Snowflake:
         return rows.join(attributes(self.terminals), "terminal_key", how)
 
     def heavy_cards(self, facts: DataFrame) -> HeavyKeys:
-        return heavy_keys(facts.select("card_key"), "card_dir_key", through=self.cards.select("card_key", "card_dir_key"))
+        """The cards with very many of `facts`.
+
+        Unless they have too many versions to list, they are selected by `card_key`. That filter reaches the fact
+        scan, so no fact is shuffled for both the heavy and the ordinary cards.
+        """
+        heavy = heavy_keys(facts, "card_dir_key", through=self.cards.select("card_key", "card_dir_key"))
+        if not heavy.values:
+            return heavy
+        versions = self.cards.where(F.col("card_dir_key").isin(heavy.values)).select("card_key")
+        keys = [version.card_key for version in versions.take(MAX_HEAVY_KEYS + 1)]
+        return HeavyKeys("card_key", keys, heavy.rows) if len(keys) <= MAX_HEAVY_KEYS else heavy
 
     def card_timeline(self, *columns: str, facts: DataFrame | None = None) -> Timeline:
         """Each card's transactions in time order, across its versions, with the given columns.
@@ -129,5 +139,5 @@ class Snowflake:
         rows = self.with_card(facts)
         if "terminal_city" in columns:
             rows = self.with_terminal(rows, "left")
-        rows = rows.select("card_dir_key", *schema.TIME_ORDER, *columns)
+        rows = rows.selectExpr("card_dir_key", "card_key", *schema.TIME_ORDER, *columns)
         return Timeline.of(rows, "card_dir_key", schema.TIME_ORDER, self.heavy_cards(facts))

@@ -12,9 +12,8 @@ Which keys count as heavy affects only speed, so a sample decides it.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -32,34 +31,41 @@ MAX_HEAVY_KEYS = 10_000
 _SAMPLES_PER_SLICE = 32
 _SLICE = "_slice"
 
-HeavyKeys = Mapping[Any, int]
-
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task is expected to sort."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The keys that are too large for one task: their rows are those whose `column` is among `values`.
+
+    `column` is usually the key itself. It may be any column that selects the same keys whole and can be filtered
+    on earlier. `rows` estimates how many rows that is.
+    """
+
+    column: str
+    values: Sequence = ()
+    rows: int = 0
+
+
 def heavy_keys(rows: DataFrame, key: str, through: DataFrame | None = None, at_most: int | None = None) -> HeavyKeys:
-    """Estimate which values of `key` have more rows than a slice, and how many.
+    """Estimate which values of `key` have more rows than a slice.
 
     If the key lives in a lookup table, pass it as `through`; only the sample is joined to it, on the columns
     they share. If the caller knows that there are `at_most` so many rows, a small input is not read at all.
     """
     limit = slice_rows(rows.sparkSession)
     if at_most is not None and at_most <= limit:
-        return {}
+        return HeavyKeys(key)
     fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
     sample = rows.sample(fraction, seed=0)
     if through is not None:
         sample = sample.join(through, [name for name in through.columns if name in rows.columns])
-    return heaviest(sample.groupBy(key).agg((F.count("*") / fraction).alias("size")), key, "size")
-
-
-def heaviest(sizes: DataFrame, key: str, size: str) -> HeavyKeys:
-    """The heavy keys of a table that already has one row per key with its size."""
-    heavy = sizes.where(F.col(key).isNotNull() & (F.col(size) > slice_rows(sizes.sparkSession)))
-    return {row[0]: int(row[1]) for row in heavy.select(key, size).orderBy(F.desc(size)).take(MAX_HEAVY_KEYS)}
+    sizes = sample.groupBy(key).agg(F.count(key).alias("_size")).where(f"_size > {limit * fraction}")
+    heaviest = dict(map(tuple, sizes.orderBy(F.desc("_size")).take(MAX_HEAVY_KEYS)))
+    return HeavyKeys(key, list(heaviest), int(sum(heaviest.values()) / fraction))
 
 
 @dataclass(frozen=True)
@@ -110,14 +116,14 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], heavy: HeavyKeys | None = None) -> "Timeline":
         """Arrange `rows`. Pass `heavy` where it is known already or cheaper to find from another table."""
-        heavy = heavy_keys(rows, key) if heavy is None else heavy
-        if not heavy:
+        heavy = heavy or heavy_keys(rows, key)
+        if not heavy.values:
             return cls(key, tuple(order), rows)
-        is_heavy = F.col(key).isin(list(heavy))
-        slices = min(MAX_SLICES, math.ceil(sum(heavy.values()) / slice_rows(rows.sparkSession)))
+        is_heavy = F.col(heavy.column).isin(list(heavy.values))
+        slices = min(MAX_SLICES, math.ceil(heavy.rows / slice_rows(rows.sparkSession)))
         sliced = rows.where(is_heavy).repartitionByRange(slices, key, *order).withColumn(_SLICE, F.spark_partition_id())
         # Range bounds are sampled, so the slices are pinned before two plans rely on them being the same.
-        return cls(key, tuple(order), rows.where(F.col(key).isNull() | ~is_heavy), pinned(sliced))
+        return cls(key, tuple(order), rows.where(F.col(heavy.column).isNull() | ~is_heavy), pinned(sliced))
 
     def rows(self) -> DataFrame:
         return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))

@@ -1,5 +1,7 @@
 """Sequence measures over each card's transactions, ordered by time and id across all the card's versions."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,15 +90,15 @@ def card_velocity(spark: SparkSession, location: str) -> DataFrame:
     def event(at: Column, **values: Column) -> Column:
         return F.struct(at.alias("at"), *(values.get(name, F.lit(None)).alias(name) for name in ("trans_id", *measures)))
 
-    per_transaction = F.array(
+    kinds = (
         event(now, count_20m=one, declines_20m=decline, count_1h=one, amt_1h=amount),
         event(now, trans_id=F.col("trans_id")),
         event(now + interval(GUESS_SPAN), count_20m=-one, declines_20m=-decline),
         event(now + interval(HOP_SPAN), count_1h=-one, amt_1h=-amount),
     )
-    events = model.with_card(model.fact).select("card_dir_key", F.inline(per_transaction))
-    heavy = {card: 4 * rows for card, rows in model.heavy_cards(model.fact).items()}
-    timeline = Timeline.of(events, "card_dir_key", ["at", "trans_id"], heavy)
+    events = model.with_card(model.fact).select("card_dir_key", "card_key", F.inline(F.array(*kinds)))
+    heavy = model.heavy_cards(model.fact)
+    timeline = Timeline.of(events, "card_dir_key", ["at", "trans_id"], replace(heavy, rows=heavy.rows * len(kinds)))
     readings = timeline.with_running(**{name: running_sum(F.col(name)) for name in measures}).rows()
     return readings.where("trans_id IS NOT NULL").selectExpr(
         "trans_id",

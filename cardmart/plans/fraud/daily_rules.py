@@ -39,7 +39,7 @@ def expired_contract_alerts(model: Snowflake, day: date | None) -> DataFrame:
 
 
 def city_hop_alerts(model: Snowflake, day: date | None, span: timedelta = rules.HOP_SPAN) -> DataFrame:
-    timeline = model.card_timeline("card_key", "trans_day", *rules.HOP_COLUMNS, facts=model.transactions_on(day, day, span))
+    timeline = model.card_timeline("trans_day", *rules.HOP_COLUMNS, facts=model.transactions_on(day, day, span))
     hops = rules.city_hops(timeline, span).where(F.col("trans_day") == F.lit(day))
     last_hops = last_per(hops.select("card_dir_key", "card_key", *TIME_ORDER), ["card_dir_key"], TIME_ORDER)
     return as_alerts(last_hops, model.holders(), CITY_HOP, "card_dir_key", "trans_id")
@@ -49,7 +49,7 @@ def amount_guessing_alerts(
     model: Snowflake, day: date | None, span: timedelta = rules.GUESS_SPAN, attempts: int = rules.GUESS_ATTEMPTS
 ) -> DataFrame:
     facts = model.transactions_on(day, day, span)
-    timeline = model.card_timeline("card_key", "trans_day", *rules.GUESS_COLUMNS, facts=facts)
+    timeline = model.card_timeline("trans_day", *rules.GUESS_COLUMNS, facts=facts)
     guesses = rules.amount_guesses(timeline, span, attempts).where(F.col("trans_day") == F.lit(day))
     return as_alerts(guesses, model.holders(), AMOUNT_GUESSING, "trans_id", "card_dir_key")
 

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 
 from cardmart.domain import AMOUNT_GUESSING, CITY_HOP
 from cardmart.functions.banking import time_span
-from cardmart.functions.clock import within
+from cardmart.functions.clock import day_of, within
+from cardmart.functions.labels import first_that_applies
 from cardmart.operators.rules import GUESS_ATTEMPTS, GUESS_COLUMNS, GUESS_SPAN, HOP_SPAN
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.timeline import Timeline
-from cardmart.plans.fraud.daily_rules import as_alerts
-from cardmart.schema import TIME_ORDER
+from cardmart.plans.fraud.daily_rules import (
+    amount_guessing_alerts,
+    as_alerts,
+    city_hop_alerts,
+    expired_contract_alerts,
+    expired_passport_alerts,
+)
+from cardmart.schema import HOLDER_COLUMNS, TIME_ORDER
+from cardmart.sources.frames import union_all
 
 
 def literal_city_hop_alerts(model: Snowflake, day: date | None) -> DataFrame:
@@ -70,3 +78,27 @@ def fraud_amount_guessing_literal(spark: SparkSession, location: str, day: date
     """The amount-guessing rule by its legacy definition, which needs the guesses to be the card's only use."""
     model = Snowflake.open(spark, location)
     return literal_amount_guessing_alerts(model, day or model.business_day)
+
+
+def fraud_report_literal(spark: SparkSession, location: str, day: date | None = None) -> DataFrame:
+    """The whole legacy report of a day: the two expiry rules and the legacy sequence rules.
+
+    Like the old current-day view, it leaves out the sequence alerts that are dated the evening before.
+    """
+    model = Snowflake.open(spark, location)
+    day = day or model.business_day
+    rules = (expired_passport_alerts, expired_contract_alerts, literal_city_hop_alerts, literal_amount_guessing_alerts)
+    alerts = union_all(rule(model, day).select("fraud_dt", *HOLDER_COLUMNS, "fraud_type") for rule in rules)
+    return alerts.where(day_of("fraud_dt") == F.lit(day))
+
+
+def fraud_rule_migration(spark: SparkSession, location: str, day: date | None = None) -> DataFrame:
+    """Show what switching from the legacy sequence rules changes: per rule and card, which definition flags it."""
+    model = Snowflake.open(spark, location)
+    day = day or model.business_day
+    legacy = model.with_card(union_all([literal_city_hop_alerts(model, day), literal_amount_guessing_alerts(model, day)]))
+    current = union_all([city_hop_alerts(model, day), amount_guessing_alerts(model, day)])
+    both = union_all([legacy.withColumnRenamed("fraud_dt", "legacy_dt"), current.withColumnRenamed("fraud_dt", "current_dt")])
+    cards = both.groupBy("fraud_type", "card_dir_key").agg(*(F.max(name).alias(name) for name in ("legacy_dt", "current_dt")))
+    only = {"legacy_only": F.col("current_dt").isNull(), "current_only": F.col("legacy_dt").isNull()}
+    return cards.withColumn("flagged_by", first_that_applies(only, "both"))

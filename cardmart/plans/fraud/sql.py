@@ -81,6 +81,27 @@ hits AS (
 SELECT card_key, {_ALERT} FROM hits JOIN holders USING (card_key) WHERE client_id IS NOT NULL
 """
 
+_LEGACY_SEQUENCES = f"({FRAUD_CITY_HOP_LITERAL}) UNION ALL BY NAME ({FRAUD_AMOUNT_GUESSING_LITERAL})"
+
+FRAUD_REPORT_LITERAL = f"""
+SELECT fraud_dt, passport, fio, phone, fraud_type
+FROM (({FRAUD_EXPIRED_PASSPORT}) UNION ALL BY NAME ({FRAUD_EXPIRED_CONTRACT}) UNION ALL BY NAME {_LEGACY_SEQUENCES})
+WHERE fraud_dt::date = {LATEST_DAY}
+"""
+
+FRAUD_RULE_MIGRATION = f"""
+SELECT fraud_type, card_dir_key, legacy_dt, current_dt,
+    CASE WHEN current_dt IS NULL THEN 'legacy_only' WHEN legacy_dt IS NULL THEN 'current_only' ELSE 'both' END
+        AS flagged_by
+FROM (
+    SELECT fraud_type, card_dir_key, max(fraud_dt) AS legacy_dt
+    FROM ({_LEGACY_SEQUENCES}) JOIN dim_cards_hist USING (card_key) GROUP BY ALL
+) FULL JOIN (
+    SELECT fraud_type, card_dir_key, max(fraud_dt) AS current_dt
+    FROM ({_latest_day("card_dir_key", "city_hop", "amount_guessing")}) GROUP BY ALL
+) USING (fraud_type, card_dir_key)
+"""
+
 FRAUD_REPORT_BACKFILL = f"""
 WITH {_ALERTS}
 SELECT trans_day AS fraud_day, fraud_code, count(*) AS alerts, count(DISTINCT card_dir_key) AS cards,

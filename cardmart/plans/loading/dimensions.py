@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.operators.versions import with_version_no
 from cardmart.plans.loading import steps
-from cardmart.plans.loading.intake import run_job
-from cardmart.schema import ACCOUNTS, CARD_DIRECTORY, CARDS, CLIENTS, FACT, TERMINALS, Dimension
+from cardmart.plans.loading.intake import against_whole_history, run_job
+from cardmart.schema import ACCOUNTS, CARD_DIRECTORY, CARDS, CLIENTS, FACT, TERMINALS, VALIDITY, Dimension
 from cardmart.sources.store import Snapshot
 
+_UP_TO_ACCOUNTS = (CLIENTS.history, ACCOUNTS.history)
+_UP_TO_CARDS = (*_UP_TO_ACCOUNTS, CARD_DIRECTORY, CARDS.history)
+
 
 def numbered_history(tables: Snapshot, dimension: Dimension) -> DataFrame:
     """A history table with each entity's versions numbered from 1."""
     numbered = with_version_no(tables.read(dimension.history), dimension)
-    return numbered.selectExpr(dimension.entity, "version_no", dimension.key, *dimension.tracked, "start_dt", "end_dt")
+    return numbered.selectExpr(dimension.entity, "version_no", dimension.key, *dimension.tracked, *VALIDITY)
 
 
 def version_names(tables: Snapshot, dimension: Dimension, number: str) -> DataFrame:
@@ -26,6 +29,21 @@ def version_names(tables: Snapshot, dimension: Dimension, number: str) -> DataFr
     return with_version_no(tables.read(dimension.history).select(dimension.key, dimension.entity), dimension, number)
 
 
+def account_versions(tables: Snapshot) -> DataFrame:
+    """Account history with the client version that each row links to."""
+    clients = version_names(tables, CLIENTS, "client_version_no")
+    linked = numbered_history(tables, ACCOUNTS).join(clients, "client_key", "left")
+    return linked.selectExpr("account_num", "version_no", "account_key", "valid_to", *clients.columns, *VALIDITY)
+
+
+def card_versions(tables: Snapshot) -> DataFrame:
+    """The history of the cards in the directory, with the account version that each row links to."""
+    accounts = version_names(tables, ACCOUNTS, "account_version_no")
+    cards = numbered_history(tables, CARDS).join(tables.read(CARD_DIRECTORY), "card_dir_key")
+    linked = cards.join(accounts, "account_key", "left")
+    return linked.selectExpr("card_num", "version_no", "card_key", "card_dir_key", *accounts.columns, *VALIDITY)
+
+
 def scd2_terminals_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Merge staged terminals into their history, closing a version and opening the next on every change."""
     return numbered_history(run_job(spark, location, output, steps.merge_terminals, FACT, TERMINALS.history), TERMINALS)
@@ -36,44 +54,38 @@ def scd2_clients_merge(spark: SparkSession, location: str, output: str | None =
     return numbered_history(run_job(spark, location, output, steps.merge_clients, FACT, CLIENTS.history), CLIENTS)
 
 
+def scd2_accounts_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge staged accounts into their history; a new contract date, owner or client version opens a version."""
+    return account_versions(run_job(spark, location, output, steps.merge_accounts, FACT, *_UP_TO_ACCOUNTS))
+
+
+def scd2_cards_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge staged cards into their history, carrying client and account changes down to new card versions."""
+    return card_versions(run_job(spark, location, output, steps.merge_cards, FACT, *_UP_TO_CARDS))
+
+
 def scd2_terminals_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Merge terminals against their whole history, so that a stale address never reopens an old state."""
-    step = partial(steps.merge_terminals, compare="history")
+    step = against_whole_history(steps.merge_terminals)
     return numbered_history(run_job(spark, location, output, step, TERMINALS.history), TERMINALS)
 
 
 def scd2_clients_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Merge clients against their whole history, so that stale or resent attributes never reopen an old state."""
-    step = partial(steps.merge_clients, compare="history")
+    step = against_whole_history(steps.merge_clients)
     return numbered_history(run_job(spark, location, output, step, CLIENTS.history), CLIENTS)
 
 
-def scd2_accounts_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Merge staged accounts into their history; a new contract date, owner or client version opens a version."""
-    tables = run_job(spark, location, output, steps.merge_accounts, FACT, CLIENTS.history, ACCOUNTS.history)
-    return (
-        numbered_history(tables, ACCOUNTS)
-        .join(version_names(tables, CLIENTS, "client_version_no"), "client_key", "left")
-        .selectExpr(
-            *("account_num", "version_no", "account_key", "valid_to"),
-            *("client_key", "client_id", "client_version_no", "start_dt", "end_dt"),
-        )
-    )
+def scd2_accounts_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge clients and then accounts against their whole history, to reproduce the legacy account versions."""
+    step = against_whole_history(steps.merge_accounts)
+    return account_versions(run_job(spark, location, output, step, *_UP_TO_ACCOUNTS))
 
 
-def scd2_cards_merge(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Merge staged cards into their history, carrying client and account changes down to new card versions."""
-    stored = (FACT, CLIENTS.history, ACCOUNTS.history, CARD_DIRECTORY, CARDS.history)
-    tables = run_job(spark, location, output, steps.merge_cards, *stored)
-    return (
-        numbered_history(tables, CARDS)
-        .join(tables.read(CARD_DIRECTORY), "card_dir_key")
-        .join(version_names(tables, ACCOUNTS, "account_version_no"), "account_key", "left")
-        .selectExpr(
-            *("card_num", "version_no", "card_key", "card_dir_key"),
-            *("account_key", "account_num", "account_version_no", "start_dt", "end_dt"),
-        )
-    )
+def scd2_cards_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Merge clients, accounts and then cards against their whole history, to reproduce the legacy card versions."""
+    step = against_whole_history(steps.merge_cards)
+    return card_versions(run_job(spark, location, output, step, *_UP_TO_CARDS))
 
 
 def card_directory_append(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

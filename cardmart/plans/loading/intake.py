@@ -5,7 +5,7 @@ jobs that maintain a single table, and the streams.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 from typing import Any
@@ -37,21 +37,21 @@ class Intake:
 
     `staged` holds their rows as delivered, and `triaged` one stored row per batch and id with its status.
     `sizes` gives the staged rows of each batch, in order of arrival.
+
+    A `legacy` intake merges dimensions the old way: resent rows count too, and a row is compared with every version
+    that its entity ever had instead of the current one.
     """
 
     staged: DataFrame
     triaged: DataFrame
     sizes: Mapping[datetime, int]
+    legacy: bool = False
 
     @cached_property
     def rows(self) -> DataFrame:
         """The transactions to load."""
-        return self.triaged.where(has_status(NEW)).selectExpr("*", *WAREHOUSE_NAMES).drop("status")
-
-    @property
-    def rows_with_resends(self) -> DataFrame:
-        """Every valid, unambiguous row, whether or not its id was seen before."""
-        return self.triaged.where(~has_status(CONFLICT)).selectExpr("*", *WAREHOUSE_NAMES).drop("status")
+        wanted = ~has_status(CONFLICT) if self.legacy else has_status(NEW)
+        return self.triaged.where(wanted).selectExpr("*", *WAREHOUSE_NAMES).drop("status")
 
     def heavy(self, key: str, through: DataFrame | None = None) -> HeavyKeys:
         """The values of `key` with very many rows."""
@@ -61,6 +61,11 @@ class Intake:
 Step = Callable[[Transaction, Intake], Any]
 
 
+def against_whole_history(step: Step) -> Step:
+    """The legacy variant of a step that merges history tables."""
+    return lambda changes, intake: step(changes, replace(intake, legacy=True))
+
+
 def completed_batches(notes: Mapping[str, Any]) -> list[datetime]:
     return [datetime.fromisoformat(text) for text in notes.get("completed", [])]
 

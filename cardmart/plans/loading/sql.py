@@ -19,7 +19,7 @@ def _last_key(key: str, *tables: str) -> str:
     return f"if(period = 0, (SELECT max(mentioned) FROM ({mentions})), 0)"
 
 
-def _merge(name: str, rows: str, *also_naming_keys: str) -> str:
+def _merge(name: str, rows: str, *also_naming_keys: str, legacy: bool = False) -> str:
     """`<name>_new`, `<name>_all` and `<name>_rows`: new versions, all versions, and `rows` with their version.
 
     `rows` carry a `period`. The stored history belongs to period 0.
@@ -27,6 +27,11 @@ def _merge(name: str, rows: str, *also_naming_keys: str) -> str:
     key, entity, tracked = _DIMENSIONS[name]
     stored = f"dim_{name}_hist"
     same = f"n.period = r.period AND n.{entity} = r.{entity}"
+    state = f"struct_pack({entity}, {tracked})"
+    candidates = (
+        f"(FROM {rows} ANTI JOIN (SELECT {state} AS known FROM {stored}) ON known IS NOT DISTINCT FROM {state} "
+        f"QUALIFY row_number() OVER (PARTITION BY {state} ORDER BY load_ts, trans_date, trans_id) = 1)"
+    )
     return f"""
 {name}_old AS (SELECT 0 AS period, * FROM {stored}),
 {name}_new AS MATERIALIZED (
@@ -36,7 +41,7 @@ def _merge(name: str, rows: str, *also_naming_keys: str) -> str:
     FROM (
         SELECT *, row_number() OVER w AS step, lag(struct_pack({tracked})) OVER w AS before
         FROM (
-            SELECT period, {entity}, {tracked}, load_ts, trans_date, trans_id FROM {rows}
+            SELECT period, {entity}, {tracked}, load_ts, trans_date, trans_id FROM {candidates if legacy else rows}
             UNION ALL BY NAME SELECT period, {entity}, {tracked} FROM {current(f"{name}_old", entity, key)}
         )
         WINDOW w AS (PARTITION BY period, {entity} ORDER BY load_ts NULLS FIRST, trans_date, trans_id)
@@ -50,10 +55,12 @@ def _merge(name: str, rows: str, *also_naming_keys: str) -> str:
     FROM (FROM {name}_old UNION ALL BY NAME SELECT * EXCLUDE (inserted) FROM {name}_new) r
 ),
 {name}_rows AS MATERIALIZED (
-    SELECT *, coalesce(
-        (SELECT max(n.{key}) FROM {name}_new n WHERE {same} AND n.start_dt <= r.load_ts),
-        (SELECT max(n.{key}) FROM {name}_old n WHERE {same} AND n.end_dt IS NULL)) AS {key}
-    FROM {rows} r
+    SELECT * FROM (
+        SELECT *, coalesce(
+            (SELECT max(n.{key}) FROM {name}_new n WHERE {same} AND n.start_dt <= r.load_ts),
+            (SELECT max(n.{key}) FROM {name}_old n WHERE {same} AND n.end_dt IS NULL)) AS {key}
+        FROM {"loaded" if name == "accounts" else rows} r
+    ) WHERE {key} IS NOT NULL
 )"""
 
 
@@ -69,17 +76,15 @@ directory AS (
 )"""
 
 
-_CARD_ROWS = "(SELECT r.*, card_dir_key FROM accounts_rows r JOIN directory USING (period, card_num))"
-_CASCADE = ",".join(
-    [
-        _merge("clients", "loaded", "dim_accounts_hist"),
-        _merge("accounts", "clients_rows", "dim_cards_hist"),
-        _directory("dim_cards_hist"),
-        _merge("cards", _CARD_ROWS, "fact_transactions"),
-    ]
-)
-_ALL_MERGES = f"{_CASCADE}, {_merge('terminals', 'cards_rows', 'fact_transactions')}"
-_LOADED = f"{UNSEEN}, loaded AS (SELECT 0 AS period, * FROM unseen)"
+def _up_to_accounts(*also_naming_keys: str, legacy: bool = False) -> str:
+    clients = _merge("clients", "loaded", "dim_accounts_hist", legacy=legacy)
+    return f"{clients}, {_merge('accounts', 'clients_rows', *also_naming_keys, legacy=legacy)}"
+
+
+def _up_to_cards(*also_naming_keys: str, legacy: bool = False) -> str:
+    rows = "(SELECT r.*, card_dir_key FROM accounts_rows r JOIN directory USING (period, card_num))"
+    cards = _merge("cards", rows, *also_naming_keys, legacy=legacy)
+    return f"{_up_to_accounts('dim_cards_hist', legacy=legacy)}, {_directory('dim_cards_hist')}, {cards}"
 
 
 def _history(name: str) -> str:
@@ -87,20 +92,6 @@ def _history(name: str) -> str:
     return f"SELECT {entity}, version_no, {key}, {tracked}, start_dt, end_dt FROM {name}_all"
 
 
-def _against_whole_history(name: str) -> str:
-    _, entity, tracked = _DIMENSIONS[name]
-    return f"""
-WITH {USABLE},
-states AS (SELECT {entity}, {tracked} FROM usable EXCEPT SELECT {entity}, {tracked} FROM dim_{name}_hist),
-loaded AS (
-    SELECT 0 AS period, * FROM usable u
-    WHERE EXISTS (FROM states s WHERE {" AND ".join(
-        f"s.{column} IS NOT DISTINCT FROM u.{column}" for column in [entity, *tracked.split(", ")])})
-    QUALIFY row_number() OVER (PARTITION BY {entity}, {tracked} ORDER BY load_ts, trans_date, trans_id) = 1
-), {_merge(name, "loaded")}
-{_history(name)}"""
-
-
 def _overwritten(key: str, attributes: str) -> str:
     return f"""
 WITH {USABLE},
@@ -150,26 +141,30 @@ routed AS MATERIALIZED (
 loaded AS (SELECT * FROM routed WHERE outcome = 'loaded')"""
 
 
+_LOADED = f"{UNSEEN}, loaded AS (SELECT 0 AS period, * FROM unseen)"
+_RESENT_TOO = f"{USABLE}, loaded AS (SELECT 0 AS period, * FROM usable)"
+_ALL_MERGES = f"{_up_to_cards('fact_transactions')}, {_merge('terminals', 'cards_rows', 'fact_transactions')}"
 _STORED_PERIODS = f"{USABLE}, {_periods('stg_data', 'fact_transactions')}"
 
-SCD2_TERMINALS_MERGE = f"WITH {_LOADED}, {_merge('terminals', 'loaded', 'fact_transactions')} {_history('terminals')}"
-SCD2_CLIENTS_MERGE = f"WITH {_LOADED}, {_merge('clients', 'loaded')} {_history('clients')}"
-SCD2_TERMINALS_HISTORY = _against_whole_history("terminals")
-SCD2_CLIENTS_HISTORY = _against_whole_history("clients")
-
-SCD2_ACCOUNTS_MERGE = f"""
-WITH {_LOADED}, {_merge("clients", "loaded", "dim_accounts_hist")}, {_merge("accounts", "clients_rows")}
+_ACCOUNT_VERSIONS = """
 SELECT account_num, a.version_no, account_key, valid_to, client_key, client_id, c.version_no AS client_version_no,
     a.start_dt, a.end_dt
-FROM accounts_all a LEFT JOIN clients_all c USING (client_key)
-"""
+FROM accounts_all a LEFT JOIN clients_all c USING (client_key)"""
 
-SCD2_CARDS_MERGE = f"""
-WITH {_LOADED}, {_CASCADE}
+_CARD_VERSIONS = """
 SELECT card_num, c.version_no, card_key, card_dir_key, account_key, account_num, a.version_no AS account_version_no,
     c.start_dt, c.end_dt
-FROM cards_all c JOIN directory USING (card_dir_key) LEFT JOIN accounts_all a USING (account_key)
-"""
+FROM cards_all c JOIN directory USING (card_dir_key) LEFT JOIN accounts_all a USING (account_key)"""
+
+SCD2_TERMINALS_MERGE = f"WITH {_LOADED}, {_merge('terminals', 'loaded', 'fact_transactions')} {_history('terminals')}"
+SCD2_CLIENTS_MERGE = f"WITH {_LOADED}, {_merge('clients', 'loaded')} {_history('clients')}"
+SCD2_ACCOUNTS_MERGE = f"WITH {_LOADED}, {_up_to_accounts()} {_ACCOUNT_VERSIONS}"
+SCD2_CARDS_MERGE = f"WITH {_LOADED}, {_up_to_cards('fact_transactions')} {_CARD_VERSIONS}"
+
+SCD2_TERMINALS_HISTORY = f"WITH {_RESENT_TOO}, {_merge('terminals', 'loaded', legacy=True)} {_history('terminals')}"
+SCD2_CLIENTS_HISTORY = f"WITH {_RESENT_TOO}, {_merge('clients', 'loaded', legacy=True)} {_history('clients')}"
+SCD2_ACCOUNTS_HISTORY = f"WITH {_RESENT_TOO}, {_up_to_accounts(legacy=True)} {_ACCOUNT_VERSIONS}"
+SCD2_CARDS_HISTORY = f"WITH {_RESENT_TOO}, {_up_to_cards(legacy=True)} {_CARD_VERSIONS}"
 
 CARD_DIRECTORY_APPEND = f"WITH {_LOADED}, {_directory()} SELECT card_num, card_dir_key, added_ts FROM directory"
 

@@ -4,8 +4,9 @@ Versions cascade: an account tracks its client's version and a card its account'
 accounts, and accounts before cards; everything else is independent and runs side by side.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Literal
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from cardmart.operators.keys import assign_keys
 from cardmart.operators.periods import with_expiry_band
 from cardmart.operators.scd1 import merge_latest
 from cardmart.operators.scd2 import Changes, HistoryMerge, merge_history, unseen_states
-from cardmart.operators.timeline import HeavyKeys
 from cardmart.operators.triage import batch_sizes, refused_rows
 from cardmart.plans.loading.intake import Intake
 from cardmart.plans.maintenance.metadata import refresh_metadata
@@ -35,9 +35,6 @@ from cardmart.sources.frames import literal_frame
 from cardmart.sources.scratch import pinned
 from cardmart.sources.store import Transaction
 
-# What a staged row is compared with: its entity's current version, or every version it ever had.
-Compare = Literal["current", "history"]
-
 
 @dataclass(frozen=True)
 class FactLinks:
@@ -51,18 +48,18 @@ class FactLinks:
         return self.terminals.link(self.cards.link(rows.join(self.directory, "card_num", "left")))
 
 
-def merge_terminals(changes: Transaction, intake: Intake, compare: Compare = "current") -> HistoryMerge:
-    return _merge_root(changes, intake, TERMINALS, compare)
+def merge_terminals(changes: Transaction, intake: Intake) -> HistoryMerge:
+    return _merge(changes, intake, TERMINALS, intake.rows)
 
 
-def merge_clients(changes: Transaction, intake: Intake, compare: Compare = "current") -> HistoryMerge:
-    return _merge_root(changes, intake, CLIENTS, compare)
+def merge_clients(changes: Transaction, intake: Intake) -> HistoryMerge:
+    return _merge(changes, intake, CLIENTS, intake.rows)
 
 
 def merge_accounts(changes: Transaction, intake: Intake) -> HistoryMerge:
     """Merge clients, then accounts."""
-    rows = merge_clients(changes, intake).link(intake.rows)
-    return _merge(changes, intake, ACCOUNTS, rows, intake.heavy(ACCOUNTS.entity))
+    rows = merge_clients(changes, intake).link(intake.rows, required=not intake.legacy)
+    return _merge(changes, intake, ACCOUNTS, rows)
 
 
 def merge_cards(changes: Transaction, intake: Intake) -> tuple[DataFrame, HistoryMerge]:
@@ -70,8 +67,8 @@ def merge_cards(changes: Transaction, intake: Intake) -> tuple[DataFrame, Histor
     accounts, directory = run_together(
         changes.spark, lambda: merge_accounts(changes, intake), lambda: extend_directory(changes, intake)
     )
-    rows = accounts.link(intake.rows).join(directory, "card_num")
-    return directory, _merge(changes, intake, CARDS, rows, intake.heavy(CARDS.entity, through=directory))
+    rows = accounts.link(intake.rows, required=not intake.legacy).join(directory, "card_num")
+    return directory, _merge(changes, intake, CARDS, rows, through=directory)
 
 
 def merge_histories(changes: Transaction, intake: Intake) -> FactLinks:
@@ -128,19 +125,16 @@ def load_everything(changes: Transaction, intake: Intake) -> None:
     refresh_metadata(changes, max(intake.sizes))
 
 
-def _merge_root(changes: Transaction, intake: Intake, dimension: Dimension, compare: Compare) -> HistoryMerge:
-    """Merge a dimension that has no parent."""
-    if compare == "current":
-        return _merge(changes, intake, dimension, intake.rows, intake.heavy(dimension.entity))
-    rows = pinned(unseen_states(changes.read(dimension.history), intake.rows_with_resends, dimension))
-    return _merge(changes, intake, dimension, rows, None)
-
-
 def _merge(
-    changes: Transaction, intake: Intake, dimension: Dimension, rows: DataFrame, heavy: HeavyKeys | None
+    changes: Transaction, intake: Intake, dimension: Dimension, rows: DataFrame, through: DataFrame | None = None
 ) -> HistoryMerge:
     """Merge rows into a history table and log one counter row per batch, zeros included."""
-    merge = merge_history(changes.read(dimension.history), rows, dimension, _last_key(changes, dimension.key), heavy)
+    history = changes.read(dimension.history)
+    if intake.legacy:
+        rows, heavy = pinned(unseen_states(history, rows, dimension)), None
+    else:
+        heavy = intake.heavy(dimension.entity, through)
+    merge = merge_history(history, rows, dimension, _last_key(changes, dimension.key), heavy)
     changes.notes["last_keys"][dimension.key] = merge.last_key
     if merge.changes:
         changes.replace(dimension.history, with_expiry_band(merge.history(), dimension, changes.notes))
@@ -148,7 +142,7 @@ def _merge(
     return merge
 
 
-def log_counters(changes: Transaction, dimension: Dimension, counts: dict) -> None:
+def log_counters(changes: Transaction, dimension: Dimension, counts: Mapping[datetime, Changes]) -> None:
     rows = [(counted.updates, counted.inserts, batch) for batch, counted in counts.items()]
     changes.append(dimension.counters, literal_frame(changes.spark, rows, dimension.counters.columns))
 

@@ -64,8 +64,7 @@ def with_card_context(model: Snowflake) -> DataFrame:
         *(*TIME_ORDER, "trans_day", "card_key", *OPERATION_FIELDS, "terminal_id", "terminal_type", "terminal_city"),
         f"{LOG_AMOUNT} AS log_amt",
     )
-    heavy = {str(card): size for card, size in model.heavy_cards(model.fact).items()}
-    timeline = Timeline.of(rows, "card", TIME_ORDER, heavy).with_running(
+    timeline = Timeline.of(rows, "card", TIME_ORDER, model.heavy_cards(model.fact)).with_running(
         uses_so_far=position(),
         first_use=running_min(F.col("trans_date")),
         log_amt_so_far=running_sum(F.col("log_amt")),

@@ -54,7 +54,7 @@ def terminal_risk_spread(spark: SparkSession, location: str, steps: int = RISK_S
     model = Snowflake.open(spark, location)
     card = "named_struct('kind', 'card', 'node', string(card_dir_key))"
     terminal = "named_struct('kind', 'terminal', 'node', terminal_id)"
-    uses = model.with_terminal(model.with_card(model.fact)).groupBy("card_dir_key", "terminal_id").count()
+    uses = model.with_terminal(model.with_card(model.fact.groupBy("card_key", "terminal_key").count()))
     arcs = pinned(uses).selectExpr(f"stack(2, {card}, {terminal}, {terminal}, {card}) AS (node, target)", "count AS weight")
 
     suspects = pinned(model.with_terminal(model.with_card(model.confirmed_frauds())).selectExpr(f"{card} AS node").distinct())

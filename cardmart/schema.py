@@ -101,7 +101,7 @@ BY_FRAUD_DAY = Partition("fraud_day", "date", "CAST(fraud_dt AS date)", many_val
 BY_FRAUD_CODE = Partition("fraud_code", "string")
 BY_EXPIRY_BAND = Partition("expiry_band", "string", "'other'")
 
-_VALIDITY = {"start_dt": TIMESTAMP, "end_dt": TIMESTAMP}
+VALIDITY = {"start_dt": TIMESTAMP, "end_dt": TIMESTAMP}
 _AUDIT = {"create_dt": TIMESTAMP, "update_dt": TIMESTAMP}
 _COUNTERS = {"quality_update": "bigint", "quality_insert": "bigint", "dt_update": TIMESTAMP}
 LINE_POSITION = {"file_name": "string", "line_no": "bigint"}
@@ -139,20 +139,20 @@ FACT = Table(
 )
 TERMINALS_HIST = Table(
     "dim_terminals_hist",
-    {"terminal_key": "bigint", "terminal_id": "string", **feed_types(*TERMINAL_FIELDS), **_VALIDITY},
+    {"terminal_key": "bigint", "terminal_id": "string", **feed_types(*TERMINAL_FIELDS), **VALIDITY},
 )
 CARD_DIRECTORY = Table("dim_cards_directory", {"card_dir_key": "bigint", "card_num": "string", "load_ts": TIMESTAMP})
 CARDS_HIST = Table(
-    "dim_cards_hist", {"card_key": "bigint", "card_dir_key": "bigint", "account_key": "bigint", **_VALIDITY}
+    "dim_cards_hist", {"card_key": "bigint", "card_dir_key": "bigint", "account_key": "bigint", **VALIDITY}
 )
 ACCOUNTS_HIST = Table(
     "dim_accounts_hist",
-    {"account_key": "bigint", **feed_types("account_num", "valid_to"), "client_key": "bigint", **_VALIDITY},
+    {"account_key": "bigint", **feed_types("account_num", "valid_to"), "client_key": "bigint", **VALIDITY},
     (BY_EXPIRY_BAND,),
 )
 CLIENTS_HIST = Table(
     "dim_clients_hist",
-    {"client_key": "bigint", "client_id": "string", **feed_types(*PERSONAL_FIELDS), **_VALIDITY},
+    {"client_key": "bigint", "client_id": "string", **feed_types(*PERSONAL_FIELDS), **VALIDITY},
     (BY_EXPIRY_BAND,),
 )
 HISTORY_MODEL = (FACT, TERMINALS_HIST, CARD_DIRECTORY, CARDS_HIST, ACCOUNTS_HIST, CLIENTS_HIST)

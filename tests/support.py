@@ -79,8 +79,8 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write a folder of input tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for table in INPUT_TABLES:
-        columns = {name: type_ for name, type_ in table.columns.items() if (table, name) != (schema.FACT, "load_ts")}
-        arrow_schema = pa.schema({name: _ARROW_TYPES[type_] for name, type_ in columns.items()})
+        absent = "load_ts" if table in schema.HISTORY_MODEL else None
+        arrow_schema = pa.schema({name: _ARROW_TYPES[type_] for name, type_ in table.columns.items() if name != absent})
         pq.write_table(pa.Table.from_pylist(tables.get(table.name, []), arrow_schema), folder / f"{table.name}.parquet")
     return str(folder)
 

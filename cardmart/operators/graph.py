@@ -1,8 +1,11 @@
 """Graph algorithms as repeated joins and aggregates. No step lists the pairs of a group or gathers a node's edges.
 
-Several take `memberships`: rows of (`node`, `group`), where all nodes of a group are one step apart.
+Several take `memberships`: rows of (`node`, `group`) of one type, where all nodes of a group are one step apart.
 """
 
+from collections.abc import Iterator
+from itertools import count, islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +15,7 @@ from cardmart.sources.scratch import pinned, spilled
 
 # How many steps an iterative plan may grow by before its lineage is cut.
 STEPS_PER_CHECKPOINT = 5
-LEVELS_PER_UNION = 32
-
-
-def shared_memberships(memberships: DataFrame) -> DataFrame:
-    """The distinct memberships in groups of at least two nodes, each with the group's least node as `hub`."""
-    groups = memberships.groupBy("group").agg(F.min("node").alias("hub"), F.max("node").alias("_greatest"))
-    return join_summary(memberships, groups.where("hub != _greatest").drop("_greatest"), "group").distinct()
+DOUBLINGS_PER_CHECKPOINT = 2
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -31,7 +28,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     def least_parents(edges: DataFrame, key: str) -> DataFrame:
         return edges.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("least"))
 
-    edges = spilled(shared_memberships(memberships).where("node != hub").selectExpr("node", "hub AS parent"))
+    hubs = memberships.groupBy("group").agg(F.min("node").alias("parent"), F.max("node").alias("greatest"))
+    stars = join_summary(memberships, hubs.where("parent != greatest"), "group")
+    edges = spilled(stars.where("node != parent").select("node", "parent"))
     while True:
         lifted = join_summary(edges, least_parents(edges, "parent"), "parent", "left").selectExpr(
             "node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved"
@@ -47,25 +46,58 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `node` that reaches one of the `sources` nodes: its `distance`, and the least `source` that near.
 
-    A breadth-first search from all sources at once. Each pass carries only the memberships of the nodes that
-    have not been left behind yet.
+    Every step lets each vertex offer its best label to its neighbours, until none improves. So that a long chain
+    does not take a step per link, shortcuts of doubling length are laid along chains as the search goes on. A
+    shortcut is a real path, so it changes no result.
     """
-    sources = pinned(sources.selectExpr("node", "node AS source").distinct())
-    levels = [sources.withColumn("distance", F.lit(0))]
-    remaining = spilled(shared_memberships(memberships).drop("hub").join(sources, "node", "left"))
-    frontier = remaining.where("source IS NOT NULL")
-    distance = 0
-    while not frontier.isEmpty():
-        distance += 1
-        unreached = remaining.where("source IS NULL").drop("source")
-        touched = frontier.groupBy("group").agg(F.min("source").alias("source"))
-        reached = join_summary(unreached, touched, "group").groupBy("node").agg(F.min("source").alias("source"))
-        remaining = spilled(join_summary(unreached, reached, "node", "left"))
-        frontier = remaining.where("source IS NOT NULL")
-        levels.append(frontier.selectExpr("node", "source", f"{distance} AS distance"))
-        if len(levels) == LEVELS_PER_UNION:
-            levels = [pinned(union_all(levels).distinct())]
-    return union_all(levels).distinct()
+    sources = pinned(sources.selectExpr(f"{_vertex('node')} AS origin", "node AS source").distinct())
+    links = _links(memberships).union(sources.selectExpr("origin", "origin", "0"))
+    both_ways_and_loops = "stack(4, a, b, length, b, a, length, a, a, 0L, b, b, 0L) AS (origin, target, length)"
+    arcs = spilled(links.selectExpr(both_ways_and_loops).distinct())
+    shortcuts = _chain_shortcuts(arcs.where("length > 0"))
+
+    # A vertex keeps its label through a loop of length 0. Ties go to the earliest step, so the step recorded in a
+    # label is that of its last improvement.
+    labels = sources.selectExpr("origin", "struct(0L AS length, source, 0 AS step) AS label")
+    for step in count(1):
+        found_in = f"IF(length = 0, label.step, {step})"
+        offer = F.expr(f"min(struct(label.length + length AS length, label.source, {found_in} AS step)) AS label")
+        labels = join_summary(arcs, labels, "origin").groupBy(F.col("target").alias("origin")).agg(offer)
+        if step % STEPS_PER_CHECKPOINT == 0:
+            labels = spilled(labels)
+            if labels.where(f"label.step = {step}").isEmpty():
+                break
+            arcs = union_all([arcs, *islice(shortcuts, DOUBLINGS_PER_CHECKPOINT)])
+    reached = labels.where("NOT origin.is_group")
+    return reached.selectExpr("origin.name AS node", "int(label.length DIV 2) AS distance", "label.source")
+
+
+def _vertex(name: str) -> str:
+    return f"struct({name == 'group'} AS is_group, {name} AS name)"
+
+
+def _links(memberships: DataFrame) -> DataFrame:
+    """Edges (`a`, `b`, `length`) in half steps: two nodes are joined directly, and more through their group."""
+    members = pinned(memberships.distinct())
+    groups = members.groupBy("group").agg(F.expr("min(node) AS low"), F.expr("max(node) AS high"), F.expr("count(*) AS size"))
+    pairs = groups.where("size = 2").selectExpr(f"{_vertex('low')} AS a", f"{_vertex('high')} AS b", "2L AS length")
+    crowds = join_summary(members, groups.where("size > 2"), "group")
+    return pairs.union(crowds.selectExpr(_vertex("node"), _vertex("group"), "1"))
+
+
+def _chain_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
+    """Arcs that skip 2, 4, 8, … links through vertices with exactly two neighbours; at most two per vertex each time."""
+    passages = arcs.groupBy("origin").count().where("count = 2").drop("count")
+    walks = join_summary(arcs, passages, "origin").selectExpr("*", "target AS second", "origin AS penultimate")
+    while True:
+        onward = F.expr("head.target = tail.origin AND head.penultimate != tail.second")
+        doubled = walks.alias("head").join(walks.alias("tail"), onward)
+        walks = spilled(
+            doubled.selectExpr(
+                "head.origin", "tail.target", "head.length + tail.length AS length", "head.second", "tail.penultimate"
+            )
+        )
+        yield walks.select("origin", "target", "length")
 
 
 def spread_scores(arcs: DataFrame, start: DataFrame, steps: int, damping: float) -> DataFrame:

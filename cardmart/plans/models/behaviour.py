@@ -1,5 +1,7 @@
 """Describing cards without labels: peer groups, and departures from a card's own habits."""
 
+from collections import Counter
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,10 +24,14 @@ CLUSTERING_SEEDS = (1, 2, 3)
 # A spread below this is summation noise in a constant feature.
 LEAST_SPREAD = 1e-9
 
-HOURS_PER_BAND = 6
-BANDS = 24 // HOURS_PER_BAND
+# The day is cut into this many bands of hours.
+BANDS = 4
+BAND = f"hour(trans_date) DIV {24 // BANDS}"
+
+# Minus the log of the upper tail of a logistic distribution with variance 1, in a form that cannot overflow.
+AMOUNT_SURPRISE = "greatest(amount_z * pi() / sqrt(3), 0) + log1p(exp(-abs(amount_z * pi() / sqrt(3))))"
 
-# A card's variance of log amounts starts as 1, with the weight of this many transactions.
+# A card starts out with the whole bank's hours and a variance of log amounts of 1, weighing as this many uses.
 PRIOR_WEIGHT = 4
 
 
@@ -57,7 +63,7 @@ def card_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
 
     Each part is a surprise in nats, measured against the card's other transactions, so an outlier does not
     excuse itself and a card's only transaction surprises little. `score` is their sum. `amount_z` is the signed
-    distance of the log amount from the card's mean; only an unusually high amount adds to the score.
+    distance of the log amount from the card's mean; its surprise is that of an amount at least so high.
     """
     model = Snowflake.open(spark, location)
     rows = model.with_terminal(model.with_card(model.fact), "left").selectExpr(
@@ -66,7 +72,7 @@ def card_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
         "card_dir_key",
         "struct(terminal_city) AS place",
         f"{LOG_AMOUNT} AS size",
-        f"hour(trans_date) DIV {HOURS_PER_BAND} AS band",
+        f"{BAND} AS band",
     )
     habits = {
         "uses": "count(*)",
@@ -80,7 +86,9 @@ def card_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
     card = Window.partitionBy("card_dir_key")
     profiles = places.withColumn("uses_here", F.col("uses")).withColumns({name: F.sum(name).over(card) for name in habits})
 
-    in_band = f"array({', '.join(f'band{band}' for band in range(BANDS))})[band]"
+    bank = Counter(dict(map(tuple, model.fact.groupBy(F.expr(BAND)).count().collect())))
+    expected = [PRIOR_WEIGHT * (bank[band] + 1) / (bank.total() + BANDS) for band in range(BANDS)]
+    in_band = f"array({', '.join(f'band{band} - 1 + {prior}D' for band, prior in enumerate(expected))})[band]"
     scatter = "greatest(size_squares - size * size - (sized - 1) * usual * usual, 0)"
     return (
         rows.join(profiles, ["card_dir_key", "place"])
@@ -88,8 +96,9 @@ def card_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
         .selectExpr(
             *("trans_id", "card_dir_key", "trans_date"),
             f"coalesce((size - usual) / sqrt(({scatter} + {PRIOR_WEIGHT}) / (sized - 1 + {PRIOR_WEIGHT})), 0) AS amount_z",
-            f"ln((uses - 1 + {BANDS}) / {in_band}) AS hour_surprise",
+            f"ln((uses - 1 + {PRIOR_WEIGHT}) / {in_band}) AS hour_surprise",
             "IF(place.terminal_city IS NULL, 0, ln(uses / uses_here)) AS place_surprise",
         )
-        .withColumn("score", F.expr("pow(greatest(amount_z, 0), 2) / 2 + hour_surprise + place_surprise"))
+        .withColumn("amount_surprise", F.expr(AMOUNT_SURPRISE))
+        .withColumn("score", F.expr("amount_surprise + hour_surprise + place_surprise"))
     )

@@ -38,7 +38,8 @@ class Period:
     @classmethod
     def opening(cls, start: date, summary: Row | Mapping[str, Any]) -> "Period":
         """A period whose bounds are the `expiry_bounds` found in `summary`."""
-        return cls(start, {name: tuple(summary[name]) for name in EXPIRY_COLUMNS if name in summary and summary[name][0]})
+        known = [name for name in EXPIRY_COLUMNS if name in summary and summary[name][0]]
+        return cls(start, {name: tuple(summary[name]) for name in known})
 
     @classmethod
     def from_notes(cls, notes: Mapping[str, Any]) -> "Period | None":
@@ -57,8 +58,7 @@ class Period:
         """The first day after the period."""
         return month_after(self.start)
 
-    def holds_transaction(self) -> Column:
-        moment = F.col("trans_date")
+    def holds(self, moment: Column) -> Column:
         return (moment >= timestamp(midnight(self.start))) & (moment < timestamp(midnight(self.end)))
 
 

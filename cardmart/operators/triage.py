@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.clock import timestamp
 from cardmart.functions.labels import first_that_applies
 from cardmart.functions.validation import is_valid, violations
+from cardmart.operators.periods import Period
 from cardmart.schema import STAGED
 
 CONFLICT = "conflict"
@@ -38,7 +39,7 @@ def collapse_repeats(staged: DataFrame, one_batch: bool = False) -> DataFrame:
 
     The rows of an id all agree exactly when their least and greatest agree. Both combine before the shuffle, so
     any number of copies or variants of one id costs one row per task. Knowing that there is only `one_batch`
-    leaves the result partitioned by id, which saves `with_status` its shuffle.
+    leaves the result partitioned by id, which saves `with_precedents` its shuffle.
     """
     keys = ["trans_id"] if one_batch else ["trans_id", "load_ts"]
     record = f"struct({', '.join(name for name in STAGED.columns if name not in keys)})"
@@ -47,29 +48,45 @@ def collapse_repeats(staged: DataFrame, one_batch: bool = False) -> DataFrame:
     return ids.selectExpr(*keys, "least.*", "least != greatest AS conflict")
 
 
-def with_status(deliveries: DataFrame, stored: DataFrame, in_period: Column | None = None) -> DataFrame:
-    """Add a `status` to rows that are unique per batch and id. Only `new` rows are to be loaded.
+def with_precedents(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """For rows that are unique per batch and id, note where else the id occurs.
 
-    An id that is refused in one batch can still be new in a later one.
+    `stored` tells whether the given table has it, and `earlier` lists its usable rows in earlier batches.
     """
-    in_period = F.lit(True) if in_period is None else in_period
-    # An id has at most one row per batch here, which bounds the window.
-    first_usable = F.min(F.when(~F.col("conflict") & in_period, F.col("load_ts"))).over(Window.partitionBy("trans_id"))
-    marked = deliveries.withColumn("_first", first_usable).withColumn(
-        "_stored", F.col("trans_id").isin(stored.select("trans_id"))
-    )
+    # An id has at most one row per batch here, which bounds the window and the list.
+    before = Window.partitionBy("trans_id").orderBy("load_ts").rowsBetween(Window.unboundedPreceding, -1)
+    usable = F.expr("IF(conflict, NULL, struct(load_ts, trans_date))")
+    listed = deliveries.withColumn("earlier", F.collect_list(usable).over(before))
+    return listed.withColumn("stored", F.col("trans_id").isin(stored.select("trans_id")))
+
+
+def with_status(precedents: DataFrame, period: Period | None = None, opened_by: datetime | None = None) -> DataFrame:
+    """Turn the result of `with_precedents` into a `status`, without a shuffle. Only `new` rows are to be loaded.
+
+    An id that is refused in one batch can still be new in a later one. If the batch `opened_by` started the
+    `period` empty, whatever was stored or delivered before that batch does not count.
+    """
+
+    def was_loaded(row: Column) -> Column:
+        return period.holds(row.trans_date) & (row.load_ts >= timestamp(opened_by or datetime.min))
+
     reasons = {
         CONFLICT: F.col("conflict"),
-        OUT_OF_PERIOD: ~in_period,
-        STORED: F.col("_stored"),
-        RESENT: F.col("load_ts") > F.col("_first"),
+        OUT_OF_PERIOD: ~period.holds(F.col("trans_date")) if period else F.lit(False),
+        STORED: F.lit(False) if opened_by else F.col("stored"),
+        RESENT: F.exists("earlier", was_loaded) if period else F.size("earlier") > 0,
     }
-    return marked.withColumn("status", first_that_applies(reasons, NEW)).drop("conflict", "_first", "_stored")
+    return precedents.withColumn("status", first_that_applies(reasons, NEW)).drop("conflict", "stored", "earlier")
+
+
+def triage(staged: DataFrame, stored: DataFrame, one_batch: bool = False) -> DataFrame:
+    """One row per batch and valid id, with its `status` when no period limits the dates."""
+    return with_status(with_precedents(collapse_repeats(staged, one_batch), stored))
 
 
 def unseen_transactions(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The valid, unambiguous staged rows whose id is neither in `stored` nor loaded from an earlier batch."""
-    return with_status(collapse_repeats(staged), stored).where(has_status(NEW)).drop("status")
+    return triage(staged, stored).where(has_status(NEW)).drop("status")
 
 
 def invalid_rows(staged: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from cardmart.functions.clock import day_of
 from cardmart.functions.labels import all_that_apply
 from cardmart.functions.validation import VIOLATION_KINDS, is_valid, violates
 from cardmart.operators.snowflake import Snowflake
-from cardmart.operators.triage import DELIVERY, collapse_repeats, in_batches, invalid_rows, with_status
+from cardmart.operators.triage import DELIVERY, collapse_repeats, in_batches, invalid_rows, with_precedents, with_status
 from cardmart.schema import BY_BATCH, FACT, FEED_TYPES, QUARANTINE, STAGED, TIMESTAMP, TOTAL, Table
 from cardmart.sources.tables import open_tables, output_store
 
@@ -66,8 +66,13 @@ def trans_id_triage(spark: SparkSession, location: str) -> DataFrame:
     """Sort each batch's transaction ids into new, stored, resent and conflicting, with their copies."""
     tables = open_tables(spark, location)
     variants = tables.read(STAGED).where(is_valid()).groupBy(*STAGED.columns).count()
-    deliveries = variants.groupBy(*DELIVERY).agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
-    return with_status(deliveries.withColumn("conflict", F.col("variants") > 1), tables.read(FACT))
+    deliveries = variants.groupBy(*DELIVERY).agg(
+        F.sum("count").alias("copies"),
+        F.count("*").alias("variants"),
+        (F.count("*") > 1).alias("conflict"),
+        F.min("trans_date").alias("trans_date"),
+    )
+    return with_status(with_precedents(deliveries, tables.read(FACT))).drop("trans_date")
 
 
 def resend_reconciliation(spark: SparkSession, location: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
 from cardmart.operators.timeline import HeavyKeys, heavy_keys
-from cardmart.operators.triage import CONFLICT, NEW, batch_sizes, collapse_repeats, has_status, in_batches, with_status
+from cardmart.operators.triage import CONFLICT, NEW, batch_sizes, has_status, in_batches, triage
 from cardmart.schema import FACT, STAGED, Table
 from cardmart.sources.frames import union_all
 from cardmart.sources.scratch import pinned
@@ -66,17 +66,18 @@ def against_whole_history(step: Step) -> Step:
     return lambda changes, intake: step(changes, replace(intake, legacy=True))
 
 
-def completed_batches(notes: Mapping[str, Any]) -> list[datetime]:
-    return [datetime.fromisoformat(text) for text in notes.get("completed", [])]
+def completed_batches(notes: Mapping[str, Any]) -> dict[datetime, int]:
+    """The batches that a store has taken in, with their staged rows."""
+    return {datetime.fromisoformat(batch): size for batch, size in notes.get("completed", {}).items()}
 
 
-def mark_completed(changes: Transaction, batches: Sequence[datetime]) -> None:
-    changes.notes["completed"] = [*changes.notes.get("completed", []), *(batch.isoformat() for batch in batches)]
+def mark_completed(changes: Transaction, sizes: Mapping[datetime, int]) -> None:
+    changes.notes.setdefault("completed", {}).update({batch.isoformat(): size for batch, size in sizes.items()})
 
 
 def pending_batches(staged: DataFrame, notes: Mapping[str, Any]) -> dict[datetime, int]:
     """The sizes of the staged batches that have not been completed. They must be newer than all that have."""
-    completed = set(completed_batches(notes))
+    completed = completed_batches(notes)
     pending = {batch: size for batch, size in batch_sizes(staged).items() if batch not in completed}
     if pending and completed and min(pending) < max(completed):
         raise ValueError(f"batch {min(pending)} arrived after batch {max(completed)} was loaded")
@@ -118,10 +119,10 @@ class FeedJob:
             return
         staged = staged.where(in_batches(sizes))
         with self.store.transaction() as changes:
-            triaged = pinned(with_status(collapse_repeats(staged, len(sizes) == 1), changes.read(SEEN_IDS)))
+            triaged = pinned(triage(staged, changes.read(SEEN_IDS), one_batch=len(sizes) == 1))
             changes.append(SEEN_IDS, triaged.where(has_status(NEW)))
             self.step(changes, Intake(staged, triaged, sizes))
-            mark_completed(changes, list(sizes))
+            mark_completed(changes, sizes)
 
 
 def start_job(spark: SparkSession, source: Tables, output: str | None, step: Step, *stored: Table) -> FeedJob:

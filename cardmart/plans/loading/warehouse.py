@@ -9,15 +9,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.clock import day_of, timestamp
+from cardmart.operators import triage
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
 from cardmart.operators.scd2 import Changes
-from cardmart.operators.triage import NEW, OUT_OF_PERIOD, RESENT, STORED, collapse_repeats, in_batches, with_status
 from cardmart.plans.loading import steps
 from cardmart.plans.loading.intake import (
     SURROGATE_KEYS,
@@ -29,8 +30,9 @@ from cardmart.plans.loading.intake import (
     pending_batches,
 )
 from cardmart.schema import DIMENSIONS, FACT, HISTORY_MODEL, QUARANTINE, TIMESTAMP, WAREHOUSE_TABLES, Table
+from cardmart.session import run_together
 from cardmart.sources.frames import literal_frame, union_all
-from cardmart.sources.scratch import pinned, spilled
+from cardmart.sources.scratch import spilled
 from cardmart.sources.store import TableStore, Transaction
 from cardmart.sources.tables import PERIODS, Tables, current_period, period_stores
 
@@ -76,6 +78,10 @@ class PeriodRun:
     triggers: list[date] = field(default_factory=list)
     batches: list[datetime] = field(default_factory=list)
 
+    @property
+    def opened_by(self) -> datetime | None:
+        return self.batches[0] if self.opens else None
+
 
 def batch_spans(deliveries: DataFrame) -> dict[datetime, Row]:
     """For each batch with usable rows, in order: its first and last day and the range of its expiry dates."""
@@ -124,7 +130,7 @@ class Warehouse:
 
     def completed(self) -> list[datetime]:
         """The batches loaded so far, over all periods."""
-        return completed_batches(self.current().snapshot().notes)
+        return list(completed_batches(self.current().snapshot().notes))
 
     def read_all_periods(self, table: Table) -> DataFrame:
         return union_all(store.read(table) for store in self.periods() or [self.current()])
@@ -163,21 +169,22 @@ class Warehouse:
         so a backlog rewrites each dimension once.
         """
         sizes = pending_batches(staged, self.current().snapshot().notes)
-        return self._load(staged.where(in_batches(sizes)), sizes) if sizes else []
+        return self._load(staged.where(triage.in_batches(sizes)), sizes) if sizes else []
 
     def _load(self, staged: DataFrame, sizes: Mapping[datetime, int]) -> list[LoadOutcome]:
-        deliveries = pinned(collapse_repeats(staged))
-        spent = {date.fromisoformat(day) for day in self.current().snapshot().notes.get("spent_days", [])}
+        before = self.current().snapshot()
+        stored = union_all(before.read(table).select("trans_id") for table in self.fact_tables)
+        deliveries = spilled(triage.with_precedents(triage.collapse_repeats(staged, len(sizes) == 1), stored))
+        spent = {date.fromisoformat(day) for day in before.notes.get("spent_days", [])}
         outcomes = []
         for run in split_by_period(list(sizes), batch_spans(deliveries), spent):
             with self._opening(run.opens, run.triggers) if run.opens else self.current().transaction() as changes:
-                chosen = in_batches(run.batches)
-                triaged = self._triage(changes, deliveries.where(chosen))
+                chosen = triage.in_batches(run.batches)
+                triaged = triage.with_status(deliveries.where(chosen), Period.from_notes(changes.notes), run.opened_by)
                 intake = Intake(staged.where(chosen), triaged, {batch: sizes[batch] for batch in run.batches})
-                self._quarantine(changes, intake)
-                outcomes += self._log(changes, run, triaged)
-                self.step(changes, intake)
-                mark_completed(changes, run.batches)
+                tasks = (self._log, self._quarantine, self.step)
+                outcomes += run_together(self.spark, *(partial(task, changes, intake) for task in tasks))[0]
+                mark_completed(changes, intake.sizes)
         return outcomes
 
     @contextmanager
@@ -191,38 +198,34 @@ class Warehouse:
                 changes.create(table)
             changes.notes.update(
                 period.to_notes() if period else {},
-                completed=notes.get("completed", []),
+                completed=notes.get("completed", {}),
                 spent_days=notes.get("spent_days", []) + [day.isoformat() for day in triggers],
                 last_keys=dict.fromkeys(SURROGATE_KEYS, 0),
                 facts=0,
             )
             yield changes
 
-    def _triage(self, changes: Transaction, deliveries: DataFrame) -> DataFrame:
-        period = Period.from_notes(changes.notes)
-        stored = union_all(changes.read(table).select("trans_id") for table in self.fact_tables)
-        return spilled(with_status(deliveries, stored, period.holds_transaction() if period else None))
-
     def _quarantine(self, changes: Transaction, intake: Intake) -> None:
         earlier = changes.folders_of(QUARANTINE.name)
         steps.quarantine_refused(changes, intake)
         if self.strict and (offender := changes.read(QUARANTINE, skip=earlier).first()):
             raise BatchRefused(f"batch {offender.load_ts}: transaction {offender.trans_id}: {offender.violations}")
 
-    def _log(self, changes: Transaction, run: PeriodRun, triaged: DataFrame) -> list[LoadOutcome]:
-        statuses = triaged.groupBy("load_ts", "status").count().collect()
+    def _log(self, changes: Transaction, intake: Intake) -> list[LoadOutcome]:
+        statuses = intake.triaged.groupBy("load_ts", "status").count().collect()
         counts = Counter({(batch, status): rows for batch, status, rows in statuses})
         period = Period.from_notes(changes.notes)
+        is_new_period = period is not None and changes.version == 0
         outcomes = []
-        for batch in run.batches:
-            changes.notes["facts"] = changes.notes.get("facts", 0) + counts[batch, NEW]
+        for batch in intake.sizes:
+            changes.notes["facts"] = changes.notes.get("facts", 0) + counts[batch, triage.NEW]
             outcome = LoadOutcome(
                 load_ts=batch,
                 period_start=period and period.start,
-                opened=run.opens is not None and batch == run.batches[0],
-                out_of_period=counts[batch, OUT_OF_PERIOD],
-                resent=counts[batch, STORED] + counts[batch, RESENT],
-                loaded=counts[batch, NEW],
+                opened=is_new_period and batch == min(intake.sizes),
+                out_of_period=counts[batch, triage.OUT_OF_PERIOD],
+                resent=counts[batch, triage.STORED] + counts[batch, triage.RESENT],
+                loaded=counts[batch, triage.NEW],
                 period_rows=changes.notes["facts"],
             )
             outcomes.append(outcome)

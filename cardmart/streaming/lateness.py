@@ -7,8 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardmart.functions.clock import interval, midnight, timestamp
-from cardmart.operators.timeline import Timeline
-from cardmart.plans.loading.intake import Intake
+from cardmart.operators.timeline import Timeline, heavy_keys
+from cardmart.operators.triage import in_batches
+from cardmart.plans.loading.intake import Intake, completed_batches
 from cardmart.schema import BY_BATCH, STAGED, TIME_ORDER, Table, feed_types
 from cardmart.sources.store import Transaction
 
@@ -41,8 +42,11 @@ def open_timeline(changes: Transaction, intake: Intake, columns: Sequence[str],
     The intake's rows are kept for later batches. A row is never dated after its batch, so old batches are skipped.
     """
     kept = Table("timely_rows", feed_types("card_num", *TIME_ORDER, *columns), (BY_BATCH,))
-    start = timestamp(midnight(first_open_day(intake)) - lookback)
-    earlier = changes.read(kept).where((F.col("load_ts") > start) & (F.col("trans_date") > start))
+    start = midnight(first_open_day(intake)) - lookback
+    recent = {batch: size for batch, size in completed_batches(changes.notes).items() if batch > start}
+    earlier = changes.read(kept).where(in_batches(recent) & (F.col("trans_date") > timestamp(start)))
     arrived = intake.rows.where(is_timely()).selectExpr(*kept.stored_columns)
     changes.append(kept, arrived)
-    return Timeline.of(earlier.unionByName(arrived), "card_num", TIME_ORDER)
+    rows = earlier.unionByName(arrived)
+    heavy = heavy_keys(rows, "card_num", at_most=sum(recent.values()) + sum(intake.sizes.values()))
+    return Timeline.of(rows, "card_num", TIME_ORDER, heavy)

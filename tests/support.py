@@ -117,9 +117,9 @@ def assert_same_rows(actual: Sequence[Mapping], expected: Sequence[Mapping]) ->
     assert floats(actual) == pytest.approx(floats(expected), rel=1e-9, abs=1e-15)
 
 
-def assert_matches_sql(result: DataFrame, location: str | Path, sql: str, allow_empty: bool = False) -> None:
+def assert_matches_sql(result: DataFrame, location: str | Path, sql: str) -> None:
     expected = run_sql(location, sql)
-    assert expected or allow_empty, "the data do not exercise this job"
+    assert expected, "the data do not exercise this job"
     assert_same_rows(records(result), expected)
 
 

@@ -2,18 +2,20 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import cardmart
+from cardmart.operators.timeline import SLICE_ROWS_SETTING
 from cardmart.plans.loading.sql import FACT_NATURAL_APPEND
 from cardmart.plans.marts.sketches import approx_hot_keys
 from cardmart.plans.marts.sql import HOT_KEYS
 from cardmart.streaming.ingest import stream_fact_append
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, records, run_sql
 
 
-def jobs_with_sql() -> list:
+def jobs_with_sql() -> dict:
     """Pair each job with the constant of the same name in its package's `sql` module."""
     pairs = [(approx_hot_keys, HOT_KEYS), (stream_fact_append, FACT_NATURAL_APPEND)]
     modules = {m.name: importlib.import_module(m.name) for m in pkgutil.walk_packages(cardmart.__path__, "cardmart.")}
@@ -22,27 +24,41 @@ def jobs_with_sql() -> list:
         for name, job in vars(module).items():
             if getattr(job, "__module__", None) == module.__name__ and hasattr(statements, name.upper()):
                 pairs.append((job, getattr(statements, name.upper())))
-    return [pytest.param(job, sql, id=job.__name__) for job, sql in pairs]
+    return {job.__name__: (job, sql) for job, sql in pairs}
 
 
 JOBS = jobs_with_sql()
 
 
-def test_the_jobs_are_found():
-    assert len(JOBS) == 76
+@pytest.fixture(scope="module")
+def runs(request, spark, data_root, awkward_bank, empty_bank):
+    """The location and the future rows of each selected case. Small jobs leave most cores idle, so four run at once."""
+    slicing = spark.newSession()
+    slicing.conf.set(SLICE_ROWS_SETTING, "40")
+    setups = {
+        "sample": (spark, str(data_root / "sf0.01")),
+        "awkward_and_sliced": (slicing, awkward_bank),
+        "empty": (spark, empty_bank),
+    }
 
+    def run(name, tables):
+        session, location = setups[tables]
+        return location, records(JOBS[name][0](session, location))
 
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_sample_tables(spark, data_root, job, sql):
-    location = str(data_root / "sf0.01")
-    assert_matches_sql(job(spark, location), location, sql)
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_awkward_tables_with_heavy_keys_sliced(spark, awkward_bank, small_slices, job, sql):
-    assert_matches_sql(job(spark, awkward_bank), awkward_bank, sql)
+def test_the_jobs_are_found():
+    assert len(JOBS) == 76
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_on_empty_tables(spark, empty_bank, job, sql):
-    assert_matches_sql(job(spark, empty_bank), empty_bank, sql, allow_empty=True)
+@pytest.mark.parametrize("tables", ["sample", "awkward_and_sliced", "empty"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(runs, name, tables):
+    location, rows = runs[name, tables].result()
+    expected = run_sql(location, JOBS[name][1])
+    assert expected or tables == "empty", "the data do not exercise this job"
+    assert_same_rows(rows, expected)

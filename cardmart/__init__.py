@@ -1,3 +1 @@
 """A card-transaction warehouse with fraud reporting, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -95,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
         for name in locations:
             options.add_argument(name)
         if "files" in locations:
-            options.add_argument("--load-ts", type=datetime.fromisoformat, help="batch time of files outside a batch folder")
+            options.add_argument("--load-ts", type=datetime.fromisoformat, help="for files outside a batch folder")
             options.add_argument("--repair-dates", action="store_true", help="exchange day and month of trans_date")
         return options
 
@@ -114,7 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(stream, "landing", "output")
     options.add_argument("--kind", required=True, choices=["csv", *STREAM_STEPS])
-    options.add_argument("--every", metavar="INTERVAL", help='keep watching, e.g. "1 minute"; default: catch up and end')
+    options.add_argument("--every", metavar="INTERVAL", help='keep watching at this interval, e.g. "1 minute"')
 
     options = command(run)
     options.add_argument("job", help="module and function, e.g. plans.marts.turnover.turnover_rollup")

@@ -21,6 +21,11 @@ def total(amount: str | Column = "amt", where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0)).cast(TOTAL)
 
 
+def summed(*names: str) -> list[Column]:
+    """Aggregates: the sums of partial counts or totals, under their own names."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def volume_measures() -> list[Column]:
     """Aggregates: transactions, declines and the turnover of the successful ones."""
     return [

@@ -72,21 +72,23 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return reached.selectExpr("origin.name AS node", "int(label.length DIV 2) AS distance", "label.source")
 
 
-def _vertex(name: str) -> str:
-    return f"struct({name == 'group'} AS is_group, {name} AS name)"
+def _vertex(column: str, is_group: bool = False) -> str:
+    return f"struct({is_group} AS is_group, {column} AS name)"
 
 
 def _links(memberships: DataFrame) -> DataFrame:
     """Edges (`a`, `b`, `length`) in half steps: two nodes are joined directly, and more through their group."""
     members = pinned(memberships.distinct())
-    groups = members.groupBy("group").agg(F.expr("min(node) AS low"), F.expr("max(node) AS high"), F.expr("count(*) AS size"))
+    groups = members.groupBy("group").agg(
+        F.expr("min(node) AS low"), F.expr("max(node) AS high"), F.expr("count(*) AS size")
+    )
     pairs = groups.where("size = 2").selectExpr(f"{_vertex('low')} AS a", f"{_vertex('high')} AS b", "2L AS length")
     crowds = join_summary(members, groups.where("size > 2"), "group")
-    return pairs.union(crowds.selectExpr(_vertex("node"), _vertex("group"), "1"))
+    return pairs.union(crowds.selectExpr(_vertex("node"), _vertex("group", is_group=True), "1"))
 
 
 def _chain_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
-    """Arcs that skip 2, 4, 8, … links through vertices with exactly two neighbours; at most two per vertex each time."""
+    """Arcs that skip 2, 4, 8, … links through vertices with just two neighbours; up to two per vertex each time."""
     passages = arcs.groupBy("origin").count().where("count = 2").drop("count")
     walks = join_summary(arcs, passages, "origin").selectExpr("*", "target AS second", "origin AS penultimate")
     while True:

@@ -46,9 +46,9 @@ class HistoryMerge:
         was_current = F.col("start_dt").isNull()
         closings = self.chain.where(was_current & F.col("end_dt").isNotNull()).selectExpr(entity, "end_dt AS closed_at")
         updates = sum(batch.updates for batch in self.changes.values())
-        closed = self.stored.join(broadcast_if_few(closings, updates), entity, "left")
-        merged = union_all([closed.withColumn("end_dt", F.coalesce("end_dt", "closed_at")), self.chain.where(~was_current)])
-        return merged.selectExpr(*self.dimension.history.columns)
+        stored = self.stored.join(broadcast_if_few(closings, updates), entity, "left")
+        closed = stored.withColumn("end_dt", F.coalesce("end_dt", "closed_at"))
+        return union_all([closed, self.chain.where(~was_current)]).selectExpr(*self.dimension.history.columns)
 
     def link(self, rows: DataFrame, required: bool = True) -> DataFrame:
         """Add the key of the version that is current after each row's own batch.
@@ -60,9 +60,9 @@ class HistoryMerge:
         spans = self.chain.where("NOT (start_dt = end_dt) <=> true").selectExpr(
             f"{entity} AS _entity", key, "start_dt AS _from", "end_dt AS _until"
         )
-        covering = f"{entity} = _entity AND (_from IS NULL OR _from <= load_ts) AND (_until IS NULL OR load_ts < _until)"
+        covering = F.expr("(_from IS NULL OR _from <= load_ts) AND (_until IS NULL OR load_ts < _until)")
         resolved = f"coalesce({key}, raise_error(concat_ws(' ', 'no current version for {entity}', string({entity}))))"
-        linked = rows.join(spans, F.expr(covering), "left" if required else "inner")
+        linked = rows.join(spans, (F.col(entity) == F.col("_entity")) & covering, "left" if required else "inner")
         return linked.withColumn(key, F.expr(resolved)).drop("_entity", "_from", "_until")
 
 
@@ -92,9 +92,8 @@ def merge_history(
     total = sum(sizes.values())
 
     keyed = assign_keys(opened, key, [entity, *TIME_ORDER], last_key, sizes)
-    versions = union_all(
-        [keyed.selectExpr(entity, key, *tracked, "load_ts AS start_dt"), states.where("load_ts IS NULL").select(entity, key)]
-    )
+    predecessors = states.where("load_ts IS NULL").select(entity, key)
+    versions = union_all([keyed.selectExpr(entity, key, *tracked, "load_ts AS start_dt"), predecessors])
     chains = Timeline.of(versions, entity, [key], heavy_keys(opened, entity, at_most=total)).with_next(["start_dt"])
     chain = pinned(chains.rows().withColumn("end_dt", F.col("next1.start_dt")).drop("next1"))
     return HistoryMerge(dimension, history, chain, changes, last_key + total)

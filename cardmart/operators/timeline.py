@@ -77,6 +77,10 @@ class Running:
     merge: Callable[[Column, Column], Column]
     to_end: bool = False
 
+    def over(self, window: WindowSpec, up_to: int = Window.currentRow) -> Column:
+        last = Window.unboundedFollowing if self.to_end else up_to
+        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, last))
+
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
@@ -171,25 +175,21 @@ class Timeline:
         """Add one column per measure."""
 
         def scan(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            return rows.withColumns({name: _over(m, m.value, window, Window.currentRow) for name, m in measures.items()})
+            return rows.withColumns({name: measure.over(window) for name, measure in measures.items()})
 
         local = self._each(scan)
         if self.sliced is None:
             return local
 
         totals = self.sliced.groupBy(self.key, _SLICE).agg(
-            *(m.aggregate(m.value).alias(f"_{name}") for name, m in measures.items())
-        )
-        carried = totals.withColumns(
-            {f"_{name}": _over(m, F.col(f"_{name}"), self._across_slices(), -1) for name, m in measures.items()}
-        )
-        return local._stitched(
-            carried,
-            {
-                name: F.col(f"_{name}") if m.to_end else m.merge(F.col(f"_{name}"), F.col(name))
-                for name, m in measures.items()
-            },
+            *(measure.aggregate(measure.value).alias(f"_{name}") for name, measure in measures.items())
         )
+        carried, corrected = {}, {}
+        for name, measure in measures.items():
+            other_slices = F.col(f"_{name}")
+            carried[f"_{name}"] = replace(measure, value=other_slices).over(self._across_slices(), up_to=-1)
+            corrected[name] = other_slices if measure.to_end else measure.merge(other_slices, F.col(name))
+        return local._stitched(totals.withColumns(carried), corrected)
 
     def with_dense_rank(self, name: str) -> "Timeline":
         """Add the dense rank of the order without its last column, which only breaks ties."""
@@ -207,15 +207,11 @@ class Timeline:
     def _each(self, step: Callable[[DataFrame, WindowSpec], DataFrame]) -> "Timeline":
         """Apply a step to the ordinary keys and, slice by slice, to the heavy ones."""
         whole = step(self.whole, Window.partitionBy(self.key).orderBy(*self.order))
-        return replace(self, whole=whole, sliced=None if self.sliced is None else step(self.sliced, self._inside_slice()))
+        sliced = None if self.sliced is None else step(self.sliced, self._inside_slice())
+        return replace(self, whole=whole, sliced=sliced)
 
     def _stitched(self, carried: DataFrame, corrected: dict[str, Column]) -> "Timeline":
         """Correct per-slice results with what is `carried` into each slice from the others."""
         helpers = [name for name in carried.columns if name not in (self.key, _SLICE)]
         joined = self.sliced.join(F.broadcast(carried), [self.key, _SLICE], "left")
         return replace(self, sliced=joined.withColumns(corrected).drop(*helpers))
-
-
-def _over(measure: Running, value: Column, window: WindowSpec, up_to: int) -> Column:
-    last = Window.unboundedFollowing if measure.to_end else up_to
-    return measure.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last))

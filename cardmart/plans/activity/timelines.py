@@ -88,7 +88,8 @@ def card_velocity(spark: SparkSession, location: str) -> DataFrame:
     one, decline, amount, now = F.lit(1), declined().cast("int"), F.col("amt"), F.col("trans_date")
 
     def event(at: Column, **values: Column) -> Column:
-        return F.struct(at.alias("at"), *(values.get(name, F.lit(None)).alias(name) for name in ("trans_id", *measures)))
+        fields = [values.get(name, F.lit(None)).alias(name) for name in ("trans_id", *measures)]
+        return F.struct(at.alias("at"), *fields)
 
     kinds = (
         event(now, count_20m=one, declines_20m=decline, count_1h=one, amt_1h=amount),
@@ -113,8 +114,8 @@ def card_velocity(spark: SparkSession, location: str) -> DataFrame:
 def decline_streaks(spark: SparkSession, location: str, min_declines: int = 3) -> DataFrame:
     """Find unbroken runs of declines on a card, whether their amounts fell, and the transaction that ended them."""
     timeline = Snowflake.open(spark, location).card_timeline("amt", "oper_result")
-    declines = timeline.with_previous(["amt", "oper_result"]).with_next(["trans_id", "oper_result", "amt"]).where(declined())
-    rows = with_run_start(declines, declined("prev1.oper_result")).rows()
+    timeline = timeline.with_previous(["amt", "oper_result"]).with_next(["trans_id", "oper_result", "amt"])
+    rows = with_run_start(timeline.where(declined()), declined("prev1.oper_result")).rows()
     streaks = rows.groupBy("card_dir_key", "run").agg(
         F.max("trans_date").alias("end_dt"),
         F.count("*").alias("declines"),
@@ -122,6 +123,6 @@ def decline_streaks(spark: SparkSession, location: str, min_declines: int = 3) -
         F.max_by("next1", F.struct(*TIME_ORDER)).alias("ending"),
     )
     return streaks.where(F.col("declines") >= min_declines).selectExpr(
-        *("run.trans_id AS first_trans_id", "card_dir_key", "run.trans_date AS start_dt", "end_dt", "declines", "falling"),
-        *("ending.trans_id AS next_trans_id", "ending.oper_result AS next_result", "ending.amt AS next_amt"),
+        "run.trans_id AS first_trans_id", "card_dir_key", "run.trans_date AS start_dt", "end_dt", "declines", "falling",
+        "ending.trans_id AS next_trans_id", "ending.oper_result AS next_result", "ending.amt AS next_amt",
     )

@@ -24,7 +24,9 @@ SWEEP = (
 )
 
 
-def rule_threshold_sweep(spark: SparkSession, location: str, sweep: Sequence[tuple[str, int, int]] = SWEEP) -> DataFrame:
+def rule_threshold_sweep(
+    spark: SparkSession, location: str, sweep: Sequence[tuple[str, int, int]] = SWEEP
+) -> DataFrame:
     """Back-test the sequence rules for several thresholds in one pass: hits, cards and investigators' verdicts."""
 
     def hits_with(code: str, attempts: int, minutes: int) -> Column:
@@ -34,8 +36,9 @@ def rule_threshold_sweep(spark: SparkSession, location: str, sweep: Sequence[tup
     model = Snowflake.open(spark, location)
     rows = rules.with_rule_context(model.card_timeline(*rules.SEQUENCE_COLUMNS), max(trial[1] for trial in sweep))
     trials = F.array_compact(F.array(*(F.when(hits_with(*trial), number) for number, trial in enumerate(sweep))))
-    hits = rows.select("trans_id", "card_dir_key", F.explode(trials).alias("trial")).join(model.labels, "trans_id", "left")
-    counts = hits.groupBy("trial").agg(
+    hits = rows.select("trans_id", "card_dir_key", F.explode(trials).alias("trial"))
+    judged = hits.join(model.labels, "trans_id", "left")
+    counts = judged.groupBy("trial").agg(
         F.count("*").alias("hits"),
         F.count_distinct("card_dir_key").alias("cards"),
         F.count_if(F.col("is_fraud") == 1).alias("confirmed"),
@@ -68,7 +71,8 @@ def late_row_rescreen(spark: SparkSession, location: str) -> DataFrame:
     columns = ["card_num", *TIME_ORDER, *rules.SEQUENCE_COLUMNS]
     first, last = model.day_range
     staged = unseen_transactions(model.tables.read(STAGED), model.fact)
-    late = pinned(staged.where(day_of("trans_date").between(F.lit(first), F.lit(last))).selectExpr(*columns, "true AS late"))
+    on_stored_days = day_of("trans_date").between(F.lit(first), F.lit(last))
+    late = pinned(staged.where(on_stored_days).selectExpr(*columns, "true AS late"))
     touched = model.card_numbers().join(late.select("card_num").distinct(), "card_num", "left_semi")
     stored = model.with_terminal(model.fact.join(touched, "card_key"), "left").selectExpr(*columns, "false AS late")
     timeline = Timeline.of(pinned(stored.unionByName(late)), "card_num", TIME_ORDER)

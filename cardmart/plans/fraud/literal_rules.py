@@ -96,9 +96,10 @@ def fraud_rule_migration(spark: SparkSession, location: str, day: date | None =
     """Show what switching from the legacy sequence rules changes: per rule and card, which definition flags it."""
     model = Snowflake.open(spark, location)
     day = day or model.business_day
-    legacy = model.with_card(union_all([literal_city_hop_alerts(model, day), literal_amount_guessing_alerts(model, day)]))
+    legacy = union_all([literal_city_hop_alerts(model, day), literal_amount_guessing_alerts(model, day)])
     current = union_all([city_hop_alerts(model, day), amount_guessing_alerts(model, day)])
-    both = union_all([legacy.withColumnRenamed("fraud_dt", "legacy_dt"), current.withColumnRenamed("fraud_dt", "current_dt")])
-    cards = both.groupBy("fraud_type", "card_dir_key").agg(*(F.max(name).alias(name) for name in ("legacy_dt", "current_dt")))
+    sides = {"legacy_dt": model.with_card(legacy), "current_dt": current}
+    both = union_all(alerts.withColumnRenamed("fraud_dt", name) for name, alerts in sides.items())
+    cards = both.groupBy("fraud_type", "card_dir_key").agg(*(F.max(name).alias(name) for name in sides))
     only = {"legacy_only": F.col("current_dt").isNull(), "current_only": F.col("legacy_dt").isNull()}
     return cards.withColumn("flagged_by", first_that_applies(only, "both"))

@@ -50,7 +50,9 @@ cities AS (
 ),
 hits AS (
     SELECT card_key, max(trans_date) AS trans_date, 'city_hop' AS fraud_code FROM cities a
-    WHERE EXISTS (FROM cities b WHERE b.card_key = a.card_key AND b.visits = a.visits AND b.terminal_city <> a.terminal_city)
+    WHERE EXISTS (
+        FROM cities b WHERE b.card_key = a.card_key AND b.visits = a.visits AND b.terminal_city <> a.terminal_city
+    )
     GROUP BY card_key
 )
 SELECT card_key, {_ALERT} FROM hits JOIN holders USING (card_key) WHERE client_id IS NOT NULL

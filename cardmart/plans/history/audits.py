@@ -48,8 +48,8 @@ def chain_issues(history: DataFrame, dimension: Dimension) -> DataFrame:
         .rows()
         .withColumn("issue", F.explode(issues))
         .selectExpr(
-            *(f"'{dimension.name}' AS dimension", f"{dimension.key} AS version_key", "issue"),
-            *(f"string({dimension.entity}) AS entity", "start_dt", "end_dt", "next1.start_dt AS expected_end_dt"),
+            f"'{dimension.name}' AS dimension", f"{dimension.key} AS version_key", "issue",
+            f"string({dimension.entity}) AS entity", "start_dt", "end_dt", "next1.start_dt AS expected_end_dt",
         )
     )
 

@@ -48,7 +48,9 @@ QUALIFY row_number() OVER w > 1 AND old_value IS DISTINCT FROM new_value
 
 VERSION_CASCADE_CAUSES = f"""
 WITH {HOLDERS},
-pairs AS (SELECT *, lag(card_key) OVER (PARTITION BY card_dir_key ORDER BY card_key) AS previous_card_key FROM dim_cards_hist)
+pairs AS (
+    SELECT *, lag(card_key) OVER (PARTITION BY card_dir_key ORDER BY card_key) AS previous_card_key FROM dim_cards_hist
+)
 SELECT pairs.card_key, pairs.card_dir_key, previous_card_key, start_dt,
     CASE WHEN a.client_id IS NULL OR b.client_id IS NULL THEN 'unknown'
         WHEN a.account_num <> b.account_num THEN 'card_moved' WHEN a.client_id <> b.client_id THEN 'owner_changed'

@@ -84,15 +84,16 @@ def event_time_terminals(spark: SparkSession, location: str) -> DataFrame:
     )
     # Versions have no trans_id, so they sort before the transactions of the same instant.
     versions = model.terminals.selectExpr("terminal_id", "start_dt AS trans_date", "terminal_key", "terminal_city")
-    events = Timeline.of(pinned(union_all([strays, versions])), "terminal_id", ["trans_date", "trans_id", "terminal_key"])
+    merged = pinned(union_all([strays, versions]))
+    events = Timeline.of(merged, "terminal_id", ["trans_date", "trans_id", "terminal_key"])
     version = F.expr("IF(trans_id IS NULL, struct(trans_date, terminal_key, terminal_city), NULL)")
     return (
         events.with_running(known=running_max(version))
         .rows()
         .where("trans_id IS NOT NULL AND known IS NOT NULL")
         .selectExpr(
-            *("trans_id", "trans_date", "terminal_id", "terminal_key AS linked_key", "known.terminal_key AS known_key"),
-            *("terminal_city AS linked_city", "known.terminal_city AS known_city"),
+            "trans_id", "trans_date", "terminal_id", "terminal_key AS linked_key", "known.terminal_key AS known_key",
+            "terminal_city AS linked_city", "known.terminal_city AS known_city",
             "terminal_city != known.terminal_city AS city_differs",
         )
     )

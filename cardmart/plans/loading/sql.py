@@ -225,7 +225,9 @@ FROM (
 )
 """
 
-_OPENED = " UNION ALL ".join(f"SELECT '{name}' AS dimension, start_dt, inserted FROM {name}_new" for name in _DIMENSIONS)
+_OPENED = " UNION ALL ".join(
+    f"SELECT '{name}' AS dimension, start_dt, inserted FROM {name}_new" for name in _DIMENSIONS
+)
 
 WAREHOUSE_LOAD = f"""
 WITH {_STORED_PERIODS}, {_ALL_MERGES}
@@ -253,7 +255,8 @@ FROM stages s"""
 WAREHOUSE_LOAD_RESTART = f"""
 WITH {_STORED_PERIODS}, {_ALL_MERGES},
 stages AS (
-    SELECT unnest(['first', 'stopped']) AS stage, min(load_ts) AS load_ts, coalesce(min(period), 0) AS period FROM batches
+    SELECT unnest(['first', 'stopped']) AS stage, min(load_ts) AS load_ts, coalesce(min(period), 0) AS period
+    FROM batches
     UNION ALL SELECT unnest(['finished', 'replayed']), max(load_ts), coalesce(max(period), 0) FROM batches
 )
 SELECT stage, 'fact_transactions' AS table_name,

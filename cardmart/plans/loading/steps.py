@@ -83,7 +83,9 @@ def extend_directory(changes: Transaction, intake: Intake) -> DataFrame:
     """Append unseen card numbers to the directory. Returns the entries of all the intake's cards."""
     stored = changes.read(CARD_DIRECTORY).drop("load_ts")
     mentions = intake.rows.select("card_num", "load_ts").unionByName(stored, allowMissingColumns=True)
-    cards = mentions.groupBy("card_num").agg(F.min("load_ts").alias("load_ts"), F.max("card_dir_key").alias("card_dir_key"))
+    cards = mentions.groupBy("card_num").agg(
+        F.min("load_ts").alias("load_ts"), F.max("card_dir_key").alias("card_dir_key")
+    )
     cards = pinned(cards.where("load_ts IS NOT NULL"))
 
     unseen = cards.where("card_dir_key IS NULL")
@@ -115,7 +117,10 @@ def quarantine_refused(changes: Transaction, intake: Intake) -> None:
 
 def load_dimensions(changes: Transaction, intake: Intake) -> FactLinks:
     """Bring the dimensions of both models up to date."""
-    return run_together(changes.spark, lambda: merge_histories(changes, intake), lambda: upsert_latest(changes, intake))[0]
+    links, _ = run_together(
+        changes.spark, lambda: merge_histories(changes, intake), lambda: upsert_latest(changes, intake)
+    )
+    return links
 
 
 def load_everything(changes: Transaction, intake: Intake) -> None:

@@ -9,7 +9,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -182,9 +181,13 @@ class Warehouse:
                 chosen = triage.in_batches(run.batches)
                 triaged = triage.with_status(deliveries.where(chosen), Period.from_notes(changes.notes), run.opened_by)
                 intake = Intake(staged.where(chosen), triaged, {batch: sizes[batch] for batch in run.batches})
-                tasks = (self._log, self._quarantine, self.step)
-                outcomes += run_together(self.spark, *(partial(task, changes, intake) for task in tasks))[0]
-                mark_completed(changes, intake.sizes)
+                outcomes += self._apply(changes, intake)
+        return outcomes
+
+    def _apply(self, changes: Transaction, intake: Intake) -> list[LoadOutcome]:
+        self._quarantine(changes, intake)
+        outcomes, _ = run_together(self.spark, lambda: self._log(changes, intake), lambda: self.step(changes, intake))
+        mark_completed(changes, intake.sizes)
         return outcomes
 
     @contextmanager

@@ -28,7 +28,9 @@ def with_shard(rows: DataFrame, shards: int, key: str | None = None) -> DataFram
 def measure_shards(rows: DataFrame, key: str | None) -> DataFrame:
     """Per non-empty shard: its rows, and how many of its key values also occur in another shard."""
     if key is None:
-        return rows.groupBy("shard").agg(F.count("*").alias("row_count"), F.lit(None).cast("bigint").alias("split_keys"))
+        return rows.groupBy("shard").agg(
+            F.count("*").alias("row_count"), F.lit(None).cast("bigint").alias("split_keys")
+        )
     # A value has at most one row per shard here, which bounds the window.
     placed = rows.groupBy(key, "shard").count().withColumn("shards", F.count("*").over(Window.partitionBy(key)))
     return placed.groupBy("shard").agg(F.expr("sum(count) AS row_count"), F.expr("count_if(shards > 1) AS split_keys"))

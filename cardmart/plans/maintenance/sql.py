@@ -10,11 +10,13 @@ _TABLES = [
     "dim_accounts_hist",
     "dim_clients_hist",
 ]
+_COUNTS = " UNION ALL ".join(f"SELECT '{name}' AS objname, count(*) AS count_rows FROM {name}" for name in _TABLES)
 
 TRANSACTION_FLAT_EXPORT = f"""
 WITH {LINKED}
 SELECT {RECORD}
-FROM (SELECT *, client_id AS client, terminal_id AS terminal FROM linked) LEFT JOIN dim_cards_directory USING (card_dir_key)
+FROM (SELECT *, client_id AS client, terminal_id AS terminal FROM linked)
+LEFT JOIN dim_cards_directory USING (card_dir_key)
 """
 
 EXPIRY_BAND_LAYOUT = f"""
@@ -39,7 +41,7 @@ FROM bounded GROUP BY ALL
 
 # The table profile without size_t and part_distribution, which depend on the layout.
 TABLE_ROWS_AND_LAST_OPERATIONS = f"""
-WITH counts AS ({" UNION ALL ".join(f"SELECT '{name}' AS objname, count(*) AS count_rows FROM {name}" for name in _TABLES)}),
+WITH counts AS ({_COUNTS}),
 latest AS (
     SELECT *, max(statime) FILTER (actionname = 'VACUUM') OVER (PARTITION BY objname) AS last_vacuum
     FROM table_operations WHERE schemaname = 'dwh'

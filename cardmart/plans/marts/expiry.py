@@ -39,7 +39,8 @@ def expiry_watchlist(spark: SparkSession, location: str, days_ahead: int = 30) -
         due.join(use, ["kind", "entity"], "left")
         .withColumn("days_left", F.datediff("expiry", F.lit(today)))
         .selectExpr(
-            "kind", "entity", "expiry", "days_left", "days_left <= 0 AS expired", "coalesce(uses, 0) AS transactions", "last_dt"
+            "kind", "entity", "expiry", "days_left", "days_left <= 0 AS expired",
+            "coalesce(uses, 0) AS transactions", "last_dt",
         )
     )
 

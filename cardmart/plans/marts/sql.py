@@ -28,7 +28,8 @@ SELECT *, {money("sum(net_flow) OVER (PARTITION BY account_num ORDER BY trans_da
 CARD_CITY_ACTIVITY = f"""
 WITH {LINKED},
 cities AS (
-    SELECT card_dir_key, terminal_city, count(*) AS transactions, min(trans_date) AS first_dt, max(trans_date) AS last_dt
+    SELECT card_dir_key, terminal_city, count(*) AS transactions,
+        min(trans_date) AS first_dt, max(trans_date) AS last_dt
     FROM carded WHERE terminal_city IS NOT NULL GROUP BY ALL
 )
 SELECT *, transactions / sum(transactions) OVER (PARTITION BY card_dir_key) AS share,

@@ -4,17 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart.domain import DEPOSIT, OPERATION_TYPES, PAYMENT, WITHDRAWAL
-from cardmart.functions.banking import declined, succeeded, time_span, total, volume_measures
+from cardmart.functions.banking import declined, succeeded, summed, time_span, total, volume_measures
 from cardmart.operators.snowflake import Snowflake
 from cardmart.schema import TOTAL
 
 FLOWS = {"deposits": DEPOSIT, "withdrawals": WITHDRAWAL, "payments": PAYMENT}
 
 
-def _summed(*names: str) -> list:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def turnover_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Turnover and declines by day, city and operation type; `level` counts the columns rolled up.
 
@@ -25,10 +21,12 @@ def turnover_rollup(spark: SparkSession, location: str) -> DataFrame:
     finest = model.with_terminal(model.fact, "left").groupBy(*keys).agg(*volume_measures())
     levels = finest.rollup(*keys).agg(
         F.bit_count(F.grouping_id()).alias("level"),
-        *_summed("transactions", "declines"),
+        *summed("transactions", "declines"),
         total("turnover").alias("turnover"),
     )
-    return levels.selectExpr("level", *keys, "transactions", "declines", "turnover", "declines / transactions AS decline_rate")
+    return levels.selectExpr(
+        "level", *keys, "transactions", "declines", "turnover", "declines / transactions AS decline_rate"
+    )
 
 
 def account_daily_flow(spark: SparkSession, location: str) -> DataFrame:
@@ -72,7 +70,8 @@ def terminal_decline_hotspots(spark: SparkSession, location: str, top: int = 5)
     versions = model.fact.groupBy("terminal_key").agg(
         F.count("*").alias("transactions"), F.count_if(declined()).alias("declines")
     )
-    terminals = model.with_terminal(versions).groupBy("terminal_city", "terminal_id").agg(*_summed("transactions", "declines"))
+    placed = model.with_terminal(versions)
+    terminals = placed.groupBy("terminal_city", "terminal_id").agg(*summed("transactions", "declines"))
     cities = terminals.groupBy("terminal_city").agg(F.expr("sum(declines) / sum(transactions) AS city_decline_rate"))
     # Spark applies the limit on the rank inside every task, so a large city is cut down before the shuffle.
     worst_first = Window.partitionBy("terminal_city").orderBy(F.desc("declines"), "transactions", "terminal_id")
@@ -81,7 +80,7 @@ def terminal_decline_hotspots(spark: SparkSession, location: str, top: int = 5)
         ranked.where(F.col("position") <= top)
         .join(cities, "terminal_city")
         .selectExpr(
-            *("terminal_city", "position", "terminal_id", "transactions", "declines"),
-            *("declines / transactions AS decline_rate", "city_decline_rate"),
+            "terminal_city", "position", "terminal_id", "transactions", "declines",
+            "declines / transactions AS decline_rate", "city_decline_rate",
         )
     )

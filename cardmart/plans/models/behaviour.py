@@ -84,18 +84,19 @@ def card_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
     places = rows.groupBy("card_dir_key", "place").agg(*(F.expr(sql).alias(name) for name, sql in habits.items()))
     # A card has one row per city here, which bounds the window.
     card = Window.partitionBy("card_dir_key")
-    profiles = places.withColumn("uses_here", F.col("uses")).withColumns({name: F.sum(name).over(card) for name in habits})
+    profiles = places.withColumns({"uses_here": F.col("uses")} | {name: F.sum(name).over(card) for name in habits})
 
     bank = Counter(dict(map(tuple, model.fact.groupBy(F.expr(BAND)).count().collect())))
     expected = [PRIOR_WEIGHT * (bank[band] + 1) / (bank.total() + BANDS) for band in range(BANDS)]
     in_band = f"array({', '.join(f'band{band} - 1 + {prior}D' for band, prior in enumerate(expected))})[band]"
     scatter = "greatest(size_squares - size * size - (sized - 1) * usual * usual, 0)"
+    spread = f"sqrt(({scatter} + {PRIOR_WEIGHT}) / (sized - 1 + {PRIOR_WEIGHT}))"
     return (
         rows.join(profiles, ["card_dir_key", "place"])
         .withColumn("usual", F.expr("try_divide(size_sum - size, sized - 1)"))
         .selectExpr(
-            *("trans_id", "card_dir_key", "trans_date"),
-            f"coalesce((size - usual) / sqrt(({scatter} + {PRIOR_WEIGHT}) / (sized - 1 + {PRIOR_WEIGHT})), 0) AS amount_z",
+            "trans_id", "card_dir_key", "trans_date",
+            f"coalesce((size - usual) / {spread}, 0) AS amount_z",
             f"ln((uses - 1 + {PRIOR_WEIGHT}) / {in_band}) AS hour_surprise",
             "IF(place.terminal_city IS NULL, 0, ln(uses / uses_here)) AS place_surprise",
         )

@@ -43,7 +43,7 @@ BEHAVIOUR_FEATURES = {
 RESULT_FEATURES = {
     "was_declined": f"oper_result = '{DECLINE}'",
     "after_decline": f"IF(close1 AND prev1.oper_result = '{DECLINE}', quietness, 0)",
-    "success_after_decline": f"IF(close1 AND prev1.oper_result = '{DECLINE}' AND oper_result = '{SUCCESS}', quietness, 0)",
+    "got_through": f"IF(close1 AND prev1.oper_result = '{DECLINE}' AND oper_result = '{SUCCESS}', quietness, 0)",
     "amount_guess": "is_guess",
 }
 
@@ -61,7 +61,7 @@ def with_card_context(model: Snowflake) -> DataFrame:
     linked = model.with_terminal(model.with_card(model.fact, "left"), "left")
     rows = linked.selectExpr(
         "coalesce(string(card_dir_key), concat('version ', card_key)) AS card",
-        *(*TIME_ORDER, "trans_day", "card_key", *OPERATION_FIELDS, "terminal_id", "terminal_type", "terminal_city"),
+        *TIME_ORDER, "trans_day", "card_key", *OPERATION_FIELDS, "terminal_id", "terminal_type", "terminal_city",
         f"{LOG_AMOUNT} AS log_amt",
     )
     timeline = Timeline.of(rows, "card", TIME_ORDER, model.heavy_cards(model.fact)).with_running(
@@ -89,9 +89,11 @@ def feature_columns(features: dict[str, str]) -> list[str]:
 def with_past_declines(rows: DataFrame, known: DataFrame, key: str, until: date | None, name: str) -> DataFrame:
     """Add the smoothed log odds of a decline for `key`, from the `known` rows of earlier days before `until`."""
     counted = F.col("oper_result").isin(*OPERATION_RESULTS) & (F.col("trans_day") < F.lit(until))
-    days = known.groupBy(key, "trans_day").agg(F.count_if(counted).alias("tries"), F.count_if(counted & declined()).alias("fails"))
+    days = known.groupBy(key, "trans_day").agg(
+        F.count_if(counted).alias("tries"), F.count_if(counted & declined()).alias("fails")
+    )
     # A key has one row per day here, which bounds the window.
     earlier_days = Window.partitionBy(key).orderBy("trans_day").rowsBetween(Window.unboundedPreceding, -1)
-    past = days.select(key, "trans_day", *(F.sum(count).over(earlier_days).alias(count) for count in ("tries", "fails")))
+    past = days.withColumns({count: F.sum(count).over(earlier_days) for count in ("tries", "fails")})
     odds = F.expr("ln((coalesce(fails, 0) + 2) / (coalesce(tries - fails, 0) + 25))")
     return rows.join(past, [key, "trans_day"], "left").withColumn(name, odds).drop("tries", "fails")

@@ -33,7 +33,9 @@ def cash_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     model = Snowflake.open(spark, location)
     test_start = first_test_day(model)
     if test_start is None:
-        return empty_frame(spark, {"terminal_city": "string", "trans_day": "date", "actual": TOTAL, "forecast": "double"})
+        return empty_frame(
+            spark, {"terminal_city": "string", "trans_day": "date", "actual": TOTAL, "forecast": "double"}
+        )
 
     withdrawals = model.with_terminal(model.fact.where((F.col("oper_type") == WITHDRAWAL) & succeeded()))
     demand = pinned(withdrawals.groupBy("terminal_city", "trans_day").agg(total().alias("amt")))

@@ -63,10 +63,10 @@ def decline_model(spark: SparkSession, location: str) -> DataFrame:
     contracts = model.cards.join(model.accounts, "account_key").select("card_key", "valid_to")
     rows = with_card_context(model).join(contracts, "card_key", "left").withColumn("ended", is_expired("valid_to"))
     own = BEHAVIOUR_FEATURES | {"contract_ended": "ended"}
-    rows = spilled(rows.selectExpr("trans_id", "trans_day", "card", "terminal_id", "oper_result", *feature_columns(own)))
-
     past = {"card_declines": "card", "terminal_declines": "terminal_id"}
-    known = rows
+    known = spilled(rows.selectExpr("trans_id", "trans_day", "oper_result", *past.values(), *feature_columns(own)))
+
+    rows = known
     for name, key in past.items():
         rows = with_past_declines(rows, known, key, test_start, name)
     features = [*own, *past]

@@ -55,17 +55,22 @@ def terminal_risk_spread(spark: SparkSession, location: str, steps: int = RISK_S
     card = "named_struct('kind', 'card', 'node', string(card_dir_key))"
     terminal = "named_struct('kind', 'terminal', 'node', terminal_id)"
     uses = model.with_terminal(model.with_card(model.fact.groupBy("card_key", "terminal_key").count()))
-    arcs = pinned(uses).selectExpr(f"stack(2, {card}, {terminal}, {terminal}, {card}) AS (node, target)", "count AS weight")
+    both_ways = f"stack(2, {card}, {terminal}, {terminal}, {card}) AS (node, target)"
+    arcs = pinned(uses.select("card_dir_key", "terminal_id", "count")).selectExpr(both_ways, "count AS weight")
 
-    suspects = pinned(model.with_terminal(model.with_card(model.confirmed_frauds())).selectExpr(f"{card} AS node").distinct())
+    frauds = model.with_terminal(model.with_card(model.confirmed_frauds()))
+    suspects = pinned(frauds.selectExpr(f"{card} AS node").distinct())
     start = suspects.withColumn("score", F.lit(1 / max(suspects.count(), 1)))
     return spread_scores(arcs, start, steps, RISK_DAMPING).select("node.kind", "node.node", "score")
 
 
-def common_compromise_points(spark: SparkSession, location: str, days_before: int = 7, min_victims: int = 2) -> DataFrame:
+def common_compromise_points(
+    spark: SparkSession, location: str, days_before: int = 7, min_victims: int = 2
+) -> DataFrame:
     """Find terminals that several cards visited shortly before their first confirmed fraud."""
     model = Snowflake.open(spark, location)
-    first_frauds = model.with_card(model.confirmed_frauds()).groupBy("card_dir_key").agg(F.min("trans_date").alias("struck"))
+    frauds = model.with_card(model.confirmed_frauds())
+    first_frauds = frauds.groupBy("card_dir_key").agg(F.min("trans_date").alias("struck"))
     cards = join_summary(model.cards.select("card_key", "card_dir_key"), first_frauds, "card_dir_key", "left")
     shortly_before = F.expr(f"trans_date < struck AND trans_date >= struck - INTERVAL {days_before:d} DAYS")
     visitors = (

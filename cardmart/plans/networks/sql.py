@@ -5,7 +5,8 @@ from cardmart.plans.sql import LINKED
 _DOCUMENTS = """
     SELECT client_id, 'passport' AS kind, passport_num AS value FROM dim_clients_hist
     UNION SELECT client_id, 'phone', phone FROM dim_clients_hist WHERE phone IS NOT NULL"""
-_PAIRS = "pairs AS (SELECT DISTINCT a.client_id AS here, b.client_id AS there FROM held a JOIN held b USING (kind, value))"
+_PAIRS = """
+pairs AS (SELECT DISTINCT a.client_id AS here, b.client_id AS there FROM held a JOIN held b USING (kind, value))"""
 _CONFIRMED = "trans_id IN (SELECT trans_id FROM fraud_labels WHERE is_fraud = 1)"
 
 IDENTITY_RINGS = f"""

@@ -62,7 +62,12 @@ GUESS_ALERTS = Table(
 )
 HOLDER_FINDINGS = Table(
     "holder_findings",
-    {**feed_types("trans_id", "trans_date", "card_num"), "finding": "string", "feed_value": "string", "stored_value": "string"},
+    {
+        **feed_types("trans_id", "trans_date", "card_num"),
+        "finding": "string",
+        "feed_value": "string",
+        "stored_value": "string",
+    },
 )
 
 # What a live row is checked for against the warehouse, in order of precedence, and the column compared.
@@ -84,19 +89,21 @@ def rescreen_city_hops(changes: Transaction, intake: Intake) -> None:
     set_aside_untimely(changes, intake)
     first_day = first_open_day(intake)
     timeline = open_timeline(changes, intake, [*rules.HOP_COLUMNS, "passport_num"], rules.HOP_SPAN)
-    hops = rules.city_hops(timeline).withColumn("fraud_day", day_of("trans_date")).where(F.col("fraud_day") >= first_day)
+    hops = rules.city_hops(timeline).where(day_of("trans_date") >= first_day)
     last_hop = F.expr(
         "max(struct(trans_date AS fraud_dt, trans_id, prev1.terminal_city AS from_city, terminal_city AS to_city, "
         "passport_num AS passport)) AS last"
     )
-    days = hops.groupBy("card_num", "fraud_day").agg(F.count("*").alias("hops"), last_hop)
+    days = hops.groupBy("card_num", day_of("trans_date").alias("fraud_day")).agg(F.count("*").alias("hops"), last_hop)
     changes.replace_days(HOP_ALERTS, days.selectExpr("*", "last.*"), first_day)
 
 
 def stream_city_hop(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Detect use of a card in different cities within an hour on the live feed: one row per card and day."""
     alerts = replay(spark, location, output, rescreen_city_hops).read(HOP_ALERTS)
-    return alerts.selectExpr("card_num", "fraud_day", "hops", "trans_id", "fraud_dt", "from_city", "to_city", "passport")
+    return alerts.selectExpr(
+        "card_num", "fraud_day", "hops", "trans_id", "fraud_dt", "from_city", "to_city", "passport"
+    )
 
 
 def rescreen_amount_guessing(changes: Transaction, intake: Intake) -> None:
@@ -132,7 +139,8 @@ def known_holders(model: Snowflake) -> DataFrame:
 
 def check_holders(changes: Transaction, intake: Intake, holders: DataFrame) -> None:
     mismatches = " ".join(
-        f"WHEN {name} != stored.{name} THEN array('{finding}', {name}, stored.{name})" for finding, name in HOLDER_CHECKS.items()
+        f"WHEN {name} != stored.{name} THEN array('{finding}', {name}, stored.{name})"
+        for finding, name in HOLDER_CHECKS.items()
     )
     verdict = F.expr(f"CASE WHEN stored IS NULL THEN array('unknown_card', NULL, NULL) {mismatches} END")
     found = intake.rows.join(holders, "card_num", "left").withColumn("verdict", verdict).where("verdict IS NOT NULL")

@@ -97,8 +97,8 @@ def stream_fact_append(spark: SparkSession, location: str, output: str | None =
 def upsert_live_clients(changes: Transaction, intake: Intake) -> None:
     """Keep each client's attributes from the latest transaction in event time, whichever batch brought it."""
     arrived = intake.rows.where(~is_future()).selectExpr(
-        *("client_id", *PERSONAL_FIELDS, "trans_date AS last_trans_date", "trans_id AS last_trans_id"),
-        *("load_ts AS create_dt", "1L AS transactions"),
+        "client_id", *PERSONAL_FIELDS, "trans_date AS last_trans_date", "trans_id AS last_trans_id",
+        "load_ts AS create_dt", "1L AS transactions",
     )
     clients = changes.read(LIVE_CLIENTS).unionByName(arrived).groupBy("client_id")
     merged = clients.agg(

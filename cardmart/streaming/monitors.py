@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.banking import declined, volume_measures
+from cardmart.functions.banking import declined, summed, volume_measures
 from cardmart.functions.clock import time_slot, within
 from cardmart.plans.loading.intake import Intake
 from cardmart.schema import AMOUNT, TIMESTAMP, TOTAL, Partition, Table
@@ -23,7 +23,13 @@ SESSION_GAP = timedelta(minutes=20)
 
 CITY_WINDOWS = Table(
     "city_windows",
-    {"terminal_city": "string", "window_start": TIMESTAMP, "transactions": "bigint", "declines": "bigint", "turnover": TOTAL},
+    {
+        "terminal_city": "string",
+        "window_start": TIMESTAMP,
+        "transactions": "bigint",
+        "declines": "bigint",
+        "turnover": TOTAL,
+    },
     (Partition("day", "date", "CAST(window_start AS date)"),),
 )
 CARD_SESSIONS = Table(
@@ -48,7 +54,7 @@ def update_city_windows(changes: Transaction, intake: Intake) -> None:
     windows = (
         still_open.unionByName(arrived.withColumn("window_start", F.col("window.start")).drop("window"))
         .groupBy("terminal_city", "window_start")
-        .agg(*(F.sum(name).alias(name) for name in ("transactions", "declines", "turnover")))
+        .agg(*summed("transactions", "declines", "turnover"))
     )
     changes.replace_days(CITY_WINDOWS, windows, first_day)
 
@@ -81,8 +87,7 @@ def merge_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     labelled = reached.withColumn("start_dt", F.max(F.when(opens, F.col("start_dt"))).over(by_start))
     return labelled.groupBy("card_num", "start_dt").agg(
         F.max("end_dt").alias("end_dt"),
-        F.sum("attempts").alias("attempts"),
-        F.sum("declines").alias("declines"),
+        *summed("attempts", "declines"),
         F.max("max_amt").alias("max_amt"),
     )
 

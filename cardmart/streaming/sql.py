@@ -77,7 +77,9 @@ STREAM_CITY_WINDOWS = f"""
 WITH {_TIMELY}
 SELECT terminal_city, window_start, count(*) AS transactions, count(*) FILTER (oper_result = 'Отказ') AS declines,
     {money("sum(amt) FILTER (oper_result = 'Успешно')")} AS turnover
-FROM (SELECT *, time_bucket(INTERVAL 20 MINUTE, trans_date) - to_minutes(unnest([0, 20, 40])) AS window_start FROM timely)
+FROM (
+    SELECT *, time_bucket(INTERVAL 20 MINUTE, trans_date) - to_minutes(unnest([0, 20, 40])) AS window_start FROM timely
+)
 GROUP BY ALL
 """
 

@@ -19,7 +19,14 @@ BIG_KEY = 2**33
 TICK = timedelta(microseconds=1)
 
 CITIES = ["Альфа", "Альфа", "АЛЬФА", "Альфа ", "Бета", "Gamma 🏦"]
-EXPIRIES = [date(2024, 1, 1), date(2025, 3, 9), date(2025, 3, 28), date(2025, 3, 29), date(2025, 4, 27), date(2099, 12, 31)]
+EXPIRIES = [
+    date(2024, 1, 1),
+    date(2025, 3, 9),
+    date(2025, 3, 28),
+    date(2025, 3, 29),
+    date(2025, 4, 27),
+    date(2099, 12, 31),
+]
 GAPS = [timedelta(minutes=minutes) for minutes in (0, 0, 1, 3, 5, 20, 45, 60)]
 GAPS += [TICK, timedelta(minutes=20) - TICK, timedelta(hours=1) - TICK, timedelta(seconds=1.5)]
 
@@ -71,7 +78,9 @@ class _Bank:
             "dim_clients_hist": self.clients,
             "dim_accounts_hist": self.accounts,
             "dim_cards_hist": self.cards,
-            "dim_cards_directory": [{"card_dir_key": n, "card_num": f"card-{n}"} for n in range(ENTITIES - 1) if n != 5],
+            "dim_cards_directory": [
+                {"card_dir_key": n, "card_num": f"card-{n}"} for n in range(ENTITIES - 1) if n != 5
+            ],
             "fact_transactions": facts,
             "fraud_labels": [
                 {"trans_id": fact["trans_id"], "is_fraud": self.rng.choice([1, None, 2, 0, 0, 0, 0, 0])}
@@ -107,7 +116,9 @@ class _Bank:
         return {
             "terminal_type": self.rng.choice(["ATM", "POS"]),
             "terminal_city": self.rng.choice(CITIES),
-            "terminal_address": self.rng.choice([f'д. {number}, ТЦ "Тест"', " spaced ", "", "two\nlines", "a\r\nb", "\\"]),
+            "terminal_address": self.rng.choice(
+                [f'д. {number}, ТЦ "Тест"', " spaced ", "", "two\nlines", "a\r\nb", "\\"]
+            ),
         }
 
     def _person(self, number: int) -> dict:
@@ -156,7 +167,9 @@ class _Bank:
         for day in days:
             card_key = self._link(self.cards, self._someone())
             for row in self._episode(day):
-                facts.append(row | {"card_key": card_key, "terminal_key": self._link(self.terminals, f"T{self._someone()}")})
+                facts.append(
+                    row | {"card_key": card_key, "terminal_key": self._link(self.terminals, f"T{self._someone()}")}
+                )
         return facts
 
     def _context(self, card: int) -> dict:

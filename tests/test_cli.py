@@ -36,7 +36,9 @@ def test_the_nightly_run_continues_with_new_batches_only(spark, files, tmp_path)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     main(["nightly", str(files), warehouse.root, "--repair-dates"])
     (files / "load_ts=2025-03-06").mkdir()
-    (files / "load_ts=2025-03-06" / "day.csv").write_text(f"{HEADER}\n{csv_line(feed_row('2', '2025-03-05'))}\n", "utf-8")
+    (files / "load_ts=2025-03-06" / "day.csv").write_text(
+        f"{HEADER}\n{csv_line(feed_row('2', '2025-03-05'))}\n", "utf-8"
+    )
     main(["nightly", str(files), warehouse.root, "--repair-dates"])
 
     assert warehouse.completed() == [at("2025-03-05"), at("2025-03-06")]
@@ -46,4 +48,6 @@ def test_the_nightly_run_continues_with_new_batches_only(spark, files, tmp_path)
 
 def test_a_stream_catches_up_and_ends(spark, files, tmp_path):
     main(["stream", str(files), str(tmp_path / "staging"), "--kind", "csv"])
-    assert values(open_tables(spark, str(tmp_path / "staging")).read(STAGED), "trans_id", "load_ts") == [("1", at("2025-03-05"))]
+    assert values(open_tables(spark, str(tmp_path / "staging")).read(STAGED), "trans_id", "load_ts") == [
+        ("1", at("2025-03-05"))
+    ]

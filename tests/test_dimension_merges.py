@@ -15,7 +15,9 @@ from tests.support import feed_row, frame, values
 START = datetime(2025, 3, 1)
 
 # A sighting is a batch number, a client and the phone that the row carried.
-SIGHTINGS = st.lists(st.tuples(st.integers(1, 3), st.sampled_from("ab"), st.sampled_from([None, "+71", "+72"])), max_size=14)
+SIGHTINGS = st.lists(
+    st.tuples(st.integers(1, 3), st.sampled_from("ab"), st.sampled_from([None, "+71", "+72"])), max_size=14
+)
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 
@@ -85,7 +87,9 @@ def test_an_entity_without_an_open_version_counts_as_an_insert(spark):
 
 def test_against_the_whole_history_a_return_to_old_values_is_missed(spark):
     rows = staged(spark, [(1, "a", "+71"), (2, "a", None), (3, "a", "+71")])
-    assert values(unseen_states(history(spark, (1, "a", None, None)), rows, CLIENTS), "load_ts", "phone") == [(night(1), "+71")]
+    assert values(unseen_states(history(spark, (1, "a", None, None)), rows, CLIENTS), "load_ts", "phone") == [
+        (night(1), "+71")
+    ]
 
 
 def test_rows_link_to_the_last_version_of_their_own_batch(spark):

@@ -58,5 +58,7 @@ def test_column_statistics_describe_every_column(spark, location):
 
 
 def test_empty_tables_have_zero_statistics(spark, empty_bank):
-    statistics = column_statistics(spark, empty_bank).select("row_count", "null_count", "max_length", "distinct_estimate")
+    statistics = column_statistics(spark, empty_bank).select(
+        "row_count", "null_count", "max_length", "distinct_estimate"
+    )
     assert set(map(tuple, statistics.collect())) == {(0, 0, None, 0)}

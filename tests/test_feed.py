@@ -7,7 +7,14 @@ import pytest
 
 from cardmart.functions.validation import is_valid, violations
 from cardmart.plans.feed.quality import CHECKED, batch_admission, feed_quarantine
-from cardmart.plans.feed.staging import FILE_STATUS, MALFORMED_LINES, STAGING, repair_dates, stage_files, stage_whole_files
+from cardmart.plans.feed.staging import (
+    FILE_STATUS,
+    MALFORMED_LINES,
+    STAGING,
+    repair_dates,
+    stage_files,
+    stage_whole_files,
+)
 from cardmart.schema import QUARANTINE, STAGED
 from cardmart.sources.csv_feed import parse_lines, read_feed
 from cardmart.sources.frames import literal_frame
@@ -83,7 +90,10 @@ def test_staging_a_batch_again_replaces_only_that_batch(spark, tmp_path):
     write_file(file, LINE)
     stage_files(store, str(file), NIGHT)
 
-    assert values(store.read(STAGING).groupBy("load_ts").count(), "load_ts", "count") == [(at("2025-03-04 02:00"), 2), (NIGHT, 1)]
+    assert values(store.read(STAGING).groupBy("load_ts").count(), "load_ts", "count") == [
+        (at("2025-03-04 02:00"), 2),
+        (NIGHT, 1),
+    ]
     assert values(store.read(MALFORMED_LINES), "file_name", "line_no", "line") == [("day.csv", 4, "cut short")]
 
 
@@ -106,7 +116,8 @@ def test_strict_staging_leaves_no_row_of_a_failed_file(spark, tmp_path):
     ],
 )
 def test_day_and_month_are_exchanged(spark, written, repaired):
-    assert repair_dates(frame(spark, STAGED, [feed_row("1", written)])).first().trans_date == (repaired and at(repaired))
+    rows = frame(spark, STAGED, [feed_row("1", written)])
+    assert repair_dates(rows).first().trans_date == (repaired and at(repaired))
 
 
 def test_every_violation_is_named(spark):
@@ -128,7 +139,9 @@ def test_each_row_lands_once_in_staging_or_quarantine(spark, awkward_bank, tmp_p
     feed_quarantine(spark, awkward_bank, str(tmp_path))
     store = TableStore(spark, str(tmp_path))
     landed = store.read(CHECKED).unionByName(store.read(QUARANTINE).drop("violations"))
-    assert values(landed, *STAGED.columns) == values(spark.read.parquet(f"{awkward_bank}/stg_data.parquet"), *STAGED.columns)
+    assert values(landed, *STAGED.columns) == values(
+        spark.read.parquet(f"{awkward_bank}/stg_data.parquet"), *STAGED.columns
+    )
 
 
 def test_only_flawless_batches_pass_the_gate_and_they_pass_whole(spark, tmp_path):

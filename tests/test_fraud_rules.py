@@ -57,7 +57,9 @@ def bank(folder, cards: list[list[dict]], expiries=()) -> str:
         for n in range(len(cards))
     ]
     terminals = [
-        feed_row("", None, terminal_key=ord(city), terminal_id=city, terminal_city=city, start_dt=MIDNIGHT) for city in "AB"
+        feed_row(
+            "", None, terminal_key=ord(city), terminal_id=city, terminal_city=city, start_dt=MIDNIGHT
+        ) for city in "AB"
     ]
     facts = [
         {"trans_id": f"{n}-{step}", "card_key": n, "terminal_key": ord("A")} | fact
@@ -69,7 +71,9 @@ def bank(folder, cards: list[list[dict]], expiries=()) -> str:
 
 
 def events(script: str):
-    return [(what, MIDNIGHT + timedelta(minutes=int(when))) for what, when in (word.split("@") for word in script.split())]
+    return [
+        (what, MIDNIGHT + timedelta(minutes=int(when))) for what, when in (word.split("@") for word in script.split())
+    ]
 
 
 def visits(script: str) -> list[dict]:
@@ -122,7 +126,11 @@ def test_a_rerun_replaces_its_day_even_for_a_rule_that_now_finds_nothing(spark,
     fraud_report_daily(spark, after, output)
 
     stored = TableStore(spark, output).read(REPORT).groupBy("fraud_day", "fraud_code").count()
-    assert values(stored, "*") == [(today - timedelta(1), "city_hop", 1), (today, "expired_contract", 2), (today, "expired_passport", 2)]
+    assert values(stored, "*") == [
+        (today - timedelta(1), "city_hop", 1),
+        (today, "expired_contract", 2),
+        (today, "expired_passport", 2),
+    ]
 
 
 def test_a_repeated_backfill_stores_each_alert_once(spark, awkward_bank, tmp_path):

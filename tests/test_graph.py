@@ -63,5 +63,7 @@ def test_nearest_sources_equal_a_search_from_every_source(spark, memberships, so
 def test_scores_split_by_weight_and_keep_their_sum(spark):
     arcs = [("a", "b", 1), ("a", "c", 2), ("a", "c", 1), ("b", "a", 1), ("c", "a", 3), ("d", "d", 1)]
     start = literal_frame(spark, [("a", 1.0)], {"node": "string", "score": "double"})
-    spread = spread_scores(literal_frame(spark, arcs, {"node": "string", "target": "string", "weight": "int"}), start, 1, 0.8)
+    spread = spread_scores(
+        literal_frame(spark, arcs, {"node": "string", "target": "string", "weight": "int"}), start, 1, 0.8
+    )
     assert dict(values(spread, "node", "score")) == pytest.approx({"a": 0.2, "b": 0.2, "c": 0.6, "d": 0.0})

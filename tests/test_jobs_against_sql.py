@@ -32,7 +32,7 @@ JOBS = jobs_with_sql()
 
 @pytest.fixture(scope="module")
 def runs(request, spark, data_root, awkward_bank, empty_bank):
-    """The location and the future rows of each selected case. Small jobs leave most cores idle, so four run at once."""
+    """The future location and rows of each selected case. Small jobs leave cores idle, so four run at once."""
     slicing = spark.newSession()
     slicing.conf.set(SLICE_ROWS_SETTING, "40")
     setups = {

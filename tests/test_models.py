@@ -37,7 +37,8 @@ def test_fraud_scores_rank_held_out_verdicts(spark, large):
     scores = dict(values(fraud_score_model(spark, large), "trans_id", "score"))
     week = run_sql(large, LATEST_WEEK_OUTCOMES)
     assert set(scores) == {row["trans_id"] for row in week}
-    assert area_under_curve((scores[row["trans_id"]], row["is_fraud"] == 1) for row in week if row["is_fraud"] in (0, 1)) > 0.78
+    decided = [row for row in week if row["is_fraud"] in (0, 1)]
+    assert area_under_curve((scores[row["trans_id"]], row["is_fraud"] == 1) for row in decided) > 0.78
 
 
 def test_decline_probabilities_rank_and_match_held_out_results(spark, large):
@@ -52,7 +53,9 @@ def test_decline_probabilities_rank_and_match_held_out_results(spark, large):
 )
 def test_every_row_of_the_week_is_scored_without_its_answers(spark, awkward_bank, tmp_path, model, column, change):
     scores = values(model(spark, awkward_bank), "trans_id", column)
-    assert [name for name, _ in scores] == sorted(row["trans_id"] for row in run_sql(awkward_bank, LATEST_WEEK_OUTCOMES))
+    assert [name for name, _ in scores] == sorted(
+        row["trans_id"] for row in run_sql(awkward_bank, LATEST_WEEK_OUTCOMES)
+    )
     assert all(0 < score < 1 for _, score in scores)
     assert values(model(spark, with_changed_week(tmp_path, **change)), "trans_id", column) == scores
 
@@ -82,7 +85,9 @@ def test_segments_are_tight_and_every_card_is_near_its_own(spark, data_root, sca
 def test_the_forecast_beats_repeating_last_week(spark, large):
     forecast = {(row.terminal_city, row.trans_day): row for row in cash_demand_forecast(spark, large).collect()}
     demand = run_sql(large, CASH_DEMAND)
-    assert {key: row.actual for key, row in forecast.items()} == {(r["terminal_city"], r["trans_day"]): r["actual"] for r in demand}
+    assert {key: row.actual for key, row in forecast.items()} == {
+        (r["terminal_city"], r["trans_day"]): r["actual"] for r in demand
+    }
     naive_error = fmean(abs(row["actual"] - row["week_before"]) for row in demand)
     assert fmean(abs(float(row.actual) - row.forecast) for row in forecast.values()) < 0.9 * naive_error
 
@@ -103,13 +108,22 @@ def test_each_kind_of_departure_raises_its_own_part_of_the_score(spark, tmp_path
     tables = awkward_tables(seed=7)
     cities = {terminal["terminal_city"]: terminal["terminal_key"] for terminal in tables["dim_terminals_hist"]}
     card_key = tables["dim_cards_hist"][0]["card_key"]
-    usual = {"trans_date": at("2025-03-03 13:00"), "card_key": card_key, "amt": Decimal(100), "terminal_key": cities["Альфа"]}
+    usual = {
+        "trans_date": at("2025-03-03 13:00"),
+        "card_key": card_key,
+        "amt": Decimal(100),
+        "terminal_key": cities["Альфа"],
+    }
     odd = {
         "amount_z": {"amt": Decimal(90_000)},
         "hour_surprise": {"trans_date": at("2025-03-03 03:00")},
         "place_surprise": {"terminal_key": cities["Бета"]},
     }
-    plain = {"no amount": {"amt": None}, "no terminal": {"terminal_key": -1}, **{str(number): {} for number in range(20)}}
+    plain = {
+        "no amount": {"amt": None},
+        "no terminal": {"terminal_key": -1},
+        **{str(number): {} for number in range(20)},
+    }
     tables["fact_transactions"] = [usual | change | {"trans_id": name} for name, change in (odd | plain).items()]
     scored = records(card_anomaly_scores(spark, write_tables(tmp_path, **tables)))
 
@@ -117,6 +131,8 @@ def test_each_kind_of_departure_raises_its_own_part_of_the_score(spark, tmp_path
     assert {row["trans_id"] for row in scored if row["score"] > 1} == set(odd)
 
 
-@pytest.mark.parametrize("model", [fraud_score_model, decline_model, card_segments, card_anomaly_scores, cash_demand_forecast])
+@pytest.mark.parametrize(
+    "model", [fraud_score_model, decline_model, card_segments, card_anomaly_scores, cash_demand_forecast]
+)
 def test_models_accept_empty_tables(spark, empty_bank, model):
     assert model(spark, empty_bank).isEmpty()

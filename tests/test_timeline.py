@@ -41,14 +41,18 @@ def test_slicing_never_changes_a_scan(spark, events, slices):
     rows = [(key, step, value) for step, (key, value) in enumerate(events)]
     heavy = HeavyKeys("key", ["a", "b"], slices * DEFAULT_SLICE_ROWS)
     value = F.col("value")
+    table = literal_frame(spark, rows, {"key": "string", "step": "int", "value": "int"})
     scanned = (
-        Timeline.of(literal_frame(spark, rows, {"key": "string", "step": "int", "value": "int"}), "key", ["step"], heavy)
+        Timeline.of(table, "key", ["step"], heavy)
         .with_previous(["step", "value"], depth=3)
         .with_next(["step", "value"])
-        .with_running(place=position(), size=key_size(), sum=running_sum(value), low=running_min(value), high=running_max(value))
+        .with_running(
+            place=position(), size=key_size(), sum=running_sum(value), low=running_min(value), high=running_max(value)
+        )
     )
     measures = ("prev1", "prev2", "prev3", "next1", "place", "size", "sum", "low", "high")
-    assert {row.step: tuple(row[name] for name in measures) for row in scanned.rows().collect()} == scanned_by_hand(rows)
+    found = {row.step: tuple(row[name] for name in measures) for row in scanned.rows().collect()}
+    assert found == scanned_by_hand(rows)
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread_over_tasks(spark):

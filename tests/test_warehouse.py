@@ -103,7 +103,11 @@ def test_old_facts_keep_their_links_when_a_card_moves(loaded):
         ("3", "account-1", "+79"),
         ("6", "account-1", "+79"),
     ]
-    assert values(loaded.read(CARDS.latest), "card_num", "account_num", "update_dt")[1] == ("card-2", "account-1", at(THIRD))
+    assert values(loaded.read(CARDS.latest), "card_num", "account_num", "update_dt")[1] == (
+        "card-2",
+        "account-1",
+        at(THIRD),
+    )
 
 
 def test_profiles_and_statistics_follow_the_loads(loaded):
@@ -179,4 +183,9 @@ def test_a_strict_warehouse_refuses_the_whole_batch(spark, tmp_path):
 
 def test_a_period_ends_a_calendar_month_later():
     starts = [date(2025, 1, 31), date(2024, 1, 30), date(2025, 12, 15), date(2025, 11, 30)]
-    assert list(map(month_after, starts)) == [date(2025, 2, 28), date(2024, 2, 29), date(2026, 1, 15), date(2025, 12, 30)]
+    assert list(map(month_after, starts)) == [
+        date(2025, 2, 28),
+        date(2024, 2, 29),
+        date(2026, 1, 15),
+        date(2025, 12, 30),
+    ]

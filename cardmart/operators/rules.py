@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 from itertools import pairwise
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,9 +81,10 @@ def amount_guesses(timeline: Timeline, span: timedelta = GUESS_SPAN, attempts: i
     return tries.where(is_amount_guess(span, attempts)).rows()
 
 
-def flag(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """One row per input row and rule that it breaks, named in `fraud_code`."""
-    flagged = rows.withColumn("fraud_code", F.explode(all_that_apply(rules)))
+def flag(rows: DataFrame, rules: Mapping[str, Column], label: str = "fraud_code") -> DataFrame:
+    """One row per input row and rule that it breaks, named in the column `label`."""
+    # Few rows break any rule, and a filter discards the others more cheaply than an empty array does.
+    flagged = rows.where(reduce(or_, rules.values())).withColumn(label, F.explode(all_that_apply(rules)))
     return flagged.drop(*(name for name in rows.columns if name.startswith("prev")))
 
 

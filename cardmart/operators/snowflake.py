@@ -4,9 +4,9 @@
       |          +-> card directory
       +-> terminal version
 
-Links name versions, so every step is an equi-join on a unique key with no validity filter. No side is marked
-for broadcast, because all of them grow with the bank. Adaptive execution broadcasts the ones it measures to be
-small, and splits the shuffle partition of a hot card or terminal.
+Links name versions, so every step is an equi-join on a unique key with no validity filter. All dimensions grow
+with the bank, so one is broadcast only after its size was measured. Otherwise the join shuffles, and adaptive
+execution splits the partition of a hot card or terminal.
 """
 
 from dataclasses import dataclass
@@ -20,6 +20,7 @@ from cardmart import schema
 from cardmart.functions.clock import midnight, timestamp
 from cardmart.operators.periods import LATER, Period
 from cardmart.operators.timeline import MAX_HEAVY_KEYS, HeavyKeys, Timeline, heavy_keys
+from cardmart.sources.frames import broadcast_if_few
 from cardmart.sources.tables import Tables, open_tables
 
 _BOOKKEEPING = ("start_dt", "end_dt", "expiry_band")
@@ -105,6 +106,13 @@ class Snowflake:
         """Every card version with its account and client. Facts join this once instead of three times."""
         return follow_holder(self.cards, self.accounts, self.clients, how)
 
+    def with_card_details(self, facts: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
+        """Join facts to `details`, which have at most one row per card version.
+
+        The optimizer cannot estimate the size of joined dimensions, but the number of card versions bounds it.
+        """
+        return facts.join(broadcast_if_few(details, self.cards.count()), "card_key", how)
+
     def with_card(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add `card_dir_key`, which identifies a card across its versions."""
         return rows.join(self.cards.select("card_key", "card_dir_key"), "card_key", how)

@@ -194,9 +194,22 @@ class Timeline:
     def with_dense_rank(self, name: str) -> "Timeline":
         """Add the dense rank of the order without its last column, which only breaks ties."""
         by = self.order[:-1]
-        changed = ~F.struct(*by).eqNullSafe(F.col("prev1"))
-        ranked = self.with_previous(by).with_running(**{name: running_sum(changed.cast("int"))})
-        return ranked._each(lambda rows, _: rows.drop("prev1"))
+        local = self._each(
+            lambda rows, window: rows.withColumn(name, F.dense_rank().over(window.orderBy(*by)).cast("bigint"))
+        )
+        if self.sliced is None:
+            return local
+
+        values = self.sliced.select(self.key, _SLICE, F.struct(*by).alias("_value")).distinct()
+        ranges = values.groupBy(self.key, _SLICE).agg(
+            F.count("*").alias("_ranks"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        )
+        # A value that continues from the slice before has been ranked there already.
+        continued = F.lag("_high").over(self._across_slices()).eqNullSafe(F.col("_low")).cast("int")
+        counted = ranges.withColumn("_new", F.col("_ranks") - continued)
+        offset = F.sum("_new").over(self._across_slices()) - F.col("_ranks")
+        carried = counted.select(self.key, _SLICE, offset.alias("_ranked"))
+        return local._stitched(carried, {name: F.col(name) + F.col("_ranked")})
 
     def _inside_slice(self) -> WindowSpec:
         return Window.partitionBy(self.key, _SLICE).orderBy(*self.order)

@@ -68,7 +68,7 @@ def card_burst_attempts(spark: SparkSession, location: str) -> DataFrame:
 
     heavy = heavy_keys(attempts, "burst_id")
     by_time = Timeline.of(attempts, "burst_id", TIME_ORDER, heavy).with_running(attempts=key_size())
-    ranked = by_time.where(F.col("attempts") >= GUESS_ATTEMPTS).with_dense_rank("time_rank").rows()
+    ranked = by_time.with_dense_rank("time_rank").where(F.col("attempts") >= GUESS_ATTEMPTS).rows()
     for rank, order in {"amt_rank": "highest_first", "result_rank": "nulls_last"}.items():
         ranked = Timeline.of(ranked, "burst_id", [order, "trans_id"], heavy).with_dense_rank(rank).rows()
     return ranked.selectExpr(

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.domain import AMOUNT_GUESSING, CITY_HOP
-from cardmart.functions.clock import day_of, seconds_between
+from cardmart.functions.clock import day_of, interval, seconds_between
 from cardmart.operators import rules
+from cardmart.operators.grouping import join_summary
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.timeline import Timeline
 from cardmart.operators.triage import unseen_transactions
@@ -35,8 +36,7 @@ def rule_threshold_sweep(
 
     model = Snowflake.open(spark, location)
     rows = rules.with_rule_context(model.card_timeline(*rules.SEQUENCE_COLUMNS), max(trial[1] for trial in sweep))
-    trials = F.array_compact(F.array(*(F.when(hits_with(*trial), number) for number, trial in enumerate(sweep))))
-    hits = rows.select("trans_id", "card_dir_key", F.explode(trials).alias("trial"))
+    hits = rules.flag(rows, {str(trial): hits_with(*trial) for trial in sweep}, label="trial")
     judged = hits.join(model.labels, "trans_id", "left")
     counts = judged.groupBy("trial").agg(
         F.count("*").alias("hits"),
@@ -44,8 +44,8 @@ def rule_threshold_sweep(
         F.count_if(F.col("is_fraud") == 1).alias("confirmed"),
         F.count_if(F.col("is_fraud") == 0).alias("cleared"),
     )
-    columns = {"trial": "int", "fraud_code": "string", "attempts": "int", "span_minutes": "int"}
-    grid = literal_frame(spark, [(number, *trial) for number, trial in enumerate(sweep)], columns)
+    columns = {"trial": "string", "fraud_code": "string", "attempts": "int", "span_minutes": "int"}
+    grid = literal_frame(spark, [(str(trial), *trial) for trial in sweep], columns)
     return grid.join(counts, "trial", "left").fillna(0).drop("trial")
 
 
@@ -65,7 +65,8 @@ def city_hop_routes(spark: SparkSession, location: str) -> DataFrame:
 def late_row_rescreen(spark: SparkSession, location: str) -> DataFrame:
     """Find the sequence alerts that late transactions raise or withdraw on days already reported.
 
-    Only the cards that have a late row can change, so only they are screened, without and with those rows.
+    A late row can change only its card's alerts, on its own day or just after the next midnight. Only those days
+    of those cards are screened, without and with the late rows.
     """
     model = Snowflake.open(spark, location)
     columns = ["card_num", *TIME_ORDER, *rules.SEQUENCE_COLUMNS]
@@ -73,8 +74,14 @@ def late_row_rescreen(spark: SparkSession, location: str) -> DataFrame:
     staged = unseen_transactions(model.tables.read(STAGED), model.fact)
     on_stored_days = day_of("trans_date").between(F.lit(first), F.lit(last))
     late = pinned(staged.where(on_stored_days).selectExpr(*columns, "true AS late"))
-    touched = model.card_numbers().join(late.select("card_num").distinct(), "card_num", "left_semi")
-    stored = model.with_terminal(model.fact.join(touched, "card_key"), "left").selectExpr(*columns, "false AS late")
+
+    reach = F.array(day_of("trans_date"), (F.col("trans_date") + interval(rules.LOOKBACK)).cast("date"))
+    card_days = late.select("card_num", F.explode(reach).alias("day"))
+    # The calendar bounds a card's set of days.
+    touched = card_days.groupBy("card_num").agg(F.collect_set("day").alias("days"))
+    facts = model.with_card_details(model.fact, join_summary(model.card_numbers(), touched, "card_num"))
+    nearby = facts.where(F.arrays_overlap("days", reach))
+    stored = model.with_terminal(nearby, "left").selectExpr(*columns, "false AS late")
     timeline = Timeline.of(pinned(stored.unionByName(late)), "card_num", TIME_ORDER)
 
     def alerts(screened: Timeline, change: str) -> DataFrame:

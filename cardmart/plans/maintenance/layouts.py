@@ -106,7 +106,7 @@ def expiry_band_layout(spark: SparkSession, location: str, output: str | None =
 def flat_records(model: Snowflake) -> DataFrame:
     """Every fact as a feed record, from the versions it links to; null behind a missing link."""
     holders = model.holders("left").join(model.directory, "card_dir_key", "left")
-    records = model.with_terminal(model.fact, "left").join(holders, "card_key", "left")
+    records = model.with_card_details(model.with_terminal(model.fact, "left"), holders, "left")
     return records.withColumnsRenamed({"client_id": "client", "terminal_id": "terminal"})
 
 

@@ -49,9 +49,9 @@ def expired_document_exposure(spark: SparkSession, location: str) -> DataFrame:
     """Total, per client, the money that moved while the linked passport or contract was expired."""
     model = Snowflake.open(spark, location)
     passport, contract = is_expired(CLIENTS.expiry), is_expired(ACCOUNTS.expiry)
+    lapsed = model.holders().where(F.least(CLIENTS.expiry, ACCOUNTS.expiry) <= F.lit(model.business_day))
     exposure = (
-        model.fact.where(succeeded())
-        .join(model.holders().where(F.least(CLIENTS.expiry, ACCOUNTS.expiry) <= F.lit(model.business_day)), "card_key")
+        model.with_card_details(model.fact.where(succeeded()), lapsed)
         .where(passport | contract)
         .groupBy("client_id")
         .agg(

@@ -35,7 +35,7 @@ def account_daily_flow(spark: SparkSession, location: str) -> DataFrame:
     moves = model.fact.where(succeeded() & F.col("amt").isNotNull() & F.col("oper_type").isin(*OPERATION_TYPES))
     accounts = model.cards.join(model.accounts, "account_key").select("card_key", "account_num")
     days = (
-        moves.join(accounts, "card_key")
+        model.with_card_details(moves, accounts)
         .groupBy("account_num", "trans_day")
         .agg(*(total(where=F.col("oper_type") == kind).alias(name) for name, kind in FLOWS.items()))
         .withColumn("net_flow", F.expr("deposits - withdrawals - payments").cast(TOTAL))

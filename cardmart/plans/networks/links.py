@@ -74,7 +74,7 @@ def common_compromise_points(
     cards = join_summary(model.cards.select("card_key", "card_dir_key"), first_frauds, "card_dir_key", "left")
     shortly_before = F.expr(f"trans_date < struck AND trans_date >= struck - INTERVAL {days_before:d} DAYS")
     visitors = (
-        model.with_terminal(model.fact.join(cards, "card_key"))
+        model.with_terminal(model.with_card_details(model.fact, cards))
         .groupBy("terminal_id", "card_dir_key")
         .agg(F.bool_or(shortly_before).alias("victim"))
     )

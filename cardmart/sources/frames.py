@@ -34,5 +34,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows it; otherwise leave the join to a shuffle."""
-    return narrow_rows.hint("broadcast") if row_count <= MAX_BROADCAST_ROWS else narrow_rows
+    """Mark narrow rows for broadcast if their counted number and the session allow it; otherwise they are shuffled."""
+    allowed = narrow_rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return narrow_rows.hint("broadcast") if allowed and row_count <= MAX_BROADCAST_ROWS else narrow_rows

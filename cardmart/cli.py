@@ -75,6 +75,14 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         watch(FeedJob(store, STREAM_STEPS[args.kind]), args.landing, args.every).awaitTermination()
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Print the first rows of a table; without a name, list the tables."""
+    tables = open_tables(spark, args.location)
+    if args.table:
+        return tables.read(tables.table(args.table))
+    return literal_frame(spark, [(name,) for name in tables.table_names()], {"table_name": "string"})
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any job of the library on a warehouse or a folder of tables."""
     module, _, function = args.job.rpartition(".")
@@ -116,6 +124,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--kind", required=True, choices=["csv", *STREAM_STEPS])
     options.add_argument("--every", metavar="INTERVAL", help='keep watching at this interval, e.g. "1 minute"')
 
+    command(show, "location").add_argument("table", nargs="?")
+
     options = command(run)
     options.add_argument("job", help="module and function, e.g. plans.marts.turnover.turnover_rollup")
     options.add_argument("location")

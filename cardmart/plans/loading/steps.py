@@ -123,10 +123,15 @@ def load_dimensions(changes: Transaction, intake: Intake) -> FactLinks:
     return links
 
 
-def load_everything(changes: Transaction, intake: Intake) -> None:
-    """The whole load: the dimensions and facts of both models, then profiles and statistics."""
+def load_models(changes: Transaction, intake: Intake) -> None:
+    """Load the dimensions and facts of both models."""
     append_natural_facts(changes, intake)
     changes.append(FACT, load_dimensions(changes, intake).resolve(intake.rows))
+
+
+def load_everything(changes: Transaction, intake: Intake) -> None:
+    """The whole load: both models, then their profiles and statistics."""
+    load_models(changes, intake)
     refresh_metadata(changes, max(intake.sizes))
 
 

@@ -30,7 +30,7 @@ from cardmart.plans.loading.intake import (
 )
 from cardmart.schema import DIMENSIONS, FACT, HISTORY_MODEL, QUARANTINE, TIMESTAMP, WAREHOUSE_TABLES, Table
 from cardmart.session import run_together
-from cardmart.sources.frames import literal_frame, union_all
+from cardmart.sources.frames import empty_frame, literal_frame, union_all
 from cardmart.sources.scratch import spilled
 from cardmart.sources.store import TableStore, Transaction
 from cardmart.sources.tables import PERIODS, Tables, current_period, period_stores
@@ -136,8 +136,9 @@ class Warehouse:
 
     def create(self, period: Period, triggers: Sequence[date] = ()) -> None:
         """Open a period with empty tables. `triggers` are further 1sts that shall not open another."""
-        with self._opening(period, [period.start, *triggers]):
-            pass
+        with self._opening(period, [period.start, *triggers]) as changes:
+            for table in WAREHOUSE_TABLES:
+                changes.replace(table, empty_frame(self.spark, table.stored_columns))
 
     def adopt(self, source: Tables, tables: Sequence[Table] = HISTORY_MODEL) -> None:
         """Take tables stored elsewhere as the first period, in place. Does nothing if there is a period already."""

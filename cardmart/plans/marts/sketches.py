@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.statistics import SKETCH_BITS
+from cardmart.schema import AMOUNT, TOTAL
 from cardmart.sources.frames import literal_frame
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A quantile's position is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is exact for as many values, and beyond that misses a position by about 0.04%.
+QUANTILE_SKETCH_SIZE = 8_000
 
 HOT_KEY_COLUMNS = ("card_key", "terminal_key")
 HOT_KEY_SHARE = 0.005
@@ -36,9 +37,13 @@ def approx_active_cards(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    """Estimate typical and extreme amounts per city and operation type, as a basis for limits."""
+    """Estimate typical and extreme amounts per city and operation type, as a basis for limits.
+
+    The sketch holds whole kopecks, so every estimate is an amount that really occurred.
+    """
     model = Snowflake.open(spark, location)
-    quantiles = F.percentile_approx("amt", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint((F.col("amt") * 100).cast("bigint"), QUANTILE_SKETCH_SIZE)
+    kopecks = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
     return (
         model.with_terminal(model.fact.where("amt IS NOT NULL"))
         .groupBy("terminal_city", "oper_type")
@@ -46,7 +51,7 @@ def approx_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
             F.count("*").alias("amounts"),
             F.min("amt").alias("min_amt"),
             F.max("amt").alias("max_amt"),
-            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
+            *((kopecks[index].cast(TOTAL) / 100).cast(AMOUNT).alias(name) for index, name in enumerate(QUANTILES)),
         )
     )
 

@@ -9,22 +9,24 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`.
+    """The folder that the cluster names in `spark.checkpoint.dir`, made ready for checkpoints.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cardmart-"))
-    return context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="cardmart-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage."""
-    return f"{shared_root(spark)}/{purpose}-{uuid4().hex[:12]}"
+    """An unused path in this application's part of the shared storage."""
+    return f"{shared_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex[:12]}"
 
 
 def pinned(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import json
 from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 from typing import Any
 from urllib.parse import unquote
@@ -24,6 +24,7 @@ from cardmart.sources.files import Folder
 from cardmart.sources.frames import empty_frame, union_all
 
 COMMITS = "_commits"
+COMPRESSION = "zstd"
 CONCURRENT_WRITES = 8
 
 
@@ -60,6 +61,11 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self.folders)
 
+    def table(self, name: str) -> Table:
+        """A table as it was declared when it was last written, for readers that know only its name."""
+        stored = self.schemas[name]
+        return Table(name, stored["columns"], tuple(Partition(**level) for level in stored["partitions"]))
+
     def folders_of(self, name: str) -> list[str]:
         return self.folders.get(name, [])
 
@@ -70,6 +76,16 @@ class Snapshot:
         """The absolute locations of a table's data."""
         return [folder if _is_attached(folder) else f"{self.root}/{name}/{folder}" for folder in self.folders_of(name)]
 
+    def unused_paths(self) -> list[str]:
+        """The write folders that this commit needs nothing of: replaced data and failed attempts.
+
+        They can be expired while no job is writing and no reader holds an older snapshot.
+        """
+        root = Folder(self.spark, self.root)
+        used = {(name, folder.split("/")[0]) for name in self.folders for folder in self.folders_of(name)}
+        written = ((name, folder) for name in self.folders for folder in root.names(name))
+        return [f"{self.root}/{name}/{folder}" for name, folder in written if (name, folder) not in used]
+
     def read(self, table: Table, skip: Collection[str] = ()) -> DataFrame:
         """A table with its partition columns, less the folders in `skip`; empty if it was never written."""
         base = f"{self.root}/{table.name}"
@@ -99,7 +115,7 @@ class Transaction(Snapshot):
     def create(self, table: Table) -> None:
         """Make a table exist, recording its schema and layout."""
         self.folders.setdefault(table.name, [])
-        self.schemas[table.name] = {"columns": table.stored_columns, "partitioned_by": table.partition_names}
+        self.schemas[table.name] = asdict(table)
 
     def attach(self, table: Table, *paths: str) -> None:
         """Start a table from existing Parquet data, without copying or changing it."""
@@ -157,7 +173,7 @@ class Transaction(Snapshot):
         if any(partition.many_values for partition in table.partitions):
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *table.partition_names)
-        rows.write.partitionBy(*table.partition_names).parquet(path)
+        rows.write.partitionBy(*table.partition_names).parquet(path, compression=COMPRESSION)
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names()] if table.partitions else [folder]
 
 

@@ -20,6 +20,8 @@ class Tables(Protocol):
 
     def table_names(self) -> list[str]: ...
 
+    def table(self, name: str) -> Table: ...
+
     def paths(self, name: str) -> list[str]: ...
 
     def read(self, table: Table) -> DataFrame: ...
@@ -37,6 +39,9 @@ class ParquetFolder:
         names = Folder(self.spark, self.root).names()
         return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
 
+    def table(self, name: str) -> Table:
+        return Table(name, dict(self.spark.read.parquet(*self.paths(name)).dtypes))
+
     def paths(self, name: str) -> list[str]:
         return [f"{self.root}/{name}.parquet"]
 

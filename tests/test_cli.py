@@ -28,6 +28,9 @@ def test_stage_load_report_and_run(spark, files, tmp_path, capsys):
     assert "expired_passport" in capsys.readouterr().out
     assert values(open_tables(spark, warehouse).read(REPORT), "fraud_dt") == [(at("2025-03-04 10:00"),)]
 
+    main(["show", warehouse, "dim_cards"])
+    assert "card-1" in capsys.readouterr().out
+
     main(["run", "plans.marts.turnover.account_daily_flow", warehouse, "--save", saved])
     assert values(spark.read.parquet(saved), "account_num", "net_flow") == [("account-1", -100)]
 

@@ -1,6 +1,7 @@
 """The approximate jobs against exact values."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
@@ -8,7 +9,8 @@ from cardmart.plans.maintenance.metadata import column_statistics
 from cardmart.plans.marts.sketches import QUANTILES, approx_active_cards, approx_amount_quantiles
 from cardmart.plans.marts.sql import EXACT_ACTIVE_CARDS, SORTED_AMOUNTS
 from cardmart.schema import HISTORY_MODEL
-from tests.support import records, run_sql
+from tests.awkward_bank import awkward_tables
+from tests.support import records, run_sql, values, write_tables
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -44,6 +46,13 @@ def test_quantiles_are_amounts_near_the_right_position(spark, location):
             assert first - slack <= quantile * len(amounts) <= last + slack
 
 
+def test_quantiles_keep_every_digit_of_the_largest_amounts(spark, tmp_path):
+    tables, largest = awkward_tables(seed=7), Decimal("9999999999999999.99")
+    tables["fact_transactions"] = [fact | {"amt": largest} for fact in tables["fact_transactions"]]
+    estimates = approx_amount_quantiles(spark, write_tables(tmp_path, **tables))
+    assert set(values(estimates, *QUANTILES)) == {(largest,) * 3}
+
+
 def test_column_statistics_describe_every_column(spark, location):
     statistics = by(records(column_statistics(spark, location)), "table_name", "column_name")
     for table in HISTORY_MODEL:

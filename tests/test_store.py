@@ -52,6 +52,7 @@ def test_a_snapshot_outlives_a_replacement(spark, store):
     with store.transaction() as changes:
         changes.replace(NUMBERS, changes.read(NUMBERS).where("id > 0"))
     assert (before.read(NUMBERS).count(), store.read(NUMBERS).count()) == (3, 2)
+    assert store.snapshot().unused_paths() == before.paths(NUMBERS.name)
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
@@ -91,7 +92,7 @@ def test_attached_data_is_read_in_place_and_left_alone(spark, store, tmp_path):
 def test_scratch_folders_are_new_and_on_checkpoint_storage(spark):
     first, second = new_folder(spark, "test"), new_folder(spark, "test")
     assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():

@@ -12,5 +12,11 @@ def all_that_apply(conditions: Mapping[str, Column]) -> Column:
 
 
 def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
-    """The name of the first condition that is true."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()), F.lit(otherwise))
+    """The name of the first condition that is true.
+
+    The cases are nested, which lets the optimizer drop all later conditions from a filter on one name.
+    """
+    label = F.lit(otherwise)
+    for name, condition in reversed(conditions.items()):
+        label = F.when(condition, name).otherwise(label)
+    return label

@@ -37,4 +37,4 @@ def is_valid() -> Column:
 def violations() -> Column:
     """Every rule that a row breaks, sorted and comma-joined; the empty string for a valid row."""
     codes = ", ".join(f"IF({VIOLATIONS[code]}, '{code}', NULL)" for code in sorted(VIOLATIONS))
-    return F.expr(f"concat_ws(',', {codes})")
+    return F.expr(f"array_join(array_compact(array({codes})), ',')")

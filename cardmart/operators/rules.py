@@ -1,6 +1,6 @@
 """The four fraud rules as conditions, shared by the batch reports, the back-tests and the streams.
 
-The two sequence rules read the `prev1`, `prev2`, … structs that `Timeline.with_previous` adds.
+The two sequence rules read the `prev1`, `prev2`, … structs that a `Timeline` adds.
 """
 
 from collections.abc import Mapping
@@ -38,6 +38,12 @@ def is_expired(expiry: str) -> Column:
     return F.col(expiry) <= day_of("trans_date")
 
 
+def has_near_neighbour(span: timedelta) -> Column:
+    """Whether the card's previous or next transaction is less than `span` away; never null."""
+    near = within("prev1.trans_date", "trans_date", span) | within("trans_date", "next1.trans_date", span)
+    return near.eqNullSafe(True)
+
+
 def is_city_hop(span: timedelta = HOP_SPAN) -> Column:
     """Whether the card's previous transaction was in another city, less than `span` earlier."""
     return within("prev1.trans_date", "trans_date", span) & (F.col("prev1.terminal_city") != F.col("terminal_city"))
@@ -81,10 +87,10 @@ def amount_guesses(timeline: Timeline, span: timedelta = GUESS_SPAN, attempts: i
     return tries.where(is_amount_guess(span, attempts)).rows()
 
 
-def flag(rows: DataFrame, rules: Mapping[str, Column], label: str = "fraud_code") -> DataFrame:
-    """One row per input row and rule that it breaks, named in the column `label`."""
+def flag(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """One row per input row and rule that it breaks, named in `fraud_code`."""
     # Few rows break any rule, and a filter discards the others more cheaply than an empty array does.
-    flagged = rows.where(reduce(or_, rules.values())).withColumn(label, F.explode(all_that_apply(rules)))
+    flagged = rows.where(reduce(or_, rules.values())).withColumn("fraud_code", F.explode(all_that_apply(rules)))
     return flagged.drop(*(name for name in rows.columns if name.startswith("prev")))
 
 

@@ -48,16 +48,18 @@ def collapse_repeats(staged: DataFrame, one_batch: bool = False) -> DataFrame:
     return ids.selectExpr(*keys, "least.*", "least != greatest AS conflict")
 
 
-def with_precedents(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+def with_precedents(deliveries: DataFrame, stored: DataFrame, one_batch: bool = False) -> DataFrame:
     """For rows that are unique per batch and id, note where else the id occurs.
 
-    `stored` tells whether the given table has it, and `earlier` lists its usable rows in earlier batches.
+    `stored` tells whether the given table has it. Unless there is only `one_batch`, `earlier` lists its usable
+    rows in earlier batches.
     """
-    # An id has at most one row per batch here, which bounds the window and the list.
-    before = Window.partitionBy("trans_id").orderBy("load_ts").rowsBetween(Window.unboundedPreceding, -1)
-    usable = F.expr("IF(conflict, NULL, struct(load_ts, trans_date))")
-    listed = deliveries.withColumn("earlier", F.collect_list(usable).over(before))
-    return listed.withColumn("stored", F.col("trans_id").isin(stored.select("trans_id")))
+    if not one_batch:
+        # An id has at most one row per batch here, which bounds the window and the list.
+        before = Window.partitionBy("trans_id").orderBy("load_ts").rowsBetween(Window.unboundedPreceding, -1)
+        usable = F.expr("IF(conflict, NULL, struct(load_ts, trans_date))")
+        deliveries = deliveries.withColumn("earlier", F.collect_list(usable).over(before))
+    return deliveries.withColumn("stored", F.col("trans_id").isin(stored.select("trans_id")))
 
 
 def with_status(precedents: DataFrame, period: Period | None = None, opened_by: datetime | None = None) -> DataFrame:
@@ -74,19 +76,20 @@ def with_status(precedents: DataFrame, period: Period | None = None, opened_by:
         CONFLICT: F.col("conflict"),
         OUT_OF_PERIOD: ~period.holds(F.col("trans_date")) if period else F.lit(False),
         STORED: F.lit(False) if opened_by else F.col("stored"),
-        RESENT: F.exists("earlier", was_loaded) if period else F.size("earlier") > 0,
     }
+    if "earlier" in precedents.columns:
+        reasons[RESENT] = F.exists("earlier", was_loaded) if period else F.size("earlier") > 0
     return precedents.withColumn("status", first_that_applies(reasons, NEW)).drop("conflict", "stored", "earlier")
 
 
-def triage(staged: DataFrame, stored: DataFrame, one_batch: bool = False) -> DataFrame:
-    """One row per batch and valid id, with its `status` when no period limits the dates."""
-    return with_status(with_precedents(collapse_repeats(staged, one_batch), stored))
+def examine(staged: DataFrame, stored: DataFrame, one_batch: bool = False) -> DataFrame:
+    """One row per batch and valid id, with its precedents. This is all the shuffling that triage takes."""
+    return with_precedents(collapse_repeats(staged, one_batch), stored, one_batch)
 
 
 def unseen_transactions(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The valid, unambiguous staged rows whose id is neither in `stored` nor loaded from an earlier batch."""
-    return triage(staged, stored).where(has_status(NEW)).drop("status")
+    return with_status(examine(staged, stored)).where(has_status(NEW)).drop("status")
 
 
 def invalid_rows(staged: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.banking import declined
 from cardmart.functions.clock import interval, seconds_between, within
-from cardmart.operators.rules import GUESS_ATTEMPTS, GUESS_SPAN, HOP_SPAN
+from cardmart.operators.rules import GUESS_ATTEMPTS, GUESS_SPAN, HOP_SPAN, has_near_neighbour
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.timeline import Timeline, heavy_keys, key_size, position, running_max, running_min, running_sum
 from cardmart.schema import TIME_ORDER, TOTAL
@@ -23,7 +23,6 @@ def card_transaction_gaps(spark: SparkSession, location: str) -> DataFrame:
         .with_next(["trans_date"])
         .with_running(seq_no=position(), card_total=key_size(), first_dt=running_min(F.col("trans_date")))
     )
-    near = within("prev1.trans_date", "trans_date", HOP_SPAN) | within("trans_date", "next1.trans_date", HOP_SPAN)
     return timeline.rows().select(
         "trans_id",
         "card_dir_key",
@@ -32,7 +31,7 @@ def card_transaction_gaps(spark: SparkSession, location: str) -> DataFrame:
         seconds_between("prev1.trans_date", "trans_date").alias("gap_before"),
         seconds_between("trans_date", "next1.trans_date").alias("gap_after"),
         seconds_between("first_dt", "trans_date").alias("elapsed"),
-        near.eqNullSafe(True).alias("near_neighbour"),
+        has_near_neighbour(HOP_SPAN).alias("near_neighbour"),
     )
 
 
@@ -51,8 +50,7 @@ def card_burst_attempts(spark: SparkSession, location: str) -> DataFrame:
     """
     timeline = Snowflake.open(spark, location).card_timeline("amt", "oper_result")
     follows = within("prev1.trans_date", "trans_date", GUESS_SPAN)
-    in_company = follows | within("trans_date", "next1.trans_date", GUESS_SPAN)
-    timeline = timeline.with_previous(["trans_date"]).with_next(["trans_date"]).where(in_company)
+    timeline = timeline.with_previous(["trans_date"]).with_next(["trans_date"]).where(has_near_neighbour(GUESS_SPAN))
     attempts = pinned(
         with_run_start(timeline, follows)
         .rows()

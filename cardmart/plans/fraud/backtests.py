@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.domain import AMOUNT_GUESSING, CITY_HOP
 from cardmart.functions.clock import day_of, interval, seconds_between
+from cardmart.functions.labels import all_that_apply
 from cardmart.operators import rules
 from cardmart.operators.grouping import join_summary
 from cardmart.operators.snowflake import Snowflake
@@ -36,7 +39,10 @@ def rule_threshold_sweep(
 
     model = Snowflake.open(spark, location)
     rows = rules.with_rule_context(model.card_timeline(*rules.SEQUENCE_COLUMNS), max(trial[1] for trial in sweep))
-    hits = rules.flag(rows, {str(trial): hits_with(*trial) for trial in sweep}, label="trial")
+    # Whatever hits within a short span also hits within the longest, so few rows need every test.
+    longest = {(code, attempts): minutes for code, attempts, minutes in sorted(sweep)}
+    candidates = rows.where(reduce(or_, (hits_with(*pattern, minutes) for pattern, minutes in longest.items())))
+    hits = candidates.withColumn("trial", F.explode(all_that_apply({str(trial): hits_with(*trial) for trial in sweep})))
     judged = hits.join(model.labels, "trans_id", "left")
     counts = judged.groupBy("trial").agg(
         F.count("*").alias("hits"),

@@ -13,7 +13,7 @@ from cardmart.domain import AMOUNT_GUESSING, CITY_HOP
 from cardmart.functions.banking import time_span
 from cardmart.functions.clock import day_of, within
 from cardmart.functions.labels import first_that_applies
-from cardmart.operators.rules import GUESS_ATTEMPTS, GUESS_COLUMNS, GUESS_SPAN, HOP_SPAN
+from cardmart.operators.rules import GUESS_ATTEMPTS, GUESS_COLUMNS, GUESS_SPAN, HOP_SPAN, has_near_neighbour
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.timeline import Timeline
 from cardmart.plans.fraud.daily_rules import (
@@ -31,9 +31,8 @@ def literal_city_hop_alerts(model: Snowflake, day: date | None) -> DataFrame:
     """Card versions with two cities that have equally many transactions near another transaction."""
     facts = model.transactions_on(day, day, HOP_SPAN).select("card_key", "terminal_key", *TIME_ORDER)
     neighbours = Timeline.of(facts, "card_key", TIME_ORDER).with_previous(["trans_date"]).with_next(["trans_date"])
-    near = within("prev1.trans_date", "trans_date", HOP_SPAN) | within("trans_date", "next1.trans_date", HOP_SPAN)
     latest = F.max("trans_date").alias("trans_date")
-    visits = model.with_terminal(neighbours.where(near).rows())
+    visits = model.with_terminal(neighbours.where(has_near_neighbour(HOP_SPAN)).rows())
     cities = visits.groupBy("card_key", "terminal_city").agg(F.count("*").alias("visits"), latest)
     ties = cities.groupBy("card_key", "visits").agg(F.count("*").alias("cities"), latest).where("cities > 1")
     return as_alerts(ties.groupBy("card_key").agg(latest), model.holders(), CITY_HOP, "card_key")

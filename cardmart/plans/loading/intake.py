@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
 from cardmart.operators.timeline import HeavyKeys, heavy_keys
-from cardmart.operators.triage import CONFLICT, NEW, batch_sizes, has_status, in_batches, triage
+from cardmart.operators.triage import CONFLICT, NEW, batch_sizes, examine, has_status, in_batches, with_status
 from cardmart.schema import FACT, STAGED, Table
 from cardmart.sources.frames import union_all
 from cardmart.sources.scratch import pinned
@@ -119,7 +119,7 @@ class FeedJob:
             return
         staged = staged.where(in_batches(sizes))
         with self.store.transaction() as changes:
-            triaged = pinned(triage(staged, changes.read(SEEN_IDS), one_batch=len(sizes) == 1))
+            triaged = pinned(with_status(examine(staged, changes.read(SEEN_IDS), one_batch=len(sizes) == 1)))
             changes.append(SEEN_IDS, triaged.where(has_status(NEW)))
             self.step(changes, Intake(staged, triaged, sizes))
             mark_completed(changes, sizes)

@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.schema import Table, ddl
+from cardmart.schema import Partition, Table, ddl
 from cardmart.sources.files import Folder
 from cardmart.sources.frames import empty_frame, union_all
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cardmart.operators.grouping import join_summary
-from cardmart.operators.triage import triage
+from cardmart.operators.triage import examine
 from cardmart.plans.activity import timelines
 from cardmart.plans.fraud import backtests, daily_rules, report
 from cardmart.plans.marts import turnover
@@ -55,7 +55,7 @@ def test_all_four_rules_share_one_scan_of_the_facts(spark, awkward_bank, plan_of
 def test_the_rows_of_a_daily_batch_are_shuffled_once_for_triage(spark, awkward_bank, plan_of):
     tables = open_tables(spark, awkward_bank)
     with settings(spark, NO_BROADCASTS):
-        plan = plan_of(triage(tables.read(STAGED), tables.read(FACT), one_batch=True))
+        plan = plan_of(examine(tables.read(STAGED), tables.read(FACT), one_batch=True))
     assert plan.count("Exchange") == 2
     assert "SortMergeJoin" in plan
 

@@ -8,10 +8,12 @@ from cardmart.schema import TOTAL
 
 
 def declined(result: str = "oper_result") -> Column:
+    """Whether a result is exactly a decline; null if it is null."""
     return F.col(result) == DECLINE
 
 
 def succeeded(result: str = "oper_result") -> Column:
+    """Whether a result is exactly a success; null if it is null."""
     return F.col(result) == SUCCESS
 
 

@@ -64,10 +64,12 @@ def is_amount_guess(span: timedelta = GUESS_SPAN, attempts: int = GUESS_ATTEMPTS
 
 
 def expiry_rules() -> dict[str, Column]:
+    """The rules that judge a transaction on its own, by fraud code."""
     return {EXPIRED_PASSPORT: is_expired("passport_valid_to"), EXPIRED_CONTRACT: is_expired("valid_to")}
 
 
 def sequence_rules() -> dict[str, Column]:
+    """The rules that judge a transaction by its card's predecessors, by fraud code."""
     return {CITY_HOP: is_city_hop(), AMOUNT_GUESSING: is_amount_guess()}
 
 

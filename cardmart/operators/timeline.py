@@ -87,14 +87,17 @@ def _add(left: Column, right: Column) -> Column:
 
 
 def running_sum(value: Column) -> Running:
+    """The sum of the non-null values so far."""
     return Running(value, F.sum, _add)
 
 
 def running_min(value: Column) -> Running:
+    """The least non-null value so far."""
     return Running(value, F.min, F.least)
 
 
 def running_max(value: Column) -> Running:
+    """The greatest non-null value so far. Over a struct that starts with the order, it is the latest one."""
     return Running(value, F.max, F.greatest)
 
 

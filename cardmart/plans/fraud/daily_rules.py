@@ -29,16 +29,19 @@ def as_alerts(hits: DataFrame, holders: DataFrame, code: str, *identifiers: str)
 
 
 def expired_passport_alerts(model: Snowflake, day: date | None) -> DataFrame:
+    """One alert per transaction of `day` whose linked passport had expired."""
     holders = follow_holder(model.cards, model.accounts, model.expired_versions(CLIENTS, day))
     return as_alerts(model.transactions_on(day, day), holders, EXPIRED_PASSPORT, "trans_id")
 
 
 def expired_contract_alerts(model: Snowflake, day: date | None) -> DataFrame:
+    """One alert per transaction of `day` whose linked contract had ended."""
     holders = follow_holder(model.cards, model.expired_versions(ACCOUNTS, day), model.clients)
     return as_alerts(model.transactions_on(day, day), holders, EXPIRED_CONTRACT, "trans_id")
 
 
 def city_hop_alerts(model: Snowflake, day: date | None, span: timedelta = rules.HOP_SPAN) -> DataFrame:
+    """One alert per card, at its last change of city within `span` on `day`."""
     timeline = model.card_timeline("trans_day", *rules.HOP_COLUMNS, facts=model.transactions_on(day, day, span))
     hops = rules.city_hops(timeline, span).where(F.col("trans_day") == F.lit(day))
     last_hops = last_per(hops.select("card_dir_key", "card_key", *TIME_ORDER), ["card_dir_key"], TIME_ORDER)
@@ -48,6 +51,7 @@ def city_hop_alerts(model: Snowflake, day: date | None, span: timedelta = rules.
 def amount_guessing_alerts(
     model: Snowflake, day: date | None, span: timedelta = rules.GUESS_SPAN, attempts: int = rules.GUESS_ATTEMPTS
 ) -> DataFrame:
+    """One alert per success of `day` that ends `attempts` falling tries within `span`."""
     facts = model.transactions_on(day, day, span)
     timeline = model.card_timeline("trans_day", *rules.GUESS_COLUMNS, facts=facts)
     guesses = rules.amount_guesses(timeline, span, attempts).where(F.col("trans_day") == F.lit(day))

@@ -72,6 +72,7 @@ def completed_batches(notes: Mapping[str, Any]) -> dict[datetime, int]:
 
 
 def mark_completed(changes: Transaction, sizes: Mapping[datetime, int]) -> None:
+    """Record batches as done, in the same commit as their rows."""
     changes.notes.setdefault("completed", {}).update({batch.isoformat(): size for batch, size in sizes.items()})
 
 

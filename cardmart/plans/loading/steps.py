@@ -49,10 +49,12 @@ class FactLinks:
 
 
 def merge_terminals(changes: Transaction, intake: Intake) -> HistoryMerge:
+    """Merge terminals into their history."""
     return _merge(changes, intake, TERMINALS, intake.rows)
 
 
 def merge_clients(changes: Transaction, intake: Intake) -> HistoryMerge:
+    """Merge clients into their history."""
     return _merge(changes, intake, CLIENTS, intake.rows)
 
 
@@ -108,10 +110,12 @@ def append_versioned_facts(changes: Transaction, intake: Intake) -> None:
 
 
 def append_natural_facts(changes: Transaction, intake: Intake) -> None:
+    """Append the facts of the overwrite model, which need no dimension."""
     changes.append(NATURAL_FACT, intake.rows)
 
 
 def quarantine_refused(changes: Transaction, intake: Intake) -> None:
+    """Keep the invalid, conflicting and out-of-period rows with their reasons."""
     changes.append(QUARANTINE, refused_rows(intake.staged, intake.triaged))
 
 
@@ -153,6 +157,7 @@ def _merge(
 
 
 def log_counters(changes: Transaction, dimension: Dimension, counts: Mapping[datetime, Changes]) -> None:
+    """Append one row per batch to a dimension's counters."""
     rows = [(counted.updates, counted.inserts, batch) for batch, counted in counts.items()]
     changes.append(dimension.counters, literal_frame(changes.spark, rows, dimension.counters.columns))
 

@@ -18,7 +18,8 @@ def turnover_rollup(spark: SparkSession, location: str) -> DataFrame:
     """
     model = Snowflake.open(spark, location)
     keys = ["trans_day", "terminal_city", "oper_type"]
-    finest = model.with_terminal(model.fact, "left").groupBy(*keys).agg(*volume_measures())
+    terminals = model.fact.groupBy("terminal_key", "trans_day", "oper_type").agg(*volume_measures())
+    finest = model.with_terminal(terminals, "left").groupBy(*keys).agg(*summed("transactions", "declines", "turnover"))
     levels = finest.rollup(*keys).agg(
         F.bit_count(F.grouping_id()).alias("level"),
         *summed("transactions", "declines"),
@@ -48,10 +49,11 @@ def account_daily_flow(spark: SparkSession, location: str) -> DataFrame:
 def card_city_activity(spark: SparkSession, location: str) -> DataFrame:
     """Profile where each card is used, and mark the city it is used in most as its home."""
     model = Snowflake.open(spark, location)
+    pairs = model.fact.groupBy("card_key", "terminal_key").agg(F.count("*").alias("transactions"), *time_span())
     cities = (
-        model.with_terminal(model.with_card(model.fact))
+        model.with_terminal(model.with_card(pairs))
         .groupBy("card_dir_key", "terminal_city")
-        .agg(F.count("*").alias("transactions"), *time_span())
+        .agg(*summed("transactions"), F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"))
     )
     # A card has one row per city here, which bounds the window.
     card = Window.partitionBy("card_dir_key")

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart.domain import DEPOSIT, WITHDRAWAL
@@ -13,11 +13,19 @@ from cardmart.plans.models.features import AT_NIGHT, LOG_AMOUNT
 from cardmart.session import run_together
 from cardmart.sources.scratch import pinned
 
+# Totals per card version, and the features of a card that are made from them.
+VERSION_TOTALS = {
+    "uses": "count(*)",
+    "amounts": f"count({LOG_AMOUNT})",
+    "log_amounts": f"sum({LOG_AMOUNT})",
+    "cash_uses": f"count_if(oper_type IN ('{WITHDRAWAL}', '{DEPOSIT}'))",
+    "night_uses": f"count_if({AT_NIGHT})",
+}
 SEGMENT_FEATURES = {
-    "log_count": "ln(count(*))",
-    "mean_log_amt": f"coalesce(avg({LOG_AMOUNT}), 0)",
-    "cash_share": f"count_if(oper_type IN ('{WITHDRAWAL}', '{DEPOSIT}')) / count(*)",
-    "night_share": f"count_if({AT_NIGHT}) / count(*)",
+    "log_count": "ln(sum(uses))",
+    "mean_log_amt": "coalesce(try_divide(sum(log_amounts), sum(amounts)), 0)",
+    "cash_share": "sum(cash_uses) / sum(uses)",
+    "night_share": "sum(night_uses) / sum(uses)",
 }
 CLUSTERING_SEEDS = (1, 2, 3)
 
@@ -35,14 +43,18 @@ AMOUNT_SURPRISE = "greatest(amount_z * pi() / sqrt(3), 0) + log1p(exp(-abs(amoun
 PRIOR_WEIGHT = 4
 
 
+def _named(aggregates: dict[str, str]) -> list[Column]:
+    return [F.expr(sql).alias(name) for name, sql in aggregates.items()]
+
+
 def card_segments(spark: SparkSession, location: str, segments: int = 4) -> DataFrame:
     """Cluster cards by volume, amounts, cash use and night use, giving peer groups for limits and reviews.
 
     K-means runs on standardised features from several starts, and the tightest result is kept.
     """
     model = Snowflake.open(spark, location)
-    measures = [F.expr(sql).alias(name) for name, sql in SEGMENT_FEATURES.items()]
-    cards = pinned(model.with_card(model.fact).groupBy("card_dir_key").agg(*measures))
+    versions = model.fact.groupBy("card_key").agg(*_named(VERSION_TOTALS))
+    cards = pinned(model.with_card(versions).groupBy("card_dir_key").agg(*_named(SEGMENT_FEATURES)))
     moments = cards.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in SEGMENT_FEATURES)).first()
     scaled = [
         (F.col(name) - mean) / spread
@@ -81,7 +93,7 @@ def card_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
         "size_squares": "sum(size * size)",
         **{f"band{band}": f"count_if(band = {band})" for band in range(BANDS)},
     }
-    places = rows.groupBy("card_dir_key", "place").agg(*(F.expr(sql).alias(name) for name, sql in habits.items()))
+    places = rows.groupBy("card_dir_key", "place").agg(*_named(habits))
     # A card has one row per city here, which bounds the window.
     card = Window.partitionBy("card_dir_key")
     profiles = places.withColumns({"uses_here": F.col("uses")} | {name: F.sum(name).over(card) for name in habits})

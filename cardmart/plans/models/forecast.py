@@ -37,8 +37,9 @@ def cash_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
             spark, {"terminal_city": "string", "trans_day": "date", "actual": TOTAL, "forecast": "double"}
         )
 
-    withdrawals = model.with_terminal(model.fact.where((F.col("oper_type") == WITHDRAWAL) & succeeded()))
-    demand = pinned(withdrawals.groupBy("terminal_city", "trans_day").agg(total().alias("amt")))
+    withdrawals = model.fact.where((F.col("oper_type") == WITHDRAWAL) & succeeded())
+    terminals = withdrawals.groupBy("terminal_key", "trans_day").agg(total().alias("amt"))
+    demand = pinned(model.with_terminal(terminals).groupBy("terminal_city", "trans_day").agg(total().alias("amt")))
 
     day = F.col("trans_day")
     learning_start = max(model.day_range[0], test_start - timedelta(LEARNING_DAYS))

@@ -75,6 +75,7 @@ HOLDER_CHECKS = {"other_account": "account_num", "other_client": "client_id", "o
 
 
 def raise_expiry_alerts(changes: Transaction, intake: Intake) -> None:
+    """Append an alert for each expired document that a row names."""
     flagged = rules.flag(intake.rows, rules.expiry_rules()).withColumnRenamed("trans_date", "fraud_dt")
     changes.append(EXPIRY_ALERTS, flagged.select("trans_id", "fraud_code", "load_ts", "fraud_dt", *holder_details()))
 
@@ -86,6 +87,7 @@ def stream_expiry_alerts(spark: SparkSession, location: str, output: str | None
 
 
 def rescreen_city_hops(changes: Transaction, intake: Intake) -> None:
+    """Replace the hop alerts of the open days: per card and day, the count of hops and the last one."""
     set_aside_untimely(changes, intake)
     first_day = first_open_day(intake)
     timeline = open_timeline(changes, intake, [*rules.HOP_COLUMNS, "passport_num"], rules.HOP_SPAN)
@@ -107,6 +109,7 @@ def stream_city_hop(spark: SparkSession, location: str, output: str | None = Non
 
 
 def rescreen_amount_guessing(changes: Transaction, intake: Intake) -> None:
+    """Replace the amount-guessing alerts of the open days."""
     set_aside_untimely(changes, intake)
     first_day = first_open_day(intake)
     columns = [*rules.GUESS_COLUMNS, *NAME_FIELDS, "passport_num", "phone"]
@@ -138,6 +141,7 @@ def known_holders(model: Snowflake) -> DataFrame:
 
 
 def check_holders(changes: Transaction, intake: Intake, holders: DataFrame) -> None:
+    """Append the first finding of each row that disagrees with the `known_holders`."""
     mismatches = " ".join(
         f"WHEN {name} != stored.{name} THEN array('{finding}', {name}, stored.{name})"
         for finding, name in HOLDER_CHECKS.items()

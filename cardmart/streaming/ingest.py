@@ -85,6 +85,7 @@ def stream_csv_ingest(spark: SparkSession, location: str, output: str | None = N
 
 
 def append_facts(changes: Transaction, intake: Intake) -> None:
+    """Append the new transactions and quarantine the refused rows."""
     steps.append_natural_facts(changes, intake)
     steps.quarantine_refused(changes, intake)
 

@@ -19,10 +19,12 @@ SET_ASIDE = Table("set_aside", {**STAGED.columns, "reason": "string"})
 
 
 def is_future() -> Column:
+    """Whether a row is dated after its own arrival, which means a wrong clock."""
     return F.col("trans_date") > F.col("load_ts")
 
 
 def is_timely() -> Column:
+    """Whether a row is dated no later than its arrival and within the allowed lateness."""
     return ~is_future() & (F.col("trans_date") >= F.col("load_ts") - interval(ALLOWED_LATENESS))
 
 
@@ -32,6 +34,7 @@ def first_open_day(intake: Intake, reach: timedelta = timedelta(0)) -> date:
 
 
 def set_aside_untimely(changes: Transaction, intake: Intake) -> None:
+    """Keep the rows that cannot be placed in event time, with the reason."""
     reason = F.when(is_future(), "future").otherwise("too_late")
     changes.append(SET_ASIDE, intake.rows.where(~is_timely()).withColumn("reason", reason))
 

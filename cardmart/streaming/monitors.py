@@ -47,6 +47,7 @@ CARD_SESSIONS = Table(
 
 
 def update_city_windows(changes: Transaction, intake: Intake) -> None:
+    """Add the timely rows to the stored windows that they fall in."""
     sliding = F.window("trans_date", f"{WINDOW_LENGTH.seconds} seconds", f"{WINDOW_SLIDE.seconds} seconds")
     arrived = intake.rows.where(is_timely()).groupBy("terminal_city", sliding).agg(*volume_measures())
     first_day = first_open_day(intake, WINDOW_LENGTH)
@@ -93,6 +94,7 @@ def merge_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
 
 
 def update_card_sessions(changes: Transaction, intake: Intake) -> None:
+    """Merge the timely rows into the stored sessions that they could touch."""
     first_day = first_open_day(intake, SESSION_GAP)
     still_open = changes.read(CARD_SESSIONS).where(F.col("day") >= first_day).drop("day")
     arrived = session_fragments(intake.rows.where(is_timely()))

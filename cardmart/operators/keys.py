@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.clock import timestamp
-from cardmart.operators.timeline import HeavyKeys, Timeline, position, slice_rows
+from cardmart.operators.skew import HeavyKeys, slice_rows
+from cardmart.operators.timeline import Timeline, position
 
 
 def assign_keys(

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.keys import assign_keys
-from cardmart.operators.timeline import HeavyKeys, Timeline, heavy_keys
+from cardmart.operators.skew import HeavyKeys, heavy_keys, salted_join
+from cardmart.operators.timeline import Timeline
 from cardmart.operators.versions import current_versions
 from cardmart.schema import TIME_ORDER, Dimension
 from cardmart.sources.frames import broadcast_if_few, union_all
@@ -39,6 +40,7 @@ class HistoryMerge:
     chain: DataFrame
     changes: dict[datetime, Changes]
     last_key: int
+    heavy: HeavyKeys
 
     def history(self) -> DataFrame:
         """The whole merged table. An entity's first new version closes all its stored open ones."""
@@ -57,13 +59,12 @@ class HistoryMerge:
         """
         entity, key = self.dimension.entity, self.dimension.key
         # Without the zero-length versions an entity has at most one row per batch, which bounds the join.
-        spans = self.chain.where("NOT (start_dt = end_dt) <=> true").selectExpr(
-            f"{entity} AS _entity", key, "start_dt AS _from", "end_dt AS _until"
-        )
+        lasting = self.chain.where("start_dt IS NULL OR end_dt IS NULL OR start_dt < end_dt")
+        spans = lasting.selectExpr(entity, key, "start_dt AS _from", "end_dt AS _until")
         covering = F.expr("(_from IS NULL OR _from <= load_ts) AND (_until IS NULL OR load_ts < _until)")
         resolved = f"coalesce({key}, raise_error(concat_ws(' ', 'no current version for {entity}', string({entity}))))"
-        linked = rows.join(spans, (F.col(entity) == F.col("_entity")) & covering, "left" if required else "inner")
-        return linked.withColumn(key, F.expr(resolved)).drop("_entity", "_from", "_until")
+        linked = salted_join(rows, spans, self.heavy, "left" if required else "inner", also=covering)
+        return linked.withColumn(key, F.expr(resolved)).drop("_from", "_until")
 
 
 def merge_history(
@@ -96,7 +97,7 @@ def merge_history(
     versions = union_all([keyed.selectExpr(entity, key, *tracked, "load_ts AS start_dt"), predecessors])
     chains = Timeline.of(versions, entity, [key], heavy_keys(opened, entity, at_most=total)).with_next(["start_dt"])
     chain = pinned(chains.rows().withColumn("end_dt", F.col("next1.start_dt")).drop("next1"))
-    return HistoryMerge(dimension, history, chain, changes, last_key + total)
+    return HistoryMerge(dimension, history, chain, changes, last_key + total, heavy)
 
 
 def unseen_states(history: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:

@@ -5,22 +5,25 @@
       +-> terminal version
 
 Links name versions, so every step is an equi-join on a unique key with no validity filter. All dimensions grow
-with the bank, so one is broadcast only after its size was measured. Otherwise the join shuffles, and adaptive
-execution splits the partition of a hot card or terminal.
+with the bank, so one is broadcast only after its rows were counted. Otherwise the join shuffles, with the hot
+cards and terminals salted.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart import schema
 from cardmart.functions.clock import midnight, timestamp
 from cardmart.operators.periods import LATER, Period
-from cardmart.operators.timeline import MAX_HEAVY_KEYS, HeavyKeys, Timeline, heavy_keys
-from cardmart.sources.frames import broadcast_if_few
+from cardmart.operators.skew import MAX_HEAVY_KEYS, HeavyKeys, heavy_keys, salted_join
+from cardmart.operators.timeline import Timeline
+from cardmart.schema import TIME_ORDER, Dimension
+from cardmart.sources.frames import may_broadcast
 from cardmart.sources.tables import Tables, open_tables
 
 _BOOKKEEPING = ("start_dt", "end_dt", "expiry_band")
@@ -38,9 +41,10 @@ def follow_holder(cards: DataFrame, accounts: DataFrame, clients: DataFrame, how
 
 @dataclass(frozen=True)
 class Snowflake:
-    """The history model of a set of tables. A table is opened when it is first used."""
+    """The history model of a set of tables. `scope`, if given, limits its facts."""
 
     tables: Tables
+    scope: Column | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Snowflake":
@@ -48,7 +52,8 @@ class Snowflake:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.tables.read(schema.FACT).drop("load_ts")
+        facts = self.tables.read(schema.FACT).drop("load_ts")
+        return facts if self.scope is None else facts.where(self.scope)
 
     @cached_property
     def terminals(self) -> DataFrame:
@@ -84,15 +89,15 @@ class Snowflake:
         """The date of the latest transaction. Reports use it as "today", never the wall clock."""
         return self.day_range[1]
 
-    def transactions_on(self, first: date | None, last: date | None, lookback: timedelta = timedelta(0)) -> DataFrame:
-        """The facts of a range of days, plus those strictly less than `lookback` before it; none without a range."""
+    def during(self, first: date | None, last: date | None, lookback: timedelta = timedelta(0)) -> "Snowflake":
+        """The model with only the facts of a range of days and those strictly less than `lookback` before it."""
         if first is None or last is None:
-            return self.fact.where(F.lit(False))
+            return Snowflake(self.tables, F.lit(False))
         start, moment = midnight(first) - lookback, F.col("trans_date")
         after_start = moment > timestamp(start) if lookback else moment >= timestamp(start)
-        return self.fact.where(after_start & F.col("trans_day").between(start.date(), last))
+        return Snowflake(self.tables, after_start & F.col("trans_day").between(start.date(), last))
 
-    def expired_versions(self, dimension: schema.Dimension, day: date | None) -> DataFrame:
+    def expired_versions(self, dimension: Dimension, day: date | None) -> DataFrame:
         """The account or client versions whose expiry is on or before `day`, skipping the band that cannot match."""
         versions = self.tables.read(dimension.history).where(F.col(dimension.expiry) <= F.lit(day))
         period = Period.from_notes(self.tables.notes)
@@ -106,46 +111,59 @@ class Snowflake:
         """Every card version with its account and client. Facts join this once instead of three times."""
         return follow_holder(self.cards, self.accounts, self.clients, how)
 
-    def with_card_details(self, facts: DataFrame, details: DataFrame, how: str = "inner") -> DataFrame:
-        """Join facts to `details`, which have at most one row per card version.
+    def card_numbers(self) -> DataFrame:
+        """The `card_num` of every `card_key` that has one."""
+        return self.cards.join(self.directory, "card_dir_key").select("card_key", "card_num")
 
-        The optimizer cannot estimate the size of joined dimensions, but the number of card versions bounds it.
-        """
-        return facts.join(broadcast_if_few(details, self.cards.count()), "card_key", how)
+    def look_up(self, rows: DataFrame, dimension: Dimension, details: DataFrame, how: str = "inner") -> DataFrame:
+        """Join facts, or aggregates of facts, to `details` that have at most one row per version of a dimension."""
+        if "trans_id" not in rows.columns:
+            # Aggregating has already collapsed the hot keys.
+            return rows.join(details, dimension.key, how)
+        if may_broadcast(rows.sparkSession, self._version_count(dimension)):
+            return rows.join(F.broadcast(details), dimension.key, how)
+        return salted_join(rows, details, self._heavy_versions(dimension), how)
 
     def with_card(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add `card_dir_key`, which identifies a card across its versions."""
-        return rows.join(self.cards.select("card_key", "card_dir_key"), "card_key", how)
-
-    def card_numbers(self) -> DataFrame:
-        """The `card_num` of every `card_key` that has one."""
-        return self.cards.join(self.directory, "card_dir_key").select("card_key", "card_num")
+        return self.look_up(rows, schema.CARDS, self.cards.select("card_key", "card_dir_key"), how)
 
     def with_terminal(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the id, type, city and address of the linked terminal version."""
-        return rows.join(attributes(self.terminals), "terminal_key", how)
+        return self.look_up(rows, schema.TERMINALS, attributes(self.terminals), how)
+
+    @cached_property
+    def heavy_cards(self) -> HeavyKeys:
+        """The cards with very many facts, by `card_dir_key`."""
+        return heavy_keys(self.fact, "card_dir_key", through=self.cards.select("card_key", "card_dir_key"))
 
-    def heavy_cards(self, facts: DataFrame) -> HeavyKeys:
-        """The cards with very many of `facts`.
+    def by_card(self, rows: DataFrame, key: str = "card_dir_key", order: Sequence[str] = TIME_ORDER) -> Timeline:
+        """Arrange rows made from the facts by card and time. They must keep `card_key` and `card_dir_key`.
 
-        Unless they have too many versions to list, they are selected by `card_key`. That filter reaches the fact
-        scan, so no fact is shuffled for both the heavy and the ordinary cards.
+        Unless the heavy cards have too many versions to list, they are selected by `card_key`. That filter
+        reaches the fact scan, so no fact is shuffled for both the heavy and the ordinary cards.
         """
-        heavy = heavy_keys(facts, "card_dir_key", through=self.cards.select("card_key", "card_dir_key"))
-        if not heavy.values:
-            return heavy
-        versions = self.cards.where(F.col("card_dir_key").isin(heavy.values)).select("card_key")
-        keys = [version.card_key for version in versions.take(MAX_HEAVY_KEYS + 1)]
-        return HeavyKeys("card_key", keys, heavy.rows) if len(keys) <= MAX_HEAVY_KEYS else heavy
-
-    def card_timeline(self, *columns: str, facts: DataFrame | None = None) -> Timeline:
+        heavy = self.heavy_cards
+        if heavy.values:
+            versions = self.cards.where(heavy.selects()).select("card_key").take(MAX_HEAVY_KEYS + 1)
+            if len(versions) <= MAX_HEAVY_KEYS:
+                heavy = HeavyKeys("card_key", [version.card_key for version in versions], heavy.rows)
+        return Timeline.of(rows, key, order, heavy)
+
+    def card_timeline(self, *columns: str) -> Timeline:
         """Each card's transactions in time order, across its versions, with the given columns.
 
         Transactions without a card version are left out. `terminal_city` is null without a terminal version.
         """
-        facts = self.fact if facts is None else facts
-        rows = self.with_card(facts)
+        rows = self.with_card(self.fact)
         if "terminal_city" in columns:
             rows = self.with_terminal(rows, "left")
-        rows = rows.selectExpr("card_dir_key", "card_key", *schema.TIME_ORDER, *columns)
-        return Timeline.of(rows, "card_dir_key", schema.TIME_ORDER, self.heavy_cards(facts))
+        return self.by_card(rows.selectExpr("card_dir_key", "card_key", *TIME_ORDER, *columns))
+
+    @cached_property
+    def _version_count(self) -> Callable[[Dimension], int]:
+        return cache(lambda dimension: self.tables.read(dimension.history).count())
+
+    @cached_property
+    def _heavy_versions(self) -> Callable[[Dimension], HeavyKeys]:
+        return cache(lambda dimension: heavy_keys(self.fact, dimension.key))

@@ -7,67 +7,23 @@ that window without doing so:
 * Heavy keys are range-partitioned along their order into slices, and each slice gets its own window. What a
   slice needs from the others (the rows just before it, the sums so far) is computed from one summary row per
   slice and joined back.
-
-Which keys count as heavy affects only speed, so a sample decides it.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardmart.operators.skew import HeavyKeys, heavy_keys
 from cardmart.sources.scratch import pinned
 
-SLICE_ROWS_SETTING = "spark.cardmart.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-
-# These two bound the broadcast summaries: there is at most one per slice plus one per heavy key. A key that
-# is not among the heaviest holds less than 1 / MAX_HEAVY_KEYS of the rows, and the plain window handles it.
+# This bounds the broadcast summaries: there is at most one per slice, plus one per heavy key.
 MAX_SLICES = 20_000
-MAX_HEAVY_KEYS = 10_000
 
-_SAMPLES_PER_SLICE = 32
 _SLICE = "_slice"
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """How many rows of one key a single task is expected to sort."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
-@dataclass(frozen=True)
-class HeavyKeys:
-    """The keys that are too large for one task: their rows are those whose `column` is among `values`.
-
-    `column` is usually the key itself. It may be any column that selects the same keys whole and can be filtered
-    on earlier. `rows` estimates how many rows that is.
-    """
-
-    column: str
-    values: Sequence = ()
-    rows: int = 0
-
-
-def heavy_keys(rows: DataFrame, key: str, through: DataFrame | None = None, at_most: int | None = None) -> HeavyKeys:
-    """Estimate which values of `key` have more rows than a slice.
-
-    If the key lives in a lookup table, pass it as `through`; only the sample is joined to it, on the columns
-    they share. If the caller knows that there are `at_most` so many rows, a small input is not read at all.
-    """
-    limit = slice_rows(rows.sparkSession)
-    if at_most is not None and at_most <= limit:
-        return HeavyKeys(key)
-    fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
-    sample = rows.sample(fraction, seed=0)
-    if through is not None:
-        sample = sample.join(through, [name for name in through.columns if name in rows.columns])
-    sizes = sample.groupBy(key).agg(F.count(key).alias("_size")).where(f"_size > {limit * fraction}")
-    heaviest = dict(map(tuple, sizes.orderBy(F.desc("_size")).take(MAX_HEAVY_KEYS)))
-    return HeavyKeys(key, list(heaviest), int(sum(heaviest.values()) / fraction))
-
-
 @dataclass(frozen=True)
 class Running:
     """An aggregate over a key's rows up to the current one, or over all of them if `to_end` is set."""
@@ -126,8 +82,7 @@ class Timeline:
         heavy = heavy or heavy_keys(rows, key)
         if not heavy.values:
             return cls(key, tuple(order), rows)
-        is_heavy = F.col(heavy.column).isin(list(heavy.values))
-        slices = min(MAX_SLICES, math.ceil(heavy.rows / slice_rows(rows.sparkSession)))
+        is_heavy, slices = heavy.selects(), min(MAX_SLICES, heavy.slices(rows.sparkSession))
         sliced = rows.where(is_heavy).repartitionByRange(slices, key, *order).withColumn(_SLICE, F.spark_partition_id())
         # Range bounds are sampled, so the slices are pinned before two plans rely on them being the same.
         return cls(key, tuple(order), rows.where(F.col(heavy.column).isNull() | ~is_heavy), pinned(sliced))

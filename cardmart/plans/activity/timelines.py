@@ -1,15 +1,14 @@
 """Sequence measures over each card's transactions, ordered by time and id across all the card's versions."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.banking import declined
 from cardmart.functions.clock import interval, seconds_between, within
 from cardmart.operators.rules import GUESS_ATTEMPTS, GUESS_SPAN, HOP_SPAN, has_near_neighbour
+from cardmart.operators.skew import heavy_keys
 from cardmart.operators.snowflake import Snowflake
-from cardmart.operators.timeline import Timeline, heavy_keys, key_size, position, running_max, running_min, running_sum
+from cardmart.operators.timeline import Timeline, key_size, position, running_max, running_min, running_sum
 from cardmart.schema import TIME_ORDER, TOTAL
 from cardmart.sources.scratch import pinned
 
@@ -96,8 +95,7 @@ def card_velocity(spark: SparkSession, location: str) -> DataFrame:
         event(now + interval(HOP_SPAN), count_1h=-one, amt_1h=-amount),
     )
     events = model.with_card(model.fact).select("card_dir_key", "card_key", F.inline(F.array(*kinds)))
-    heavy = model.heavy_cards(model.fact)
-    timeline = Timeline.of(events, "card_dir_key", ["at", "trans_id"], replace(heavy, rows=heavy.rows * len(kinds)))
+    timeline = model.by_card(events, order=["at", "trans_id"])
     readings = timeline.with_running(**{name: running_sum(F.col(name)) for name in measures}).rows()
     return readings.where("trans_id IS NOT NULL").selectExpr(
         "trans_id",

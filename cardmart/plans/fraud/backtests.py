@@ -17,7 +17,7 @@ from cardmart.operators.grouping import join_summary
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.timeline import Timeline
 from cardmart.operators.triage import unseen_transactions
-from cardmart.schema import STAGED, TIME_ORDER
+from cardmart.schema import CARDS, STAGED, TIME_ORDER
 from cardmart.sources.frames import literal_frame, union_all
 from cardmart.sources.scratch import pinned
 
@@ -85,7 +85,7 @@ def late_row_rescreen(spark: SparkSession, location: str) -> DataFrame:
     card_days = late.select("card_num", F.explode(reach).alias("day"))
     # The calendar bounds a card's set of days.
     touched = card_days.groupBy("card_num").agg(F.collect_set("day").alias("days"))
-    facts = model.with_card_details(model.fact, join_summary(model.card_numbers(), touched, "card_num"))
+    facts = model.look_up(model.fact, CARDS, join_summary(model.card_numbers(), touched, "card_num"))
     nearby = facts.where(F.arrays_overlap("days", reach))
     stored = model.with_terminal(nearby, "left").selectExpr(*columns, "false AS late")
     timeline = Timeline.of(pinned(stored.unionByName(late)), "card_num", TIME_ORDER)

@@ -13,49 +13,49 @@ from cardmart.functions.banking import holder_details
 from cardmart.operators import rules
 from cardmart.operators.grouping import last_per
 from cardmart.operators.snowflake import Snowflake, follow_holder
-from cardmart.schema import ACCOUNTS, CLIENTS, TIME_ORDER
+from cardmart.schema import ACCOUNTS, CARDS, CLIENTS, TIME_ORDER
 
 
-def as_alerts(hits: DataFrame, holders: DataFrame, code: str, *identifiers: str) -> DataFrame:
-    """Name the holder of each hit. A hit without a linked client gives no alert."""
-    return hits.join(holders.select("card_key", *holder_details()), "card_key").select(
-        *identifiers,
-        F.col("trans_date").alias("fraud_dt"),
-        "passport",
-        "fio",
-        "phone",
-        F.lit(FRAUD_TYPES[code]).alias("fraud_type"),
-    )
+def as_alerts(hits: DataFrame, code: str, *identifiers: str) -> DataFrame:
+    """Hits that carry their client's columns, in the form of the report."""
+    label = F.lit(FRAUD_TYPES[code]).alias("fraud_type")
+    return hits.select(*identifiers, F.col("trans_date").alias("fraud_dt"), *holder_details(), label)
+
+
+def with_holder(hits: DataFrame, model: Snowflake) -> DataFrame:
+    """Add the linked client to the few hits of a sequence rule. A hit without one gives no alert."""
+    return hits.join(model.holders().drop("card_dir_key"), "card_key")
 
 
 def expired_passport_alerts(model: Snowflake, day: date | None) -> DataFrame:
     """One alert per transaction of `day` whose linked passport had expired."""
     holders = follow_holder(model.cards, model.accounts, model.expired_versions(CLIENTS, day))
-    return as_alerts(model.transactions_on(day, day), holders, EXPIRED_PASSPORT, "trans_id")
+    today = model.during(day, day)
+    return as_alerts(today.look_up(today.fact, CARDS, holders), EXPIRED_PASSPORT, "trans_id")
 
 
 def expired_contract_alerts(model: Snowflake, day: date | None) -> DataFrame:
     """One alert per transaction of `day` whose linked contract had ended."""
     holders = follow_holder(model.cards, model.expired_versions(ACCOUNTS, day), model.clients)
-    return as_alerts(model.transactions_on(day, day), holders, EXPIRED_CONTRACT, "trans_id")
+    today = model.during(day, day)
+    return as_alerts(today.look_up(today.fact, CARDS, holders), EXPIRED_CONTRACT, "trans_id")
 
 
 def city_hop_alerts(model: Snowflake, day: date | None, span: timedelta = rules.HOP_SPAN) -> DataFrame:
     """One alert per card, at its last change of city within `span` on `day`."""
-    timeline = model.card_timeline("trans_day", *rules.HOP_COLUMNS, facts=model.transactions_on(day, day, span))
+    timeline = model.during(day, day, span).card_timeline("trans_day", *rules.HOP_COLUMNS)
     hops = rules.city_hops(timeline, span).where(F.col("trans_day") == F.lit(day))
     last_hops = last_per(hops.select("card_dir_key", "card_key", *TIME_ORDER), ["card_dir_key"], TIME_ORDER)
-    return as_alerts(last_hops, model.holders(), CITY_HOP, "card_dir_key", "trans_id")
+    return as_alerts(with_holder(last_hops, model), CITY_HOP, "card_dir_key", "trans_id")
 
 
 def amount_guessing_alerts(
     model: Snowflake, day: date | None, span: timedelta = rules.GUESS_SPAN, attempts: int = rules.GUESS_ATTEMPTS
 ) -> DataFrame:
     """One alert per success of `day` that ends `attempts` falling tries within `span`."""
-    facts = model.transactions_on(day, day, span)
-    timeline = model.card_timeline("trans_day", *rules.GUESS_COLUMNS, facts=facts)
+    timeline = model.during(day, day, span).card_timeline("trans_day", *rules.GUESS_COLUMNS)
     guesses = rules.amount_guesses(timeline, span, attempts).where(F.col("trans_day") == F.lit(day))
-    return as_alerts(guesses, model.holders(), AMOUNT_GUESSING, "trans_id", "card_dir_key")
+    return as_alerts(with_holder(guesses, model), AMOUNT_GUESSING, "trans_id", "card_dir_key")
 
 
 def fraud_expired_passport(spark: SparkSession, location: str, day: date | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from cardmart.plans.fraud.daily_rules import (
     city_hop_alerts,
     expired_contract_alerts,
     expired_passport_alerts,
+    with_holder,
 )
 from cardmart.schema import HOLDER_COLUMNS, TIME_ORDER
 from cardmart.sources.frames import union_all
@@ -29,13 +30,14 @@ from cardmart.sources.frames import union_all
 
 def literal_city_hop_alerts(model: Snowflake, day: date | None) -> DataFrame:
     """Card versions with two cities that have equally many transactions near another transaction."""
-    facts = model.transactions_on(day, day, HOP_SPAN).select("card_key", "terminal_key", *TIME_ORDER)
+    model = model.during(day, day, HOP_SPAN)
+    facts = model.fact.select("card_key", "terminal_key", *TIME_ORDER)
     neighbours = Timeline.of(facts, "card_key", TIME_ORDER).with_previous(["trans_date"]).with_next(["trans_date"])
     latest = F.max("trans_date").alias("trans_date")
     visits = model.with_terminal(neighbours.where(has_near_neighbour(HOP_SPAN)).rows())
     cities = visits.groupBy("card_key", "terminal_city").agg(F.count("*").alias("visits"), latest)
     ties = cities.groupBy("card_key", "visits").agg(F.count("*").alias("cities"), latest).where("cities > 1")
-    return as_alerts(ties.groupBy("card_key").agg(latest), model.holders(), CITY_HOP, "card_key")
+    return as_alerts(with_holder(ties.groupBy("card_key").agg(latest), model), CITY_HOP, "card_key")
 
 
 def literal_amount_guessing_alerts(model: Snowflake, day: date | None) -> DataFrame:
@@ -45,7 +47,7 @@ def literal_amount_guessing_alerts(model: Snowflake, day: date | None) -> DataFr
     one time to the next and agree at equal times, a null being the highest. If all times differ, the result must
     change just once, at the last attempt and to a later-sorting one. If any times tie, it must never change.
     """
-    facts = model.transactions_on(day, day, GUESS_SPAN).select("card_key", *TIME_ORDER, *GUESS_COLUMNS)
+    facts = model.during(day, day, GUESS_SPAN).fact.select("card_key", *TIME_ORDER, *GUESS_COLUMNS)
     steps = Timeline.of(facts, "card_key", TIME_ORDER).with_previous(["trans_date", *GUESS_COLUMNS]).rows()
     tied = F.expr("prev1.trans_date = trans_date")
     in_step = F.when(tied, F.expr("amt <=> prev1.amt")).otherwise(F.expr("coalesce(amt < prev1.amt, amt IS NOT NULL)"))
@@ -64,7 +66,7 @@ def literal_amount_guessing_alerts(model: Snowflake, day: date | None) -> DataFr
         & within("first_dt", "last_dt", GUESS_SPAN)
         & F.expr("falling AND IF(ties > 0, turns = 0, turns = 1 AND turned_up_at = last_dt)")
     )
-    return as_alerts(hits.withColumnRenamed("last_dt", "trans_date"), model.holders(), AMOUNT_GUESSING, "card_key")
+    return as_alerts(with_holder(hits.withColumnRenamed("last_dt", "trans_date"), model), AMOUNT_GUESSING, "card_key")
 
 
 def fraud_city_hop_literal(spark: SparkSession, location: str, day: date | None = None) -> DataFrame:

@@ -78,7 +78,7 @@ def event_time_terminals(spark: SparkSession, location: str) -> DataFrame:
     model = Snowflake.open(spark, location)
     by_start = Timeline.of(model.terminals, TERMINALS.entity, ["start_dt", TERMINALS.key]).with_next(["start_dt"])
     strays = (
-        model.fact.join(by_start.rows(), TERMINALS.key)
+        model.look_up(model.fact, TERMINALS, by_start.rows())
         .where("trans_date < start_dt OR trans_date >= next1.start_dt")
         .selectExpr("terminal_id", "trans_date", "trans_id", "terminal_key", "terminal_city")
     )

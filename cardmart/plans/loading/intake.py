@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
-from cardmart.operators.timeline import HeavyKeys, heavy_keys
+from cardmart.operators.skew import HeavyKeys, heavy_keys
 from cardmart.operators.triage import CONFLICT, NEW, batch_sizes, examine, has_status, in_batches, with_status
 from cardmart.schema import FACT, STAGED, Table
 from cardmart.sources.frames import union_all
@@ -53,6 +53,10 @@ class Intake:
         wanted = ~has_status(CONFLICT) if self.legacy else has_status(NEW)
         return self.triaged.where(wanted).selectExpr("*", *WAREHOUSE_NAMES).drop("status")
 
+    @cached_property
+    def heavy_cards(self) -> HeavyKeys:
+        return self.heavy("card_num")
+
     def heavy(self, key: str, through: DataFrame | None = None) -> HeavyKeys:
         """The values of `key` with very many rows."""
         return heavy_keys(self.rows, key, through, at_most=sum(self.sizes.values()))

@@ -15,6 +15,7 @@ from cardmart.operators.keys import assign_keys
 from cardmart.operators.periods import with_expiry_band
 from cardmart.operators.scd1 import merge_latest
 from cardmart.operators.scd2 import Changes, HistoryMerge, merge_history, unseen_states
+from cardmart.operators.skew import salted_join
 from cardmart.operators.triage import batch_sizes, refused_rows
 from cardmart.plans.loading.intake import Intake
 from cardmart.plans.maintenance.metadata import refresh_metadata
@@ -38,14 +39,15 @@ from cardmart.sources.store import Transaction
 
 @dataclass(frozen=True)
 class FactLinks:
-    """What resolves a staged row to the card and terminal versions of its batch."""
+    """What resolves an intake's rows to the card and terminal versions of their batches."""
 
     directory: DataFrame
     cards: HistoryMerge
     terminals: HistoryMerge
 
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        return self.terminals.link(self.cards.link(rows.join(self.directory, "card_num", "left")))
+    def resolve(self, intake: Intake) -> DataFrame:
+        numbered = salted_join(intake.rows, self.directory, intake.heavy_cards, "left")
+        return self.terminals.link(self.cards.link(numbered))
 
 
 def merge_terminals(changes: Transaction, intake: Intake) -> HistoryMerge:
@@ -69,7 +71,7 @@ def merge_cards(changes: Transaction, intake: Intake) -> tuple[DataFrame, Histor
     accounts, directory = run_together(
         changes.spark, lambda: merge_accounts(changes, intake), lambda: extend_directory(changes, intake)
     )
-    rows = accounts.link(intake.rows, required=not intake.legacy).join(directory, "card_num")
+    rows = salted_join(accounts.link(intake.rows, required=not intake.legacy), directory, intake.heavy_cards)
     return directory, _merge(changes, intake, CARDS, rows, through=directory)
 
 
@@ -106,7 +108,7 @@ def upsert_latest(changes: Transaction, intake: Intake, dimensions: tuple[Dimens
 
 def append_versioned_facts(changes: Transaction, intake: Intake) -> None:
     """Merge the history tables, then append the facts with links to them."""
-    changes.append(FACT, merge_histories(changes, intake).resolve(intake.rows))
+    changes.append(FACT, merge_histories(changes, intake).resolve(intake))
 
 
 def append_natural_facts(changes: Transaction, intake: Intake) -> None:
@@ -130,7 +132,7 @@ def load_dimensions(changes: Transaction, intake: Intake) -> FactLinks:
 def load_models(changes: Transaction, intake: Intake) -> None:
     """Load the dimensions and facts of both models."""
     append_natural_facts(changes, intake)
-    changes.append(FACT, load_dimensions(changes, intake).resolve(intake.rows))
+    changes.append(FACT, load_dimensions(changes, intake).resolve(intake))
 
 
 def load_everything(changes: Transaction, intake: Intake) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardmart.operators.periods import Period, expiry_bounds, with_expiry_band
 from cardmart.operators.profiling import pair_adjacent
 from cardmart.operators.snowflake import Snowflake
-from cardmart.schema import ACCOUNTS, CLIENTS, FACT, Dimension, Partition, Table
+from cardmart.schema import ACCOUNTS, CARDS, CLIENTS, FACT, Dimension, Partition, Table
 from cardmart.session import run_together
 from cardmart.sources.csv_feed import read_export, write_export
 from cardmart.sources.frames import literal_frame, union_all
@@ -106,7 +106,7 @@ def expiry_band_layout(spark: SparkSession, location: str, output: str | None =
 def flat_records(model: Snowflake) -> DataFrame:
     """Every fact as a feed record, from the versions it links to; null behind a missing link."""
     holders = model.holders("left").join(model.directory, "card_dir_key", "left")
-    records = model.with_card_details(model.with_terminal(model.fact, "left"), holders, "left")
+    records = model.look_up(model.with_terminal(model.fact, "left"), CARDS, holders, "left")
     return records.withColumnsRenamed({"client_id": "client", "terminal_id": "terminal"})
 
 

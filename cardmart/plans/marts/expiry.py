@@ -9,7 +9,7 @@ from cardmart.functions.banking import succeeded, time_span, total
 from cardmart.operators.rules import is_expired
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.versions import current_versions
-from cardmart.schema import ACCOUNTS, CLIENTS
+from cardmart.schema import ACCOUNTS, CARDS, CLIENTS
 from cardmart.sources.frames import union_all
 
 DOCUMENTS = {"passport": CLIENTS, "contract": ACCOUNTS}
@@ -51,7 +51,7 @@ def expired_document_exposure(spark: SparkSession, location: str) -> DataFrame:
     passport, contract = is_expired(CLIENTS.expiry), is_expired(ACCOUNTS.expiry)
     lapsed = model.holders().where(F.least(CLIENTS.expiry, ACCOUNTS.expiry) <= F.lit(model.business_day))
     exposure = (
-        model.with_card_details(model.fact.where(succeeded()), lapsed)
+        model.look_up(model.fact.where(succeeded()), CARDS, lapsed)
         .where(passport | contract)
         .groupBy("client_id")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardmart.domain import DEPOSIT, OPERATION_TYPES, PAYMENT, WITHDRAWAL
 from cardmart.functions.banking import declined, succeeded, summed, time_span, total, volume_measures
 from cardmart.operators.snowflake import Snowflake
-from cardmart.schema import TOTAL
+from cardmart.schema import CARDS, TOTAL
 
 FLOWS = {"deposits": DEPOSIT, "withdrawals": WITHDRAWAL, "payments": PAYMENT}
 
@@ -36,7 +36,7 @@ def account_daily_flow(spark: SparkSession, location: str) -> DataFrame:
     moves = model.fact.where(succeeded() & F.col("amt").isNotNull() & F.col("oper_type").isin(*OPERATION_TYPES))
     accounts = model.cards.join(model.accounts, "account_key").select("card_key", "account_num")
     days = (
-        model.with_card_details(moves, accounts)
+        model.look_up(moves, CARDS, accounts)
         .groupBy("account_num", "trans_day")
         .agg(*(total(where=F.col("oper_type") == kind).alias(name) for name, kind in FLOWS.items()))
         .withColumn("net_flow", F.expr("deposits - withdrawals - payments").cast(TOTAL))

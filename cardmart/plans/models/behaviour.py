@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart.domain import DEPOSIT, WITHDRAWAL
+from cardmart.operators.skew import salted_join
 from cardmart.operators.snowflake import Snowflake
 from cardmart.plans.models.features import AT_NIGHT, LOG_AMOUNT
 from cardmart.session import run_together
@@ -82,7 +83,7 @@ def card_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
         "trans_id",
         "trans_date",
         "card_dir_key",
-        "struct(terminal_city) AS place",
+        "terminal_city",
         f"{LOG_AMOUNT} AS size",
         f"{BAND} AS band",
     )
@@ -93,7 +94,7 @@ def card_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
         "size_squares": "sum(size * size)",
         **{f"band{band}": f"count_if(band = {band})" for band in range(BANDS)},
     }
-    places = rows.groupBy("card_dir_key", "place").agg(*_named(habits))
+    places = rows.groupBy("card_dir_key", F.col("terminal_city").alias("city")).agg(*_named(habits))
     # A card has one row per city here, which bounds the window.
     card = Window.partitionBy("card_dir_key")
     profiles = places.withColumns({"uses_here": F.col("uses")} | {name: F.sum(name).over(card) for name in habits})
@@ -104,13 +105,13 @@ def card_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
     scatter = "greatest(size_squares - size * size - (sized - 1) * usual * usual, 0)"
     spread = f"sqrt(({scatter} + {PRIOR_WEIGHT}) / (sized - 1 + {PRIOR_WEIGHT}))"
     return (
-        rows.join(profiles, ["card_dir_key", "place"])
+        salted_join(rows, profiles, model.heavy_cards, also=F.expr("terminal_city <=> city"))
         .withColumn("usual", F.expr("try_divide(size_sum - size, sized - 1)"))
         .selectExpr(
             "trans_id", "card_dir_key", "trans_date",
             f"coalesce((size - usual) / {spread}, 0) AS amount_z",
             f"ln((uses - 1 + {PRIOR_WEIGHT}) / {in_band}) AS hour_surprise",
-            "IF(place.terminal_city IS NULL, 0, ln(uses / uses_here)) AS place_surprise",
+            "IF(terminal_city IS NULL, 0, ln(uses / uses_here)) AS place_surprise",
         )
         .withColumn("amount_surprise", F.expr(AMOUNT_SURPRISE))
         .withColumn("score", F.expr("amount_surprise + hour_surprise + place_surprise"))

@@ -10,8 +10,8 @@ from cardmart.functions.banking import declined
 from cardmart.functions.clock import seconds_between, within
 from cardmart.operators import rules
 from cardmart.operators.snowflake import Snowflake
-from cardmart.operators.timeline import Timeline, position, running_min, running_sum
-from cardmart.schema import OPERATION_FIELDS, TIME_ORDER
+from cardmart.operators.timeline import position, running_min, running_sum
+from cardmart.schema import CARDS, OPERATION_FIELDS, TIME_ORDER
 
 TEST_DAYS = 7
 NIGHT_ENDS_AT = 6
@@ -53,18 +53,19 @@ def first_test_day(model: Snowflake) -> date | None:
     return model.business_day and model.business_day - timedelta(TEST_DAYS - 1)
 
 
-def with_card_context(model: Snowflake) -> DataFrame:
+def with_card_context(model: Snowflake, cards: DataFrame) -> DataFrame:
     """Every transaction with its terminal and its card's past. Without a card version, `card_key` stands in.
 
+    `cards` has the `card_dir_key` of each `card_key`, and any other columns that the caller needs from it.
     `quietness` falls from 1 towards 0 as a card's hourly rate grows: a quick retry means little on a busy card.
     """
-    linked = model.with_terminal(model.with_card(model.fact, "left"), "left")
+    linked = model.with_terminal(model.look_up(model.fact, CARDS, cards, "left"), "left")
     rows = linked.selectExpr(
         "coalesce(string(card_dir_key), concat('version ', card_key)) AS card",
-        *TIME_ORDER, "trans_day", "card_key", *OPERATION_FIELDS, "terminal_id", "terminal_type", "terminal_city",
+        *TIME_ORDER, "trans_day", *cards.columns, *OPERATION_FIELDS, "terminal_id", "terminal_type", "terminal_city",
         f"{LOG_AMOUNT} AS log_amt",
     )
-    timeline = Timeline.of(rows, "card", TIME_ORDER, model.heavy_cards(model.fact)).with_running(
+    timeline = model.by_card(rows, key="card").with_running(
         uses_so_far=position(),
         first_use=running_min(F.col("trans_date")),
         log_amt_so_far=running_sum(F.col("log_amt")),

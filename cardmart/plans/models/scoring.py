@@ -49,7 +49,8 @@ def fraud_score_model(spark: SparkSession, location: str) -> DataFrame:
     features = BEHAVIOUR_FEATURES | RESULT_FEATURES
     is_test = F.col("trans_day") >= F.lit(first_test_day(model))
     verdicts = model.labels.where("is_fraud IN (0, 1)").selectExpr("trans_id", "is_fraud = 1 AS fraud")
-    rows = with_card_context(model).selectExpr("trans_id", "trans_date", "trans_day", *feature_columns(features))
+    rows = with_card_context(model, model.cards.select("card_key", "card_dir_key"))
+    rows = rows.selectExpr("trans_id", "trans_date", "trans_day", *feature_columns(features))
     rows = spilled(rows.join(verdicts, "trans_id", "left").where(is_test | F.col("fraud").isNotNull()))
     score = fit_probability(rows.where(~is_test), list(features), "fraud")
     return rows.where(is_test).select("trans_id", "trans_date", score.alias("score"))
@@ -60,8 +61,8 @@ def decline_model(spark: SparkSession, location: str) -> DataFrame:
     model = Snowflake.open(spark, location)
     test_start = first_test_day(model)
     is_test = F.col("trans_day") >= F.lit(test_start)
-    contracts = model.cards.join(model.accounts, "account_key").select("card_key", "valid_to")
-    rows = with_card_context(model).join(contracts, "card_key", "left").withColumn("ended", is_expired("valid_to"))
+    cards = model.cards.join(model.accounts, "account_key", "left").select("card_key", "card_dir_key", "valid_to")
+    rows = with_card_context(model, cards).withColumn("ended", is_expired("valid_to"))
     own = BEHAVIOUR_FEATURES | {"contract_ended": "ended"}
     past = {"card_declines": "card", "terminal_declines": "terminal_id"}
     known = spilled(rows.selectExpr("trans_id", "trans_day", "oper_result", *past.values(), *feature_columns(own)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardmart.operators.graph import connected_components, nearest_sources, spread_scores
 from cardmart.operators.grouping import join_summary
 from cardmart.operators.snowflake import Snowflake
+from cardmart.schema import CARDS
 from cardmart.sources.frames import union_all
 from cardmart.sources.scratch import pinned
 
@@ -74,7 +75,7 @@ def common_compromise_points(
     cards = join_summary(model.cards.select("card_key", "card_dir_key"), first_frauds, "card_dir_key", "left")
     shortly_before = F.expr(f"trans_date < struck AND trans_date >= struck - INTERVAL {days_before:d} DAYS")
     visitors = (
-        model.with_terminal(model.with_card_details(model.fact, cards))
+        model.with_terminal(model.look_up(model.fact, CARDS, cards))
         .groupBy("terminal_id", "card_dir_key")
         .agg(F.bool_or(shortly_before).alias("victim"))
     )

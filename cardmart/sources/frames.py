@@ -33,7 +33,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def may_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many narrow rows are few enough to broadcast, and the session has not turned broadcasts off."""
+    return row_count <= MAX_BROADCAST_ROWS and spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+
+
 def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number and the session allow it; otherwise they are shuffled."""
-    allowed = narrow_rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    return narrow_rows.hint("broadcast") if allowed and row_count <= MAX_BROADCAST_ROWS else narrow_rows
+    """Mark rows for broadcast if their counted number allows it; otherwise a join shuffles them."""
+    return narrow_rows.hint("broadcast") if may_broadcast(narrow_rows.sparkSession, row_count) else narrow_rows

@@ -13,6 +13,7 @@ from cardmart.functions.banking import holder_details
 from cardmart.functions.clock import day_of
 from cardmart.operators import rules
 from cardmart.operators.grouping import last_per
+from cardmart.operators.skew import salted_join
 from cardmart.operators.snowflake import Snowflake, follow_holder
 from cardmart.plans.loading.intake import Intake
 from cardmart.schema import (
@@ -147,7 +148,8 @@ def check_holders(changes: Transaction, intake: Intake, holders: DataFrame) -> N
         for finding, name in HOLDER_CHECKS.items()
     )
     verdict = F.expr(f"CASE WHEN stored IS NULL THEN array('unknown_card', NULL, NULL) {mismatches} END")
-    found = intake.rows.join(holders, "card_num", "left").withColumn("verdict", verdict).where("verdict IS NOT NULL")
+    compared = salted_join(intake.rows, holders, intake.heavy_cards, "left")
+    found = compared.withColumn("verdict", verdict).where("verdict IS NOT NULL")
     changes.append(
         HOLDER_FINDINGS,
         found.selectExpr("*", "verdict[0] AS finding", "verdict[1] AS feed_value", "verdict[2] AS stored_value"),

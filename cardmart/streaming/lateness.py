@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardmart.functions.clock import interval, midnight, timestamp
-from cardmart.operators.timeline import Timeline, heavy_keys
+from cardmart.operators.skew import heavy_keys
+from cardmart.operators.timeline import Timeline
 from cardmart.operators.triage import in_batches
 from cardmart.plans.loading.intake import Intake, completed_batches
 from cardmart.schema import BY_BATCH, STAGED, TIME_ORDER, Table, feed_types

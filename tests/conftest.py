@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cardmart.operators.timeline import SLICE_ROWS_SETTING
 from cardmart.session import build_session
 from tests.awkward_bank import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import LARGE_SCALE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +44,7 @@ def empty_bank(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def small_slices(spark):
-    """Make a few dozen rows count as a heavy key."""
-    with settings(spark, {SLICE_ROWS_SETTING: 40}):
+def as_if_large(spark):
+    """Make a few dozen rows count as a heavy key, and no table as small."""
+    with settings(spark, LARGE_SCALE):
         yield

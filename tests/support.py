@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import schema
 from cardmart.domain import PAYMENT, SUCCESS
+from cardmart.operators.skew import SLICE_ROWS_SETTING
 from cardmart.sources.frames import literal_frame
 
 INPUT_TABLES = (*schema.HISTORY_MODEL, schema.STAGED, schema.FEED_LINES, schema.FRAUD_LABELS, schema.TABLE_OPERATIONS)
 HEADER = ",".join(schema.FEED_COLUMNS)
 
+# Settings under which tiny tables take the paths of large ones: sliced timelines and salted shuffle joins.
+LARGE_SCALE = {SLICE_ROWS_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

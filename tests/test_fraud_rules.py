@@ -109,7 +109,7 @@ def test_the_expiry_day_counts_as_expired_and_declines_count(spark, tmp_path, ru
     assert values(rule(spark, location), "trans_id") == [("0-1",), ("0-2",)]
 
 
-def test_the_daily_report_holds_all_four_rules(spark, data_root, awkward_bank, small_slices):
+def test_the_daily_report_holds_all_four_rules(spark, data_root, awkward_bank, as_if_large):
     for location in (awkward_bank, str(data_root / "sf0.001")):
         report = fraud_report_daily(spark, location, report_dt=MIDNIGHT)
         assert_matches_sql(report.drop("report_dt"), location, DAILY_ALERTS)

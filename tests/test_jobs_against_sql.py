@@ -7,12 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import cardmart
-from cardmart.operators.timeline import SLICE_ROWS_SETTING
 from cardmart.plans.loading.sql import FACT_NATURAL_APPEND
 from cardmart.plans.marts.sketches import approx_hot_keys
 from cardmart.plans.marts.sql import HOT_KEYS
 from cardmart.streaming.ingest import stream_fact_append
-from tests.support import assert_same_rows, records, run_sql
+from tests.support import LARGE_SCALE, assert_same_rows, records, run_sql
 
 
 def jobs_with_sql() -> dict:
@@ -33,11 +32,12 @@ JOBS = jobs_with_sql()
 @pytest.fixture(scope="module")
 def runs(request, spark, data_root, awkward_bank, empty_bank):
     """The future location and rows of each selected case. Small jobs leave cores idle, so four run at once."""
-    slicing = spark.newSession()
-    slicing.conf.set(SLICE_ROWS_SETTING, "40")
+    as_if_large = spark.newSession()
+    for name, value in LARGE_SCALE.items():
+        as_if_large.conf.set(name, value)
     setups = {
         "sample": (spark, str(data_root / "sf0.01")),
-        "awkward_and_sliced": (slicing, awkward_bank),
+        "awkward_as_if_large": (as_if_large, awkward_bank),
         "empty": (spark, empty_bank),
     }
 
@@ -55,7 +55,7 @@ def test_the_jobs_are_found():
     assert len(JOBS) == 76
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward_and_sliced", "empty"])
+@pytest.mark.parametrize("tables", ["sample", "awkward_as_if_large", "empty"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(runs, name, tables):
     location, rows = runs[name, tables].result()

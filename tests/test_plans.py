@@ -5,13 +5,14 @@ import re
 import pytest
 
 from cardmart.operators.grouping import join_summary
+from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.operators.triage import examine
 from cardmart.plans.activity import timelines
 from cardmart.plans.fraud import backtests, daily_rules, report
 from cardmart.plans.marts import turnover
 from cardmart.schema import FACT, STAGED
 from cardmart.sources.tables import open_tables
-from tests.support import settings
+from tests.support import settings, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -36,9 +37,8 @@ def plan_of(capsys):
         turnover.turnover_rollup,
     ],
 )
-def test_no_python_no_cross_join_and_no_single_task(spark, awkward_bank, small_slices, plan_of, job):
-    with settings(spark, NO_BROADCASTS):
-        assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, awkward_bank)))
+def test_no_python_no_cross_join_and_no_single_task(spark, awkward_bank, as_if_large, plan_of, job):
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan_of(job(spark, awkward_bank)))
 
 
 def test_a_daily_rule_pushes_its_day_and_columns_into_the_scan(spark, awkward_bank, plan_of):
@@ -60,6 +60,16 @@ def test_the_rows_of_a_daily_batch_are_shuffled_once_for_triage(spark, awkward_b
     assert "SortMergeJoin" in plan
 
 
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, as_if_large):
+    rows = spark.range(9_000).selectExpr("string(id) AS trans_id", "IF(id < 3000, 0, nullif(id, 3000)) AS key")
+    table = spark.range(8_000).selectExpr("id AS key", "-id AS found")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, table, heavy_keys(rows, "key"), "left")
+        tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(values(tasks, "count"))[0] < 1.5 * 9_000 / 8
+        assert values(joined, "trans_id", "found") == values(rows.join(table, "key", "left"), "trans_id", "found")
+
+
 def test_a_join_to_an_aggregate_splits_a_hot_key(spark, plan_of):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",

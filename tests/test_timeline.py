@@ -6,17 +6,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardmart.operators.keys import assign_keys
-from cardmart.operators.timeline import (
-    DEFAULT_SLICE_ROWS,
-    HeavyKeys,
-    Timeline,
-    heavy_keys,
-    key_size,
-    position,
-    running_max,
-    running_min,
-    running_sum,
-)
+from cardmart.operators.skew import DEFAULT_SLICE_ROWS, HeavyKeys, heavy_keys
+from cardmart.operators.timeline import Timeline, key_size, position, running_max, running_min, running_sum
 from cardmart.sources.frames import literal_frame
 from tests.support import values
 
@@ -65,20 +56,20 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread_over_tasks(spar
     assert timeline.with_running(place=position()).rows().where("place != IF(key = 0, id + 1, 1)").isEmpty()
 
 
-def test_heavy_keys_are_found_through_a_lookup(spark, small_slices):
+def test_heavy_keys_are_found_through_a_lookup(spark, as_if_large):
     uses = spark.range(90).selectExpr("id DIV 30 AS version")
     cards = literal_frame(spark, [(0, "busy"), (1, "busy"), (2, "quiet")], {"version": "bigint", "card": "string"})
     assert heavy_keys(uses, "card", through=cards) == HeavyKeys("card", ["busy"], pytest.approx(60, rel=0.2))
     assert not heavy_keys(uses, "version").values
 
 
-def test_dense_ranks_continue_across_slices(spark, small_slices):
+def test_dense_ranks_continue_across_slices(spark, as_if_large):
     rows = spark.range(200).selectExpr("'a' AS key", "nullif(id DIV 70, 0) AS level", "id")
     ranked = Timeline.of(rows, "key", ["level", "id"]).with_dense_rank("rank").rows()
     assert values(ranked.select("level", "rank").distinct(), "level", "rank") == [(None, 1), (1, 2), (2, 3)]
 
 
-def test_keys_are_dense_and_independent_of_partitioning(spark, small_slices):
+def test_keys_are_dense_and_independent_of_partitioning(spark, as_if_large):
     early, late = datetime(2025, 3, 1), datetime(2025, 3, 2)
     rows = [(early if number >= 130 else late, f"{number:03d}") for number in range(150)]
     cards = literal_frame(spark, rows, {"load_ts": "timestamp_ntz", "card": "string"})

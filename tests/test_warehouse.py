@@ -121,7 +121,7 @@ def test_profiles_and_statistics_follow_the_loads(loaded):
 
 def test_readers_skip_other_days_and_bands(loaded, capsys):
     model = Snowflake(loaded)
-    model.transactions_on(date(2025, 3, 22), date(2025, 3, 22)).explain("formatted")
+    model.during(date(2025, 3, 22), date(2025, 3, 22)).fact.explain("formatted")
     assert "trans_day" in capsys.readouterr().out.split("PartitionFilters")[1].splitlines()[0]
 
     assert values(model.accounts, "account_num", "expiry_band")[1:] == [("account-1", "later"), ("account-2", "due")]

@@ -1,6 +1,6 @@
 """Deciding which staged rows may be loaded, so that each transaction loads exactly once."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,8 @@ from cardmart.functions.clock import timestamp
 from cardmart.functions.labels import first_that_applies
 from cardmart.functions.validation import is_valid, violations
 from cardmart.operators.periods import Period
-from cardmart.schema import STAGED
+from cardmart.schema import FEED_FIELDS, STAGED
+from cardmart.sources.frames import may_broadcast
 
 CONFLICT = "conflict"
 OUT_OF_PERIOD = "out_of_period"
@@ -19,6 +20,7 @@ RESENT = "resent"
 NEW = "new"
 
 DELIVERY = ["load_ts", "trans_id"]
+ID_LIMIT = next(field.limit for field in FEED_FIELDS if field.name == "trans_id")
 
 
 def batch_sizes(staged: DataFrame) -> dict[datetime, int]:
@@ -82,8 +84,16 @@ def with_status(precedents: DataFrame, period: Period | None = None, opened_by:
     return precedents.withColumn("status", first_that_applies(reasons, NEW)).drop("conflict", "stored", "earlier")
 
 
-def examine(staged: DataFrame, stored: DataFrame, one_batch: bool = False) -> DataFrame:
-    """One row per batch and valid id, with its precedents. This is all the shuffling that triage takes."""
+def examine(staged: DataFrame, stored: DataFrame, sizes: Mapping[datetime, int] | None = None) -> DataFrame:
+    """One row per batch and valid id, with its precedents. This is all the shuffling that triage takes.
+
+    Knowing the `batch_sizes` makes it cheaper: a single batch is shuffled only once, and the ids of a small intake
+    are sent to the stored ones, so that those are scanned but not shuffled.
+    """
+    one_batch = sizes is not None and len(sizes) == 1
+    if sizes is not None and may_broadcast(staged.sparkSession, sum(sizes.values())):
+        ids = staged.where(F.length("trans_id") <= ID_LIMIT).select("trans_id")
+        stored = stored.join(F.broadcast(ids), "trans_id", "left_semi")
     return with_precedents(collapse_repeats(staged, one_batch), stored, one_batch)
 
 

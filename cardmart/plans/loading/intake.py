@@ -124,7 +124,7 @@ class FeedJob:
             return
         staged = staged.where(in_batches(sizes))
         with self.store.transaction() as changes:
-            triaged = pinned(with_status(examine(staged, changes.read(SEEN_IDS), one_batch=len(sizes) == 1)))
+            triaged = pinned(with_status(examine(staged, changes.read(SEEN_IDS), sizes)))
             changes.append(SEEN_IDS, triaged.where(has_status(NEW)))
             self.step(changes, Intake(staged, triaged, sizes))
             mark_completed(changes, sizes)

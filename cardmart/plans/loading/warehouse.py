@@ -174,7 +174,7 @@ class Warehouse:
     def _load(self, staged: DataFrame, sizes: Mapping[datetime, int]) -> list[LoadOutcome]:
         before = self.current().snapshot()
         stored = union_all(before.read(table).select("trans_id") for table in self.fact_tables)
-        deliveries = spilled(triage.examine(staged, stored, one_batch=len(sizes) == 1))
+        deliveries = spilled(triage.examine(staged, stored, sizes))
         spent = {date.fromisoformat(day) for day in before.notes.get("spent_days", [])}
         outcomes = []
         for run in split_by_period(list(sizes), batch_spans(deliveries), spent):

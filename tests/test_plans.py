@@ -12,7 +12,7 @@ from cardmart.plans.fraud import backtests, daily_rules, report
 from cardmart.plans.marts import turnover
 from cardmart.schema import FACT, STAGED
 from cardmart.sources.tables import open_tables
-from tests.support import settings, values
+from tests.support import at, settings, values
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -55,11 +55,18 @@ def test_all_four_rules_share_one_scan_of_the_facts(spark, awkward_bank, plan_of
 def test_the_rows_of_a_daily_batch_are_shuffled_once_for_triage(spark, awkward_bank, plan_of):
     tables = open_tables(spark, awkward_bank)
     with settings(spark, NO_BROADCASTS):
-        plan = plan_of(examine(tables.read(STAGED), tables.read(FACT), one_batch=True))
+        plan = plan_of(examine(tables.read(STAGED), tables.read(FACT), {at("2025-03-21"): 10**9}))
     assert plan.count("Exchange") == 2
     assert "SortMergeJoin" in plan
 
 
+def test_a_small_batch_filters_the_stored_ids_by_broadcast(spark, awkward_bank, plan_of):
+    tables = open_tables(spark, awkward_bank)
+    for rows, filtered in ((1_000, True), (10**9, False)):
+        plan = plan_of(examine(tables.read(STAGED), tables.read(FACT), {at("2025-03-21"): rows}))
+        assert bool(re.search("BroadcastHashJoin .* LeftSemi", plan)) == filtered
+
+
 def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, as_if_large):
     rows = spark.range(9_000).selectExpr("string(id) AS trans_id", "IF(id < 3000, 0, nullif(id, 3000)) AS key")
     table = spark.range(8_000).selectExpr("id AS key", "-id AS found")

@@ -20,6 +20,10 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._fs.makeQualified(self._at()).toString()
 
+    def create(self) -> None:
+        """Make the folder if it does not exist yet."""
+        self._fs.mkdirs(self._at())
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 

@@ -63,6 +63,8 @@ class Snapshot:
 
     def table(self, name: str) -> Table:
         """A table as it was declared when it was last written, for readers that know only its name."""
+        if name not in self.schemas:
+            raise ValueError(f"{self.root} has no table {name}; it has {', '.join(self.table_names())}")
         stored = self.schemas[name]
         return Table(name, stored["columns"], tuple(Partition(**level) for level in stored["partitions"]))
 

@@ -25,9 +25,9 @@ from cardmart.schema import (
     Table,
     feed_types,
 )
-from cardmart.sources.csv_feed import parse_text, read_text
+from cardmart.sources.csv_feed import parse_text
 from cardmart.sources.frames import union_all
-from cardmart.sources.landing import deliver_files
+from cardmart.sources.landing import deliver_files, text_stream
 from cardmart.sources.store import TableStore, Transaction
 from cardmart.sources.tables import open_tables, output_store
 from cardmart.streaming.lateness import is_future
@@ -62,7 +62,7 @@ def ingest_lines(store: TableStore, text: DataFrame, micro_batch: int) -> None:
 
 def watch_files(store: TableStore, landing: str, every: str | None = None) -> StreamingQuery:
     """Turn the CSV files that arrive in `landing` into repaired, validated rows, each file exactly once."""
-    return start_stream(read_text(store.spark.readStream, landing), store, partial(ingest_lines, store), every)
+    return start_stream(text_stream(store.spark, landing), store, partial(ingest_lines, store), every)
 
 
 def stream_csv_ingest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -82,6 +82,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
+def test_the_files_of_skipped_batches_are_not_opened(spark, tmp_path):
+    write_file(tmp_path / "load_ts=2025-03-04" / "day.csv", LINE)
+    (tmp_path / "load_ts=2025-03-04" / "unreadable.csv.gz").write_text("not an archive")
+    write_file(tmp_path / "load_ts=2025-03-05T02:00:00" / "day.csv", LINE)
+    records = read_feed(spark, str(tmp_path), skip=[at("2025-03-04")])
+    assert values(records, "load_ts", "line_no") == [(NIGHT, 1), (NIGHT, 2)]
+
+
 def test_staging_a_batch_again_replaces_only_that_batch(spark, tmp_path):
     store, file = TableStore(spark, str(tmp_path / "staging")), tmp_path / "in" / "day.csv"
     write_file(file, LINE, LINE, "cut short")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.profiling import last_operations, row_files, storage_profile
 from cardmart.operators.statistics import merge_summaries, summarise_columns
-from cardmart.schema import HISTORY_MODEL, OVERWRITE_MODEL, TABLE_OPERATIONS, TABLE_PROFILE, Table
+from cardmart.schema import FACT, HISTORY_MODEL, OVERWRITE_MODEL, TABLE_OPERATIONS, TABLE_PROFILE, Table
+from cardmart.session import run_together
 from cardmart.sources.files import Folder
 from cardmart.sources.frames import literal_frame, union_all
 from cardmart.sources.store import Transaction
@@ -75,19 +76,22 @@ def refresh_statistics(changes: Transaction, tables: Sequence[Table]) -> None:
             known = set()
         parts.append(summarise_columns(changes.read(table, skip=known), table))
         summarised[table.name] = folders
-    earlier = changes.read(COLUMN_STATISTICS).where(F.col("table_name").isin(extended))
+    earlier = changes.read(COLUMN_STATISTICS).where(F.col("table_name").isin(extended)).drop("distinct_estimate")
     changes.replace(COLUMN_STATISTICS, merge_summaries(union_all([*parts, earlier])))
 
 
 def refresh_metadata(changes: Transaction, moment: datetime) -> None:
     """After a load, refresh the statistics and profiles of both models, noting `moment` as their last analysis."""
-    tables = (*OVERWRITE_MODEL, *HISTORY_MODEL)
+    # The versioned facts are written last, so the other tables are planned while that write is still running.
+    tables = sorted((*OVERWRITE_MODEL, *HISTORY_MODEL), key=lambda table: table is FACT)
     user = changes.spark.sparkContext.sparkUser()
-    log = [
+    entries = [
         (number, WAREHOUSE_SCHEMA, table.name, user, "ANALYZE", None, moment) for number, table in enumerate(tables, 1)
     ]
-    refresh_statistics(changes, tables)
-    refresh_profiles(changes, changes, literal_frame(changes.spark, log, TABLE_OPERATIONS.columns))
+    log = literal_frame(changes.spark, entries, TABLE_OPERATIONS.columns)
+    run_together(
+        changes.spark, lambda: refresh_statistics(changes, tables), lambda: refresh_profiles(changes, changes, log)
+    )
 
 
 def table_profile(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ from cardmart.plans.feed.staging import (
     stage_files,
     stage_whole_files,
 )
-from cardmart.schema import QUARANTINE, STAGED
-from cardmart.sources.csv_feed import parse_lines, read_feed
+from cardmart.schema import FEED_LINES, QUARANTINE, STAGED
+from cardmart.sources.csv_feed import parse_lines, read_feed, restore_files
 from cardmart.sources.frames import literal_frame
 from cardmart.sources.store import TableStore
 from tests.support import HEADER, at, csv_line, feed_row, frame, settings, values, write_tables
@@ -82,6 +82,18 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
+def test_restored_files_parse_exactly_like_their_archive(spark, tmp_path):
+    texts = [HEADER, LINE, "", LINE + "\r", LINE.replace("card-1", "a\rb"), " ", LINE, LINE]
+    archive = [
+        {"file_name": name, "line_no": number, "line": text, "load_ts": NIGHT}
+        for name in ("выгрузка/день 1.csv", "_hidden.csv")
+        for number, text in zip([1, 2, 3, 4, 5, 8, 9, 2**40], texts)
+    ]
+    lines = frame(spark, FEED_LINES, archive)
+    restore_files(lines, str(tmp_path / "files"), segment_lines=4)
+    assert values(read_feed(spark, str(tmp_path / "files")), "*") == values(parse_lines(lines), "*")
+
+
 def test_the_files_of_skipped_batches_are_not_opened(spark, tmp_path):
     write_file(tmp_path / "load_ts=2025-03-04" / "day.csv", LINE)
     (tmp_path / "load_ts=2025-03-04" / "unreadable.csv.gz").write_text("not an archive")

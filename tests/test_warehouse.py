@@ -5,6 +5,7 @@ import pytest
 
 from cardmart.operators.periods import Period, month_after
 from cardmart.operators.snowflake import Snowflake
+from cardmart.plans.history.audits import chain_issues
 from cardmart.plans.loading import steps
 from cardmart.plans.loading.daily import LoadInterrupted, stop_before_facts
 from cardmart.plans.loading.warehouse import LOAD_LOG, BatchRefused, LoadOutcome, Warehouse
@@ -81,6 +82,18 @@ def test_each_transaction_is_loaded_once_into_both_models(loaded):
     assert values(loaded.read(NATURAL_FACT), "trans_id", "amt") == expected
 
 
+def test_the_overwrite_model_equals_the_current_versions(loaded):
+    for dimension in (TERMINALS, CLIENTS):
+        columns = (dimension.entity, *dimension.tracked)
+        current = loaded.read(dimension.history).where("end_dt IS NULL")
+        assert values(current, *columns) == values(loaded.read(dimension.latest), *columns)
+
+
+def test_loads_leave_unbroken_version_chains(loaded):
+    for dimension in DIMENSIONS:
+        assert chain_issues(loaded.read(dimension.history), dimension).isEmpty()
+
+
 def test_refused_rows_are_quarantined_with_their_reasons(loaded):
     expected = [("3", "conflict"), ("3", "conflict"), ("4", "domain:amt"), ("5", "out_of_period")]
     assert values(loaded.read(QUARANTINE), "trans_id", "violations") == expected

@@ -64,18 +64,23 @@ def heavy_keys(rows: DataFrame, key: str, through: DataFrame | None = None, at_m
 
 
 def salted_join(
-    transactions: DataFrame, table: DataFrame, heavy: HeavyKeys, how: str = "inner", also: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    heavy: HeavyKeys,
+    how: str = "inner",
+    also: Column | None = None,
+    spread_by: Sequence[str] = ("trans_id",),
 ) -> DataFrame:
-    """An inner or left join of transactions to a lookup table on `heavy.column` and, if given, on `also`.
+    """An inner or left join of rows to a lookup table on `heavy.column` and, if given, on `also`.
 
-    The transactions of a heavy key are dealt over many tasks by the hash of their id, and the table's rows for
-    that key are repeated for each task.
+    The rows of a heavy key are dealt over many tasks by the hash of their `spread_by` columns, and the table's rows
+    for that key are repeated for each task.
     """
     key = heavy.column
     conditions = [F.col(key) == F.col("_key"), *([] if also is None else [also])]
     if heavy.values:
         salts = F.when(heavy.selects(), min(MAX_SALTS, heavy.slices(table.sparkSession))).otherwise(1).cast("bigint")
-        transactions = transactions.withColumn("_salt", F.pmod(F.xxhash64("trans_id"), salts))
+        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
         table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
         conditions.append(F.col("_salt") == F.col("_copy"))
-    return transactions.join(table.withColumnRenamed(key, "_key"), conditions, how).drop("_key", "_salt", "_copy")
+    return rows.join(table.withColumnRenamed(key, "_key"), conditions, how).drop("_key", "_salt", "_copy")

@@ -129,8 +129,8 @@ class Segmenter:
                     if may_follow:
                         break
                 match = output[match]
-            if chosen < 0:
-                top = best[-1] + self.unknown_score
+            if chosen < 0 or not (may_follow or char in self.ids or top >= best[-1] + self.unknown_score):
+                top, chosen = best[-1] + self.unknown_score, -1
             best.append(top)
             last.append(chosen)
         return self._trace_back(text, last)

@@ -5,12 +5,15 @@ patterns are searched in normalised sentences: lower case, words and version num
 "licence" spelled "license", and "version 2.0", "v2" and "2.0" all written as "2".
 """
 
-# A sentence that has none of these stems is not legal text.
+# Only sentences that have one of these stems are looked at.
 LEGAL_STEMS = (
     "licen", "copyright", "©", "rights", "permission", "warrant", "distribut", "domain", "commons", "cc by", "cc-by",
     "cc0", "gpl", "bsd", "apache", "under mit", "endorse", "advertising", "liable",
 )
 
+# A sentence that is not recognised still counts as legal text if it has one of these words.
+LEGAL_WORDS = "licens(e|es|ed|ing)|copyright(ed)?|warrant(y|ies)|redistribut(e|ion|ions)"
+
 # A line that opens with one of these starts a new sentence even if the line before it has no full stop.
 LINE_OPENERS = (
     "Copyright", "©", "All rights", "SPDX", "Licensed", "Licenced", "Released", "Distributed", "Permission",
@@ -43,7 +46,7 @@ _GNU_NAMES = {
 # Licences that one sentence can name.
 _NAMES = {
     "Apache-2.0": "apache (software )?(license )?2",
-    "MIT": "mit license|under (the )?mit",
+    "MIT": "mit license|(under|under the|license identifier) mit",
     "ISC": "isc license",
     "BSD-3-Clause": "bsd 3 clause|3 clause bsd|(new|modified) bsd license",
     "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd license",
@@ -63,7 +66,7 @@ SENTENCES = {
     "copyright": r"(copyright|©) (c |© )?[0-9]{4}",
     **_NAMES,
     **_GNU_NAMES,
-    "or-later": "(gpl|public license) .{0,90}(or later|any later version)",
+    "or-later": "([al]?gpl|public license) .{0,90}(or later|any later version)",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies",
     "isc-permission": "permission to use copy modify and (or )?distribute this software for any purpose with or without fee",

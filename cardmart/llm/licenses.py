@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.functions.labels import all_that_apply
 from cardmart.llm.columns import let, or_empty, with_fields
 from cardmart.llm.corpus import read_table
-from cardmart.llm.license_rules import DENIAL, LEGAL_STEMS, LINE_OPENERS, RULES, SENTENCES, USAGE_CLASSES
+from cardmart.llm.license_rules import DENIAL, LEGAL_STEMS, LEGAL_WORDS, LINE_OPENERS, RULES, SENTENCES, USAGE_CLASSES
 
 UNKNOWN = "unknown"
 
@@ -63,13 +64,13 @@ def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return with_fields(docs, let(_sentence_ids(or_empty(text_column)), verdict))
 
 
-def _is_legal(text: Column) -> Column:
+def _has_stem(text: Column) -> Column:
     stems = F.lit(list(LEGAL_STEMS))
     return let(F.lower(text), lambda lowered: F.exists(stems, lambda stem: F.contains(lowered, stem)))
 
 
 def _sentence_ids(text: Column) -> Column:
-    sentences = F.filter(F.split(F.when(_is_legal(text), text).otherwise(""), _SENTENCE_END), _is_legal)
+    sentences = F.filter(F.split(F.when(_has_stem(text), text).otherwise(""), _SENTENCE_END), _has_stem)
     return F.flatten(F.transform(sentences, lambda sentence: let(_normalise(sentence), _identify)))
 
 
@@ -81,9 +82,12 @@ def _normalise(sentence: Column) -> Column:
 
 
 def _identify(sentence: Column) -> Column:
-    known = F.array_compact(F.array(*(F.when(sentence.rlike(f" (?:{words}) "), name) for name, words in SENTENCES.items())))
-    ids = let(known, lambda found: F.when(F.size(found) > 0, found).otherwise(F.lit([UNKNOWN])))
-    return F.when(sentence.rlike(f" (?:{DENIAL}) "), F.lit(["denial"])).otherwise(ids)
+    def says(words: str) -> Column:
+        return sentence.rlike(f" (?:{words}) ")
+
+    known = all_that_apply({name: says(words) for name, words in SENTENCES.items()})
+    ids = let(known, lambda found: F.when((F.size(found) == 0) & says(LEGAL_WORDS), F.lit([UNKNOWN])).otherwise(found))
+    return F.when(says(DENIAL), F.lit(["denial"])).otherwise(ids)
 
 
 def _apply_rules(sentence_ids: Column) -> Column:

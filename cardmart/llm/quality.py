@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.llm.batches import batch_udf, struct_of
@@ -22,7 +23,7 @@ _TRAINING_CHUNK_BYTES = 1024
 _RIDGE = 0.02
 
 
-def is_held_out():
+def is_held_out() -> Column:
     """The fifth of the documents whose labels are never learned from."""
     return in_fold(0, 5)
 
@@ -80,7 +81,7 @@ def train_quality_classifier(
 
     The calibration is Platt scaling, at the labels' true proportions, of size differences that were measured with
     dictionaries built from the other texts. Its second input is the compression ratio: a text that repeats itself
-    shrinks alike under both dictionaries, so its difference says little.
+    shrinks alike under both dictionaries, so its difference says little. Repetition can only lower a score.
 
     Other and null labels are ignored. Without texts of both labels, every score is the smoothed share of good labels.
     """
@@ -102,8 +103,11 @@ def train_quality_classifier(
         measures.append(Dictionaries.build(*others, dictionary_bytes).measure(good[fold::_FOLDS] + bad[fold::_FOLDS]))
         is_good += [True] * len(good[fold::_FOLDS]) + [False] * len(bad[fold::_FOLDS])
     importance = np.where(is_good, odds / len(good), 1 / len(bad))
-    curve = _fit_logistic(np.concatenate(measures), np.array(is_good), importance / importance.mean())
-    return QualityClassifier(Dictionaries.build(good, bad, dictionary_bytes), *curve)
+    fit = partial(_fit_logistic, targets=np.array(is_good), importance=importance / importance.mean())
+    weights, intercept = fit(np.concatenate(measures))
+    if weights[1] < 0:
+        weights, intercept = fit(np.concatenate(measures) * [1, 0])
+    return QualityClassifier(Dictionaries.build(good, bad, dictionary_bytes), weights, intercept)
 
 
 def score_quality(

@@ -174,33 +174,32 @@ def term_disclosure(
     text_column: str = "text",
     detectors: Sequence[Detector] = DETECTORS,
     context_chars: int = 60,
-    min_support: int = 2,
+    min_support: int = 1,
 ) -> DataFrame:
     """Each lower-cased `term` that accompanies an entity, with its `disclosure` of the entity that it reveals most.
 
-    Probabilities are shares of all rows. A term accompanies an entity in a row if it stands within `context_chars`
-    of it. Any rare word would seem to give away an entity that it meets once, so a pair counts only if
-    `min_support` different texts have it.
+    A term accompanies an entity in a text if it stands within `context_chars` of it, and its own frequency is
+    counted over all rows. Copies of a text are no further evidence for its pairs. A word that occurs nowhere else,
+    as a rare surname does, gives away the entity beside it; a `min_support` above 1 asks for that many different texts.
     """
     texts = docs.select(or_empty(text_column).alias("text"))
     text = F.col("text")
-    total = texts.count()
 
-    # Each text lists a pair once. The pair of an entity and the empty term counts the entity's own rows.
-    pairs = F.flatten(F.transform(find_entities(text, detectors), lambda span: _pairs(text, span, detectors, context_chars)))
-    listed = texts.select(F.xxhash64(text).alias("digest"), F.inline(_distinct(pairs)))
-    counted = listed.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count_distinct("digest").alias("support"))
-    supported = spilled(counted.where(F.col("support") >= min_support))
+    # Each text lists a pair once. The pair of an entity and the empty term counts the entity's own texts.
+    pairs = F.transform(find_entities(text, detectors), lambda span: _pairs(text, span, detectors, context_chars))
+    listed = texts.select(F.xxhash64(text).alias("digest"), F.inline(_distinct(F.flatten(pairs))))
+    counted = listed.groupBy("entity", "term").agg(F.expr("count(*) AS rows"), F.expr("count(DISTINCT digest) AS both"))
+    supported = spilled(counted.where(F.col("both") >= min_support))
     entities = supported.where("term = ''").selectExpr("entity", "both AS with_entity")
     companions = supported.where("term != ''")
 
     mentions = _sieved(texts.select(F.explode(_terms(text)).alias("term")), companions)
-    frequencies = mentions.groupBy("term").agg(F.count("*").alias("with_term"))
+    frequencies = mentions.groupBy("term").agg(F.count("*").alias("term_rows"))
     joined = salted_join(companions, entities, heavy_keys(companions, "entity"), spread_by=["term"])
     joined = salted_join(joined, frequencies, heavy_keys(companions, "term"), spread_by=["entity"])
 
-    information = F.ln(F.lit(total) / F.col("with_entity"))
-    mutual_information = information + F.ln(F.col("both") / F.col("with_term"))
+    information = F.ln(F.lit(texts.count()) / F.col("with_entity"))
+    mutual_information = information + F.expr("ln(both / (both + term_rows - rows))")
     disclosure = F.when(information > 0, mutual_information / information).otherwise(0.0)
     return joined.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
 

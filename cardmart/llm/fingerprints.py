@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.columns import or_empty
+from cardmart.llm.columns import let, or_empty
 
 SAMPLES = 32
 
@@ -30,17 +30,15 @@ def weighted_fingerprints(
     Texts with the same words in any order get the same fingerprint, as do all that are null, empty or blank. Rows
     that are equal in keys and text give one row, and other columns are left out.
     """
-    carried = F.struct(*keys).alias("keys"), F.xxhash64(or_empty(text_column)).alias("digest")
-    words = F.regexp_extract_all(F.lower(or_empty(text_column)), F.lit(r"\S+"), 0)
-    bags = docs.select(*carried, F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("terms"))
-    # Equal terms are neighbours now, so a term's weight is the distance between the ends of two runs.
-    runs = bags.withColumn("ends", F.expr("filter(sequence(0, size(terms)), i -> NOT get(terms, i - 1) <=> get(terms, i))"))
-    weighted = runs.select("*", F.posexplode_outer(F.expr("slice(ends, 2, size(ends))")).alias("run", "end")).selectExpr(
-        "keys", "digest", "terms[end - 1] AS term", "ln(end - ends[run]) AS log_weight"
+    text = or_empty(text_column)
+    weighted = docs.select(F.struct(*keys).alias("keys"), F.xxhash64(text).alias("digest"), text.alias("text"))
+    weighted = weighted.select("keys", "digest", F.inline_outer(_weighted_terms(F.col("text"))))
+    ranks = {f"sample{index}": _rank(index) for index in range(samples)}
+    winners = weighted.groupBy("keys", "digest").agg(*(F.min(rank).alias(name) for name, rank in ranks.items()))
+    return winners.select(
+        *(F.col("keys")[key].alias(key) for key in keys if key != "fingerprint"),
+        F.format_string(f"%0{_HEX_DIGITS}x" * samples, *map(F.hash, ranks)).alias("fingerprint"),
     )
-    winners = weighted.groupBy("keys", "digest").agg(*(F.min(_rank(index)).alias(f"s{index}") for index in range(samples)))
-    digits = (F.format_string(f"%0{_HEX_DIGITS}x", F.hash(f"s{index}")) for index in range(samples))
-    return winners.select("keys.*", F.concat(*digits).alias("fingerprint"))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -50,6 +48,21 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left.isNotNull() & right.isNotNull(), F.size(agreed) / F.size(starts))
 
 
+def _weighted_terms(text: Column) -> Column:
+    """The hash of each distinct word as `term`, with its `log_weight`. Once sorted, equal words form runs."""
+
+    def runs(terms: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(terms))
+        bounds = F.filter(places, lambda at: ~F.get(terms, at - 1).eqNullSafe(F.get(terms, at)))
+        return let(bounds, lambda known: F.transform(F.slice(known, 2, F.size(known)), lambda end, n: run(terms, known[n], end)))
+
+    def run(terms: Column, start: Column, end: Column) -> Column:
+        return F.struct(terms[start].alias("term"), F.ln(end - start).alias("log_weight"))
+
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
+    return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
+
+
 def _rank(sample: int) -> Column:
     """Ioffe's `a` for a `term` and its `log_weight`; the least wins a sample.
 

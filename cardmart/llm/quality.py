@@ -19,9 +19,12 @@ KEEP_FROM = 0.3
 
 _LEVEL = 3
 _FOLDS = 4
-_TRAINING_CHUNK_BYTES = 1024
 _RIDGE = 0.02
 
+# Texts are compressed block by block. In one piece, a long text would soon be its own dictionary.
+_BLOCK_BYTES = 1024
+_MIN_TRAINING_BYTES = 8 * _BLOCK_BYTES
+
 
 def is_held_out() -> Column:
     """The fifth of the documents whose labels are never learned from."""
@@ -122,19 +125,22 @@ def score_quality(
     return scored.withColumn("predicted", (F.col("score") >= keep_from).cast("int"))
 
 
+def _blocks(text: bytes) -> list[bytes]:
+    return [text[start : start + _BLOCK_BYTES] for start in range(0, max(len(text), 1), _BLOCK_BYTES)]
+
+
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
-    step = _TRAINING_CHUNK_BYTES
-    chunks = [text[start : start + step] for text in texts for start in range(0, len(text), step)]
-    if sum(map(len, chunks)) <= size:
-        return b"".join(chunks)
-    return zstandard.train_dictionary(size, chunks, k=64, d=6, f=18, split_point=1.0, level=_LEVEL).as_bytes()
+    if sum(map(len, texts)) <= max(size, _MIN_TRAINING_BYTES):
+        return b"".join(texts)[:size]
+    blocks = [block for text in texts for block in _blocks(text)]
+    return zstandard.train_dictionary(size, blocks, k=64, d=6, f=18, split_point=1.0, level=_LEVEL).as_bytes()
 
 
 def _compressed_sizes(texts: Sequence[bytes], dictionary: bytes) -> np.ndarray:
     compressor = zstandard.ZstdCompressor(
         _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False, write_content_size=False
     )
-    return np.array([len(compressor.compress(text)) for text in texts], float)
+    return np.array([sum(len(compressor.compress(block)) for block in _blocks(text)) for text in texts], float)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

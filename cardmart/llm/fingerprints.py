@@ -18,6 +18,10 @@ SAMPLES = 32
 _HEX_DIGITS = 8
 _UNIFORM_BITS = 21
 
+# The winning rank is exponential with the text's total weight as its rate. It exceeds this many times its mean less
+# often than the digits of two different samples collide, so higher ranks need not be worked out.
+_HOPELESS = 23
+
 
 def weighted_fingerprints(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), text_column: str = "text", samples: int = SAMPLES
@@ -30,14 +34,17 @@ def weighted_fingerprints(
     Texts with the same words in any order get the same fingerprint, as do all that are null, empty or blank. Rows
     that are equal in keys and text give one row, and other columns are left out.
     """
-    text = or_empty(text_column)
-    weighted = docs.select(F.struct(*keys).alias("keys"), F.xxhash64(text).alias("digest"), text.alias("text"))
-    weighted = weighted.select("keys", "digest", F.inline_outer(_weighted_terms(F.col("text"))))
-    ranks = {f"sample{index}": _rank(index) for index in range(samples)}
-    winners = weighted.groupBy("keys", "digest").agg(*(F.min(rank).alias(name) for name, rank in ranks.items()))
+    texts = docs.select(F.struct(*keys).alias("keys"), or_empty(text_column).alias("text"))
+    terms = texts.withColumn("digest", F.xxhash64("text")).select("keys", "digest", F.inline_outer(_bag(F.col("text"))))
+    draws = terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
+    candidates = _promising(draws).select("keys", "digest", "sample", "rank")
+
+    names = [f"sample{index}" for index in range(samples)]
+    least = (F.expr(f"min(IF(sample = {index}, rank, NULL)) AS {name}") for index, name in enumerate(names))
+    winners = candidates.groupBy("keys", "digest").agg(*least)
     return winners.select(
         *(F.col("keys")[key].alias(key) for key in keys if key != "fingerprint"),
-        F.format_string(f"%0{_HEX_DIGITS}x" * samples, *map(F.hash, ranks)).alias("fingerprint"),
+        F.format_string(f"%0{_HEX_DIGITS}x" * samples, *map(F.hash, names)).alias("fingerprint"),
     )
 
 
@@ -48,32 +55,39 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left.isNotNull() & right.isNotNull(), F.size(agreed) / F.size(starts))
 
 
-def _weighted_terms(text: Column) -> Column:
-    """The hash of each distinct word as `term`, with its `log_weight`. Once sorted, equal words form runs."""
+def _bag(text: Column) -> Column:
+    """The hash of each distinct word as `term`, its `weight`, and the `total` weight. Sorted, equal words form runs."""
 
     def runs(terms: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(terms))
-        bounds = F.filter(places, lambda at: ~F.get(terms, at - 1).eqNullSafe(F.get(terms, at)))
-        return let(bounds, lambda known: F.transform(F.slice(known, 2, F.size(known)), lambda end, n: run(terms, known[n], end)))
+        def run(start: Column, end: Column) -> Column:
+            return F.struct(terms[start].alias("term"), (end - start).alias("weight"), F.size(terms).alias("total"))
 
-    def run(terms: Column, start: Column, end: Column) -> Column:
-        return F.struct(terms[start].alias("term"), F.ln(end - start).alias("log_weight"))
+        def between(bounds: Column) -> Column:
+            return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda end, index: run(bounds[index], end))
+
+        places = F.sequence(F.lit(0), F.size(terms))
+        return let(F.filter(places, lambda at: ~F.get(terms, at - 1).eqNullSafe(F.get(terms, at))), between)
 
     words = F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
     return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
 
 
-def _rank(sample: int) -> Column:
-    """Ioffe's `a` for a `term` and its `log_weight`; the least wins a sample.
+def _promising(draws: DataFrame) -> DataFrame:
+    """Add Ioffe's `a` as `rank`, of which the least wins a sample, and leave out the draws that are hopeless.
 
-    It depends on the weight only through the level, so equal ranks mean the same term at the same level.
+    A rank depends on the weight only through the level, so equal ranks mean the same term at the same level.
     """
 
     def uniform(stream: int, part: int) -> str:
-        bits = f"shiftrightunsigned(xxhash64(term, {2 * sample + stream}), {part * _UNIFORM_BITS})"
+        bits = f"shiftrightunsigned(xxhash64(term ^ (shiftleft(sample, 1) | {stream})), {part * _UNIFORM_BITS})"
         return f"((({bits} & {(1 << _UNIFORM_BITS) - 1}) + 0.5D) * {2.0**-_UNIFORM_BITS}D)"
 
-    r, c = (f"(-ln({uniform(stream, 0)} * {uniform(stream, 1)}))" for stream in (0, 1))
-    beta = uniform(0, 2)
-    level = f"floor(log_weight / {r} + {beta})"
-    return F.expr(f"{c} * exp(-{r} * ({level} - {beta} + 1))")
+    # Minus the logarithm of a product of two uniforms is a Gamma(2, 1) variate.
+    for_r, for_c = (f"({uniform(stream, 0)} * {uniform(stream, 1)})" for stream in (0, 1))
+    r, c, beta = f"-ln{for_r}", f"-ln{for_c}", uniform(0, 2)
+    level = f"IF(weight = 1, 0, floor(ln(weight) / {r} + {beta}))"
+    rank = f"{c} / exp({r} * ({level} - {beta} + 1))"
+
+    # The first test bounds the rank from below without a logarithm, and settles most draws.
+    may_win = f"(1 - {for_c}) * {for_r} * total < {_HOPELESS}D * weight AND rank * total < {_HOPELESS}"
+    return draws.withColumn("rank", F.expr(rank)).where(f"term IS NULL OR ({may_win})")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardmart.llm.columns import let, or_empty, replace_spans, unused_name, with_fields
 from cardmart.llm.corpus import read_table
+from cardmart.operators.sieve import MAX_CELLS, Sieve
 from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.sources.frames import broadcast_if_few
 from cardmart.sources.scratch import spilled
@@ -26,9 +27,6 @@ _TERM_CHAR = r"[\p{L}\p{N}\p{M}]"
 _TERM = f"{_TERM_CHAR}++"
 _SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
-# The sieve that spares most terms a shuffle has at most this many 64-bit cells.
-_SIEVE_CELLS = 1 << 19
-
 
 @dataclass(frozen=True)
 class Detector:
@@ -228,12 +226,8 @@ def _pairs(text: Column, span: Column, detectors: Sequence[Detector], reach: int
 
 
 def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose `term` may be among those `wanted`, by a two-bit Bloom filter of bounded size."""
-    cell = F.expr(f"shiftrightunsigned(xxhash64(term), 12) % {_SIEVE_CELLS}")
-    bits = F.expr("shiftleft(1L, int(xxhash64(term) & 63)) | shiftleft(1L, int(shiftright(xxhash64(term), 6) & 63))")
-    sieve = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(sieve), is_set, "left_semi")
+    """The rows whose `term` may be among those `wanted`."""
+    return Sieve.bloom(wanted, "term", min(MAX_CELLS, wanted.count() // 2 + 1)).caught(rows)
 
 
 def _find(text: Column, pattern: str, is_worthwhile: Column, kind_of: Callable[[Column], Column]) -> Column:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.llm.batches import batch_udf, bytes_of, strings_of
+from cardmart.llm.batches import batch_udf, bytes_of, strings_of, struct_of
 from cardmart.llm.corpus import read_table
 from cardmart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
@@ -30,22 +30,29 @@ _NEVER = float("-inf")
 
 def document_pieces(spark: SparkSession, location: str) -> DataFrame:
     """Per document, its piece ids, their number, and whether decoding them gives the text back."""
-    model = PieceModel.load()
     docs = read_table(spark, location, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.selectExpr("doc_id", "token_ids", "n_tokens", "decoded_text <=> text AS round_trip")
+    return encode_pieces(docs, PieceModel.load()).drop("text")
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
-    """Add `token_ids`, the same ids as SentencePiece itself gives, and their number `n_tokens`.
+    """Add `token_ids`, the same as SentencePiece itself gives, `n_tokens`, and `round_trip`: whether they decode to the text.
 
     A null text has null ids and an empty one none; both count 0. A character outside the vocabulary becomes its
     UTF-8 bytes if the model has byte pieces, and otherwise the unknown id. Between equal scores the longer last
     piece wins. Equal texts get equal ids.
     """
-    encoding = batch_udf(Encoder(model).encode, "array<int>")
-    encoded = docs.withColumn("token_ids", encoding(F.col(text_column).cast("string")))
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"))
+    encoder, decoder = Encoder(model), Decoder(model)
+
+    def encode_and_verify(texts: pa.Array) -> pa.StructArray:
+        ids = encoder.encode(texts)
+        return struct_of(
+            token_ids=ids,
+            n_tokens=pc.list_value_length(ids).fill_null(0).cast(pa.int64()),
+            round_trip=pc.equal(decoder.decode(ids), texts).fill_null(True),
+        )
+
+    encoding = batch_udf(encode_and_verify, "token_ids array<int>, n_tokens bigint, round_trip boolean")
+    return with_fields(docs, encoding(F.col(text_column).cast("string")))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids_column: str = "token_ids") -> DataFrame:

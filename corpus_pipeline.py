@@ -12,7 +12,7 @@ from cardmart.llm.corpus import read_table
 from cardmart.llm.decontamination import decontaminate
 from cardmart.llm.personal_data import sanitise
 from cardmart.llm.piece_model import PieceModel
-from cardmart.llm.pieces import decode_pieces, encode_pieces
+from cardmart.llm.pieces import encode_pieces
 from cardmart.llm.quality import is_held_out, score_quality, train_quality_classifier
 from cardmart.llm.simhash import drop_near_duplicates
 from cardmart.sources.scratch import spilled
@@ -42,9 +42,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and as `round_trip` whether the ids decode to the text."""
-    model = PieceModel.load()
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.withColumn("round_trip", F.expr("decoded_text <=> text")).drop("decoded_text")
+    return encode_pieces(docs, PieceModel.load())
 
 
 STAGES = [

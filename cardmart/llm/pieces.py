@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.llm.batches import batch_udf, bytes_of, strings_of, struct_of
+from cardmart.llm.columns import with_fields
 from cardmart.llm.corpus import read_table
 from cardmart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 

@@ -108,7 +108,8 @@ def _mask(pieces: Column) -> Column:
         start = done["length"] + F.length(piece["header"])
         end = start + F.length(piece["body"])
         longer = F.array_append(done["mask"], F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("length"), F.when(piece["is_own"], longer).otherwise(done["mask"]).alias("mask"))
+        mask = F.when(piece["is_own"], longer).otherwise(done["mask"])
+        return F.struct((end + 1).alias("length"), mask.alias("mask"))
 
     nothing = F.array().cast("array<struct<start: int, end: int>>")
     return F.aggregate(pieces, F.struct(F.lit(0).alias("length"), nothing.alias("mask")), advance)["mask"]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.llm import gru
@@ -95,9 +95,9 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, text_col
     pooling = batch_udf(identifier.pool, "probabilities map<string, double>, byte_shares map<string, double>")
     is_decidable = text.rlike(r"\p{L}") & F.lit(list(identifier.languages) != [UNDETERMINED])
 
-    def decide(pooled):
-        chances = F.map_values(pooled["probabilities"])
-        best = F.get(F.map_keys(pooled["probabilities"]), (F.array_position(chances, F.array_max(chances)) - 1).cast("int"))
+    def decide(pooled: Column) -> Column:
+        languages, chances = F.map_keys(pooled["probabilities"]), F.map_values(pooled["probabilities"])
+        best = F.element_at(languages, F.array_position(chances, F.array_max(chances)).cast("int"))
         return F.struct(
             F.when(is_decidable, best).otherwise(UNDETERMINED).alias("lang_pred"),
             F.when(is_decidable, F.array_max(chances)).otherwise(0.0).alias("score"),

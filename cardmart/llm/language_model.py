@@ -134,7 +134,7 @@ def train_language_model(
     classes = vocabulary.groupBy("class").agg(F.sum("count").alias("tokens"), F.count("*").alias("types")).collect()
     total = sum(row.tokens for row in classes)
 
-    is_common = (F.col("count") > max(1, total // max_common_tokens)) & (F.octet_length("token") <= _MAX_COMMON_WORD_BYTES)
+    is_common = f"count > {max(1, total // max_common_tokens)} AND octet_length(token) <= {_MAX_COMMON_WORD_BYTES}"
     common = vocabulary.where(is_common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     own = common[:own_symbols]
     masses = np.concatenate([np.ones(CLASSES, np.int64), own["count"].to_numpy() + 1])
@@ -143,7 +143,8 @@ def train_language_model(
     np.subtract.at(masses, own["class"].to_numpy(), own["count"].to_numpy() + 1)
     lexicon = Lexicon(common["token"].combine_chunks().cast(pa.string()), common["count"].to_numpy(), len(own), masses)
 
-    sequences = spilled(texts.select(batch_udf(lexicon.encode, "array<int>", _TEXT_BYTES_PER_SLICE)("text").alias("symbols")))
+    encoding = batch_udf(lexicon.encode, "array<int>", _TEXT_BYTES_PER_SLICE)
+    sequences = spilled(texts.select(encoding(F.col("text")).alias("symbols")))
     hmm = HiddenMarkovModel.initial(masses, states)
     for _ in range(passes):
         hmm = reestimate(hmm, sequences)
@@ -192,7 +193,7 @@ def score_texts(
 
     rare = rows.select("row", F.explode("rare").alias("token"))
     known = salted_join(rare, model.vocabulary, heavy_keys(rare, "token"), spread_by=["row"])
-    sums = known.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_score"))
+    sums = known.groupBy("row").agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS rare_score"))
     narrow = rows.withColumn("n_common", F.col("n_tokens") - F.size("rare")).drop("rare")
 
     counts_score = F.col("common_score") + F.zeroifnull("rare_score")
@@ -213,8 +214,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         tokens = map(Tokens.of, slices([batch["text"]], _TEXT_BYTES_PER_SLICE))
         counts = pa.concat_tables(pa.table({"token": part.distinct, "n": np.bincount(part.indices)}) for part in tokens)
         summed = counts.group_by("token", use_threads=False).aggregate([("n", "sum")])
-        for part in summed.to_batches():
-            yield pa.record_batch({"token": part["token"], "class": word_classes(part["token"]), "count": part["n_sum"]})
+        words, totals = (summed[name].combine_chunks() for name in ("token", "n_sum"))
+        yield pa.record_batch({"token": words, "class": word_classes(words), "count": totals})
 
 
 def _score_locally(hmm: HiddenMarkovModel, lexicon: Lexicon, texts: pa.Array) -> pa.StructArray:

@@ -69,7 +69,7 @@ SENTENCES = {
     "or-later": "([al]?gpl|public license) .{0,90}(or later|any later version)",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies",
-    "isc-permission": "permission to use copy modify and (or )?distribute this software for any purpose with or without fee",
+    "isc-permission": "use copy modify and (or )?distribute this software for any purpose with or without fee",
     "bsd-permission": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
@@ -77,7 +77,7 @@ SENTENCES = {
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "public-domain": "(released|dedicated|placed) (in|into|to) the public domain",
     "all-rights-reserved": "all rights reserved",
-    "no-warranty": "provided (by .{1,80} )?as is|without any warranty|on an as is basis|in no event shall .{1,80} be liable",
+    "no-warranty": "provided (by .{1,80} )?as is|without any warranty|as is basis|in no event shall .{1,80} be liable",
     "see-license": "except in compliance with the license|(obtain|received) a copy of the|see the .{0,40}license for",
 }
 

@@ -161,8 +161,8 @@ def find_entities(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Co
     """The `kind`, `start`, `end` and `value` of each entity in a non-null text, by detector and then by start."""
 
     def spans_of(detector: Detector) -> Column:
-        kind = detector.kind
-        return _find(text, detector.pattern, detector.may_occur(text), lambda value: F.when(detector.is_valid(value), kind))
+        kind, is_valid = detector.kind, detector.is_valid
+        return _find(text, detector.pattern, detector.may_occur(text), lambda value: F.when(is_valid(value), kind))
 
     return F.concat(*map(spans_of, detectors))
 
@@ -208,13 +208,18 @@ def _terms(text: Column) -> Column:
 
 def _distinct(structs: Column) -> Column:
     """By sorting, since `array_distinct` compares every two structs."""
-    return let(F.sort_array(structs), lambda ordered: F.filter(ordered, lambda x, i: ~x.eqNullSafe(F.get(ordered, i - 1))))
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda struct, at: ~struct.eqNullSafe(F.get(ordered, at - 1)))
+
+    return let(F.sort_array(structs), firsts)
 
 
 def _pairs(text: Column, span: Column, detectors: Sequence[Detector], reach: int) -> Column:
     """An entity with each whole term within `reach` of it, and with the empty term."""
     identity = F.coalesce(*(F.when(span["kind"] == d.kind, d.identity(span["value"])) for d in detectors))
-    before = F.lpad(F.substring(text, F.greatest(span["start"] - reach, F.lit(1)), F.least(span["start"], F.lit(reach + 1))), reach + 1, " ")
+    first = F.greatest(span["start"] - reach, F.lit(1))
+    before = F.lpad(F.substring(text, first, span["start"] - first + 1), reach + 1, " ")
     after = F.rpad(F.substring(text, span["end"] + 1, reach + 1), reach + 1, " ")
     # One more character is taken on each side, and a term that touches it may be cut short.
     context = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{_TERM}|{_TERM}\z", "")

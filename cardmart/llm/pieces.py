@@ -36,7 +36,7 @@ def document_pieces(spark: SparkSession, location: str) -> DataFrame:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
-    """Add `token_ids`, the same as SentencePiece itself gives, `n_tokens`, and `round_trip`: whether they decode to the text.
+    """Add the `token_ids` that SentencePiece gives, `n_tokens`, and whether they decode to the text as `round_trip`.
 
     A null text has null ids and an empty one none; both count 0. A character outside the vocabulary becomes its
     UTF-8 bytes if the model has byte pieces, and otherwise the unknown id. Between equal scores the longer last
@@ -135,9 +135,10 @@ class Segmenter:
                 if score > top and (not may_follow or may_follow(last[start], piece)):
                     top, chosen = score, piece
                     if may_follow:
-                        break
+                        break  # Merging admits only one piece per position.
                 match = output[match]
-            if chosen < 0 or not (may_follow or char in self.ids or top >= best[-1] + self.unknown_score):
+            is_unknown = chosen < 0 if may_follow else char not in self.ids
+            if is_unknown and best[-1] + self.unknown_score > top:
                 top, chosen = best[-1] + self.unknown_score, -1
             best.append(top)
             last.append(chosen)
@@ -186,6 +187,7 @@ class MergeOrder:
 
     def _stages(self, piece: int) -> list[tuple[str, str, float]]:
         """The first part, the last part and the next merge's score while a piece forms; empty if it never does."""
+        # No piece has the space mark itself, so that stands for "no piece": it merges with nothing.
         parts, stages = list(self.pieces[piece]) if piece >= 0 else [SPACE_MARK], []
         while len(parts) > 1:
             scores = [self.scores.get(left + right, _NEVER) for left, right in pairwise(parts)]

@@ -71,5 +71,6 @@ def _unpacked(result: DataFrame, docs: DataFrame, text_column: str = "text") ->
     """The columns of `docs` again, with the text taken from `text_column`."""
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col(text_column)}
     if "n_chars" in columns:
-        columns["n_chars"] = F.when(F.col(text_column) != F.col("text"), F.length(text_column)).otherwise(columns["n_chars"])
+        is_edited = F.col(text_column) != F.col("text")
+        columns["n_chars"] = F.when(is_edited, F.length(text_column)).otherwise(columns["n_chars"])
     return result.select(*(column.alias(name) for name, column in columns.items()))

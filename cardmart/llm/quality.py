@@ -54,7 +54,7 @@ class Dictionaries:
         """Per text, the normalised size difference (above 0: closer to good text) and the compression ratio."""
         good, bad = (_compressed_sizes(texts, content) for content in (self.good, self.bad))
         raw = np.array([len(text) for text in texts], float)
-        return np.column_stack([(bad - good) / (bad + good), good / np.maximum(raw, good)])
+        return np.column_stack([(bad - good) / (bad + good), np.minimum(good, raw) / np.maximum(raw, 1)])
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,9 @@ class QualityClassifier:
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         measures = self.dictionaries.measure(texts.cast(pa.binary()).to_pylist())
-        return struct_of(score=_logistic(measures @ self.weights + self.intercept), size_difference=measures[:, 0])
+        differences, ratios = measures.T
+        scores = np.where(ratios > 0, _logistic(measures @ self.weights + self.intercept), 0.0)
+        return struct_of(score=scores, size_difference=differences)
 
 
 def train_quality_classifier(
@@ -86,7 +88,7 @@ def train_quality_classifier(
     dictionaries built from the other texts. Its second input is the compression ratio: a text that repeats itself
     shrinks alike under both dictionaries, so its difference says little. Repetition can only lower a score.
 
-    Other and null labels are ignored. Without texts of both labels, every score is the smoothed share of good labels.
+    Other and null labels are ignored. Without texts of both labels, texts score the smoothed share of good labels.
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     texts, totals = labelled_sample(
@@ -118,7 +120,7 @@ def score_quality(
 ) -> DataFrame:
     """Add `score` (the chance of being good), `size_difference` and `predicted` (1 from a score of `keep_from`).
 
-    A null or empty text has a size difference of 0 and is scored like any other. Equal texts get equal scores.
+    A null or empty text has a score and a size difference of 0. Equal texts get equal scores.
     """
     scoring = batch_udf(classifier.score, "score double, size_difference double")
     scored = with_fields(docs, scoring(or_empty(text_column)))

@@ -1,10 +1,11 @@
 """Forecasting cash demand."""
 
+import math
 from collections.abc import Mapping
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.domain import WITHDRAWAL
@@ -15,18 +16,26 @@ from cardmart.schema import TOTAL
 from cardmart.sources.frames import empty_frame
 from cardmart.sources.scratch import pinned
 
-LEARNING_DAYS = 28
+# Every earlier day counts. One that is this many days old counts half as much as the newest.
+HALF_WEIGHT_AGE = 28
 
 
-def weekday_weight(totals: Mapping[date, float], day: date) -> float:
-    """The part of the learning period's whole demand that an average day like `day` had."""
-    whole = sum(totals.values())
-    alike = [amount for past, amount in totals.items() if past.weekday() == day.weekday()]
-    return fmean(alike or totals.values()) / whole if whole else 0.0
+def age_weight(age: int | Column) -> int | Column:
+    """The weight of a day that lies `age` days back. It is whole, so sums stay exact."""
+    weight = 100 * HALF_WEIGHT_AGE / (HALF_WEIGHT_AGE + age)
+    return F.ceil(weight).cast("int") if isinstance(weight, Column) else math.ceil(weight)
+
+
+def weekday_share(totals: Mapping[date, float], day: date, today: date) -> float:
+    """The part of the whole weighted demand before `today` that an average day like `day` had."""
+    weights = {past: age_weight((today - past).days) for past in totals}
+    whole = sum(totals[past] * weights[past] for past in totals)
+    alike = [past for past in totals if past.weekday() == day.weekday()] or list(totals)
+    return fmean(map(totals.get, alike), list(map(weights.get, alike))) / whole if whole else 0.0
 
 
 def cash_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
-    """Forecast each city's daily withdrawals for the latest week from the four weeks before, beside the actuals.
+    """Forecast each city's daily withdrawals for the latest week from all the days before it, beside the actuals.
 
     A city's single days are noisy, so it contributes only its level. The weekly rhythm is learned from all cities.
     """
@@ -42,16 +51,16 @@ def cash_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     demand = pinned(model.with_terminal(terminals).groupBy("terminal_city", "trans_day").agg(total().alias("amt")))
 
     day = F.col("trans_day")
-    learning_start = max(model.day_range[0], test_start - timedelta(LEARNING_DAYS))
-    learning = (day >= learning_start) & (day < test_start)
-    totals = {learning_start + timedelta(n): 0.0 for n in range((test_start - learning_start).days)}
+    learning = day < test_start
+    totals = {test_start - timedelta(age): 0.0 for age in range(1, (test_start - model.day_range[0]).days + 1)}
     totals |= {past: float(amount) for past, amount in demand.where(learning).groupBy(day).agg(total()).collect()}
+    level = F.sum(F.when(learning, F.col("amt") * age_weight(F.datediff(F.lit(test_start), day))))
 
     week = [
         F.struct(
             F.lit(test_day).alias("trans_day"),
             total(where=day == test_day).alias("actual"),
-            F.greatest(total(where=learning) * weekday_weight(totals, test_day), F.lit(0.0)).alias("forecast"),
+            F.greatest(level * weekday_share(totals, test_day, test_start), F.lit(0.0)).alias("forecast"),
         )
         for test_day in (test_start + timedelta(n) for n in range(TEST_DAYS))
     ]

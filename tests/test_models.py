@@ -7,12 +7,14 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from cardmart.domain import DECLINE, SUCCESS
+from cardmart.domain import DECLINE, SUCCESS, WITHDRAWAL
 from cardmart.plans.models.behaviour import SEGMENT_FEATURES, card_anomaly_scores, card_segments
 from cardmart.plans.models.forecast import cash_demand_forecast
 from cardmart.plans.models.scoring import decline_model, fraud_score_model
 from cardmart.plans.models.sql import CARD_FEATURES, CASH_DEMAND, LATEST_WEEK_OUTCOMES
 from tests.awkward_bank import LAST_DAY, awkward_tables
+from tests.small_bank import bank as small_bank
+from tests.small_bank import fact
 from tests.support import area_under_curve, assert_matches_sql, at, records, run_sql, values, write_tables
 
 TEST_START = LAST_DAY - timedelta(6)
@@ -98,6 +100,14 @@ def test_the_forecast_ignores_the_amounts_of_the_week(spark, awkward_bank, tmp_p
     assert forecasts[0] and forecasts[0] == forecasts[1]
 
 
+def test_withdrawals_sixty_days_back_still_count(spark, tmp_path):
+    old = fact("old", "20", terminal=2, kind=WITHDRAWAL) | {"trans_date": at("2025-01-19")}
+    recent = [fact(str(number), str(number), kind=WITHDRAWAL) for number in range(10, 21)]
+    forecast = cash_demand_forecast(spark, write_tables(tmp_path, **small_bank(old, *recent)))
+    weeks = dict(values(forecast.groupBy("terminal_city").sum("forecast"), "*"))
+    assert 0 < weeks["B"] < weeks["A"] / 4
+
+
 def test_anomaly_scores_find_confirmed_fraud_without_labels(spark, large):
     verdicts = spark.read.parquet(f"{large}/fraud_labels.parquet").where("is_fraud IN (0, 1)")
     scored = card_anomaly_scores(spark, large).join(verdicts, "trans_id").collect()

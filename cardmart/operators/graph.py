@@ -46,9 +46,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `node` that reaches one of the `sources` nodes: its `distance`, and the least `source` that near.
 
-    Every step lets each vertex offer its best label to its neighbours, until none improves. So that a long chain
-    does not take a step per link, shortcuts of doubling length are laid along chains as the search goes on. A
-    shortcut is a real path, so it changes no result.
+    A wave of labels spreads to the neighbours for a few steps, and then starts again from those that it has just
+    improved, until there are none. So that a long chain does not take a step per link, shortcuts of doubling length
+    are laid along chains as the search goes on. A shortcut is a real path, so it changes no result.
     """
     sources = pinned(sources.selectExpr(f"{_vertex('node')} AS origin", "node AS source").distinct())
     links = _links(memberships).union(sources.selectExpr("origin", "origin", "0"))
@@ -58,14 +58,15 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     # A vertex keeps its label through a loop of length 0. Ties go to the earliest step, so the step recorded in a
     # label is that of its last improvement.
-    labels = sources.selectExpr("origin", "struct(0L AS length, source, 0 AS step) AS label")
+    labels = wave = sources.selectExpr("origin", "struct(0L AS length, source, 0 AS step) AS label")
     for step in count(1):
         found_in = f"IF(length = 0, label.step, {step})"
         offer = F.expr(f"min(struct(label.length + length AS length, label.source, {found_in} AS step)) AS label")
-        labels = join_summary(arcs, labels, "origin").groupBy(F.col("target").alias("origin")).agg(offer)
+        wave = join_summary(arcs, wave, "origin").groupBy(F.col("target").alias("origin")).agg(offer)
         if step % STEPS_PER_CHECKPOINT == 0:
-            labels = spilled(labels)
-            if labels.where(f"label.step = {step}").isEmpty():
+            labels = spilled(labels.union(wave).groupBy("origin").agg(F.min("label").alias("label")))
+            wave = labels.where(f"label.step = {step}")
+            if wave.isEmpty():
                 break
             arcs = union_all([arcs, *islice(shortcuts, DOUBLINGS_PER_CHECKPOINT)])
     reached = labels.where("NOT origin.is_group")
@@ -91,13 +92,15 @@ def _chain_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
     """Arcs that skip 2, 4, 8, … links through vertices with just two neighbours; up to two per vertex each time."""
     passages = arcs.groupBy("origin").count().where("count = 2").drop("count")
     walks = join_summary(arcs, passages, "origin").selectExpr("*", "target AS second", "origin AS penultimate")
-    while True:
+    # A longer walk has gone round a cycle.
+    longest = 2 * passages.count()
+    while not walks.isEmpty():
         onward = F.expr("head.target = tail.origin AND head.penultimate != tail.second")
         doubled = walks.alias("head").join(walks.alias("tail"), onward)
         walks = spilled(
             doubled.selectExpr(
                 "head.origin", "tail.target", "head.length + tail.length AS length", "head.second", "tail.penultimate"
-            )
+            ).where(F.col("length") <= longest)
         )
         yield walks.select("origin", "target", "length")
 

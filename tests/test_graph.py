@@ -1,8 +1,9 @@
 import random
+from itertools import islice
 
 import pytest
 
-from cardmart.operators.graph import connected_components, nearest_sources, spread_scores
+from cardmart.operators.graph import _chain_shortcuts, connected_components, nearest_sources, spread_scores
 from cardmart.sources.frames import literal_frame
 from tests.support import values
 
@@ -13,6 +14,11 @@ def chain(nodes: list[int]) -> list[tuple[int, int]]:
     return [(node, place + side) for place, node in enumerate(nodes) for side in (0, 1)]
 
 
+def ladder(levels: int) -> list[tuple[int, int]]:
+    """Two nodes per level, each next to both nodes of the levels around it, so that there is no plain chain."""
+    return [(2 * level + place, level) for level in range(levels) for place in range(4)]
+
+
 def tangle(seed: int) -> list[tuple[int, int]]:
     rng = random.Random(seed)
     return [(rng.randrange(150), rng.randrange(130)) for _ in range(230)]
@@ -48,6 +54,7 @@ def test_a_long_chain_and_a_huge_group_are_one_component(spark):
         (tangle(5), []),
         (chain(random.Random(0).sample(range(1, 600), 599) + [0]), [0, 30]),
         (chain([*range(40), 0]) + [(0, 41), (99, 17)], [3]),
+        (ladder(20) + [(100 + node % 3, -group) for group in (1, 2, 3) for node in (group, group + 1)], [0]),
     ],
 )
 def test_nearest_sources_equal_a_search_from_every_source(spark, memberships, sources):
@@ -60,6 +67,12 @@ def test_nearest_sources_equal_a_search_from_every_source(spark, memberships, so
     assert values(found, "node", "distance", "source") == [(node, *best[node]) for node in sorted(best)]
 
 
+def test_shortcuts_stop_doubling_on_a_cycle(spark):
+    triangle = [(a, b, 2) for a in range(3) for b in range(3) if a != b]
+    shortcuts = _chain_shortcuts(literal_frame(spark, triangle, {"origin": "int", "target": "int", "length": "bigint"}))
+    assert [arcs.count() for arcs in islice(shortcuts, 5)] == [6, 0]
+
+
 def test_scores_split_by_weight_and_keep_their_sum(spark):
     arcs = [("a", "b", 1), ("a", "c", 2), ("a", "c", 1), ("b", "a", 1), ("c", "a", 3), ("d", "d", 1)]
     start = literal_frame(spark, [("a", 1.0)], {"node": "string", "score": "double"})

@@ -1,17 +1,20 @@
 """All-or-nothing changes to a set of plain Parquet tables.
 
 Every write goes to a new folder, `<root>/<table>/write=<id>`. A commit then publishes one small JSON file in
-`<root>/_commits` that lists the folders each table consists of. Readers follow the latest commit, so a job that
-stops halfway is never seen, and a retry needs no clean-up. Nothing is deleted or overwritten. A store has one
-writer at a time; the commit of a second one fails.
+`<root>/_commits` that lists the folders each table consists of; of a folder that was partly replaced, it lists the
+remaining files. Readers follow the latest commit, so a job that stops halfway is never seen, and a retry needs no
+clean-up. Nothing is overwritten. A store has one writer at a time; the commit of a second one fails.
 """
 
 import json
-from collections.abc import Callable, Collection, Iterator
+import re
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
+from itertools import chain
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -27,6 +30,12 @@ COMMITS = "_commits"
 COMPRESSION = "zstd"
 CONCURRENT_WRITES = 8
 
+# The column that names the file a row was read from.
+SOURCE_FILE = "_file"
+
+# The write folders that this process made. Nothing outside them is ever deleted.
+_written_here: set[str] = set()
+
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Select a table's declared columns and types, deriving the partition columns that `rows` lack."""
@@ -76,7 +85,31 @@ class Snapshot:
 
     def paths(self, name: str) -> list[str]:
         """The absolute locations of a table's data."""
-        return [folder if _is_attached(folder) else f"{self.root}/{name}/{folder}" for folder in self.folders_of(name)]
+        return [self.path_of(name, folder) for folder in self.folders_of(name)]
+
+    def path_of(self, name: str, folder: str) -> str:
+        return folder if _is_attached(folder) else f"{self.root}/{name}/{folder}"
+
+    def files(self, name: str) -> dict[str, int]:
+        """The size of each of a table's files, which are named the way its folders are."""
+        return {file: size for folder in self.folders_of(name) for file, size in self.files_in(name, folder).items()}
+
+    def files_at(self, name: str, locations: Iterable[str]) -> list[str]:
+        """Values of `SOURCE_FILE` as names of `files`."""
+        root = Folder(self.spark, self.root).uri()
+        owners = {_bare(f if _is_attached(f) else f"{root}/{name}/{f}"): f for f in self.folders_of(name)}
+
+        def name_of(path: str) -> str:
+            parent, _, last = path.rpartition("/")
+            return owners[path] if path in owners or not parent else f"{name_of(parent)}/{last}"
+
+        return sorted({name_of(_bare(unquote(location))) for location in locations})
+
+    def days(self, table: Table) -> list[date] | None:
+        """Dates among which are a daily table's first and last, from the commit alone; None if it cannot tell."""
+        adopted = self.notes.get("adopted_days", {}).get(table.name) if self.attached_folders(table.name) else []
+        own = [_first_value(folder) for folder in self.folders_of(table.name) if not _is_attached(folder)]
+        return None if adopted is None else sorted(map(date.fromisoformat, {*adopted, *own}))
 
     def unused_paths(self) -> list[str]:
         """The write folders that this commit needs nothing of: replaced data and failed attempts.
@@ -88,17 +121,29 @@ class Snapshot:
         written = ((name, folder) for name in self.folders for folder in root.names(name))
         return [f"{self.root}/{name}/{folder}" for name, folder in written if (name, folder) not in used]
 
-    def read(self, table: Table, skip: Collection[str] = ()) -> DataFrame:
+    def read(self, table: Table, skip: Collection[str] = (), with_file: bool = False) -> DataFrame:
         """A table with its partition columns, less the folders in `skip`; empty if it was never written."""
+        return self.read_parts(table, [f for f in self.folders_of(table.name) if f not in skip], with_file)
+
+    def read_parts(self, table: Table, folders: Collection[str], with_file: bool = False) -> DataFrame:
+        """Some of a table's folders or files, if asked with the `SOURCE_FILE` of each row."""
         base = f"{self.root}/{table.name}"
-        folders = [folder for folder in self.folders_of(table.name) if folder not in skip]
         parts = []
         if attached := [folder for folder in folders if _is_attached(folder)]:
             parts.append(read_parquet(self.spark, table, *attached))
         if own := [f"{base}/{folder}" for folder in folders if not _is_attached(folder)]:
             reader = self.spark.read.schema(ddl({**table.stored_columns, "write": "string"})).option("basePath", base)
             parts.append(reader.parquet(*own).drop("write"))
-        return union_all(parts) if parts else empty_frame(self.spark, table.stored_columns)
+        if not parts:
+            return empty_frame(self.spark, table.stored_columns | ({SOURCE_FILE: "string"} if with_file else {}))
+        if with_file:
+            parts = [part.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}") for part in parts]
+        return union_all(parts)
+
+    def files_in(self, name: str, folder: str) -> dict[str, int]:
+        """The `files` in one of a table's folders."""
+        sizes = Folder(self.spark, self.path_of(name, folder)).files()
+        return {folder + suffix: size for suffix, size in sizes.items()}
 
 
 @dataclass
@@ -145,6 +190,25 @@ class Transaction(Snapshot):
         """Replace the partitions of the given batches, including those for which `rows` hold nothing."""
         self._replace_partitions(table, rows, lambda value: datetime.fromisoformat(value) in batches)
 
+    def replace_files(self, table: Table, files: Collection[str], rows: DataFrame, arranged: bool = False) -> None:
+        """Put `rows` in place of some of a table's `files`, and leave the others where they are.
+
+        Rows that are `arranged` are written by the tasks that hold them, without another shuffle.
+        """
+        replaced = set(files)
+        affected = {file.rsplit("/", depth)[0] for file in files for depth in range(file.count("/") + 1)}
+
+        def remaining(folder: str) -> list[str]:
+            return sorted(self.files_in(table.name, folder).keys() - replaced) if folder in affected else [folder]
+
+        self._change(table, rows, lambda old, new: [*chain.from_iterable(map(remaining, old)), *new], arranged)
+
+    def forget_batches(self, table: Table, up_to: datetime) -> None:
+        """Take the partitions of old batches out of a table."""
+        recent = [part for part in self.folders_of(table.name) if datetime.fromisoformat(_first_value(part)) > up_to]
+        self.pending.pop(table.name, None)
+        self.folders[table.name] = recent
+
     def wait(self) -> None:
         """Block until every write so far is on storage, and raise if one failed."""
         for name in list(self.pending):
@@ -152,7 +216,7 @@ class Transaction(Snapshot):
 
     def _replace_partitions(self, table: Table, rows: DataFrame, replaces: Callable[[str], bool]) -> None:
         def outside(folders: list[str]) -> list[str]:
-            return [folder for folder in folders if not replaces(unquote(folder.rpartition("=")[2]))]
+            return [folder for folder in folders if not replaces(_first_value(folder))]
 
         def swap(old: list[str], new: list[str]) -> list[str]:
             if outside(new):
@@ -161,18 +225,19 @@ class Transaction(Snapshot):
 
         self._change(table, rows, swap)
 
-    def _change(self, table: Table, rows: DataFrame, combine: Callable[[list[str], list[str]], list[str]]) -> None:
+    def _change(self, table: Table, rows: DataFrame, combine: Callable[..., list[str]], arranged: bool = False) -> None:
         self.create(table)
         old = self.folders_of(table.name)
-        write = inheritable_thread_target(self.spark)(lambda: combine(old, self._write(table, rows)))
+        write = inheritable_thread_target(self.spark)(lambda: combine(old, self._write(table, rows, arranged)))
         self.pending[table.name] = self.pool.submit(write)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, arranged: bool) -> list[str]:
         """Write to a new folder and return it, or its top-level partitions if the table has any."""
         folder = f"write={uuid4().hex[:16]}"
         path = f"{self.root}/{table.name}/{folder}"
+        _written_here.add(path)
         rows = conform(rows, table)
-        if any(partition.many_values for partition in table.partitions):
+        if not arranged and any(partition.many_values for partition in table.partitions):
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *table.partition_names)
         rows.write.partitionBy(*table.partition_names).parquet(path, compression=COMPRESSION)
@@ -188,7 +253,7 @@ class TableStore:
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._commits().names())
+        return self._commits().has(_commit_name(1))
 
     def snapshot(self) -> Snapshot:
         """The latest committed state; version 0 if there is none."""
@@ -205,17 +270,53 @@ class TableStore:
             yield changes
             changes.wait()
         text = json.dumps({"folders": changes.folders, "schemas": changes.schemas, "notes": changes.notes}, indent=1)
-        self._commits().publish_text(f"{changes.version + 1:010d}.json", text)
+        self._commits().publish_text(_commit_name(changes.version + 1), text)
+
+    def free_superseded(self) -> None:
+        """Delete what this process wrote here and the latest commit no longer needs.
+
+        No job may be writing, and no reader may hold an older snapshot. Folders that the note `published` lists stay.
+        What earlier runs left is for the storage's own retention tools; see `Snapshot.unused_paths`.
+        """
+        tables = self.snapshot()
+        for name in tables.table_names():
+            published = (folder for view in tables.notes.get("published", {}).values() for folder in view.get(name, ()))
+            needed = tuple(f"{folder}/" for folder in (*tables.folders_of(name), *published))
+            base = Folder(self.spark, f"{self.root}/{name}")
+            for write in (write for write in base.names() if f"{self.root}/{name}/{write}" in _written_here):
+                files = list(tables.files_in(name, write))
+                unused = [file for file in files if not f"{file}/".startswith(needed)]
+                for part in [write] if unused == files else unused:
+                    base.remove(part)
 
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.root}/{COMMITS}")
 
     def _latest_commit(self) -> dict[str, Any]:
-        commits = self._commits()
-        names = commits.names()
-        if not names:
-            return {}
-        return {"version": int(names[-1].removesuffix(".json")), **json.loads(commits.read_text(names[-1]))}
+        """Commits are numbered without gaps, so a few probes find the last one however many there are."""
+        commits, beyond = self._commits(), 1
+        while commits.has(_commit_name(beyond)):
+            beyond *= 2
+        version = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not commits.has(_commit_name(n)))
+        return {"version": version, **json.loads(commits.read_text(_commit_name(version)))} if version else {}
+
+
+def partition_of(part: str) -> str:
+    """The partition folders in the name of a table's folder or file, as in `day=…/code=…`; none if it is attached."""
+    return "" if _is_attached(part) else "/".join(level for level in part.split("/")[1:] if "=" in level)
+
+
+def _first_value(part: str) -> str:
+    return unquote(part.split("/")[1].partition("=")[2])
+
+
+def _bare(location: str) -> str:
+    """A location without its scheme and host."""
+    return re.sub(r"^[^/]*:(//[^/]*)?", "", location)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _is_attached(folder: str) -> bool:

@@ -1,6 +1,7 @@
 """Opening a location as a set of tables."""
 
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ class Tables(Protocol):
 
     def paths(self, name: str) -> list[str]: ...
 
+    def days(self, table: Table) -> list[date] | None: ...
+
     def read(self, table: Table) -> DataFrame: ...
 
 
@@ -45,6 +48,9 @@ class ParquetFolder:
     def paths(self, name: str) -> list[str]:
         return [f"{self.root}/{name}.parquet"]
 
+    def days(self, table: Table) -> None:
+        """Only a scan can tell the days of a plain table."""
+
     def read(self, table: Table) -> DataFrame:
         return read_parquet(self.spark, table, *self.paths(table.name))
 

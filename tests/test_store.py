@@ -55,6 +55,13 @@ def test_a_snapshot_outlives_a_replacement(spark, store):
     assert store.snapshot().unused_paths() == before.paths(NUMBERS.name)
 
 
+def test_the_latest_commit_is_found_however_many_there_are(store):
+    for number in range(1, 20):
+        with store.transaction() as changes:
+            changes.notes["number"] = number
+        assert (store.snapshot().version, store.snapshot().notes) == (number, {"number": number})
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.transaction() as slower:
         slower.append(NUMBERS, spark.range(5))

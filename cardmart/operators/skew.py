@@ -51,16 +51,27 @@ def heavy_keys(rows: DataFrame, key: str, through: DataFrame | None = None, at_m
     If the key lives in a lookup table, pass it as `through`; only the sample is joined to it, on the columns
     they share. If the caller knows that there are `at_most` so many rows, a small input is not read at all.
     """
-    limit = slice_rows(rows.sparkSession)
-    if at_most is not None and at_most <= limit:
+    if at_most is not None and at_most <= slice_rows(rows.sparkSession):
         return HeavyKeys(key)
+    return heavy_keys_of(rows, [key], through)[key]
+
+
+def heavy_keys_of(rows: DataFrame, keys: Sequence[str], through: DataFrame | None = None) -> dict[str, HeavyKeys]:
+    """The `heavy_keys` of several columns, from one sample."""
+    limit = slice_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_SLICE / limit)
     sample = rows.sample(fraction, seed=0)
     if through is not None:
-        sample = sample.join(through, [name for name in through.columns if name in rows.columns])
-    sizes = sample.groupBy(key).agg(F.count(key).alias("_size")).where(f"_size > {limit * fraction}")
-    heaviest = dict(map(tuple, sizes.orderBy(F.desc("_size")).take(MAX_HEAVY_KEYS)))
-    return HeavyKeys(key, list(heaviest), int(sum(heaviest.values()) / fraction))
+        sample = sample.join(through, [name for name in through.columns if name in rows.columns], "left")
+    groups = sample.groupingSets([[key] for key in keys], *keys) if len(keys) > 1 else sample.groupBy(*keys)
+    sizes = groups.agg(F.count("*").alias("_size")).where(f"_size > {limit * fraction}")
+    heaviest = sizes.orderBy(F.desc("_size")).take(MAX_HEAVY_KEYS * len(keys))
+
+    def of(key: str) -> HeavyKeys:
+        own = [row for row in heaviest if row[key] is not None][:MAX_HEAVY_KEYS]
+        return HeavyKeys(key, [row[key] for row in own], int(sum(row["_size"] for row in own) / fraction))
+
+    return {key: of(key) for key in keys}
 
 
 def salted_join(

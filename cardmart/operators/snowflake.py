@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from cardmart import schema
 from cardmart.functions.clock import midnight, timestamp
+from cardmart.operators.grouping import last_per
 from cardmart.operators.periods import LATER, Period
-from cardmart.operators.skew import MAX_HEAVY_KEYS, HeavyKeys, heavy_keys, salted_join
+from cardmart.operators.skew import MAX_HEAVY_KEYS, HeavyKeys, heavy_keys_of, salted_join
 from cardmart.operators.timeline import Timeline
 from cardmart.schema import TIME_ORDER, Dimension
 from cardmart.sources.frames import may_broadcast
@@ -28,6 +29,9 @@ from cardmart.sources.tables import Tables, open_tables
 
 _BOOKKEEPING = ("start_dt", "end_dt", "expiry_band")
 
+# How many narrow rows a row with a whole holder record counts as when it is broadcast.
+_WIDE_ROW = 8
+
 
 def attributes(history: DataFrame) -> DataFrame:
     """A history table without the columns that all of them share, ready to be joined to another."""
@@ -81,7 +85,9 @@ class Snowflake:
 
     @cached_property
     def day_range(self) -> tuple[date, date] | tuple[None, None]:
-        """The dates of the earliest and the latest transaction."""
+        """The dates of the earliest and the latest transaction. A warehouse knows them without reading a fact."""
+        if self.scope is None and (days := self.tables.days(schema.FACT)) is not None:
+            return min(days, default=None), max(days, default=None)
         return tuple(self.fact.agg(F.min("trans_day"), F.max("trans_day")).first())
 
     @property
@@ -115,14 +121,26 @@ class Snowflake:
         """The `card_num` of every `card_key` that has one."""
         return self.cards.join(self.directory, "card_dir_key").select("card_key", "card_num")
 
-    def look_up(self, rows: DataFrame, dimension: Dimension, details: DataFrame, how: str = "inner") -> DataFrame:
-        """Join facts, or aggregates of facts, to `details` that have at most one row per version of a dimension."""
-        if "trans_id" not in rows.columns:
-            # Aggregating has already collapsed the hot keys.
+    def current_cards(self) -> DataFrame:
+        """Each `card_num` with its current `card_key` and `account_key`. Entries that share a number are one card."""
+        open_cards = self.cards.where("end_dt IS NULL").join(self.directory, "card_dir_key")
+        return last_per(open_cards.select("card_num", "card_key", "account_key"), ["card_num"], ["card_key"])
+
+    def look_up(
+        self, rows: DataFrame, dimension: Dimension, details: DataFrame, how: str = "inner", wide: bool = False
+    ) -> DataFrame:
+        """Join facts, or aggregates of facts, to `details` that have at most one row per version of a dimension.
+
+        Details are `wide` if the result uses their names and addresses.
+        """
+        # What tells the rows of one version apart. An aggregate without any of these has no hot key.
+        others = [name for name in ("trans_id", "card_key", "terminal_key") if name != dimension.key]
+        spread_by = [name for name in others if name in rows.columns][:1]
+        if not spread_by:
             return rows.join(details, dimension.key, how)
-        if may_broadcast(rows.sparkSession, self._version_count(dimension)):
+        if may_broadcast(rows.sparkSession, self._version_count(dimension) * (_WIDE_ROW if wide else 1)):
             return rows.join(F.broadcast(details), dimension.key, how)
-        return salted_join(rows, details, self._heavy_versions(dimension), how)
+        return salted_join(rows, details, self._heavy[dimension.key], how, spread_by=spread_by)
 
     def with_card(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add `card_dir_key`, which identifies a card across its versions."""
@@ -132,10 +150,17 @@ class Snowflake:
         """Add the id, type, city and address of the linked terminal version."""
         return self.look_up(rows, schema.TERMINALS, attributes(self.terminals), how)
 
-    @cached_property
+    def with_client(self, rows: DataFrame) -> DataFrame:
+        """Add the linked client to facts that have their `client_key`. A hot card's facts go by their card instead."""
+        if not self._heavy["card_key"].values:
+            return rows.join(attributes(self.clients), "client_key")
+        clients = self.holders().select("card_key", *attributes(self.clients).columns)
+        return self.look_up(rows.drop("client_key"), schema.CARDS, clients, wide=True)
+
+    @property
     def heavy_cards(self) -> HeavyKeys:
         """The cards with very many facts, by `card_dir_key`."""
-        return heavy_keys(self.fact, "card_dir_key", through=self.cards.select("card_key", "card_dir_key"))
+        return self._heavy["card_dir_key"]
 
     def by_card(self, rows: DataFrame, key: str = "card_dir_key", order: Sequence[str] = TIME_ORDER) -> Timeline:
         """Arrange rows made from the facts by card and time. They must keep `card_key` and `card_dir_key`.
@@ -165,5 +190,7 @@ class Snowflake:
         return cache(lambda dimension: self.tables.read(dimension.history).count())
 
     @cached_property
-    def _heavy_versions(self) -> Callable[[Dimension], HeavyKeys]:
-        return cache(lambda dimension: heavy_keys(self.fact, dimension.key))
+    def _heavy(self) -> dict[str, HeavyKeys]:
+        """The hot cards, card versions and terminal versions, from one sample of the facts."""
+        cards = self.cards.select("card_key", "card_dir_key")
+        return heavy_keys_of(self.fact, ["card_dir_key", "card_key", "terminal_key"], through=cards)

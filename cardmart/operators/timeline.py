@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardmart.operators.skew import HeavyKeys, heavy_keys
-from cardmart.sources.scratch import pinned
+from cardmart.sources.scratch import pinned, shared_root
 
 # This bounds the broadcast summaries: there is at most one per slice, plus one per heavy key.
 MAX_SLICES = 20_000
@@ -67,6 +67,11 @@ def key_size() -> Running:
     return Running(F.lit(1), F.sum, _add, to_end=True)
 
 
+def key_min(value: Column) -> Running:
+    """The least non-null value of the row's key."""
+    return Running(value, F.min, F.least, to_end=True)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ascending `order` within each `key`. The order must be unique within a key."""
@@ -79,6 +84,8 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], heavy: HeavyKeys | None = None) -> "Timeline":
         """Arrange `rows`. Pass `heavy` where it is known already or cheaper to find from another table."""
+        # Only heavy keys need the shared folder, but a missing setting should not wait for large data to show.
+        shared_root(rows.sparkSession)
         heavy = heavy or heavy_keys(rows, key)
         if not heavy.values:
             return cls(key, tuple(order), rows)

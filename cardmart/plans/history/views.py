@@ -40,7 +40,7 @@ def current_card_holders(spark: SparkSession, location: str, output: str | None
         "account_num", "account_key AS current_account", "valid_to", "client_key"
     )
     clients = current_versions(model.clients, CLIENTS).withColumnRenamed("client_key", "current_client")
-    cards = current_versions(model.cards, CARDS).join(model.directory, "card_dir_key").select("card_num", "account_key")
+    cards = model.current_cards().select("card_num", "account_key")
 
     rows = cards.join(model.accounts.select("account_key", "account_num"), "account_key", "left")
     rows = join_summary(rows, accounts, "account_num", "left")

@@ -9,6 +9,7 @@ from cardmart.domain import DECLINE, DEPOSIT, OPERATION_RESULTS, SUCCESS, WITHDR
 from cardmart.functions.banking import declined
 from cardmart.functions.clock import seconds_between, within
 from cardmart.operators import rules
+from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.timeline import position, running_min, running_sum
 from cardmart.schema import CARDS, OPERATION_FIELDS, TIME_ORDER
@@ -97,4 +98,6 @@ def with_past_declines(rows: DataFrame, known: DataFrame, key: str, until: date
     earlier_days = Window.partitionBy(key).orderBy("trans_day").rowsBetween(Window.unboundedPreceding, -1)
     past = days.withColumns({count: F.sum(count).over(earlier_days) for count in ("tries", "fails")})
     odds = F.expr("ln((coalesce(fails, 0) + 2) / (coalesce(tries - fails, 0) + 25))")
-    return rows.join(past, [key, "trans_day"], "left").withColumn(name, odds).drop("tries", "fails")
+    past, same_day = past.withColumnRenamed("trans_day", "past_of"), F.expr("trans_day = past_of")
+    joined = salted_join(rows, past, heavy_keys(known, key), "left", also=same_day)
+    return joined.withColumn(name, odds).drop("past_of", "tries", "fails")

@@ -9,7 +9,7 @@ from cardmart.sources.frames import union_all
 
 
 def merge_latest(stored: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """Apply any number of batches in order, and return the whole new table.
+    """Apply any number of batches in order, and return the `stored` entities and the new ones.
 
     Only an entity's last row of a batch counts. An unknown entity gets `create_dt`; a known one gets `update_dt`
     if an attribute differs, with nulls comparing as equal.

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.keys import assign_keys
 from cardmart.operators.skew import HeavyKeys, heavy_keys, salted_join
-from cardmart.operators.timeline import Timeline
-from cardmart.operators.versions import current_versions
+from cardmart.operators.timeline import Timeline, key_min
 from cardmart.schema import TIME_ORDER, Dimension
 from cardmart.sources.frames import broadcast_if_few, union_all
 from cardmart.sources.scratch import pinned
+from cardmart.sources.store import SOURCE_FILE
 
 WALK_ORDER = ("load_ts", *TIME_ORDER)
 
@@ -32,25 +32,32 @@ class Changes(NamedTuple):
 class HistoryMerge:
     """The outcome of a merge.
 
-    `chain` holds the new versions and, with a null `start_dt`, the versions that were current before them.
+    `opened` holds the new versions. `former` holds the stored open versions of the merged entities, with `closed_at`
+    if the merge closes them and `is_current` on each entity's last. `files` are the `SOURCE_FILE`s of those it closes.
     """
 
     dimension: Dimension
     stored: DataFrame
-    chain: DataFrame
+    opened: DataFrame
+    former: DataFrame
     changes: dict[datetime, Changes]
+    files: list[str]
     last_key: int
     heavy: HeavyKeys
 
-    def history(self) -> DataFrame:
-        """The whole merged table. An entity's first new version closes all its stored open ones."""
+    def history(self, stored: DataFrame | None = None) -> DataFrame:
+        """The stored versions, or the given part of them, as the merge leaves them, and the new ones.
+
+        An entity's first new version closes all its open ones. Stored versions that are closed come in partitions of
+        their own, so that once written they lie in files that no later merge touches.
+        """
         entity = self.dimension.entity
-        was_current = F.col("start_dt").isNull()
-        closings = self.chain.where(was_current & F.col("end_dt").isNotNull()).selectExpr(entity, "end_dt AS closed_at")
+        closings = self.former.where("is_current AND closed_at IS NOT NULL").select(entity, "closed_at")
         updates = sum(batch.updates for batch in self.changes.values())
-        stored = self.stored.join(broadcast_if_few(closings, updates), entity, "left")
-        closed = stored.withColumn("end_dt", F.coalesce("end_dt", "closed_at"))
-        return union_all([closed, self.chain.where(~was_current)]).selectExpr(*self.dimension.history.columns)
+        stored = (self.stored if stored is None else stored).join(broadcast_if_few(closings, updates), entity, "left")
+        dated = stored.withColumn("end_dt", F.coalesce("end_dt", "closed_at"))
+        parts = [dated.where("end_dt IS NOT NULL"), dated.where("end_dt IS NULL"), self.opened]
+        return union_all(part.selectExpr(*self.dimension.history.columns) for part in parts)
 
     def link(self, rows: DataFrame, required: bool = True) -> DataFrame:
         """Add the key of the version that is current after each row's own batch.
@@ -59,8 +66,9 @@ class HistoryMerge:
         """
         entity, key = self.dimension.entity, self.dimension.key
         # Without the zero-length versions an entity has at most one row per batch, which bounds the join.
-        lasting = self.chain.where("start_dt IS NULL OR end_dt IS NULL OR start_dt < end_dt")
+        lasting = self.opened.where("end_dt IS NULL OR start_dt < end_dt")
         spans = lasting.selectExpr(entity, key, "start_dt AS _from", "end_dt AS _until")
+        spans = spans.union(self.former.where("is_current").selectExpr(entity, key, "NULL", "closed_at"))
         covering = F.expr("(_from IS NULL OR _from <= load_ts) AND (_until IS NULL OR load_ts < _until)")
         resolved = f"coalesce({key}, raise_error(concat_ws(' ', 'no current version for {entity}', string({entity}))))"
         linked = salted_join(rows, spans, self.heavy, "left" if required else "inner", also=covering)
@@ -74,30 +82,31 @@ def merge_history(
 
     A version starts at its row's `load_ts` and gets a key above `last_key`. Nulls compare as equal, a return to
     earlier values is a change, and entities without rows are left alone. `heavy` names the entities with very
-    many rows, if the caller knows them.
+    many rows, if the caller knows them. `history` need hold no more than the open versions of the entities in `rows`.
     """
     entity, key, tracked = dimension.entity, dimension.key, dimension.tracked
     rows = rows.selectExpr(entity, *tracked, *WALK_ORDER)
-    current = current_versions(history.selectExpr(entity, key, *tracked, "end_dt"), dimension)
+    file = SOURCE_FILE if SOURCE_FILE in history.columns else "string(NULL)"
+    still_open = history.where("end_dt IS NULL").selectExpr(entity, key, *tracked, f"{file} AS file")
 
-    # The current version has no load_ts, so it sorts first and is what the entity's first row is compared with.
+    # Stored versions have no load_ts, so they sort first, and an entity's first row is compared with its current one.
     heavy = heavy or heavy_keys(rows, entity)
-    walk = Timeline.of(union_all([rows, current]), entity, WALK_ORDER, heavy).with_previous(tracked)
-    states = walk.where(~F.struct(*tracked).eqNullSafe(F.col("prev1"))).rows()
+    walk = Timeline.of(union_all([rows, still_open]), entity, [*WALK_ORDER, key], heavy).with_previous(tracked)
+    steps = walk.where(F.col("load_ts").isNull() | ~F.struct(*tracked).eqNullSafe(F.col("prev1")))
+    states = steps.with_next(["load_ts"]).with_running(closed_at=key_min(F.col("load_ts"))).rows()
     states = pinned(states.withColumn("is_first", F.col("prev1").isNull()).drop("prev1"))
-    opened = states.where("load_ts IS NOT NULL").drop(key)
 
-    counts = opened.groupBy("load_ts").agg(F.count_if("is_first"), F.count_if(~F.col("is_first"))).collect()
-    changes = {batch: Changes(inserts, updates) for batch, inserts, updates in counts}
+    summary = states.where("closed_at IS NOT NULL").groupBy("load_ts", "file")
+    counts = summary.agg(F.count_if("is_first"), F.count_if(~F.col("is_first"))).collect()
+    changes = {batch: Changes(inserts, updates) for batch, _, inserts, updates in counts if batch}
     sizes = {batch: sum(counted) for batch, counted in changes.items()}
-    total = sum(sizes.values())
-
-    keyed = assign_keys(opened, key, [entity, *TIME_ORDER], last_key, sizes)
-    predecessors = states.where("load_ts IS NULL").select(entity, key)
-    versions = union_all([keyed.selectExpr(entity, key, *tracked, "load_ts AS start_dt"), predecessors])
-    chains = Timeline.of(versions, entity, [key], heavy_keys(opened, entity, at_most=total)).with_next(["start_dt"])
-    chain = pinned(chains.rows().withColumn("end_dt", F.col("next1.start_dt")).drop("next1"))
-    return HistoryMerge(dimension, history, chain, changes, last_key + total, heavy)
+
+    keyed = assign_keys(states.where("load_ts IS NOT NULL").drop(key), key, [entity, *TIME_ORDER], last_key, sizes)
+    opened = keyed.selectExpr(entity, key, *tracked, "load_ts AS start_dt", "next1.load_ts AS end_dt")
+    is_current = "next1 IS NULL OR next1.load_ts IS NOT NULL AS is_current"
+    former = states.where("load_ts IS NULL").selectExpr(entity, key, "closed_at", is_current)
+    files = [row.file for row in counts if row.file]
+    return HistoryMerge(dimension, history, opened, former, changes, files, last_key + sum(sizes.values()), heavy)
 
 
 def unseen_states(history: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:

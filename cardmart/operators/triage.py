@@ -10,8 +10,8 @@ from cardmart.functions.clock import timestamp
 from cardmart.functions.labels import first_that_applies
 from cardmart.functions.validation import is_valid, violations
 from cardmart.operators.periods import Period
+from cardmart.operators.sieve import Sieve
 from cardmart.schema import FEED_FIELDS, STAGED
-from cardmart.sources.frames import may_broadcast
 
 CONFLICT = "conflict"
 OUT_OF_PERIOD = "out_of_period"
@@ -84,22 +84,20 @@ def with_status(precedents: DataFrame, period: Period | None = None, opened_by:
     return precedents.withColumn("status", first_that_applies(reasons, NEW)).drop("conflict", "stored", "earlier")
 
 
-def examine(staged: DataFrame, stored: DataFrame, sizes: Mapping[datetime, int] | None = None) -> DataFrame:
+def examine(staged: DataFrame, stored: DataFrame, sizes: Mapping[datetime, int]) -> DataFrame:
     """One row per batch and valid id, with its precedents. This is all the shuffling that triage takes.
 
-    Knowing the `batch_sizes` makes it cheaper: a single batch is shuffled only once, and the ids of a small intake
-    are sent to the stored ones, so that those are scanned but not shuffled.
+    `sizes` are the `batch_sizes`. A single batch is shuffled only once. The stored ids are scanned through a sieve
+    of the staged ones, so that little more than the resent ids is shuffled.
     """
-    one_batch = sizes is not None and len(sizes) == 1
-    if sizes is not None and may_broadcast(staged.sparkSession, sum(sizes.values())):
-        ids = staged.where(F.length("trans_id") <= ID_LIMIT).select("trans_id")
-        stored = stored.join(F.broadcast(ids), "trans_id", "left_semi")
-    return with_precedents(collapse_repeats(staged, one_batch), stored, one_batch)
+    one_batch = len(sizes) == 1
+    ids = Sieve.of(staged.where(F.length("trans_id") <= ID_LIMIT), "trans_id", sum(sizes.values()))
+    return with_precedents(collapse_repeats(staged, one_batch), ids.caught(stored), one_batch)
 
 
 def unseen_transactions(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The valid, unambiguous staged rows whose id is neither in `stored` nor loaded from an earlier batch."""
-    return with_status(examine(staged, stored)).where(has_status(NEW)).drop("status")
+    return with_status(examine(staged, stored, batch_sizes(staged))).where(has_status(NEW)).drop("status")
 
 
 def invalid_rows(staged: DataFrame) -> DataFrame:

@@ -77,13 +77,19 @@ def scd2_clients_history(spark: SparkSession, location: str, output: str | None
 
 
 def scd2_accounts_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Merge clients and then accounts against their whole history, to reproduce the legacy account versions."""
+    """Merge clients and then accounts against their whole history, so that stale rows never reopen an old contract.
+
+    An account links to its client's current version only, even where an earlier load left several open.
+    """
     step = against_whole_history(steps.merge_accounts)
     return account_versions(run_job(spark, location, output, step, *_UP_TO_ACCOUNTS))
 
 
 def scd2_cards_history(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Merge clients, accounts and then cards against their whole history, to reproduce the legacy card versions."""
+    """Merge clients, accounts and then cards against their whole history, so that stale rows never move a card back.
+
+    A card links to its account's current version only, even where an earlier load left several open.
+    """
     step = against_whole_history(steps.merge_cards)
     return card_versions(run_job(spark, location, output, step, *_UP_TO_CARDS))
 

@@ -2,21 +2,27 @@
 
 A load step is a function of a transaction and an `Intake`. The same steps serve the full warehouse load, the
 jobs that maintain a single table, and the streams.
+
+A batch may come in several deliveries. One that equals an earlier delivery is skipped. Any other is triaged like a
+new batch, so its loaded ids are ignored and every other row is loaded or quarantined.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardmart.functions.clock import timestamp
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
+from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import HeavyKeys, heavy_keys
-from cardmart.operators.triage import CONFLICT, NEW, batch_sizes, examine, has_status, in_batches, with_status
-from cardmart.schema import FACT, STAGED, Table
+from cardmart.operators.triage import CONFLICT, NEW, examine, has_status, in_batches, with_status
+from cardmart.schema import FACT, FEED_COLUMNS, STAGED, Table
+from cardmart.sources.compaction import merge_small_files
 from cardmart.sources.frames import union_all
 from cardmart.sources.scratch import pinned
 from cardmart.sources.store import Snapshot, TableStore, Transaction
@@ -30,6 +36,17 @@ WAREHOUSE_NAMES = ("client AS client_id", "terminal AS terminal_id")
 # The transactions that a job has taken in.
 SEEN_IDS = Table("seen_ids", {"trans_id": "string"})
 
+# These keep the commits of a long-running job small. A forgotten batch that comes again is simply triaged again.
+REMEMBERED_BATCHES = 1_000
+COMMITS_PER_COMPACTION = 50
+
+
+class Delivery(NamedTuple):
+    """The rows that came for a batch: how many, and a checksum that does not depend on their order."""
+
+    rows: int = 0
+    checksum: int = 0
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -38,6 +55,8 @@ class Intake:
     `staged` holds their rows as delivered, and `triaged` one stored row per batch and id with its status.
     `sizes` gives the staged rows of each batch, in order of arrival.
 
+    `continues` names the completed batch that the rows are a further delivery of, if they are.
+
     A `legacy` intake merges dimensions the old way: resent rows count too, and a row is compared with every version
     that its entity ever had instead of the current one.
     """
@@ -45,6 +64,7 @@ class Intake:
     staged: DataFrame
     triaged: DataFrame
     sizes: Mapping[datetime, int]
+    continues: datetime | None = None
     legacy: bool = False
 
     @cached_property
@@ -59,7 +79,15 @@ class Intake:
 
     def heavy(self, key: str, through: DataFrame | None = None) -> HeavyKeys:
         """The values of `key` with very many rows."""
-        return heavy_keys(self.rows, key, through, at_most=sum(self.sizes.values()))
+        return heavy_keys(self.rows, key, through, at_most=self.size)
+
+    def sieve(self, key: str) -> Sieve:
+        """Catches the stored rows that share a `key` with a row to load."""
+        return Sieve.of(self.rows, key, self.size)
+
+    @property
+    def size(self) -> int:
+        return sum(self.sizes.values())
 
 
 Step = Callable[[Transaction, Intake], Any]
@@ -70,23 +98,59 @@ def against_whole_history(step: Step) -> Step:
     return lambda changes, intake: step(changes, replace(intake, legacy=True))
 
 
-def completed_batches(notes: Mapping[str, Any]) -> dict[datetime, int]:
-    """The batches that a store has taken in, with their staged rows."""
-    return {datetime.fromisoformat(batch): size for batch, size in notes.get("completed", {}).items()}
+@dataclass(frozen=True)
+class Arrival:
+    """Staged rows that one commit can take in: new batches, or a further delivery that `continues` a completed one."""
 
+    staged: DataFrame
+    sizes: Mapping[datetime, int]
+    deliveries: Mapping[datetime, Delivery]
+    continues: datetime | None = None
 
-def mark_completed(changes: Transaction, sizes: Mapping[datetime, int]) -> None:
-    """Record batches as done, in the same commit as their rows."""
-    changes.notes.setdefault("completed", {}).update({batch.isoformat(): size for batch, size in sizes.items()})
 
+def deliveries_of(staged: DataFrame) -> dict[datetime, Delivery]:
+    """What `staged` holds for each batch, in order of arrival."""
+    checksum = F.expr(f"sum(CAST(xxhash64({', '.join(FEED_COLUMNS)}) AS decimal(20)))")
+    batches = staged.groupBy("load_ts").agg(F.count("*"), checksum).collect()
+    return {batch: Delivery(rows, int(total)) for batch, rows, total in sorted(batches)}
 
-def pending_batches(staged: DataFrame, notes: Mapping[str, Any]) -> dict[datetime, int]:
-    """The sizes of the staged batches that have not been completed. They must be newer than all that have."""
+
+def completed_batches(notes: Mapping[str, Any]) -> dict[datetime, list[Delivery]]:
+    """The batches that a store has taken in, with their deliveries."""
+    return {
+        datetime.fromisoformat(batch): [Delivery(*delivery) for delivery in deliveries]
+        for batch, deliveries in notes.get("deliveries", {}).items()
+    }
+
+
+def mark_completed(changes: Transaction, deliveries: Mapping[datetime, Delivery]) -> None:
+    """Record deliveries as done, in the same commit as their rows."""
+    for batch, delivery in deliveries.items():
+        changes.notes.setdefault("deliveries", {}).setdefault(batch.isoformat(), []).append(delivery)
+
+
+def pending_deliveries(staged: DataFrame, notes: Mapping[str, Any]) -> dict[datetime, Delivery]:
+    """The deliveries in `staged` that do not equal a completed one."""
+    completed = completed_batches(notes)
+    return {batch: came for batch, came in deliveries_of(staged).items() if came not in completed.get(batch, ())}
+
+
+def arrivals(staged: DataFrame, deliveries: Mapping[datetime, Delivery], notes: Mapping[str, Any]) -> Iterator[Arrival]:
+    """Each further delivery of a completed batch, and then all new batches, which must be newer than the completed.
+
+    Load time never runs backwards, so a further delivery is loaded under the latest completed `load_ts`.
+    """
     completed = completed_batches(notes)
-    pending = {batch: size for batch, size in batch_sizes(staged).items() if batch not in completed}
-    if pending and completed and min(pending) < max(completed):
-        raise ValueError(f"batch {min(pending)} arrived after batch {max(completed)} was loaded")
-    return pending
+    latest = max(completed, default=datetime.min)
+    forgotten = datetime.fromisoformat(notes["forgotten"]) if "forgotten" in notes else datetime.min
+    new = {batch: delivery for batch, delivery in deliveries.items() if batch not in completed and batch > forgotten}
+    if new and min(new) < latest:
+        raise ValueError(f"batch {min(new)} arrived after batch {latest} was loaded")
+    for batch in (batch for batch in deliveries if batch not in new):
+        rows = staged.where(in_batches([batch])).withColumn("load_ts", timestamp(latest))
+        yield Arrival(rows, {latest: deliveries[batch].rows}, {batch: deliveries[batch]}, continues=batch)
+    if new:
+        yield Arrival(staged.where(in_batches(new)), {batch: delivery.rows for batch, delivery in new.items()}, new)
 
 
 def adopt_tables(changes: Transaction, source: Tables, tables: Sequence[Table]) -> None:
@@ -103,31 +167,41 @@ def adopt_tables(changes: Transaction, source: Tables, tables: Sequence[Table])
     measures = [F.max(name).alias(name) for name in keys]
     measures += [expiry_bounds(name) for name in EXPIRY_COLUMNS if name in rows.columns]
     if FACT in tables:
-        measures += [F.min("trans_day").alias("first_day"), F.count("trans_day").alias("facts")]
+        day = F.col("trans_day")
+        measures += [F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(day).alias("facts")]
     summary = rows.agg(*measures).first().asDict()
     changes.notes.update(last_keys={name: summary[name] or 0 for name in keys}, facts=summary.get("facts", 0))
     if summary.get("first_day"):
         changes.notes.update(Period.opening(summary["first_day"], summary).to_notes())
+        changes.notes["adopted_days"] = {FACT.name: [summary[day].isoformat() for day in ("first_day", "last_day")]}
 
 
 @dataclass(frozen=True)
 class FeedJob:
-    """One load step with its own store, applied to every batch once and to every transaction once."""
+    """One load step with its own store, applied to every transaction once."""
 
     store: TableStore
     step: Step
 
     def apply(self, staged: DataFrame) -> None:
-        """Take in the batches of `staged` that are not completed yet, all or nothing."""
-        sizes = pending_batches(staged, self.store.snapshot().notes)
-        if not sizes:
-            return
-        staged = staged.where(in_batches(sizes))
-        with self.store.transaction() as changes:
-            triaged = pinned(with_status(examine(staged, changes.read(SEEN_IDS), sizes)))
-            changes.append(SEEN_IDS, triaged.where(has_status(NEW)))
-            self.step(changes, Intake(staged, triaged, sizes))
-            mark_completed(changes, sizes)
+        """Take in what is new in `staged`, each arrival all or nothing."""
+        notes = self.store.snapshot().notes
+        for arrival in arrivals(staged, pending_deliveries(staged, notes), notes):
+            with self.store.transaction() as changes:
+                _keep_small(changes)
+                triaged = pinned(with_status(examine(arrival.staged, changes.read(SEEN_IDS), arrival.sizes)))
+                changes.append(SEEN_IDS, triaged.where(has_status(NEW)))
+                self.step(changes, Intake(arrival.staged, triaged, arrival.sizes, arrival.continues))
+                mark_completed(changes, arrival.deliveries)
+
+
+def _keep_small(changes: Transaction) -> None:
+    """Forget the oldest batches, and now and then merge the small files that commits leave."""
+    for batch in sorted(changes.notes.get("deliveries", {}))[:-REMEMBERED_BATCHES]:
+        del changes.notes["deliveries"][batch]
+        changes.notes["forgotten"] = max(batch, changes.notes.get("forgotten", batch))
+    if changes.version and changes.version % COMMITS_PER_COMPACTION == 0:
+        merge_small_files(changes, own_only=True)
 
 
 def start_job(spark: SparkSession, source: Tables, output: str | None, step: Step, *stored: Table) -> FeedJob:

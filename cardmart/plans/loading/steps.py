@@ -4,17 +4,20 @@ Versions cascade: an account tracks its client's version and a card its account'
 accounts, and accounts before cards; everything else is independent and runs side by side.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.functions.clock import timestamp
 from cardmart.operators.keys import assign_keys
 from cardmart.operators.periods import with_expiry_band
 from cardmart.operators.scd1 import merge_latest
 from cardmart.operators.scd2 import Changes, HistoryMerge, merge_history, unseen_states
+from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import salted_join
 from cardmart.operators.triage import batch_sizes, refused_rows
 from cardmart.plans.loading.intake import Intake
@@ -30,11 +33,12 @@ from cardmart.schema import (
     QUARANTINE,
     TERMINALS,
     Dimension,
+    Table,
 )
 from cardmart.session import run_together
-from cardmart.sources.frames import literal_frame
-from cardmart.sources.scratch import pinned
-from cardmart.sources.store import Transaction
+from cardmart.sources.frames import literal_frame, union_all
+from cardmart.sources.scratch import pinned, spilled
+from cardmart.sources.store import SOURCE_FILE, Transaction, conform
 
 
 @dataclass(frozen=True)
@@ -85,7 +89,7 @@ def merge_histories(changes: Transaction, intake: Intake) -> FactLinks:
 
 def extend_directory(changes: Transaction, intake: Intake) -> DataFrame:
     """Append unseen card numbers to the directory. Returns the entries of all the intake's cards."""
-    stored = changes.read(CARD_DIRECTORY).drop("load_ts")
+    stored = intake.sieve("card_num").caught(changes.read(CARD_DIRECTORY)).drop("load_ts")
     mentions = intake.rows.select("card_num", "load_ts").unionByName(stored, allowMissingColumns=True)
     cards = mentions.groupBy("card_num").agg(
         F.min("load_ts").alias("load_ts"), F.max("card_dir_key").alias("card_dir_key")
@@ -99,11 +103,37 @@ def extend_directory(changes: Transaction, intake: Intake) -> DataFrame:
     return cards.where("card_dir_key IS NOT NULL").unionByName(added).drop("load_ts")
 
 
+def update_caught(
+    changes: Transaction,
+    table: Table,
+    sieve: Sieve,
+    update: Callable[[DataFrame], DataFrame],
+    among: Column | None = None,
+) -> None:
+    """Replace the stored rows that a sieve catches by `update` of them, which must keep those it has no news for.
+
+    Only the files that hold such a row are rewritten, and their other rows are not shuffled. `among` narrows the
+    search for those files.
+    """
+    files = []
+    if changes.folders_of(table.name):
+        stored = changes.read(table, with_file=True)
+        holding = sieve.caught(stored if among is None else stored.where(among)).select(SOURCE_FILE).distinct()
+        files = changes.files_at(table.name, (file for (file,) in holding.collect()))
+    rows = changes.read_parts(table, files)
+    changes.replace_files(table, files, union_all([sieve.passed(rows), conform(update(sieve.caught(rows)), table)]))
+
+
 def upsert_latest(changes: Transaction, intake: Intake, dimensions: tuple[Dimension, ...] = DIMENSIONS) -> None:
     """Upsert dimensions of the overwrite model."""
-    for dimension in dimensions:
-        merged = merge_latest(changes.read(dimension.latest), intake.rows, dimension)
-        changes.replace(dimension.latest, with_expiry_band(merged, dimension, changes.notes))
+
+    def upsert(dimension: Dimension) -> None:
+        def merged(stored: DataFrame) -> DataFrame:
+            return with_expiry_band(merge_latest(stored, intake.rows, dimension), dimension, changes.notes)
+
+        update_caught(changes, dimension.latest, intake.sieve(dimension.natural_key), merged)
+
+    run_together(changes.spark, *(partial(upsert, dimension) for dimension in dimensions))
 
 
 def append_versioned_facts(changes: Transaction, intake: Intake) -> None:
@@ -117,8 +147,12 @@ def append_natural_facts(changes: Transaction, intake: Intake) -> None:
 
 
 def quarantine_refused(changes: Transaction, intake: Intake) -> None:
-    """Keep the invalid, conflicting and out-of-period rows with their reasons."""
-    changes.append(QUARANTINE, refused_rows(intake.staged, intake.triaged))
+    """Keep the invalid, conflicting and out-of-period rows with their reasons, unless an earlier delivery had them."""
+    refused = refused_rows(intake.staged, intake.triaged).select(*QUARANTINE.columns)
+    if intake.continues:
+        known = changes.read(QUARANTINE).where(F.col("load_ts") >= timestamp(intake.continues))
+        refused = spilled(refused).exceptAll(known.withColumn("load_ts", timestamp(max(intake.sizes))))
+    changes.append(QUARANTINE, refused)
 
 
 def load_dimensions(changes: Transaction, intake: Intake) -> FactLinks:
@@ -144,8 +178,13 @@ def load_everything(changes: Transaction, intake: Intake) -> None:
 def _merge(
     changes: Transaction, intake: Intake, dimension: Dimension, rows: DataFrame, through: DataFrame | None = None
 ) -> HistoryMerge:
-    """Merge rows into a history table and log one counter row per batch, zeros included."""
-    history = changes.read(dimension.history)
+    """Merge rows into a history table and log one counter row per batch, zeros included.
+
+    Only the versions of the rows' own entities are shuffled, and only the files in which one is closed are rewritten.
+    """
+    table = dimension.history
+    entities = Sieve.of(intake.rows if through is None else through, dimension.entity, intake.size)
+    history = entities.caught(changes.read(table, with_file=True))
     if intake.legacy:
         rows, heavy = pinned(unseen_states(history, rows, dimension)), None
     else:
@@ -153,7 +192,9 @@ def _merge(
     merge = merge_history(history, rows, dimension, _last_key(changes, dimension.key), heavy)
     changes.notes["last_keys"][dimension.key] = merge.last_key
     if merge.changes:
-        changes.replace(dimension.history, with_expiry_band(merge.history(), dimension, changes.notes))
+        files = changes.files_at(table.name, merge.files)
+        rewritten = merge.history(changes.read_parts(table, files))
+        changes.replace_files(table, files, with_expiry_band(rewritten, dimension, changes.notes))
     log_counters(changes, dimension, {batch: merge.changes.get(batch, Changes()) for batch in intake.sizes})
     return merge
 

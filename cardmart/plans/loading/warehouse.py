@@ -21,14 +21,18 @@ from cardmart.operators.scd2 import Changes
 from cardmart.plans.loading import steps
 from cardmart.plans.loading.intake import (
     SURROGATE_KEYS,
+    Arrival,
+    Delivery,
     Intake,
     Step,
     adopt_tables,
+    arrivals,
     completed_batches,
+    deliveries_of,
     mark_completed,
-    pending_batches,
+    pending_deliveries,
 )
-from cardmart.schema import DIMENSIONS, FACT, HISTORY_MODEL, QUARANTINE, TIMESTAMP, WAREHOUSE_TABLES, Table
+from cardmart.schema import DIMENSIONS, FACT, HISTORY_MODEL, TIMESTAMP, WAREHOUSE_TABLES, Table
 from cardmart.session import run_together
 from cardmart.sources.frames import empty_frame, literal_frame, union_all
 from cardmart.sources.scratch import spilled
@@ -134,61 +138,79 @@ class Warehouse:
     def read_all_periods(self, table: Table) -> DataFrame:
         return union_all(store.read(table) for store in self.periods() or [self.current()])
 
+    def stored_ids(self, tables: Tables) -> DataFrame:
+        """The transactions that a period holds."""
+        return union_all(tables.read(table).select("trans_id") for table in self.fact_tables)
+
     def create(self, period: Period, triggers: Sequence[date] = ()) -> None:
         """Open a period with empty tables. `triggers` are further 1sts that shall not open another."""
         with self._opening(period, [period.start, *triggers]) as changes:
             for table in WAREHOUSE_TABLES:
                 changes.replace(table, empty_frame(self.spark, table.stored_columns))
 
-    def adopt(self, source: Tables, tables: Sequence[Table] = HISTORY_MODEL) -> None:
-        """Take tables stored elsewhere as the first period, in place. Does nothing if there is a period already."""
+    def adopt(
+        self, source: Tables, tables: Sequence[Table] = HISTORY_MODEL, also: Mapping[Table, list[str]] | None = None
+    ) -> None:
+        """Take tables stored elsewhere as the first period, in place. Does nothing if there is a period already.
+
+        `also` gives the paths of further tables, which have no say in keys or dates.
+        """
         if self.periods():
             return
         with self._opening(None, []) as changes:
             adopt_tables(changes, source, tables)
+            for table, paths in (also or {}).items():
+                changes.attach(table, *paths)
             if period := Period.from_notes(changes.notes):
                 changes.notes["spent_days"] = [period.start.isoformat()]
 
     def load_batch(self, batch: DataFrame, load_ts: datetime) -> LoadOutcome | None:
         """Load one batch, all or nothing.
 
-        A batch is identified by `load_ts`. Delivered again, it only logs zero counters, and the outcome is None.
+        If the same rows came under this `load_ts` before, it only logs zero counters, and the outcome is None.
         """
-        if load_ts in self.completed():
-            with self.current().transaction() as changes:
-                for dimension in DIMENSIONS:
-                    steps.log_counters(changes, dimension, {load_ts: Changes()})
-            return None
         batch = batch.withColumn("load_ts", timestamp(load_ts))
-        return self._load(batch, pending_batches(batch, self.current().snapshot().notes) or {load_ts: 0})[0]
+        delivery = deliveries_of(batch).get(load_ts, Delivery())
+        if delivery not in completed_batches(self.current().snapshot().notes).get(load_ts, ()):
+            return self.load_deliveries(batch, {load_ts: delivery})[0]
+        with self.current().transaction() as changes:
+            for dimension in DIMENSIONS:
+                steps.log_counters(changes, dimension, {load_ts: Changes()})
+        return None
 
     def load_pending(self, staged: DataFrame) -> list[LoadOutcome]:
-        """Catch up with every staged batch that is not completed.
+        """Catch up with everything staged that is not completed.
 
-        The result is that of loading them one by one, but the batches of a period share one pass and one commit,
-        so a backlog rewrites each dimension once.
+        The result is that of loading the batches one by one, but those of a period share one pass and one commit.
         """
-        sizes = pending_batches(staged, self.current().snapshot().notes)
-        return self._load(staged.where(triage.in_batches(sizes)), sizes) if sizes else []
+        return self.load_deliveries(staged, pending_deliveries(staged, self.current().snapshot().notes))
+
+    def load_deliveries(self, staged: DataFrame, deliveries: Mapping[datetime, Delivery]) -> list[LoadOutcome]:
+        """Load some of the `deliveries_of` the staged rows, whether or not the same rows came before."""
+        pending = arrivals(staged, deliveries, self.current().snapshot().notes)
+        return [outcome for arrival in pending for outcome in self._load(arrival)]
+
+    def apply(self, changes: Transaction, intake: Intake) -> list[LoadOutcome]:
+        """Run the load step on triaged rows and log the outcome."""
+        return run_together(self.spark, lambda: self._log(changes, intake), lambda: self.step(changes, intake))[0]
 
-    def _load(self, staged: DataFrame, sizes: Mapping[datetime, int]) -> list[LoadOutcome]:
+    def _load(self, arrival: Arrival) -> list[LoadOutcome]:
         before = self.current().snapshot()
-        stored = union_all(before.read(table).select("trans_id") for table in self.fact_tables)
-        deliveries = spilled(triage.examine(staged, stored, sizes))
+        examined = spilled(triage.examine(arrival.staged, self.stored_ids(before), arrival.sizes))
         spent = {date.fromisoformat(day) for day in before.notes.get("spent_days", [])}
+        # What continues an older batch comes too late to open a period.
+        may_open = not spent or arrival.continues in (None, *arrival.sizes)
         outcomes = []
-        for run in split_by_period(list(sizes), batch_spans(deliveries), spent):
+        for run in split_by_period(list(arrival.sizes), batch_spans(examined) if may_open else {}, spent):
             with self._opening(run.opens, run.triggers) if run.opens else self.current().transaction() as changes:
                 chosen = triage.in_batches(run.batches)
-                triaged = triage.with_status(deliveries.where(chosen), Period.from_notes(changes.notes), run.opened_by)
-                intake = Intake(staged.where(chosen), triaged, {batch: sizes[batch] for batch in run.batches})
-                outcomes += self._apply(changes, intake)
-        return outcomes
-
-    def _apply(self, changes: Transaction, intake: Intake) -> list[LoadOutcome]:
-        self._quarantine(changes, intake)
-        outcomes, _ = run_together(self.spark, lambda: self._log(changes, intake), lambda: self.step(changes, intake))
-        mark_completed(changes, intake.sizes)
+                triaged = triage.with_status(examined.where(chosen), Period.from_notes(changes.notes), run.opened_by)
+                sizes = {batch: arrival.sizes[batch] for batch in run.batches}
+                intake = Intake(arrival.staged.where(chosen), triaged, sizes, arrival.continues)
+                self._quarantine(changes, intake)
+                outcomes += self.apply(changes, intake)
+                done = [arrival.continues] if arrival.continues else run.batches
+                mark_completed(changes, {batch: arrival.deliveries[batch] for batch in done})
         return outcomes
 
     @contextmanager
@@ -202,7 +224,7 @@ class Warehouse:
                 changes.create(table)
             changes.notes.update(
                 period.to_notes() if period else {},
-                completed=notes.get("completed", {}),
+                deliveries=notes.get("deliveries", {}),
                 spent_days=notes.get("spent_days", []) + [day.isoformat() for day in triggers],
                 last_keys=dict.fromkeys(SURROGATE_KEYS, 0),
                 facts=0,
@@ -210,10 +232,9 @@ class Warehouse:
             yield changes
 
     def _quarantine(self, changes: Transaction, intake: Intake) -> None:
-        earlier = changes.folders_of(QUARANTINE.name)
-        steps.quarantine_refused(changes, intake)
-        if self.strict and (offender := changes.read(QUARANTINE, skip=earlier).first()):
+        if self.strict and (offender := triage.refused_rows(intake.staged, intake.triaged).first()):
             raise BatchRefused(f"batch {offender.load_ts}: transaction {offender.trans_id}: {offender.violations}")
+        steps.quarantine_refused(changes, intake)
 
     def _log(self, changes: Transaction, intake: Intake) -> list[LoadOutcome]:
         statuses = intake.triaged.groupBy("load_ts", "status").count().collect()

@@ -16,7 +16,7 @@ from cardmart.plans.feed.staging import (
     stage_whole_files,
 )
 from cardmart.schema import FEED_LINES, QUARANTINE, STAGED
-from cardmart.sources.csv_feed import parse_lines, read_feed, restore_files
+from cardmart.sources.csv_feed import list_files, parse_lines, read_feed, restore_files
 from cardmart.sources.frames import literal_frame
 from cardmart.sources.store import TableStore
 from tests.support import HEADER, at, csv_line, feed_row, frame, settings, values, write_tables
@@ -86,7 +86,7 @@ def test_restored_files_parse_exactly_like_their_archive(spark, tmp_path):
     texts = [HEADER, LINE, "", LINE + "\r", LINE.replace("card-1", "a\rb"), " ", LINE, LINE]
     archive = [
         {"file_name": name, "line_no": number, "line": text, "load_ts": NIGHT}
-        for name in ("выгрузка/день 1.csv", "_hidden.csv")
+        for name in ("выгрузка/день 1.csv", "_hidden.csv", "", "@")
         for number, text in zip([1, 2, 3, 4, 5, 8, 9, 2**40], texts)
     ]
     lines = frame(spark, FEED_LINES, archive)
@@ -94,11 +94,12 @@ def test_restored_files_parse_exactly_like_their_archive(spark, tmp_path):
     assert values(read_feed(spark, str(tmp_path / "files")), "*") == values(parse_lines(lines), "*")
 
 
-def test_the_files_of_skipped_batches_are_not_opened(spark, tmp_path):
+def test_only_the_chosen_files_are_opened(spark, tmp_path):
     write_file(tmp_path / "load_ts=2025-03-04" / "day.csv", LINE)
     (tmp_path / "load_ts=2025-03-04" / "unreadable.csv.gz").write_text("not an archive")
     write_file(tmp_path / "load_ts=2025-03-05T02:00:00" / "day.csv", LINE)
-    records = read_feed(spark, str(tmp_path), skip=[at("2025-03-04")])
+    chosen = [file.path for file in list_files(spark, str(tmp_path)).collect() if file.load_ts == NIGHT]
+    records = read_feed(spark, str(tmp_path), only=chosen)
     assert values(records, "load_ts", "line_no") == [(NIGHT, 1), (NIGHT, 2)]
 
 

@@ -1,7 +1,7 @@
 """Streams that raise alerts as transactions arrive.
 
 The sequence rules work in event time: a late row takes its place in the card's order, where it can raise or
-cancel an alert. Each batch therefore rescreens the days that lateness still leaves open, and replaces them.
+cancel an alert. Each batch therefore rescreens its own cards, each from the day of its earliest new row.
 """
 
 from functools import partial
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cardmart.functions.banking import holder_details
 from cardmart.functions.clock import day_of
 from cardmart.operators import rules
-from cardmart.operators.grouping import last_per
 from cardmart.operators.skew import salted_join
 from cardmart.operators.snowflake import Snowflake, follow_holder
 from cardmart.plans.loading.intake import Intake
@@ -28,7 +27,7 @@ from cardmart.schema import (
 )
 from cardmart.sources.scratch import spilled
 from cardmart.sources.store import Transaction
-from cardmart.streaming.lateness import first_open_day, open_timeline, set_aside_untimely
+from cardmart.streaming.lateness import Rescreening, is_reopened, set_aside_untimely
 from cardmart.streaming.runner import replay
 
 EXPIRY_ALERTS = Table(
@@ -88,17 +87,16 @@ def stream_expiry_alerts(spark: SparkSession, location: str, output: str | None
 
 
 def rescreen_city_hops(changes: Transaction, intake: Intake) -> None:
-    """Replace the hop alerts of the open days: per card and day, the count of hops and the last one."""
+    """Replace the hop alerts that the batch can change: per card and day, the count of hops and the last one."""
     set_aside_untimely(changes, intake)
-    first_day = first_open_day(intake)
-    timeline = open_timeline(changes, intake, [*rules.HOP_COLUMNS, "passport_num"], rules.HOP_SPAN)
-    hops = rules.city_hops(timeline).where(day_of("trans_date") >= first_day)
+    reopened = Rescreening(changes, intake)
+    hops = rules.city_hops(reopened.timeline([*rules.HOP_COLUMNS, "passport_num"], rules.HOP_SPAN)).where(is_reopened())
     last_hop = F.expr(
         "max(struct(trans_date AS fraud_dt, trans_id, prev1.terminal_city AS from_city, terminal_city AS to_city, "
         "passport_num AS passport)) AS last"
     )
     days = hops.groupBy("card_num", day_of("trans_date").alias("fraud_day")).agg(F.count("*").alias("hops"), last_hop)
-    changes.replace_days(HOP_ALERTS, days.selectExpr("*", "last.*"), first_day)
+    reopened.replace(HOP_ALERTS, days.selectExpr("*", "last.*"))
 
 
 def stream_city_hop(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -110,13 +108,13 @@ def stream_city_hop(spark: SparkSession, location: str, output: str | None = Non
 
 
 def rescreen_amount_guessing(changes: Transaction, intake: Intake) -> None:
-    """Replace the amount-guessing alerts of the open days."""
+    """Replace the amount-guessing alerts that the batch can change."""
     set_aside_untimely(changes, intake)
-    first_day = first_open_day(intake)
+    reopened = Rescreening(changes, intake)
     columns = [*rules.GUESS_COLUMNS, *NAME_FIELDS, "passport_num", "phone"]
-    guesses = rules.amount_guesses(open_timeline(changes, intake, columns, rules.GUESS_SPAN))
+    guesses = rules.amount_guesses(reopened.timeline(columns, rules.GUESS_SPAN))
     first_try = F.col(f"prev{rules.GUESS_ATTEMPTS - 1}")
-    alerts = guesses.where(day_of("trans_date") >= first_day).select(
+    alerts = guesses.where(is_reopened()).select(
         "trans_id",
         "card_num",
         first_try["trans_date"].alias("first_dt"),
@@ -125,7 +123,7 @@ def rescreen_amount_guessing(changes: Transaction, intake: Intake) -> None:
         F.col("trans_date").alias("fraud_dt"),
         *holder_details(),
     )
-    changes.replace_days(GUESS_ALERTS, alerts, first_day)
+    reopened.replace(GUESS_ALERTS, alerts)
 
 
 def stream_amount_guessing(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -135,9 +133,7 @@ def stream_amount_guessing(spark: SparkSession, location: str, output: str | Non
 
 def known_holders(model: Snowflake) -> DataFrame:
     """Per `card_num`, as struct `stored`: the account, client and passport that its current version links to."""
-    open_cards = model.cards.where("end_dt IS NULL").join(model.directory, "card_dir_key")
-    current = last_per(open_cards.select("card_num", "card_key", "account_key"), ["card_num"], ["card_key"])
-    holders = follow_holder(current, model.accounts, model.clients)
+    holders = follow_holder(model.current_cards(), model.accounts, model.clients)
     return holders.select("card_num", F.struct(*HOLDER_CHECKS.values()).alias("stored"))
 
 

@@ -101,13 +101,16 @@ def upsert_live_clients(changes: Transaction, intake: Intake) -> None:
         "client_id", *PERSONAL_FIELDS, "trans_date AS last_trans_date", "trans_id AS last_trans_id",
         "load_ts AS create_dt", "1L AS transactions",
     )
-    clients = changes.read(LIVE_CLIENTS).unionByName(arrived).groupBy("client_id")
-    merged = clients.agg(
-        F.max(F.struct("last_trans_date", "last_trans_id", *PERSONAL_FIELDS)).alias("last"),
-        F.min("create_dt").alias("create_dt"),
-        F.sum("transactions").alias("transactions"),
-    )
-    changes.replace(LIVE_CLIENTS, merged.selectExpr("*", "last.*"))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        clients = stored.unionByName(arrived).groupBy("client_id")
+        return clients.agg(
+            F.max(F.struct("last_trans_date", "last_trans_id", *PERSONAL_FIELDS)).alias("last"),
+            F.min("create_dt").alias("create_dt"),
+            F.sum("transactions").alias("transactions"),
+        ).selectExpr("*", "last.*")
+
+    steps.update_caught(changes, LIVE_CLIENTS, intake.sieve("client_id"), merged)
 
 
 def stream_scd1_clients(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

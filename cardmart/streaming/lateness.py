@@ -1,18 +1,20 @@
 """How late a row may be for the event-time streams. The limit bounds how far back a batch can change results."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.clock import interval, midnight, timestamp
-from cardmart.operators.skew import heavy_keys
+from cardmart.functions.clock import day_of, interval, midnight
+from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.operators.timeline import Timeline
-from cardmart.operators.triage import in_batches
-from cardmart.plans.loading.intake import Intake, completed_batches
-from cardmart.schema import BY_BATCH, STAGED, TIME_ORDER, Table, feed_types
-from cardmart.sources.store import Transaction
+from cardmart.plans.loading.intake import Intake
+from cardmart.schema import BY_BATCH, STAGED, TIME_ORDER, TIMESTAMP, Table, feed_types
+from cardmart.sources.frames import broadcast_if_few
+from cardmart.sources.store import Transaction, conform
 
 ALLOWED_LATENESS = timedelta(hours=72)
 
@@ -40,17 +42,43 @@ def set_aside_untimely(changes: Transaction, intake: Intake) -> None:
     changes.append(SET_ASIDE, intake.rows.where(~is_timely()).withColumn("reason", reason))
 
 
-def open_timeline(changes: Transaction, intake: Intake, columns: Sequence[str], lookback: timedelta) -> Timeline:
-    """Each card's timely rows, of this intake and earlier ones, from `lookback` before the first open day.
-
-    The intake's rows are kept for later batches. A row is never dated after its batch, so old batches are skipped.
-    """
-    kept = Table("timely_rows", feed_types("card_num", *TIME_ORDER, *columns), (BY_BATCH,))
-    start = midnight(first_open_day(intake)) - lookback
-    recent = {batch: size for batch, size in completed_batches(changes.notes).items() if batch > start}
-    earlier = changes.read(kept).where(in_batches(recent) & (F.col("trans_date") > timestamp(start)))
-    arrived = intake.rows.where(is_timely()).selectExpr(*kept.stored_columns)
-    changes.append(kept, arrived)
-    rows = earlier.unionByName(arrived)
-    heavy = heavy_keys(rows, "card_num", at_most=sum(recent.values()) + sum(intake.sizes.values()))
-    return Timeline.of(rows, "card_num", TIME_ORDER, heavy)
+@dataclass(frozen=True)
+class Rescreening:
+    """What an intake reopens: for each of its cards, the days `since` that of its earliest timely row."""
+
+    changes: Transaction
+    intake: Intake
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        cards = self.intake.rows.where(is_timely()).groupBy("card_num").agg(F.min(day_of("trans_date")).alias("since"))
+        return broadcast_if_few(cards, self.intake.size)
+
+    def timeline(self, columns: Sequence[str], lookback: timedelta) -> Timeline:
+        """The reopened cards' timely rows, of this intake and earlier ones, from `lookback` before their `since`.
+
+        The intake's rows are kept for later batches. A row is never dated after its batch, so old batches are let go.
+        """
+        kept = Table("timely_rows", feed_types("card_num", *TIME_ORDER, *columns), (BY_BATCH,))
+        self.changes.forget_batches(kept, up_to=midnight(first_open_day(self.intake)) - lookback)
+        arrived = self.intake.rows.where(is_timely()).selectExpr(*kept.stored_columns)
+        rows = self.changes.read(kept).unionByName(arrived)
+        self.changes.append(kept, arrived)
+        self.changes.notes["rows_seen"] = self.changes.notes.get("rows_seen", 0) + self.intake.size
+
+        heavy = heavy_keys(rows, "card_num", at_most=self.changes.notes["rows_seen"])
+        within_reach = F.col("trans_date") + interval(lookback) > F.col("since").cast(TIMESTAMP)
+        return Timeline.of(salted_join(rows, self.cards, heavy, also=within_reach), "card_num", TIME_ORDER, heavy)
+
+    def replace(self, table: Table, alerts: DataFrame) -> None:
+        """Put `alerts` in place of the stored ones of the reopened cards and days."""
+        first_day = first_open_day(self.intake)
+        recent = self.changes.read(table).where(F.col("fraud_day") >= first_day)
+        reopened = self.cards.withColumnRenamed("card_num", "card")
+        standing = recent.join(reopened, F.expr("card_num = card AND fraud_day >= since"), "left_anti")
+        self.changes.replace_days(table, standing.unionByName(conform(alerts, table)), first_day)
+
+
+def is_reopened() -> Column:
+    """Whether a row of a `Rescreening` timeline is on a reopened day, and not just looked back at."""
+    return day_of("trans_date") >= F.col("since")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from cardmart.functions.banking import declined, summed, volume_measures
 from cardmart.functions.clock import time_slot, within
 from cardmart.plans.loading.intake import Intake
+from cardmart.plans.loading.steps import update_caught
 from cardmart.schema import AMOUNT, TIMESTAMP, TOTAL, Partition, Table
 from cardmart.sources.store import Transaction
-from cardmart.streaming.lateness import first_open_day, is_timely
+from cardmart.streaming.lateness import first_open_day, is_timely, set_aside_untimely
 from cardmart.streaming.runner import replay
 
 WINDOW_LENGTH = timedelta(hours=1)
@@ -48,6 +49,7 @@ CARD_SESSIONS = Table(
 
 def update_city_windows(changes: Transaction, intake: Intake) -> None:
     """Add the timely rows to the stored windows that they fall in."""
+    set_aside_untimely(changes, intake)
     sliding = F.window("trans_date", f"{WINDOW_LENGTH.seconds} seconds", f"{WINDOW_SLIDE.seconds} seconds")
     arrived = intake.rows.where(is_timely()).groupBy("terminal_city", sliding).agg(*volume_measures())
     first_day = first_open_day(intake, WINDOW_LENGTH)
@@ -95,10 +97,15 @@ def merge_sessions(fragments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
 
 def update_card_sessions(changes: Transaction, intake: Intake) -> None:
     """Merge the timely rows into the stored sessions that they could touch."""
-    first_day = first_open_day(intake, SESSION_GAP)
-    still_open = changes.read(CARD_SESSIONS).where(F.col("day") >= first_day).drop("day")
+    set_aside_untimely(changes, intake)
     arrived = session_fragments(intake.rows.where(is_timely()))
-    changes.replace_days(CARD_SESSIONS, merge_sessions(still_open.unionByName(arrived)), first_day)
+    update_caught(
+        changes,
+        CARD_SESSIONS,
+        intake.sieve("card_num"),
+        lambda stored: merge_sessions(stored.drop("day").unionByName(arrived)),
+        among=F.col("day") >= first_open_day(intake, SESSION_GAP),
+    )
 
 
 def stream_card_sessions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -27,8 +27,8 @@ def start_stream(
 def watch(job: FeedJob, landing: str, every: str | None = None) -> StreamingQuery:
     """Run a job on the typed batches that arrive in `landing`.
 
-    Spark repeats a micro-batch that was cut short. The job skips the batches it has committed, so its output is
-    neither lost nor repeated.
+    Spark repeats a micro-batch that was cut short. The job skips what it has committed, so its output is neither
+    lost nor repeated, also when the files of one batch reach it in several micro-batches.
     """
     return start_stream(staged_stream(job.store.spark, landing), job.store, lambda rows, _: job.apply(rows), every)
 

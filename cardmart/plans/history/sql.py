@@ -7,7 +7,7 @@ SELECT card_num, linked_account.account_num, account.valid_to, linked_client.cli
     client.last_name || ' ' || client.first_name || ' ' || client.patronymic AS fio,
     client.passport_num, client.passport_valid_to, client.phone,
     coalesce(card.account_key = account.account_key AND account.client_key = client.client_key, false) AS up_to_date
-FROM dim_cards_directory JOIN {current("dim_cards_hist", "card_dir_key", "card_key")} card USING (card_dir_key)
+FROM {current("dim_cards_hist JOIN dim_cards_directory USING (card_dir_key)", "card_num", "card_key")} card
 LEFT JOIN dim_accounts_hist linked_account ON linked_account.account_key = card.account_key
 LEFT JOIN {current("dim_accounts_hist", "account_num", "account_key")} account
     ON account.account_num = linked_account.account_num
@@ -97,3 +97,109 @@ SELECT '{link}' AS link, (SELECT count(*) FROM {child}) AS child_rows, (SELECT c
         ("account_client", "dim_accounts_hist", "client_key", "dim_clients_hist", "p.end_dt IS NOT NULL"),
     ]
 )
+
+_SUBJECTS = {
+    "transactions": ("trans_id", "trans_date, card_num, oper_type, amt, oper_result, terminal"),
+    "cards": ("card_num", "account_num"),
+    "accounts": ("account_num", "valid_to, client_id"),
+    "clients": ("client_id", PERSONAL),
+    "terminals": ("terminal_id", "terminal_type, terminal_city, terminal_address"),
+}
+
+_EXPECTED = f"""
+numbered AS (FROM dim_cards_hist JOIN dim_cards_directory USING (card_dir_key)),
+transactions AS (
+    SELECT *, terminal_id AS terminal
+    FROM fact_transactions LEFT JOIN numbered USING (card_key) LEFT JOIN dim_terminals_hist USING (terminal_key)
+),
+cards AS (FROM {current("numbered", "card_num", "card_key")} LEFT JOIN dim_accounts_hist USING (account_key)),
+accounts AS (
+    FROM {current("dim_accounts_hist", "account_num", "account_key")} LEFT JOIN dim_clients_hist USING (client_key)
+),
+clients AS {current("dim_clients_hist", "client_id", "client_key")},
+terminals AS {current("dim_terminals_hist", "terminal_id", "terminal_key")}"""
+
+
+def _reconciled(subject: str) -> str:
+    key, fields = _SUBJECTS[subject]
+    departures = (f"if(bool_or(h.{f} IS DISTINCT FROM o.{f}), '{f}', NULL)" for f in sorted(fields.split(", ")))
+    return f"""
+SELECT '{subject}' AS subject, business_key,
+    CASE WHEN overwrite_rows = 0 THEN 'missing' WHEN NOT known THEN 'extra' WHEN overwrite_rows > 1 THEN 'repeated'
+        WHEN departed <> '' THEN 'different' END AS issue,
+    overwrite_rows, if(known AND overwrite_rows > 0, departed, '') AS differences
+FROM (
+    SELECT coalesce(h.{key}, o.{key}) AS business_key, count(h.{key}) > 0 AS known, count(o.{key}) AS overwrite_rows,
+        concat_ws(',', {", ".join(departures)}) AS departed
+    FROM {subject} h FULL JOIN overwrite_{subject} o ON h.{key} = o.{key} GROUP BY 1
+) WHERE issue IS NOT NULL"""
+
+
+def _backfilled(subject: str) -> str:
+    key, fields = _SUBJECTS[subject]
+    stored = f"FROM overwrite_{subject} o WHERE o.{key} = h.{key}"
+    versions = "numbered" if subject == "cards" else f"dim_{subject}_hist"
+    audit = f"""
+    coalesce((SELECT min(create_dt) {stored}), (SELECT min(v.start_dt) FROM {versions} v WHERE v.{key} = h.{key}))
+        AS create_dt,
+    if(differences <> '', {_NEXT_DAY}, (SELECT max(update_dt) {stored})) AS update_dt"""
+    return f"""
+SELECT '{subject}' AS subject, {key} AS business_key,
+    CASE WHEN issue = 'missing' THEN 'inserted' WHEN differences <> '' THEN 'updated' ELSE 'kept' END AS action,
+    {fields}, {"" if subject == "transactions" else audit}
+FROM {subject} h LEFT JOIN ({_reconciled(subject)}) r ON r.business_key = h.{key}"""
+
+
+_VERSIONS = """(
+    SELECT 'terminals' AS dimension, terminal_id AS entity, terminal_key AS version_key, NULL::bigint AS parent_key,
+        start_dt, end_dt FROM dim_terminals_hist
+    UNION ALL SELECT 'clients', client_id, client_key, NULL, start_dt, end_dt FROM dim_clients_hist
+    UNION ALL SELECT 'accounts', account_num, account_key, client_key, start_dt, end_dt FROM dim_accounts_hist
+    UNION ALL SELECT 'cards', card_dir_key::varchar, card_key, account_key, start_dt, end_dt FROM dim_cards_hist
+)"""
+_NEXT_DAY = f"(SELECT max(start_dt) + INTERVAL 1 DAY FROM {_VERSIONS})"
+
+OVERWRITE_MODEL_RECONCILIATION = f"WITH {_EXPECTED} {' UNION ALL '.join(map(_reconciled, _SUBJECTS))}"
+OVERWRITE_MODEL_BACKFILL = f"WITH {_EXPECTED} {' UNION ALL BY NAME '.join(map(_backfilled, _SUBJECTS))}"
+
+
+def _relinked(versions: str, child: str, parent: str, linking_keys: str) -> str:
+    """`<child>_done`: all `versions`, with the open ones of `child` moved onto their parents' open ones."""
+    return f"""
+{child}_moves AS (
+    SELECT v.*, current.version_key AS current_key
+    FROM {versions} v
+    LEFT JOIN {versions} linked ON v.dimension = '{child}' AND v.end_dt IS NULL
+        AND linked.dimension = '{parent}' AND linked.version_key = v.parent_key AND linked.end_dt IS NOT NULL
+    LEFT JOIN (FROM {versions} WHERE dimension = '{parent}' AND end_dt IS NULL) current
+        ON current.entity = linked.entity
+),
+{child}_done AS (
+    SELECT dimension, entity, version_key, parent_key, start_dt, if(current_key IS NULL, end_dt, {_NEXT_DAY}) AS end_dt
+    FROM {child}_moves
+    UNION ALL
+    SELECT dimension, entity, row_number() OVER (ORDER BY {"entity::bigint" if child == "cards" else "entity"})
+        + greatest((SELECT max(version_key) FROM {versions} WHERE dimension = '{child}'), ({linking_keys})),
+        current_key, {_NEXT_DAY}, NULL
+    FROM {child}_moves WHERE current_key IS NOT NULL
+)"""
+
+
+HISTORY_REPAIR = f"""
+WITH chained AS (
+    SELECT * REPLACE (
+        coalesce(lead(start_dt) OVER (PARTITION BY dimension, entity ORDER BY version_key), end_dt) AS end_dt)
+    FROM {_VERSIONS}
+),
+{_relinked("chained", "accounts", "clients", "SELECT max(account_key) FROM dim_cards_hist")},
+{_relinked("accounts_done", "cards", "accounts", "SELECT max(card_key) FROM fact_transactions")},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY dimension, entity ORDER BY version_key) AS n FROM cards_done)
+SELECT v.dimension, v.entity, v.n AS version_no, v.version_key,
+    CASE WHEN old.entity IS NULL THEN 'added' WHEN old.end_dt IS DISTINCT FROM v.end_dt THEN 'redated' ELSE 'kept' END
+        AS action,
+    parent.n AS parent_version_no, v.start_dt, v.end_dt
+FROM numbered v
+LEFT JOIN {_VERSIONS} old ON old.dimension = v.dimension AND old.version_key = v.version_key
+LEFT JOIN numbered parent
+    ON parent.dimension = if(v.dimension = 'cards', 'accounts', 'clients') AND parent.version_key = v.parent_key
+"""

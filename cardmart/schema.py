@@ -110,6 +110,10 @@ HOLDER_COLUMNS = {"passport": "string", "fio": "string", "phone": "string"}
 # Inputs.
 FEED_LINES = Table("feed_lines", {**LINE_POSITION, "line": "string", "load_ts": TIMESTAMP})
 STAGED = Table("stg_data", {**FEED_TYPES, "load_ts": TIMESTAMP})
+CORRECTIONS = Table(
+    "stg_corrections",
+    {"correction_id": "bigint", "source_load_ts": TIMESTAMP, "source_trans_id": "string", **STAGED.columns},
+)
 FRAUD_LABELS = Table("fraud_labels", {"trans_id": "string", "is_fraud": "int"})
 TABLE_OPERATIONS = Table(
     "table_operations",

@@ -89,8 +89,23 @@ class _Bank:
             "stg_data": self._staged([april_first + timedelta(n) for n in (-2, -1, 0)], [f["trans_id"] for f in facts]),
             "feed_lines": self._lines([april_first + timedelta(n) for n in (0, 1)]),
             "table_operations": [self._operation() for _ in range(60)],
+            "overwrite_transactions": self._drifted(facts, card_num="card-0", terminal="T0"),
+            "overwrite_terminals": self._drifted(self.terminals[-30:]),
+            "overwrite_clients": self._drifted(self.clients[-30:]),
+            "overwrite_accounts": self._drifted(self.accounts[-30:], client_id="c0"),
+            "overwrite_cards": self._drifted(
+                [{"card_num": f"card-{n}", "account_num": f"account-{n}"} for n in range(30)]
+            ),
         }
 
+    def _drifted(self, rows: list[dict], **links: str) -> list[dict]:
+        """Most of the rows, a few of them twice, as a table of the overwrite model."""
+        return [
+            row | links | {"create_dt": FIRST_DAY + copy * TICK, "update_dt": self.rng.choice([None, LAST_DAY])}
+            for row in rows
+            for copy in range(self.rng.choice([0, 1, 1, 1, 1, 2]))
+        ]
+
     def _history(self, key: str, entity: str, name, attributes) -> list[dict]:
         owners = [*range(ENTITIES), *self.rng.choices(range(ENTITIES), k=15), *[0] * 50]
         self.rng.shuffle(owners)

@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart import schema
 from cardmart.domain import PAYMENT, SUCCESS
 from cardmart.operators.skew import SLICE_ROWS_SETTING
+from cardmart.plans.history.overwrite_model import SUBJECTS
 from cardmart.sources.frames import literal_frame
 
-INPUT_TABLES = (*schema.HISTORY_MODEL, schema.STAGED, schema.FEED_LINES, schema.FRAUD_LABELS, schema.TABLE_OPERATIONS)
+OVERWRITE_TABLES = tuple(schema.Table(f"overwrite_{subject.name}", subject.table.columns) for subject in SUBJECTS)
+STORED_TABLES = (*schema.HISTORY_MODEL, *OVERWRITE_TABLES)
+FEEDS = (schema.STAGED, schema.CORRECTIONS, schema.FEED_LINES)
+INPUT_TABLES = (*STORED_TABLES, *FEEDS, schema.FRAUD_LABELS, schema.TABLE_OPERATIONS)
 HEADER = ",".join(schema.FEED_COLUMNS)
 
 # Settings under which tiny tables take the paths of large ones: sliced timelines and salted shuffle joins.
@@ -83,7 +87,7 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write a folder of input tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for table in INPUT_TABLES:
-        absent = "load_ts" if table in schema.HISTORY_MODEL else None
+        absent = "load_ts" if table in STORED_TABLES else None
         arrow_schema = pa.schema({name: _ARROW_TYPES[type_] for name, type_ in table.columns.items() if name != absent})
         pq.write_table(pa.Table.from_pylist(tables.get(table.name, []), arrow_schema), folder / f"{table.name}.parquet")
     return str(folder)

@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.plans.feed.staging import FILE_STATUS, STAGING, stage_files, stage_whole_files
 from cardmart.plans.fraud.report import fraud_report_backfill, fraud_report_daily
+from cardmart.plans.history.overwrite_model import mend_overwrite_model, overwrite_model_reconciliation
+from cardmart.plans.history.repair import repair_history
 from cardmart.plans.loading import steps
+from cardmart.plans.loading.corrections import CORRECTION_LOG, load_corrections
 from cardmart.plans.loading.intake import FeedJob
 from cardmart.plans.loading.nightly import run_nightly
 from cardmart.plans.loading.warehouse import LOAD_LOG, Warehouse
-from cardmart.schema import STAGED
+from cardmart.plans.maintenance import vacuum
+from cardmart.plans.maintenance.catalog import publish_period
+from cardmart.schema import CORRECTIONS, STAGED
 from cardmart.session import build_session
 from cardmart.sources.frames import literal_frame
 from cardmart.sources.store import TableStore
@@ -61,11 +66,47 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Stage, load and screen every new batch of CSV files."""
-    outcomes = run_nightly(spark, args.files, args.warehouse, args.load_ts, args.repair_dates)
+    """Stage, load and screen every CSV file that the warehouse has not read yet."""
+    outcomes = run_nightly(spark, args.files, args.warehouse, args.load_ts, args.repair_dates, args.strict)
     return literal_frame(spark, outcomes, LOAD_LOG.columns)
 
 
+def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load corrections of quarantined rows."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load_corrections(warehouse, open_tables(spark, args.staging).read(CORRECTIONS))
+    return warehouse.current().read(CORRECTION_LOG).groupBy("load_ts", "status").count()
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check that the overwrite model agrees with the history model, and fail if it does not."""
+    if args.mend:
+        mend_overwrite_model(Warehouse(spark, args.warehouse).current(), datetime.now())
+    issues = overwrite_model_reconciliation(spark, args.warehouse).groupBy("subject", "issue").count().collect()
+    if issues:
+        counts = ", ".join(f"{count} {issue} {subject}" for subject, issue, count in sorted(issues))
+        raise SystemExit(f"the models disagree: {counts}")
+    print("the models agree")
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Close broken version chains, and move open versions onto their parents' current ones as of the last load."""
+    warehouse = Warehouse(spark, args.warehouse)
+    repair_history(warehouse.current(), max(warehouse.completed(), default=None))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the current period's small files, and list the folders that it no longer needs."""
+    period = Warehouse(spark, args.warehouse).current()
+    vacuum.compact(period)
+    return literal_frame(spark, [(path,) for path in period.snapshot().unused_paths()], {"unused": "string"})
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the current period queryable by name in a database of the session's catalog."""
+    publish_period(Warehouse(spark, args.warehouse).current(), args.database)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream over a landing folder."""
     store = TableStore(spark, args.output)
@@ -102,6 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         for name in locations:
             options.add_argument(name)
+        if "warehouse" in locations and action is not publish:
+            options.add_argument("--database", help="afterwards, publish the warehouse to this database")
         if "files" in locations:
             options.add_argument("--load-ts", type=datetime.fromisoformat, help="for files outside a batch folder")
             options.add_argument("--repair-dates", action="store_true", help="exchange day and month of trans_date")
@@ -118,7 +161,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--day", type=date.fromisoformat, help="default: the day of the latest transaction")
     options.add_argument("--all-days", action="store_true", help="rebuild the report of the whole period")
 
-    command(nightly, "files", "warehouse")
+    options = command(nightly, "files", "warehouse")
+    options.add_argument("--strict", action="store_true", help="fail at a malformed line or a refused row")
+
+    command(correct, "staging", "warehouse")
+    command(reconcile, "warehouse").add_argument("--mend", action="store_true", help="first mend the overwrite model")
+    command(repair, "warehouse")
+    command(compact, "warehouse")
+    command(publish, "warehouse", "database")
 
     options = command(stream, "landing", "output")
     options.add_argument("--kind", required=True, choices=["csv", *STREAM_STEPS])
@@ -135,6 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    result = args.action(build_session(), args)
+    spark = build_session()
+    result = args.action(spark, args)
+    if getattr(args, "database", None) and args.action is not publish:
+        publish(spark, args)
     if result is not None:
         result.show(truncate=False)

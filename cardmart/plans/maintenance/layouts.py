@@ -1,5 +1,7 @@
 """Writing tables in a chosen physical layout, and measuring what was written."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from cardmart.operators.snowflake import Snowflake
 from cardmart.schema import ACCOUNTS, CARDS, CLIENTS, FACT, Dimension, Partition, Table
 from cardmart.session import run_together
 from cardmart.sources.csv_feed import read_export, write_export
+from cardmart.sources.files import Folder
 from cardmart.sources.frames import literal_frame, union_all
 from cardmart.sources.scratch import new_folder
 from cardmart.sources.tables import open_tables, output_store
@@ -106,12 +109,18 @@ def expiry_band_layout(spark: SparkSession, location: str, output: str | None =
 def flat_records(model: Snowflake) -> DataFrame:
     """Every fact as a feed record, from the versions it links to; null behind a missing link."""
     holders = model.holders("left").join(model.directory, "card_dir_key", "left")
-    records = model.look_up(model.with_terminal(model.fact, "left"), CARDS, holders, "left")
+    records = model.look_up(model.with_terminal(model.fact, "left"), CARDS, holders, "left", wide=True)
     return records.withColumnsRenamed({"client_id": "client", "terminal_id": "terminal"})
 
 
 def transaction_flat_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Export every stored transaction as a twenty-column CSV record, one folder per day, and read them back."""
-    folder = output or new_folder(spark, "export")
-    write_export(flat_records(Snowflake.open(spark, location)), folder)
-    return read_export(spark, folder)
+    """Export every stored transaction as a twenty-column CSV record, one folder per day, and read them back.
+
+    Each run adds the next of `export=0001`, `export=0002`, … to `output`, where it appears once it is complete.
+    """
+    exports, draft = Folder(spark, output or new_folder(spark, "export")), f"_draft-{uuid4().hex}"
+    write_export(flat_records(Snowflake.open(spark, location)), f"{exports.path}/{draft}")
+    numbers = [int(name.removeprefix("export=")) for name in exports.names() if name.startswith("export=")]
+    name = f"export={max(numbers, default=0) + 1:04d}"
+    exports.publish(draft, name)
+    return read_export(spark, f"{exports.path}/{name}")

@@ -80,15 +80,24 @@ def refresh_statistics(changes: Transaction, tables: Sequence[Table]) -> None:
     changes.replace(COLUMN_STATISTICS, merge_summaries(union_all([*parts, earlier])))
 
 
+def log_operation(changes: Transaction, action: str, moment: datetime) -> DataFrame:
+    """Note that both models underwent an action, and return the log of each action's last time."""
+    times = changes.notes.setdefault("maintenance", {})
+    times[action] = moment.isoformat()
+    user = changes.spark.sparkContext.sparkUser()
+    entries = [
+        (number, WAREHOUSE_SCHEMA, table.name, user, name, None, datetime.fromisoformat(time))
+        for number, table in enumerate((*OVERWRITE_MODEL, *HISTORY_MODEL), 1)
+        for name, time in times.items()
+    ]
+    return literal_frame(changes.spark, entries, TABLE_OPERATIONS.columns)
+
+
 def refresh_metadata(changes: Transaction, moment: datetime) -> None:
     """After a load, refresh the statistics and profiles of both models, noting `moment` as their last analysis."""
     # The versioned facts are written last, so the other tables are planned while that write is still running.
     tables = sorted((*OVERWRITE_MODEL, *HISTORY_MODEL), key=lambda table: table is FACT)
-    user = changes.spark.sparkContext.sparkUser()
-    entries = [
-        (number, WAREHOUSE_SCHEMA, table.name, user, "ANALYZE", None, moment) for number, table in enumerate(tables, 1)
-    ]
-    log = literal_frame(changes.spark, entries, TABLE_OPERATIONS.columns)
+    log = log_operation(changes, "ANALYZE", moment)
     run_together(
         changes.spark, lambda: refresh_statistics(changes, tables), lambda: refresh_profiles(changes, changes, log)
     )

@@ -59,7 +59,10 @@ def test_the_export_can_be_read_as_a_feed(spark, data_root, tmp_path):
     as_feed = read_feed(spark, str(tmp_path / "export")).where(is_data_line())
     assert values(as_feed, *FEED_COLUMNS) == values(exported, *FEED_COLUMNS)
     days = {f"trans_day={moment.date()}" for (moment,) in values(exported, "trans_date")}
-    assert {folder.name for folder in (tmp_path / "export").glob("trans_day=*")} == days
+    assert {folder.name for folder in (tmp_path / "export").glob("export=0001/trans_day=*")} == days
+
+    again = transaction_flat_export(spark, str(data_root / "sf0.001"), str(tmp_path / "export"))
+    assert values(again, *FEED_COLUMNS) == values(exported, *FEED_COLUMNS)
 
 
 def test_published_tables_have_statistics_and_join_without_shuffling_the_dimension(spark, awkward_bank, capsys):

@@ -1,18 +1,24 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from cardmart.operators import snowflake
 from cardmart.operators.grouping import join_summary
+from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import heavy_keys, salted_join
+from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.triage import examine
 from cardmart.plans.activity import timelines
 from cardmart.plans.fraud import backtests, daily_rules, report
 from cardmart.plans.marts import turnover
+from cardmart.plans.models.features import with_past_declines
 from cardmart.schema import FACT, STAGED
 from cardmart.sources.tables import open_tables
-from tests.support import at, settings, values
+from tests.small_bank import bank, fact
+from tests.support import at, settings, values, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -56,15 +62,24 @@ def test_the_rows_of_a_daily_batch_are_shuffled_once_for_triage(spark, awkward_b
     tables = open_tables(spark, awkward_bank)
     with settings(spark, NO_BROADCASTS):
         plan = plan_of(examine(tables.read(STAGED), tables.read(FACT), {at("2025-03-21"): 10**9}))
-    assert plan.count("Exchange") == 2
+    assert plan.count("Exchange hashpartitioning(trans_id") == 2
     assert "SortMergeJoin" in plan
 
 
-def test_a_small_batch_filters_the_stored_ids_by_broadcast(spark, awkward_bank, plan_of):
+def test_a_batch_of_any_size_filters_the_stored_ids_by_broadcast(spark, awkward_bank, plan_of):
     tables = open_tables(spark, awkward_bank)
-    for rows, filtered in ((1_000, True), (10**9, False)):
+    for rows in (1_000, 10**9):
         plan = plan_of(examine(tables.read(STAGED), tables.read(FACT), {at("2025-03-21"): rows}))
-        assert bool(re.search("BroadcastHashJoin .* LeftSemi", plan)) == filtered
+        assert re.search("BroadcastHashJoin .* LeftSemi", plan)
+
+
+def test_a_sieve_of_many_keys_catches_them_all_and_few_others(spark):
+    stored = spark.range(100_000).selectExpr("string(id) AS key", "id % 20 = 0 AS wanted")
+    with settings(spark, NO_BROADCASTS):
+        sieve = Sieve.of(stored.where("wanted"), "key", at_most=5_000)
+    caught = dict(values(sieve.caught(stored).groupBy("wanted").count(), "*"))
+    assert caught[True] == 5_000 and caught[False] < 2_000
+    assert sieve.passed(stored).count() == 95_000 - caught[False]
 
 
 def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, as_if_large):
@@ -77,6 +92,22 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, as_if
         assert values(joined, "trans_id", "found") == values(rows.join(table, "key", "left"), "trans_id", "found")
 
 
+def test_hot_cards_and_terminals_are_salted_in_alerts_pairs_and_features(spark, tmp_path, as_if_large, plan_of):
+    model = Snowflake.open(spark, write_tables(tmp_path, **bank(*(fact(str(n), "20", terminal=n) for n in range(300)))))
+    joins = [
+        model.with_client(model.fact.withColumn("client_key", model.fact.card_key)),
+        model.with_card(model.fact.groupBy("card_key", "terminal_key").count()),
+        with_past_declines(model.fact, model.fact, "card_key", None, "odds"),
+    ]
+    assert all(re.search(r"hashpartitioning\(card_key\S+ _salt", plan_of(rows)) for rows in joins)
+
+
+def test_all_hot_keys_of_the_facts_come_from_one_sample(spark, awkward_bank, as_if_large):
+    with patch.object(snowflake, "heavy_keys_of", wraps=snowflake.heavy_keys_of) as sampling:
+        report.repeat_offenders(spark, awkward_bank)
+    assert sampling.call_count == 1
+
+
 def test_a_join_to_an_aggregate_splits_a_hot_key(spark, plan_of):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",

@@ -1,29 +1,46 @@
 """Column statistics that can be merged, so that a table that only grows is never scanned twice."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.schema import Table
+from cardmart.sources.frames import literal_frame, union_all
 
 # 2^14 buckets: a standard error of 0.8% in at most 16 kB.
 SKETCH_BITS = 14
 
 
-def summarise_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per business column with its counts, longest text and distinct-value sketch, from a single scan."""
+def summarise_columns(parts: Mapping[Table, DataFrame]) -> DataFrame:
+    """One row per table and business column with its counts, longest text and distinct-value sketch.
+
+    Columns are lined up by position, so that all the tables share one scan and one aggregate.
+    """
+    names = {table: [name for name in table.columns if name != "load_ts"] for table in parts}
 
-    def summary(name: str, type_: str) -> str:
-        longest = f"max(length({name}))" if type_ == "string" else "CAST(NULL AS int)"
+    def lined_up(table: Table) -> DataFrame:
+        columns = list(enumerate(names[table]))
+        hashes = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS hash{place}" for place, name in columns)
+        lengths = (f"length({name}) AS length{place}" for place, name in columns if table.columns[name] == "string")
+        return parts[table].selectExpr(f"'{table.name}' AS table_name", "1 AS one", *hashes, *lengths)
+
+    def summary(place: int) -> str:
+        name = " ".join(f"WHEN '{table.name}' THEN '{own[place]}'" for table, own in names.items() if place < len(own))
+        longest = f"max(length{place})" if f"length{place}" in rows.columns else "int(NULL)"
         return (
-            f"struct('{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count, "
-            f"{longest} AS max_length, "
-            f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {SKETCH_BITS}) AS sketch)"
+            f"struct(CASE table_name {name} END AS column_name, count(one) AS row_count, "
+            f"count(one) - count(hash{place}) AS null_count, {longest} AS max_length, "
+            f"hll_sketch_agg(hash{place}, {SKETCH_BITS}) AS sketch)"
         )
 
-    summaries = ", ".join(summary(name, type_) for name, type_ in table.columns.items() if name != "load_ts")
-    return rows.selectExpr(f"array({summaries}) AS summaries").selectExpr(
-        f"'{table.name}' AS table_name", "inline(summaries)"
-    )
+    # A row of nulls per table keeps the empty ones in the result.
+    spark = next(iter(parts.values())).sparkSession
+    every_table = literal_frame(spark, [(table.name,) for table in parts], {"table_name": "string"})
+    rows = union_all([every_table, *map(lined_up, parts)])
+    summaries = ", ".join(map(summary, range(max(map(len, names.values())))))
+    summarised = rows.groupBy("table_name").agg(F.expr(f"array({summaries}) AS summaries"))
+    return summarised.selectExpr("table_name", "inline(summaries)").where("column_name IS NOT NULL")
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:

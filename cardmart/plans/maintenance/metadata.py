@@ -67,17 +67,17 @@ def refresh_statistics(changes: Transaction, tables: Sequence[Table]) -> None:
     If a table has only been appended to since the last refresh, just the added folders are read.
     """
     summarised = changes.notes.setdefault("summarised", {})
-    parts, extended = [], []
+    parts, extended = {}, []
     for table in tables:
         folders, known = changes.folders_of(table.name), set(summarised.get(table.name, ()))
         if known and known.issubset(folders):
             extended.append(table.name)
         else:
             known = set()
-        parts.append(summarise_columns(changes.read(table, skip=known), table))
+        parts[table] = changes.read(table, skip=known)
         summarised[table.name] = folders
     earlier = changes.read(COLUMN_STATISTICS).where(F.col("table_name").isin(extended)).drop("distinct_estimate")
-    changes.replace(COLUMN_STATISTICS, merge_summaries(union_all([*parts, earlier])))
+    changes.replace(COLUMN_STATISTICS, merge_summaries(summarise_columns(parts).unionByName(earlier)))
 
 
 def log_operation(changes: Transaction, action: str, moment: datetime) -> DataFrame:

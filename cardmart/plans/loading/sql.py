@@ -1,7 +1,19 @@
 """The load jobs' results in DuckDB SQL."""
 
 from cardmart.plans.feed.sql import PARSED
-from cardmart.plans.sql import EARLIEST_DAY, HOLDER, PERSONAL, UNSEEN, USABLE, all_alerts, current, money, usable_rows
+from cardmart.plans.sql import (
+    EARLIEST_DAY,
+    HOLDER,
+    PERSONAL,
+    RECORD,
+    UNSEEN,
+    USABLE,
+    VIOLATIONS,
+    all_alerts,
+    current,
+    money,
+    usable_rows,
+)
 
 _PLACE = "terminal_type, terminal_city, terminal_address"
 
@@ -108,7 +120,7 @@ SELECT {key}, {attributes}, min(load_ts) OVER w AS create_dt, max(load_ts) FILTE
 FROM steps WINDOW w AS (PARTITION BY {key}) QUALIFY load_ts = max(load_ts) OVER w"""
 
 
-def _periods(batches: str, stored: str) -> str:
+def _periods(batches: str, stored: str, loaded: str = "loaded") -> str:
     """`batches` with their period, `routed` usable rows with their outcome, and the `loaded` ones."""
     return f"""
 origin AS (SELECT min(trans_date)::date AS day, count(*) AS facts FROM {stored}),
@@ -138,7 +150,7 @@ routed AS MATERIALIZED (
         FROM usable JOIN batches USING (load_ts)
     )
 ),
-loaded AS (SELECT * FROM routed WHERE outcome = 'loaded')"""
+{loaded} AS (SELECT * FROM routed WHERE outcome = 'loaded')"""
 
 
 _LOADED = f"{UNSEEN}, loaded AS (SELECT 0 AS period, * FROM unseen)"
@@ -271,8 +283,8 @@ FROM stages s
 UNION ALL {" UNION ALL ".join(map(_history_seen, _DIMENSIONS))}
 """
 
-CSV_TO_FRAUD_REPORT = f"""
-WITH {PARSED}, {usable_rows("(FROM repaired WHERE sound)")},
+_NIGHTS = f"""
+{PARSED}, {usable_rows("(FROM repaired WHERE sound)")},
 {_periods("feed_lines", "(FROM fact_transactions WHERE false)")}, {_ALL_MERGES},
 nights AS (
     SELECT b.load_ts, f.trans_id, f.trans_date, f.amt, f.oper_result, c.card_dir_key, t.terminal_city, a.valid_to,
@@ -283,6 +295,81 @@ nights AS (
     JOIN cards_all c ON c.period = f.period AND c.card_key = f.card_key
     JOIN accounts_all a ON a.period = c.period AND a.account_key = c.account_key
     JOIN clients_all p ON p.period = a.period AND p.client_key = a.client_key
-), {all_alerts("nights", "load_ts, card_dir_key")}
+), {all_alerts("nights", "load_ts, card_dir_key")}"""
+
+CSV_TO_FRAUD_REPORT = f"""
+WITH {_NIGHTS}
 SELECT load_ts, trans_id, fraud_code, trans_date AS fraud_dt, {HOLDER} FROM alerts WHERE trans_date::date = latest_day
 """
+
+# A second delivery is stated as a batch of its own, one microsecond after the first.
+LATE_FILE_LOAD = f"""
+WITH delivered AS (
+    SELECT * REPLACE (load_ts + to_microseconds(delivery - 1) AS load_ts), load_ts AS night
+    FROM (SELECT *, if(file_name = min(file_name) OVER (PARTITION BY load_ts), 1, 2) AS delivery FROM feed_lines)
+), {_NIGHTS.replace("feed_lines", "delivered")},
+lines AS (
+    SELECT load_ts, file_name, CASE WHEN NOT sound THEN 'malformed' WHEN flawed THEN 'invalid'
+        WHEN outcome IS NULL THEN 'conflicting'
+        WHEN row_number() OVER (PARTITION BY load_ts, trans_id, sound, flawed ORDER BY file_name, line_no) > 1
+            THEN 'repeated'
+        ELSE outcome END AS fate
+    FROM (SELECT *, {VIOLATIONS} <> '' AS flawed FROM repaired)
+    LEFT JOIN (SELECT load_ts, trans_id, outcome FROM routed) USING (load_ts, trans_id)
+),
+states AS (
+    SELECT load_ts, period_start,
+        (SELECT count(*) FROM loaded l WHERE l.period = b.period AND l.load_ts <= b.load_ts) AS period_rows,
+        (SELECT count(*) FROM alerts a WHERE a.load_ts = b.load_ts AND trans_date::date = latest_day) AS day_alerts
+    FROM batches b
+)
+SELECT night AS load_ts, file_name, delivery, count(*) FILTER (fate = 'malformed') AS malformed,
+    count(*) FILTER (fate = 'invalid') AS invalid, count(*) FILTER (fate = 'conflicting') AS conflicting,
+    count(*) FILTER (fate = 'repeated') AS repeated, count(*) FILTER (fate = 'out_of_period') AS out_of_period,
+    count(*) FILTER (fate = 'resent') AS resent, count(*) FILTER (fate = 'loaded') AS loaded,
+    period_start, period_rows, day_alerts
+FROM (SELECT DISTINCT night, load_ts, file_name, delivery FROM delivered)
+JOIN states USING (load_ts) LEFT JOIN lines USING (load_ts, file_name)
+GROUP BY night, file_name, delivery, period_start, period_rows, day_alerts
+"""
+
+QUARANTINE_RELOAD = f"""
+WITH {USABLE}, {_periods("stg_data", "fact_transactions", loaded="fed")},
+latest AS (
+    SELECT coalesce(max(period), 0) AS period, coalesce(arg_max(period_start, load_ts), {EARLIEST_DAY}) AS first_day
+    FROM batches
+),
+quarantined AS (
+    SELECT load_ts, trans_id FROM checked WHERE violations <> ''
+    UNION SELECT load_ts, trans_id FROM checked ANTI JOIN (FROM routed WHERE inside) USING (load_ts, trans_id)
+),
+sent AS (
+    SELECT *, {VIOLATIONS} AS flaws, EXISTS (
+        FROM quarantined q WHERE q.load_ts = c.source_load_ts AND q.trans_id IS NOT DISTINCT FROM c.source_trans_id
+    ) AS matched
+    FROM stg_corrections c, latest
+),
+screened AS (
+    SELECT *, CASE WHEN NOT matched THEN 'unmatched' WHEN flaws <> '' THEN 'invalid'
+        WHEN count(DISTINCT struct_pack({RECORD})) OVER copies > 1 THEN 'conflict'
+        WHEN correction_id > min(correction_id) OVER copies THEN 'repeated'
+        WHEN (trans_date >= first_day AND trans_date < first_day + INTERVAL 1 MONTH) IS NOT TRUE THEN 'out_of_period'
+        WHEN period = 0 AND trans_id IN (SELECT trans_id FROM fact_transactions)
+            OR trans_id IN (SELECT trans_id FROM fed JOIN latest USING (period)) THEN 'resent' END AS refusal
+    FROM sent WINDOW copies AS (PARTITION BY load_ts, trans_id, matched, flaws)
+),
+judged AS MATERIALIZED (
+    SELECT *, coalesce(refusal, if(load_ts > min(load_ts) OVER (PARTITION BY trans_id, refusal), 'resent', 'loaded'))
+        AS status
+    FROM screened
+),
+loaded AS (
+    SELECT period, {RECORD}, load_ts, client_id, terminal_id, NULL::bigint AS correction_id FROM fed
+    UNION ALL SELECT period, {RECORD}, load_ts, client, terminal, correction_id FROM judged WHERE status = 'loaded'
+), {_ALL_MERGES}
+SELECT correction_id, j.load_ts, j.trans_id, status, if(status = 'invalid', flaws, NULL) AS violations,
+    c.version_no AS card_version_no, t.version_no AS terminal_version_no
+FROM judged j LEFT JOIN terminals_rows f USING (correction_id)
+LEFT JOIN cards_all c ON c.period = f.period AND c.card_key = f.card_key
+LEFT JOIN terminals_all t ON t.period = f.period AND t.terminal_key = f.terminal_key
+"""

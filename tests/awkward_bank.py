@@ -73,7 +73,7 @@ class _Bank:
     def tables(self) -> dict[str, list[dict]]:
         facts = self._facts()
         april_first = datetime(2025, 4, 1)
-        return {
+        tables = {
             "dim_terminals_hist": self.terminals,
             "dim_clients_hist": self.clients,
             "dim_accounts_hist": self.accounts,
@@ -97,6 +97,18 @@ class _Bank:
                 [{"card_num": f"card-{n}", "account_num": f"account-{n}"} for n in range(30)]
             ),
         }
+        return tables | {"stg_corrections": self._corrections(tables["stg_data"])}
+
+    def _corrections(self, staged: list[dict]) -> list[dict]:
+        """Corrections of any staged rows, refused or not, that share a few ids and come in two batches."""
+        suspects = [row for row in staged if any(flaw.items() <= row.items() for flaw in FLAWS)] + staged[:5]
+        fixes = [row | {"trans_id": f"fix-{self.rng.randrange(25)}"} for row in self.rng.sample(staged, 30)]
+        return [
+            self.rng.choice(fixes + staged[-3:] + suspects[:3])
+            | {"correction_id": BIG_KEY - number, "load_ts": datetime(2025, 4, self.rng.choice([3, 4]))}
+            | {"source_load_ts": source["load_ts"], "source_trans_id": source["trans_id"]}
+            for number, source in enumerate(self.rng.choices(suspects, k=70))
+        ]
 
     def _drifted(self, rows: list[dict], **links: str) -> list[dict]:
         """Most of the rows, a few of them twice, as a table of the overwrite model."""

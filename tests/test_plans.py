@@ -99,7 +99,7 @@ def test_hot_cards_and_terminals_are_salted_in_alerts_pairs_and_features(spark,
         model.with_card(model.fact.groupBy("card_key", "terminal_key").count()),
         with_past_declines(model.fact, model.fact, "card_key", None, "odds"),
     ]
-    assert all(re.search(r"hashpartitioning\(card_key\S+ _salt", plan_of(rows)) for rows in joins)
+    assert all(re.search(r"hashpartitioning\(card_key[^)]+ _salt", plan_of(rows)) for rows in joins)
 
 
 def test_all_hot_keys_of_the_facts_come_from_one_sample(spark, awkward_bank, as_if_large):

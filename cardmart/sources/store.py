@@ -111,13 +111,18 @@ class Snapshot:
         own = [_first_value(folder) for folder in self.folders_of(table.name) if not _is_attached(folder)]
         return None if adopted is None else sorted(map(date.fromisoformat, {*adopted, *own}))
 
+    def needed_folders(self, name: str) -> list[str]:
+        """A table's folders, and those that a catalog still points at according to the note `published`."""
+        published = (folders.get(name, []) for folders in self.notes.get("published", {}).values())
+        return [*self.folders_of(name), *chain.from_iterable(published)]
+
     def unused_paths(self) -> list[str]:
         """The write folders that this commit needs nothing of: replaced data and failed attempts.
 
         They can be expired while no job is writing and no reader holds an older snapshot.
         """
         root = Folder(self.spark, self.root)
-        used = {(name, folder.split("/")[0]) for name in self.folders for folder in self.folders_of(name)}
+        used = {(name, folder.split("/")[0]) for name in self.folders for folder in self.needed_folders(name)}
         written = ((name, folder) for name in self.folders for folder in root.names(name))
         return [f"{self.root}/{name}/{folder}" for name, folder in written if (name, folder) not in used]
 
@@ -275,13 +280,12 @@ class TableStore:
     def free_superseded(self) -> None:
         """Delete what this process wrote here and the latest commit no longer needs.
 
-        No job may be writing, and no reader may hold an older snapshot. Folders that the note `published` lists stay.
-        What earlier runs left is for the storage's own retention tools; see `Snapshot.unused_paths`.
+        No job may be writing, and no reader may hold an older snapshot. What earlier runs left is for the storage's
+        own retention tools; see `Snapshot.unused_paths`.
         """
         tables = self.snapshot()
         for name in tables.table_names():
-            published = (folder for view in tables.notes.get("published", {}).values() for folder in view.get(name, ()))
-            needed = tuple(f"{folder}/" for folder in (*tables.folders_of(name), *published))
+            needed = tuple(f"{folder}/" for folder in tables.needed_folders(name))
             base = Folder(self.spark, f"{self.root}/{name}")
             for write in (write for write in base.names() if f"{self.root}/{name}/{write}" in _written_here):
                 files = list(tables.files_in(name, write))

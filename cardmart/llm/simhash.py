@@ -70,7 +70,7 @@ def simhash_groups(
     rows = spilled(docs.select(F.col(id_column).alias("id"), fingerprint.alias("fingerprint")))
     distinct = spilled(rows.groupBy("fingerprint").agg(F.min("id").alias("id")))
 
-    links = spanning_links(distinct.select("fingerprint"), max_distance)
+    links = spilled(spanning_links(distinct.select("fingerprint"), max_distance))
     roots = connected_components(links.selectExpr("explode(array(fingerprint, other)) AS node", "other AS group"))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     rooted = spilled(rooted.selectExpr("fingerprint", "id", "coalesce(component, fingerprint) AS root"))
@@ -96,14 +96,17 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
+    spark = fingerprints.sparkSession
     halves = fingerprints.selectExpr(
         "fingerprint", f"explode(array(fingerprint & {_CODE_MASK}, shiftrightunsigned(fingerprint, 32) | 1)) AS half"
     )
     # Bit 0 of a half says which one it is, and so keeps the anchors of the two codes apart.
     halves = halves.withColumns({"side": F.expr("int(half & 1)"), "syndrome": _syndrome(F.col("half"))})
     homes = halves.selectExpr("fingerprint", f"half ^ (shiftleft(1L, syndrome) & {_CODE_MASK}) AS anchor")
-    moves = literal_frame(fingerprints.sparkSession, anchor_moves(max_distance), _MOVE_COLUMNS)
-    visits = halves.join(F.broadcast(moves), ["side", "syndrome"]).selectExpr("fingerprint", "half ^ flips AS anchor")
+    moves = literal_frame(spark, anchor_moves(max_distance), {"side": "int", "syndrome": "int", "flips": "bigint"})
+    # Tasks that are sized for the fingerprints would be far too large for their visits.
+    spread = halves.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    visits = spread.join(F.broadcast(moves), ["side", "syndrome"]).selectExpr("fingerprint", "half ^ flips AS anchor")
 
     sizes = homes.groupBy("anchor").agg(F.ceil(F.count("*") / _TILE).alias("tiles"))
     crowded = spilled(sizes.where("tiles > 1").orderBy(F.desc("tiles"), "anchor").limit(MAX_HEAVY_KEYS))
@@ -119,9 +122,6 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return met.mapInArrow(partial(_compare, max_distance=max_distance), "fingerprint bigint, other bigint")
 
 
-_MOVE_COLUMNS = {"side": "int", "syndrome": "int", "flips": "bigint"}
-
-
 def anchor_moves(max_distance: int) -> list[tuple[int, int, int]]:
     """For each side and syndrome, the bit flips that lead to an anchor within covering radius plus threshold.
 

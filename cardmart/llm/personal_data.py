@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardmart.llm.columns import let, or_empty, replace_spans, unused_name, with_fields
 from cardmart.llm.corpus import read_table
-from cardmart.operators.sieve import MAX_CELLS, Sieve
+from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.sources.frames import broadcast_if_few
 from cardmart.sources.scratch import spilled
@@ -27,6 +27,9 @@ _TERM_CHAR = r"[\p{L}\p{N}\p{M}]"
 _TERM = f"{_TERM_CHAR}++"
 _SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
+# The sieve that spares most terms a shuffle is broadcast, and has at most this many 64-bit cells.
+_MAX_SIEVE_CELLS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -136,9 +139,9 @@ def sanitise(
     key, own_terms = unused_name(docs, "_row"), unused_name(docs, "_terms")
     row_key = F.xxhash64(id_column, text)
     candidates = spilled(_sieved(docs.select(row_key.alias(key), F.explode(_terms(text)).alias("term")), risky))
-    found = salted_join(candidates, risky, heavy_keys(candidates, "term"), spread_by=[key])
+    found = spilled(salted_join(candidates, risky, heavy_keys(candidates, "term"), spread_by=[key]))
     per_text = found.groupBy(key).agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias(own_terms))
-    joined = docs.join(broadcast_if_few(per_text, candidates.count()), row_key == F.col(key), "left")
+    joined = docs.join(broadcast_if_few(per_text, found.count()), row_key == F.col(key), "left")
 
     def with_term_spans(entities: Column) -> Column:
         def is_free(term: Column) -> Column:
@@ -232,7 +235,7 @@ def _pairs(text: Column, span: Column, detectors: Sequence[Detector], reach: int
 
 def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose `term` may be among those `wanted`."""
-    return Sieve.bloom(wanted, "term", min(MAX_CELLS, wanted.count() // 2 + 1)).caught(rows)
+    return Sieve.bloom(wanted, "term", min(_MAX_SIEVE_CELLS, wanted.select("term").distinct().count() + 1)).caught(rows)
 
 
 def _find(text: Column, pattern: str, is_worthwhile: Column, kind_of: Callable[[Column], Column]) -> Column:

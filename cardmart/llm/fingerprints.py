@@ -15,18 +15,18 @@ from cardmart.llm.columns import let, or_empty
 
 SAMPLES = 32
 
-_HEX_DIGITS = 8
+_HEX_DIGITS = 4
 _UNIFORM_BITS = 21
 
 # The winning rank is exponential with the text's total weight as its rate. It exceeds this many times its mean less
 # often than the digits of two different samples collide, so higher ranks need not be worked out.
-_HOPELESS = 23
+_HOPELESS = 14
 
 
 def weighted_fingerprints(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), text_column: str = "text", samples: int = SAMPLES
 ) -> DataFrame:
-    """The `keys` of each text, and its `fingerprint`: eight hexadecimal digits per sample.
+    """The `keys` of each text, and its `fingerprint`: four hexadecimal digits per sample.
 
     Words are counted inside their row, and each task keeps only the best candidates of its texts, so one short row
     per text is shuffled however long it is. Likeness has a standard error of at most 1 / (2 √`samples`).
@@ -37,14 +37,15 @@ def weighted_fingerprints(
     texts = docs.select(F.struct(*keys).alias("keys"), or_empty(text_column).alias("text"))
     terms = texts.withColumn("digest", F.xxhash64("text")).select("keys", "digest", F.inline_outer(_bag(F.col("text"))))
     draws = terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
-    candidates = _promising(draws).select("keys", "digest", "sample", "rank")
+    candidates = _promising(draws).selectExpr("keys", "digest", "sample", "float(rank) AS rank")
 
     names = [f"sample{index}" for index in range(samples)]
     least = (F.expr(f"min(IF(sample = {index}, rank, NULL)) AS {name}") for index, name in enumerate(names))
     winners = candidates.groupBy("keys", "digest").agg(*least)
+    digits = (F.pmod(F.hash(name), F.lit(16**_HEX_DIGITS)) for name in names)
     return winners.select(
         *(F.col("keys")[key].alias(key) for key in keys if key != "fingerprint"),
-        F.format_string(f"%0{_HEX_DIGITS}x" * samples, *map(F.hash, names)).alias("fingerprint"),
+        F.format_string(f"%0{_HEX_DIGITS}x" * samples, *digits).alias("fingerprint"),
     )
 
 

@@ -36,7 +36,7 @@ def test_fingerprints_depend_on_the_bag_of_words_alone(spark):
     long = babble(random.Random(0), 60_000)
     texts = [*ODD_TEXTS, "b A a", "a\nB  a", "a b b b b b b b b", long, f"{long} {'tail ' * 60_000}"]
     prints = [row.fingerprint for row in by_id(weighted_fingerprints(documents(spark, texts)))]
-    assert {len(value) for value in prints} == {8 * SAMPLES}
+    assert {len(value) for value in prints} == {4 * SAMPLES}
     assert [prints.index(value) for value in prints] == [0, 0, 0, 3, 4, 5, 6, 7, 8, 9, 9, 11, 12, 13]
 
 

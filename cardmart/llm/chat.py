@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cardmart.llm.columns import or_empty
 from cardmart.llm.corpus import read_table
-from cardmart.operators.skew import heavy_keys, salted_join
+from cardmart.operators.skew import HeavyKeys, heavy_keys, salted_join
 from cardmart.operators.timeline import Timeline, running_sum
 
 SYSTEM = "system"
@@ -56,7 +57,8 @@ def rotate_perspectives(
 
     The mask lists the code point ranges to train on: each of the assistant's texts with its closing marker. Most
     conversations are one part, numbered 0. A longer one is cut between turns after about `part_chars` characters,
-    so that no row or task grows with it; its parts in ascending order make up the whole dialogue.
+    so that no row or task grows with it; its parts in ascending order make up the whole dialogue. The turns are
+    shuffled once, except those of a conversation that has too many for one task.
 
     The speaker `system` keeps that role and has no perspective, so a conversation with no one else gives no row. A
     null or blank speaker is the participant `unknown`, a null text is empty, and turns of no conversation are left
@@ -71,14 +73,9 @@ def rotate_perspectives(
         template.defuse(or_empty(text_column)).alias("text"),
     )
     heavy = heavy_keys(lines, "conversation")
-    size = F.length("speaker") + F.length("text") + _MARKUP_CHARS
-    timeline = Timeline.of(lines.distinct(), "conversation", ["turn", "speaker", "text"], heavy)
-    placed = timeline.with_running(reach=running_sum(size)).rows()
-    parts = placed.groupBy("conversation", F.floor((F.col("reach") - size) / part_chars).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
-    )
-    participants = lines.where(F.col("speaker") != SYSTEM).selectExpr("conversation", "speaker AS perspective")
-    views = salted_join(parts, participants.distinct(), heavy, spread_by=["part"])
+    views = _views_in_place(lines.where(~heavy.selects()), part_chars)
+    if heavy.values:
+        views = views.unionByName(_views_across_tasks(lines.where(heavy.selects()), heavy, part_chars))
 
     views = views.withColumn("pieces", F.transform("turns", lambda turn: _render(turn, F.col("perspective"), template)))
     return views.withColumn("mask", _mask(F.col("pieces"))).select(
@@ -92,6 +89,30 @@ def rotate_perspectives(
     )
 
 
+def _views_in_place(lines: DataFrame, part_chars: int) -> DataFrame:
+    """Each part once per `perspective`. Every step reuses the one partitioning by conversation."""
+    parts = _parts(lines.repartition("conversation"), HeavyKeys("conversation"), part_chars)
+    speakers = F.collect_set(F.array_distinct("turns.speaker")).over(Window.partitionBy("conversation"))
+    parts = parts.withColumn("perspective", F.array_except(F.flatten(speakers), F.lit([SYSTEM])))
+    return parts.withColumn("perspective", F.explode("perspective"))
+
+
+def _views_across_tasks(lines: DataFrame, heavy: HeavyKeys, part_chars: int) -> DataFrame:
+    """Each part once per `perspective`, for conversations whose parts are spread over many tasks."""
+    participants = lines.where(F.col("speaker") != SYSTEM).selectExpr("conversation", "speaker AS perspective")
+    return salted_join(_parts(lines, heavy, part_chars), participants.distinct(), heavy, spread_by=["part"])
+
+
+def _parts(lines: DataFrame, heavy: HeavyKeys, part_chars: int) -> DataFrame:
+    """The distinct `turns` of each `conversation` and `part`, in order."""
+    size = F.length("speaker") + F.length("text") + _MARKUP_CHARS
+    timeline = Timeline.of(lines.distinct(), "conversation", ["turn", "speaker", "text"], heavy)
+    placed = timeline.with_running(reach=running_sum(size)).rows()
+    return placed.groupBy("conversation", F.floor((F.col("reach") - size) / part_chars).alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
+    )
+
+
 def _render(turn: Column, perspective: Column, template: ChatTemplate) -> Column:
     is_own = turn["speaker"] == perspective
     role = F.when(is_own, template.assistant).when(turn["speaker"] == SYSTEM, SYSTEM)

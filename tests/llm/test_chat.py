@@ -44,6 +44,15 @@ def test_a_huge_conversation_comes_whole_in_bounded_parts(spark, as_if_large):
         assert [said for row in parts for said in masked(row)] == [f"{t}<|im_end|>" for w, t in dialogue if w == who]
 
 
+def test_ordinary_conversations_are_shuffled_once_and_every_part_has_every_perspective(spark):
+    dialogue = [("a", "x" * 100), ("b", "y" * 100), ("late", "z")]
+    turns = turns_of(spark, [(1, turn, *line) for turn, line in enumerate(dialogue)])
+    views = rotate_perspectives(turns, part_chars=100)
+    assert views._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = [(row.perspective, row.text) for row in sorted(views.collect())]
+    assert found == [(who, rendered([line], who)) for who in ("a", "b", "late") for line in dialogue]
+
+
 def test_nulls_ties_repeats_and_spoofed_markers(spark):
     rows = [
         (1, 1, "b", "tie"),

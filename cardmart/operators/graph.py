@@ -1,15 +1,18 @@
 """Graph algorithms as repeated joins and aggregates. No step lists the pairs of a group or gathers a node's edges.
 
 Several take `memberships`: rows of (`node`, `group`) of one type, where all nodes of a group are one step apart.
+The edges of a hub are found from a sample and joined in many tasks.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.operators.grouping import join_summary
+from cardmart.operators.skew import HeavyKeys, heavy_keys, salted_join
 from cardmart.sources.frames import union_all
 from cardmart.sources.scratch import pinned, spilled
 
@@ -18,6 +21,29 @@ STEPS_PER_CHECKPOINT = 5
 DOUBLINGS_PER_CHECKPOINT = 2
 
 
+@dataclass(frozen=True)
+class Hubs:
+    """The values of a `key` that have too many edges for one task. They go by their hash, so a key may be a struct."""
+
+    key: str
+    hashes: HeavyKeys
+
+    @classmethod
+    def of(cls, edges: DataFrame, key: str, at_most: int | None = None) -> "Hubs":
+        return cls(key, heavy_keys(edges.select(F.xxhash64(key).alias("_hash")), "_hash", at_most=at_most))
+
+    def join(self, edges: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
+        """Join edges to an aggregate with one row per key, dealing a hub's edges over many tasks."""
+        if not self.hashes.values:
+            return join_summary(edges, summary, self.key, how)
+        # Equal numbers of different types hash differently, so both sides take the type of the edges.
+        key_hash = F.xxhash64(F.col(self.key).cast(edges.schema[self.key].dataType.simpleString()))
+        hashed, table = (rows.withColumn("_hash", key_hash) for rows in (edges, summary))
+        table = table.withColumnRenamed(self.key, "_hub")
+        joined = salted_join(hashed, table, self.hashes, how, F.col(self.key) == F.col("_hub"), edges.columns)
+        return joined.drop("_hash", "_hub")
+
+
 def connected_components(memberships: DataFrame) -> DataFrame:
     """For each `node` that is connected to a lesser one, the least node of its `component`.
 
@@ -28,14 +54,16 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     def least_parents(edges: DataFrame, key: str) -> DataFrame:
         return edges.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("least"))
 
-    hubs = memberships.groupBy("group").agg(F.min("node").alias("parent"), F.max("node").alias("greatest"))
-    stars = join_summary(memberships, hubs.where("parent != greatest"), "group")
+    groups = memberships.groupBy("group").agg(F.min("node").alias("parent"), F.max("node").alias("greatest"))
+    stars = Hubs.of(memberships, "group").join(memberships, groups.where("parent != greatest"))
     edges = spilled(stars.where("node != parent").select("node", "parent"))
+    size = edges.count()
     while True:
-        lifted = join_summary(edges, least_parents(edges, "parent"), "parent", "left").selectExpr(
+        parents, nodes = (Hubs.of(edges, key, size) for key in ("parent", "node"))
+        lifted = parents.join(edges, least_parents(edges, "parent"), "left").selectExpr(
             "node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved"
         )
-        gathered = join_summary(lifted, least_parents(lifted, "node"), "node").selectExpr(
+        gathered = nodes.join(lifted, least_parents(lifted, "node")).selectExpr(
             "IF(parent = least, node, parent) AS node", "least AS parent", "moved OR parent != least AS moved"
         )
         edges = spilled(gathered.groupBy("node", "parent").agg(F.max("moved").alias("moved")))
@@ -55,6 +83,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     both_ways_and_loops = "stack(4, a, b, length, b, a, length, a, a, 0L, b, b, 0L) AS (origin, target, length)"
     arcs = spilled(links.selectExpr(both_ways_and_loops).distinct())
     shortcuts = _chain_shortcuts(arcs.where("length > 0"))
+    hubs = Hubs.of(arcs, "origin")
 
     # A vertex keeps its label through a loop of length 0. Ties go to the earliest step, so the step recorded in a
     # label is that of its last improvement.
@@ -62,7 +91,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     for step in count(1):
         found_in = f"IF(length = 0, label.step, {step})"
         offer = F.expr(f"min(struct(label.length + length AS length, label.source, {found_in} AS step)) AS label")
-        wave = join_summary(arcs, wave, "origin").groupBy(F.col("target").alias("origin")).agg(offer)
+        wave = hubs.join(arcs, wave).groupBy(F.col("target").alias("origin")).agg(offer)
         if step % STEPS_PER_CHECKPOINT == 0:
             labels = spilled(labels.union(wave).groupBy("origin").agg(F.min("label").alias("label")))
             wave = labels.where(f"label.step = {step}")
@@ -84,14 +113,14 @@ def _links(memberships: DataFrame) -> DataFrame:
         F.expr("min(node) AS low"), F.expr("max(node) AS high"), F.expr("count(*) AS size")
     )
     pairs = groups.where("size = 2").selectExpr(f"{_vertex('low')} AS a", f"{_vertex('high')} AS b", "2L AS length")
-    crowds = join_summary(members, groups.where("size > 2"), "group")
+    crowds = Hubs.of(members, "group").join(members, groups.where("size > 2"))
     return pairs.union(crowds.selectExpr(_vertex("node"), _vertex("group", is_group=True), "1"))
 
 
 def _chain_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
     """Arcs that skip 2, 4, 8, … links through vertices with just two neighbours; up to two per vertex each time."""
     passages = arcs.groupBy("origin").count().where("count = 2").drop("count")
-    walks = join_summary(arcs, passages, "origin").selectExpr("*", "target AS second", "origin AS penultimate")
+    walks = Hubs.of(arcs, "origin").join(arcs, passages).selectExpr("*", "target AS second", "origin AS penultimate")
     # A longer walk has gone round a cycle.
     longest = 2 * passages.count()
     while not walks.isEmpty():
@@ -113,13 +142,14 @@ def spread_scores(arcs: DataFrame, start: DataFrame, steps: int, damping: float)
     plus the rest times its start score. Returns the `score` of every `node`.
     """
     totals = pinned(arcs.groupBy("node").agg(F.sum("weight").alias("total")))
-    shares = pinned(arcs.join(totals, "node").selectExpr("node", "target", "weight / total AS share"))
+    hubs = Hubs.of(arcs, "node")
+    shares = pinned(hubs.join(arcs, totals).selectExpr("node", "target", "weight / total AS share"))
     start = scores = pinned(start)
     restart = start.select("node", ((1 - damping) * F.col("score")).alias("score"))
     for step in range(steps):
         if step and step % STEPS_PER_CHECKPOINT == 0:
             scores = pinned(scores)
-        received = join_summary(shares, scores, "node").select(
+        received = hubs.join(shares, scores).select(
             F.col("target").alias("node"), (damping * F.expr("share * score")).alias("score")
         )
         scores = received.union(restart).groupBy("node").agg(F.sum("score").alias("score"))

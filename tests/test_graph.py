@@ -2,10 +2,11 @@ import random
 from itertools import islice
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardmart.operators.graph import _chain_shortcuts, connected_components, nearest_sources, spread_scores
+from cardmart.operators.graph import Hubs, _chain_shortcuts, connected_components, nearest_sources, spread_scores
 from cardmart.sources.frames import literal_frame
-from tests.support import values
+from tests.support import settings, values
 
 MEMBERSHIP = {"node": "int", "group": "int"}
 
@@ -67,6 +68,29 @@ def test_nearest_sources_equal_a_search_from_every_source(spark, memberships, so
     assert values(found, "node", "distance", "source") == [(node, *best[node]) for node in sorted(best)]
 
 
+def test_a_hubs_edges_are_joined_in_many_tasks_without_adaptive_execution(spark, as_if_large):
+    edges = spark.range(3000).selectExpr("struct(IF(id % 3 = 0, 0, id) AS name) AS origin", "id AS target")
+    summary = edges.where("target < 1500").groupBy("origin").count()
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = Hubs.of(edges, "origin").join(edges, summary, "left")
+        tasks = joined.where("origin.name = 0").groupBy(F.spark_partition_id()).count()
+        assert max(values(tasks, "count"))[0] < 400
+        assert values(joined, "target", "count") == values(edges.join(summary, "origin", "left"), "target", "count")
+
+
+def test_splitting_hubs_changes_no_result(spark, as_if_large):
+    """Group 0 is a crowd, and its last node shares a further group with each of as many others."""
+    spokes = [(node, group) for group in range(100, 200) for node in (99, group)]
+    memberships = [*((node, 0) for node in range(100)), *spokes]
+    rows = literal_frame(spark, memberships, MEMBERSHIP)
+    assert values(connected_components(rows), "node", "component") == [(node, 0) for node in range(1, 200)]
+    found = nearest_sources(rows, literal_frame(spark, [(5,)], {"node": "int"}))
+    assert values(found, "node", "distance") == sorted(distances_from(5, memberships).items())
+    star = spark.range(1, 101).selectExpr("stack(2, 0L, id, id, 0L) AS (node, target)", "1 AS weight")
+    spread = spread_scores(star, spark.sql("SELECT 0 AS node, 1D AS score"), 1, 0.5)
+    assert dict(values(spread, "node", "score")) == pytest.approx({0: 0.5} | dict.fromkeys(range(1, 101), 0.005))
+
+
 def test_shortcuts_stop_doubling_on_a_cycle(spark):
     triangle = [(a, b, 2) for a in range(3) for b in range(3) if a != b]
     shortcuts = _chain_shortcuts(literal_frame(spark, triangle, {"origin": "int", "target": "int", "length": "bigint"}))

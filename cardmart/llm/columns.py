@@ -30,22 +30,3 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     rows = rows.withColumn(name, result)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """The text with each span replaced.
-
-    `spans` are structs with a `start` and an exclusive `end` in code points, sorted by start. A span that overlaps
-    an earlier one widens that one's cut and adds no replacement of its own.
-    """
-
-    def advance(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], between, replacement(span))
-        return F.struct(
-            F.when(span["start"] >= done["end"], longer).otherwise(done["text"]).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, nothing, advance, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))

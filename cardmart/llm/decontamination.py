@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.llm.batches import Words, batch_udf, struct_of
-from cardmart.llm.columns import let, or_empty, replace_spans, unused_name, with_fields
+from cardmart.llm.columns import let, or_empty, unused_name, with_fields
 from cardmart.llm.corpus import read_table
+from cardmart.llm.spans import replace_spans, running
 from cardmart.sources.frames import union_all
 from cardmart.sources.scratch import spilled
 
@@ -113,19 +114,25 @@ def _verdict(text: Column, matches: Column, max_coverage: float) -> Column:
         )
 
     spans = F.flatten(matches["spans"])
-    return let(F.when(F.size(matches) == 1, spans).otherwise(_merge_overlaps(F.sort_array(spans))), with_spans)
+    return let(F.when(F.size(matches) == 1, spans).otherwise(let(F.sort_array(spans), _merge_overlaps)), with_spans)
 
 
-def _merge_overlaps(sorted_spans: Column) -> Column:
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        widened = last
-        for name in ("end", "end_word"):
-            widened = widened.withField(name, F.greatest(last[name], span[name]))
-        joined = F.array_append(F.slice(merged, 1, F.size(merged) - 1), widened)
-        return F.when(span["start_word"] <= last["end_word"], joined).otherwise(F.array_append(merged, span))
+def _merge_overlaps(spans: Column) -> Column:
+    """Join the sorted spans that overlap or touch. A joined one starts where no earlier span reaches."""
 
-    return F.aggregate(sorted_spans, F.slice(sorted_spans, 1, 0), add)
+    def merge(reached: Column) -> Column:
+        def joined(first: Column, stop: Column) -> Column:
+            return spans[first].withField("end", reached["end"][stop]).withField("end_word", reached["end_word"][stop])
+
+        def between(bounds: Column) -> Column:
+            return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda stop, index: joined(bounds[index], stop))
+
+        def is_bound(at: Column) -> Column:
+            return at.isin(0, F.size(spans)) | (F.get(spans, at)["start_word"] > reached["end_word"][at])
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(spans)), is_bound), between)
+
+    return let(F.struct(*(running(spans[name], F.greatest).alias(name) for name in ("end", "end_word"))), merge)
 
 
 class SuffixAutomaton:

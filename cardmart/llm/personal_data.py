@@ -9,12 +9,14 @@ term never occurs without the entity (Sánchez and Batet, "C-sanitized", 2016).
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.llm.columns import let, or_empty, replace_spans, unused_name, with_fields
+from cardmart.llm.columns import let, or_empty, unused_name, with_fields
 from cardmart.llm.corpus import read_table
+from cardmart.llm.spans import count_leading, excerpt, not_within, pages_of, replace_spans, running
 from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.sources.frames import broadcast_if_few
@@ -138,17 +140,18 @@ def sanitise(
 
     key, own_terms = unused_name(docs, "_row"), unused_name(docs, "_terms")
     row_key = F.xxhash64(id_column, text)
-    candidates = spilled(_sieved(docs.select(row_key.alias(key), F.explode(_terms(text)).alias("term")), risky))
+    candidates = spilled(_sieved(_keyed_rows(docs, key, row_key, F.explode(_terms(text)).alias("term")), risky))
     found = spilled(salted_join(candidates, risky, heavy_keys(candidates, "term"), spread_by=[key]))
-    per_text = found.groupBy(key).agg(F.map_from_entries(F.collect_set(F.struct("term", "kind"))).alias(own_terms))
+    per_text = found.groupBy(key).agg(F.sort_array(F.collect_set(F.struct("term", "kind"))).alias(own_terms))
     joined = docs.join(broadcast_if_few(per_text, found.count()), row_key == F.col(key), "left")
 
-    def with_term_spans(entities: Column) -> Column:
-        def is_free(term: Column) -> Column:
-            return ~F.exists(entities, lambda span: (span["start"] <= term["start"]) & (term["end"] <= span["end"]))
+    def kind_of(term: Column) -> Column:
+        entry = F.get(own_terms, count_leading(F.col(own_terms), lambda other: other["term"] < term))
+        return let(entry, lambda nearest: F.when(nearest["term"] == term, nearest["kind"]))
 
-        terms = _find(text, _TERM, F.col(own_terms).isNotNull(), lambda value: F.col(own_terms)[F.lower(value)])
-        return F.concat(entities, F.filter(terms, is_free))
+    def with_term_spans(entities: Column) -> Column:
+        terms = _find(text, _TERM, lambda value: let(F.lower(value), kind_of))
+        return F.when(F.col(own_terms).isNull(), entities).otherwise(F.concat(entities, not_within(terms, entities)))
 
     def result(spans: Column) -> Column:
         cuts = F.transform(spans, lambda s: F.struct(s["start"], s["end"], _replacement(s).alias("replacement")))
@@ -164,8 +167,8 @@ def find_entities(text: Column, detectors: Sequence[Detector] = DETECTORS) -> Co
     """The `kind`, `start`, `end` and `value` of each entity in a non-null text, by detector and then by start."""
 
     def spans_of(detector: Detector) -> Column:
-        kind, is_valid = detector.kind, detector.is_valid
-        return _find(text, detector.pattern, detector.may_occur(text), lambda value: F.when(is_valid(value), kind))
+        found = _find(text, detector.pattern, lambda value: F.when(detector.is_valid(value), detector.kind))
+        return F.when(detector.may_occur(text), found).otherwise(F.array().cast(_SPANS))
 
     return F.concat(*map(spans_of, detectors))
 
@@ -186,9 +189,13 @@ def term_disclosure(
     texts = docs.select(or_empty(text_column).alias("text"))
     text = F.col("text")
 
+    def pairs_of(spans: Column) -> Column:
+        paged = F.when(F.size(spans) > 0, pages_of(text))
+        return let(paged, lambda pages: F.transform(spans, lambda span: _pairs(pages, span, detectors, context_chars)))
+
     # Each text lists a pair once. The pair of an entity and the empty term counts the entity's own texts.
-    pairs = F.transform(find_entities(text, detectors), lambda span: _pairs(text, span, detectors, context_chars))
-    listed = texts.select(F.xxhash64(text).alias("digest"), F.inline(_distinct(F.flatten(pairs))))
+    pairs = let(find_entities(text, detectors), pairs_of)
+    listed = _keyed_rows(texts, "digest", F.xxhash64(text), F.inline(_distinct(F.flatten(pairs))))
     counted = listed.groupBy("entity", "term").agg(F.expr("count(*) AS rows"), F.expr("count(DISTINCT digest) AS both"))
     supported = spilled(counted.where(F.col("both") >= min_support))
     entities = supported.where("term = ''").selectExpr("entity", "both AS with_entity")
@@ -205,6 +212,11 @@ def term_disclosure(
     return joined.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
 
 
+def _keyed_rows(docs: DataFrame, name: str, key: Column, generator: Column) -> DataFrame:
+    """The generated rows with their text's key. Selected in one step, the text would be hashed again for each row."""
+    return docs.withColumn(name, key).select(name, generator)
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
@@ -218,12 +230,12 @@ def _distinct(structs: Column) -> Column:
     return let(F.sort_array(structs), firsts)
 
 
-def _pairs(text: Column, span: Column, detectors: Sequence[Detector], reach: int) -> Column:
+def _pairs(pages: Column, span: Column, detectors: Sequence[Detector], reach: int) -> Column:
     """An entity with each whole term within `reach` of it, and with the empty term."""
     identity = F.coalesce(*(F.when(span["kind"] == d.kind, d.identity(span["value"])) for d in detectors))
-    first = F.greatest(span["start"] - reach, F.lit(1))
-    before = F.lpad(F.substring(text, first, span["start"] - first + 1), reach + 1, " ")
-    after = F.rpad(F.substring(text, span["end"] + 1, reach + 1), reach + 1, " ")
+    first = F.greatest(span["start"] - reach - 1, F.lit(0))
+    before = F.lpad(excerpt(pages, first, span["start"]), reach + 1, " ")
+    after = F.rpad(excerpt(pages, span["end"], span["end"] + reach + 1), reach + 1, " ")
     # One more character is taken on each side, and a term that touches it may be cut short.
     context = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{_TERM}|{_TERM}\z", "")
     terms = F.array_append(_terms(context), "")
@@ -238,28 +250,24 @@ def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return Sieve.bloom(wanted, "term", min(_MAX_SIEVE_CELLS, wanted.select("term").distinct().count() + 1)).caught(rows)
 
 
-def _find(text: Column, pattern: str, is_worthwhile: Column, kind_of: Callable[[Column], Column]) -> Column:
+def _find(text: Column, pattern: str, kind_of: Callable[[Column], Column]) -> Column:
     """A span for each match to which `kind_of` gives a kind. Positions add up the matches and the gaps between."""
-    none = F.array().cast(_SPANS)
-
-    def advance(done: Column, step: Column) -> Column:
-        start = done["end"] + step["gap"]
-        end = start + F.length(step["value"])
-        span = F.struct(step["kind"], start.alias("start"), end.alias("end"), step["value"])
-        spans = F.when(step["kind"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span))
-        return F.struct(end.alias("end"), spans.alias("spans"))
-
-    def locate(values: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        steps = F.zip_with(
-            gaps,
-            values,
-            lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"), kind_of(value).alias("kind")),
-        )
-        located = F.aggregate(steps, F.struct(F.lit(0).alias("end"), none.alias("spans")), advance)
-        return F.when(F.array_size(values) > 0, located["spans"]).otherwise(none)
 
-    return let(F.when(is_worthwhile, F.regexp_extract_all(text, F.lit(pattern), 0)), locate)
+    def has_kind(match: Column) -> Column:
+        return match["kind"].isNotNull()
+
+    def as_span(match: Column, end: Column) -> Column:
+        start = end - F.length(match["value"])
+        return F.when(has_kind(match), F.struct(match["kind"], start.alias("start"), end.alias("end"), match["value"]))
+
+    def locate(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match["value"]))
+        spans = F.zip_with(matches, F.slice(running(steps, add), 2, F.size(matches)), as_span)
+        return F.when(F.exists(matches, has_kind), F.filter(spans, has_kind)).otherwise(F.array().cast(_SPANS))
+
+    values = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return let(F.transform(values, lambda value: F.struct(kind_of(value).alias("kind"), value.alias("value"))), locate)
 
 
 def _replacement(span: Column) -> Column:

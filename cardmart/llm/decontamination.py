@@ -16,7 +16,8 @@ from cardmart.llm.batches import Words, batch_udf, struct_of
 from cardmart.llm.columns import let, or_empty, unused_name, with_fields
 from cardmart.llm.corpus import read_table
 from cardmart.llm.spans import replace_spans, running
-from cardmart.sources.frames import union_all
+from cardmart.llm.window_filter import WindowFilter
+from cardmart.sources.frames import broadcast_if_few, union_all
 from cardmart.sources.scratch import spilled
 
 # Every ASCII character but the letters and digits separates words.
@@ -62,39 +63,51 @@ def decontaminate(
     such run), `item_ids` (sorted, as strings), `spans` (the hit stretches, in code points and in words),
     `clean_text` (each span replaced by `CUT_MARK`) and `keep` (false once over `max_coverage` of the words are hit).
 
-    One automaton holds about `shard_bytes` of item text, and its pass shuffles nothing. A larger benchmark takes a
-    pass per shard, and the hits of the further passes are joined back.
+    One automaton holds about `shard_bytes` of item text, and its pass shuffles nothing. A larger benchmark takes one
+    more pass, whatever its size: a `WindowFilter` sets aside the texts that may hold a window, the further automata
+    read only those, and their hits are joined back.
 
     A null or empty text has no words and is kept as it is. Items without words match nothing. Items that share an
     id count as one, and an item with a null id hits words but is not listed. Repeated rows get equal results.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    items = items.select(F.col("item_id").cast("string"), or_empty("text").alias("text")).distinct()
+    item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(1, math.ceil(item_bytes / shard_bytes))
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+
     text = or_empty(text_column)
-    scans = (batch_udf(matcher.scan, _MATCHES)(text) for matcher in _matchers(items, window, shard_bytes))
     key, first, further = (unused_name(docs, name) for name in ("_key", "_first", "_further"))
-    scanned = docs.withColumn(first, next(scans))
+    scanned = docs.withColumn(first, _scan(text, items, 0, window))
     matches = F.array(first)
-
-    # The other columns spread the copies of one text over many keys.
-    plain = [docs[f"`{name}`"] for name, kind in docs.dtypes if "map<" not in kind and kind != "variant"]
-    row_key = F.struct(F.xxhash64(*plain).alias("row"), F.md5(text).alias("text"))
-    hits = [spilled(docs.select(row_key.alias(key), scan.alias("hit")).where("size(hit.spans) > 0")) for scan in scans]
-    if hits:
-        gathered = union_all(hits).groupBy(key).agg(F.collect_set("hit").alias(further))
-        scanned = scanned.join(gathered, row_key == F.col(key), "left")
+    if shards > 1:
+        # The other columns spread the copies of one text over many keys.
+        plain = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind and kind != "variant"]
+        row_key = F.struct(F.xxhash64(*plain).alias("row"), F.md5(text).alias("text"))
+        items = spilled(items.where("shard > 0"))
+        may_match = batch_udf(WindowFilter.of(items, item_bytes, window, SEPARATORS).may_match, "boolean")
+        suspects = spilled(docs.where(may_match(text)).select(row_key.alias("key"), text.alias("text")))
+        found = _further_matches(suspects, items, shards, window).toDF(key, further)
+        scanned = scanned.join(found, row_key == F.col(key), "left")
         matches = F.concat(matches, F.coalesce(further, F.array()))
     verdict = let(matches, lambda found: _verdict(F.col(text_column), found, max_coverage))
     return with_fields(scanned, verdict).drop(key, first, further)
 
 
-def _matchers(items: DataFrame, window: int, shard_bytes: int) -> Iterator["ItemMatcher"]:
-    """A matcher for each shard of the items; at least one."""
-    items = items.select(F.col("item_id").cast("string"), or_empty("text").alias("text")).distinct()
-    shards = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
-    for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).collect()
-        yield ItemMatcher([row.item_id for row in rows], [row.text for row in rows], window)
+def _scan(text: Column, items: DataFrame, shard: int, window: int) -> Column:
+    """A text's matches with one shard of the items."""
+    rows = items.where(F.col("shard") == shard).collect()
+    matcher = ItemMatcher([row.item_id for row in rows], [row.text for row in rows], window)
+    return batch_udf(matcher.scan, _MATCHES)(text)
+
+
+def _further_matches(suspects: DataFrame, items: DataFrame, shards: int, window: int) -> DataFrame:
+    """Per `key` of a text with hits, its matches with all shards but the first; broadcast if they are few."""
+    scans = (_scan(F.col("text"), items, shard, window).alias("hit") for shard in range(1, shards))
+    hits = union_all(spilled(suspects.select("key", scan).where("size(hit.spans) > 0")) for scan in scans)
+    entries = hits.selectExpr("sum(size(hit.spans) + size(hit.item_ids))").first()[0] or 0
+    return broadcast_if_few(hits.groupBy("key").agg(F.collect_set("hit")), entries)
 
 
 def _verdict(text: Column, matches: Column, max_coverage: float) -> Column:

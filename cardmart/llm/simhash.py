@@ -108,16 +108,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     spread = halves.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     visits = spread.join(F.broadcast(moves), ["side", "syndrome"]).selectExpr("fingerprint", "half ^ flips AS anchor")
 
-    sizes = homes.groupBy("anchor").agg(F.ceil(F.count("*") / _TILE).alias("tiles"))
-    crowded = spilled(sizes.where("tiles > 1").orderBy(F.desc("tiles"), "anchor").limit(MAX_HEAVY_KEYS))
-    homes, visits = (rows.join(F.broadcast(crowded), "anchor", "left").fillna(1, "tiles") for rows in (homes, visits))
-    salts = f"least(tiles, {MAX_SALTS})"
-    tiles = (
-        homes.groupBy("anchor", "tiles", F.expr("pmod(xxhash64(fingerprint), tiles)"))
-        .agg(F.collect_list("fingerprint").alias("residents"), F.min("fingerprint").alias("least"))
-        .selectExpr("anchor", "residents", "least", f"explode(sequence(0, {salts} - 1)) AS salt")
-    )
-    met = visits.selectExpr("fingerprint", "anchor", f"pmod(xxhash64(fingerprint), {salts}) AS salt")
+    tiles, busiest = _tiled(homes)
+    visits = visits.join(F.broadcast(busiest), "anchor", "left").fillna(1, "salts")
+    met = visits.selectExpr("fingerprint", "anchor", "pmod(xxhash64(fingerprint), salts) AS salt")
     met = met.join(tiles, ["anchor", "salt"]).where("least < fingerprint").select("fingerprint", "residents")
     return met.mapInArrow(partial(_compare, max_distance=max_distance), "fingerprint bigint, other bigint")
 
@@ -136,6 +129,22 @@ def anchor_moves(max_distance: int) -> list[tuple[int, int, int]]:
     ]
 
 
+def _tiled(homes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every anchor's `residents` in tiles of about `_TILE`, once per `salt`, and the `salts` of the busiest anchors."""
+    sizes = homes.groupBy("anchor").agg(F.ceil(F.count("*") / _TILE).alias("tiles"))
+    crowded = spilled(sizes.where("tiles > 1"))
+    busiest = crowded.orderBy(F.desc("tiles"), "anchor").limit(MAX_HEAVY_KEYS)
+    busiest = busiest.selectExpr("anchor", f"least(tiles, {MAX_SALTS}) AS salts")
+    sized = salted_join(homes, crowded, heavy_keys(homes, "anchor"), "left", spread_by=["fingerprint"])
+    tiles = (
+        sized.groupBy("anchor", F.expr("pmod(xxhash64(fingerprint), coalesce(tiles, 1))"))
+        .agg(F.collect_list("fingerprint").alias("residents"), F.min("fingerprint").alias("least"))
+        .join(F.broadcast(busiest), "anchor", "left")
+        .selectExpr("anchor", "residents", "least", "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt")
+    )
+    return tiles, busiest
+
+
 def _syndrome(half: Column) -> Column:
     """The exclusive or of the positions of the set bits, which is 0 for a code word."""
     masks = {weight: sum(1 << bit for bit in _CODE_BITS if bit & weight) for weight in (1, 2, 4, 8, 16)}

@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
+from cardmart.llm import simhash
 from cardmart.llm.simhash import (
     anchor_moves,
     drop_near_duplicates,
@@ -70,6 +71,16 @@ def test_anchors_lose_no_link_and_add_none(spark, distance):
     assert len(found) < 10 * len(prints)
 
 
+def test_tiles_stay_small_at_anchors_that_are_not_among_the_busiest(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_HEAVY_KEYS", 1)
+    homes = spark.range(5000).selectExpr("id AS fingerprint", "least(id DIV 1500, 2) AS anchor")
+    tiles, busiest = simhash._tiled(homes)
+    assert values(busiest, "anchor", "salts") == [(2, 8)]
+    residents = [row.residents for row in tiles.where("salt = 0").collect()]
+    assert max(map(len, residents)) < 320
+    assert sorted(value for tile in residents for value in tile) == list(range(5000))
+
+
 def test_odd_texts_and_a_large_group_of_copies(spark, as_if_large):
     rng = random.Random(0)
     long = babble(rng, 4000)

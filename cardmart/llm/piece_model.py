@@ -28,20 +28,22 @@ class PieceModel:
     adds_prefix: bool = True
     squeezes_spaces: bool = False
     unknown_text: str = " ⁇ "
+    compiled_rules: bytes = b""
 
     @classmethod
     def load(cls, path: str | None = None) -> "PieceModel":
         """Read a `.model` file, by default from the folder in `TOKENIZER_DIR`. Executors need no copy of it.
 
-        Unigram and BPE models are supported, unless they bring Unicode normalisation rules or user-defined pieces.
+        Unigram and BPE models are supported, with their normalisation rules and user-defined pieces. One that marks
+        the ends of words, has unused pieces or rewrites decoded text is refused.
         """
         model = _message(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
         entries = [_message(entry) for entry in model[1]]
-        trainer, normaliser = _message(b"".join(model[2])), _message(b"".join(model[3]))
+        trainer, normaliser, denormaliser = (_message(b"".join(model[field])) for field in (2, 3, 5))
         kinds = [_last(entry[3], NORMAL) for entry in entries]
-        model_type, has_rules, marks_ends = _last(trainer[3], UNIGRAM), any(normaliser[2]), any(trainer[24])
-        if model_type not in (UNIGRAM, BPE) or has_rules or marks_ends or {USER_DEFINED, UNUSED} & set(kinds):
-            raise ValueError("only unigram and BPE models without normalisation rules or custom pieces are supported")
+        model_type, marks_ends = _last(trainer[3], UNIGRAM), any(trainer[24])
+        if model_type not in (UNIGRAM, BPE) or marks_ends or UNUSED in kinds or any(denormaliser[2]):
+            raise ValueError("this kind of SentencePiece model is not supported")
         return cls(
             pieces=[entry[1][-1].decode().replace(SPACE_MARK, " ") for entry in entries],
             scores=[struct.unpack("<f", _last(entry[2], bytes(4)))[0] for entry in entries],
@@ -50,11 +52,16 @@ class PieceModel:
             adds_prefix=bool(_last(normaliser[3], True)),
             squeezes_spaces=bool(_last(normaliser[4], True)),
             unknown_text=_last(trainer[44], cls.unknown_text.encode()).decode(),
+            compiled_rules=_last(normaliser[2], b""),
         )
 
     def ids_of(self, kind: int) -> dict[str, int]:
         return {piece: index for index, piece in enumerate(self.pieces) if self.kinds[index] == kind}
 
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, longest first. They are neither normalised, split nor joined to a neighbour."""
+        return sorted(self.ids_of(USER_DEFINED), key=len, reverse=True)
+
     def surfaces(self) -> list[bytes]:
         """What each id decodes to."""
 

@@ -4,6 +4,7 @@ An Aho-Corasick automaton over the pieces reads a text once. At each position it
 end there, and each of them relaxes the best score of a segmentation up to that position: Viterbi in a single pass.
 """
 
+import re
 from collections import deque
 from collections.abc import Mapping
 from functools import cache, cached_property, lru_cache
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from cardmart.llm.batches import batch_udf, bytes_of, strings_of, struct_of
 from cardmart.llm.columns import with_fields
 from cardmart.llm.corpus import read_table
-from cardmart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from cardmart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
+from cardmart.llm.piece_rules import NormalisationRules
+from cardmart.llm.stretches import adjacent_bytes, convert_stretches
 
 # A character that is no piece scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -40,7 +43,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text")
 
     A null text has null ids and an empty one none; both count 0. A character outside the vocabulary becomes its
     UTF-8 bytes if the model has byte pieces, and otherwise the unknown id. Between equal scores the longer last
-    piece wins. Equal texts get equal ids.
+    piece wins. Equal texts get equal ids. A text that the model normalises decodes to its normal form.
     """
     encoder, decoder = Encoder(model), Decoder(model)
 
@@ -117,8 +120,17 @@ class Segmenter:
         self.unknown_score = min((model.scores[index] for index in self.ids.values()), default=0) - UNKNOWN_PENALTY
         self.byte_ids = list(model.ids_of(BYTE).values())
         self.may_follow = lru_cache(_REMEMBERED)(MergeOrder(model).keeps_apart) if model.is_bpe else None
+        self.symbol_ids = model.ids_of(USER_DEFINED)
+        self.symbols = re.compile(f"({'|'.join(map(re.escape, model.symbols()))})")
 
     def segment(self, text: str) -> list[int]:
+        """The ids of the leftmost, longest user-defined pieces, and of the best paths between them."""
+        ids = []
+        for part in self.symbols.split(text) if self.symbol_ids else [text]:
+            ids += [self.symbol_ids[part]] if part in self.symbol_ids else self._best_path(part)
+        return ids
+
+    def _best_path(self, text: str) -> list[int]:
         step, piece_at, output = self.automaton.step, self.automaton.piece, self.automaton.output
         lengths, scores, may_follow = self.lengths, self.model.scores, self.may_follow
         # Per position: the best score so far, and the last piece on that path; -1 for an unknown character.
@@ -204,12 +216,9 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         self.model = model
-        # Which byte may follow which inside a piece. Characters stay whole, and so does a run of unknown ones.
-        self.adjacent = np.zeros((256, 256), bool)
-        self.adjacent[:, 0x80:0xC0] = True
-        for piece in model.ids_of(NORMAL):
-            data = np.frombuffer(piece.encode(), np.uint8)
-            self.adjacent[data[:-1], data[1:]] = True
+        self.rules = NormalisationRules(model.compiled_rules, model.symbols()) if model.compiled_rules else None
+        self.adjacent = adjacent_bytes([*model.ids_of(NORMAL), *model.symbols()])
+        # Without byte pieces a run of unknown characters is one id, so it stays whole.
         if BYTE not in model.kinds:
             self.adjacent[:, np.arange(256) != ord(" ")] = True
 
@@ -219,23 +228,18 @@ class Encoder:
         return lru_cache(_REMEMBERED)(lambda text: np.array(segment(text), np.int32).tobytes())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = bytes_of(self._normalise(texts))
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self.adjacent.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        stretches = strings_of(data, cuts).dictionary_encode()
-        packed = pa.array(map(self._packed_ids, stretches.dictionary.to_pylist()), pa.binary())
-        id_bytes, byte_offsets = bytes_of(packed.take(stretches.indices))
-        id_offsets = (byte_offsets[np.searchsorted(cuts, offsets)] // 4).astype(np.int32)
-        return pa.ListArray.from_arrays(id_offsets, id_bytes.view(np.int32), mask=texts.is_null())
+        id_bytes, offsets = convert_stretches(self._normalise(texts), self.adjacent, self._packed_ids)
+        return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), id_bytes.view(np.int32), mask=texts.is_null())
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string())
+        given = texts.cast(pa.string())
+        texts = self.rules.apply(given) if self.rules else given
         if self.model.squeezes_spaces:
             texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), " +", " ")
         if self.model.adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            # A text of which the rules leave nothing keeps its prefix, unless trailing spaces go.
+            is_empty = pc.equal(texts if self.model.squeezes_spaces else given, "")
+            texts = pc.if_else(is_empty, texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
 
@@ -244,7 +248,7 @@ class Decoder:
 
     def __init__(self, model: PieceModel):
         surfaces = model.surfaces()
-        drops_space = [model.adds_prefix and kind == NORMAL for kind in model.kinds]
+        drops_space = [model.adds_prefix and kind in (NORMAL, USER_DEFINED) for kind in model.kinds]
         openings = [surface.removeprefix(b" ") if drops else surface for surface, drops in zip(surfaces, drops_space)]
         # A text's first piece is looked up in the second half, where the space that encoding added is gone.
         self.surfaces = pa.array(surfaces + openings, pa.binary())

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from cardmart.llm.piece_model import DEFAULT_MODEL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
+from cardmart.llm.piece_model import DEFAULT_MODEL, NORMAL, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
 from cardmart.llm.pieces import Decoder, Encoder, PieceAutomaton, decode_pieces, document_pieces, encode_pieces
 from cardmart.sources.frames import literal_frame
 from tests.llm.texts import ODD_TEXTS, by_id, documents, stored
@@ -30,13 +30,24 @@ def coders(model):
     return Encoder(model), Decoder(model)
 
 
-def write_unigram_model(path, scores, kind=NORMAL):
-    """A model file with made-up pieces and scores, and default settings."""
+def entry(piece, score, kind):
+    fields = b"\x0a" + bytes([len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", score)
+    return b"\x0a" + bytes([len(fields) + 2]) + fields + bytes([0x18, kind])
+
 
-    def entry(piece, score, kind):
-        fields = b"\x0a" + bytes([len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", score)
-        return b"\x0a" + bytes([len(fields) + 2]) + fields + bytes([0x18, kind])
+@pytest.fixture(scope="module", params=["nmt_nfkc", "nfkc_cf"])
+def extended(request, library, tmp_path_factory):
+    """The library and our coders for the BPE model, extended by normalisation rules and made-up symbols."""
+    path = tmp_path_factory.mktemp("pieces") / "extended.model"
+    symbols = b"".join(entry(symbol, 0, USER_DEFINED) for symbol in ("<sep>", "<sep>A", "▁<mask>", "①②"))
+    rules = SentencePieceNormalizer(rule_name=request.param, add_dummy_prefix=True, escape_whitespaces=True)
+    path.write_bytes(library.serialized_model_proto() + symbols + rules.serialized_model_proto())
+    model = PieceModel.load(str(path))
+    return SentencePieceProcessor(model_file=str(path)), Encoder(model), Decoder(model)
 
+
+def write_unigram_model(path, scores, kind=NORMAL):
+    """A model file with made-up pieces and scores, and default settings."""
     path.write_bytes(entry("<unk>", 0, UNKNOWN) + b"".join(entry(*scored, kind) for scored in scores.items()))
     return str(path)
 
@@ -82,9 +93,34 @@ def test_unigram_ids_equal_the_library(tmp_path):
     assert sum(ours == theirs for ours, theirs in zip(found, expected)) > 0.98 * len(texts)
 
 
+FRAGMENTS = ["<sep>", "<mask>", "<se", "e\u0323\u0302", "\u1100\u1161", "ｶﾞ", *"①②Aaﬁ½ßİ \t\u00a0\u0301\u200b\x00\x01"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5))
+def test_normalisation_rules_and_user_defined_pieces_equal_the_library(extended, texts):
+    library, encoder, decoder = extended
+    expected = [library.encode(text) for text in texts]
+    ids = encoder.encode(pa.array([None, *texts], pa.string()))
+    assert ids.to_pylist() == [None, *expected]
+    assert decoder.decode(ids).to_pylist() == [None, *map(library.decode, expected)]
+
+
+def test_a_unigram_model_normalises_before_it_squeezes_spaces(tmp_path):
+    path = Path(write_unigram_model(tmp_path / "nfkc.model", {"▁": -1, "f": -2, "i": -2, "▁fi": -3, "<": -1}))
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    path.write_bytes(path.read_bytes() + entry("<fi>", 0, USER_DEFINED) + rules.serialized_model_proto())
+    texts = ["\tﬁ \u00a0\nif<fi>ｆ\u3000", "\x01", "<<fi> fi>"]
+    found = Encoder(PieceModel.load(str(path))).encode(pa.array(texts)).to_pylist()
+    assert found == SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert found[:2] == [[4, 1, 3, 2, 6, 2], []]
+
+
 def test_unsupported_models_are_refused(tmp_path):
     with pytest.raises(ValueError, match="supported"):
-        PieceModel.load(write_unigram_model(tmp_path / "custom.model", {"<sep>": 0}, USER_DEFINED))
+        PieceModel.load(write_unigram_model(tmp_path / "custom.model", {"retired": 0}, UNUSED))
 
 
 def test_odd_texts_make_an_exact_round_trip(spark, model, library):

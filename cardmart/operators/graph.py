@@ -33,7 +33,7 @@ class Hubs:
         return cls(key, heavy_keys(edges.select(F.xxhash64(key).alias("_hash")), "_hash", at_most=at_most))
 
     def join(self, edges: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
-        """Join edges to an aggregate with one row per key, dealing a hub's edges over many tasks."""
+        """Join edges to a table with few rows per key, dealing a hub's edges over many tasks."""
         if not self.hashes.values:
             return join_summary(edges, summary, self.key, how)
         # Equal numbers of different types hash differently, so both sides take the type of the edges.
@@ -121,16 +121,15 @@ def _chain_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
     """Arcs that skip 2, 4, 8, … links through vertices with just two neighbours; up to two per vertex each time."""
     passages = arcs.groupBy("origin").count().where("count = 2").drop("count")
     walks = Hubs.of(arcs, "origin").join(arcs, passages).selectExpr("*", "target AS second", "origin AS penultimate")
-    # A longer walk has gone round a cycle.
+    # A longer walk has gone round a cycle. There are no more walks than this either.
     longest = 2 * passages.count()
     while not walks.isEmpty():
-        onward = F.expr("head.target = tail.origin AND head.penultimate != tail.second")
-        doubled = walks.alias("head").join(walks.alias("tail"), onward)
-        walks = spilled(
-            doubled.selectExpr(
-                "head.origin", "tail.target", "head.length + tail.length AS length", "head.second", "tail.penultimate"
-            ).where(F.col("length") <= longest)
+        tails = walks.selectExpr("origin AS target", "struct(target, length, second, penultimate) AS tail")
+        onward = Hubs.of(walks, "target", longest).join(walks, tails).where("penultimate != tail.second")
+        doubled = onward.selectExpr(
+            "origin", "tail.target", "length + tail.length AS length", "second", "tail.penultimate"
         )
+        walks = spilled(doubled.where(F.col("length") <= longest))
         yield walks.select("origin", "target", "length")
 
 

@@ -152,7 +152,7 @@ class Snowflake:
 
     def with_client(self, rows: DataFrame) -> DataFrame:
         """Add the linked client to facts that have their `client_key`. A hot card's facts go by their card instead."""
-        if not self._heavy["card_key"].values:
+        if not self.heavy_card_versions.values:
             return rows.join(attributes(self.clients), "client_key")
         clients = self.holders().select("card_key", *attributes(self.clients).columns)
         return self.look_up(rows.drop("client_key"), schema.CARDS, clients, wide=True)
@@ -162,6 +162,11 @@ class Snowflake:
         """The cards with very many facts, by `card_dir_key`."""
         return self._heavy["card_dir_key"]
 
+    @property
+    def heavy_card_versions(self) -> HeavyKeys:
+        """The card versions with very many facts, by `card_key`."""
+        return self._heavy["card_key"]
+
     def by_card(self, rows: DataFrame, key: str = "card_dir_key", order: Sequence[str] = TIME_ORDER) -> Timeline:
         """Arrange rows made from the facts by card and time. They must keep `card_key` and `card_dir_key`.
 

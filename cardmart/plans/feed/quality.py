@@ -9,7 +9,7 @@ from cardmart.functions.labels import all_that_apply
 from cardmart.functions.validation import VIOLATION_KINDS, is_valid, violates
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.triage import DELIVERY, collapse_repeats, in_batches, invalid_rows, with_precedents, with_status
-from cardmart.schema import BY_BATCH, FACT, FEED_TYPES, QUARANTINE, STAGED, TIMESTAMP, TOTAL, Table
+from cardmart.schema import BY_BATCH, CARDS, FACT, FEED_TYPES, QUARANTINE, STAGED, TIMESTAMP, TOTAL, Table
 from cardmart.sources.tables import open_tables, output_store
 
 CHECKED = Table(STAGED.name, FEED_TYPES, (BY_BATCH,))
@@ -81,7 +81,7 @@ def resend_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     resent = model.tables.read(STAGED).select(*DELIVERY, *RECONCILED).distinct()
     # Matching ids first leaves few rows for the dimension joins.
     pairs = resent.select(*DELIVERY, F.struct(*RECONCILED).alias("staged")).join(model.fact, "trans_id")
-    pairs = model.with_terminal(pairs.join(model.card_numbers(), "card_key", "left"), "left")
+    pairs = model.with_terminal(model.look_up(pairs, CARDS, model.card_numbers(), "left"), "left")
     differs = {name: ~F.col(f"staged.{name}").eqNullSafe(F.col(name)) for name in RECONCILED}
     return pairs.withColumnRenamed("terminal_id", "terminal").select(
         *DELIVERY,

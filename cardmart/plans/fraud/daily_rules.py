@@ -12,6 +12,7 @@ from cardmart.domain import AMOUNT_GUESSING, CITY_HOP, EXPIRED_CONTRACT, EXPIRED
 from cardmart.functions.banking import holder_details
 from cardmart.operators import rules
 from cardmart.operators.grouping import last_per
+from cardmart.operators.skew import HeavyKeys, salted_join
 from cardmart.operators.snowflake import Snowflake, follow_holder
 from cardmart.schema import ACCOUNTS, CARDS, CLIENTS, TIME_ORDER
 
@@ -22,9 +23,12 @@ def as_alerts(hits: DataFrame, code: str, *identifiers: str) -> DataFrame:
     return hits.select(*identifiers, F.col("trans_date").alias("fraud_dt"), *holder_details(), label)
 
 
-def with_holder(hits: DataFrame, model: Snowflake) -> DataFrame:
-    """Add the linked client to the few hits of a sequence rule. A hit without one gives no alert."""
-    return hits.join(model.holders().drop("card_dir_key"), "card_key")
+def with_holder(hits: DataFrame, model: Snowflake, heavy: HeavyKeys = HeavyKeys("card_key")) -> DataFrame:
+    """Add the linked client to the hits of a sequence rule. A hit without one gives no alert.
+
+    A rule that can hit a card many times passes the `heavy` card versions.
+    """
+    return salted_join(hits, model.holders().drop("card_dir_key"), heavy)
 
 
 def expired_passport_alerts(model: Snowflake, day: date | None) -> DataFrame:
@@ -53,9 +57,10 @@ def amount_guessing_alerts(
     model: Snowflake, day: date | None, span: timedelta = rules.GUESS_SPAN, attempts: int = rules.GUESS_ATTEMPTS
 ) -> DataFrame:
     """One alert per success of `day` that ends `attempts` falling tries within `span`."""
-    timeline = model.during(day, day, span).card_timeline("trans_day", *rules.GUESS_COLUMNS)
+    today = model.during(day, day, span)
+    timeline = today.card_timeline("trans_day", *rules.GUESS_COLUMNS)
     guesses = rules.amount_guesses(timeline, span, attempts).where(F.col("trans_day") == F.lit(day))
-    return as_alerts(with_holder(guesses, model), AMOUNT_GUESSING, "trans_id", "card_dir_key")
+    return as_alerts(with_holder(guesses, model, today.heavy_card_versions), AMOUNT_GUESSING, "trans_id", "card_dir_key")
 
 
 def fraud_expired_passport(spark: SparkSession, location: str, day: date | None = None) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.operators.graph import connected_components, nearest_sources, spread_scores
+from cardmart.operators.graph import Hubs, connected_components, nearest_sources, spread_scores
 from cardmart.operators.grouping import join_summary
 from cardmart.operators.snowflake import Snowflake
 from cardmart.schema import CARDS
 from cardmart.sources.frames import union_all
-from cardmart.sources.scratch import pinned
+from cardmart.sources.scratch import pinned, spilled
 
 RISK_STEPS = 10
 RISK_DAMPING = 0.85
@@ -22,10 +22,9 @@ def holdings(rows: DataFrame, *identifiers: str) -> DataFrame:
 
 def identity_rings(spark: SparkSession, location: str) -> DataFrame:
     """Group clients into rings connected, over any number of links, by a shared passport or phone."""
-    held = holdings(Snowflake.open(spark, location).clients, "passport_num", "phone")
-    placed = held.join(connected_components(held), "node", "left").selectExpr(
-        "node AS client_id", "coalesce(component, node) AS ring_id", "group"
-    )
+    held = spilled(holdings(Snowflake.open(spark, location).clients, "passport_num", "phone").distinct())
+    placed = Hubs.of(held, "node").join(held, connected_components(held), "left")
+    placed = spilled(placed.selectExpr("node AS client_id", "coalesce(component, node) AS ring_id", "group"))
     members = placed.select("client_id", "ring_id").distinct()
     identifiers = placed.select("group", "ring_id").distinct()
     rings = union_all([members, identifiers]).groupBy("ring_id").agg(
@@ -33,20 +32,22 @@ def identity_rings(spark: SparkSession, location: str) -> DataFrame:
         F.count_if(F.col("group").startswith("passport_num:")).alias("passports"),
         F.count_if(F.col("group").startswith("phone:")).alias("phones"),
     )
-    return join_summary(members, rings, "ring_id")
+    return Hubs.of(placed, "ring_id").join(members, rings)
 
 
 def fraud_link_distance(spark: SparkSession, location: str) -> DataFrame:
     """Measure how many shared documents, accounts or cards separate each client from one with confirmed fraud."""
     model = Snowflake.open(spark, location)
+    accounts = model.accounts.select("account_key", "account_num", "client_key")
     held = union_all(
         [
             holdings(model.clients, "passport_num", "phone"),
-            holdings(model.accounts.join(model.clients, "client_key"), "account_num"),
+            holdings(Hubs.of(accounts, "client_key").join(accounts, model.clients), "account_num"),
             holdings(model.holders(), "card_dir_key"),
         ]
     )
-    sources = model.confirmed_frauds().join(model.holders(), "card_key").selectExpr("client_id AS node")
+    struck = model.confirmed_frauds().select("card_key").distinct()
+    sources = struck.join(model.holders(), "card_key").selectExpr("client_id AS node")
     return nearest_sources(held, sources).selectExpr("node AS client_id", "distance", "source AS nearest_source")
 
 

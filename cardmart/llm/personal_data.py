@@ -6,6 +6,7 @@ information, log p(e, t) / (p(e) p(t)). The term's disclosure is the second over
 term never occurs without the entity (Sánchez and Batet, "C-sanitized", 2016).
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from cardmart.llm.corpus import read_table
 from cardmart.llm.spans import count_leading, excerpt, not_within, pages_of, replace_spans, running
 from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import heavy_keys, salted_join
-from cardmart.sources.frames import broadcast_if_few
+from cardmart.sources.frames import broadcast_if_few, union_all
 from cardmart.sources.scratch import spilled
 
 # The kinds of span that mark a revealing term, by what happens to it.
@@ -32,6 +33,9 @@ _SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 # The sieve that spares most terms a shuffle is broadcast, and has at most this many 64-bit cells.
 _MAX_SIEVE_CELLS = 1 << 20
 
+# One text cannot tell a distant term that belongs to an entity from any other word that occurs only there.
+_DISTANT_SUPPORT = 2
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -134,9 +138,9 @@ def sanitise(
     equal results.
     """
     text = or_empty(text_column)
-    disclosure = term_disclosure(docs, text_column, detectors, **estimation)
+    disclosure = term_disclosure(docs, text_column, detectors, at_least=min(generalise_from, remove_from), **estimation)
     kind = F.when(F.col("disclosure") >= remove_from, REMOVED).otherwise(GENERALISED).alias("kind")
-    risky = spilled(disclosure.where(F.col("disclosure") >= min(generalise_from, remove_from)).select("term", kind))
+    risky = spilled(disclosure.select("term", kind))
 
     key, own_terms = unused_name(docs, "_row"), unused_name(docs, "_terms")
     row_key = F.xxhash64(id_column, text)
@@ -179,37 +183,111 @@ def term_disclosure(
     detectors: Sequence[Detector] = DETECTORS,
     context_chars: int = 60,
     min_support: int = 1,
+    at_least: float = -math.inf,
 ) -> DataFrame:
     """Each lower-cased `term` that accompanies an entity, with its `disclosure` of the entity that it reveals most.
 
-    A term accompanies an entity in a text if it stands within `context_chars` of it, and its own frequency is
-    counted over all rows. Copies of a text are no further evidence for its pairs. A word that occurs nowhere else,
-    as a rare surname does, gives away the entity beside it; a `min_support` above 1 asks for that many different texts.
+    Terms, entities and their pairs are all counted over whole texts. Copies of a text are no further evidence for
+    its pairs. A term accompanies an entity if two different texts hold both, however far apart, or if it stands
+    within `context_chars` of it in one. So a word that occurs nowhere else, as a rare surname does, gives away the
+    entity beside it. A `min_support` above 1 asks for that many different texts at any distance.
+
+    Only terms that disclose `at_least` so much are listed, which spares the pairs whose own counts rule that out.
     """
     texts = docs.select(or_empty(text_column).alias("text"))
+    information = F.ln(F.lit(texts.count()) / F.col("circle.texts"))
+
+    def disclosure(both: Column, rows: Column) -> Column:
+        mutual_information = information + F.ln(F.try_divide(both, both + F.col("term_rows") - rows))
+        return F.when(information > 0, mutual_information / information).otherwise(0.0)
+
+    named = spilled(_named_texts(texts, detectors, context_chars))
+    occurrences = _sieved(texts.select(F.explode(_terms(F.col("text"))).alias("term")), _words(named))
+    frequencies = spilled(occurrences.groupBy("term").agg(F.count("*").alias("term_rows")))
+    # At best, a term is in every text of the entity.
+    may_reach = disclosure(F.col("circle.texts"), F.least("circle.rows", "term_rows")) >= at_least
+    pairs = _joint_counts(named, frequencies, may_reach, min_support)
+    scored = pairs.select("term", disclosure(F.col("both"), F.col("rows")).alias("disclosure"))
+    return scored.where(F.col("disclosure") >= at_least).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+
+
+def _named_texts(texts: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
+    """Each different text with an entity: its `digest`, its `copies`, its `pairs` within `reach` and all its `terms`.
+
+    A term `is_free` if it also occurs outside the entities, and so is not just a piece of an address.
+    """
     text = F.col("text")
 
-    def pairs_of(spans: Column) -> Column:
-        paged = F.when(F.size(spans) > 0, pages_of(text))
-        return let(paged, lambda pages: F.transform(spans, lambda span: _pairs(pages, span, detectors, context_chars)))
+    def marked(terms: Column, is_free: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(is_free).alias("is_free")))
+
+    def all_terms(free: Column) -> Column:
+        return let(
+            _terms(text),
+            lambda own: F.concat(marked(F.array_intersect(own, free), True), marked(F.array_except(own, free), False)),
+        )
+
+    def described(spans: Column) -> Column:
+        near = let(pages_of(text), lambda pages: F.transform(spans, lambda span: _pairs(pages, span, detectors, reach)))
+        cuts = F.sort_array(F.transform(spans, lambda span: F.struct(span["start"], span["end"])))
+        terms = let(_terms(replace_spans(text, cuts, lambda _: F.lit(" "))), all_terms)
+        row = F.struct(F.md5(text).alias("digest"), _distinct(F.flatten(near)).alias("pairs"), terms.alias("terms"))
+        return F.when(F.size(spans) > 0, F.array(row))
+
+    rows = texts.select(F.inline(let(find_entities(text, detectors), described)))
+    lists = (F.first(name).alias(name) for name in ("pairs", "terms"))
+    return rows.groupBy("digest").agg(F.count("*").alias("copies"), *lists)
+
+
+def _joint_counts(named: DataFrame, frequencies: DataFrame, may_reach: Column, min_support: int) -> DataFrame:
+    """Per `circle` and accompanying `term` that `may_reach`: the different texts with `both`, and their `rows`.
+
+    A circle is the set of texts that name an entity; entities with the same circle have the same counts. Its longest
+    text is only searched for the terms that stand near or occur in another of its texts, as no other term can have
+    the support. So the addresses of an address book are not each paired with all its words.
+    """
+
+    def with_frequency(rows: DataFrame, spread_by: str) -> DataFrame:
+        return salted_join(rows, frequencies, heavy_keys(rows, "term"), spread_by=[spread_by])
+
+    def with_circle(rows: DataFrame, spread_by: str) -> DataFrame:
+        return salted_join(rows, circles, heavy_keys(rows, "entity"), spread_by=[spread_by])
 
     # Each text lists a pair once. The pair of an entity and the empty term counts the entity's own texts.
-    pairs = let(find_entities(text, detectors), pairs_of)
-    listed = _keyed_rows(texts, "digest", F.xxhash64(text), F.inline(_distinct(F.flatten(pairs))))
-    counted = listed.groupBy("entity", "term").agg(F.expr("count(*) AS rows"), F.expr("count(DISTINCT digest) AS both"))
-    supported = spilled(counted.where(F.col("both") >= min_support))
-    entities = supported.where("term = ''").selectExpr("entity", "both AS with_entity")
-    companions = supported.where("term != ''")
-
-    mentions = _sieved(texts.select(F.explode(_terms(text)).alias("term")), companions)
-    frequencies = mentions.groupBy("term").agg(F.count("*").alias("term_rows"))
-    joined = salted_join(companions, entities, heavy_keys(companions, "entity"), spread_by=["term"])
-    joined = salted_join(joined, frequencies, heavy_keys(companions, "term"), spread_by=["entity"])
-
-    information = F.ln(F.lit(texts.count()) / F.col("with_entity"))
-    mutual_information = information + F.expr("ln(both / (both + term_rows - rows))")
-    disclosure = F.when(information > 0, mutual_information / information).otherwise(0.0)
-    return joined.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    listed = named.withColumn("length", F.size("terms")).select("digest", "copies", "length", F.inline("pairs"))
+    mentions = listed.where("term = ''")
+    circle = F.struct(
+        F.count("*").alias("texts"),
+        F.sum("copies").alias("rows"),
+        F.max(F.struct("length", "digest"))["digest"].alias("longest"),
+        F.bit_xor(F.xxhash64("digest")).alias("checksum"),
+    )
+    circles = spilled(mentions.groupBy("entity").agg(circle.alias("circle")))
+
+    near = listed.where("term != ''").groupBy("entity", "term").count().where(F.col("count") >= min_support)
+    near = with_circle(spilled(with_frequency(near, "entity")), "term").where(may_reach)
+
+    others = with_circle(mentions, "digest").where("digest != circle.longest")
+    others = spilled(others.select("digest", "circle").distinct())
+    words = spilled(with_frequency(_words(named.join(others, "digest", "left_semi")), "digest"))
+    shared = salted_join(words, others, heavy_keys(words, "digest"), also=may_reach, spread_by=["term"])
+
+    pair = ["circle", "term", "term_rows"]
+    evidence = union_all([shared.select(*pair, "copies", "is_free"), near.selectExpr(*pair, "true AS is_near")])
+    counts = ("count(copies) AS both", "sum(copies) AS rows", "count_if(is_free) AS support", "any(is_near) AS is_near")
+    counted = spilled(evidence.groupBy(*pair).agg(*map(F.expr, counts)).withColumn("digest", F.col("circle.longest")))
+    totals = counted.join(_sieved(_words(named), counted), ["digest", "term"], "left").selectExpr(
+        *pair,
+        "both + int(copies IS NOT NULL) AS both",
+        "coalesce(rows, 0) + coalesce(copies, 0) AS rows",
+        "support + int(is_free IS TRUE) AS support",
+        "is_near",
+    )
+    return totals.where(f"both > 0 AND (is_near OR support >= {max(_DISTANT_SUPPORT, min_support)})")
+
+
+def _words(named: DataFrame) -> DataFrame:
+    return named.select("digest", "copies", F.inline("terms"))
 
 
 def _keyed_rows(docs: DataFrame, name: str, key: Column, generator: Column) -> DataFrame:

@@ -5,12 +5,15 @@ patterns are searched in normalised sentences: lower case, words and version num
 "licence" spelled "license", and "version 2.0", "v2" and "2.0" all written as "2".
 """
 
-# Only sentences that have one of these stems are looked at.
+# Only sentences that have one of these stems, or one of the phrases below, are looked at.
 LEGAL_STEMS = (
     "licen", "copyright", "©", "rights", "permission", "warrant", "distribut", "domain", "commons", "cc by", "cc-by",
     "cc0", "gpl", "bsd", "apache", "under mit", "endorse", "advertising", "liable",
 )
 
+# Every wording in `SENTENCES` that may lack a stem has one of these. A space stands for any gap between two words.
+LEGAL_PHRASES = ("mpl", "under mit", "under the mit", "cc by", "as is", "a copy of the")
+
 # A sentence that is not recognised still counts as legal text if it has one of these words.
 LEGAL_WORDS = "licens(e|es|ed|ing)|copyright(ed)?|warrant(y|ies)|redistribut(e|ion|ions)"
 

@@ -14,12 +14,22 @@ from pyspark.sql import functions as F
 from cardmart.functions.labels import all_that_apply
 from cardmart.llm.columns import let, or_empty, with_fields
 from cardmart.llm.corpus import read_table
-from cardmart.llm.license_rules import DENIAL, LEGAL_STEMS, LEGAL_WORDS, LINE_OPENERS, RULES, SENTENCES, USAGE_CLASSES
+from cardmart.llm.license_rules import (
+    DENIAL,
+    LEGAL_PHRASES,
+    LEGAL_STEMS,
+    LEGAL_WORDS,
+    LINE_OPENERS,
+    RULES,
+    SENTENCES,
+    USAGE_CLASSES,
+)
 
 UNKNOWN = "unknown"
 
 _COMMENT_MARKS = r"[ \t\r#*/;-]*+"
 _SENTENCE_END = rf"(?<!\b[vV])[.!?]\s|\n{_COMMENT_MARKS}(?=\n|{'|'.join(LINE_OPENERS)})"
+_LEGAL_PHRASE = rf"(?<![a-z])(?:{'|'.join(LEGAL_PHRASES)})".replace(" ", r"[^\p{L}0-9]++")
 
 # Applied in this order to a sentence in lower case.
 _NORMALISATIONS = (
@@ -69,9 +79,17 @@ def _has_stem(text: Column) -> Column:
     return let(F.lower(text), lambda lowered: F.exists(stems, lambda stem: F.contains(lowered, stem)))
 
 
+def _may_be_legal(text: Column) -> Column:
+    """False only for text in which no sentence would get an identifier."""
+    return _has_stem(text) | F.lower(text).rlike(_LEGAL_PHRASE)
+
+
 def _sentence_ids(text: Column) -> Column:
-    sentences = F.filter(F.split(F.when(_has_stem(text), text).otherwise(""), _SENTENCE_END), _has_stem)
-    return F.flatten(F.transform(sentences, lambda sentence: let(_normalise(sentence), _identify)))
+    def ids_of(sentence: Column) -> Column:
+        return let(_normalise(sentence), lambda normalised: _identify(normalised, _has_stem(sentence)))
+
+    sentences = F.filter(F.split(F.when(_may_be_legal(text), text).otherwise(""), _SENTENCE_END), _may_be_legal)
+    return F.flatten(F.transform(sentences, ids_of))
 
 
 def _normalise(sentence: Column) -> Column:
@@ -81,13 +99,17 @@ def _normalise(sentence: Column) -> Column:
     return sentence
 
 
-def _identify(sentence: Column) -> Column:
+def _identify(sentence: Column, has_stem: Column) -> Column:
     def says(words: str) -> Column:
         return sentence.rlike(f" (?:{words}) ")
 
+    def unless_denied(found: Column) -> Column:
+        # Everyday sentences also say "not covered by", and refuse no licence.
+        return F.when(says(DENIAL) & (has_stem | (F.size(found) > 0)), F.lit(["denial"])).otherwise(found)
+
     known = all_that_apply({name: says(words) for name, words in SENTENCES.items()})
     ids = let(known, lambda found: F.when((F.size(found) == 0) & says(LEGAL_WORDS), F.lit([UNKNOWN])).otherwise(found))
-    return F.when(says(DENIAL), F.lit(["denial"])).otherwise(ids)
+    return let(ids, unless_denied)
 
 
 def _apply_rules(sentence_ids: Column) -> Column:

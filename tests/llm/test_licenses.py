@@ -1,7 +1,11 @@
 """The notices quote standard licence wording; the holders in them are made up for the tests."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from cardmart.llm.license_rules import SENTENCES
 from cardmart.llm.licenses import document_licenses, scan_licenses
 from tests.llm.texts import ODD_TEXTS, by_id, documents, stored
 
@@ -35,6 +39,12 @@ CASES = {
     "Subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "// SPDX-License-Identifier: LGPL-2.1-or-later": (["LGPL-2.1-or-later"], "copyleft"),
     "// SPDX-License-Identifier: MIT": (["MIT"], "permissive"),
+    "Released under the MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "(MPLv2)": (["MPL-2.0"], "copyleft"),
+    "Released under the MIT.": (["MIT"], "permissive"),
+    "Shared as CC\nBY 4.0.": (["CC-BY-4.0"], "permissive"),
+    "Not released under the MPL 2.0.": ([], "unknown"),
+    "As is usual, this simple example is not covered by the book.": ([], "none"),
     "License: AGPLv3+": (["AGPL-3.0-or-later"], "copyleft"),
     "ALL RIGHTS RESERVED.": (["LicenseRef-All-Rights-Reserved"], "reserved"),
     "Under GPLv2. Or under the MIT License. Or under GPLv2.": (["GPL-2.0-only", "MIT"], "copyleft"),
@@ -66,6 +76,26 @@ def test_sentences_map_to_identifiers_in_order(scanned):
     assert scanned[BSD_2 + ENDORSEMENT].sentence_ids == expected
 
 
+def wordings(pattern):
+    """A text for each way through a pattern's alternatives."""
+    if group := re.search(r"\(([^()]*)\)(\??)", pattern):
+        choices = group[1].split("|") + [""] * len(group[2])
+        return {text for part in choices for text in wordings(pattern[: group.start()] + part + pattern[group.end() :])}
+    for wild, plain in {"[0-9]{4}": "2001", "[al]?": "", ".{1,80}": "us", " ?": " ", r"\.": "."}.items():
+        pattern = pattern.replace(wild, plain)
+    return set(re.sub(r"\.\{0,\d+\}", "", pattern).split("|"))
+
+
+def test_every_known_wording_is_found_with_and_without_the_prefilter(spark, monkeypatch):
+    plain = [(name, text) for name, pattern in SENTENCES.items() for text in sorted(wordings(pattern))]
+    cases = [(name, text.upper().replace(" ", gap)) for name, text in plain for gap in (" ", "\n * ", "_", "\xa0")]
+    docs = documents(spark, [text for _, text in cases])
+    rows = by_id(scan_licenses(docs))
+    assert [text for (name, text), row in zip(cases, rows, strict=True) if name not in row.sentence_ids] == []
+    monkeypatch.setattr("cardmart.llm.licenses._may_be_legal", lambda text: F.lit(True))
+    assert by_id(scan_licenses(docs)) == rows
+
+
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     docs = documents(spark, ["CC0"]).selectExpr("*", "1 AS usage", "2 AS _result")
     assert scan_licenses(docs.limit(0)).collect() == []

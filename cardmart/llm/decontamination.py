@@ -12,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.llm.batches import Words, batch_udf, struct_of
+from cardmart.llm.batches import Words, batch_udf, slices, struct_of
 from cardmart.llm.columns import let, or_empty, unused_name, with_fields
 from cardmart.llm.corpus import read_table
 from cardmart.llm.spans import replace_spans, running
 from cardmart.llm.window_filter import WindowFilter
-from cardmart.sources.frames import broadcast_if_few, union_all
+from cardmart.sources.frames import broadcast_if_few
 from cardmart.sources.scratch import spilled
 
 # Every ASCII character but the letters and digits separates words.
@@ -26,10 +26,14 @@ SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 # The ellipsis counts as a word, so the words on both sides of a cut cannot join into a new match.
 CUT_MARK = "[…]"
 
+# A task scans about so many times its shard's bytes, which repays building the automaton.
+_BLOCK_SHARDS = 16
+
 _SPAN_FIELDS = ("start", "end", "start_word", "end_word")
 _SPANS = pa.list_(pa.struct({name: pa.int32() for name in _SPAN_FIELDS}))
 _MATCHES = f"""n_words bigint, longest_match bigint, item_ids array<string>,
     spans array<struct<{", ".join(f"{name}: int" for name in _SPAN_FIELDS)}>>"""
+_KEYED_MATCHES = f"key struct<row: bigint, text: string>, hit struct<{_MATCHES}>"
 
 
 def benchmark_overlap(spark: SparkSession, location: str) -> DataFrame:
@@ -64,8 +68,8 @@ def decontaminate(
     `clean_text` (each span replaced by `CUT_MARK`) and `keep` (false once over `max_coverage` of the words are hit).
 
     One automaton holds about `shard_bytes` of item text, and its pass shuffles nothing. A larger benchmark takes one
-    more pass, whatever its size: a `WindowFilter` sets aside the texts that may hold a window, the further automata
-    read only those, and their hits are joined back.
+    more pass, whatever its size: a `WindowFilter` sets aside the texts that may hold a window. Tasks then build the
+    automata, each for one shard of the items and one block of those texts, and the hits are joined back.
 
     A null or empty text has no words and is kept as it is. Items without words match nothing. Items that share an
     id count as one, and an item with a null id hits words but is not listed. Repeated rows get equal results.
@@ -75,37 +79,44 @@ def decontaminate(
     items = items.select(F.col("item_id").cast("string"), or_empty("text").alias("text")).distinct()
     item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(item_bytes / shard_bytes))
-    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
 
     text = or_empty(text_column)
     key, first, further = (unused_name(docs, name) for name in ("_key", "_first", "_further"))
-    scanned = docs.withColumn(first, _scan(text, items, 0, window))
+    # With several shards, this pass only counts the words.
+    rows = items.collect() if shards == 1 else []
+    matcher = ItemMatcher([row.item_id for row in rows], [row.text for row in rows], window)
+    scanned = docs.withColumn(first, batch_udf(matcher.scan, _MATCHES)(text))
     matches = F.array(first)
     if shards > 1:
         # The other columns spread the copies of one text over many keys.
         plain = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind and kind != "variant"]
         row_key = F.struct(F.xxhash64(*plain).alias("row"), F.md5(text).alias("text"))
-        items = spilled(items.where("shard > 0"))
+        items = spilled(items)
         may_match = batch_udf(WindowFilter.of(items, item_bytes, window, SEPARATORS).may_match, "boolean")
         suspects = spilled(docs.where(may_match(text)).select(row_key.alias("key"), text.alias("text")))
-        found = _further_matches(suspects, items, shards, window).toDF(key, further)
+        found = _sharded_matches(suspects, items, shards, _BLOCK_SHARDS * shard_bytes, window).toDF(key, further)
         scanned = scanned.join(found, row_key == F.col(key), "left")
         matches = F.concat(matches, F.coalesce(further, F.array()))
     verdict = let(matches, lambda found: _verdict(F.col(text_column), found, max_coverage))
     return with_fields(scanned, verdict).drop(key, first, further)
 
 
-def _scan(text: Column, items: DataFrame, shard: int, window: int) -> Column:
-    """A text's matches with one shard of the items."""
-    rows = items.where(F.col("shard") == shard).collect()
-    matcher = ItemMatcher([row.item_id for row in rows], [row.text for row in rows], window)
-    return batch_udf(matcher.scan, _MATCHES)(text)
+def _sharded_matches(suspects: DataFrame, items: DataFrame, shards: int, block_bytes: int, window: int) -> DataFrame:
+    """Per `key` of a text with hits, its matches with each shard of the items; broadcast if they are few."""
+
+    def scan(shard: pa.Table, block: pa.Table) -> pa.Table:
+        matcher = ItemMatcher(shard["item_id"].to_pylist(), shard["text"].to_pylist(), window)
+        parts = list(slices(block["text"].chunks)) or [pa.array([], pa.string())]
+        return pa.table({"key": block["key"], "hit": pa.chunked_array(map(matcher.scan, parts))})
 
+    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(own_count)).cast("int"))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
-def _further_matches(suspects: DataFrame, items: DataFrame, shards: int, window: int) -> DataFrame:
-    """Per `key` of a text with hits, its matches with all shards but the first; broadcast if they are few."""
-    scans = (_scan(F.col("text"), items, shard, window).alias("hit") for shard in range(1, shards))
-    hits = union_all(spilled(suspects.select("key", scan).where("size(hit.spans) > 0")) for scan in scans)
+    blocks = max(1, math.ceil((suspects.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
+    sides = dealt(items, "shard", shards, "block", blocks), dealt(suspects, "block", blocks, "shard", shards)
+    by_shard, by_block = (side.groupBy("shard", "block") for side in sides)
+    hits = spilled(by_shard.cogroup(by_block).applyInArrow(scan, _KEYED_MATCHES).where("size(hit.spans) > 0"))
     entries = hits.selectExpr("sum(size(hit.spans) + size(hit.item_ids))").first()[0] or 0
     return broadcast_if_few(hits.groupBy("key").agg(F.collect_set("hit")), entries)
 

@@ -67,6 +67,20 @@ def test_one_automaton_and_several_give_the_brute_force_result(spark, shard_byte
     assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == list(brute_force(texts, items, 5))
 
 
+def test_the_automata_of_several_shards_are_built_in_tasks(spark, monkeypatch):
+    rng = random.Random(2)
+    passages = [babble(rng, 12) for _ in range(8)]
+    texts = [" ".join([babble(rng, 20), *rng.sample(passages, index % 3)]) for index in range(60)]
+    docs, items = documents(spark, texts), items_of(spark, enumerate(passages))
+    expected = by_id(decontaminate(docs, items))
+    added_here, add = [], SuffixAutomaton.add
+    monkeypatch.setattr(SuffixAutomaton, "add", lambda self, words: added_here.append(words) or add(self, words))
+    rows = by_id(decontaminate(docs, items, shard_bytes=100))
+    assert added_here == []
+    assert rows == expected and sum(row.n_hit for row in rows) == 60 * 12
+    assert decontaminate(docs.where("doc_id = 0"), items, shard_bytes=100).first() == expected[0]
+
+
 def test_passages_are_cut_and_mostly_leaked_texts_are_not_kept(spark):
     items = items_of(spark, [(7, "a b c d e f"), (None, "p q r")])
     texts = ["é🙂 one two three four five: B, c; d E! six", "a b p q r c d", "x a b c y", None]

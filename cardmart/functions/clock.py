@@ -15,6 +15,12 @@ def timestamp(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat(sep=" ")).cast(TIMESTAMP)
 
 
+def no_earlier_than(moment: str, floor: datetime | None) -> Column:
+    """A timestamp column, raised to `floor` if there is one. A null stays null."""
+    value = F.col(moment)
+    return F.when(value < timestamp(floor), timestamp(floor)).otherwise(value) if floor else value
+
+
 def interval(span: timedelta) -> Column:
     """An interval literal, to add to timestamps or compare with their differences."""
     return F.expr(f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS")

@@ -62,6 +62,12 @@ class Period:
         return (moment >= timestamp(midnight(self.start))) & (moment < timestamp(midnight(self.end)))
 
 
+def period_start(notes: Mapping[str, Any]) -> Column:
+    """The first day of the period in `notes`; null if there is none."""
+    period = Period.from_notes(notes)
+    return F.lit(period and period.start).cast("date")
+
+
 def with_expiry_band(rows: DataFrame, dimension: Dimension, notes: Mapping[str, Any]) -> DataFrame:
     """Band a dimension's rows for the period in `notes`.
 

@@ -1,38 +1,44 @@
 """Upserting staged rows into a table of latest values (slowly changing dimension, type 1)."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmart.functions.clock import no_earlier_than
 from cardmart.operators.grouping import last_per
-from cardmart.schema import TIME_ORDER, Dimension
-from cardmart.sources.frames import union_all
+from cardmart.schema import INSERTED, TIME_ORDER, UPDATED, Dimension
+from cardmart.sources.frames import broadcast_if_few, union_all
 
 
-def merge_latest(stored: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """Apply any number of batches in order, and return the `stored` entities and the new ones.
+def changed_states(
+    stored: DataFrame, rows: DataFrame, dimension: Dimension, not_before: datetime | None = None
+) -> DataFrame:
+    """What any number of batches change: one row per `load_ts` and entity, as it stands right after that batch.
 
-    Only an entity's last row of a batch counts. An unknown entity gets `create_dt`; a known one gets `update_dt`
-    if an attribute differs, with nulls comparing as equal.
+    Only an entity's last row of a batch counts. An unknown entity is inserted and gets `create_dt`; a known one is
+    updated and gets `update_dt` if an attribute differs, with nulls comparing as equal. Both times are the batch's
+    own, or `not_before` if that is later. `change` tells which it was, and `is_last` marks an entity's final state.
     """
     key, attributes = dimension.natural_key, dimension.overwritten
     per_batch = last_per(rows.selectExpr(key, "load_ts", *TIME_ORDER, *attributes), [key, "load_ts"], TIME_ORDER)
-    states = union_all([stored.selectExpr(*dimension.latest.columns), per_batch.drop(*TIME_ORDER)])
+    states = union_all([stored.selectExpr(key, *attributes, "create_dt"), per_batch.drop(*TIME_ORDER)])
 
     # An entity has one row per batch, after its stored row, whose load_ts is null.
     in_order = Window.partitionBy(key).orderBy("load_ts")
-    values = F.struct(*attributes)
-    changed = F.lag(values).over(in_order) != values
-    marked = states.withColumns(
-        {
-            "create_dt": F.coalesce("create_dt", "load_ts"),
-            "update_dt": F.when(changed, F.col("load_ts")).otherwise(F.col("update_dt")),
-            "is_last": F.lead("load_ts").over(in_order).isNull(),
-        }
-    )
-    audited = marked.withColumns(
-        {
-            "create_dt": F.first("create_dt").over(in_order),
-            "update_dt": F.last("update_dt", ignorenulls=True).over(in_order),
-        }
+    values, applied = F.struct(*attributes), no_earlier_than("load_ts", not_before)
+    created = F.first(F.coalesce("create_dt", applied)).over(in_order)
+    compared = states.withColumns({"before": F.lag(values).over(in_order), "create_dt": created})
+    is_known = F.col("before").isNotNull()
+    return compared.where(F.col("load_ts").isNotNull() & ~values.eqNullSafe(F.col("before"))).select(
+        *states.columns,
+        F.when(is_known, applied).alias("update_dt"),
+        F.when(is_known, UPDATED).otherwise(INSERTED).alias("change"),
+        F.lead("load_ts").over(in_order).isNull().alias("is_last"),
     )
-    return audited.where("is_last").selectExpr(*dimension.latest.columns)
+
+
+def overwritten(stored: DataFrame, changed: DataFrame, key: str, changed_rows: int) -> DataFrame:
+    """The `stored` rows with the `changed` ones added, in place of any that have their `key`."""
+    kept = stored.join(broadcast_if_few(changed.select(key), changed_rows), key, "left_anti")
+    return kept.unionByName(changed.select(*stored.columns))

@@ -7,16 +7,16 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.functions.clock import no_earlier_than
 from cardmart.operators.keys import assign_keys
 from cardmart.operators.skew import HeavyKeys, heavy_keys, salted_join
 from cardmart.operators.timeline import Timeline, key_min
-from cardmart.schema import TIME_ORDER, Dimension
+from cardmart.schema import CLOSED, INSERTED, TIME_ORDER, Dimension
 from cardmart.sources.frames import broadcast_if_few, union_all
 from cardmart.sources.scratch import pinned
-from cardmart.sources.store import SOURCE_FILE
 
 WALK_ORDER = ("load_ts", *TIME_ORDER)
 
@@ -32,8 +32,9 @@ class Changes(NamedTuple):
 class HistoryMerge:
     """The outcome of a merge.
 
-    `opened` holds the new versions. `former` holds the stored open versions of the merged entities, with `closed_at`
-    if the merge closes them and `is_current` on each entity's last. `files` are the `SOURCE_FILE`s of those it closes.
+    `opened` holds the new versions, each with the batch that it was `opened_by`. `former` holds the stored open
+    versions of the merged entities, with `is_current` on each entity's last. Both name the batch that a version is
+    `closed_by`, if any. `shards` are those of the entities that got a new version.
     """
 
     dimension: Dimension
@@ -41,23 +42,32 @@ class HistoryMerge:
     opened: DataFrame
     former: DataFrame
     changes: dict[datetime, Changes]
-    files: list[str]
+    shards: set[str]
     last_key: int
     heavy: HeavyKeys
 
     def history(self, stored: DataFrame | None = None) -> DataFrame:
         """The stored versions, or the given part of them, as the merge leaves them, and the new ones.
 
-        An entity's first new version closes all its open ones. Stored versions that are closed come in partitions of
-        their own, so that once written they lie in files that no later merge touches.
+        An entity's first new version closes all its open ones.
         """
         entity = self.dimension.entity
-        closings = self.former.where("is_current AND closed_at IS NOT NULL").select(entity, "closed_at")
+        closings = self.former.where("is_current AND closed_by IS NOT NULL").selectExpr(entity, "end_dt AS closed_at")
         updates = sum(batch.updates for batch in self.changes.values())
         stored = (self.stored if stored is None else stored).join(broadcast_if_few(closings, updates), entity, "left")
         dated = stored.withColumn("end_dt", F.coalesce("end_dt", "closed_at"))
-        parts = [dated.where("end_dt IS NOT NULL"), dated.where("end_dt IS NULL"), self.opened]
-        return union_all(part.selectExpr(*self.dimension.history.columns) for part in parts)
+        return union_all(part.selectExpr(*self.dimension.history.columns) for part in (dated, self.opened))
+
+    def changed_rows(self) -> DataFrame:
+        """One row per `load_ts` and version that it inserted or closed, as that batch left it, with the `change`."""
+        batches = F.explode(F.array_distinct(F.array("opened_by", "closed_by")))
+        events = union_all([self.opened, self.former]).withColumn("load_ts", batches).where("load_ts IS NOT NULL")
+        return events.selectExpr(
+            *(name for name in self.dimension.history.columns if name != "end_dt"),
+            "IF(load_ts = closed_by, end_dt, NULL) AS end_dt",
+            "load_ts",
+            f"IF(load_ts = opened_by, '{INSERTED}', '{CLOSED}') AS change",
+        )
 
     def link(self, rows: DataFrame, required: bool = True) -> DataFrame:
         """Add the key of the version that is current after each row's own batch.
@@ -65,10 +75,10 @@ class HistoryMerge:
         A row without such a version fails the job if the link is `required`, and is dropped otherwise.
         """
         entity, key = self.dimension.entity, self.dimension.key
-        # Without the zero-length versions an entity has at most one row per batch, which bounds the join.
-        lasting = self.opened.where("end_dt IS NULL OR start_dt < end_dt")
-        spans = lasting.selectExpr(entity, key, "start_dt AS _from", "end_dt AS _until")
-        spans = spans.union(self.former.where("is_current").selectExpr(entity, key, "NULL", "closed_at"))
+        # Without the versions that their own batch closed, an entity has at most one per batch, which bounds the join.
+        lasting = self.opened.where("closed_by IS NULL OR opened_by < closed_by")
+        spans = lasting.selectExpr(entity, key, "opened_by AS _from", "closed_by AS _until")
+        spans = spans.union(self.former.where("is_current").selectExpr(entity, key, "NULL", "closed_by"))
         covering = F.expr("(_from IS NULL OR _from <= load_ts) AND (_until IS NULL OR load_ts < _until)")
         resolved = f"coalesce({key}, raise_error(concat_ws(' ', 'no current version for {entity}', string({entity}))))"
         linked = salted_join(rows, spans, self.heavy, "left" if required else "inner", also=covering)
@@ -76,37 +86,50 @@ class HistoryMerge:
 
 
 def merge_history(
-    history: DataFrame, rows: DataFrame, dimension: Dimension, last_key: int, heavy: HeavyKeys | None = None
+    history: DataFrame,
+    rows: DataFrame,
+    dimension: Dimension,
+    last_key: int,
+    heavy: HeavyKeys | None = None,
+    not_before: datetime | None = None,
+    shard: Column | None = None,
 ) -> HistoryMerge:
     """Walk each entity's `rows` by batch and time, opening a version wherever a tracked attribute changes.
 
-    A version starts at its row's `load_ts` and gets a key above `last_key`. Nulls compare as equal, a return to
-    earlier values is a change, and entities without rows are left alone. `heavy` names the entities with very
-    many rows, if the caller knows them. `history` need hold no more than the open versions of the entities in `rows`.
+    A version starts at its row's `load_ts`, or at `not_before` if that is later, and gets a key above `last_key`.
+    Nulls compare as equal, a return to earlier values is a change, and entities without rows are left alone. `heavy`
+    names the entities with very many rows, if the caller knows them, and `shard` says where an entity is stored.
+    `history` need hold no more than the open versions of the entities in `rows`.
     """
     entity, key, tracked = dimension.entity, dimension.key, dimension.tracked
     rows = rows.selectExpr(entity, *tracked, *WALK_ORDER)
-    file = SOURCE_FILE if SOURCE_FILE in history.columns else "string(NULL)"
-    still_open = history.where("end_dt IS NULL").selectExpr(entity, key, *tracked, f"{file} AS file")
+    still_open = history.where("end_dt IS NULL").selectExpr(entity, key, *tracked, "start_dt")
 
     # Stored versions have no load_ts, so they sort first, and an entity's first row is compared with its current one.
     heavy = heavy or heavy_keys(rows, entity)
     walk = Timeline.of(union_all([rows, still_open]), entity, [*WALK_ORDER, key], heavy).with_previous(tracked)
     steps = walk.where(F.col("load_ts").isNull() | ~F.struct(*tracked).eqNullSafe(F.col("prev1")))
-    states = steps.with_next(["load_ts"]).with_running(closed_at=key_min(F.col("load_ts"))).rows()
+    states = steps.with_next(["load_ts"]).with_running(first_change=key_min(F.col("load_ts"))).rows()
     states = pinned(states.withColumn("is_first", F.col("prev1").isNull()).drop("prev1"))
 
-    summary = states.where("closed_at IS NOT NULL").groupBy("load_ts", "file")
-    counts = summary.agg(F.count_if("is_first"), F.count_if(~F.col("is_first"))).collect()
-    changes = {batch: Changes(inserts, updates) for batch, _, inserts, updates in counts if batch}
+    new = states.where("load_ts IS NOT NULL")
+    shards = F.collect_set(F.lit("") if shard is None else shard)
+    counts = new.groupBy("load_ts").agg(F.count_if("is_first"), F.count_if(~F.col("is_first")), shards).collect()
+    changes = {batch: Changes(inserts, updates) for batch, inserts, updates, _ in counts}
     sizes = {batch: sum(counted) for batch, counted in changes.items()}
 
-    keyed = assign_keys(states.where("load_ts IS NOT NULL").drop(key), key, [entity, *TIME_ORDER], last_key, sizes)
-    opened = keyed.selectExpr(entity, key, *tracked, "load_ts AS start_dt", "next1.load_ts AS end_dt")
-    is_current = "next1 IS NULL OR next1.load_ts IS NOT NULL AS is_current"
-    former = states.where("load_ts IS NULL").selectExpr(entity, key, "closed_at", is_current)
-    files = [row.file for row in counts if row.file]
-    return HistoryMerge(dimension, history, opened, former, changes, files, last_key + sum(sizes.values()), heavy)
+    def dated(batch: str, role: str, bound: str) -> list[Column]:
+        return [F.col(batch).alias(role), no_earlier_than(batch, not_before).alias(bound)]
+
+    validity = [*dated("load_ts", "opened_by", "start_dt"), *dated("next1.load_ts", "closed_by", "end_dt")]
+    keyed = assign_keys(new.drop(key), key, [entity, *TIME_ORDER], last_key, sizes)
+    opened = keyed.select(entity, key, *tracked, *validity)
+    is_current = F.expr("next1 IS NULL OR next1.load_ts IS NOT NULL AS is_current")
+    former = states.where("load_ts IS NULL").select(
+        entity, key, *tracked, "start_dt", *dated("first_change", "closed_by", "end_dt"), is_current
+    )
+    touched = {name for *_, names in counts for name in names}
+    return HistoryMerge(dimension, history, opened, former, changes, touched, last_key + sum(sizes.values()), heavy)
 
 
 def unseen_states(history: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:

@@ -19,6 +19,9 @@ STORED = "stored"
 RESENT = "resent"
 NEW = "new"
 
+# What reports call a row that breaks a constraint, and a new one once it is in the warehouse.
+INVALID, LOADED = "invalid", "loaded"
+
 DELIVERY = ["load_ts", "trans_id"]
 ID_LIMIT = next(field.limit for field in FEED_FIELDS if field.name == "trans_id")
 

@@ -1,5 +1,6 @@
 """The fraud jobs' results in DuckDB SQL."""
 
+from cardmart.plans.loading.sql import PERIOD_FACTS, WAREHOUSE
 from cardmart.plans.sql import (
     EARLIEST_DAY,
     HOLDER,
@@ -177,3 +178,14 @@ with_late AS ({_screening("completed")})
 SELECT *, 'raised' AS change FROM (FROM with_late EXCEPT FROM without_late)
 UNION ALL SELECT *, 'withdrawn' FROM (FROM without_late EXCEPT FROM with_late)
 """
+
+CROSS_PERIOD_FRAUD_REPORT = f"""
+WITH {WAREHOUSE}, {PERIOD_FACTS},
+counted AS (FROM period_facts QUALIFY period = min(period) OVER (PARTITION BY trans_id)),
+together AS (WITH {all_alerts("(FROM counted WHERE card_num IS NOT NULL)", "card_num")} FROM alerts),
+alone AS (WITH {all_alerts("(FROM period_facts WHERE card_num IS NOT NULL)", "period, card_num")} FROM alerts),
+starts AS (SELECT period, period_start FROM batches UNION SELECT 0, day FROM origin)
+SELECT trans_id, fraud_code, period_start, card_num, trans_date AS fraud_dt, {HOLDER}, NOT EXISTS (
+    FROM alone a WHERE a.period = t.period AND a.trans_id = t.trans_id AND a.fraud_code = t.fraud_code) AS hidden
+FROM together t JOIN starts USING (period)
+"""

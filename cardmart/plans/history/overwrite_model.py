@@ -141,6 +141,7 @@ def mend_overwrite_model(period: TableStore, sync_ts: datetime | None = None) ->
     counts = {subject: issues.count() for subject, issues in found.items()}
     if due := [subject for subject in SUBJECTS if counts[subject] or tables.attached_folders(subject.table.name)]:
         with period.transaction() as changes:
+            changes.notes["mended_after"] = changes.version
             for subject in due:
                 table, issues = subject.table, found[subject]
                 keys = broadcast_if_few(issues.select(subject.key, "issue"), counts[subject])

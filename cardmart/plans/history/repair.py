@@ -13,14 +13,12 @@ from cardmart.operators.timeline import key_min
 from cardmart.operators.versions import version_chains, with_version_no
 from cardmart.plans.loading.dimensions import version_names
 from cardmart.plans.loading.warehouse import Warehouse
-from cardmart.schema import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, HISTORY_MODEL, Dimension
+from cardmart.schema import DIMENSIONS, HISTORY_MODEL, PARENTS, Dimension
 from cardmart.sources.frames import union_all
 from cardmart.sources.scratch import new_folder, spilled
 from cardmart.sources.store import TableStore, Transaction
 from cardmart.sources.tables import Tables, open_tables
 
-PARENTS = {ACCOUNTS: CLIENTS, CARDS: ACCOUNTS}
-
 
 def day_after_last_version(tables: Tables) -> datetime | None:
     """A load time that is later than every version's start."""
@@ -47,6 +45,7 @@ def repair_history(period: TableStore, repair_ts: datetime | None = None) -> Non
                 rows = _relinked(changes, rows, dimension, repair_ts)
             if not rows.where("changed").isEmpty():
                 changes.replace(dimension.history, with_expiry_band(rows, dimension, changes.notes))
+                changes.notes["mended_after"] = changes.version
 
 
 def history_repair(

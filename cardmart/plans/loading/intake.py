@@ -5,6 +5,10 @@ jobs that maintain a single table, and the streams.
 
 A batch may come in several deliveries. One that equals an earlier delivery is skipped. Any other is triaged like a
 new batch, so its loaded ids are ignored and every other row is loaded or quarantined.
+
+Batches may come in any order, so a row has two clocks. `load_ts` names its batch for good: facts, quarantined rows and
+logs carry it. `applied_ts` is when the batch took effect, and dates versions and updates. It is the batch's own time,
+unless a later one was applied before it; history therefore never runs backwards.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -16,11 +20,12 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.clock import timestamp
+from cardmart.functions.clock import no_earlier_than
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
 from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import HeavyKeys, heavy_keys
 from cardmart.operators.triage import CONFLICT, NEW, examine, has_status, in_batches, with_status
+from cardmart.plans.loading.seen_ids import add_to_buckets, stored_ids
 from cardmart.schema import FACT, FEED_COLUMNS, STAGED, Table
 from cardmart.sources.compaction import merge_small_files
 from cardmart.sources.frames import union_all
@@ -33,10 +38,11 @@ SURROGATE_KEYS = ("terminal_key", "client_key", "account_key", "card_key", "card
 # What the warehouse calls the feed's identifiers.
 WAREHOUSE_NAMES = ("client AS client_id", "terminal AS terminal_id")
 
-# The transactions that a job has taken in.
+# The transactions that a job has taken in, until a large batch moves them to buckets.
 SEEN_IDS = Table("seen_ids", {"trans_id": "string"})
 
-# These keep the commits of a long-running job small. A forgotten batch that comes again is simply triaged again.
+# These keep the commits of a long-running job small. Remembering a batch only saves time: if a forgotten one comes
+# again it is triaged again, which loads and quarantines nothing twice.
 REMEMBERED_BATCHES = 1_000
 COMMITS_PER_COMPACTION = 50
 
@@ -55,7 +61,7 @@ class Intake:
     `staged` holds their rows as delivered, and `triaged` one stored row per batch and id with its status.
     `sizes` gives the staged rows of each batch, in order of arrival.
 
-    `continues` names the completed batch that the rows are a further delivery of, if they are.
+    No batch is applied earlier than `not_before`. The batches are the loads numbered from `first_load_no`.
 
     A `legacy` intake merges dimensions the old way: resent rows count too, and a row is compared with every version
     that its entity ever had instead of the current one.
@@ -64,14 +70,47 @@ class Intake:
     staged: DataFrame
     triaged: DataFrame
     sizes: Mapping[datetime, int]
-    continues: datetime | None = None
+    not_before: datetime | None = None
+    first_load_no: int = 1
     legacy: bool = False
 
+    @classmethod
+    def following(
+        cls,
+        notes: Mapping[str, Any],
+        staged: DataFrame,
+        triaged: DataFrame,
+        sizes: Mapping[datetime, int],
+        applied_ts: datetime | None = None,
+    ) -> "Intake":
+        """The intake after the loads in a store's `notes`, applied no earlier than they were or than `applied_ts`."""
+        floors = (applied_ts, last_applied(notes))
+        return cls(staged, triaged, sizes, max(filter(None, floors), default=None), notes.get("last_load", 0) + 1)
+
+    def applied(self, batch: datetime) -> datetime:
+        """When one of the batches takes effect."""
+        return max(batch, self.not_before or batch)
+
+    @property
+    def applied_ts(self) -> datetime:
+        """When the last of the batches takes effect."""
+        return self.applied(max(self.sizes))
+
+    @property
+    def delayed_until(self) -> datetime | None:
+        """`not_before`, if a batch is no newer than that: it came late, or has come before."""
+        return self.not_before if self.not_before and min(self.sizes) <= self.not_before else None
+
+    @property
+    def load_numbers(self) -> dict[datetime, int]:
+        return {batch: number for number, batch in enumerate(self.sizes, self.first_load_no)}
+
     @cached_property
     def rows(self) -> DataFrame:
-        """The transactions to load."""
+        """The transactions to load, with both clocks."""
         wanted = ~has_status(CONFLICT) if self.legacy else has_status(NEW)
-        return self.triaged.where(wanted).selectExpr("*", *WAREHOUSE_NAMES).drop("status")
+        applied = no_earlier_than("load_ts", self.delayed_until).alias("applied_ts")
+        return self.triaged.where(wanted).select("*", *map(F.expr, WAREHOUSE_NAMES), applied).drop("status")
 
     @cached_property
     def heavy_cards(self) -> HeavyKeys:
@@ -103,10 +142,17 @@ class Arrival:
     """Staged rows that one commit can take in: new batches, or a further delivery that `continues` a completed one."""
 
     staged: DataFrame
-    sizes: Mapping[datetime, int]
     deliveries: Mapping[datetime, Delivery]
     continues: datetime | None = None
 
+    @property
+    def sizes(self) -> dict[datetime, int]:
+        return {batch: delivery.rows for batch, delivery in sorted(self.deliveries.items())}
+
+    @property
+    def size(self) -> int:
+        return sum(self.sizes.values())
+
 
 def deliveries_of(staged: DataFrame) -> dict[datetime, Delivery]:
     """What `staged` holds for each batch, in order of arrival."""
@@ -123,10 +169,16 @@ def completed_batches(notes: Mapping[str, Any]) -> dict[datetime, list[Delivery]
     }
 
 
-def mark_completed(changes: Transaction, deliveries: Mapping[datetime, Delivery]) -> None:
-    """Record deliveries as done, in the same commit as their rows."""
-    for batch, delivery in deliveries.items():
-        changes.notes.setdefault("deliveries", {}).setdefault(batch.isoformat(), []).append(delivery)
+def last_applied(notes: Mapping[str, Any]) -> datetime | None:
+    """When a store's last load took effect."""
+    return datetime.fromisoformat(notes["applied_ts"]) if "applied_ts" in notes else None
+
+
+def mark_completed(changes: Transaction, intake: Intake, deliveries: Mapping[datetime, Delivery]) -> None:
+    """Record the deliveries of an intake's batches as done, in the same commit as their rows."""
+    for batch in intake.sizes:
+        changes.notes.setdefault("deliveries", {}).setdefault(batch.isoformat(), []).append(deliveries[batch])
+    changes.notes.update(applied_ts=intake.applied_ts.isoformat(), last_load=max(intake.load_numbers.values()))
 
 
 def pending_deliveries(staged: DataFrame, notes: Mapping[str, Any]) -> dict[datetime, Delivery]:
@@ -136,21 +188,12 @@ def pending_deliveries(staged: DataFrame, notes: Mapping[str, Any]) -> dict[date
 
 
 def arrivals(staged: DataFrame, deliveries: Mapping[datetime, Delivery], notes: Mapping[str, Any]) -> Iterator[Arrival]:
-    """Each further delivery of a completed batch, and then all new batches, which must be newer than the completed.
-
-    Load time never runs backwards, so a further delivery is loaded under the latest completed `load_ts`.
-    """
+    """Each further delivery of a completed batch, and then all unseen batches, however old."""
     completed = completed_batches(notes)
-    latest = max(completed, default=datetime.min)
-    forgotten = datetime.fromisoformat(notes["forgotten"]) if "forgotten" in notes else datetime.min
-    new = {batch: delivery for batch, delivery in deliveries.items() if batch not in completed and batch > forgotten}
-    if new and min(new) < latest:
-        raise ValueError(f"batch {min(new)} arrived after batch {latest} was loaded")
-    for batch in (batch for batch in deliveries if batch not in new):
-        rows = staged.where(in_batches([batch])).withColumn("load_ts", timestamp(latest))
-        yield Arrival(rows, {latest: deliveries[batch].rows}, {batch: deliveries[batch]}, continues=batch)
-    if new:
-        yield Arrival(staged.where(in_batches(new)), {batch: delivery.rows for batch, delivery in new.items()}, new)
+    for batch in sorted(deliveries.keys() & completed.keys()):
+        yield Arrival(staged.where(in_batches([batch])), {batch: deliveries[batch]}, continues=batch)
+    if unseen := {batch: delivery for batch, delivery in deliveries.items() if batch not in completed}:
+        yield Arrival(staged.where(in_batches(unseen)), unseen)
 
 
 def adopt_tables(changes: Transaction, source: Tables, tables: Sequence[Table]) -> None:
@@ -162,15 +205,21 @@ def adopt_tables(changes: Transaction, source: Tables, tables: Sequence[Table])
     for table in tables:
         changes.attach(table, *source.paths(table.name))
     wanted = (*SURROGATE_KEYS, *EXPIRY_COLUMNS, "trans_day")
-    rows = union_all(changes.read(t).selectExpr(*(name for name in wanted if name in t.stored_columns)) for t in tables)
+    rows = union_all(
+        changes.read(table).selectExpr(f"1 AS {table.name}", *(name for name in wanted if name in table.stored_columns))
+        for table in tables
+    )
     keys = [name for name in SURROGATE_KEYS if name in rows.columns]
-    measures = [F.max(name).alias(name) for name in keys]
+    measures = [F.max(name).alias(name) for name in keys] + [F.count(table.name).alias(table.name) for table in tables]
     measures += [expiry_bounds(name) for name in EXPIRY_COLUMNS if name in rows.columns]
     if FACT in tables:
-        day = F.col("trans_day")
-        measures += [F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(day).alias("facts")]
+        measures += [F.min("trans_day").alias("first_day"), F.max("trans_day").alias("last_day")]
     summary = rows.agg(*measures).first().asDict()
-    changes.notes.update(last_keys={name: summary[name] or 0 for name in keys}, facts=summary.get("facts", 0))
+    changes.notes.update(
+        last_keys={name: summary[name] or 0 for name in keys},
+        adopted_rows={table.name: summary[table.name] for table in tables},
+        facts=summary.get(FACT.name, 0),
+    )
     if summary.get("first_day"):
         changes.notes.update(Period.opening(summary["first_day"], summary).to_notes())
         changes.notes["adopted_days"] = {FACT.name: [summary[day].isoformat() for day in ("first_day", "last_day")]}
@@ -187,19 +236,21 @@ class FeedJob:
         """Take in what is new in `staged`, each arrival all or nothing."""
         notes = self.store.snapshot().notes
         for arrival in arrivals(staged, pending_deliveries(staged, notes), notes):
+            with stored_ids(self.store, [SEEN_IDS], arrival.size) as seen:
+                triaged = pinned(with_status(examine(arrival.staged, seen, arrival.sizes)))
             with self.store.transaction() as changes:
                 _keep_small(changes)
-                triaged = pinned(with_status(examine(arrival.staged, changes.read(SEEN_IDS), arrival.sizes)))
-                changes.append(SEEN_IDS, triaged.where(has_status(NEW)))
-                self.step(changes, Intake(arrival.staged, triaged, arrival.sizes, arrival.continues))
-                mark_completed(changes, arrival.deliveries)
+                intake = Intake.following(changes.notes, arrival.staged, triaged, arrival.sizes)
+                if not add_to_buckets(changes, intake.rows, intake.size):
+                    changes.append(SEEN_IDS, intake.rows)
+                self.step(changes, intake)
+                mark_completed(changes, intake, arrival.deliveries)
 
 
 def _keep_small(changes: Transaction) -> None:
     """Forget the oldest batches, and now and then merge the small files that commits leave."""
     for batch in sorted(changes.notes.get("deliveries", {}))[:-REMEMBERED_BATCHES]:
         del changes.notes["deliveries"][batch]
-        changes.notes["forgotten"] = max(batch, changes.notes.get("forgotten", batch))
     if changes.version and changes.version % COMMITS_PER_COMPACTION == 0:
         merge_small_files(changes, own_only=True)
 

@@ -158,6 +158,34 @@ _RESENT_TOO = f"{USABLE}, loaded AS (SELECT 0 AS period, * FROM usable)"
 _ALL_MERGES = f"{_up_to_cards('fact_transactions')}, {_merge('terminals', 'cards_rows', 'fact_transactions')}"
 _STORED_PERIODS = f"{USABLE}, {_periods('stg_data', 'fact_transactions')}"
 
+# The staged batches loaded onto the stored warehouse: their `batches`, and each dimension's versions by `period`.
+WAREHOUSE = f"{_STORED_PERIODS}, {_ALL_MERGES}"
+
+# `period_facts`: the stored and the loaded facts with all that they link to. The stored ones have no load_ts.
+PERIOD_FACTS = f"""
+period_facts AS MATERIALIZED (
+    SELECT f.*, c.card_dir_key, d.card_num, c.version_no AS card_version_no, c.start_dt AS card_start_dt,
+        t.version_no AS terminal_version_no, t.terminal_city, a.valid_to, p.client_id, {PERSONAL}
+    FROM (
+        SELECT 0 AS period, * FROM fact_transactions
+        UNION ALL BY NAME
+        SELECT period, load_ts, trans_id, trans_date, card_key, amt, oper_result, terminal_key FROM terminals_rows
+    ) f
+    LEFT JOIN terminals_all t ON t.period = f.period AND t.terminal_key = f.terminal_key
+    LEFT JOIN cards_all c ON c.period = f.period AND c.card_key = f.card_key
+    LEFT JOIN directory d ON d.period = f.period AND d.card_dir_key = c.card_dir_key
+    LEFT JOIN accounts_all a ON a.period = f.period AND a.account_key = c.account_key
+    LEFT JOIN clients_all p ON p.period = f.period AND p.client_key = a.client_key
+)"""
+
+# `seen`: the current period's facts after each `night`. `screenings`: the alerts of its latest day then.
+SCREENINGS = f"""
+seen AS MATERIALIZED (
+    SELECT b.load_ts AS night, f.*, max(f.trans_date::date) OVER (PARTITION BY b.load_ts) AS latest_day
+    FROM batches b JOIN period_facts f ON f.period = b.period AND coalesce(f.load_ts <= b.load_ts, true)
+), {all_alerts("(FROM seen WHERE card_dir_key IS NOT NULL)", "night, card_dir_key")},
+screenings AS MATERIALIZED (SELECT * FROM alerts WHERE trans_date::date = latest_day)"""
+
 _ACCOUNT_VERSIONS = """
 SELECT account_num, a.version_no, account_key, valid_to, client_key, client_id, c.version_no AS client_version_no,
     a.start_dt, a.end_dt
@@ -373,3 +401,108 @@ FROM judged j LEFT JOIN terminals_rows f USING (correction_id)
 LEFT JOIN cards_all c ON c.period = f.period AND c.card_key = f.card_key
 LEFT JOIN terminals_all t ON t.period = f.period AND t.terminal_key = f.terminal_key
 """
+
+# Each batch is loaded under the load_ts of the place at which it is delivered, and gets its own back at the end.
+MISSED_NIGHT_LOAD = f"""
+WITH nights AS (
+    SELECT load_ts AS own_ts, coalesce(
+        CASE WHEN row_number() OVER w IN (1, 4) THEN lead(load_ts) OVER w
+            WHEN row_number() OVER w IN (2, 5) THEN lag(load_ts) OVER w END, load_ts) AS place
+    FROM (SELECT DISTINCT load_ts FROM stg_data) WINDOW w AS (ORDER BY load_ts)
+),
+clocks AS (SELECT *, max(own_ts) OVER (ORDER BY place) AS applied_ts FROM nights),
+delivered AS (SELECT s.* REPLACE (place AS load_ts) FROM stg_data s JOIN nights ON load_ts = own_ts),
+{usable_rows("delivered")}, {_periods("delivered", "fact_transactions")}, {_ALL_MERGES}, {PERIOD_FACTS},
+ids AS (SELECT load_ts, trans_id, bool_or(violations = '') AS has_valid_row FROM checked GROUP BY ALL)
+SELECT k.own_ts AS load_ts, i.trans_id, k.applied_ts, b.period_start,
+    if(has_valid_row, coalesce(r.outcome, 'conflict'), 'invalid') AS status, card_version_no, terminal_version_no,
+    coalesce(opening.applied_ts, card_start_dt) AS card_start_dt
+FROM ids i
+JOIN clocks k ON k.place = i.load_ts
+JOIN batches b ON b.load_ts = i.load_ts
+LEFT JOIN routed r ON r.load_ts = i.load_ts AND r.trans_id = i.trans_id
+LEFT JOIN period_facts f ON f.load_ts = i.load_ts AND f.trans_id = i.trans_id
+LEFT JOIN cards_new n ON n.period = f.period AND n.card_key = f.card_key
+LEFT JOIN clocks opening ON opening.place = n.start_dt
+"""
+
+
+def _nth_batch(place: int) -> str:
+    return f"(SELECT DISTINCT load_ts FROM stg_data ORDER BY load_ts LIMIT 1 OFFSET {place - 1})"
+
+
+BATCH_WITHDRAWAL = f"""
+WITH at_first AS MATERIALIZED (
+    WITH {_STORED_PERIODS} SELECT load_ts, trans_id, true AS was_there FROM loaded WHERE load_ts <= {_nth_batch(3)}
+),
+at_last AS MATERIALIZED (
+    WITH rightful AS (FROM stg_data WHERE {_nth_batch(3)} IS NULL OR load_ts <> {_nth_batch(2)}),
+    {usable_rows("rightful")}, {_periods("rightful", "fact_transactions")}, {_ALL_MERGES}, {PERIOD_FACTS}, {SCREENINGS},
+    report AS (FROM screenings WHERE night IN (SELECT max(night) FROM seen GROUP BY period, latest_day))
+    SELECT f.load_ts, trans_id, period_start, amt, card_version_no, terminal_version_no,
+        (SELECT count(*) FROM report r WHERE r.period = f.period AND r.trans_id = f.trans_id) AS alerts
+    FROM period_facts f JOIN batches USING (load_ts)
+)
+SELECT load_ts, trans_id,
+    CASE WHEN alerts IS NULL THEN 'removed' WHEN was_there IS NULL AND load_ts <= {_nth_batch(3)} THEN 'admitted'
+        ELSE 'kept' END AS status,
+    period_start, amt, alerts, card_version_no, terminal_version_no
+FROM at_first FULL JOIN at_last USING (load_ts, trans_id)
+"""
+
+
+def _version_changes(name: str, entity: str, values: str, parent: str | None = None) -> str:
+    """Each version that a batch opened, and each open one that a later batch closed."""
+    key = _DIMENSIONS[name][0]
+    shown = "".join(f"v.{value}, " for value in values.split(", ") if value)
+    joins = "JOIN directory d ON d.period = v.period AND d.card_dir_key = v.card_dir_key" if name == "cards" else ""
+    if parent:
+        parent_key, parent_entity, _ = _DIMENSIONS[parent]
+        shown += f"p.{parent_entity} AS parent, p.version_no AS parent_version_no, "
+        joins += f" LEFT JOIN {parent}_all p ON p.period = v.period AND p.{parent_key} = v.{parent_key}"
+    return f"""
+    SELECT v.load_ts, 'dim_{name}_hist' AS table_name, {entity} AS entity, v.version_no, v.change, {shown}
+        v.start_dt, if(v.end_dt = v.load_ts, v.end_dt, NULL) AS end_dt
+    FROM (
+        SELECT *, start_dt AS load_ts, 'inserted' AS change FROM {name}_all SEMI JOIN {name}_new USING (period, {key})
+        UNION ALL
+        SELECT *, end_dt, 'closed' FROM {name}_all SEMI JOIN {name}_new USING (period, {key}) WHERE end_dt > start_dt
+        UNION ALL
+        SELECT *, end_dt, 'closed'
+        FROM {name}_all SEMI JOIN (FROM {name}_old WHERE end_dt IS NULL) USING (period, {key}) WHERE end_dt IS NOT NULL
+    ) v {joins}"""
+
+
+def _overwrite_changes(name: str, key: str, attributes: str, shown: str | None = None) -> str:
+    """Each entity's state after every batch that brought or altered it."""
+    return f"""
+    SELECT load_ts, 'dim_{name}' AS table_name, {key} AS entity, 0 AS version_no, {shown or attributes},
+        if(row_number() OVER w = 1, 'inserted', 'updated') AS change, min(load_ts) OVER w AS create_dt,
+        if(row_number() OVER w = 1, NULL, load_ts) AS update_dt
+    FROM (
+        FROM loaded QUALIFY row_number() OVER (PARTITION BY {key}, load_ts ORDER BY trans_date DESC, trans_id DESC) = 1
+    )
+    WINDOW w AS (PARTITION BY period, {key} ORDER BY load_ts)
+    QUALIFY struct_pack({attributes}) IS DISTINCT FROM lag(struct_pack({attributes})) OVER w"""
+
+
+_CHANGES = [
+    _version_changes("terminals", "v.terminal_id", _PLACE),
+    _version_changes("clients", "v.client_id", PERSONAL),
+    _version_changes("accounts", "v.account_num", "valid_to", "clients"),
+    _version_changes("cards", "d.card_num", "", "accounts"),
+    _overwrite_changes("terminals", "terminal_id", _PLACE),
+    _overwrite_changes("clients", "client_id", PERSONAL),
+    _overwrite_changes("accounts", "account_num", "valid_to, client_id", "valid_to, client_id AS parent"),
+    _overwrite_changes("cards", "card_num", "account_num", "account_num AS parent"),
+    """
+    SELECT added_ts AS load_ts, 'dim_cards_directory' AS table_name, card_num AS entity, 0 AS version_no,
+        'inserted' AS change
+    FROM directory WHERE added_ts IS NOT NULL""",
+]
+
+DIMENSION_CHANGE_FEED = f"""
+WITH {WAREHOUSE}
+SELECT c.*, period_start
+FROM ({" UNION ALL BY NAME ".join(f"({part})" for part in _CHANGES)}) c JOIN batches USING (load_ts)
+"""

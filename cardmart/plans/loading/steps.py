@@ -4,22 +4,21 @@ Versions cascade: an account tracks its client's version and a card its account'
 accounts, and accounts before cards; everything else is independent and runs side by side.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.clock import timestamp
 from cardmart.operators.keys import assign_keys
 from cardmart.operators.periods import with_expiry_band
-from cardmart.operators.scd1 import merge_latest
+from cardmart.operators.scd1 import changed_states, overwritten
 from cardmart.operators.scd2 import Changes, HistoryMerge, merge_history, unseen_states
 from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import salted_join
-from cardmart.operators.triage import batch_sizes, refused_rows
+from cardmart.operators.triage import batch_sizes, in_batches, refused_rows
 from cardmart.plans.loading.intake import Intake
 from cardmart.plans.maintenance.metadata import refresh_metadata
 from cardmart.schema import (
@@ -27,8 +26,10 @@ from cardmart.schema import (
     CARD_DIRECTORY,
     CARDS,
     CLIENTS,
+    DIMENSION_CHANGES,
     DIMENSIONS,
     FACT,
+    INSERTED,
     NATURAL_FACT,
     QUARANTINE,
     TERMINALS,
@@ -38,7 +39,9 @@ from cardmart.schema import (
 from cardmart.session import run_together
 from cardmart.sources.frames import literal_frame, union_all
 from cardmart.sources.scratch import pinned, spilled
-from cardmart.sources.store import SOURCE_FILE, Transaction, conform
+from cardmart.sources.store import Transaction, conform
+
+Merges = dict[Dimension, HistoryMerge]
 
 
 @dataclass(frozen=True)
@@ -46,12 +49,17 @@ class FactLinks:
     """What resolves an intake's rows to the card and terminal versions of their batches."""
 
     directory: DataFrame
-    cards: HistoryMerge
-    terminals: HistoryMerge
+    merges: Merges
 
     def resolve(self, intake: Intake) -> DataFrame:
         numbered = salted_join(intake.rows, self.directory, intake.heavy_cards, "left")
-        return self.terminals.link(self.cards.link(numbered))
+        return self.merges[TERMINALS].link(self.merges[CARDS].link(numbered))
+
+    def changed_rows(self) -> dict[Table, DataFrame]:
+        """What the batches added to or altered in each table of the history model's dimensions."""
+        added = self.directory.where("added_ts IS NOT NULL").withColumnRenamed("added_ts", "load_ts")
+        versions = {dimension.history: merge.changed_rows() for dimension, merge in self.merges.items()}
+        return versions | {CARD_DIRECTORY: added.withColumn("change", F.lit(INSERTED))}
 
 
 def merge_terminals(changes: Transaction, intake: Intake) -> HistoryMerge:
@@ -64,31 +72,35 @@ def merge_clients(changes: Transaction, intake: Intake) -> HistoryMerge:
     return _merge(changes, intake, CLIENTS, intake.rows)
 
 
-def merge_accounts(changes: Transaction, intake: Intake) -> HistoryMerge:
+def merge_accounts(changes: Transaction, intake: Intake) -> Merges:
     """Merge clients, then accounts."""
-    rows = merge_clients(changes, intake).link(intake.rows, required=not intake.legacy)
-    return _merge(changes, intake, ACCOUNTS, rows)
+    clients = merge_clients(changes, intake)
+    rows = clients.link(intake.rows, required=not intake.legacy)
+    return {CLIENTS: clients, ACCOUNTS: _merge(changes, intake, ACCOUNTS, rows)}
 
 
-def merge_cards(changes: Transaction, intake: Intake) -> tuple[DataFrame, HistoryMerge]:
+def merge_cards(changes: Transaction, intake: Intake) -> tuple[DataFrame, Merges]:
     """Merge clients, accounts and the directory, then cards. Also returns the intake's directory entries."""
-    accounts, directory = run_together(
+    parents, directory = run_together(
         changes.spark, lambda: merge_accounts(changes, intake), lambda: extend_directory(changes, intake)
     )
-    rows = salted_join(accounts.link(intake.rows, required=not intake.legacy), directory, intake.heavy_cards)
-    return directory, _merge(changes, intake, CARDS, rows, through=directory)
+    rows = salted_join(parents[ACCOUNTS].link(intake.rows, required=not intake.legacy), directory, intake.heavy_cards)
+    return directory, parents | {CARDS: _merge(changes, intake, CARDS, rows, through=directory)}
 
 
 def merge_histories(changes: Transaction, intake: Intake) -> FactLinks:
     """Merge all four history tables and the card directory."""
-    (directory, cards), terminals = run_together(
+    (directory, merges), terminals = run_together(
         changes.spark, lambda: merge_cards(changes, intake), lambda: merge_terminals(changes, intake)
     )
-    return FactLinks(directory, cards, terminals)
+    return FactLinks(directory, merges | {TERMINALS: terminals})
 
 
 def extend_directory(changes: Transaction, intake: Intake) -> DataFrame:
-    """Append unseen card numbers to the directory. Returns the entries of all the intake's cards."""
+    """Append unseen card numbers to the directory.
+
+    Returns the entries of all the intake's cards; the new ones have the batch that brought them as `added_ts`.
+    """
     stored = intake.sieve("card_num").caught(changes.read(CARD_DIRECTORY)).drop("load_ts")
     mentions = intake.rows.select("card_num", "load_ts").unionByName(stored, allowMissingColumns=True)
     cards = mentions.groupBy("card_num").agg(
@@ -97,43 +109,41 @@ def extend_directory(changes: Transaction, intake: Intake) -> DataFrame:
     cards = pinned(cards.where("load_ts IS NOT NULL"))
 
     unseen = cards.where("card_dir_key IS NULL")
-    last_key, sizes = _last_key(changes, "card_dir_key"), batch_sizes(unseen)
-    added = changes.append_and_read(CARD_DIRECTORY, assign_keys(unseen, "card_dir_key", ["card_num"], last_key, sizes))
-    changes.notes["last_keys"]["card_dir_key"] = last_key + sum(sizes.values())
-    return cards.where("card_dir_key IS NOT NULL").unionByName(added).drop("load_ts")
-
-
-def update_caught(
-    changes: Transaction,
-    table: Table,
-    sieve: Sieve,
-    update: Callable[[DataFrame], DataFrame],
-    among: Column | None = None,
-) -> None:
-    """Replace the stored rows that a sieve catches by `update` of them, which must keep those it has no news for.
-
-    Only the files that hold such a row are rewritten, and their other rows are not shuffled. `among` narrows the
-    search for those files.
-    """
-    files = []
-    if changes.folders_of(table.name):
-        stored = changes.read(table, with_file=True)
-        holding = sieve.caught(stored if among is None else stored.where(among)).select(SOURCE_FILE).distinct()
-        files = changes.files_at(table.name, (file for (file,) in holding.collect()))
-    rows = changes.read_parts(table, files)
-    changes.replace_files(table, files, union_all([sieve.passed(rows), conform(update(sieve.caught(rows)), table)]))
+    entries = cards.where("card_dir_key IS NOT NULL").withColumn("load_ts", timestamp(None))
+    if sizes := batch_sizes(unseen):
+        last_key = _last_key(changes, "card_dir_key")
+        keyed = assign_keys(unseen, "card_dir_key", ["card_num"], last_key, sizes)
+        entries = entries.unionByName(changes.append_and_read(CARD_DIRECTORY, keyed))
+        changes.notes["last_keys"]["card_dir_key"] = last_key + sum(sizes.values())
+    return entries.withColumnRenamed("load_ts", "added_ts")
+
 
+def overwrite_rows(changes: Transaction, table: Table, changed: DataFrame, expected_rows: int = 0) -> None:
+    """Put `changed` rows, one per shard key, in place of the stored ones. They are read several times.
+
+    Only the shards that they fall in are replaced, so nothing is written if there are none.
+    """
+    counts = dict(map(tuple, changed.groupBy(changes.shard_of(table, expected_rows)).count().collect()))
+    if counts:
+        rows, folders = conform(changed, table), changes.shard_folders(table, counts)
+        if folders:
+            rows = overwritten(changes.read_folders(table, folders), rows, table.shard_key, sum(counts.values()))
+        changes.replace_folders(table, folders, rows)
 
-def upsert_latest(changes: Transaction, intake: Intake, dimensions: tuple[Dimension, ...] = DIMENSIONS) -> None:
-    """Upsert dimensions of the overwrite model."""
 
-    def upsert(dimension: Dimension) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            return with_expiry_band(merge_latest(stored, intake.rows, dimension), dimension, changes.notes)
+def upsert_latest(
+    changes: Transaction, intake: Intake, dimensions: tuple[Dimension, ...] = DIMENSIONS
+) -> dict[Table, DataFrame]:
+    """Upsert dimensions of the overwrite model. The changes are found before anything is written, and returned."""
 
-        update_caught(changes, dimension.latest, intake.sieve(dimension.natural_key), merged)
+    def upsert(dimension: Dimension) -> tuple[Table, DataFrame]:
+        table = dimension.latest
+        stored = intake.sieve(dimension.natural_key).caught(changes.read(table))
+        states = pinned(changed_states(stored, intake.rows, dimension, intake.delayed_until))
+        overwrite_rows(changes, table, with_expiry_band(states.where("is_last"), dimension, changes.notes), intake.size)
+        return table, states
 
-    run_together(changes.spark, *(partial(upsert, dimension) for dimension in dimensions))
+    return dict(run_together(changes.spark, *(partial(upsert, dimension) for dimension in dimensions)))
 
 
 def append_versioned_facts(changes: Transaction, intake: Intake) -> None:
@@ -149,30 +159,43 @@ def append_natural_facts(changes: Transaction, intake: Intake) -> None:
 def quarantine_refused(changes: Transaction, intake: Intake) -> None:
     """Keep the invalid, conflicting and out-of-period rows with their reasons, unless an earlier delivery had them."""
     refused = refused_rows(intake.staged, intake.triaged).select(*QUARANTINE.columns)
-    if intake.continues:
-        known = changes.read(QUARANTINE).where(F.col("load_ts") >= timestamp(intake.continues))
-        refused = spilled(refused).exceptAll(known.withColumn("load_ts", timestamp(max(intake.sizes))))
+    if intake.delayed_until:
+        refused = spilled(refused).exceptAll(changes.read(QUARANTINE).where(in_batches(intake.sizes)))
     changes.append(QUARANTINE, refused)
 
 
-def load_dimensions(changes: Transaction, intake: Intake) -> FactLinks:
-    """Bring the dimensions of both models up to date."""
-    links, _ = run_together(
+def load_dimensions(changes: Transaction, intake: Intake) -> tuple[FactLinks, dict[Table, DataFrame]]:
+    """Bring the dimensions of both models up to date. Also returns what changed in the overwrite model."""
+    links, upserted = run_together(
         changes.spark, lambda: merge_histories(changes, intake), lambda: upsert_latest(changes, intake)
     )
-    return links
+    return links, upserted
 
 
 def load_models(changes: Transaction, intake: Intake) -> None:
-    """Load the dimensions and facts of both models."""
+    """Load the dimensions and facts of both models, and log the changed dimension rows."""
     append_natural_facts(changes, intake)
-    changes.append(FACT, load_dimensions(changes, intake).resolve(intake))
+    links, upserted = load_dimensions(changes, intake)
+    changes.append(FACT, links.resolve(intake))
+    log_changed_rows(changes, intake, links.changed_rows() | upserted)
 
 
 def load_everything(changes: Transaction, intake: Intake) -> None:
     """The whole load: both models, then their profiles and statistics."""
     load_models(changes, intake)
-    refresh_metadata(changes, max(intake.sizes))
+    refresh_metadata(changes, intake.applied_ts)
+
+
+def log_changed_rows(changes: Transaction, intake: Intake, changed: Mapping[Table, DataFrame]) -> None:
+    """Append the rows that each batch changed in each table, under the number of its load."""
+
+    def widened(table: Table) -> DataFrame:
+        values = {name: name for name in ("load_ts", "change", *table.columns)} | {"table_name": f"'{table.name}'"}
+        columns = DIMENSION_CHANGES.columns.items()
+        return changed[table].selectExpr(*(f"CAST({values.get(name, 'NULL')} AS {t}) AS {name}" for name, t in columns))
+
+    numbers = (F.when(in_batches([batch]), number) for batch, number in intake.load_numbers.items())
+    changes.append(DIMENSION_CHANGES, union_all(map(widened, changed)).withColumn("load_no", F.coalesce(*numbers)))
 
 
 def _merge(
@@ -180,29 +203,31 @@ def _merge(
 ) -> HistoryMerge:
     """Merge rows into a history table and log one counter row per batch, zeros included.
 
-    Only the versions of the rows' own entities are shuffled, and only the files in which one is closed are rewritten.
+    The rows are compared with the open versions of their own entities only. The shards of the entities that change are
+    replaced, and the versions that this closes leave them for a new closed partition, which no merge touches again.
     """
     table = dimension.history
     entities = Sieve.of(intake.rows if through is None else through, dimension.entity, intake.size)
-    history = entities.caught(changes.read(table, with_file=True))
     if intake.legacy:
-        rows, heavy = pinned(unseen_states(history, rows, dimension)), None
+        rows, heavy = pinned(unseen_states(entities.caught(changes.read(table)), rows, dimension)), None
     else:
         heavy = intake.heavy(dimension.entity, through)
-    merge = merge_history(history, rows, dimension, _last_key(changes, dimension.key), heavy)
+    history, last_key = entities.caught(changes.read_open(table)), _last_key(changes, dimension.key)
+    shard = changes.shard_of(table, intake.size)
+    merge = merge_history(history, rows, dimension, last_key, heavy, intake.delayed_until, shard)
     changes.notes["last_keys"][dimension.key] = merge.last_key
     if merge.changes:
-        files = changes.files_at(table.name, merge.files)
-        rewritten = merge.history(changes.read_parts(table, files))
-        changes.replace_files(table, files, with_expiry_band(rewritten, dimension, changes.notes))
-    log_counters(changes, dimension, {batch: merge.changes.get(batch, Changes()) for batch in intake.sizes})
+        folders = changes.shard_folders(table, merge.shards)
+        rewritten = merge.history(changes.read_folders(table, folders))
+        changes.replace_folders(table, folders, with_expiry_band(rewritten, dimension, changes.notes))
+    counts = ((merge.changes.get(batch, Changes()), intake.applied(batch), batch) for batch in intake.sizes)
+    log_counters(changes, dimension, [(counted.updates, counted.inserts, *clocks) for counted, *clocks in counts])
     return merge
 
 
-def log_counters(changes: Transaction, dimension: Dimension, counts: Mapping[datetime, Changes]) -> None:
-    """Append one row per batch to a dimension's counters."""
-    rows = [(counted.updates, counted.inserts, batch) for batch, counted in counts.items()]
-    changes.append(dimension.counters, literal_frame(changes.spark, rows, dimension.counters.columns))
+def log_counters(changes: Transaction, dimension: Dimension, rows: list[tuple]) -> None:
+    """Append rows to a dimension's counters."""
+    changes.append(dimension.counters, literal_frame(changes.spark, rows, dimension.counters.columns).coalesce(1))
 
 
 def _last_key(changes: Transaction, key: str) -> int:

@@ -2,22 +2,24 @@
 
 Each period is a table store under `<root>/periods`. A batch whose latest transaction falls on a 1st opens a new,
 empty period; earlier periods stay readable. The new period appears with the commit of the batch that opens it.
+
+The checked rows of every load stay under `<root>/journal`, so that it can be repeated if an earlier batch is withdrawn.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardmart.functions.clock import day_of, timestamp
 from cardmart.operators import triage
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
-from cardmart.operators.scd2 import Changes
 from cardmart.plans.loading import steps
 from cardmart.plans.loading.intake import (
     SURROGATE_KEYS,
@@ -29,32 +31,40 @@ from cardmart.plans.loading.intake import (
     arrivals,
     completed_batches,
     deliveries_of,
+    last_applied,
     mark_completed,
     pending_deliveries,
 )
+from cardmart.plans.loading.seen_ids import add_to_buckets, all_ids, stored_ids
 from cardmart.schema import DIMENSIONS, FACT, HISTORY_MODEL, TIMESTAMP, WAREHOUSE_TABLES, Table
 from cardmart.session import run_together
 from cardmart.sources.frames import empty_frame, literal_frame, union_all
+from cardmart.sources.periods import WarehouseFolder
 from cardmart.sources.scratch import spilled
-from cardmart.sources.store import TableStore, Transaction
-from cardmart.sources.tables import PERIODS, Tables, current_period, period_stores
-
-LOAD_LOG = Table(
-    "load_log",
-    {
-        "load_ts": TIMESTAMP,
-        "period_start": "date",
-        "opened": "boolean",
-        "out_of_period": "bigint",
-        "resent": "bigint",
-        "loaded": "bigint",
-        "period_rows": "bigint",
-    },
-)
+from cardmart.sources.store import Transaction
+from cardmart.sources.tables import Tables
+
+JOURNAL = "journal"
+
+OUTCOME_COLUMNS = {
+    "load_ts": TIMESTAMP,
+    "period_start": "date",
+    "opened": "boolean",
+    "out_of_period": "bigint",
+    "resent": "bigint",
+    "loaded": "bigint",
+    "period_rows": "bigint",
+}
+
+# One row per load, numbered in the order in which they were completed.
+LOAD_LOG = Table("load_log", {**OUTCOME_COLUMNS, "applied_ts": TIMESTAMP, "load_no": "bigint"})
+
+# What a new period takes over from the one before it.
+_CARRIED_NOTES = ("deliveries", "applied_ts", "last_load")
 
 
 class LoadOutcome(NamedTuple):
-    """What became of a batch's valid, unambiguous rows; one row of the load log."""
+    """What became of a batch's valid, unambiguous rows."""
 
     load_ts: datetime
     period_start: date | None
@@ -65,6 +75,25 @@ class LoadOutcome(NamedTuple):
     period_rows: int
 
 
+class Load(NamedTuple):
+    """What it takes to repeat a completed load: a delivery of a batch, or of corrections."""
+
+    number: int
+    load_ts: datetime
+    applied_ts: datetime
+    delivery: Delivery
+    journal: str
+    is_correction: bool
+
+
+def loads_of(notes: Mapping[str, Any]) -> list[Load]:
+    """The loads of one period, in order."""
+    return [
+        Load(number, datetime.fromisoformat(batch), datetime.fromisoformat(applied), Delivery(*delivery), *rest)
+        for number, batch, applied, delivery, *rest in notes.get("loads", [])
+    ]
+
+
 class BatchRefused(ValueError):
     """A strict load met a row that it would have had to quarantine."""
 
@@ -112,35 +141,32 @@ def split_by_period(batches: Sequence[datetime], spans: Mapping[datetime, Row],
 
 
 @dataclass(frozen=True)
-class Warehouse:
+class Warehouse(WarehouseFolder):
     """A warehouse at `root`.
 
     `step` is what a load does with the accepted rows, and `fact_tables` hold the ids that count as loaded. A
     `strict` warehouse fails a load instead of quarantining rows.
     """
 
-    spark: SparkSession
-    root: str
     step: Step = steps.load_everything
     fact_tables: tuple[Table, ...] = (FACT,)
     strict: bool = False
 
-    def periods(self) -> list[TableStore]:
-        return period_stores(self.spark, self.root)
-
-    def current(self) -> TableStore:
-        return current_period(self.spark, self.root)
-
     def completed(self) -> list[datetime]:
-        """The batches loaded so far, over all periods."""
+        """The batches loaded so far, over all periods, in the order of their first loads."""
         return list(completed_batches(self.current().snapshot().notes))
 
-    def read_all_periods(self, table: Table) -> DataFrame:
-        return union_all(store.read(table) for store in self.periods() or [self.current()])
+    def last_applied(self) -> datetime | None:
+        """When the last load took effect."""
+        return last_applied(self.current().snapshot().notes)
+
+    def withdrawn(self) -> dict[datetime, list[Delivery]]:
+        """The deliveries that were taken back out, and are not loaded if they come again."""
+        return completed_batches(self.withdrawals().snapshot().notes)
 
-    def stored_ids(self, tables: Tables) -> DataFrame:
-        """The transactions that a period holds."""
-        return union_all(tables.read(table).select("trans_id") for table in self.fact_tables)
+    def pending(self, staged: DataFrame) -> dict[datetime, Delivery]:
+        """The deliveries in `staged` that are neither completed nor withdrawn."""
+        return self._not_withdrawn(pending_deliveries(staged, self.current().snapshot().notes))
 
     def create(self, period: Period, triggers: Sequence[date] = ()) -> None:
         """Open a period with empty tables. `triggers` are further 1sts that shall not open another."""
@@ -164,67 +190,112 @@ class Warehouse:
             if period := Period.from_notes(changes.notes):
                 changes.notes["spent_days"] = [period.start.isoformat()]
 
-    def load_batch(self, batch: DataFrame, load_ts: datetime) -> LoadOutcome | None:
-        """Load one batch, all or nothing.
+    def load_batch(self, batch: DataFrame, load_ts: datetime, applied_ts: datetime | None = None) -> LoadOutcome | None:
+        """Load one batch of any age, all or nothing.
 
-        If the same rows came under this `load_ts` before, it only logs zero counters, and the outcome is None.
+        It takes effect at `applied_ts`, but never before its own `load_ts` or an earlier load. If the same rows came
+        under this `load_ts` before, the outcome is None, and unless they were withdrawn it only logs zero counters.
         """
         batch = batch.withColumn("load_ts", timestamp(load_ts))
         delivery = deliveries_of(batch).get(load_ts, Delivery())
         if delivery not in completed_batches(self.current().snapshot().notes).get(load_ts, ()):
-            return self.load_deliveries(batch, {load_ts: delivery})[0]
+            return next(iter(self.load_deliveries(batch, {load_ts: delivery}, applied_ts)), None)
+        moment = max(filter(None, [load_ts, applied_ts, self.last_applied()]))
         with self.current().transaction() as changes:
             for dimension in DIMENSIONS:
-                steps.log_counters(changes, dimension, {load_ts: Changes()})
+                steps.log_counters(changes, dimension, [(0, 0, moment, load_ts)])
         return None
 
-    def load_pending(self, staged: DataFrame) -> list[LoadOutcome]:
-        """Catch up with everything staged that is not completed.
+    def load_pending(self, staged: DataFrame, applied_ts: datetime | None = None) -> list[LoadOutcome]:
+        """Catch up with everything staged that is not completed, missed nights included.
 
         The result is that of loading the batches one by one, but those of a period share one pass and one commit.
         """
-        return self.load_deliveries(staged, pending_deliveries(staged, self.current().snapshot().notes))
+        return self.load_deliveries(staged, self.pending(staged), applied_ts)
 
-    def load_deliveries(self, staged: DataFrame, deliveries: Mapping[datetime, Delivery]) -> list[LoadOutcome]:
-        """Load some of the `deliveries_of` the staged rows, whether or not the same rows came before."""
-        pending = arrivals(staged, deliveries, self.current().snapshot().notes)
-        return [outcome for arrival in pending for outcome in self._load(arrival)]
+    def load_deliveries(
+        self, staged: DataFrame, deliveries: Mapping[datetime, Delivery], applied_ts: datetime | None = None
+    ) -> list[LoadOutcome]:
+        """Load some of the `deliveries_of` the staged rows. Rows that came before count as resent.
 
-    def apply(self, changes: Transaction, intake: Intake) -> list[LoadOutcome]:
-        """Run the load step on triaged rows and log the outcome."""
+        This first finishes publishing the last load, should that have been cut short.
+        """
+        self.refresh_names()
+        pending = arrivals(staged, self._not_withdrawn(deliveries), self.current().snapshot().notes)
+        return [outcome for arrival in pending for outcome in self._load(arrival, applied_ts)]
+
+    def write_journal(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Keep the input of a load. Returns the entry's name, and the rows as read back."""
+        name = uuid4().hex[:16]
+        return name, spilled(rows, f"{self.root}/{JOURNAL}/{name}")
+
+    def read_journal(self, load: Load) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{JOURNAL}/{load.journal}").where(triage.in_batches([load.load_ts]))
+
+    def apply(
+        self,
+        changes: Transaction,
+        intake: Intake,
+        deliveries: Mapping[datetime, Delivery],
+        journal: str,
+        is_correction: bool = False,
+    ) -> list[LoadOutcome]:
+        """Record the loads of an intake, run the load step on its rows and log the outcome."""
+        mark_completed(changes, intake, deliveries)
+        changes.notes.setdefault("loads", []).extend(
+            (number, batch.isoformat(), intake.applied(batch).isoformat(), deliveries[batch], journal, is_correction)
+            for batch, number in intake.load_numbers.items()
+        )
+        add_to_buckets(changes, intake.rows, intake.size)
         return run_together(self.spark, lambda: self._log(changes, intake), lambda: self.step(changes, intake))[0]
 
-    def _load(self, arrival: Arrival) -> list[LoadOutcome]:
-        before = self.current().snapshot()
-        examined = spilled(triage.examine(arrival.staged, self.stored_ids(before), arrival.sizes))
-        spent = {date.fromisoformat(day) for day in before.notes.get("spent_days", [])}
+    def _load(self, arrival: Arrival, applied_ts: datetime | None) -> list[LoadOutcome]:
+        with self._loaded_ids(arrival) as loaded:
+            journal, examined = self.write_journal(triage.examine(arrival.staged, loaded, arrival.sizes))
+        spent = {date.fromisoformat(day) for day in self.current().snapshot().notes.get("spent_days", [])}
         # What continues an older batch comes too late to open a period.
-        may_open = not spent or arrival.continues in (None, *arrival.sizes)
+        may_open = not spent or arrival.continues in (None, max(self.completed(), default=None))
         outcomes = []
         for run in split_by_period(list(arrival.sizes), batch_spans(examined) if may_open else {}, spent):
             with self._opening(run.opens, run.triggers) if run.opens else self.current().transaction() as changes:
                 chosen = triage.in_batches(run.batches)
                 triaged = triage.with_status(examined.where(chosen), Period.from_notes(changes.notes), run.opened_by)
                 sizes = {batch: arrival.sizes[batch] for batch in run.batches}
-                intake = Intake(arrival.staged.where(chosen), triaged, sizes, arrival.continues)
+                intake = Intake.following(changes.notes, arrival.staged.where(chosen), triaged, sizes, applied_ts)
                 self._quarantine(changes, intake)
-                outcomes += self.apply(changes, intake)
-                done = [arrival.continues] if arrival.continues else run.batches
-                mark_completed(changes, {batch: arrival.deliveries[batch] for batch in done})
+                outcomes += self.apply(changes, intake, arrival.deliveries, journal)
         return outcomes
 
+    def _loaded_ids(self, arrival: Arrival) -> AbstractContextManager[DataFrame]:
+        """The ids that an arrival must not load.
+
+        These are the current period's. For a further delivery they are those of every period since its batch first
+        came, and for an exact repeat all its own, so that a rollover never lets a batch in twice.
+        """
+        if batch := arrival.continues:
+            periods = [period.snapshot() for period in self.periods()]
+            since = [tables for tables in periods if batch in completed_batches(tables.notes)]
+            if arrival.deliveries[batch] in completed_batches(since[-1].notes)[batch]:
+                return nullcontext(arrival.staged.select("trans_id").dropna().distinct())
+            if len(since) > 1:
+                return nullcontext(union_all(all_ids(tables, self.fact_tables) for tables in since))
+        return stored_ids(self.current(), self.fact_tables, arrival.size)
+
+    def _not_withdrawn(self, deliveries: Mapping[datetime, Delivery]) -> dict[datetime, Delivery]:
+        withdrawn = self.withdrawn()
+        return {batch: came for batch, came in deliveries.items() if came not in withdrawn.get(batch, ())}
+
     @contextmanager
     def _opening(self, period: Period | None, triggers: Sequence[date]) -> Iterator[Transaction]:
         """The first transaction of the next period. Only the record of what was loaded carries over."""
         previous = self.current()
         notes = previous.snapshot().notes
-        number = int(previous.root.rpartition("/")[2]) + 1
-        with TableStore(self.spark, f"{self.root}/{PERIODS}/{number:04d}").transaction() as changes:
+        with self.period(int(previous.root.rpartition("/")[2]) + 1).transaction() as changes:
             for table in WAREHOUSE_TABLES:
                 changes.create(table)
             changes.notes.update(
                 period.to_notes() if period else {},
-                deliveries=notes.get("deliveries", {}),
+                **{name: notes[name] for name in _CARRIED_NOTES if name in notes},
                 spent_days=notes.get("spent_days", []) + [day.isoformat() for day in triggers],
                 last_keys=dict.fromkeys(SURROGATE_KEYS, 0),
                 facts=0,
@@ -254,5 +325,6 @@ class Warehouse:
                 period_rows=changes.notes["facts"],
             )
             outcomes.append(outcome)
-        changes.append(LOAD_LOG, literal_frame(self.spark, outcomes, LOAD_LOG.columns))
+        log = [(*row, intake.applied(row.load_ts), intake.load_numbers[row.load_ts]) for row in outcomes]
+        changes.append(LOAD_LOG, literal_frame(self.spark, log, LOAD_LOG.columns).coalesce(1))
         return outcomes

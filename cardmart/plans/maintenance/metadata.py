@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.profiling import last_operations, row_files, storage_profile
 from cardmart.operators.statistics import merge_summaries, summarise_columns
-from cardmart.schema import FACT, HISTORY_MODEL, OVERWRITE_MODEL, TABLE_OPERATIONS, TABLE_PROFILE, Table
+from cardmart.schema import (
+    FACT,
+    HISTORY_MODEL,
+    OVERWRITE_MODEL,
+    PROFILED_PREFIXES,
+    TABLE_OPERATIONS,
+    TABLE_PROFILE,
+    Table,
+)
 from cardmart.session import run_together
 from cardmart.sources.files import Folder
 from cardmart.sources.frames import literal_frame, union_all
@@ -16,7 +24,6 @@ from cardmart.sources.store import Transaction
 from cardmart.sources.tables import Tables, open_tables, output_store
 
 WAREHOUSE_SCHEMA = "dwh"
-PROFILED_PREFIXES = ("dim_", "fact_")
 
 COLUMN_STATISTICS = Table(
     "meta_columns",

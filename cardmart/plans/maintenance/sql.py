@@ -1,5 +1,6 @@
 """The maintenance jobs' results in DuckDB SQL."""
 
+from cardmart.plans.loading.sql import PERIOD_FACTS, SCREENINGS, WAREHOUSE
 from cardmart.plans.sql import EARLIEST_DAY, LINKED, RECORD
 
 _TABLES = [
@@ -52,3 +53,74 @@ SELECT objname AS table_name, 'dwh' AS schemaname, objid AS table_id, usename, l
     actionname AS operation, subtype AS type_operation, statime AS date_last_operation
 FROM counts LEFT JOIN latest USING (objname)
 """
+
+_ENTITIES = {"terminals": "terminal_id", "clients": "client_id", "accounts": "account_num", "cards": "card_num"}
+
+
+def _so_far(rows: str, since: str = "load_ts", counted: str = "*") -> str:
+    """How many of `rows` the period of batch `b` holds after it. Those without a time were there from the start."""
+    is_there = f"r.period = b.period AND coalesce(r.{since} <= b.load_ts, true)"
+    return f"(SELECT count({counted}) FROM {rows} r WHERE {is_there})"
+
+
+def _versions_so_far(name: str) -> str:
+    return f"(SELECT count(*) FROM {name}_old WHERE b.period = 0) + {_so_far(f'{name}_new', 'start_dt')}"
+
+
+# The rows behind each published name after batch `b`.
+_NAMED_ROWS = {
+    "fact_transactions": _so_far("period_facts"),
+    "fact_transactions_for_scd1": _so_far("loaded"),
+    "dim_cards_directory": _so_far("directory", "added_ts"),
+    **{f"dim_{name}_hist": _versions_so_far(name) for name in _ENTITIES},
+    **{f"dim_{name}": _so_far("loaded", counted=f"DISTINCT {entity}") for name, entity in _ENTITIES.items()},
+    **{f"meta_{name}": _so_far("batches") for name in _ENTITIES},
+    "meta_table": "11",
+    "report": """(
+        SELECT count(*) FROM screenings s WHERE s.period = b.period AND s.night = (
+            SELECT max(night) FROM days d
+            WHERE d.period = s.period AND d.latest_day = s.latest_day AND night <= b.load_ts))""",
+    "view_report": "(SELECT count(*) FROM screenings WHERE night = b.load_ts)",
+}
+_AFTER_EACH_BATCH = " UNION ALL ".join(
+    f"SELECT load_ts, '{name}' AS table_name, ({rows})::bigint AS row_count FROM batches b"
+    for name, rows in _NAMED_ROWS.items()
+)
+_PUBLISHED = f"""
+{WAREHOUSE}, {PERIOD_FACTS}, {SCREENINGS},
+days AS (SELECT DISTINCT period, latest_day, night FROM seen),
+published AS MATERIALIZED ({_AFTER_EACH_BATCH})"""
+
+WAREHOUSE_SQL_PUBLISH = f"""
+WITH {_PUBLISHED} SELECT *, if(table_name SIMILAR TO '(dim|fact)_.*', row_count, NULL) AS stats_rows FROM published
+"""
+
+_FACT_FIGURES = """count(trans_id) AS facts, max(trans_date)::date AS latest_day,
+    count(*) FILTER (client_id IS NOT NULL AND terminal_version_no IS NOT NULL) AS linked_facts"""
+
+SQL_READS_DURING_LOAD = f"""
+WITH {_PUBLISHED},
+completed AS MATERIALIZED (
+    FROM (SELECT b.load_ts, {_FACT_FIGURES} FROM batches b LEFT JOIN seen ON night = b.load_ts GROUP BY b.load_ts)
+    JOIN (
+        SELECT load_ts, sum(row_count) FILTER (table_name = 'fact_transactions_for_scd1')::bigint AS natural_facts,
+            sum(row_count) FILTER (table_name SIMILAR TO 'dim_.*_hist')::bigint AS versions,
+            sum(row_count) FILTER (table_name SIMILAR TO 'dim_[a-z]*')::bigint AS entities,
+            sum(row_count) FILTER (table_name SIMILAR TO 'meta_.*s')::bigint AS counter_rows,
+            sum(row_count) FILTER (table_name = 'view_report')::bigint AS view_alerts
+        FROM published GROUP BY load_ts
+    ) USING (load_ts)
+),
+states AS (
+    SELECT * EXCLUDE (load_ts), row_number() OVER (ORDER BY load_ts) AS place FROM completed
+    UNION ALL BY NAME
+    SELECT {_FACT_FIGURES}, 0 AS natural_facts, 0 AS entities, 0 AS counter_rows, 0 AS view_alerts, 0 AS place,
+        {" + ".join(f"(SELECT count(*) FROM dim_{name}_hist)" for name in _ENTITIES)} AS versions
+    FROM period_facts WHERE load_ts IS NULL
+)
+SELECT *, 'completed' AS stage FROM completed
+UNION ALL BY NAME
+SELECT load_ts, s.* EXCLUDE (place), 'stopped' AS stage
+FROM (SELECT *, row_number() OVER (ORDER BY load_ts) AS place FROM batches) b JOIN states s ON s.place = b.place - 1
+WHERE opened OR b.place = 2
+"""

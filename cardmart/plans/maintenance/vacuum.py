@@ -1,18 +1,20 @@
 """Compacting the live warehouse between loads."""
 
+from collections.abc import Sequence
 from datetime import datetime
-from itertools import islice
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardmart.operators.triage import batch_sizes, in_batches
 from cardmart.plans.loading.daily import row_counts
 from cardmart.plans.loading.warehouse import Warehouse
 from cardmart.plans.maintenance.metadata import log_operation, refresh_profiles
 from cardmart.schema import HISTORY_MODEL, STAGED, TIMESTAMP, Table
-from cardmart.sources.compaction import TARGET_FILE_BYTES, fragments, merge_small_files
+from cardmart.sources.compaction import TARGET_FILE_BYTES, data_files, merge_small_files, partition_sizes
 from cardmart.sources.files import Folder
-from cardmart.sources.frames import literal_frame
+from cardmart.sources.frames import literal_frame, union_all
 from cardmart.sources.scratch import new_folder
 from cardmart.sources.store import Snapshot, TableStore
 from cardmart.sources.tables import open_tables
@@ -37,10 +39,15 @@ def compact(period: TableStore, moment: datetime | None = None, target: int = TA
     period.free_superseded()
 
 
-def stored_sizes(tables: Snapshot, name: str) -> list[int]:
-    """The sizes of a table's data files in storage: all of its own, superseded or not, and the attached ones in use."""
-    folders = [f"{tables.root}/{name}", *tables.attached_folders(name)]
-    return [size for folder in folders for size in Folder(tables.spark, folder).files().values()]
+def stored_sizes(tables: Snapshot, names: Sequence[str]) -> dict[str, tuple[int, int]]:
+    """The count and bytes of each table's files in storage: its own, superseded or not, and attached ones in use."""
+
+    def files_of(name: str) -> DataFrame:
+        own = [f"{tables.root}/{name}"] if Folder(tables.spark, tables.root).has(name) else []
+        return data_files(tables.spark, own + tables.attached_folders(name)).withColumn("table_name", F.lit(name))
+
+    totals = union_all(map(files_of, names)).groupBy("table_name").agg(F.count("*"), F.sum("bytes"))
+    return dict.fromkeys(names, (0, 0)) | {name: (files, size) for name, files, size in totals.collect()}
 
 
 def warehouse_compaction(
@@ -61,12 +68,13 @@ def warehouse_compaction(
 
 
 def _compact_and_log(period: TableStore, load_ts: datetime, target: int) -> None:
-    before = {table.name: stored_sizes(period.snapshot(), table.name) for table in HISTORY_MODEL}
+    names = [table.name for table in HISTORY_MODEL]
+    before = stored_sizes(period.snapshot(), names)
     compact(period, load_ts, target)
     with period.transaction() as changes:
-        rows = []
-        for name, old in before.items():
-            new = stored_sizes(changes, name)
-            rows.append((load_ts, name, len(old), len(new), sum(old), sum(new), len(fragments(changes, name, target))))
+        after = stored_sizes(changes, names)
+        fragments = partition_sizes(changes, names, target).where("is_fragment")
+        fragmented = dict(map(tuple, fragments.groupBy("table_name").agg(F.count_distinct("partition")).collect()))
+        rows = [(load_ts, name, *chain(*zip(before[name], after[name])), fragmented.get(name, 0)) for name in names]
         storage = literal_frame(period.spark, rows, _PLACE | _STORAGE)
         changes.append(COMPACTION_LOG, storage.join(row_counts(changes, HISTORY_MODEL), "table_name"))

@@ -79,11 +79,19 @@ class Partition:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table: its columns and the folder levels it is laid out by."""
+    """A stored table: its columns and the folder levels it is laid out by.
+
+    A table whose rows change is first of all cut into shards by the hash of its `shard_key`, so that a change replaces
+    one shard. The rows that are `closed_when` some SQL holds never change again, and go to append-only partitions
+    instead. A table with a `bucket_key` is kept in Spark's buckets.
+    """
 
     name: str
     columns: Mapping[str, str]
     partitions: tuple[Partition, ...] = ()
+    shard_key: str | None = None
+    closed_when: str = "false"
+    bucket_key: str | None = None
 
     @property
     def partition_names(self) -> list[str]:
@@ -103,10 +111,27 @@ BY_EXPIRY_BAND = Partition("expiry_band", "string", "'other'")
 
 VALIDITY = {"start_dt": TIMESTAMP, "end_dt": TIMESTAMP}
 _AUDIT = {"create_dt": TIMESTAMP, "update_dt": TIMESTAMP}
-_COUNTERS = {"quality_update": "bigint", "quality_insert": "bigint", "dt_update": TIMESTAMP}
+_COUNTERS = {"quality_update": "bigint", "quality_insert": "bigint", "dt_update": TIMESTAMP, "load_ts": TIMESTAMP}
 LINE_POSITION = {"file_name": "string", "line_no": "bigint"}
 HOLDER_COLUMNS = {"passport": "string", "fio": "string", "phone": "string"}
 
+# What a load can do to a row of a dimension.
+INSERTED, CLOSED, UPDATED = "inserted", "closed", "updated"
+
+# How the names of the tables that get profiles and statistics begin.
+PROFILED_PREFIXES = ("dim_", "fact_")
+
+
+def _history(name: str, columns: Mapping[str, str], *partitions: Partition) -> Table:
+    """A table of versions, whose open ones are sharded by their entity."""
+    return Table(name, {**columns, **VALIDITY}, partitions, list(columns)[1], closed_when="end_dt IS NOT NULL")
+
+
+def _latest(name: str, columns: Mapping[str, str], *partitions: Partition) -> Table:
+    """A table with one row per entity, sharded by it."""
+    return Table(name, {**columns, **_AUDIT}, partitions, list(columns)[0])
+
+
 # Inputs.
 FEED_LINES = Table("feed_lines", {**LINE_POSITION, "line": "string", "load_ts": TIMESTAMP})
 STAGED = Table("stg_data", {**FEED_TYPES, "load_ts": TIMESTAMP})
@@ -141,23 +166,18 @@ FACT = Table(
     },
     (BY_TRANS_DAY,),
 )
-TERMINALS_HIST = Table(
-    "dim_terminals_hist",
-    {"terminal_key": "bigint", "terminal_id": "string", **feed_types(*TERMINAL_FIELDS), **VALIDITY},
+TERMINALS_HIST = _history(
+    "dim_terminals_hist", {"terminal_key": "bigint", "terminal_id": "string", **feed_types(*TERMINAL_FIELDS)}
 )
 CARD_DIRECTORY = Table("dim_cards_directory", {"card_dir_key": "bigint", "card_num": "string", "load_ts": TIMESTAMP})
-CARDS_HIST = Table(
-    "dim_cards_hist", {"card_key": "bigint", "card_dir_key": "bigint", "account_key": "bigint", **VALIDITY}
-)
-ACCOUNTS_HIST = Table(
+CARDS_HIST = _history("dim_cards_hist", {"card_key": "bigint", "card_dir_key": "bigint", "account_key": "bigint"})
+ACCOUNTS_HIST = _history(
     "dim_accounts_hist",
-    {"account_key": "bigint", **feed_types("account_num", "valid_to"), "client_key": "bigint", **VALIDITY},
-    (BY_EXPIRY_BAND,),
+    {"account_key": "bigint", **feed_types("account_num", "valid_to"), "client_key": "bigint"},
+    BY_EXPIRY_BAND,
 )
-CLIENTS_HIST = Table(
-    "dim_clients_hist",
-    {"client_key": "bigint", "client_id": "string", **feed_types(*PERSONAL_FIELDS), **VALIDITY},
-    (BY_EXPIRY_BAND,),
+CLIENTS_HIST = _history(
+    "dim_clients_hist", {"client_key": "bigint", "client_id": "string", **feed_types(*PERSONAL_FIELDS)}, BY_EXPIRY_BAND
 )
 HISTORY_MODEL = (FACT, TERMINALS_HIST, CARD_DIRECTORY, CARDS_HIST, ACCOUNTS_HIST, CLIENTS_HIST)
 
@@ -167,14 +187,12 @@ NATURAL_FACT = Table(
     {**feed_types("trans_id", "trans_date", "card_num", *OPERATION_FIELDS, "terminal"), "load_ts": TIMESTAMP},
     (BY_TRANS_DAY,),
 )
-TERMINALS_LATEST = Table("dim_terminals", {"terminal_id": "string", **feed_types(*TERMINAL_FIELDS), **_AUDIT})
-CARDS_LATEST = Table("dim_cards", {**feed_types("card_num", "account_num"), **_AUDIT})
-ACCOUNTS_LATEST = Table(
-    "dim_accounts", {**feed_types("account_num", "valid_to"), "client_id": "string", **_AUDIT}, (BY_EXPIRY_BAND,)
-)
-CLIENTS_LATEST = Table(
-    "dim_clients", {"client_id": "string", **feed_types(*PERSONAL_FIELDS), **_AUDIT}, (BY_EXPIRY_BAND,)
+TERMINALS_LATEST = _latest("dim_terminals", {"terminal_id": "string", **feed_types(*TERMINAL_FIELDS)})
+CARDS_LATEST = _latest("dim_cards", feed_types("card_num", "account_num"))
+ACCOUNTS_LATEST = _latest(
+    "dim_accounts", {**feed_types("account_num", "valid_to"), "client_id": "string"}, BY_EXPIRY_BAND
 )
+CLIENTS_LATEST = _latest("dim_clients", {"client_id": "string", **feed_types(*PERSONAL_FIELDS)}, BY_EXPIRY_BAND)
 OVERWRITE_MODEL = (NATURAL_FACT, TERMINALS_LATEST, CARDS_LATEST, ACCOUNTS_LATEST, CLIENTS_LATEST)
 
 # The fraud report. The first six columns are what readers are shown; the rest trace an alert to its source.
@@ -192,6 +210,13 @@ REPORT = Table(
     },
     (BY_FRAUD_DAY, BY_FRAUD_CODE),
 )
+VIEW_REPORT = Table(
+    "view_report",
+    {
+        name: REPORT.stored_columns[name]
+        for name in ("trans_id", "fraud_code", "fraud_dt", *HOLDER_COLUMNS, "fraud_type", "report_dt")
+    },
+)
 TABLE_PROFILE = Table(
     "meta_table",
     {
@@ -216,7 +241,8 @@ class Dimension:
 
     A history table starts with its surrogate key and the entity's identifier, and ends with the validity
     interval. An overwrite table starts with the identifier and ends with the audit times. The columns in
-    between are the tracked attributes.
+    between are the tracked attributes. A counter row names its batch by `load_ts`, and has the time at which that was
+    applied as `dt_update`.
     """
 
     name: str
@@ -251,6 +277,7 @@ CLIENTS = Dimension("clients", CLIENTS_HIST, CLIENTS_LATEST, Table("meta_clients
 ACCOUNTS = Dimension("accounts", ACCOUNTS_HIST, ACCOUNTS_LATEST, Table("meta_accounts", _COUNTERS), "valid_to")
 CARDS = Dimension("cards", CARDS_HIST, CARDS_LATEST, Table("meta_cards", _COUNTERS))
 DIMENSIONS = (TERMINALS, CLIENTS, ACCOUNTS, CARDS)
+PARENTS = {ACCOUNTS: CLIENTS, CARDS: ACCOUNTS}
 
 WAREHOUSE_TABLES = (
     *HISTORY_MODEL,
@@ -260,5 +287,14 @@ WAREHOUSE_TABLES = (
     *(dimension.counters for dimension in DIMENSIONS),
 )
 
+# Every row that a load added to or altered in a dimension table, as it stood right after that load.
+DIMENSION_TABLES = tuple(table for table in WAREHOUSE_TABLES if table.name.startswith("dim_"))
+DIMENSION_CHANGES = Table(
+    "dimension_changes",
+    {"load_ts": TIMESTAMP, "table_name": "string", "change": "string"}
+    | {name: type_ for table in DIMENSION_TABLES for name, type_ in table.columns.items()},
+    (Partition("load_no", "bigint", many_values=True),),
+)
+
 # Refused feed rows, whole, with the comma-joined reasons.
 QUARANTINE = Table("quarantine", {**STAGED.columns, "violations": "string"})

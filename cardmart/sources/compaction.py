@@ -1,62 +1,86 @@
-"""Rewriting the files of a store's tables without changing a row."""
+"""Merging the small files of a store's tables without changing a row."""
 
-from collections import defaultdict
-from collections.abc import Collection
-from functools import partial
+from collections import Counter
+from collections.abc import Collection, Sequence
+from itertools import accumulate, groupby
+from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardmart.schema import Table
-from cardmart.session import run_together
-from cardmart.sources.frames import union_all
-from cardmart.sources.store import Snapshot, Transaction, partition_of
+from cardmart.sources.frames import broadcast_if_few, empty_frame, literal_frame, union_all
+from cardmart.sources.store import Snapshot, Transaction
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Merged rows compress better, so a pass can leave files that are still small.
+_MAX_PASSES = 8
 
-def fragments(tables: Snapshot, name: str, target: int, own_only: bool = False) -> list[dict[str, int]]:
-    """For each finest partition that has several files under half the target size: those files and their sizes."""
-    attached = tuple(tables.attached_folders(name)) if own_only else ()
-    small = defaultdict(dict)
-    for file, size in tables.files(name).items():
-        if 2 * size < target and not file.startswith(attached):
-            small[partition_of(file)][file] = size
-    return [files for files in small.values() if len(files) > 1]
+# What follows a table's own folder in the path of a data file: the write, the partition levels and the file's name.
+_FOLDER = r"/(write=[^/]+(?:/[^/]+=[^/]+)?)(?:/[^/]+=[^/]+)*/[^/]+$"
+_LEVELS = r"/write=[^/]+((?:/[^/]+=[^/]+)*)/[^/]+$"
+_BUCKET = r"_(\d{5})\.c\d+[^/]+$"
 
 
-def merge_small_files(changes: Transaction, target: int = TARGET_FILE_BYTES, own_only: bool = False) -> None:
-    """Merge the `fragments` of every table into files of about the target size. All other files stay as they are."""
-
-    def merge(table: Table) -> None:
-        # Merged rows compress better, so a pass can leave files that are still small.
-        while groups := fragments(changes, table.name, target, own_only):
-            by_count = defaultdict(list)
-            for files in groups:
-                by_count[max(1, sum(files.values()) // target)].append(files)
-            rows = union_all(_dealt(changes, table, alike, count) for count, alike in by_count.items())
-            changes.replace_files(table, [file for files in groups for file in files], rows, arranged=True)
-
-    run_together(changes.spark, *(partial(merge, changes.table(name)) for name in changes.table_names()))
+def data_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `path`, the `bytes` and the finest `partition` or bucket of each file. No file is opened."""
+    if not paths:
+        return empty_frame(spark, {"path": "string", "bytes": "bigint", "partition": "string"})
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.select("path", F.col("length").alias("bytes"), _partition().alias("partition"))
 
 
-def gather_partitions(changes: Transaction, table: Table) -> None:
-    """Make each top-level partition of a table, or a table without any, lie in exactly one folder of its own."""
-    parts = defaultdict(list)
-    for folder in changes.folders_of(table.name):
-        parts[partition_of(folder).partition("/")[0]].append(folder)
+def partition_sizes(tables: Snapshot, names: Collection[str], target: int, own_only: bool = False) -> DataFrame:
+    """Per table, `folder` and finest `partition`: its `bytes`, and whether it `is_fragment`.
 
-    def is_gathered(partition: str) -> bool:
-        return [folder.partition("/")[2] for folder in parts[partition]] == [partition]
+    A fragment holds one of a partition's several files under half the target size. Attached data has a null folder.
+    """
+    parts = [data_files(tables.spark, []).selectExpr("*", "'' AS table_name", "'' AS folder")]
+    for name in names:
+        attached = tables.attached_folders(name)
+        own = [path for path in tables.paths(name) if path not in attached]
+        for paths, folder in ((own, F.regexp_extract("path", _FOLDER, 1)), ([] if own_only else attached, F.lit(None))):
+            if paths:
+                parts.append(data_files(tables.spark, paths).withColumns({"table_name": F.lit(name), "folder": folder}))
+    sizes = union_all(parts).groupBy("table_name", "folder", "partition")
+    sizes = sizes.agg(F.sum("bytes").alias("bytes"), F.count_if(2 * F.col("bytes") < target).alias("small"))
+    small_in_partition = F.sum("small").over(Window.partitionBy("table_name", "partition"))
+    return sizes.withColumn("is_fragment", (F.col("small") > 0) & (small_in_partition > 1)).drop("small")
 
-    # Attached data may hold rows of any partition.
-    scattered = [name for name in parts if changes.attached_folders(table.name) or not is_gathered(name)]
-    if files := [file for name in scattered for folder in parts[name] for file in changes.files_in(table.name, folder)]:
-        changes.replace_files(table, files, changes.read_parts(table, files))
 
-
-def _dealt(tables: Snapshot, table: Table, partitions: Collection[Collection[str]], count: int) -> DataFrame:
-    """The rows in the given files of some partitions, each partition's dealt over `count` tasks."""
-    rows = tables.read_parts(table, [file for files in partitions for file in files])
-    share = F.pmod(F.xxhash64(*table.columns), F.lit(count))
-    return rows.repartition(count * len(partitions), *table.partition_names, share)
+def merge_small_files(changes: Transaction, target: int = TARGET_FILE_BYTES, own_only: bool = False) -> None:
+    """Rewrite the folders that hold a fragment into files of about the target size. All others stay as they are."""
+    holds_fragment = F.max("is_fragment").over(Window.partitionBy("table_name", "folder"))
+    names = changes.table_names()
+    for _ in range(_MAX_PASSES):
+        sizes = partition_sizes(changes, names, target, own_only).withColumn("due", holds_fragment)
+        due = sorted(sizes.where("due").collect(), key=attrgetter("table_name"))
+        names = {part.table_name for part in due}
+        if not names:
+            break
+        for name, parts in groupby(due, attrgetter("table_name")):
+            _rewrite(changes, changes.table(name), list(parts), target)
+
+
+def _rewrite(changes: Transaction, table: Table, parts: list[Row], target: int) -> None:
+    """Replace the folders of `parts`, dealing each partition over as many tasks as it fills files."""
+    folders = {part.folder for part in parts}
+    folders = (folders - {None}) | set(changes.attached_folders(table.name) if None in folders else ())
+    rows = changes.read_folders(table, folders)
+    if not table.bucket_key:
+        sizes = Counter()
+        for part in parts:
+            sizes[part.partition] += part.bytes
+        files = [max(1, size // target) for size in sizes.values()]
+        columns = {"_partition": "string", "_files": "int", "_first": "int"}
+        tasks = literal_frame(changes.spark, zip(sizes, files, accumulate(files, initial=0)), columns)
+        tasks = broadcast_if_few(tasks, len(files))
+        rows = rows.withColumn("_partition", _partition()).join(tasks, "_partition", "left")
+        task = F.col("_first") + F.pmod(F.xxhash64(*table.columns), "_files")
+        rows = rows.repartitionById(sum(files), task.cast("int"))
+    changes.replace_folders(table, folders, rows, arranged=True)
+
+
+def _partition() -> Column:
+    return F.concat(*(F.regexp_extract(F.input_file_name(), pattern, 1) for pattern in (_LEVELS, _BUCKET)))

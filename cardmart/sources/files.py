@@ -1,6 +1,5 @@
 """The few file operations that Spark has no DataFrame call for, on any file system that Hadoop supports."""
 
-from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,20 +35,6 @@ class Folder:
         names = (statuses[index].getPath().getName() for index in range(len(statuses)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def files(self) -> dict[str, int]:
-        """The size of each file that is not hidden, by what follows this location in its path."""
-
-        def walk(status, suffix: str) -> Iterator[tuple[str, int]]:
-            if not status.isDirectory():
-                yield suffix, status.getLen()
-                return
-            children = self._fs.listStatus(status.getPath())
-            for child in (children[index] for index in range(len(children))):
-                if not (name := child.getPath().getName()).startswith(("_", ".")):
-                    yield from walk(child, f"{suffix}/{name}")
-
-        return dict(walk(self._fs.getFileStatus(self._at()), "")) if self.has("") else {}
-
     def remove(self, name: str = "") -> None:
         """Delete an entry, or the whole folder. Only for what the caller itself wrote in this run."""
         self._fs.delete(self._at(name), True)

@@ -1,6 +1,8 @@
 """Intermediate results on shared storage, so that losing an executor never loses or changes them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +31,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_table(spark: SparkSession) -> Iterator[str]:
+    """An unused name for an external table. Its catalog entry is dropped after the block, and its files stay."""
+    name = f"cardmart_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage with a reliable checkpoint."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spilled(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet.
+def spilled(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute `rows` once into Parquet, at a new `path` or in the shared folder.
 
     Better than `pinned` when readers each need a few of many columns, and in loops: a checkpoint keeps the
     optimizer's size estimate, which every self-join multiplies until planning itself becomes slow.
     """
-    path = new_folder(rows.sparkSession, "spill")
+    path = path or new_folder(rows.sparkSession, "spill")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,37 +1,40 @@
 """All-or-nothing changes to a set of plain Parquet tables.
 
 Every write goes to a new folder, `<root>/<table>/write=<id>`. A commit then publishes one small JSON file in
-`<root>/_commits` that lists the folders each table consists of; of a folder that was partly replaced, it lists the
-remaining files. Readers follow the latest commit, so a job that stops halfway is never seen, and a retry needs no
+`<root>/_commits` that lists the partition folders each table consists of. It never names a file: a folder is kept or
+replaced whole. Readers follow the latest commit, so a job that stops halfway is never seen, and a retry needs no
 clean-up. Nothing is overwritten. A store has one writer at a time; the commit of a second one fails.
 """
 
 import json
-import re
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
-from itertools import chain
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardmart.schema import Partition, Table, ddl
+from cardmart.schema import CLOSED, Partition, Table, ddl
 from cardmart.sources.files import Folder
 from cardmart.sources.frames import empty_frame, union_all
+from cardmart.sources.scratch import scratch_table
 
 COMMITS = "_commits"
 COMPRESSION = "zstd"
 CONCURRENT_WRITES = 8
 
-# The column that names the file a row was read from.
-SOURCE_FILE = "_file"
+# The first folder level of a sharded table: a shard's number, or `CLOSED` for the rows that never change again.
+SHARD = "entity_shard"
+MIN_SHARDS_SETTING, DEFAULT_MIN_SHARDS = "spark.cardmart.minShards", 4
+MAX_SHARDS = 4096
+ROWS_PER_SHARD = 1_000_000
 
 # The write folders that this process made. Nothing outside them is ever deleted.
 _written_here: set[str] = set()
@@ -52,12 +55,19 @@ def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return conform(rows, table) if table.partitions else rows
 
 
+def folder_levels(table: Table) -> dict[str, str]:
+    """The name and type of each folder level between a table's own folder and its files."""
+    shard = {SHARD: "string"} if table.shard_key else {}
+    return {"write": "string", **shard, **{partition.name: partition.type for partition in table.partitions}}
+
+
 @dataclass
 class Snapshot:
     """The tables of a store as of one commit.
 
     `folders` maps a table's name to its folders: relative ones were written by the store, and absolute ones are
-    attached from elsewhere. `notes` holds whatever the writing job needs to resume.
+    attached from elsewhere. `shards` gives the number of a table's shards or buckets, if it has any. `notes` holds
+    whatever the writing job needs to resume.
     """
 
     spark: SparkSession
@@ -65,6 +75,7 @@ class Snapshot:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    shards: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     def table_names(self) -> list[str]:
@@ -75,7 +86,7 @@ class Snapshot:
         if name not in self.schemas:
             raise ValueError(f"{self.root} has no table {name}; it has {', '.join(self.table_names())}")
         stored = self.schemas[name]
-        return Table(name, stored["columns"], tuple(Partition(**level) for level in stored["partitions"]))
+        return Table(**stored | {"partitions": tuple(Partition(**level) for level in stored["partitions"])})
 
     def folders_of(self, name: str) -> list[str]:
         return self.folders.get(name, [])
@@ -83,6 +94,10 @@ class Snapshot:
     def attached_folders(self, name: str) -> list[str]:
         return [folder for folder in self.folders_of(name) if _is_attached(folder)]
 
+    def shard_folders(self, table: Table, shards: Collection[str]) -> list[str]:
+        """The folders of some shards, and any that are not sharded yet and so may hold their rows too."""
+        return [folder for folder in self.folders_of(table.name) if not _shard(folder) or _shard(folder) in shards]
+
     def paths(self, name: str) -> list[str]:
         """The absolute locations of a table's data."""
         return [self.path_of(name, folder) for folder in self.folders_of(name)]
@@ -90,65 +105,49 @@ class Snapshot:
     def path_of(self, name: str, folder: str) -> str:
         return folder if _is_attached(folder) else f"{self.root}/{name}/{folder}"
 
-    def files(self, name: str) -> dict[str, int]:
-        """The size of each of a table's files, which are named the way its folders are."""
-        return {file: size for folder in self.folders_of(name) for file, size in self.files_in(name, folder).items()}
-
-    def files_at(self, name: str, locations: Iterable[str]) -> list[str]:
-        """Values of `SOURCE_FILE` as names of `files`."""
-        root = Folder(self.spark, self.root).uri()
-        owners = {_bare(f if _is_attached(f) else f"{root}/{name}/{f}"): f for f in self.folders_of(name)}
-
-        def name_of(path: str) -> str:
-            parent, _, last = path.rpartition("/")
-            return owners[path] if path in owners or not parent else f"{name_of(parent)}/{last}"
-
-        return sorted({name_of(_bare(unquote(location))) for location in locations})
-
     def days(self, table: Table) -> list[date] | None:
         """Dates among which are a daily table's first and last, from the commit alone; None if it cannot tell."""
         adopted = self.notes.get("adopted_days", {}).get(table.name) if self.attached_folders(table.name) else []
         own = [_first_value(folder) for folder in self.folders_of(table.name) if not _is_attached(folder)]
         return None if adopted is None else sorted(map(date.fromisoformat, {*adopted, *own}))
 
-    def needed_folders(self, name: str) -> list[str]:
-        """A table's folders, and those that a catalog still points at according to the note `published`."""
-        published = (folders.get(name, []) for folders in self.notes.get("published", {}).values())
-        return [*self.folders_of(name), *chain.from_iterable(published)]
-
     def unused_paths(self) -> list[str]:
-        """The write folders that this commit needs nothing of: replaced data and failed attempts.
+        """The folders that this commit does not need: replaced partitions and failed attempts.
 
         They can be expired while no job is writing and no reader holds an older snapshot.
         """
-        root = Folder(self.spark, self.root)
-        used = {(name, folder.split("/")[0]) for name in self.folders for folder in self.needed_folders(name)}
-        written = ((name, folder) for name in self.folders for folder in root.names(name))
-        return [f"{self.root}/{name}/{folder}" for name, folder in written if (name, folder) not in used]
-
-    def read(self, table: Table, skip: Collection[str] = (), with_file: bool = False) -> DataFrame:
+        root, unused = Folder(self.spark, self.root), []
+        for name in self.table_names():
+            used = set(self.folders_of(name))
+            in_parts = {folder.partition("/")[0] for folder in used} - used
+            for write in root.names(name):
+                parts = [f"{write}/{part}" for part in root.names(f"{name}/{write}")] if write in in_parts else [write]
+                unused += [self.path_of(name, part) for part in parts if part not in used]
+        return unused
+
+    def is_intact(self) -> bool:
+        """Whether all its folders are still in storage. Those of an old commit may have been expired."""
+        return all(Folder(self.spark, path).has("") for name in self.folders for path in self.paths(name))
+
+    def read(self, table: Table, skip: Collection[str] = ()) -> DataFrame:
         """A table with its partition columns, less the folders in `skip`; empty if it was never written."""
-        return self.read_parts(table, [f for f in self.folders_of(table.name) if f not in skip], with_file)
+        return self.read_folders(table, [folder for folder in self.folders_of(table.name) if folder not in skip])
+
+    def read_open(self, table: Table) -> DataFrame:
+        """The rows of a sharded table that can still change. The closed partitions are not even listed."""
+        closed = {folder for folder in self.folders_of(table.name) if _shard(folder) == CLOSED}
+        return self.read(table, skip=closed).where(f"NOT ({table.closed_when})")
 
-    def read_parts(self, table: Table, folders: Collection[str], with_file: bool = False) -> DataFrame:
-        """Some of a table's folders or files, if asked with the `SOURCE_FILE` of each row."""
-        base = f"{self.root}/{table.name}"
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        base, levels = f"{self.root}/{table.name}", folder_levels(table)
         parts = []
         if attached := [folder for folder in folders if _is_attached(folder)]:
             parts.append(read_parquet(self.spark, table, *attached))
         if own := [f"{base}/{folder}" for folder in folders if not _is_attached(folder)]:
-            reader = self.spark.read.schema(ddl({**table.stored_columns, "write": "string"})).option("basePath", base)
-            parts.append(reader.parquet(*own).drop("write"))
-        if not parts:
-            return empty_frame(self.spark, table.stored_columns | ({SOURCE_FILE: "string"} if with_file else {}))
-        if with_file:
-            parts = [part.selectExpr("*", f"_metadata.file_path AS {SOURCE_FILE}") for part in parts]
-        return union_all(parts)
-
-    def files_in(self, name: str, folder: str) -> dict[str, int]:
-        """The `files` in one of a table's folders."""
-        sizes = Folder(self.spark, self.path_of(name, folder)).files()
-        return {folder + suffix: size for suffix, size in sizes.items()}
+            reader = self.spark.read.schema(ddl({**table.columns, **levels})).option("basePath", base)
+            parts.append(reader.parquet(*own).drop("write", SHARD))
+        return union_all(parts) if parts else empty_frame(self.spark, table.stored_columns)
 
 
 @dataclass
@@ -174,6 +173,14 @@ class Transaction(Snapshot):
         self.create(table)
         self.folders[table.name] = [Folder(self.spark, path).uri() for path in paths]
 
+    def shard_of(self, table: Table, expected_rows: int = 0) -> Column:
+        """The shard that a row's key belongs to. The first call for a table fixes their number by its expected size."""
+        if table.name not in self.shards:
+            fewest = int(self.spark.conf.get(MIN_SHARDS_SETTING, str(DEFAULT_MIN_SHARDS)))
+            rows = expected_rows + self.notes.get("adopted_rows", {}).get(table.name, 0)
+            self.shards[table.name] = max(fewest, min(MAX_SHARDS, rows // ROWS_PER_SHARD))
+        return F.expr(f"string(pmod(xxhash64({table.shard_key}), {self.shards[table.name]}))")
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self._change(table, rows, lambda old, new: old + new)
 
@@ -195,18 +202,13 @@ class Transaction(Snapshot):
         """Replace the partitions of the given batches, including those for which `rows` hold nothing."""
         self._replace_partitions(table, rows, lambda value: datetime.fromisoformat(value) in batches)
 
-    def replace_files(self, table: Table, files: Collection[str], rows: DataFrame, arranged: bool = False) -> None:
-        """Put `rows` in place of some of a table's `files`, and leave the others where they are.
+    def replace_folders(self, table: Table, folders: Collection[str], rows: DataFrame, arranged: bool = False) -> None:
+        """Put `rows` in place of some of a table's `folders`, and leave the others where they are.
 
         Rows that are `arranged` are written by the tasks that hold them, without another shuffle.
         """
-        replaced = set(files)
-        affected = {file.rsplit("/", depth)[0] for file in files for depth in range(file.count("/") + 1)}
-
-        def remaining(folder: str) -> list[str]:
-            return sorted(self.files_in(table.name, folder).keys() - replaced) if folder in affected else [folder]
-
-        self._change(table, rows, lambda old, new: [*chain.from_iterable(map(remaining, old)), *new], arranged)
+        gone = set(folders)
+        self._change(table, rows, lambda old, new: [folder for folder in old if folder not in gone] + new, arranged)
 
     def forget_batches(self, table: Table, up_to: datetime) -> None:
         """Take the partitions of old batches out of a table."""
@@ -238,31 +240,42 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, arranged: bool) -> list[str]:
         """Write to a new folder and return it, or its top-level partitions if the table has any."""
-        folder = f"write={uuid4().hex[:16]}"
-        path = f"{self.root}/{table.name}/{folder}"
-        _written_here.add(path)
+        folder, (_, *levels) = f"write={uuid4().hex[:16]}", folder_levels(table)
+        target = Folder(self.spark, self.path_of(table.name, folder))
+        _written_here.add(target.path)
         rows = conform(rows, table)
-        if not arranged and any(partition.many_values for partition in table.partitions):
+        if table.bucket_key:
+            _write_buckets(rows, table.bucket_key, self.shards[table.name], target.uri())
+            return [folder]
+        if table.shard_key:
+            rows = rows.withColumn(SHARD, F.when(F.expr(table.closed_when), CLOSED).otherwise(self.shard_of(table)))
+        if not arranged and (table.shard_key or any(partition.many_values for partition in table.partitions)):
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *table.partition_names)
-        rows.write.partitionBy(*table.partition_names).parquet(path, compression=COMPRESSION)
-        return [f"{folder}/{name}" for name in Folder(self.spark, path).names()] if table.partitions else [folder]
+            rows = rows.hint("rebalance", *levels)
+        rows.write.partitionBy(*levels).parquet(target.path, compression=COMPRESSION)
+        return [f"{folder}/{name}" for name in target.names()] if levels else [folder]
 
 
 @dataclass(frozen=True)
 class TableStore:
-    """A folder of tables that change together."""
+    """A folder of tables that change together.
+
+    A named `branch` is a further series of commits over the same folders, which readers of the others do not see.
+    `after_commit` is called once a commit is on storage.
+    """
 
     spark: SparkSession
     root: str
+    branch: str = ""
+    after_commit: Callable[[], None] | None = field(default=None, compare=False)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
         return self._commits().has(_commit_name(1))
 
-    def snapshot(self) -> Snapshot:
-        """The latest committed state; version 0 if there is none."""
-        return Snapshot(self.spark, self.root, **self._latest_commit())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A committed state, by default the latest; version 0 if there is none."""
+        return Snapshot(self.spark, self.root, **self._commit(version))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -270,53 +283,56 @@ class TableStore:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes made in the block if it ends normally, and none of them otherwise."""
-        changes = Transaction(self.spark, self.root, **self._latest_commit())
+        changes = Transaction(self.spark, self.root, **self._commit())
         with changes.pool:
             yield changes
             changes.wait()
-        text = json.dumps({"folders": changes.folders, "schemas": changes.schemas, "notes": changes.notes}, indent=1)
-        self._commits().publish_text(_commit_name(changes.version + 1), text)
+        record = {part: getattr(changes, part) for part in ("folders", "schemas", "shards", "notes")}
+        self._commits().publish_text(_commit_name(changes.version + 1), json.dumps(record, indent=1))
+        if self.after_commit:
+            self.after_commit()
 
-    def free_superseded(self) -> None:
-        """Delete what this process wrote here and the latest commit no longer needs.
+    def fork(self, branch: str, version: int) -> None:
+        """Start a branch with the commits up to `version`. No data is copied."""
+        target = replace(self, branch=branch)._commits()
+        for name in map(_commit_name, range(1, version + 1)):
+            target.publish_text(name, self._commits().read_text(name))
 
-        No job may be writing, and no reader may hold an older snapshot. What earlier runs left is for the storage's
-        own retention tools; see `Snapshot.unused_paths`.
-        """
-        tables = self.snapshot()
-        for name in tables.table_names():
-            needed = tuple(f"{folder}/" for folder in tables.needed_folders(name))
-            base = Folder(self.spark, f"{self.root}/{name}")
-            for write in (write for write in base.names() if f"{self.root}/{name}/{write}" in _written_here):
-                files = list(tables.files_in(name, write))
-                unused = [file for file in files if not f"{file}/".startswith(needed)]
-                for part in [write] if unused == files else unused:
-                    base.remove(part)
+    def free_superseded(self) -> None:
+        """Delete the `unused_paths` that this process wrote. Those of earlier runs are left to retention tools."""
+        own = tuple(f"{write}/" for write in list(_written_here))
+        for path in self.snapshot().unused_paths():
+            if f"{path}/".startswith(own):
+                Folder(self.spark, path).remove()
 
     def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.root}/{COMMITS}")
+        return Folder(self.spark, f"{self.root}/{COMMITS}/{self.branch}")
+
+    def _commit(self, version: int | None = None) -> dict[str, Any]:
+        version = self._latest_version() if version is None else version
+        return {"version": version, **json.loads(self._commits().read_text(_commit_name(version)))} if version else {}
 
-    def _latest_commit(self) -> dict[str, Any]:
+    def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one however many there are."""
         commits, beyond = self._commits(), 1
         while commits.has(_commit_name(beyond)):
             beyond *= 2
-        version = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not commits.has(_commit_name(n)))
-        return {"version": version, **json.loads(commits.read_text(_commit_name(version)))} if version else {}
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not commits.has(_commit_name(n)))
 
 
-def partition_of(part: str) -> str:
-    """The partition folders in the name of a table's folder or file, as in `day=…/code=…`; none if it is attached."""
-    return "" if _is_attached(part) else "/".join(level for level in part.split("/")[1:] if "=" in level)
+def _write_buckets(rows: DataFrame, key: str, count: int, path: str) -> None:
+    """Spark writes buckets only for a table of its catalog."""
+    with scratch_table(rows.sparkSession) as name:
+        writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+        writer.saveAsTable(name, format="parquet", path=path, compression=COMPRESSION)
 
 
 def _first_value(part: str) -> str:
     return unquote(part.split("/")[1].partition("=")[2])
 
 
-def _bare(location: str) -> str:
-    """A location without its scheme and host."""
-    return re.sub(r"^[^/]*:(//[^/]*)?", "", location)
+def _shard(folder: str) -> str | None:
+    return _first_value(folder) if not _is_attached(folder) and f"/{SHARD}=" in folder else None
 
 
 def _commit_name(version: int) -> str:

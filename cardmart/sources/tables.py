@@ -1,5 +1,6 @@
 """Opening a location as a set of tables."""
 
+import re
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any, Protocol
@@ -8,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.schema import Table
 from cardmart.sources.files import Folder
+from cardmart.sources.periods import PERIODS, WarehouseFolder
 from cardmart.sources.scratch import new_folder
 from cardmart.sources.store import COMMITS, TableStore, read_parquet
 
-PERIODS = "periods"
-
 
 class Tables(Protocol):
     """Read access to named tables, and to the notes that their writer left."""
@@ -55,29 +55,22 @@ class ParquetFolder:
         return read_parquet(self.spark, table, *self.paths(table.name))
 
 
-def period_stores(spark: SparkSession, warehouse_root: str) -> list[TableStore]:
-    """A warehouse's periods, oldest first. A period exists once it has a commit."""
-    periods = Folder(spark, f"{warehouse_root}/{PERIODS}")
-    stores = (TableStore(spark, f"{periods.path}/{name}") for name in periods.names())
-    return [store for store in stores if store.exists()]
-
-
-def current_period(spark: SparkSession, warehouse_root: str) -> TableStore:
-    """A warehouse's newest period. Until the first one opens, a store numbered zero stands in for it."""
-    periods = period_stores(spark, warehouse_root)
-    return periods[-1] if periods else TableStore(spark, f"{warehouse_root}/{PERIODS}/0000")
+def store_at(spark: SparkSession, location: str) -> TableStore:
+    """The store that a location names: a warehouse's period, its current one, or a store by itself."""
+    folder = Folder(spark, location)
+    if period := re.fullmatch(rf"(.+)/{PERIODS}/(\d{{4}})", folder.path):
+        return WarehouseFolder(spark, period[1]).period(int(period[2]))
+    return WarehouseFolder(spark, folder.path).current() if folder.has(PERIODS) else TableStore(spark, folder.path)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """Open a table store, the current period of a warehouse, or a plain folder of Parquet tables."""
     folder = Folder(spark, location)
-    if folder.has(COMMITS):
-        return TableStore(spark, folder.path).snapshot()
-    if folder.has(PERIODS):
-        return current_period(spark, folder.path).snapshot()
+    if folder.has(COMMITS) or folder.has(PERIODS):
+        return store_at(spark, location).snapshot()
     return ParquetFolder(spark, folder.path)
 
 
 def output_store(spark: SparkSession, output: str | None, purpose: str) -> TableStore:
     """The store that a job writes to: at `output`, or in a new folder on shared storage."""
-    return TableStore(spark, output or new_folder(spark, purpose))
+    return store_at(spark, output or new_folder(spark, purpose))

@@ -28,6 +28,7 @@ from cardmart.schema import (
 from cardmart.sources.csv_feed import parse_text
 from cardmart.sources.frames import union_all
 from cardmart.sources.landing import deliver_files, text_stream
+from cardmart.sources.scratch import pinned
 from cardmart.sources.store import TableStore, Transaction
 from cardmart.sources.tables import open_tables, output_store
 from cardmart.streaming.lateness import is_future
@@ -44,6 +45,7 @@ LIVE_CLIENTS = Table(
         "create_dt": TIMESTAMP,
         "transactions": "bigint",
     },
+    shard_key="client_id",
 )
 
 
@@ -99,18 +101,17 @@ def upsert_live_clients(changes: Transaction, intake: Intake) -> None:
     """Keep each client's attributes from the latest transaction in event time, whichever batch brought it."""
     arrived = intake.rows.where(~is_future()).selectExpr(
         "client_id", *PERSONAL_FIELDS, "trans_date AS last_trans_date", "trans_id AS last_trans_id",
-        "load_ts AS create_dt", "1L AS transactions",
+        "applied_ts AS create_dt", "1L AS transactions", "true AS is_new",
     )
-
-    def merged(stored: DataFrame) -> DataFrame:
-        clients = stored.unionByName(arrived).groupBy("client_id")
-        return clients.agg(
-            F.max(F.struct("last_trans_date", "last_trans_id", *PERSONAL_FIELDS)).alias("last"),
-            F.min("create_dt").alias("create_dt"),
-            F.sum("transactions").alias("transactions"),
-        ).selectExpr("*", "last.*")
-
-    steps.update_caught(changes, LIVE_CLIENTS, intake.sieve("client_id"), merged)
+    stored = intake.sieve("client_id").caught(changes.read(LIVE_CLIENTS))
+    clients = union_all([stored, arrived]).groupBy("client_id").agg(
+        F.max(F.struct("last_trans_date", "last_trans_id", *PERSONAL_FIELDS)).alias("last"),
+        F.min("create_dt").alias("create_dt"),
+        F.sum("transactions").alias("transactions"),
+        F.max("is_new").alias("is_changed"),
+    )
+    changed = pinned(clients.where("is_changed").selectExpr("*", "last.*").drop("last"))
+    steps.overwrite_rows(changes, LIVE_CLIENTS, changed, intake.size)
 
 
 def stream_scd1_clients(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

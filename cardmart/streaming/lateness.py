@@ -27,13 +27,13 @@ def is_future() -> Column:
 
 
 def is_timely() -> Column:
-    """Whether a row is dated no later than its arrival and within the allowed lateness."""
-    return ~is_future() & (F.col("trans_date") >= F.col("load_ts") - interval(ALLOWED_LATENESS))
+    """Whether a row is dated no later than its batch, and within the allowed lateness of when that is applied."""
+    return ~is_future() & (F.col("trans_date") >= F.col("applied_ts") - interval(ALLOWED_LATENESS))
 
 
 def first_open_day(intake: Intake, reach: timedelta = timedelta(0)) -> date:
     """The earliest day that the intake can affect, if a row affects results up to `reach` before its own time."""
-    return (min(intake.sizes) - ALLOWED_LATENESS - reach).date()
+    return (intake.applied(min(intake.sizes)) - ALLOWED_LATENESS - reach).date()
 
 
 def set_aside_untimely(changes: Transaction, intake: Intake) -> None:

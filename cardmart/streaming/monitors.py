@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cardmart.functions.banking import declined, summed, volume_measures
 from cardmart.functions.clock import time_slot, within
 from cardmart.plans.loading.intake import Intake
-from cardmart.plans.loading.steps import update_caught
 from cardmart.schema import AMOUNT, TIMESTAMP, TOTAL, Partition, Table
 from cardmart.sources.store import Transaction
 from cardmart.streaming.lateness import first_open_day, is_timely, set_aside_untimely
@@ -99,13 +98,10 @@ def update_card_sessions(changes: Transaction, intake: Intake) -> None:
     """Merge the timely rows into the stored sessions that they could touch."""
     set_aside_untimely(changes, intake)
     arrived = session_fragments(intake.rows.where(is_timely()))
-    update_caught(
-        changes,
-        CARD_SESSIONS,
-        intake.sieve("card_num"),
-        lambda stored: merge_sessions(stored.drop("day").unionByName(arrived)),
-        among=F.col("day") >= first_open_day(intake, SESSION_GAP),
-    )
+    first_day, cards = first_open_day(intake, SESSION_GAP), intake.sieve("card_num")
+    still_open = changes.read(CARD_SESSIONS).where(F.col("day") >= first_day).drop("day")
+    merged = merge_sessions(cards.caught(still_open).unionByName(arrived))
+    changes.replace_days(CARD_SESSIONS, cards.passed(still_open).unionByName(merged), first_day)
 
 
 def stream_card_sessions(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from cardmart.domain import PAYMENT, SUCCESS
-from tests.support import at, feed_row
+from cardmart.plans.loading import steps
+from cardmart.plans.loading.warehouse import Warehouse
+from cardmart.schema import NATURAL_FACT, STAGED
+from tests.support import at, feed_row, frame
 
 
 def march(moment: str) -> datetime:
@@ -61,3 +64,17 @@ def bank(*facts, terminals=None, clients=None, accounts=None, cards=None, direct
         "dim_cards_directory": [{"card_dir_key": key, "card_num": number} for key, number in numbers.items()],
         "fraud_labels": [{"trans_id": trans_id, "is_fraud": 1} for trans_id in frauds],
     }
+
+
+def facts_and_terminals(changes, intake) -> None:
+    """A quick load step: one fact table and one history."""
+    steps.append_natural_facts(changes, intake)
+    steps.merge_terminals(changes, intake)
+
+
+def quick_warehouse(spark, root, **options) -> Warehouse:
+    return Warehouse(spark, str(root), facts_and_terminals, (NATURAL_FACT,), **options)
+
+
+def deliver(warehouse: Warehouse, *rows: dict) -> list:
+    return warehouse.load_pending(frame(warehouse.spark, STAGED, rows))

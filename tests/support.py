@@ -83,6 +83,12 @@ def frame(spark: SparkSession, table: schema.Table, rows: Iterable[Mapping]) ->
     return literal_frame(spark, [[row.get(name) for name in table.columns] for row in rows], table.columns)
 
 
+def write_csv(path: Path, *rows: Mapping | str) -> None:
+    """A feed file of staged rows and raw lines."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([HEADER, *(row if isinstance(row, str) else csv_line(row) for row in rows), ""]), "utf-8")
+
+
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write a folder of input tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)

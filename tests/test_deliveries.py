@@ -17,7 +17,7 @@ from cardmart.sources.store import TableStore
 from cardmart.streaming.ingest import append_facts
 from cardmart.streaming.runner import watch
 from tests.small_bank import bank, day, fact, march, staged
-from tests.support import HEADER, csv_line, feed_row, frame, values, write_tables
+from tests.support import HEADER, csv_line, feed_row, frame, values, write_csv, write_tables
 
 ZERO = {"amt": Decimal(0)}
 
@@ -26,11 +26,6 @@ def as_line(row):
     return row if isinstance(row, str) else csv_line(row)
 
 
-def write_csv(path, *rows):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("\n".join([HEADER, *map(as_line, rows), ""]), "utf-8")
-
-
 def test_a_batch_split_over_two_triggers_loses_nothing(spark, tmp_path):
     job, landing = FeedJob(TableStore(spark, str(tmp_path / "store")), append_facts), str(tmp_path / "landing")
     for part in ([staged("1", "20"), staged("bad", "20", **ZERO)], [staged("2", "20"), staged("worse", None)]):
@@ -58,9 +53,10 @@ def test_a_redelivery_adds_only_its_new_rows_and_one_counter_row(spark, tmp_path
     assert values(warehouse.current().read(TERMINALS.history), "start_dt", "end_dt") == [nights, (nights[1], None)]
     counters = load_counters(warehouse).where("dimension = 'terminals'")
     assert values(counters, "load_ts", "quality_insert", "quality_update", "facts_added") == [
-        (nights[0], 1, 0, 1),
-        (nights[1], 0, 1, 2),
+        (nights[0], 1, 1, 2),
+        (nights[1], 0, 0, 1),
     ]
+    assert values(warehouse.current().read(QUARANTINE), "load_ts") == [(nights[0],)] * 2
 
 
 def test_a_long_running_job_keeps_its_commits_small_and_still_knows_old_ids(spark, tmp_path, monkeypatch):

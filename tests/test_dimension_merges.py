@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from cardmart.operators.scd1 import merge_latest
+from cardmart.operators.scd1 import changed_states, overwritten
 from cardmart.operators.scd2 import Changes, merge_history, unseen_states
 from cardmart.schema import CLIENTS, STAGED
 from tests.support import feed_row, frame, values
@@ -74,8 +74,10 @@ def test_upsert_equals_a_walk_over_the_batches(spark, sightings):
             table[client] = (phone, table[client][1], night(batch))
 
     rows = staged(spark, sightings)
-    first = merge_latest(frame(spark, CLIENTS.latest, []), rows.where("day(load_ts) = 2"), CLIENTS)
-    merged = merge_latest(first, rows.where("day(load_ts) > 2"), CLIENTS)
+    merged = frame(spark, CLIENTS.latest, [])
+    for batches in ("day(load_ts) = 2", "day(load_ts) > 2"):
+        changed = changed_states(merged, rows.where(batches), CLIENTS).where("is_last")
+        merged = overwritten(merged, changed, "client_id", len(table))
     assert values(merged, "client_id", "phone", "create_dt", "update_dt") == [(c, *table[c]) for c in sorted(table)]
 
 

@@ -1,4 +1,4 @@
-"""Reconciling, compacting and publishing a live warehouse."""
+"""Reconciling and compacting a live warehouse."""
 
 from decimal import Decimal
 from pathlib import Path
@@ -9,17 +9,15 @@ from cardmart.operators.snowflake import Snowflake
 from cardmart.plans.history.overwrite_model import overwrite_model_backfill, overwrite_model_reconciliation
 from cardmart.plans.history.repair import history_repair
 from cardmart.plans.loading import steps
-from cardmart.plans.loading.intake import FeedJob
 from cardmart.plans.loading.warehouse import Warehouse
-from cardmart.plans.maintenance.catalog import analyze_tables, publish_period, warehouse_sql_publish
 from cardmart.plans.maintenance.vacuum import compact, warehouse_compaction
-from cardmart.schema import CARD_DIRECTORY, CLIENTS, FACT, STAGED, TABLE_PROFILE, Partition, Table
+from cardmart.schema import CARD_DIRECTORY, FACT, STAGED, TABLE_PROFILE, Partition, Table
 from cardmart.sources import store as store_module
-from cardmart.sources.compaction import fragments, merge_small_files
+from cardmart.sources.compaction import merge_small_files
 from cardmart.sources.store import TableStore
 from cardmart.sources.tables import open_tables
 from tests.small_bank import account, bank, card, client, day, fact, march, staged, terminal
-from tests.support import frame, settings, values, write_tables
+from tests.support import frame, values, write_tables
 
 SHARDED = Table("sharded", {"id": "bigint"}, (Partition("shard", "int"),))
 
@@ -64,27 +62,6 @@ def test_a_second_repair_writes_nothing(spark, awkward_bank, tmp_path):
     assert open_tables(spark, str(tmp_path)).folders == folders
 
 
-def test_a_one_row_batch_touches_only_its_own_entity_and_file(spark, tmp_path):
-    merges = []
-
-    def step(changes, intake):
-        merges.append(steps.merge_clients(changes, intake))
-        steps.upsert_latest(changes, intake, (CLIENTS,))
-
-    job = FeedJob(TableStore(spark, str(tmp_path / "a 100% store")), step)
-    for night in (21, 22):
-        job.apply(frame(spark, STAGED, [staged(f"{night}-{n}", "20", night, client=f"{night}-{n}") for n in range(50)]))
-    before = job.store.snapshot()
-    job.apply(frame(spark, STAGED, [staged("new", "20", 23, client="22-7", phone=None)]))
-    after = job.store.snapshot()
-
-    assert values(merges[-1].former, "client_id") == [("22-7",)]
-    for table, rows in ((CLIENTS.history, 101), (CLIENTS.latest, 100)):
-        assert len(before.files(table.name).keys() - after.files(table.name).keys()) == 1
-        assert before.files(table.name).keys() & after.files(table.name).keys()
-        assert after.read(table).count() == rows
-
-
 def test_compaction_merges_only_small_files_and_frees_only_what_this_run_wrote(spark, tmp_path, monkeypatch):
     store, target = TableStore(spark, str(tmp_path)), 40_000
 
@@ -111,9 +88,11 @@ def test_compaction_merges_only_small_files_and_frees_only_what_this_run_wrote(s
         merge_small_files(changes, target)
     store.free_superseded()
     after = store.snapshot()
-    assert values(after.read(SHARDED), "*") == rows and not fragments(after, SHARDED.name, target)
+    assert values(after.read(SHARDED), "*") == rows
     assert after.folders_of(SHARDED.name)[:2] == untouched
-    in_use = {Path(after.path_of(SHARDED.name, file)) for file in after.files(SHARDED.name)}
+    in_use = {file for folder in after.paths(SHARDED.name) for file in Path(folder).glob("part-*.parquet")}
+    small = [file.parent.name for file in in_use if 2 * file.stat().st_size < target]
+    assert len(small) == len(set(small)) and len(in_use) > 3
     assert set(tmp_path.rglob("part-*.parquet")) == in_use | {earlier_run}
 
 
@@ -139,28 +118,6 @@ def test_loads_go_on_after_a_compaction(spark, three_nights, tmp_path):
     assert sorted(Path(three_nights).iterdir()) == supplied
 
 
-def test_sql_names_follow_the_loads_with_partitions_and_statistics(spark, three_nights, tmp_path, capsys):
-    warehouse = Warehouse(spark, str(tmp_path / "a warehouse"))
-    log = warehouse_sql_publish(spark, three_nights, warehouse.root, "live")
-    for name, counts in {FACT.name: [2, 3, 4], "report": [0, 1, 1], "view_report": [0, 1, 0]}.items():
-        assert [count for _, count in values(log.where(log.table_name == name), "load_ts", "row_count")] == counts
-    assert log.count() == 3 * 18 and log.where("stats_rows = row_count").count() == 3 * 11
-
-    compact(warehouse.current())
-    assert spark.table("live.dim_clients_hist").count() == warehouse.current().read(CLIENTS.history).count()
-    publish_period(warehouse.current(), "live")
-    assert len(spark.sql("SHOW PARTITIONS live.fact_transactions").collect()) == 3
-    assert values(spark.sql("SHOW PARTITIONS live.report"), "*") == [("fraud_day=2025-03-20/fraud_code=city_hop",)]
-    with settings(spark, {"spark.sql.cbo.enabled": True}):
-        spark.table("live.fact_transactions").explain("cost")
-    assert "rowCount=4" in capsys.readouterr().out
-
-    analyze_tables(spark, three_nights, database="copied", buckets=2)
-    assert analyze_tables(spark, warehouse.root, database="copied", buckets=2).count() == 17
-    assert values(spark.table("copied.fact_transactions").where("trans_day = '2025-03-22'"), "trans_id") == [("c",)]
-    assert spark.table("copied.view_report").isEmpty()
-
-
 def test_a_warehouse_knows_its_business_day_without_a_job(spark, three_nights, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path), steps.append_versioned_facts)
     warehouse.adopt(open_tables(spark, three_nights))

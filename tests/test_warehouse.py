@@ -151,7 +151,7 @@ def test_a_batch_delivered_twice_only_logs_zero_counters(spark, tmp_path):
     assert load(warehouse, FIRST, *BATCHES[FIRST]) is None
     assert warehouse.current().read(NATURAL_FACT).count() == 2
     for dimension in DIMENSIONS:
-        assert values(warehouse.current().read(dimension.counters), "*") == [(0, 0, at(FIRST))]
+        assert values(warehouse.current().read(dimension.counters), "*") == [(0, 0, at(FIRST), at(FIRST))]
 
 
 def test_a_first_opens_one_period_and_the_old_one_stays(spark, tmp_path):
@@ -179,11 +179,15 @@ def test_no_period_opens_before_a_batch_has_usable_rows(spark, tmp_path):
     assert warehouse.read_all_periods(QUARANTINE).count() == 1
 
 
-def test_batches_must_arrive_in_order(spark, tmp_path):
+def test_a_batch_takes_effect_no_earlier_than_itself_or_the_load_before_it(spark, tmp_path):
     warehouse = facts_only(spark, tmp_path)
-    load(warehouse, SECOND, feed_row("1", "2025-03-21"))
-    with pytest.raises(ValueError, match="arrived after"):
-        load(warehouse, FIRST, feed_row("2", "2025-03-20"))
+    for load_ts, applied_ts in ((SECOND, FIRST), (FIRST, FIRST), (THIRD, "2025-03-25")):
+        warehouse.load_batch(frame(spark, STAGED, [feed_row(load_ts[8:10], "2025-03-20")]), at(load_ts), at(applied_ts))
+    assert values(warehouse.current().read(LOAD_LOG), "load_no", "load_ts", "applied_ts", "loaded") == [
+        (1, at(SECOND), at(SECOND), 1),
+        (2, at(FIRST), at(SECOND), 1),
+        (3, at(THIRD), at("2025-03-25"), 1),
+    ]
 
 
 def test_a_strict_warehouse_refuses_the_whole_batch(spark, tmp_path):

@@ -8,19 +8,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.plans.feed.staging import FILE_STATUS, STAGING, stage_files, stage_whole_files
+from cardmart.plans.fraud.all_periods import screen_all_periods
 from cardmart.plans.fraud.report import fraud_report_backfill, fraud_report_daily
 from cardmart.plans.history.overwrite_model import mend_overwrite_model, overwrite_model_reconciliation
 from cardmart.plans.history.repair import repair_history
 from cardmart.plans.loading import steps
+from cardmart.plans.loading.change_feed import changed_rows, follow_dimensions
 from cardmart.plans.loading.corrections import CORRECTION_LOG, load_corrections
 from cardmart.plans.loading.intake import FeedJob
 from cardmart.plans.loading.nightly import run_nightly
-from cardmart.plans.loading.warehouse import LOAD_LOG, Warehouse
+from cardmart.plans.loading.warehouse import OUTCOME_COLUMNS, Warehouse
+from cardmart.plans.loading.withdrawal import withdraw_batch
 from cardmart.plans.maintenance import vacuum
-from cardmart.plans.maintenance.catalog import publish_period
 from cardmart.schema import CORRECTIONS, STAGED
 from cardmart.session import build_session
 from cardmart.sources.frames import literal_frame
+from cardmart.sources.scratch import spilled
 from cardmart.sources.store import TableStore
 from cardmart.sources.tables import open_tables
 from cardmart.streaming import alerts, ingest, monitors
@@ -53,12 +56,14 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse, strict=args.strict)
     if args.adopt:
         warehouse.adopt(open_tables(spark, args.adopt))
-    outcomes = warehouse.load_pending(open_tables(spark, args.staging).read(STAGED))
-    return literal_frame(spark, outcomes, LOAD_LOG.columns)
+    outcomes = warehouse.load_pending(open_tables(spark, args.staging).read(STAGED), args.applied_ts)
+    return literal_frame(spark, outcomes, OUTCOME_COLUMNS)
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Screen a day of the warehouse's current period, and store the alerts there."""
+    if args.all_periods:
+        return screen_all_periods(Warehouse(spark, args.warehouse)).groupBy("fraud_code", "hidden").count()
     period = Warehouse(spark, args.warehouse).current().root
     if args.all_days:
         return fraud_report_backfill(spark, period, output=period)
@@ -67,17 +72,32 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stage, load and screen every CSV file that the warehouse has not read yet."""
-    outcomes = run_nightly(spark, args.files, args.warehouse, args.load_ts, args.repair_dates, args.strict)
-    return literal_frame(spark, outcomes, LOAD_LOG.columns)
+    options = args.load_ts, args.repair_dates, args.strict, args.applied_ts
+    return literal_frame(spark, run_nightly(spark, args.files, args.warehouse, *options), OUTCOME_COLUMNS)
 
 
 def correct(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load corrections of quarantined rows."""
     warehouse = Warehouse(spark, args.warehouse)
-    load_corrections(warehouse, open_tables(spark, args.staging).read(CORRECTIONS))
+    load_corrections(warehouse, open_tables(spark, args.staging).read(CORRECTIONS), args.applied_ts)
     return warehouse.current().read(CORRECTION_LOG).groupBy("load_ts", "status").count()
 
 
+def withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take a wrongly delivered batch back out, keeping the work of the later ones."""
+    return withdraw_batch(Warehouse(spark, args.warehouse), args.load_ts).groupBy("load_ts", "status").count()
+
+
+def changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the dimension rows that loads have added or altered."""
+    return changed_rows(Warehouse(spark, args.warehouse), args.after)
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a downstream copy of the dimensions up to date."""
+    follow_dimensions(Warehouse(spark, args.warehouse), TableStore(spark, args.copy))
+
+
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check that the overwrite model agrees with the history model, and fail if it does not."""
     if args.mend:
@@ -92,7 +112,7 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Close broken version chains, and move open versions onto their parents' current ones as of the last load."""
     warehouse = Warehouse(spark, args.warehouse)
-    repair_history(warehouse.current(), max(warehouse.completed(), default=None))
+    repair_history(warehouse.current(), warehouse.last_applied())
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -103,8 +123,8 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make the current period queryable by name in a database of the session's catalog."""
-    publish_period(Warehouse(spark, args.warehouse).current(), args.database)
+    """Make the current period queryable by name in a database of the session's catalog, now and after every load."""
+    Warehouse(spark, args.warehouse).publish(args.database)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,11 +147,7 @@ def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any job of the library on a warehouse or a folder of tables."""
     module, _, function = args.job.rpartition(".")
-    result = getattr(importlib.import_module(f"cardmart.{module}"), function)(spark, args.location)
-    if not args.save:
-        return result
-    result.write.parquet(args.save)
-    return spark.read.parquet(args.save)
+    return getattr(importlib.import_module(f"cardmart.{module}"), function)(spark, args.location)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -145,6 +161,10 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(name)
         if "warehouse" in locations and action is not publish:
             options.add_argument("--database", help="afterwards, publish the warehouse to this database")
+        if action in (load, nightly, correct):
+            options.add_argument("--applied-ts", type=datetime.fromisoformat, help="start new versions no earlier")
+        if action in (run, changes):
+            options.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
         if "files" in locations:
             options.add_argument("--load-ts", type=datetime.fromisoformat, help="for files outside a batch folder")
             options.add_argument("--repair-dates", action="store_true", help="exchange day and month of trans_date")
@@ -160,11 +180,15 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(report, "warehouse").add_mutually_exclusive_group()
     options.add_argument("--day", type=date.fromisoformat, help="default: the day of the latest transaction")
     options.add_argument("--all-days", action="store_true", help="rebuild the report of the whole period")
+    options.add_argument("--all-periods", action="store_true", help="screen all periods as one timeline")
 
     options = command(nightly, "files", "warehouse")
     options.add_argument("--strict", action="store_true", help="fail at a malformed line or a refused row")
 
     command(correct, "staging", "warehouse")
+    command(withdraw, "warehouse").add_argument("load_ts", type=datetime.fromisoformat)
+    command(changes, "warehouse").add_argument("--after", type=int, default=0, help="only after this load_no")
+    command(follow, "warehouse", "copy")
     command(reconcile, "warehouse").add_argument("--mend", action="store_true", help="first mend the overwrite model")
     command(repair, "warehouse")
     command(compact, "warehouse")
@@ -179,7 +203,6 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(run)
     options.add_argument("job", help="module and function, e.g. plans.marts.turnover.turnover_rollup")
     options.add_argument("location")
-    options.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     return parser
 
 
@@ -187,6 +210,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = build_session()
     result = args.action(spark, args)
+    if getattr(args, "save", None):
+        result = spilled(result, args.save)
     if getattr(args, "database", None) and args.action is not publish:
         publish(spark, args)
     if result is not None:

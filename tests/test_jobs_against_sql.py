@@ -52,7 +52,7 @@ def runs(request, spark, data_root, awkward_bank, empty_bank):
 
 
 def test_the_jobs_are_found():
-    assert len(JOBS) == 81
+    assert len(JOBS) == 87
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward_as_if_large", "empty"])

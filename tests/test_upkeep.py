@@ -10,7 +10,7 @@ from cardmart.plans.history.overwrite_model import overwrite_model_backfill, ove
 from cardmart.plans.history.repair import history_repair
 from cardmart.plans.loading import steps
 from cardmart.plans.loading.warehouse import Warehouse
-from cardmart.plans.maintenance.vacuum import compact, warehouse_compaction
+from cardmart.plans.maintenance.vacuum import warehouse_compaction
 from cardmart.schema import CARD_DIRECTORY, FACT, STAGED, TABLE_PROFILE, Partition, Table
 from cardmart.sources import store as store_module
 from cardmart.sources.compaction import merge_small_files

@@ -20,14 +20,14 @@ def in_fold(fold: int, folds: int, id_column: str = "doc_id") -> Column:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, size: int, excerpt_chars: int
+    docs: DataFrame, labels: DataFrame, size: int, max_bytes: int
 ) -> tuple[dict[object, list[str]], dict[object, int]]:
     """Training texts per label, and how many documents bear each label.
 
-    `docs` has the columns `id` and `text`, and `labels` has `id` and `label`. The labels share `size` evenly, and a
-    longer text gives a stretch of `excerpt_chars` from anywhere in it, so at most `size * excerpt_chars` characters
-    are collected. Ids are drawn before any text is read, and copies of a text count once. Hashes make every choice,
-    so neither partitioning nor a retry changes the sample. Null labels and empty texts are left out.
+    `docs` has the columns `id` and `text`, and `labels` has `id` and `label`. The labels share `size` rows and
+    `max_bytes` of text evenly. Texts are taken whole; where they are long, fewer are. Ids are drawn before any text is
+    read, and copies of a text count once. Hashes make every choice, so neither partitioning nor a retry changes the
+    sample. Null labels and empty texts are left out.
     """
     labels = labels.where("label IS NOT NULL").distinct().join(docs.select("id").distinct(), "id")
     totals = dict(map(tuple, labels.groupBy("label").count().take(size + 1)))
@@ -41,12 +41,12 @@ def labelled_sample(
     ticket = F.pmod(F.xxhash64("id"), F.lit(_TICKETS)) / _TICKETS
     drawn = _first_per_label(labels.where(ticket * total < _OVERDRAW * share + _SPARE_ROWS), ticket, share)
 
-    slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
-    excerpt = F.substring("text", (F.pmod(F.xxhash64("text"), slack + 1) + 1).cast("int"), excerpt_chars)
-    excerpts = docs.where("text != ''").join(F.broadcast(drawn), "id").select("label", excerpt.alias("text"))
+    budget, length, order = max_bytes // len(totals), F.octet_length("text"), F.xxhash64("text")
+    rows = docs.where(length.between(1, budget)).join(F.broadcast(drawn), "id").select("label", "text").distinct()
+    rows = _first_per_label(rows, order, share)
+    rows = rows.withColumn("used", F.sum(length).over(Window.partitionBy("label").orderBy("place")))
     texts: dict[object, list[str]] = {}
-    rows = _first_per_label(excerpts.distinct(), F.xxhash64("text"), share).select("label", "place", "text")
-    for label, _, text in sorted(rows.collect()):
+    for label, _, text in sorted(rows.where(F.col("used") <= budget).select("label", "place", "text").collect()):
         texts.setdefault(label, []).append(text)
     return texts, totals
 

@@ -63,12 +63,12 @@ def train_language_identifier(
     text_column: str = "text",
     label_column: str = "lang",
     sample_size: int = 4000,
-    excerpt_chars: int = 1000,
+    sample_bytes: int = 32 << 20,
     hidden: int = 8,
     window: int = 96,
     steps: int = 120,
 ) -> LanguageIdentifier:
-    """Learn from at most `sample_size` labelled documents, `excerpt_chars` of each, giving all languages equal weight.
+    """Learn from at most `sample_size` whole documents and `sample_bytes` in all, giving all languages equal weight.
 
     `hidden` is the state size of each direction; many or closely related languages need more of it, and more
     `steps`. Rows with a null label or without text are ignored. With nothing to learn from, the only language is `und`.
@@ -76,7 +76,7 @@ def train_language_identifier(
     rows = docs.select(
         F.col(id_column).alias("id"), or_empty(text_column).alias("text"), F.col(label_column).alias("label")
     )
-    texts, _ = labelled_sample(rows.drop("label"), rows.drop("text"), sample_size, excerpt_chars)
+    texts, _ = labelled_sample(rows.drop("label"), rows.drop("text"), sample_size, sample_bytes)
     rng = np.random.default_rng(0)
     tagger = gru.ByteTagger.random(hidden, max(len(texts), 1), rng)
     if len(texts) > 1:

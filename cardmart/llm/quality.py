@@ -79,10 +79,10 @@ def train_quality_classifier(
     text_column: str = "text",
     label_column: str = "quality",
     sample_size: int = 3000,
-    excerpt_chars: int = 6000,
+    sample_bytes: int = 32 << 20,
     dictionary_bytes: int = 16 << 10,
 ) -> QualityClassifier:
-    """Learn from at most `sample_size` documents that `labels` marks 1 (good) or 0 (bad), `excerpt_chars` of each.
+    """Learn from at most `sample_size` whole documents, `sample_bytes` in all, that are labelled 1 (good) or 0 (bad).
 
     The calibration is Platt scaling, at the labels' true proportions, of size differences that were measured with
     dictionaries built from the other texts. Its second input is the compression ratio: a text that repeats itself
@@ -95,7 +95,7 @@ def train_quality_classifier(
         docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text")),
         marks.where(F.col("label").isin(GOOD, BAD)),
         sample_size,
-        excerpt_chars,
+        sample_bytes,
     )
     good, bad = ([text.encode() for text in texts.get(label, [])] for label in (GOOD, BAD))
     odds = (totals.get(GOOD, 0) + 1) / (totals.get(BAD, 0) + 1)
@@ -120,7 +120,8 @@ def score_quality(
 ) -> DataFrame:
     """Add `score` (the chance of being good), `size_difference` and `predicted` (1 from a score of `keep_from`).
 
-    A null or empty text has a score and a size difference of 0. Equal texts get equal scores.
+    A null or empty text has a score and a size difference of 0. Equal texts get equal scores, and a long one
+    is compressed block by block to its end.
     """
     scoring = batch_udf(classifier.score, "score double, size_difference double")
     scored = with_fields(docs, scoring(or_empty(text_column)))

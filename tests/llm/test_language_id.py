@@ -11,6 +11,7 @@ from tests.llm.texts import ODD_TEXTS, by_id, documents, stored
 
 # Two made-up languages with the same letters, so that only their order tells them apart.
 SYLLABLES = {"up": ["abc", "bcd", "cda"], "down": ["cba", "dcb", "adc"]}
+COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string"}
 
 
 def speak(language, words, rng=random.Random(0)):
@@ -20,8 +21,7 @@ def speak(language, words, rng=random.Random(0)):
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [*((speak(language, 40), language) for language in [*SYLLABLES] * 20), (None, "up"), ("abc", None)]
-    columns = {"doc_id": "bigint", "text": "string", "lang": "string"}
-    docs = literal_frame(spark, [(at, *row) for at, row in enumerate(rows)], columns)
+    docs = literal_frame(spark, [(at, *row) for at, row in enumerate(rows)], COLUMNS)
     return train_language_identifier(docs, window=24)
 
 
@@ -56,6 +56,34 @@ def test_the_whole_of_a_long_mixed_text_counts(spark, identifier):
     assert row.score == row.probabilities["down"] == pytest.approx(0.75, abs=0.05)
 
 
+def test_the_ends_of_long_texts_are_learned_from_and_pooling_equals_a_plain_forward_pass(spark):
+    rows = [(at, f"{'x' * 3000} {speak(language, 700)}", language) for at, language in enumerate([*SYLLABLES] * 3)]
+    learned = train_language_identifier(literal_frame(spark, rows, COLUMNS), window=24)
+    tagger, hidden = learned.tagger, learned.tagger.recurrent.shape[2]
+
+    def softsign(values):
+        return values / (1 + abs(values))
+
+    def votes(direction, data):
+        state = np.zeros(hidden)
+        for byte in data.lower():
+            driven, recalled = tagger.inputs[direction][:, byte], tagger.recurrent[direction] @ state
+            reset, update = np.split((1 + softsign(driven + recalled)[: 2 * hidden]) / 2, 2)
+            state = update * state + (1 - update) * softsign(driven[-hidden:] + reset * recalled[-hidden:])
+            yield tagger.output[direction] @ state
+
+    def chances(window):
+        odds = np.exp(np.add(list(votes(0, window)), list(votes(1, window[::-1]))[::-1]) + tagger.bias.T)
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    rows = by_id(identify_languages(documents(spark, [f"É {speak(language, 20)}" for language in SYLLABLES]), learned))
+    assert [row.lang_pred for row in rows] == list(SYLLABLES)
+    for row in rows:
+        data = row.text.encode()
+        pooled = np.concatenate([chances(data[start : start + 24]) for start in range(0, len(data), 24)]).mean(axis=0)
+        assert row.probabilities == pytest.approx(dict(zip(learned.languages, pooled)), abs=1e-4)
+
+
 def test_texts_without_letters_are_undetermined(spark, identifier):
     rows = by_id(identify_languages(documents(spark, ["12 + 3 🙂", *ODD_TEXTS]), identifier))
     assert [(row.lang_pred, row.score) for row in rows[:4]] == [("und", 0)] * 4

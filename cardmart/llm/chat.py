@@ -6,13 +6,15 @@ assistant, the others as users with their names, and the loss mask covers only w
 
 import re
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cardmart.llm.columns import or_empty
+from cardmart.llm.columns import let, or_empty
 from cardmart.llm.corpus import read_table
+from cardmart.llm.spans import running
 from cardmart.operators.skew import HeavyKeys, heavy_keys, salted_join
 from cardmart.operators.timeline import Timeline, running_sum
 
@@ -22,6 +24,9 @@ UNNAMED = "unknown"
 # What a turn's markup is reckoned to add to the length of a part.
 _MARKUP_CHARS = 40
 
+# A dialogue that is wanted whole is rendered in parts of this size, which are then put together.
+_RENDERED_CHARS = 1 << 17
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -51,14 +56,14 @@ def rotate_perspectives(
     speaker_column: str = "role",
     text_column: str = "text",
     template: ChatTemplate = ChatTemplate(),
-    part_chars: int = 1 << 17,
+    part_chars: int | None = None,
 ) -> DataFrame:
     """Per conversation, `perspective` and `part`: the rendered `text`, its `mask`, `n_turns` and `n_masked` characters.
 
-    The mask lists the code point ranges to train on: each of the assistant's texts with its closing marker. Most
-    conversations are one part, numbered 0. A longer one is cut between turns after about `part_chars` characters,
-    so that no row or task grows with it; its parts in ascending order make up the whole dialogue. The turns are
-    shuffled once, except those of a conversation that has too many for one task.
+    The mask lists the code point ranges to train on: each of the assistant's texts with its closing marker. A
+    dialogue of any length is one row per participant, with the part 0. Where one may outgrow a row, ask for
+    `part_chars`: it is then cut between turns after about so many characters, and its parts in ascending order make
+    up the whole. The turns are shuffled once, except those of a conversation that has too many for one task.
 
     The speaker `system` keeps that role and has no perspective, so a conversation with no one else gives no row. A
     null or blank speaker is the participant `unknown`, a null text is empty, and turns of no conversation are left
@@ -73,13 +78,14 @@ def rotate_perspectives(
         template.defuse(or_empty(text_column)).alias("text"),
     )
     heavy = heavy_keys(lines, "conversation")
-    views = _views_in_place(lines.where(~heavy.selects()), part_chars)
+    views = _views_in_place(lines.where(~heavy.selects()), part_chars or _RENDERED_CHARS)
     if heavy.values:
-        views = views.unionByName(_views_across_tasks(lines.where(heavy.selects()), heavy, part_chars))
+        large = _views_across_tasks(lines.where(heavy.selects()), heavy, part_chars or _RENDERED_CHARS)
+        views = views.unionByName(large)
 
     views = views.withColumn("pieces", F.transform("turns", lambda turn: _render(turn, F.col("perspective"), template)))
-    return views.withColumn("mask", _mask(F.col("pieces"))).select(
-        F.col("conversation").alias(conversation_column),
+    parts = views.withColumn("mask", _mask(F.col("pieces"))).select(
+        "conversation",
         "perspective",
         "part",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["header"], p["body"], F.lit("\n"))), "").alias("text"),
@@ -87,6 +93,21 @@ def rotate_perspectives(
         F.size("pieces").alias("n_turns"),
         F.expr("aggregate(mask, 0, (total, span) -> total + span.end - span.start)").alias("n_masked"),
     )
+    return (parts if part_chars else _put_together(parts)).withColumnRenamed("conversation", conversation_column)
+
+
+def _put_together(parts: DataFrame) -> DataFrame:
+    """One row per conversation and perspective, with each part's mask moved to where its text now stands."""
+
+    def moved(mask: Column, by: Column) -> Column:
+        return F.transform(mask, lambda span: F.struct(*((span[end] + by).alias(end) for end in ("start", "end"))))
+
+    starts = running(F.transform("parts.text", lambda text: F.length(text)), add)
+    mask = let(starts, lambda found: F.flatten(F.transform("parts.mask", lambda own, at: moved(own, found[at]))))
+    counts = (F.sum(name).cast("int").alias(name) for name in ("n_turns", "n_masked"))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "mask"))).alias("parts")
+    whole = parts.groupBy("conversation", "perspective").agg(F.min("part").alias("part"), in_order, *counts)
+    return whole.withColumns({"text": F.array_join("parts.text", ""), "mask": mask}).select(parts.columns)
 
 
 def _views_in_place(lines: DataFrame, part_chars: int) -> DataFrame:

@@ -31,6 +31,15 @@ def test_each_participant_becomes_the_assistant_once(spark):
         assert (row.part, row.n_turns, row.n_masked) == (0, 5, len("".join(masked(row))))
 
 
+def test_a_long_dialogue_is_one_row_per_participant_and_shuffled_once(spark):
+    dialogue = [("system", "Be brief."), *((who, who * 20_000) for who in "aé🙂" * 6)]
+    views = rotate_perspectives(turns_of(spark, [(1, turn, *line) for turn, line in enumerate(dialogue)]))
+    assert views._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    rows = sorted(views.collect())
+    assert [(row.part, row.n_turns, row.text) for row in rows] == [(0, 19, rendered(dialogue, who)) for who in "aé🙂"]
+    assert [masked(row) for row in rows] == [[f"{who * 20_000}<|im_end|>"] * 6 for who in "aé🙂"]
+
+
 def test_a_huge_conversation_comes_whole_in_bounded_parts(spark, as_if_large):
     rng = random.Random(0)
     dialogue = [(rng.choice("ab"), "x" * rng.randrange(50)) for _ in range(600)] + [("late", "y" * 70_000), ("a", "z")]

@@ -18,9 +18,8 @@ SAMPLES = 32
 _HEX_DIGITS = 4
 _UNIFORM_BITS = 21
 
-# The winning rank is exponential with the text's total weight as its rate. It exceeds this many times its mean less
-# often than the digits of two different samples collide, so higher ranks need not be worked out.
-_HOPELESS = 14
+# A text's heaviest term, and one in so many of the others, are drawn first. No higher rank than theirs can win.
+_TERMS_PER_PROBE = 128
 
 
 def weighted_fingerprints(
@@ -35,8 +34,9 @@ def weighted_fingerprints(
     that are equal in keys and text give one row, and other columns are left out.
     """
     texts = docs.select(F.struct(*keys).alias("keys"), or_empty(text_column).alias("text"))
-    terms = texts.withColumn("digest", F.xxhash64("text")).select("keys", "digest", F.inline_outer(_bag(F.col("text"))))
-    draws = terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
+    bags = texts.select("keys", F.xxhash64("text").alias("digest"), _bag(F.col("text")).alias("bag"))
+    terms = bags.withColumn("bounds", _bounds(samples)).select("keys", "digest", "bounds", F.inline_outer("bag"))
+    draws = terms.select("*", F.posexplode_outer("bounds").alias("sample", "bound"))
     candidates = _promising(draws).selectExpr("keys", "digest", "sample", "float(rank) AS rank")
 
     names = [f"sample{index}" for index in range(samples)]
@@ -57,11 +57,11 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def _bag(text: Column) -> Column:
-    """The hash of each distinct word as `term`, its `weight`, and the `total` weight. Sorted, equal words form runs."""
+    """The `weight` of each distinct word, and its hash as `term`. Sorted, equal words form runs."""
 
     def runs(terms: Column) -> Column:
         def run(start: Column, end: Column) -> Column:
-            return F.struct(terms[start].alias("term"), (end - start).alias("weight"), F.size(terms).alias("total"))
+            return F.struct((end - start).alias("weight"), terms[start].alias("term"))
 
         def between(bounds: Column) -> Column:
             return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda end, index: run(bounds[index], end))
@@ -73,22 +73,32 @@ def _bag(text: Column) -> Column:
     return let(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
 
 
+def _bounds(samples: int) -> Column:
+    """Per sample, a rank that the winner of the `bag` cannot exceed: a hair above the least among a few terms."""
+    probes = f"array_append(slice(bag, 1, int(size(bag) DIV {_TERMS_PER_PROBE})), array_max(bag))"
+    least = f"array_min(transform(probes, probe -> {_draw('probe.term', 'probe.weight')[0]})) * 1.000001D"
+    return F.expr(f"transform(array({probes}), probes -> transform(sequence(0, {samples - 1}), sample -> {least}))[0]")
+
+
 def _promising(draws: DataFrame) -> DataFrame:
-    """Add Ioffe's `a` as `rank`, of which the least wins a sample, and leave out the draws that are hopeless.
+    """Add the `rank`, of which the least wins a sample, and leave out the draws that lose to its `bound` already."""
+    rank, weighted_floor = _draw("term", "weight")
+    may_win = f"{weighted_floor} <= bound * weight AND rank <= bound"
+    return draws.withColumn("rank", F.expr(rank)).where(f"term IS NULL OR ({may_win})")
+
+
+def _draw(term: str, weight: str) -> tuple[str, str]:
+    """SQL for Ioffe's `a` in a `sample`, and for a lower bound of it times the weight that needs no logarithm.
 
     A rank depends on the weight only through the level, so equal ranks mean the same term at the same level.
     """
 
     def uniform(stream: int, part: int) -> str:
-        bits = f"shiftrightunsigned(xxhash64(term ^ (shiftleft(sample, 1) | {stream})), {part * _UNIFORM_BITS})"
+        bits = f"shiftrightunsigned(xxhash64({term} ^ (shiftleft(sample, 1) | {stream})), {part * _UNIFORM_BITS})"
         return f"((({bits} & {(1 << _UNIFORM_BITS) - 1}) + 0.5D) * {2.0**-_UNIFORM_BITS}D)"
 
     # Minus the logarithm of a product of two uniforms is a Gamma(2, 1) variate.
     for_r, for_c = (f"({uniform(stream, 0)} * {uniform(stream, 1)})" for stream in (0, 1))
     r, c, beta = f"-ln{for_r}", f"-ln{for_c}", uniform(0, 2)
-    level = f"IF(weight = 1, 0, floor(ln(weight) / {r} + {beta}))"
-    rank = f"{c} / exp({r} * ({level} - {beta} + 1))"
-
-    # The first test bounds the rank from below without a logarithm, and settles most draws.
-    may_win = f"(1 - {for_c}) * {for_r} * total < {_HOPELESS}D * weight AND rank * total < {_HOPELESS}"
-    return draws.withColumn("rank", F.expr(rank)).where(f"term IS NULL OR ({may_win})")
+    level = f"IF({weight} = 1, 0, floor(ln({weight}) / {r} + {beta}))"
+    return f"{c} / exp({r} * ({level} - {beta} + 1))", f"(1 - {for_c}) * {for_r}"

@@ -1,9 +1,11 @@
+import math
 import random
 from collections import Counter
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cardmart.llm.fingerprints import SAMPLES, likeness, weighted_fingerprints
 from cardmart.sources.frames import literal_frame
@@ -15,6 +17,28 @@ WEIGHTS = [((1, 1, 1), (9, 1, 2)), ((40, 3), (50, 1)), ((5, 2, 0, 1), (4, 0, 3,
 TRIALS = 150
 
 
+def plain_rank(word, weight, sample):
+    def uniforms(stream):
+        bits = xxh64_intdigest((xxh64_intdigest(word.encode(), 42) ^ (2 * sample + stream)).to_bytes(8, "little"), 42)
+        return [((bits >> 21 * part) % 2**21 + 0.5) / 2**21 for part in range(3)]
+
+    (u, v, beta), (x, y, _) = uniforms(0), uniforms(1)
+    r, c = -math.log(u * v), -math.log(x * y)
+    return c / math.exp(r * (math.floor(math.log(weight) / r + beta) - beta + 1))
+
+
+def test_every_sample_is_the_least_of_all_draws(spark):
+    rng = random.Random(1)
+    texts = [babble(rng, words, vocabulary) for words in (1, 7, 300, 2000) for vocabulary in (3, 200, 10**6)]
+    winners = [
+        (number, [min(plain_rank(*entry, sample) for entry in bag.items()) for sample in range(SAMPLES)])
+        for number, bag in enumerate(Counter(text.split()) for text in texts)
+    ]
+    digits = "array_join(transform(ranks, rank -> format_string('%04x', pmod(hash(float(rank)), 65536))), '')"
+    expected = literal_frame(spark, winners, {"doc_id": "bigint", "ranks": "array<double>"})
+    assert by_id(weighted_fingerprints(documents(spark, texts))) == by_id(expected.selectExpr("doc_id", digits))
+
+
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     rows = [
         (case, trial, side, " ".join(Counter({f"t{trial}w{word}": n for word, n in enumerate(weights)}).elements()))

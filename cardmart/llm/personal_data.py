@@ -33,9 +33,15 @@ _SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 # The sieve that spares most terms a shuffle is broadcast, and has at most this many 64-bit cells.
 _MAX_SIEVE_CELLS = 1 << 20
 
+# A found term counts as one row of a broadcast for every so many bytes, which bounds that in bytes.
+_NARROW_BYTES = 32
+
 # One text cannot tell a distant term that belongs to an entity from any other word that occurs only there.
 _DISTANT_SUPPORT = 2
 
+# So many texts may name a person without having any word in common.
+_FEW_TEXTS = 10
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -125,6 +131,8 @@ def sanitise(
     detectors: Sequence[Detector] = DETECTORS,
     generalise_from: float = 0.95,
     remove_from: float = 1.0,
+    min_bits: float = 10.0,
+    min_share: float = 0.5,
     **estimation,
 ) -> DataFrame:
     """Add `spans` (kind, start and exclusive end in code points) and `clean_text`.
@@ -134,11 +142,16 @@ def sanitise(
     `[WORD]`, and from `remove_from` it is removed. Spans are listed by detector and then by start, the terms last.
     Spans of different kinds may overlap and are then replaced together.
 
-    A null text has no spans and stays null. Ids only spread the work and may be null or repeat; equal texts get
-    equal results.
+    An address that many texts share, as in a site's footer, says little about each, and nearly all their words would
+    count as revealing it. So a term must also disclose `min_bits` outright, and occur in `min_share` of the entity's
+    texts beyond ten. The address itself is always replaced.
+
+    A null text has no spans and stays null, and a text of any length is searched and edited whole. Ids only spread the
+    work and may be null or repeat; equal texts get equal results.
     """
     text = or_empty(text_column)
-    disclosure = term_disclosure(docs, text_column, detectors, at_least=min(generalise_from, remove_from), **estimation)
+    thresholds = {"at_least": min(generalise_from, remove_from), "min_bits": min_bits, "min_share": min_share}
+    disclosure = term_disclosure(docs, text_column, detectors, **thresholds, **estimation)
     kind = F.when(F.col("disclosure") >= remove_from, REMOVED).otherwise(GENERALISED).alias("kind")
     risky = spilled(disclosure.select("term", kind))
 
@@ -147,7 +160,8 @@ def sanitise(
     candidates = spilled(_sieved(_keyed_rows(docs, key, row_key, F.explode(_terms(text)).alias("term")), risky))
     found = spilled(salted_join(candidates, risky, heavy_keys(candidates, "term"), spread_by=[key]))
     per_text = found.groupBy(key).agg(F.sort_array(F.collect_set(F.struct("term", "kind"))).alias(own_terms))
-    joined = docs.join(broadcast_if_few(per_text, found.count()), row_key == F.col(key), "left")
+    narrow_rows = found.agg(F.sum(F.ceil(F.octet_length("term") / _NARROW_BYTES))).first()[0] or 0
+    joined = docs.join(broadcast_if_few(per_text, narrow_rows), row_key == F.col(key), "left")
 
     def kind_of(term: Column) -> Column:
         entry = F.get(own_terms, count_leading(F.col(own_terms), lambda other: other["term"] < term))
@@ -184,6 +198,8 @@ def term_disclosure(
     context_chars: int = 60,
     min_support: int = 1,
     at_least: float = -math.inf,
+    min_bits: float = -math.inf,
+    min_share: float = 0.0,
 ) -> DataFrame:
     """Each lower-cased `term` that accompanies an entity, with its `disclosure` of the entity that it reveals most.
 
@@ -192,23 +208,33 @@ def term_disclosure(
     within `context_chars` of it in one. So a word that occurs nowhere else, as a rare surname does, gives away the
     entity beside it. A `min_support` above 1 asks for that many different texts at any distance.
 
-    Only terms that disclose `at_least` so much are listed, which spares the pairs whose own counts rule that out.
+    A pair counts only if its disclosure is `at_least` so much, if the term is in `min_share` of the entity's texts
+    beyond ten, and if their mutual information reaches `min_bits`. An entity with few texts needs just one bit for each
+    but the first, so that a small corpus is protected too. Pairs whose own counts rule this out are never formed.
     """
     texts = docs.select(or_empty(text_column).alias("text"))
     information = F.ln(F.lit(texts.count()) / F.col("circle.texts"))
 
+    def mutual_information(both: Column, rows: Column) -> Column:
+        return information + F.ln(F.try_divide(both, both + F.col("term_rows") - rows))
+
     def disclosure(both: Column, rows: Column) -> Column:
-        mutual_information = information + F.ln(F.try_divide(both, both + F.col("term_rows") - rows))
-        return F.when(information > 0, mutual_information / information).otherwise(0.0)
+        return F.when(information > 0, mutual_information(both, rows) / information).otherwise(0.0)
+
+    def counts(both: Column, rows: Column) -> Column:
+        bits = mutual_information(both, rows) / math.log(2)
+        is_typical = F.least(both, "term_rows") >= min_share * (F.col("circle.texts") - _FEW_TEXTS)
+        is_telling = bits >= F.least(F.col("circle.texts") - 1, F.lit(min_bits))
+        return is_typical & is_telling & (disclosure(both, rows) >= at_least)
 
     named = spilled(_named_texts(texts, detectors, context_chars))
     occurrences = _sieved(texts.select(F.explode(_terms(F.col("text"))).alias("term")), _words(named))
     frequencies = spilled(occurrences.groupBy("term").agg(F.count("*").alias("term_rows")))
     # At best, a term is in every text of the entity.
-    may_reach = disclosure(F.col("circle.texts"), F.least("circle.rows", "term_rows")) >= at_least
-    pairs = _joint_counts(named, frequencies, may_reach, min_support)
-    scored = pairs.select("term", disclosure(F.col("both"), F.col("rows")).alias("disclosure"))
-    return scored.where(F.col("disclosure") >= at_least).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    may_reach = counts(F.col("circle.texts"), F.least("circle.rows", "term_rows"))
+    found = F.col("both"), F.col("rows")
+    pairs = _joint_counts(named, frequencies, may_reach, min_support).where(counts(*found))
+    return pairs.groupBy("term").agg(F.max(disclosure(*found)).alias("disclosure"))
 
 
 def _named_texts(texts: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:

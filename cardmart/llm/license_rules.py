@@ -8,7 +8,7 @@ patterns are searched in normalised sentences: lower case, words and version num
 # Only sentences that have one of these stems, or one of the phrases below, are looked at.
 LEGAL_STEMS = (
     "licen", "copyright", "©", "rights", "permission", "warrant", "distribut", "domain", "commons", "cc by", "cc-by",
-    "cc0", "gpl", "bsd", "apache", "under mit", "endorse", "advertising", "liable",
+    "cc0", "gpl", "bsd", "apache", "under mit", "endorse", "advertising", "liable", "proprietary",
 )
 
 # Every wording in `SENTENCES` that may lack a stem has one of these. A space stands for any gap between two words.
@@ -39,9 +39,14 @@ _GNU = {
     "GPL": ("gnu general public license|gpl", ["2.0", "3.0"]),
 }
 
+
+def _normalised(version: str) -> str:
+    return version.removesuffix(".0").replace(".", r"\.")
+
+
 _GNU_NAMES = {
     f"{family}-{version}": f"({names}) (as published by the free software foundation )?(either )?"
-    + version.removesuffix(".0").replace(".", r"\.")
+    + _normalised(version)
     for family, (names, versions) in _GNU.items()
     for version in versions
 }
@@ -49,7 +54,8 @@ _GNU_NAMES = {
 # Licences that one sentence can name.
 _NAMES = {
     "Apache-2.0": "apache (software )?(license )?2",
-    "MIT": "mit license|(under|under the|license identifier) mit",
+    "MIT-0": "mit (0|no attribution) license",
+    "MIT": "mit license",
     "ISC": "isc license",
     "BSD-3-Clause": "bsd 3 clause|3 clause bsd|(new|modified) bsd license",
     "BSD-2-Clause": "bsd 2 clause|2 clause bsd|simplified bsd license",
@@ -59,17 +65,21 @@ _NAMES = {
     "CC0-1.0": "cc0|creative commons zero",
     "Unlicense": "the unlicense|free and unencumbered software released into the public domain",
 } | {
-    f"CC-{code}-{version}.0": f"(cc {code.lower().replace('-', ' ')}|creative commons {terms}) (license )?{version}"
+    f"CC-{code}-{version}": f"(cc {code.lower().replace('-', ' ')}|creative commons {terms}) (license )?"
+    + _normalised(version)
     for code, terms in _CREATIVE_COMMONS_TERMS.items()
-    for version in (2, 3, 4)
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
 }
+NAMES = _NAMES | _GNU_NAMES
 
-# Sentence identifiers. A sentence gets every one whose wording it has, in this order.
+# Short names that are also ordinary words. They are read only after one of `BEFORE_SHORT_NAMES`.
+SHORT_NAMES = {"MIT-0": "mit 0", "MIT": "mit", "ISC": "isc", "EPL-2.0": "epl 2", "Unlicense": "unlicense"}
+BEFORE_SHORT_NAMES = "under|the|or|and|license|is"
+
+# Sentence identifiers, of which those that begin with a capital are names. A sentence gets them in its own order.
 SENTENCES = {
     "copyright": r"(copyright|©) (c |© )?[0-9]{4}",
-    **_NAMES,
-    **_GNU_NAMES,
-    "or-later": "([al]?gpl|public license) .{0,90}(or later|any later version)",
+    **NAMES,
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies",
     "isc-permission": "use copy modify and (or )?distribute this software for any purpose with or without fee",
@@ -80,12 +90,27 @@ SENTENCES = {
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "public-domain": "(released|dedicated|placed) (in|into|to) the public domain",
     "all-rights-reserved": "all rights reserved",
+    "proprietary": "this (file|work|software|code|document) is proprietary|proprietary and confidential",
     "no-warranty": "provided (by .{1,80} )?as is|without any warranty|as is basis|in no event shall .{1,80} be liable",
     "see-license": "except in compliance with the license|(obtain|received) a copy of the|see the .{0,40}license for",
 }
 
-# A sentence with this wording refuses the licence that it names, and gets the identifier `denial` alone.
-DENIAL = "(not|never|no longer|isn t) (be |been )?(licensed|released|distributed|available|covered) (under|by)"
+# Words that may stand around a licence's name without changing what is said about it.
+FILLER = "the|a|an|gnu|terms|conditions|of|either|both|and|or|only|license|licenses|international|unported|work"
+
+# Wording that grants the licence named next, and those after it. `^` stands for the start of the sentence.
+GRANT = (
+    "((re)?licensed|released|(re)?distributed|published|available|provided|shared|offered|used) (under|as)"
+    "|(is|are|it) under|under the terms|subject to|(governed|covered) by|^((or|and) )?under|^license|license is"
+)
+
+# Wording that refuses the licences named after it, that ends the reach of a grant, and that widens a GNU version.
+CUES = {
+    "denial": "(not|never|no longer|isn t) (be |been )?((re)?licensed|released|(re)?distributed|published|available"
+    "|provided|used|governed|covered|subject) (under|by|to)|(but|and) not|(not|nor) under",
+    "but": "but|whereas|while|although|unlike",
+    "or-later": "or later|any later version",
+}
 
 _BSD = ["all-rights-reserved?", "bsd-permission", "bsd-source", "bsd-binary"]
 
@@ -103,12 +128,20 @@ RULES = (
     *((name, [name]) for name in _NAMES),
     ("LicenseRef-Public-Domain", ["public-domain"]),
     ("LicenseRef-All-Rights-Reserved", ["all-rights-reserved"]),
+    ("LicenseRef-All-Rights-Reserved", ["proprietary"]),
 )
 
+# The licence that each identifier of an SPDX tag means, in lower case, with the older spellings of the GNU licences.
+UNKNOWN_LICENSE = "LicenseRef-Unknown"
+TAGS = {name.lower(): name for name, _ in RULES} | {
+    name.lower() + mark: f"{name}-{scope}" for name in _GNU_NAMES for mark, scope in (("", "only"), ("+", "or-later"))
+}
+
 # What a text may be used for: the first class that any of its licences matches. A grant outranks a bare reservation.
 USAGE_CLASSES = {
     "restricted": "-NC-|-ND-",
     "copyleft": "GPL|MPL|EPL|-SA-",
+    "unknown": UNKNOWN_LICENSE,
     "permissive": "^(?!LicenseRef-All-Rights-Reserved)",
     "reserved": "All-Rights-Reserved",
 }

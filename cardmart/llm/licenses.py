@@ -11,17 +11,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.functions.labels import all_that_apply
+from cardmart.functions.labels import first_that_applies
 from cardmart.llm.columns import let, or_empty, with_fields
 from cardmart.llm.corpus import read_table
 from cardmart.llm.license_rules import (
-    DENIAL,
+    BEFORE_SHORT_NAMES,
+    CUES,
+    FILLER,
+    GRANT,
     LEGAL_PHRASES,
     LEGAL_STEMS,
     LEGAL_WORDS,
     LINE_OPENERS,
+    NAMES,
     RULES,
     SENTENCES,
+    SHORT_NAMES,
+    TAGS,
+    UNKNOWN_LICENSE,
     USAGE_CLASSES,
 )
 
@@ -31,6 +38,19 @@ _COMMENT_MARKS = r"[ \t\r#*/;-]*+"
 _SENTENCE_END = rf"(?<!\b[vV])[.!?]\s|\n{_COMMENT_MARKS}(?=\n|{'|'.join(LINE_OPENERS)})"
 _LEGAL_PHRASE = rf"(?<![a-z])(?:{'|'.join(LEGAL_PHRASES)})".replace(" ", r"[^\p{L}0-9]++")
 
+_ANY_NAME = "|".join([*NAMES.values(), f"(?<= (?:{BEFORE_SHORT_NAMES}) )(?:{'|'.join(SHORT_NAMES.values())})"])
+_FILLERS = f"(?: (?:{FILLER})){{0,6}}"
+_GRANT = (
+    f"(?:{GRANT.replace('^', '(?<=^ )')})(?={_FILLERS}(?: [^ ]+)?{_FILLERS} (?:{_ANY_NAME}) )"
+    f"|(?:is|are)(?= (?:{_ANY_NAME}) licensed )"
+)
+_ANY_WORDING = f"(?<= )(?:{'|'.join([*CUES.values(), *SENTENCES.values(), _ANY_NAME, _GRANT])})(?= )"
+_LABEL = f"^{_FILLERS} (?:{_ANY_NAME})(?: (?:{CUES['or-later']}))?{_FILLERS} $"
+_NAME_ID = "<[A-Z][^>]*>"
+
+_TAG_ID = r"[a-z0-9]++(?:[.-][a-z0-9]++)*+\+?"
+_TAG = rf"(?i)spdx-license-identifier:([ \t(]*{_TAG_ID}(?:[ )]+(?:and|or|with)[ (]+{_TAG_ID})*+)"
+
 # Applied in this order to a sentence in lower case.
 _NORMALISATIONS = (
     ("licenc", "licens"),
@@ -54,9 +74,13 @@ def document_licenses(spark: SparkSession, location: str) -> DataFrame:
 def scan_licenses(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add `sentence_ids`, the distinct `licenses` in the order of the text, and their `usage` class.
 
+    A name counts if wording before it grants that licence, or if it stands alone as a label or in an SPDX tag.
+    Otherwise its identifier is `mention` or `denial`. Of several licences, even alternatives, the strictest decides
+    the usage.
+
     A legal sentence that is not recognised has the identifier `unknown` and interrupts a rule, since it may change
     the licence. Without a licence, `usage` is `unknown` if there is legal text and else `none`, as for a null or
-    empty text. Each row is scanned by itself, whole, and nothing is shuffled.
+    empty text. Each row is scanned by itself, whole, so repeated rows get equal results and nothing is shuffled.
     """
 
     def verdict(sentence_ids: Column) -> Column:
@@ -86,7 +110,7 @@ def _may_be_legal(text: Column) -> Column:
 
 def _sentence_ids(text: Column) -> Column:
     def ids_of(sentence: Column) -> Column:
-        return let(_normalise(sentence), lambda normalised: _identify(normalised, _has_stem(sentence)))
+        return F.concat(_tag_ids(sentence), let(F.regexp_replace(sentence, _TAG, " "), _wording_ids))
 
     sentences = F.filter(F.split(F.when(_may_be_legal(text), text).otherwise(""), _SENTENCE_END), _may_be_legal)
     return F.flatten(F.transform(sentences, ids_of))
@@ -99,17 +123,41 @@ def _normalise(sentence: Column) -> Column:
     return sentence
 
 
-def _identify(sentence: Column, has_stem: Column) -> Column:
-    def says(words: str) -> Column:
-        return sentence.rlike(f" (?:{words}) ")
+def _tag_ids(sentence: Column) -> Column:
+    """`tag:<licence>` for each licence in the expressions of a sentence's SPDX tags. Exceptions are passed over."""
+    expressions = F.lower(F.array_join(F.regexp_extract_all(sentence, F.lit(_TAG)), " "))
+    operands = F.regexp_replace(expressions, rf"[ )](?:with[ (]+{_TAG_ID}|(?:and|or)(?=[ (]))", " ")
+    known = F.create_map(*(F.lit(part) for entry in TAGS.items() for part in entry))
+    return F.transform(
+        F.regexp_extract_all(operands, F.lit(_TAG_ID), 0),
+        lambda tag: F.concat(F.lit("tag:"), F.coalesce(F.try_element_at(known, tag), F.lit(UNKNOWN_LICENSE))),
+    )
+
+
+def _wording_ids(sentence: Column) -> Column:
+    """The identifiers of a sentence's wordings, in their order. Each grant, denial and "but" begins a clause."""
+
+    def marked(wording: Column) -> Column:
+        patterns = CUES | SENTENCES | {name: f"{NAMES[name]}|{short}" for name, short in SHORT_NAMES.items()}
+        name = first_that_applies({name: wording.rlike(f"^(?:{words})$") for name, words in patterns.items()}, "grant")
+        return F.concat(F.lit("<"), name, F.lit(">"))
+
+    def settled(clause: Column) -> Column:
+        instead = F.when(clause.startswith("<denial>"), "<denial>").otherwise("<mention>")
+        rest = F.regexp_replace(clause, "^<(?:grant|denial|but)>", "")
+        rest = F.when(clause.startswith("<grant>"), rest).otherwise(F.regexp_replace(rest, _NAME_ID, instead))
+        return F.regexp_extract_all(F.regexp_replace(rest, "(?<!GPL-...>)<or-later>", ""), F.lit("<([^>]*)>"))
 
-    def unless_denied(found: Column) -> Column:
-        # Everyday sentences also say "not covered by", and refuse no licence.
-        return F.when(says(DENIAL) & (has_stem | (F.size(found) > 0)), F.lit(["denial"])).otherwise(found)
+    def identify(normalised: Column) -> Column:
+        last_phrase = _normalise(F.element_at(F.split(sentence, r"[\n(,:|/](?!\W*\z)"), -1))
+        opening = F.when(normalised.rlike(_LABEL) | last_phrase.rlike(_LABEL), "<grant>").otherwise("")
+        wordings = F.transform(F.regexp_extract_all(normalised, F.lit(_ANY_WORDING), 0), marked)
+        clauses = F.split(F.concat(opening, F.array_join(wordings, "")), "(?=<(?:grant|denial|but)>)")
+        is_legal = normalised.rlike(f" (?:{LEGAL_WORDS}) ")
+        found = F.flatten(F.transform(clauses, settled))
+        return let(found, lambda ids: F.when((F.size(ids) == 0) & is_legal, F.lit([UNKNOWN])).otherwise(ids))
 
-    known = all_that_apply({name: says(words) for name, words in SENTENCES.items()})
-    ids = let(known, lambda found: F.when((F.size(found) == 0) & says(LEGAL_WORDS), F.lit([UNKNOWN])).otherwise(found))
-    return let(ids, unless_denied)
+    return let(_normalise(sentence), identify)
 
 
 def _apply_rules(sentence_ids: Column) -> Column:
@@ -118,7 +166,7 @@ def _apply_rules(sentence_ids: Column) -> Column:
     def pattern(steps: Sequence[str]) -> str:
         return "".join(f"(?:<{re.escape(step.rstrip('?'))}>){'?' * step.endswith('?')}" for step in steps)
 
-    rules = F.lit([[pattern(steps), f"[{name}]"] for name, steps in RULES])
+    rules = F.lit([["<tag:([^>]*)>", "[$1]"], *([pattern(steps), f"[{name}]"] for name, steps in RULES)])
     sequence = F.concat(F.lit("<"), F.array_join(sentence_ids, "><"), F.lit(">"))
     rewritten = F.aggregate(rules, sequence, lambda rest, rule: F.regexp_replace(rest, rule[0], rule[1]))
     return F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[(.+?)\]")))

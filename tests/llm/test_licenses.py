@@ -1,5 +1,6 @@
 """The notices quote standard licence wording; the holders in them are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -30,6 +31,8 @@ GPL_HEADER = """This program is free software; you can redistribute it and/or mo
 General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
 option) any later version."""
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
 CASES = {
     "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
     "junk without a stop\nReleased under the MIT Licence": (["MIT"], "permissive"),
@@ -56,6 +59,20 @@ CASES = {
     MIT_GRANT + "This license ends on Fridays.\n" + MIT_NOTICE: ([], "unknown"),
     "This file is not licensed under the MIT License.": ([], "unknown"),
     "Er kam mit dem Zug. The Apache flew over the public square.": ([], "none"),
+    "Copyright 2020 X. All rights reserved. Our server runs Apache 2.": ([RESERVED], "reserved"),
+    "The MIT License is a popular choice, but this file is proprietary.": ([RESERVED], "reserved"),
+    "Licensed under CC BY-NC 2.5 and the MIT license.": (["CC-BY-NC-2.5", "MIT"], "restricted"),
+    "Dual licensed under GPL-2.0-only and LGPL-2.1-or-later.": (["GPL-2.0-only", "LGPL-2.1-or-later"], "copyleft"),
+    "It is licensed under the GPL-3.0 and is not covered by any warranty.": (["GPL-3.0-only"], "copyleft"),
+    **{f"# SPDX-License-Identifier: {name}\nimport os": ([name], "permissive") for name in ("ISC", "Unlicense")},
+    **{f"/* SPDX-License-Identifier: {name} */": ([name], "permissive") for name in ("BSL-1.0", "MIT-0")},
+    "SPDX-License-Identifier: EPL-2.0": (["EPL-2.0"], "copyleft"),
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": (["Apache-2.0", "MIT"], "permissive"),
+    "SPDX-License-Identifier: (GPL-2.0+ WITH Some-exception) OR ISC": (["GPL-2.0-or-later", "ISC"], "copyleft"),
+    "SPDX-License-Identifier: MIT AND Made-Up-1.1": (["MIT", "LicenseRef-Unknown"], "unknown"),
+    "Released under great pressure, the site still runs Apache 2.": ([], "unknown"),
+    "This tool is MIT-licensed.": (["MIT"], "permissive"),
+    "Photo by A. Person (CC BY-ND 4.0)": (["CC-BY-ND-4.0"], "restricted"),
     "word. " * 50_000 + "Released under the MIT License.": (["MIT"], "permissive"),
     **dict.fromkeys(ODD_TEXTS, ([], "none")),
 }
@@ -76,6 +93,27 @@ def test_sentences_map_to_identifiers_in_order(scanned):
     assert scanned[BSD_2 + ENDORSEMENT].sentence_ids == expected
 
 
+def test_generated_texts_equal_a_walk_over_their_clauses(spark):
+    names = {
+        "the MIT Licence": "MIT",
+        "Apache License, Version 2.0": "Apache-2.0",
+        "GPLv2+": "GPL-2.0-or-later",
+        "the GNU Lesser General Public License v2.1": "LGPL-2.1-only",
+        "CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
+        "the 3-clause BSD license": "BSD-3-Clause",
+    }
+    grants = ["this is released under", "it is available under the terms of", "the text is governed by"]
+    others = ["it is not licensed under", "this was never distributed under", "people often praise"]
+    rng, texts, expected = random.Random(0), [], []
+    for _ in range(300):
+        clauses = [(rng.choice(grants + others), rng.sample(list(names), rng.randint(1, 3))) for _ in range(4)]
+        ends = rng.choices([" today. ", " for now, but "], k=4)
+        texts.append("".join(f"{verb} {' or '.join(named)}{end}" for (verb, named), end in zip(clauses, ends)))
+        granted = (names[name] for verb, named in clauses if verb in grants for name in named)
+        expected.append(list(dict.fromkeys(granted)))
+    assert [row.licenses for row in by_id(scan_licenses(documents(spark, texts)))] == expected
+
+
 def wordings(pattern):
     """A text for each way through a pattern's alternatives."""
     if group := re.search(r"\(([^()]*)\)(\??)", pattern):

@@ -1,12 +1,10 @@
 """Tokenizers whose tokens stand for bytes, read from their files once and sent to the tasks with the job."""
 
 import json
-import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
-from pathlib import Path
 from typing import Protocol
 
 import numpy as np
@@ -15,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardmart.llm.batches import offsets_of
-from cardmart.llm.piece_model import BYTE, DEFAULT_MODEL, PieceModel
+from cardmart.llm.piece_model import BYTE, DEFAULT_MODEL, PieceModel, tokenizer_file
 
 DEFAULT_BYTE_LEVEL = "byte_bpe_50k.json"
 
@@ -43,7 +41,7 @@ class ByteLevelTokenizer:
     @classmethod
     def load(cls, path: str | None = None) -> "ByteLevelTokenizer":
         """Read a file, by default from the folder in `TOKENIZER_DIR`."""
-        settings = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_BYTE_LEVEL)).read_text("utf-8"))
+        settings = json.loads(tokenizer_file(path, DEFAULT_BYTE_LEVEL).read_text("utf-8"))
         if (settings["decoder"] or {}).get("type") != "ByteLevel":
             raise ValueError("this is not a byte-level tokenizer")
         alphabet, added, splitter = _byte_alphabet(), settings["added_tokens"], settings["pre_tokenizer"] or {}
@@ -82,7 +80,7 @@ class PieceTokenizer:
     @classmethod
     def load(cls, path: str | None = None) -> "PieceTokenizer":
         """Read a file, by default from the folder in `TOKENIZER_DIR`."""
-        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+        file = tokenizer_file(path, DEFAULT_MODEL)
         model = PieceModel.load(str(file))
         pieces = zip(model.pieces, model.kinds)
         spelled = [bytes.fromhex(piece[3:5]) if kind == BYTE else piece.encode() for piece, kind in pieces]

@@ -17,6 +17,13 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
 
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The given file, or else the one of that name in the folder `TOKENIZER_DIR`."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the tokenizer's path, or set TOKENIZER_DIR to the folder of {default_name}")
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name))
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A vocabulary. A piece's id is its index, and its spaces are written as spaces."""
@@ -37,7 +44,7 @@ class PieceModel:
         Unigram and BPE models are supported, with their normalisation rules and user-defined pieces. One that marks
         the ends of words, has unused pieces or rewrites decoded text is refused.
         """
-        model = _message(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+        model = _message(tokenizer_file(path, DEFAULT_MODEL).read_bytes())
         entries = [_message(entry) for entry in model[1]]
         trainer, normaliser, denormaliser = (_message(b"".join(model[field])) for field in (2, 3, 5))
         kinds = [_last(entry[3], NORMAL) for entry in entries]

@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate, sanitise and encode.
 
 Each stage takes the documents that the stage before it kept, and the folder that holds `labels` and `benchmark`.
-All but the last return the columns that they were given, with `n_chars` following any change of the text. Null and
-empty texts, ties and repeated rows get the results that the stages' operators define, and no rows in gives none out.
+All but the last return the columns that they were given, with `n_chars` following any change of the text. Every
+stage reads texts of any length whole, ignores the other columns whatever their names, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +19,44 @@ from cardmart.sources.scratch import spilled
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects."""
+    """Drop the documents that the compression classifier rejects.
+
+    Null and empty texts are among them. Repeated rows stay or go together.
+    """
     classifier = train_quality_classifier(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return _unpacked(score_quality(_packed(docs), classifier).where("predicted = 1"), docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least `doc_id` of each group of near duplicates."""
+    """Keep the least `doc_id` of each group of near duplicates.
+
+    Null, empty and blank texts form one group. Repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of test items, and drop the documents that are mostly such passages."""
+    """Cut the passages of test items, and drop the documents that are mostly such passages.
+
+    Null and empty texts stay as they are. Repeated rows are treated alike.
+    """
     checked = decontaminate(_packed(docs), read_table(spark, sf_dir, "benchmark"))
     return _unpacked(checked.where("keep"), docs, "clean_text")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses and numbers by their kind, and generalise or remove the terms that reveal them."""
+    """Replace addresses and numbers by their kind, and generalise or remove the terms that reveal them.
+
+    No row is dropped. Null and empty texts stay as they are, and repeated rows are edited alike.
+    """
     return _unpacked(sanitise(_packed(docs)), docs, "clean_text")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids`, `n_tokens`, and as `round_trip` whether the ids decode to the text."""
+    """Add `token_ids`, `n_tokens`, and as `round_trip` whether the ids decode to the text.
+
+    They replace any columns of those names. No row is dropped; null and empty texts have no tokens.
+    """
     return encode_pieces(docs, PieceModel.load())
 
 
@@ -56,6 +71,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to shared storage as Parquet and read back."""
+    # A missing tokenizer should fail the run before its first stage, not after its fourth.
+    PieceModel.load()
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = spilled(stage(spark, docs, sf_dir))

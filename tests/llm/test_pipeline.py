@@ -1,5 +1,7 @@
 """The planted documents, with their addresses and corrupted text, are made up for the tests."""
 
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from cardmart.llm.corpus import read_table
 from cardmart.llm.fingerprints import weighted_fingerprints
 from cardmart.llm.licenses import document_licenses
 from cardmart.sources.scratch import spilled
-from tests.llm.texts import stored
+from tests.llm.texts import babble, by_id, documents, stored
 
 JUNK, COPY, NEAR_COPY, LEAKED, ONLY_LEAK, PRIVATE, NULL, EMPTY = range(9001, 9009)
 EXTRA = {"score": "mine", "keep": "mine", "spans": "mine", "clean_text": "mine", "others": "mine"}
@@ -68,6 +70,29 @@ def test_edits_reach_the_tokens_and_other_columns_stay(stages):
     assert sum(row.text == first[doc_id].text for doc_id, row in last.items()) > 0.85 * len(last)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_alone_on_null_empty_long_repeated_and_clashing_input(spark, data_root, name):
+    folder, rng = data_root / "sf0.001", random.Random(0)
+    passage, beginning = stored(folder, "benchmark")[0]["text"], babble(rng, 40_000)
+    texts = [None, "", babble(rng, 30), f"{beginning} {passage} end@example.com"]
+    clashing = (f"'mine' AS {column}" for column in (*EXTRA, "n_tokens"))
+    docs = documents(spark, texts).selectExpr("doc_id + 9000 AS doc_id", "text", *clashing)
+    rows = by_id(dict(corpus_pipeline.STAGES)[name](spark, docs.union(docs), str(folder)))
+
+    assert rows[::2] == rows[1::2] and all(row[column] == "mine" for row in rows for column in EXTRA)
+    kept = {"quality": [2, 3], "near_duplicates": [0, 2, 3]}.get(name, [0, 1, 2, 3])
+    assert [row.text for row in rows[:-2:2]] == [texts[number] for number in kept[:-1]]
+    ending = {"decontamination": "[…]", "personal_data": "[EMAIL]"}.get(name, passage)
+    assert rows[-1].text.startswith(beginning) and ending in rows[-1].text
+    assert [row.n_tokens for row in rows[:4]] == [0 if name == "tokens" else "mine"] * 4
+
+
+def test_a_missing_tokenizer_fails_before_any_document_is_read(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "no such folder")
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, data_root, tmp_path):
     source = data_root / "sf0.001"
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, source, pq.read_table(source / "documents.parquet")[:0]))

@@ -74,7 +74,8 @@ def simhash_groups(
     roots = connected_components(links.selectExpr("explode(array(fingerprint, other)) AS node", "other AS group"))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     rooted = spilled(rooted.selectExpr("fingerprint", "id", "coalesce(component, fingerprint) AS root"))
-    names = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    # Written out, because adaptive execution cannot split a large group in a join to an aggregate.
+    names = spilled(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
     named = salted_join(rooted.drop("id"), names, heavy_keys(rooted, "root"), spread_by=["fingerprint"])
     grouped = salted_join(rows, named.drop("root"), heavy_keys(rows, "fingerprint"), spread_by=["id"])
     return grouped.select(F.col("id").alias(id_column), "fingerprint", "component_id")

@@ -7,7 +7,7 @@ from cardmart.plans.loading.nightly import SCREENINGS
 from cardmart.plans.loading.warehouse import Warehouse
 from cardmart.schema import FACT, REPORT, STAGED
 from cardmart.sources.tables import open_tables
-from tests.support import HEADER, at, csv_line, feed_row, values
+from tests.support import HEADER, at, csv_line, feed_row, values, write_tables
 
 
 @pytest.fixture
@@ -54,3 +54,18 @@ def test_a_stream_catches_up_and_ends(spark, files, tmp_path):
     assert values(open_tables(spark, str(tmp_path / "staging")).read(STAGED), "trans_id", "load_ts") == [
         ("1", at("2025-03-05"))
     ]
+
+
+def test_changes_are_listed_and_a_batch_is_withdrawn(spark, tmp_path, capsys):
+    warehouse, saved = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "saved")
+    staging = write_tables(tmp_path / "staging", stg_data=[feed_row("1", "2025-03-20")])
+    main(["load", staging, warehouse.root, "--applied-ts", "2025-03-25"])
+    main(["changes", warehouse.root, "--save", saved])
+    assert values(spark.read.parquet(saved).selectExpr("coalesce(start_dt, create_dt)").distinct(), "*") == [
+        (None,),
+        (at("2025-03-25"),),
+    ]
+    main(["withdraw", warehouse.root, "2025-03-21 02:00"])
+    assert "removed" in capsys.readouterr().out
+    main(["load", staging, warehouse.root])
+    assert warehouse.completed() == [] and warehouse.read_all_periods(FACT).isEmpty()

@@ -7,7 +7,7 @@ import pytest
 
 from cardmart.domain import DECLINE, SUCCESS
 from cardmart.plans.fraud import daily_rules, literal_rules
-from cardmart.plans.fraud.report import VIEW_NAME, fraud_report_backfill, fraud_report_daily
+from cardmart.plans.fraud.report import fraud_report_backfill, fraud_report_daily
 from cardmart.plans.fraud.sql import DAILY_ALERTS
 from cardmart.schema import REPORT
 from cardmart.sources.store import TableStore
@@ -114,7 +114,7 @@ def test_the_daily_report_holds_all_four_rules(spark, data_root, awkward_bank, a
         report = fraud_report_daily(spark, location, report_dt=MIDNIGHT)
         assert_matches_sql(report.drop("report_dt"), location, DAILY_ALERTS)
         assert len(set(values(report, "fraud_code", "report_dt"))) == 4
-        assert spark.table(VIEW_NAME).count() == report.count()
+        assert spark.table("view_report").count() == report.count()
 
 
 def test_a_rerun_replaces_its_day_even_for_a_rule_that_now_finds_nothing(spark, tmp_path):

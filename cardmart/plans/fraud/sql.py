@@ -1,6 +1,6 @@
 """The fraud jobs' results in DuckDB SQL."""
 
-from cardmart.plans.loading.sql import PERIOD_FACTS, WAREHOUSE
+from cardmart.plans.loading.sql import PERIOD_FACTS, WHOLE_LOAD
 from cardmart.plans.sql import (
     EARLIEST_DAY,
     HOLDER,
@@ -180,7 +180,7 @@ UNION ALL SELECT *, 'withdrawn' FROM (FROM without_late EXCEPT FROM with_late)
 """
 
 CROSS_PERIOD_FRAUD_REPORT = f"""
-WITH {WAREHOUSE}, {PERIOD_FACTS},
+WITH {WHOLE_LOAD}, {PERIOD_FACTS},
 counted AS (FROM period_facts QUALIFY period = min(period) OVER (PARTITION BY trans_id)),
 together AS (WITH {all_alerts("(FROM counted WHERE card_num IS NOT NULL)", "card_num")} FROM alerts),
 alone AS (WITH {all_alerts("(FROM period_facts WHERE card_num IS NOT NULL)", "period, card_num")} FROM alerts),

@@ -159,7 +159,7 @@ _ALL_MERGES = f"{_up_to_cards('fact_transactions')}, {_merge('terminals', 'cards
 _STORED_PERIODS = f"{USABLE}, {_periods('stg_data', 'fact_transactions')}"
 
 # The staged batches loaded onto the stored warehouse: their `batches`, and each dimension's versions by `period`.
-WAREHOUSE = f"{_STORED_PERIODS}, {_ALL_MERGES}"
+WHOLE_LOAD = f"{_STORED_PERIODS}, {_ALL_MERGES}"
 
 # `period_facts`: the stored and the loaded facts with all that they link to. The stored ones have no load_ts.
 PERIOD_FACTS = f"""
@@ -502,7 +502,7 @@ _CHANGES = [
 ]
 
 DIMENSION_CHANGE_FEED = f"""
-WITH {WAREHOUSE}
+WITH {WHOLE_LOAD}
 SELECT c.*, period_start
 FROM ({" UNION ALL BY NAME ".join(f"({part})" for part in _CHANGES)}) c JOIN batches USING (load_ts)
 """

@@ -1,6 +1,6 @@
 """The maintenance jobs' results in DuckDB SQL."""
 
-from cardmart.plans.loading.sql import PERIOD_FACTS, SCREENINGS, WAREHOUSE
+from cardmart.plans.loading.sql import PERIOD_FACTS, SCREENINGS, WHOLE_LOAD
 from cardmart.plans.sql import EARLIEST_DAY, LINKED, RECORD
 
 _TABLES = [
@@ -87,7 +87,7 @@ _AFTER_EACH_BATCH = " UNION ALL ".join(
     for name, rows in _NAMED_ROWS.items()
 )
 _PUBLISHED = f"""
-{WAREHOUSE}, {PERIOD_FACTS}, {SCREENINGS},
+{WHOLE_LOAD}, {PERIOD_FACTS}, {SCREENINGS},
 days AS (SELECT DISTINCT period, latest_day, night FROM seen),
 published AS MATERIALIZED ({_AFTER_EACH_BATCH})"""
 

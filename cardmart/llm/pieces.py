@@ -5,6 +5,7 @@ end there, and each of them relaxes the best score of a segmentation up to that
 """
 
 import re
+import sys
 from collections import deque
 from collections.abc import Mapping
 from functools import cache, cached_property, lru_cache
@@ -16,12 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardmart.llm.batches import batch_udf, bytes_of, strings_of, struct_of
+from cardmart.llm.batches import batch_udf, bytes_of, offsets_of, strings_of, struct_of, sum_runs
 from cardmart.llm.columns import with_fields
 from cardmart.llm.corpus import read_table
+from cardmart.llm.pair_memo import PairMemo
 from cardmart.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, USER_DEFINED, PieceModel
 from cardmart.llm.piece_rules import NormalisationRules
-from cardmart.llm.stretches import adjacent_bytes, convert_stretches
+from cardmart.llm.stretches import adjacent_bytes, convert_together
 
 # A character that is no piece scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -31,6 +33,9 @@ _REMEMBERED = 1 << 17
 _IDS_PER_SLICE = 1 << 19
 _NEVER = float("-inf")
 
+# Few strings are longer than this, too few to repay array operations at every further position.
+_LOCKSTEP_CHARS = 48
+
 
 def document_pieces(spark: SparkSession, location: str) -> DataFrame:
     """Per document, its piece ids, their number, and whether decoding them gives the text back."""
@@ -171,6 +176,66 @@ class Segmenter:
         return ids[::-1]
 
 
+class LockstepSegmenter:
+    """Makes a `Segmenter`'s pass over many strings at once, a position at a time, with the same result.
+
+    The rare strings that are long, or hold a user-defined piece or a character that is no piece, take it alone.
+    """
+
+    def __init__(self, single: Segmenter):
+        automaton = single.automaton
+        self.symbols = single.symbols if single.symbol_ids else None
+        self.alone = lru_cache(_REMEMBERED)(lambda text: np.array(single.segment(text), np.int32).tobytes())
+        self.step = PairMemo(lambda state, code: automaton.step(state, chr(code)))
+        self.may_follow = single.may_follow and PairMemo(single.may_follow.__wrapped__)
+        self.piece_at, self.output = np.array(automaton.piece), np.array(automaton.output)
+        self.lengths, self.scores = np.array(single.lengths), np.array(single.model.scores)
+        self.is_piece = np.zeros(sys.maxunicode + 1, bool)
+        self.is_piece[[ord(piece) for piece in single.ids if len(piece) == 1]] = True
+
+    def segment(self, texts: pa.Array) -> pa.Array:
+        """Each string's ids, packed as 32-bit integers."""
+        codes = np.frombuffer(bytes_of(texts)[0].tobytes().decode().encode("utf-32-le"), "<i4")
+        sizes = pc.utf8_length(texts).to_numpy()
+        offsets = offsets_of(sizes)
+        is_alone = (sizes > _LOCKSTEP_CHARS) | (sum_runs(self.is_piece[codes], offsets) < sizes)
+        if self.symbols:
+            is_alone |= np.array([bool(self.symbols.search(text)) for text in texts.to_pylist()], bool)
+
+        # Every string gets one more position in front, where its paths start.
+        codes, origins = np.insert(codes, offsets[:-1], 0), offsets_of(sizes + 1)
+        starts, ends = origins[:-1][~is_alone], origins[1:][~is_alone] - 1
+        last = self._last_pieces(codes, starts, ends)
+        on_path = np.zeros(len(codes), bool)
+        while len(ends := ends[last[ends] >= 0]):
+            on_path[ends] = True
+            ends = ends - self.lengths[last[ends]]
+        packed = strings_of(last[on_path].view(np.uint8), 4 * offsets_of(sum_runs(on_path, origins)), pa.binary())
+        others = pa.array(map(self.alone, texts.filter(is_alone).to_pylist()), pa.binary())
+        return pc.replace_with_mask(packed, is_alone, others)
+
+    def _last_pieces(self, codes: np.ndarray, positions: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For everything from `positions` up to their `ends`, the last piece of the best path there; elsewhere -1."""
+        best, last = np.full(len(codes), _NEVER), np.full(len(codes), -1, np.int32)
+        best[positions] = 0
+        states = np.zeros(len(positions), np.int32)
+        while (going := positions < ends).any():
+            positions, ends = positions[going] + 1, ends[going]
+            states = self.step(states[going], codes[positions])
+            at, matches = positions, np.where(self.piece_at[states] >= 0, states, self.output[states])
+            while len(at):
+                pieces = self.piece_at[matches]
+                starts = at - self.lengths[pieces]
+                scores = best[starts] + self.scores[pieces]
+                wins, matches = scores > best[at], self.output[matches]
+                if self.may_follow:
+                    wins &= self.may_follow(last[starts], pieces) > 0
+                    matches[wins] = 0  # Merging admits only one piece per position.
+                best[at[wins]], last[at[wins]] = scores[wins], pieces[wins]
+                at, matches = at[matches > 0], matches[matches > 0]
+        return last
+
+
 class MergeOrder:
     """Which pieces of a BPE model can stand side by side. Merging joins the best pair first, the leftmost in a tie."""
 
@@ -223,12 +288,11 @@ class Encoder:
             self.adjacent[:, np.arange(256) != ord(" ")] = True
 
     @cached_property
-    def _packed_ids(self):
-        segment = Segmenter(self.model).segment
-        return lru_cache(_REMEMBERED)(lambda text: np.array(segment(text), np.int32).tobytes())
+    def _segmenter(self) -> LockstepSegmenter:
+        return LockstepSegmenter(Segmenter(self.model))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        id_bytes, offsets = convert_stretches(self._normalise(texts), self.adjacent, self._packed_ids)
+        id_bytes, offsets = convert_together(self._normalise(texts), self.adjacent, self._segmenter.segment)
         return pa.ListArray.from_arrays((offsets // 4).astype(np.int32), id_bytes.view(np.int32), mask=texts.is_null())
 
     def _normalise(self, texts: pa.Array) -> pa.Array:

@@ -22,12 +22,18 @@ def convert_stretches(
     texts: pa.Array, adjacent: np.ndarray, convert: Callable[[str], bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Cut between the bytes that are not `adjacent`. Returns the converted stretches end to end, and text offsets."""
+    return convert_together(texts, adjacent, lambda distinct: pa.array(map(convert, distinct.to_pylist()), pa.binary()))
+
+
+def convert_together(
+    texts: pa.Array, adjacent: np.ndarray, convert: Callable[[pa.Array], pa.Array]
+) -> tuple[np.ndarray, np.ndarray]:
+    """As `convert_stretches`, with one call for all the distinct stretches."""
     data, offsets = bytes_of(texts)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = ~adjacent.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     stretches = strings_of(data, cuts).dictionary_encode()
-    converted = pa.array(map(convert, stretches.dictionary.to_pylist()), pa.binary())
-    result, stretch_offsets = bytes_of(converted.take(stretches.indices))
+    result, stretch_offsets = bytes_of(convert(stretches.dictionary).take(stretches.indices))
     return result, stretch_offsets[np.searchsorted(cuts, offsets)]

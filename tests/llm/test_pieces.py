@@ -3,16 +3,27 @@ import random
 import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from cardmart.llm.pair_memo import PairMemo
 from cardmart.llm.piece_model import DEFAULT_MODEL, NORMAL, UNKNOWN, UNUSED, USER_DEFINED, PieceModel
-from cardmart.llm.pieces import Decoder, Encoder, PieceAutomaton, decode_pieces, document_pieces, encode_pieces
+from cardmart.llm.pieces import (
+    Decoder,
+    Encoder,
+    LockstepSegmenter,
+    PieceAutomaton,
+    Segmenter,
+    decode_pieces,
+    document_pieces,
+    encode_pieces,
+)
 from cardmart.sources.frames import literal_frame
-from tests.llm.texts import ODD_TEXTS, by_id, documents, stored
+from tests.llm.texts import ODD_TEXTS, babble, by_id, documents, stored
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +104,31 @@ def test_unigram_ids_equal_the_library(tmp_path):
     assert sum(ours == theirs for ours, theirs in zip(found, expected)) > 0.98 * len(texts)
 
 
+@pytest.mark.parametrize("is_bpe", [False, True])
+def test_the_pass_in_lockstep_equals_the_single_one_even_where_scores_tie(is_bpe):
+    rng = random.Random(3)
+    pieces = sorted({*"abc", *("".join(rng.choices("abcd", k=rng.randint(2, 4))) for _ in range(120))})
+    scores = [-float(rng.randint(1, 3)) for _ in pieces]
+    single = Segmenter(PieceModel(["<unk>", *pieces], [0.0, *scores], [UNKNOWN] + [NORMAL] * len(pieces), is_bpe))
+    texts = ["".join(rng.choices(rng.choice(["abc", "ab", "abcdé"]), k=rng.randrange(60))) for _ in range(1500)]
+    packed = LockstepSegmenter(single).segment(pa.array(texts)).to_pylist()
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in packed] == list(map(single.segment, texts))
+
+
+def test_a_memo_stays_right_when_pairs_compete_for_its_slots():
+    memo, rng = PairMemo(lambda left, right: 100 * left + right, slot_bits=3), np.random.default_rng(0)
+    for _ in range(50):
+        left, right = rng.integers(-1, 5, 40), rng.integers(0, 5, 40)
+        assert memo(left, right).tolist() == (100 * left + right).tolist()
+
+
+def test_a_very_long_varied_text_equals_the_library(library, coders):
+    rng = random.Random(4)
+    text = " ".join([babble(rng, 60_000), "".join(rng.choices("aeinrst", k=5000)), "конец 🙂"])
+    ids = coders[0].encode(pa.array([text]))
+    assert ids.to_pylist() == [library.encode(text)] and coders[1].decode(ids).to_pylist() == [text]
+
+
 FRAGMENTS = ["<sep>", "<mask>", "<se", "e\u0323\u0302", "\u1100\u1161", "ｶﾞ", *"①②Aaﬁ½ßİ \t\u00a0\u0301\u200b\x00\x01"]
 
 

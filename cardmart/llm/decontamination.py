@@ -6,6 +6,7 @@ at every word the longest run ending there that occurs in any item.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from cardmart.llm.batches import Words, batch_udf, slices, struct_of
 from cardmart.llm.columns import let, or_empty, unused_name, with_fields
 from cardmart.llm.corpus import read_table
 from cardmart.llm.spans import replace_spans, running
-from cardmart.llm.window_filter import WindowFilter
+from cardmart.llm.window_filter import WindowFilter, window_hashes
+from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.sources.frames import broadcast_if_few
 from cardmart.sources.scratch import spilled
 
@@ -68,8 +70,9 @@ def decontaminate(
     `clean_text` (each span replaced by `CUT_MARK`) and `keep` (false once over `max_coverage` of the words are hit).
 
     One automaton holds about `shard_bytes` of item text, and its pass shuffles nothing. A larger benchmark takes one
-    more pass, whatever its size: a `WindowFilter` sets aside the texts that may hold a window. Tasks then build the
-    automata, each for one shard of the items and one block of those texts, and the hits are joined back.
+    more pass, whatever its size: a `WindowFilter` sets aside the texts that may hold a window. Each goes only to the
+    shards of items with which it shares a window's hash. Tasks build the automata, each for one shard and one block of
+    its visitors, and the hits are joined back.
 
     A null or empty text has no words and is kept as it is. Items without words match nothing. Items that share an
     id count as one, and an item with a null id hits words but is not listed. Repeated rows get equal results.
@@ -91,31 +94,48 @@ def decontaminate(
         # The other columns spread the copies of one text over many keys.
         plain = [F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind and kind != "variant"]
         row_key = F.struct(F.xxhash64(*plain).alias("row"), F.md5(text).alias("text"))
-        items = spilled(items)
-        may_match = batch_udf(WindowFilter.of(items, item_bytes, window, SEPARATORS).may_match, "boolean")
-        suspects = spilled(docs.where(may_match(text)).select(row_key.alias("key"), text.alias("text")))
-        found = _sharded_matches(suspects, items, shards, _BLOCK_SHARDS * shard_bytes, window).toDF(key, further)
+        items = spilled(items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))))
+        sieve = WindowFilter.of(items, item_bytes, window, SEPARATORS)
+        suspects = docs.where(batch_udf(sieve.may_match, "boolean")(text))
+        suspects = spilled(suspects.select(row_key.alias("key"), text.alias("text")))
+        visitors = spilled(shard_visitors(suspects, items, sieve, window))
+        found = _sharded_matches(visitors, items, shards, _BLOCK_SHARDS * shard_bytes, window).toDF(key, further)
         scanned = scanned.join(found, row_key == F.col(key), "left")
         matches = F.concat(matches, F.coalesce(further, F.array()))
     verdict = let(matches, lambda found: _verdict(F.col(text_column), found, max_coverage))
     return with_fields(scanned, verdict).drop(key, first, further)
 
 
-def _sharded_matches(suspects: DataFrame, items: DataFrame, shards: int, block_bytes: int, window: int) -> DataFrame:
-    """Per `key` of a text with hits, its matches with each shard of the items; broadcast if they are few."""
+def shard_visitors(suspects: DataFrame, items: DataFrame, sieve: WindowFilter, window: int) -> DataFrame:
+    """Each distinct suspect (`key`, `text`), once per `shard` of the `items` that has one of its window hashes."""
+
+    def hashes(of_texts) -> Column:
+        return batch_udf(of_texts, "array<bigint>")("text").alias("hashes")
+
+    owners = items.select("shard", hashes(partial(window_hashes, window=window, separators=SEPARATORS)))
+    owners = owners.selectExpr("shard", "explode(hashes) AS hash").distinct()
+    held = spilled(suspects.select("key", hashes(sieve.candidates))).selectExpr("key", "explode(hashes) AS hash")
+    # A window that very many texts hold is a hot key.
+    routes = salted_join(held.distinct(), owners, heavy_keys(held, "hash"), spread_by=["key"])
+    return suspects.distinct().join(routes.select("key", "shard").distinct(), "key")
+
+
+def _sharded_matches(visitors: DataFrame, items: DataFrame, shards: int, block_bytes: int, window: int) -> DataFrame:
+    """Per `key` of a text with hits, its matches with each shard that it visits; broadcast if they are few.
+
+    A shard gets as many blocks as its own visitors fill, so a common item burdens no other shard.
+    """
 
     def scan(shard: pa.Table, block: pa.Table) -> pa.Table:
         matcher = ItemMatcher(shard["item_id"].to_pylist(), shard["text"].to_pylist(), window)
         parts = list(slices(block["text"].chunks)) or [pa.array([], pa.string())]
         return pa.table({"key": block["key"], "hit": pa.chunked_array(map(matcher.scan, parts))})
 
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(own_count)).cast("int"))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-    blocks = max(1, math.ceil((suspects.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
-    sides = dealt(items, "shard", shards, "block", blocks), dealt(suspects, "block", blocks, "shard", shards)
-    by_shard, by_block = (side.groupBy("shard", "block") for side in sides)
+    sizes = visitors.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / block_bytes).alias("blocks"))
+    sizes = broadcast_if_few(spilled(sizes), shards)
+    copies = items.join(sizes, "shard").withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+    dealt = visitors.join(sizes, "shard").withColumn("block", F.expr("pmod(xxhash64(key), blocks)"))
+    by_shard, by_block = (side.drop("blocks").groupBy("shard", "block") for side in (copies, dealt))
     hits = spilled(by_shard.cogroup(by_block).applyInArrow(scan, _KEYED_MATCHES).where("size(hit.spans) > 0"))
     entries = hits.selectExpr("sum(size(hit.spans) + size(hit.item_ids))").first()[0] or 0
     return broadcast_if_few(hits.groupBy("key").agg(F.collect_set("hit")), entries)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -36,13 +37,10 @@ class WindowFilter:
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for texts in slices(batch["text"] for batch in batches):
-                words = Words.of(texts, separators)
-                own_lengths = np.minimum(np.diff(words.offsets), window)
-                for length, rows, hashes in _hashed_runs(words, window):
-                    windows = hashes[own_lengths[rows] == length]
-                    lengths = np.full(len(windows), length)
+                for length, _, hashes in _windows(Words.of(texts, separators), window):
+                    lengths = np.full(len(hashes), length)
                     for probe in range(_PROBES):
-                        yield pa.record_batch({"length": lengths, "bit": _bit(windows, probe, size)})
+                        yield pa.record_batch({"length": lengths, "bit": _bit(hashes, probe, size)})
 
         marks = items.select("text").mapInArrow(mark, "length bigint, bit bigint")
         filled = marks.groupBy(F.expr("bit DIV 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
@@ -50,17 +48,41 @@ class WindowFilter:
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return cls(cells, frozenset(row.length for row in marks.select("length").distinct().collect()), separators)
 
-    def may_match(self, texts: pa.Array) -> pa.BooleanArray:
-        """False for the texts that certainly hold no window, such as null and empty ones."""
-        suspect = np.zeros(len(texts), bool)
+    def candidates(self, texts: pa.Array) -> pa.ListArray:
+        """Per text, the distinct hashes of its runs that may be windows. Null and empty texts have none."""
+        found = []
         for length, rows, hashes in _hashed_runs(Words.of(texts, self.separators), max(self.lengths, default=0)):
             if length in self.lengths:
                 for probe in range(_PROBES):
                     bits = _bit(hashes, probe, 64 * len(self.cells))
                     is_set = (self.cells[bits // 64] >> bits % 64 & 1).astype(bool)
                     rows, hashes = rows[is_set], hashes[is_set]
-                suspect[rows] = True
-        return pa.array(suspect)
+                found.append((rows, hashes))
+        return _distinct_per_row(found, len(texts))
+
+    def may_match(self, texts: pa.Array) -> pa.BooleanArray:
+        """False for the texts that certainly hold no window."""
+        return pc.greater(pc.list_value_length(self.candidates(texts)), 0)
+
+
+def window_hashes(texts: pa.Array, window: int, separators: bytes) -> pa.ListArray:
+    """Per item, the distinct hashes of its windows. A text that holds one has its hash among its `candidates`."""
+    found = _windows(Words.of(texts, separators), window)
+    return _distinct_per_row([(rows, hashes) for _, rows, hashes in found], len(texts))
+
+
+def _windows(items: Words, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Those `_hashed_runs` that have `window` words or are a whole shorter item."""
+    own_lengths = np.minimum(np.diff(items.offsets), window)
+    for length, rows, hashes in _hashed_runs(items, window):
+        is_window = own_lengths[rows] == length
+        yield length, rows[is_window], hashes[is_window]
+
+
+def _distinct_per_row(found: list[tuple[np.ndarray, np.ndarray]], count: int) -> pa.ListArray:
+    pairs = [np.empty((2, 0), np.int64), *([rows, hashes.view(np.int64)] for rows, hashes in found)]
+    rows, hashes = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1)).astype(np.int32), hashes)
 
 
 def _hashed_runs(words: Words, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

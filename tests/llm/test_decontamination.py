@@ -1,15 +1,18 @@
 import hashlib
 import random
 import re
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardmart.llm import decontamination, window_filter
 from cardmart.llm.decontamination import ItemMatcher, SuffixAutomaton, benchmark_overlap, decontaminate
 from cardmart.sources.frames import literal_frame
 from tests.llm.texts import ODD_TEXTS, ascii_lower, babble, by_id, documents, stored
+from tests.support import values
 
 
 def items_of(spark, items):
@@ -81,6 +84,22 @@ def test_the_automata_of_several_shards_are_built_in_tasks(spark, monkeypatch):
     assert decontaminate(docs.where("doc_id = 0"), items, shard_bytes=100).first() == expected[0]
 
 
+def test_a_text_visits_only_the_shards_that_it_can_match_even_if_the_filter_is_full(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(window_filter, "MAX_CELLS", 1)
+    rng = random.Random(3)
+    items = list(enumerate(["so common", *(babble(rng, 12) for _ in range(20))]))
+    texts = [f"{babble(rng, 15)} so common {items[at][1] if at < 10 else ''}" for at in range(120)] + [babble(rng, 30)]
+    with patch.object(decontamination, "_sharded_matches", wraps=decontamination._sharded_matches) as matching:
+        rows = by_id(decontaminate(documents(spark, texts), items_of(spark, items), shard_bytes=100))
+    expected = list(brute_force(texts, items, 10))
+    assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == expected
+
+    visitors, sharded_items, shards, *_ = matching.call_args.args
+    shard_of = dict(values(sharded_items, "item_id", "shard"))
+    needed = {(text, shard_of[item]) for text, (_, _, held) in zip(texts, expected) for item in held}
+    assert shards > 8 and values(visitors, "text", "shard") == sorted(needed)
+
+
 def test_passages_are_cut_and_mostly_leaked_texts_are_not_kept(spark):
     items = items_of(spark, [(7, "a b c d e f"), (None, "p q r")])
     texts = ["é🙂 one two three four five: B, c; d E! six", "a b p q r c d", "x a b c y", None]

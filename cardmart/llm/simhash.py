@@ -7,6 +7,11 @@ at home there (Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Dis
 
 One code over all 64 bits would take thousands of visits. Each half of the fingerprint is covered by itself instead,
 under thresholds of which a linked pair must meet one: 2 and 1 for a distance of 4, which makes about 170 visits.
+
+A half has 2^26 anchors, which billions of fingerprints would crowd. Each anchor is then divided into cells by blocks of
+the other half. A visitor that has spent `s` of its `d` bits on the way differs in at most `d - s` bits of the other
+half, and so equals its partners in one of `d - s + 1` blocks. That takes three times the visits, and leaves about a
+two-hundredth of the comparisons. The links are the same.
 """
 
 from collections.abc import Iterator
@@ -40,6 +45,9 @@ _CODE_MASK = sum(1 << bit for bit in _CODE_BITS)
 # How many of an anchor's residents one row holds, and how many of its visitors one task takes.
 _TILE = 256
 
+# So many distinct fingerprints put 64 at every anchor. With more, cells save more comparing than they add shuffling.
+DIVIDE_ABOVE = 64 << 26
+
 
 def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Per document, its fingerprint and the least `doc_id` that steps of at most four differing bits lead to."""
@@ -70,7 +78,7 @@ def simhash_groups(
     rows = spilled(docs.select(F.col(id_column).alias("id"), fingerprint.alias("fingerprint")))
     distinct = spilled(rows.groupBy("fingerprint").agg(F.min("id").alias("id")))
 
-    links = spilled(spanning_links(distinct.select("fingerprint"), max_distance))
+    links = spilled(spanning_links(distinct.select("fingerprint"), max_distance, distinct.count() > DIVIDE_ABOVE))
     roots = connected_components(links.selectExpr("explode(array(fingerprint, other)) AS node", "other AS group"))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     rooted = spilled(rooted.selectExpr("fingerprint", "id", "coalesce(component, fingerprint) AS root"))
@@ -89,12 +97,25 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
     return docs.join(broadcast_if_few(surplus, surplus.count()), F.col(id_column) == F.col(key), "left_anti")
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, max_distance: int, divided: bool = False) -> DataFrame:
     """Pairs (`fingerprint`, `other`) that connect the same groups as all pairs within `max_distance` bits do.
 
     `fingerprints` must be distinct. Residents are packed into bounded tiles, a crowded anchor's visitors are dealt
     over many tasks, and each task reduces the matches that it finds to a forest before anything is shuffled again.
     """
+    homes, visits = homes_and_visits(fingerprints, max_distance, divided)
+    tiles, busiest = _tiled(homes)
+    visits = visits.join(F.broadcast(busiest), "anchor", "left").fillna(1, "salts")
+    met = visits.selectExpr("fingerprint", "anchor", "pmod(xxhash64(fingerprint), salts) AS salt")
+    met = met.join(tiles, ["anchor", "salt"]).where("least < fingerprint").select("fingerprint", "residents")
+    return met.mapInArrow(partial(_compare, max_distance=max_distance), "fingerprint bigint, other bigint")
+
+
+def homes_and_visits(fingerprints: DataFrame, max_distance: int, divided: bool) -> tuple[DataFrame, DataFrame]:
+    """Each `fingerprint` with every `anchor` where it is at home, and with every one that it visits.
+
+    If the anchors are `divided`, that column names their cells. Cells whose names collide only share their work.
+    """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
     spark = fingerprints.sparkSession
@@ -103,17 +124,24 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
     # Bit 0 of a half says which one it is, and so keeps the anchors of the two codes apart.
     halves = halves.withColumns({"side": F.expr("int(half & 1)"), "syndrome": _syndrome(F.col("half"))})
-    homes = halves.selectExpr("fingerprint", f"half ^ (shiftleft(1L, syndrome) & {_CODE_MASK}) AS anchor")
-    moves = literal_frame(spark, anchor_moves(max_distance), {"side": "int", "syndrome": "int", "flips": "bigint"})
+    columns = {"side": "int", "syndrome": "int", "flips": "bigint", "block": "bigint"}
+    other_half = "shiftrightunsigned(fingerprint, 32 - 32 * side)"
+    anchor = f"xxhash64(half ^ flips, block, {other_half} & block)" if divided else "half ^ flips"
+
+    def moved(rows: DataFrame, moves: list[tuple]) -> DataFrame:
+        table = F.broadcast(literal_frame(spark, moves, columns))
+        return rows.join(table, ["side", "syndrome"]).selectExpr("fingerprint", f"{anchor} AS anchor")
+
+    outward = [
+        (side, syndrome, flips, block)
+        for side, syndrome, flips in anchor_moves(max_distance)
+        for block in (_blocks(max_distance - max(flips.bit_count() - COVERING_RADIUS, 0) + 1) if divided else [0])
+    ]
+    cells = sorted({(side, block) for side, _, _, block in outward})
+    homeward = [(side, syndrome, 1 << syndrome & _CODE_MASK, block) for side, block in cells for syndrome in range(32)]
     # Tasks that are sized for the fingerprints would be far too large for their visits.
     spread = halves.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
-    visits = spread.join(F.broadcast(moves), ["side", "syndrome"]).selectExpr("fingerprint", "half ^ flips AS anchor")
-
-    tiles, busiest = _tiled(homes)
-    visits = visits.join(F.broadcast(busiest), "anchor", "left").fillna(1, "salts")
-    met = visits.selectExpr("fingerprint", "anchor", "pmod(xxhash64(fingerprint), salts) AS salt")
-    met = met.join(tiles, ["anchor", "salt"]).where("least < fingerprint").select("fingerprint", "residents")
-    return met.mapInArrow(partial(_compare, max_distance=max_distance), "fingerprint bigint, other bigint")
+    return moved(halves, homeward), moved(spread, outward)
 
 
 def anchor_moves(max_distance: int) -> list[tuple[int, int, int]]:
@@ -130,6 +158,11 @@ def anchor_moves(max_distance: int) -> list[tuple[int, int, int]]:
     ]
 
 
+def _blocks(count: int) -> list[int]:
+    """Masks that share the 32 bits of a half among `count` blocks."""
+    return [sum(1 << bit for bit in range(first, 32, count)) for first in range(count)]
+
+
 def _tiled(homes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every anchor's `residents` in tiles of about `_TILE`, once per `salt`, and the `salts` of the busiest anchors."""
     sizes = homes.groupBy("anchor").agg(F.ceil(F.count("*") / _TILE).alias("tiles"))

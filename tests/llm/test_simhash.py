@@ -8,6 +8,7 @@ from cardmart.llm import simhash
 from cardmart.llm.simhash import (
     anchor_moves,
     drop_near_duplicates,
+    homes_and_visits,
     near_duplicate_groups,
     simhash_groups,
     spanning_links,
@@ -53,8 +54,9 @@ def test_every_value_has_one_home_and_visits_about_170_anchors():
     assert len(moves) // 32 == 171
 
 
+@pytest.mark.parametrize("divided", [False, True])
 @pytest.mark.parametrize("distance", [0, 1, 4, 5])
-def test_anchors_lose_no_link_and_add_none(spark, distance):
+def test_anchors_lose_no_link_and_add_none(spark, distance, divided):
     rng = random.Random(distance)
 
     def flipped(value, count, bits=range(64)):
@@ -64,13 +66,24 @@ def test_anchors_lose_no_link_and_add_none(spark, distance):
     prints = {*centres, *(flipped(centre, distance + rng.randrange(2)) for centre in centres), 0, UNSIGNED, 1 << 63}
     prints |= {flipped(centres[0], 3, range(32, 64)) for _ in range(600)}  # A crowd at one anchor.
     signed = [(value - (value >> 63 << 64),) for value in prints]
-    found = spanning_links(literal_frame(spark, signed, {"fingerprint": "bigint"}), distance).collect()
+    found = spanning_links(literal_frame(spark, signed, {"fingerprint": "bigint"}), distance, divided).collect()
 
     near = [pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
     assert least_connected(prints, [(a & UNSIGNED, b & UNSIGNED) for a, b in found]) == least_connected(prints, near)
     assert len(found) < 10 * len(prints)
 
 
+def test_cells_spare_most_comparisons_where_the_anchors_are_crowded(spark):
+    # The low halves lie as densely as those of billions of fingerprints; the high halves are random.
+    prints = spark.range(2000).selectExpr("shiftleft(xxhash64(id), 32) | pmod(xxhash64(id, 1), 4096) AS fingerprint")
+
+    def comparisons(divided):
+        homes, visits = homes_and_visits(prints, 4, divided)
+        return visits.join(homes.toDF("resident", "anchor"), "anchor").where("resident < fingerprint").count()
+
+    assert 0 < 50 * comparisons(divided=True) < comparisons(divided=False)
+
+
 def test_tiles_stay_small_at_anchors_that_are_not_among_the_busiest(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(simhash, "MAX_HEAVY_KEYS", 1)
     homes = spark.range(5000).selectExpr("id AS fingerprint", "least(id DIV 1500, 2) AS anchor")

@@ -6,7 +6,7 @@
 
 Links name versions, so every step is an equi-join on a unique key with no validity filter. All dimensions grow
 with the bank, so one is broadcast only after its rows were counted. Otherwise the join shuffles, with the hot
-cards and terminals salted.
+cards and terminals salted, and likewise the accounts and clients that very many versions link to.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,7 +21,7 @@ from cardmart import schema
 from cardmart.functions.clock import midnight, timestamp
 from cardmart.operators.grouping import last_per
 from cardmart.operators.periods import LATER, Period
-from cardmart.operators.skew import MAX_HEAVY_KEYS, HeavyKeys, heavy_keys_of, salted_join
+from cardmart.operators.skew import MAX_HEAVY_KEYS, HeavyKeys, heavy_keys_of, salted_join, slice_rows
 from cardmart.operators.timeline import Timeline
 from cardmart.schema import TIME_ORDER, Dimension
 from cardmart.sources.frames import may_broadcast
@@ -38,11 +38,6 @@ def attributes(history: DataFrame) -> DataFrame:
     return history.drop(*_BOOKKEEPING)
 
 
-def follow_holder(cards: DataFrame, accounts: DataFrame, clients: DataFrame, how: str = "inner") -> DataFrame:
-    """Extend card versions with the account and client versions that they link to."""
-    return attributes(cards).join(attributes(accounts), "account_key", how).join(attributes(clients), "client_key", how)
-
-
 @dataclass(frozen=True)
 class Snowflake:
     """The history model of a set of tables. `scope`, if given, limits its facts."""
@@ -115,15 +110,31 @@ class Snowflake:
 
     def holders(self, how: str = "inner") -> DataFrame:
         """Every card version with its account and client. Facts join this once instead of three times."""
-        return follow_holder(self.cards, self.accounts, self.clients, how)
+        return self.follow_holder(self.cards, self.accounts, self.clients, how)
+
+    def follow_holder(self, cards: DataFrame, accounts: DataFrame, clients: DataFrame, how: str = "inner") -> DataFrame:
+        """Extend some card versions with those of the given account and client versions that they link to."""
+        with_account = self.follow(attributes(cards), schema.CARDS, attributes(accounts), "account_key", how)
+        return self.follow(with_account, schema.CARDS, attributes(clients), "client_key", how)
+
+    def follow(
+        self, versions: DataFrame, dimension: Dimension, table: DataFrame, link: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join card or account versions to a `table` with one row per `link`, which very many of them may share."""
+        heavy = self._heavy_links(dimension).get(link, HeavyKeys(link))
+        return salted_join(versions, table, heavy, how, spread_by=[dimension.key])
+
+    def with_card_number(self, cards: DataFrame, how: str = "inner") -> DataFrame:
+        """Add their `card_num` to card versions."""
+        return self.follow(cards, schema.CARDS, self.directory, "card_dir_key", how)
 
     def card_numbers(self) -> DataFrame:
         """The `card_num` of every `card_key` that has one."""
-        return self.cards.join(self.directory, "card_dir_key").select("card_key", "card_num")
+        return self.with_card_number(self.cards).select("card_key", "card_num")
 
     def current_cards(self) -> DataFrame:
         """Each `card_num` with its current `card_key` and `account_key`. Entries that share a number are one card."""
-        open_cards = self.cards.where("end_dt IS NULL").join(self.directory, "card_dir_key")
+        open_cards = self.with_card_number(self.cards.where("end_dt IS NULL"))
         return last_per(open_cards.select("card_num", "card_key", "account_key"), ["card_num"], ["card_key"])
 
     def look_up(
@@ -194,6 +205,20 @@ class Snowflake:
     def _version_count(self) -> Callable[[Dimension], int]:
         return cache(lambda dimension: self.tables.read(dimension.history).count())
 
+    @cached_property
+    def _heavy_links(self) -> Callable[[Dimension], dict[str, HeavyKeys]]:
+        """For cards or accounts, the hot values of each link, from one sample. A small table is not sampled."""
+
+        def sampled(dimension: Dimension) -> dict[str, HeavyKeys]:
+            if self._version_count(dimension) <= slice_rows(self.accounts.sparkSession):
+                return {}
+            owners = self.accounts.select("account_key", "client_key")
+            if dimension is schema.ACCOUNTS:
+                return heavy_keys_of(owners, ["client_key"])
+            return heavy_keys_of(self.cards, ["card_dir_key", "account_key", "client_key"], through=owners)
+
+        return cache(sampled)
+
     @cached_property
     def _heavy(self) -> dict[str, HeavyKeys]:
         """The hot cards, card versions and terminal versions, from one sample of the facts."""

@@ -11,6 +11,7 @@ from cardmart.functions.labels import first_that_applies
 from cardmart.functions.validation import is_valid, violations
 from cardmart.operators.periods import Period
 from cardmart.operators.sieve import Sieve
+from cardmart.operators.skew import heavy_keys
 from cardmart.schema import FEED_FIELDS, STAGED
 
 CONFLICT = "conflict"
@@ -108,9 +109,18 @@ def invalid_rows(staged: DataFrame) -> DataFrame:
     return staged.where(~is_valid()).withColumn("violations", violations())
 
 
-def refused_rows(staged: DataFrame, triaged: DataFrame) -> DataFrame:
-    """The invalid, conflicting and out-of-period rows, with the reasons as `violations`."""
-    conflicting = staged.where(is_valid()).join(triaged.where(has_status(CONFLICT)), DELIVERY, "left_semi")
+def refused_rows(staged: DataFrame, triaged: DataFrame, size: int) -> DataFrame:
+    """The invalid, conflicting and out-of-period rows among `size` staged ones, with the reasons as `violations`.
+
+    The rows of a very common id may be copies, which no salt would part. They stay where they are, and get the verdicts
+    on those few ids by broadcast.
+    """
+    valid, conflicts = staged.where(is_valid()), triaged.where(has_status(CONFLICT)).select(*DELIVERY)
+    common = heavy_keys(valid, "trans_id", at_most=size)
+    conflicting = valid.where(~common.selects()).join(conflicts, DELIVERY, "left_semi")
+    if common.values:
+        verdicts = F.broadcast(conflicts.where(common.selects()))
+        conflicting = conflicting.unionByName(valid.join(verdicts, DELIVERY, "left_semi"))
     outside = triaged.where(has_status(OUT_OF_PERIOD)).withColumnRenamed("status", "violations")
     return (
         invalid_rows(staged)

@@ -7,6 +7,7 @@ from cardmart.functions.banking import total
 from cardmart.functions.clock import day_of
 from cardmart.functions.labels import all_that_apply
 from cardmart.functions.validation import VIOLATION_KINDS, is_valid, violates
+from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.triage import DELIVERY, collapse_repeats, in_batches, invalid_rows, with_precedents, with_status
 from cardmart.schema import BY_BATCH, CARDS, FACT, FEED_TYPES, QUARANTINE, STAGED, TIMESTAMP, TOTAL, Table
@@ -78,9 +79,10 @@ def trans_id_triage(spark: SparkSession, location: str) -> DataFrame:
 def resend_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Compare resent transactions with their stored copies, exposing corrections that the load ignores."""
     model = Snowflake.open(spark, location)
-    resent = model.tables.read(STAGED).select(*DELIVERY, *RECONCILED).distinct()
+    staged = model.tables.read(STAGED)
+    resent = staged.select(*DELIVERY, *RECONCILED).distinct().select(*DELIVERY, F.struct(*RECONCILED).alias("staged"))
     # Matching ids first leaves few rows for the dimension joins.
-    pairs = resent.select(*DELIVERY, F.struct(*RECONCILED).alias("staged")).join(model.fact, "trans_id")
+    pairs = salted_join(resent, model.fact, heavy_keys(staged, "trans_id"), spread_by=["load_ts", "staged"])
     pairs = model.with_terminal(model.look_up(pairs, CARDS, model.card_numbers(), "left"), "left")
     differs = {name: ~F.col(f"staged.{name}").eqNullSafe(F.col(name)) for name in RECONCILED}
     return pairs.withColumnRenamed("terminal_id", "terminal").select(

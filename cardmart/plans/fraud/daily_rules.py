@@ -13,7 +13,7 @@ from cardmart.functions.banking import holder_details
 from cardmart.operators import rules
 from cardmart.operators.grouping import last_per
 from cardmart.operators.skew import HeavyKeys, salted_join
-from cardmart.operators.snowflake import Snowflake, follow_holder
+from cardmart.operators.snowflake import Snowflake
 from cardmart.schema import ACCOUNTS, CARDS, CLIENTS, TIME_ORDER
 
 
@@ -33,14 +33,14 @@ def with_holder(hits: DataFrame, model: Snowflake, heavy: HeavyKeys = HeavyKeys(
 
 def expired_passport_alerts(model: Snowflake, day: date | None) -> DataFrame:
     """One alert per transaction of `day` whose linked passport had expired."""
-    holders = follow_holder(model.cards, model.accounts, model.expired_versions(CLIENTS, day))
+    holders = model.follow_holder(model.cards, model.accounts, model.expired_versions(CLIENTS, day))
     today = model.during(day, day)
     return as_alerts(today.look_up(today.fact, CARDS, holders), EXPIRED_PASSPORT, "trans_id")
 
 
 def expired_contract_alerts(model: Snowflake, day: date | None) -> DataFrame:
     """One alert per transaction of `day` whose linked contract had ended."""
-    holders = follow_holder(model.cards, model.expired_versions(ACCOUNTS, day), model.clients)
+    holders = model.follow_holder(model.cards, model.expired_versions(ACCOUNTS, day), model.clients)
     today = model.during(day, day)
     return as_alerts(today.look_up(today.fact, CARDS, holders), EXPIRED_CONTRACT, "trans_id")
 

@@ -57,10 +57,11 @@ def expected_rows(model: Snowflake) -> dict[str, DataFrame]:
     facts = model.look_up(model.with_terminal(model.tables.read(FACT), "left"), CARDS, model.card_numbers(), "left")
     accounts = model.accounts.select("account_key", "account_num")
     clients = model.clients.select("client_key", "client_id")
+    current_accounts = current_versions(model.accounts, ACCOUNTS)
     return {
         "transactions": facts.withColumnRenamed("terminal_id", "terminal"),
-        CARDS.name: model.current_cards().join(accounts, "account_key", "left"),
-        ACCOUNTS.name: current_versions(model.accounts, ACCOUNTS).join(clients, "client_key", "left"),
+        CARDS.name: model.follow(model.current_cards(), CARDS, accounts, "account_key", "left"),
+        ACCOUNTS.name: model.follow(current_accounts, ACCOUNTS, clients, "client_key", "left"),
         CLIENTS.name: current_versions(model.clients, CLIENTS),
         TERMINALS.name: current_versions(model.terminals, TERMINALS),
     }

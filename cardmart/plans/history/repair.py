@@ -9,6 +9,7 @@ from cardmart.functions.clock import timestamp
 from cardmart.operators.keys import assign_keys
 from cardmart.operators.periods import with_expiry_band
 from cardmart.operators.skew import heavy_keys, salted_join
+from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.timeline import key_min
 from cardmart.operators.versions import version_chains, with_version_no
 from cardmart.plans.loading.dimensions import version_names
@@ -62,7 +63,8 @@ def history_repair(
         before = source.read(dimension.history).select(dimension.key, F.struct("end_dt").alias("before"))
         rows = with_version_no(tables.read(dimension.history), dimension).join(before, dimension.key, "left")
         if parent := PARENTS.get(dimension):
-            rows = rows.join(version_names(tables, parent, "parent_version_no"), parent.key, "left")
+            parents = version_names(tables, parent, "parent_version_no")
+            rows = Snowflake(tables).follow(rows, dimension, parents, parent.key, "left")
         return rows.selectExpr(
             f"'{dimension.name}' AS dimension",
             f"string({dimension.entity}) AS entity",

@@ -9,7 +9,7 @@ from cardmart.functions.banking import full_name
 from cardmart.functions.clock import midnight, timestamp
 from cardmart.functions.labels import first_that_applies
 from cardmart.operators.grouping import join_summary
-from cardmart.operators.snowflake import Snowflake, follow_holder
+from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.timeline import Timeline, running_max
 from cardmart.operators.versions import current_versions, version_chains, versions_as_of
 from cardmart.schema import ACCOUNTS, CARDS, CLIENTS, PERSONAL_FIELDS, TERMINALS, Table, feed_types
@@ -36,16 +36,14 @@ def current_card_holders(spark: SparkSession, location: str, output: str | None
     current version. `up_to_date` tells whether both links already pointed there.
     """
     model = Snowflake.open(spark, location)
-    accounts = current_versions(model.accounts, ACCOUNTS).selectExpr(
-        "account_num", "account_key AS current_account", "valid_to", "client_key"
-    )
+    accounts = current_versions(model.accounts, ACCOUNTS).select("account_num", "account_key", "valid_to", "client_key")
     clients = current_versions(model.clients, CLIENTS).withColumnRenamed("client_key", "current_client")
-    cards = model.current_cards().select("card_num", "account_key")
 
-    rows = cards.join(model.accounts.select("account_key", "account_num"), "account_key", "left")
-    rows = join_summary(rows, accounts, "account_num", "left")
-    rows = rows.join(model.clients.select("client_key", "client_id"), "client_key", "left")
-    rows = join_summary(rows, clients, "client_id", "left")
+    # Accounts are resolved first, so that the many cards of one account take part in a single join.
+    owned = model.follow(accounts, ACCOUNTS, model.clients.select("client_key", "client_id"), "client_key", "left")
+    owned = join_summary(owned.withColumnRenamed("account_key", "current_account"), clients, "client_id", "left")
+    linked = join_summary(model.accounts.select("account_key", "account_num"), owned, "account_num", "left")
+    rows = model.follow(model.current_cards(), CARDS, linked, "account_key", "left")
     up_to_date = F.expr("(account_key = current_account AND client_key = current_client) <=> true")
 
     store = output_store(spark, output, "holders")
@@ -62,8 +60,8 @@ def holders_as_of(spark: SparkSession, location: str, as_of: datetime | None = N
     model = Snowflake.open(spark, location)
     if as_of is None and (latest := model.cards.agg(F.max("start_dt")).first()[0]):
         as_of = midnight(latest.date()) - timedelta(days=7)
-    in_force = versions_as_of(model.cards, CARDS, as_of).join(model.directory, "card_dir_key", "left")
-    holders = follow_holder(in_force, model.accounts, model.clients, "left").withColumn("as_of", timestamp(as_of))
+    in_force = model.with_card_number(versions_as_of(model.cards, CARDS, as_of), "left")
+    holders = model.follow_holder(in_force, model.accounts, model.clients, "left").withColumn("as_of", timestamp(as_of))
     return holders.selectExpr(
         "card_dir_key", "as_of", "card_key", "card_num", "account_num", "valid_to", "client_id", "passport_num", "phone"
     )

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmart.operators.snowflake import Snowflake
 from cardmart.operators.versions import with_version_no
 from cardmart.plans.loading import steps
 from cardmart.plans.loading.intake import against_whole_history, run_job
@@ -32,15 +33,15 @@ def version_names(tables: Snapshot, dimension: Dimension, number: str) -> DataFr
 def account_versions(tables: Snapshot) -> DataFrame:
     """Account history with the client version that each row links to."""
     clients = version_names(tables, CLIENTS, "client_version_no")
-    linked = numbered_history(tables, ACCOUNTS).join(clients, "client_key", "left")
+    linked = Snowflake(tables).follow(numbered_history(tables, ACCOUNTS), ACCOUNTS, clients, "client_key", "left")
     return linked.selectExpr("account_num", "version_no", "account_key", "valid_to", *clients.columns, *VALIDITY)
 
 
 def card_versions(tables: Snapshot) -> DataFrame:
     """The history of the cards in the directory, with the account version that each row links to."""
-    accounts = version_names(tables, ACCOUNTS, "account_version_no")
-    cards = numbered_history(tables, CARDS).join(tables.read(CARD_DIRECTORY), "card_dir_key")
-    linked = cards.join(accounts, "account_key", "left")
+    model, accounts = Snowflake(tables), version_names(tables, ACCOUNTS, "account_version_no")
+    cards = model.with_card_number(numbered_history(tables, CARDS))
+    linked = model.follow(cards, CARDS, accounts, "account_key", "left")
     return linked.selectExpr("card_num", "version_no", "card_key", "card_dir_key", *accounts.columns, *VALIDITY)
 
 

@@ -125,7 +125,7 @@ def overwrite_rows(changes: Transaction, table: Table, changed: DataFrame, expec
     """
     counts = dict(map(tuple, changed.groupBy(changes.shard_of(table, expected_rows)).count().collect()))
     if counts:
-        rows, folders = conform(changed, table), changes.shard_folders(table, counts)
+        rows, folders = conform(changed, table), changes.folders_to_rewrite(table, counts)
         if folders:
             rows = overwritten(changes.read_folders(table, folders), rows, table.shard_key, sum(counts.values()))
         changes.replace_folders(table, folders, rows)
@@ -158,7 +158,7 @@ def append_natural_facts(changes: Transaction, intake: Intake) -> None:
 
 def quarantine_refused(changes: Transaction, intake: Intake) -> None:
     """Keep the invalid, conflicting and out-of-period rows with their reasons, unless an earlier delivery had them."""
-    refused = refused_rows(intake.staged, intake.triaged).select(*QUARANTINE.columns)
+    refused = refused_rows(intake.staged, intake.triaged, intake.size).select(*QUARANTINE.columns)
     if intake.delayed_until:
         refused = spilled(refused).exceptAll(changes.read(QUARANTINE).where(in_batches(intake.sizes)))
     changes.append(QUARANTINE, refused)
@@ -217,7 +217,7 @@ def _merge(
     merge = merge_history(history, rows, dimension, last_key, heavy, intake.delayed_until, shard)
     changes.notes["last_keys"][dimension.key] = merge.last_key
     if merge.changes:
-        folders = changes.shard_folders(table, merge.shards)
+        folders = changes.folders_to_rewrite(table, merge.shards)
         rewritten = merge.history(changes.read_folders(table, folders))
         changes.replace_folders(table, folders, with_expiry_band(rewritten, dimension, changes.notes))
     counts = ((merge.changes.get(batch, Changes()), intake.applied(batch), batch) for batch in intake.sizes)

@@ -303,7 +303,7 @@ class Warehouse(WarehouseFolder):
             yield changes
 
     def _quarantine(self, changes: Transaction, intake: Intake) -> None:
-        if self.strict and (offender := triage.refused_rows(intake.staged, intake.triaged).first()):
+        if self.strict and (offender := triage.refused_rows(intake.staged, intake.triaged, intake.size).first()):
             raise BatchRefused(f"batch {offender.load_ts}: transaction {offender.trans_id}: {offender.violations}")
         steps.quarantine_refused(changes, intake)
 

@@ -108,7 +108,7 @@ def expiry_band_layout(spark: SparkSession, location: str, output: str | None =
 
 def flat_records(model: Snowflake) -> DataFrame:
     """Every fact as a feed record, from the versions it links to; null behind a missing link."""
-    holders = model.holders("left").join(model.directory, "card_dir_key", "left")
+    holders = model.with_card_number(model.holders("left"), "left")
     records = model.look_up(model.with_terminal(model.fact, "left"), CARDS, holders, "left", wide=True)
     return records.withColumnsRenamed({"client_id": "client", "terminal_id": "terminal"})
 

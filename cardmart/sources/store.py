@@ -35,6 +35,7 @@ SHARD = "entity_shard"
 MIN_SHARDS_SETTING, DEFAULT_MIN_SHARDS = "spark.cardmart.minShards", 4
 MAX_SHARDS = 4096
 ROWS_PER_SHARD = 1_000_000
+MAX_SHARD_BYTES_SETTING, DEFAULT_MAX_SHARD_BYTES = "spark.cardmart.maxShardBytes", 128 * 2**20
 
 # The write folders that this process made. Nothing outside them is ever deleted.
 _written_here: set[str] = set()
@@ -174,13 +175,28 @@ class Transaction(Snapshot):
         self.folders[table.name] = [Folder(self.spark, path).uri() for path in paths]
 
     def shard_of(self, table: Table, expected_rows: int = 0) -> Column:
-        """The shard that a row's key belongs to. The first call for a table fixes their number by its expected size."""
+        """The shard that a row's key belongs to. The first call for a table sets their number by its expected size."""
         if table.name not in self.shards:
             fewest = int(self.spark.conf.get(MIN_SHARDS_SETTING, str(DEFAULT_MIN_SHARDS)))
             rows = expected_rows + self.notes.get("adopted_rows", {}).get(table.name, 0)
             self.shards[table.name] = max(fewest, min(MAX_SHARDS, rows // ROWS_PER_SHARD))
         return F.expr(f"string(pmod(xxhash64({table.shard_key}), {self.shards[table.name]}))")
 
+    def folders_to_rewrite(self, table: Table, shards: Collection[str]) -> list[str]:
+        """The folders that a change to some `shards` must pass to `replace_folders`.
+
+        Hashing fills the shards evenly, so one of them tells whether the table has outgrown them. Their number then
+        doubles as often as needed, and this one change deals all open rows anew. Closed partitions stay in place.
+        """
+        folders, count, probed = self.shard_folders(table, shards), self.shards[table.name], min(shards)
+        paths = [self.path_of(table.name, folder) for folder in folders if _shard(folder) == probed]
+        limit = int(self.spark.conf.get(MAX_SHARD_BYTES_SETTING, str(DEFAULT_MAX_SHARD_BYTES)))
+        doublings = (sum(Folder(self.spark, path).size() for path in paths) // limit).bit_length()
+        if not doublings or count >= MAX_SHARDS:
+            return folders
+        self.shards[table.name] = min(MAX_SHARDS, count << doublings)
+        return self.shard_folders(table, set(map(str, range(count))))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self._change(table, rows, lambda old, new: old + new)
 

@@ -13,7 +13,7 @@ from cardmart.functions.banking import holder_details
 from cardmart.functions.clock import day_of
 from cardmart.operators import rules
 from cardmart.operators.skew import salted_join
-from cardmart.operators.snowflake import Snowflake, follow_holder
+from cardmart.operators.snowflake import Snowflake
 from cardmart.plans.loading.intake import Intake
 from cardmart.schema import (
     AMOUNT,
@@ -133,7 +133,7 @@ def stream_amount_guessing(spark: SparkSession, location: str, output: str | Non
 
 def known_holders(model: Snowflake) -> DataFrame:
     """Per `card_num`, as struct `stored`: the account, client and passport that its current version links to."""
-    holders = follow_holder(model.current_cards(), model.accounts, model.clients)
+    holders = model.follow_holder(model.current_cards(), model.accounts, model.clients)
     return holders.select("card_num", F.struct(*HOLDER_CHECKS.values()).alias("stored"))
 
 

@@ -14,7 +14,7 @@ from cardmart.plans.loading.seen_ids import ID_BUCKETS, stored_ids
 from cardmart.plans.loading.warehouse import Warehouse
 from cardmart.schema import CARD_DIRECTORY, CLIENTS, DIMENSION_TABLES, NATURAL_FACT, STAGED
 from cardmart.sources.compaction import merge_small_files
-from cardmart.sources.store import MIN_SHARDS_SETTING, ROWS_PER_SHARD, Snapshot, TableStore
+from cardmart.sources.store import MAX_SHARD_BYTES_SETTING, MIN_SHARDS_SETTING, ROWS_PER_SHARD, Snapshot, TableStore
 from cardmart.sources.tables import open_tables
 from tests.small_bank import bank, deliver, fact, march, staged
 from tests.support import frame, settings, values, write_tables
@@ -87,6 +87,33 @@ def test_a_table_gets_as_many_shards_as_its_size_or_the_setting_asks_for(spark,
     assert changes.shards == {CLIENTS.history.name: 100, CLIENTS.latest.name: 16}
 
 
+def test_outgrown_shards_are_split_once_and_later_changes_replace_one_of_the_new(spark, tmp_path):
+    def step(changes, intake):
+        steps.merge_clients(changes, intake)
+        steps.upsert_latest(changes, intake, (CLIENTS,))
+
+    def after(*rows):
+        job.apply(frame(spark, STAGED, rows))
+        return job.store.snapshot()
+
+    job = FeedJob(TableStore(spark, str(tmp_path)), step)
+    newcomers = [staged(f"a{n}", "20", 21, client=f"c{n}") for n in range(60)]
+    small = after(*newcomers, staged("b", "20", 22, client="c7", phone=None))
+    with settings(spark, {MAX_SHARD_BYTES_SETTING: 2000}):
+        split = after(staged("c", "20", 23, client="c8", phone=None))
+    later = after(staged("d", "20", 24, client="c9", phone=None))
+
+    old, new = (set(tables.folders_of(CLIENTS.history.name)) for tables in (small, split))
+    assert old & new == {folder for folder in old if folder.endswith("=closed")} != set()
+    for table in CLIENT_TABLES:
+        assert small.shards[table.name] < split.shards[table.name] == later.shards[table.name]
+        assert len(split.folders_of(table.name)) > len(small.folders_of(table.name)) + 1
+        assert len(set(split.folders_of(table.name)) - set(later.folders_of(table.name))) == 1
+        current = later.read_open(table).selectExpr("client_id", "phone IS NULL")
+        assert values(current, "*") == sorted((f"c{n}", n in (7, 8, 9)) for n in range(60))
+    assert later.read(CLIENTS.history).count() == 63
+
+
 def test_stored_ids_are_not_shuffled_even_when_the_sieve_is_full(spark, tmp_path, monkeypatch, capsys):
     def batch(night, ids):
         return frame(spark, STAGED, [staged(str(number), "20", night) for number in ids])

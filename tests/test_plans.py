@@ -10,15 +10,16 @@ from cardmart.operators.grouping import join_summary
 from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.operators.snowflake import Snowflake
-from cardmart.operators.triage import examine
+from cardmart.operators.triage import examine, refused_rows, with_status
 from cardmart.plans.activity import timelines
 from cardmart.plans.fraud import backtests, daily_rules, report
 from cardmart.plans.marts import turnover
 from cardmart.plans.models.features import with_past_declines
 from cardmart.schema import FACT, STAGED
+from cardmart.sources.scratch import spilled
 from cardmart.sources.tables import open_tables
-from tests.small_bank import bank, fact
-from tests.support import at, settings, values, write_tables
+from tests.small_bank import account, bank, card, client, fact, staged
+from tests.support import at, frame, settings, values, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -92,6 +93,37 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, as_if
         assert values(joined, "trans_id", "found") == values(rows.join(table, "key", "left"), "trans_id", "found")
 
 
+def largest_task(rows) -> int:
+    """The most rows that one task yields, without the help of adaptive execution."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return max(values(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))[0]
+
+
+@pytest.mark.parametrize("hot", ["account", "client"])
+def test_the_cards_of_a_hot_account_or_client_are_spread(spark, tmp_path, as_if_large, hot):
+    keys = range(1, 3001)
+    own, shared = dict(zip(keys, keys)), {key: key if key % 3 else 1 for key in keys}
+    account_of, client_of = (shared, own) if hot == "account" else (own, shared)
+    tables = bank(
+        clients=list(map(client, keys)),
+        accounts=[account(key, client_of[key]) for key in keys],
+        cards=[*(card(key, account_of[key]) for key in keys), card(9000, 9000)],
+    )
+    model = Snowflake.open(spark, write_tables(tmp_path, **tables))
+    assert largest_task(model.holders()) < len(keys) / 4
+    expected = [(key, f"c{client_of[account_of[key]]}") for key in keys]
+    assert values(model.holders("left"), "card_key", "client_id") == [*expected, (9000, None)]
+
+
+def test_the_copies_of_a_conflicting_id_are_refused_where_they_lie(spark, as_if_large):
+    others = [staged("0", "20", phone=None), staged("0", "20", 22), staged("1", "20"), staged("1", "19")]
+    rows = frame(spark, STAGED, [staged("0", "20")] * 800 + others).repartition(8)
+    sizes = {at("2025-03-21 02:00"): 803, at("2025-03-22 02:00"): 1}
+    refused = refused_rows(rows, spilled(with_status(examine(rows, rows.limit(0), sizes))), 804)
+    assert values(refused, "trans_id", "violations") == [("0", "conflict")] * 801 + [("1", "conflict")] * 2
+    assert largest_task(refused) < 200
+
+
 def test_hot_cards_and_terminals_are_salted_in_alerts_pairs_and_features(spark, tmp_path, as_if_large, plan_of):
     model = Snowflake.open(spark, write_tables(tmp_path, **bank(*(fact(str(n), "20", terminal=n) for n in range(300)))))
     joins = [
@@ -102,10 +134,10 @@ def test_hot_cards_and_terminals_are_salted_in_alerts_pairs_and_features(spark,
     assert all(re.search(r"hashpartitioning\(card_key[^)]+ _salt", plan_of(rows)) for rows in joins)
 
 
-def test_all_hot_keys_of_the_facts_come_from_one_sample(spark, awkward_bank, as_if_large):
+def test_all_hot_keys_come_from_one_sample_of_the_facts_and_one_of_the_cards(spark, awkward_bank, as_if_large):
     with patch.object(snowflake, "heavy_keys_of", wraps=snowflake.heavy_keys_of) as sampling:
         report.repeat_offenders(spark, awkward_bank)
-    assert sampling.call_count == 1
+    assert sorted(call.args[0].columns[0] for call in sampling.call_args_list) == ["card_key", "trans_id"]
 
 
 def test_a_join_to_an_aggregate_splits_a_hot_key(spark, plan_of):

@@ -15,7 +15,8 @@ from cardmart.llm.piece_model import PieceModel
 from cardmart.llm.pieces import encode_pieces
 from cardmart.llm.quality import is_held_out, score_quality, train_quality_classifier
 from cardmart.llm.simhash import drop_near_duplicates
-from cardmart.sources.scratch import spilled
+from cardmart.sources.files import Folder
+from cardmart.sources.scratch import new_folder, spilled
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,12 +71,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage as Parquet and read back."""
+    """Apply the stages to `documents`. Each result is written to shared storage as Parquet and read back.
+
+    A result is removed once the next one is written, so at most two exist at a time and only the last one stays.
+    """
     # A missing tokenizer should fail the run before its first stage, not after its fourth.
     PieceModel.load()
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spilled(stage(spark, docs, sf_dir))
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        written = Folder(spark, new_folder(spark, f"stage-{name}"))
+        docs = spilled(stage(spark, docs, sf_dir), written.path)
+        if previous:
+            previous.remove()
+        previous = written
     return docs
 
 

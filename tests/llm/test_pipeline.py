@@ -1,6 +1,7 @@
 """The planted documents, with their addresses and corrupted text, are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from cardmart.llm.chat import conversation_perspectives
 from cardmart.llm.corpus import read_table
 from cardmart.llm.fingerprints import weighted_fingerprints
 from cardmart.llm.licenses import document_licenses
-from cardmart.sources.scratch import spilled
+from cardmart.sources.scratch import shared_root, spilled
 from tests.llm.texts import babble, by_id, documents, stored
 
 JUNK, COPY, NEAR_COPY, LEAKED, ONLY_LEAK, PRIVATE, NULL, EMPTY = range(9001, 9009)
@@ -99,6 +100,22 @@ def test_an_empty_corpus_gives_no_tokens(spark, data_root, tmp_path):
     assert result.isEmpty() and "token_ids" in result.columns
 
 
+def test_a_run_keeps_only_its_last_result_and_leaves_its_input(spark, data_root, tmp_path, monkeypatch):
+    def results() -> list[Path]:
+        return list(Path(shared_root(spark)).glob("*/stage-counted-*"))
+
+    def counted(spark, docs, sf_dir):
+        on_storage.append(len(results()))
+        return docs
+
+    source, on_storage = data_root / "sf0.001", []
+    folder = write_corpus(tmp_path, source, pq.read_table(source / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("counted", counted)] * 3)
+    result = corpus_pipeline.run(spark, folder)
+    assert on_storage == [0, 1, 1] and len(results()) == 1
+    assert by_id(result) == by_id(read_table(spark, folder, "documents"))
+
+
 def test_the_built_in_operators_run_no_python(spark, data_root, capsys):
     folder = str(data_root / "sf0.001")
     docs = read_table(spark, folder, "documents")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardmart.sources.frames import empty_frame
+from cardmart.sources.frames import empty_frame, union_all
 
 
 def row_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -27,13 +27,20 @@ def pair_adjacent(shards: DataFrame, group: str) -> DataFrame:
     return shards.withColumn("next_pair", count_pair(F.col("row_count"), following))
 
 
-def storage_profile(files: DataFrame) -> DataFrame:
-    """Per `table_name` of `row_files`: its rows, and the balance of its first two non-empty shards."""
-    shards = files.groupBy("table_name", "shard").agg(F.count("*").alias("row_count"))
+def storage_profile(files: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per `table_name` of `row_files`: its rows, and the balance of its first two non-empty shards.
+
+    An `earlier` profile stands for the table's older files, as one shard that comes before all others. If it has no
+    balance, those rows do lie in one shard.
+    """
+    older = earlier.where("count_rows > 0").selectExpr("table_name", "'' AS shard", "count_rows", "part_distribution")
+    rows = union_all([files.withColumn("count_rows", F.lit(1)), older])
+    shards = rows.groupBy("table_name", "shard", "part_distribution").agg(F.sum("count_rows").alias("row_count"))
+    balance = F.min_by(F.coalesce("part_distribution", "next_pair"), "shard")
     return (
         pair_adjacent(shards, "table_name")
         .groupBy("table_name")
-        .agg(F.sum("row_count").alias("count_rows"), F.min_by("next_pair", "shard").alias("part_distribution"))
+        .agg(F.sum("row_count").alias("count_rows"), balance.alias("part_distribution"))
     )
 
 

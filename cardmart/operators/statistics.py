@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.schema import Table
@@ -13,42 +13,54 @@ SKETCH_BITS = 14
 
 
 def summarise_columns(parts: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per table and business column with its counts, longest text and distinct-value sketch.
+    """One row per table and column with its counts, its lengths or range, and a sketch of its distinct values.
 
-    Columns are lined up by position, so that all the tables share one scan and one aggregate.
+    Columns are lined up by type, so that all the tables share one scan and one aggregate.
     """
-    names = {table: [name for name in table.columns if name != "load_ts"] for table in parts}
+    types = {slot: type_ for table in parts for slot, (_, type_) in table.slots.items()}
 
     def lined_up(table: Table) -> DataFrame:
-        columns = list(enumerate(names[table]))
-        hashes = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS hash{place}" for place, name in columns)
-        lengths = (f"length({name}) AS length{place}" for place, name in columns if table.columns[name] == "string")
-        return parts[table].selectExpr(f"'{table.name}' AS table_name", "1 AS one", *hashes, *lengths)
-
-    def summary(place: int) -> str:
-        name = " ".join(f"WHEN '{table.name}' THEN '{own[place]}'" for table, own in names.items() if place < len(own))
-        longest = f"max(length{place})" if f"length{place}" in rows.columns else "int(NULL)"
+        values = {slot: f"CAST(NULL AS {type_})" for slot, type_ in types.items()}
+        values |= {slot: name for slot, (name, _) in table.slots.items()}
+        columns = (f"{value} AS {slot}" for slot, value in values.items())
+        return parts[table].selectExpr(f"'{table.name}' AS table_name", "1 AS one", *columns)
+
+    def summary(slot: str) -> str:
+        name = " ".join(f"WHEN '{table.name}' THEN '{table.slots[slot][0]}'" for table in parts if slot in table.slots)
+        if types[slot] == "string":
+            longest, total, least, greatest = f"max(length({slot}))", f"sum(length({slot}))", "NULL", "NULL"
+        else:
+            longest, total, least, greatest = "NULL", "NULL", f"min({slot})", f"max({slot})"
         return (
             f"struct(CASE table_name {name} END AS column_name, count(one) AS row_count, "
-            f"count(one) - count(hash{place}) AS null_count, {longest} AS max_length, "
-            f"hll_sketch_agg(hash{place}, {SKETCH_BITS}) AS sketch)"
+            f"count(one) - count({slot}) AS null_count, int({longest}) AS max_length, bigint({total}) AS total_length, "
+            f"string({least}) AS min_value, string({greatest}) AS max_value, "
+            f"hll_sketch_agg(hash_{slot}, {SKETCH_BITS}) AS sketch)"
         )
 
     # A row of nulls per table keeps the empty ones in the result.
     spark = next(iter(parts.values())).sparkSession
     every_table = literal_frame(spark, [(table.name,) for table in parts], {"table_name": "string"})
-    rows = union_all([every_table, *map(lined_up, parts)])
-    summaries = ", ".join(map(summary, range(max(map(len, names.values())))))
-    summarised = rows.groupBy("table_name").agg(F.expr(f"array({summaries}) AS summaries"))
+    hashes = (f"IF({slot} IS NULL, NULL, xxhash64({slot})) AS hash_{slot}" for slot in types)
+    rows = union_all([*map(lined_up, parts), every_table]).selectExpr("*", *hashes)
+    summarised = rows.groupBy("table_name").agg(F.expr(f"array({', '.join(map(summary, types))}) AS summaries"))
     return summarised.selectExpr("table_name", "inline(summaries)").where("column_name IS NOT NULL")
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine the summaries of a table's parts, and estimate each column's distinct values."""
     merged = summaries.groupBy("table_name", "column_name").agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("null_count").alias("null_count"),
+        *(F.sum(name).alias(name) for name in ("row_count", "null_count", "total_length")),
         F.max("max_length").alias("max_length"),
+        _extreme("min"),
+        _extreme("max"),
         F.hll_union_agg("sketch", True).alias("sketch"),
     )
     return merged.withColumn("distinct_estimate", F.hll_sketch_estimate("sketch"))
+
+
+def _extreme(end: str) -> Column:
+    """One end of the merged range. Ends are kept as text, and compared as the numbers or times that they spell."""
+    value = f"{end}_value"
+    order = f"struct(try_cast({value} AS decimal(38,6)), try_cast({value} AS timestamp_ntz))"
+    return F.expr(f"{end}_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)").alias(value)

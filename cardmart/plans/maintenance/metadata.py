@@ -1,15 +1,15 @@
 """Table profiles and column statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.operators.profiling import last_operations, row_files, storage_profile
 from cardmart.operators.statistics import merge_summaries, summarise_columns
 from cardmart.schema import (
-    FACT,
+    COLUMN_STATISTICS,
     HISTORY_MODEL,
     OVERWRITE_MODEL,
     PROFILED_PREFIXES,
@@ -20,23 +20,14 @@ from cardmart.schema import (
 from cardmart.session import run_together
 from cardmart.sources.files import Folder
 from cardmart.sources.frames import literal_frame, union_all
+from cardmart.sources.statistics import ANALYSED
 from cardmart.sources.store import Transaction
 from cardmart.sources.tables import Tables, open_tables, output_store
 
 WAREHOUSE_SCHEMA = "dwh"
 
-COLUMN_STATISTICS = Table(
-    "meta_columns",
-    {
-        "table_name": "string",
-        "column_name": "string",
-        "row_count": "bigint",
-        "null_count": "bigint",
-        "max_length": "int",
-        "distinct_estimate": "bigint",
-        "sketch": "binary",
-    },
-)
+# The note of a commit that lists, per table, the paths which its stored profile describes.
+PROFILED = "profiled"
 
 
 def list_tables(tables: Tables, prefixes: tuple[str, ...] = PROFILED_PREFIXES) -> list[str]:
@@ -44,28 +35,39 @@ def list_tables(tables: Tables, prefixes: tuple[str, ...] = PROFILED_PREFIXES) -
     return [name for name in tables.table_names() if name.startswith(prefixes)]
 
 
-def profile_tables(tables: Tables, log: DataFrame) -> DataFrame:
-    """One row per dimension and fact table: its rows, bytes, balance and last operation in `log`."""
+def profile_tables(paths: Mapping[str, Sequence[str]], earlier: DataFrame, log: DataFrame) -> DataFrame:
+    """One row per table of `paths`: its rows, bytes, balance and last operation in `log`.
+
+    The `earlier` profile of a table, if there is one, describes its other folders and is added in.
+    """
     spark = log.sparkSession
-    paths = {name: tables.paths(name) for name in list_tables(tables)}
     sizes = literal_frame(
         spark,
-        [(name, WAREHOUSE_SCHEMA, sum(Folder(spark, path).size() for path in paths[name])) for name in paths],
-        {"table_name": "string", "schemaname": "string", "size_t": "bigint"},
+        [(name, sum(Folder(spark, path).size() for path in paths[name])) for name in paths],
+        {"table_name": "string", "size_t": "bigint"},
     )
+    sizes = sizes.unionByName(earlier.select(*sizes.columns)).coalesce(1)
     files = union_all(row_files(spark, paths[name]).withColumn("table_name", F.lit(name)) for name in paths)
     return (
-        sizes.join(storage_profile(files), "table_name", "left")
+        sizes.groupBy("table_name")
+        .agg(F.sum("size_t").alias("size_t"), F.lit(WAREHOUSE_SCHEMA).alias("schemaname"))
+        .join(storage_profile(files, earlier), "table_name", "left")
         .join(last_operations(log, WAREHOUSE_SCHEMA), "table_name", "left")
         .fillna(0, ["count_rows"])
     )
 
 
 def refresh_profiles(changes: Transaction, tables: Tables, log: DataFrame) -> None:
-    """Upsert the profiles of `tables`; the rows of other tables stay."""
-    if names := list_tables(tables):
-        others = changes.read(TABLE_PROFILE).where(~F.col("table_name").isin(names))
-        changes.replace(TABLE_PROFILE, others.unionByName(profile_tables(tables, log)))
+    """Upsert the profiles of `tables`; the rows of other tables stay.
+
+    If a table has only been appended to since the last refresh, just the added folders are read.
+    """
+    if paths := {name: tables.paths(name) for name in list_tables(tables)}:
+        known = _covered_before(changes, PROFILED, paths)
+        added = {name: [path for path in paths[name] if path not in known.get(name, ())] for name in paths}
+        stored = changes.read(TABLE_PROFILE)
+        profiles = profile_tables(added, stored.where(_is_about(known)), log)
+        changes.replace(TABLE_PROFILE, stored.where(~_is_about(paths)).unionByName(profiles))
 
 
 def refresh_statistics(changes: Transaction, tables: Sequence[Table]) -> None:
@@ -73,18 +75,10 @@ def refresh_statistics(changes: Transaction, tables: Sequence[Table]) -> None:
 
     If a table has only been appended to since the last refresh, just the added folders are read.
     """
-    summarised = changes.notes.setdefault("summarised", {})
-    parts, extended = {}, []
-    for table in tables:
-        folders, known = changes.folders_of(table.name), set(summarised.get(table.name, ()))
-        if known and known.issubset(folders):
-            extended.append(table.name)
-        else:
-            known = set()
-        parts[table] = changes.read(table, skip=known)
-        summarised[table.name] = folders
-    earlier = changes.read(COLUMN_STATISTICS).where(F.col("table_name").isin(extended)).drop("distinct_estimate")
-    changes.replace(COLUMN_STATISTICS, merge_summaries(summarise_columns(parts).unionByName(earlier)))
+    known = _covered_before(changes, ANALYSED, {table.name: changes.folders_of(table.name) for table in tables})
+    added = {table: changes.read(table, skip=known.get(table.name, ())) for table in tables}
+    earlier = changes.read(COLUMN_STATISTICS).where(_is_about(known)).drop("distinct_estimate")
+    changes.replace(COLUMN_STATISTICS, merge_summaries(summarise_columns(added).unionByName(earlier)))
 
 
 def log_operation(changes: Transaction, action: str, moment: datetime) -> DataFrame:
@@ -102,8 +96,7 @@ def log_operation(changes: Transaction, action: str, moment: datetime) -> DataFr
 
 def refresh_metadata(changes: Transaction, moment: datetime) -> None:
     """After a load, refresh the statistics and profiles of both models, noting `moment` as their last analysis."""
-    # The versioned facts are written last, so the other tables are planned while that write is still running.
-    tables = sorted((*OVERWRITE_MODEL, *HISTORY_MODEL), key=lambda table: table is FACT)
+    tables = (*OVERWRITE_MODEL, *HISTORY_MODEL)
     log = log_operation(changes, "ANALYZE", moment)
     run_together(
         changes.spark, lambda: refresh_statistics(changes, tables), lambda: refresh_profiles(changes, changes, log)
@@ -115,17 +108,34 @@ def table_profile(spark: SparkSession, location: str, output: str | None = None)
     tables = open_tables(spark, location)
     store = output_store(spark, output, "profiles")
     with store.transaction() as changes:
+        # Another system's files can change under the same path, so everything is measured afresh.
+        changes.notes.pop(PROFILED, None)
         refresh_profiles(changes, tables, tables.read(TABLE_OPERATIONS))
     return store.read(TABLE_PROFILE)
 
 
 def column_statistics(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Compute the column statistics of the history model afresh, and store them beside its tables."""
+    """Compute the column statistics of the history model afresh, and store them beside its tables.
+
+    Returns the counts and longest text of the business columns. The stored table also has ranges and sketches.
+    """
     tables = open_tables(spark, location)
     store = output_store(spark, output, "statistics")
     with store.transaction() as changes:
-        changes.notes.pop("summarised", None)
+        changes.notes.pop(ANALYSED, None)
         for table in HISTORY_MODEL:
             changes.attach(table, *tables.paths(table.name))
         refresh_statistics(changes, HISTORY_MODEL)
-    return store.read(COLUMN_STATISTICS).drop("sketch")
+    technical = ["load_ts", *(name for table in HISTORY_MODEL for name in table.partition_names)]
+    business = store.read(COLUMN_STATISTICS).where(~F.col("column_name").isin(technical))
+    return business.drop("total_length", "min_value", "max_value", "sketch")
+
+
+def _covered_before(changes: Transaction, note: str, folders: dict[str, list[str]]) -> dict[str, set[str]]:
+    """Record the `folders` that a refresh covers. Returns what the last one covered of the tables that only grew."""
+    before, changes.notes[note] = changes.notes.get(note, {}), folders
+    return {name: set(old) for name, old in before.items() if old and set(old).issubset(folders.get(name, ()))}
+
+
+def _is_about(names: Collection[str]) -> Column:
+    return F.col("table_name").isin(list(names))

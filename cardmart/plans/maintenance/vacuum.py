@@ -16,6 +16,7 @@ from cardmart.sources.compaction import TARGET_FILE_BYTES, data_files, merge_sma
 from cardmart.sources.files import Folder
 from cardmart.sources.frames import literal_frame, union_all
 from cardmart.sources.scratch import new_folder
+from cardmart.sources.statistics import ANALYSED
 from cardmart.sources.store import Snapshot, TableStore
 from cardmart.sources.tables import open_tables
 
@@ -31,7 +32,7 @@ def compact(period: TableStore, moment: datetime | None = None, target: int = TA
     Afterwards the superseded files that this run wrote are deleted, so no reader may hold an older snapshot.
     """
     with period.transaction() as changes:
-        summarised = changes.notes.get("summarised", {})
+        summarised = changes.notes.get(ANALYSED, {})
         up_to_date = [name for name, folders in summarised.items() if folders == changes.folders_of(name)]
         merge_small_files(changes, target)
         summarised.update({name: changes.folders_of(name) for name in up_to_date})

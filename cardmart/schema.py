@@ -1,5 +1,6 @@
 """Declared schemas: the feed and its constraints, the seventeen warehouse tables and the four dimensions."""
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -102,6 +103,15 @@ class Table:
         """The columns a reader sees: the table's own, then its partition columns."""
         return {**self.columns, **{partition.name: partition.type for partition in self.partitions}}
 
+    @property
+    def slots(self) -> dict[str, tuple[str, str]]:
+        """Each column's name and type under a name like `string_2`, by which unlike tables stack into few columns."""
+        used, slots = Counter(), {}
+        for name, type_ in self.stored_columns.items():
+            used[type_] += 1
+            slots[f"{type_.partition('(')[0]}_{used[type_]}"] = name, type_
+        return slots
+
 
 BY_BATCH = Partition("load_ts", TIMESTAMP)
 BY_TRANS_DAY = Partition("trans_day", "date", "CAST(trans_date AS date)", many_values=True)
@@ -234,6 +244,23 @@ TABLE_PROFILE = Table(
     },
 )
 
+# One row per column of each dimension and fact table. Texts have lengths, and all other types a range.
+COLUMN_STATISTICS = Table(
+    "meta_columns",
+    {
+        "table_name": "string",
+        "column_name": "string",
+        "row_count": "bigint",
+        "null_count": "bigint",
+        "max_length": "int",
+        "distinct_estimate": "bigint",
+        "total_length": "bigint",
+        "min_value": "string",
+        "max_value": "string",
+        "sketch": "binary",
+    },
+)
+
 
 @dataclass(frozen=True)
 class Dimension:

@@ -8,30 +8,34 @@ So a single `ALTER VIEW` moves all the names. Spark reads a view's definition on
 is planned during the move sees one state. Dropping an external table's entry never deletes data.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from hashlib import sha256
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cardmart.schema import PROFILED_PREFIXES, REPORT, VIEW_REPORT, WAREHOUSE_TABLES, Table, ddl
 from cardmart.session import run_together
 from cardmart.sources.files import Folder
 from cardmart.sources.scratch import scratch_table
+from cardmart.sources.statistics import set_statistics
 from cardmart.sources.store import Snapshot, folder_levels
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `content` differs whenever the rows do; `register` creates its catalog table by name."""
+    """One state of a table. `content` differs whenever the rows do; `register` creates its catalog table by name.
+
+    With the stored `statistics` of its columns, it need not be scanned for them.
+    """
 
     table: Table
     content: object
     register: Callable[[str], None]
+    statistics: Sequence[Row] = ()
 
     @classmethod
     def in_place(cls, tables: Snapshot, table: Table) -> "Version":
@@ -42,6 +46,10 @@ class Version:
     def name(self) -> str:
         return f"{self.table.name}_{sha256(repr((self.table, self.content)).encode()).hexdigest()[:16]}"
 
+    @property
+    def needs_statistics(self) -> bool:
+        return self.table.name.startswith(PROFILED_PREFIXES)
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -56,12 +64,16 @@ class Publication:
         return f"{self.database}_versions"
 
     def show(
-        self, versions: Sequence[Version], report_day: str | None, before_switch: Callable[[], None] | None = None
+        self,
+        versions: Sequence[Version],
+        report_day: str | None,
+        before_switch: Callable[[], None] | None = None,
+        stored_statistics: Callable[[], Mapping[str, Sequence[Row]]] = dict,
     ) -> None:
         """Make the names show `versions`, and `view_report` the alerts of `report_day`.
 
-        Only versions that are not shown already are registered and analysed. Up to and including `before_switch`,
-        nothing changes for readers, so a run that stops can simply be repeated.
+        Only versions that are not shown already are registered, and only those without `stored_statistics` are scanned.
+        Up to and including `before_switch`, nothing changes for readers, so a run that stops can simply be repeated.
         """
         sources = {version.table: quoted(self.backstage, version.name) for version in versions}
         if REPORT in sources:
@@ -77,7 +89,10 @@ class Publication:
             for name in self._tables_in(self.backstage):
                 if name not in shown:
                     self.spark.sql(f"DROP TABLE {quoted(self.backstage, name)}")
-            run_together(self.spark, *(partial(self._prepare, new) for new in versions if new.name not in shown))
+            unseen = [version for version in versions if version.name not in shown]
+            stored = stored_statistics() if any(version.needs_statistics for version in unseen) else {}
+            unseen = [replace(version, statistics=stored.get(version.table.name, ())) for version in unseen]
+            run_together(self.spark, *(partial(self._prepare, version) for version in unseen))
             if before_switch:
                 before_switch()
             self.spark.sql(f"{'ALTER' if shown else 'CREATE'} VIEW {stack} AS {wanted}")
@@ -97,11 +112,13 @@ class Publication:
     def _prepare(self, version: Version) -> None:
         name = quoted(self.backstage, version.name)
         version.register(name)
-        if version.table.name.startswith(PROFILED_PREFIXES):
+        if version.statistics:
+            set_statistics(self.spark, name, version.table, version.statistics)
+        elif version.needs_statistics:
             self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     def _name(self, table: Table, stack: str) -> None:
-        columns = ", ".join(f"{slot} AS {name}" for slot, (name, _) in _slots(table).items())
+        columns = ", ".join(f"{slot} AS {name}" for slot, (name, _) in table.slots.items())
         rows = f"SELECT {columns} FROM {stack} WHERE shown_as = '{table.name}'"
         self.spark.sql(f"CREATE VIEW {quoted(self.database, table.name)} AS {rows}")
 
@@ -156,20 +173,11 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _slots(table: Table) -> dict[str, tuple[str, str]]:
-    """The name and type of a table's column in each column of the stack. Tables share these, which keeps it narrow."""
-    used, slots = Counter(), {}
-    for name, type_ in table.stored_columns.items():
-        used[type_] += 1
-        slots[f"{type_.partition('(')[0]}_{used[type_]}"] = name, type_
-    return slots
-
-
 def _stack_of(sources: Mapping[Table, str]) -> str:
-    nulls = {slot: f"CAST(NULL AS {type_})" for each in WAREHOUSE_TABLES for slot, (_, type_) in _slots(each).items()}
+    nulls = {slot: f"CAST(NULL AS {type_})" for each in WAREHOUSE_TABLES for slot, (_, type_) in each.slots.items()}
 
     def layer(table: Table) -> str:
-        values = nulls | {slot: name for slot, (name, _) in _slots(table).items()}
+        values = nulls | {slot: name for slot, (name, _) in table.slots.items()}
         columns = ", ".join(f"{value} AS {slot}" for slot, value in values.items())
         return f"SELECT '{table.name}' AS shown_as, {columns} FROM {sources[table]}"
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import KW_ONLY, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from cardmart.schema import DIMENSIONS, WAREHOUSE_TABLES, Table
 from cardmart.sources.catalog import Publication, Version
 from cardmart.sources.files import Folder
 from cardmart.sources.frames import union_all
+from cardmart.sources.statistics import current_statistics
 from cardmart.sources.store import TableStore
 
 PERIODS = "periods"
@@ -80,7 +82,8 @@ class WarehouseFolder:
         self.take_over()
         tables = self.current().snapshot()
         versions = [Version.in_place(tables, table) for table in WAREHOUSE_TABLES]
-        Publication(self.spark, database).show(versions, tables.notes.get("report_day"), self.before_switch)
+        statistics = partial(current_statistics, tables)
+        Publication(self.spark, database).show(versions, tables.notes.get("report_day"), self.before_switch, statistics)
 
     def _numbered(self, numbers: Iterable[int]) -> list[TableStore]:
         branch = self.withdrawals().snapshot().notes.get("branch", "") if self.branch is None else self.branch

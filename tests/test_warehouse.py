@@ -9,12 +9,12 @@ from cardmart.plans.history.audits import chain_issues
 from cardmart.plans.loading import steps
 from cardmart.plans.loading.daily import LoadInterrupted, stop_before_facts
 from cardmart.plans.loading.warehouse import LOAD_LOG, BatchRefused, LoadOutcome, Warehouse
-from cardmart.plans.maintenance.metadata import COLUMN_STATISTICS
 from cardmart.schema import (
     ACCOUNTS,
     CARD_DIRECTORY,
     CARDS,
     CLIENTS,
+    COLUMN_STATISTICS,
     DIMENSIONS,
     FACT,
     NATURAL_FACT,

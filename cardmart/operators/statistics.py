@@ -15,20 +15,21 @@ SKETCH_BITS = 14
 def summarise_columns(parts: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per table and column with its counts, its lengths or range, and a sketch of its distinct values.
 
-    Columns are lined up by type, so that all the tables share one scan and one aggregate.
+    Columns are lined up by type, so that all the tables share one scan and one aggregate. Of a text, only its hash and
+    its length reach the aggregate.
     """
     types = {slot: type_ for table in parts for slot, (_, type_) in table.slots.items()}
 
     def lined_up(table: Table) -> DataFrame:
-        values = {slot: f"CAST(NULL AS {type_})" for slot, type_ in types.items()}
-        values |= {slot: name for slot, (name, _) in table.slots.items()}
-        columns = (f"{value} AS {slot}" for slot, value in values.items())
-        return parts[table].selectExpr(f"'{table.name}' AS table_name", "1 AS one", *columns)
+        slots = table.slots.items()
+        hashes = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS hash_{slot}" for slot, (name, _) in slots)
+        sizes = (f"{f'length({name})' if type_ == 'string' else name} AS {slot}" for slot, (name, type_) in slots)
+        return parts[table].selectExpr(f"'{table.name}' AS table_name", "1 AS one", *hashes, *sizes)
 
     def summary(slot: str) -> str:
         name = " ".join(f"WHEN '{table.name}' THEN '{table.slots[slot][0]}'" for table in parts if slot in table.slots)
         if types[slot] == "string":
-            longest, total, least, greatest = f"max(length({slot}))", f"sum(length({slot}))", "NULL", "NULL"
+            longest, total, least, greatest = f"max({slot})", f"sum({slot})", "NULL", "NULL"
         else:
             longest, total, least, greatest = "NULL", "NULL", f"min({slot})", f"max({slot})"
         return (
@@ -41,8 +42,7 @@ def summarise_columns(parts: Mapping[Table, DataFrame]) -> DataFrame:
     # A row of nulls per table keeps the empty ones in the result.
     spark = next(iter(parts.values())).sparkSession
     every_table = literal_frame(spark, [(table.name,) for table in parts], {"table_name": "string"})
-    hashes = (f"IF({slot} IS NULL, NULL, xxhash64({slot})) AS hash_{slot}" for slot in types)
-    rows = union_all([*map(lined_up, parts), every_table]).selectExpr("*", *hashes)
+    rows = union_all([every_table, *map(lined_up, parts)])
     summarised = rows.groupBy("table_name").agg(F.expr(f"array({', '.join(map(summary, types))}) AS summaries"))
     return summarised.selectExpr("table_name", "inline(summaries)").where("column_name IS NOT NULL")
 

@@ -6,6 +6,7 @@ import pytest
 
 from cardmart.operators import triage
 from cardmart.schema import STAGED
+from cardmart.sources.scratch import spilled
 from tests.small_bank import staged
 from tests.support import frame, values
 
@@ -21,3 +22,15 @@ def test_only_ids_that_recur_are_compared_in_full(spark, as_if_large, last_night
     expected = triage.with_precedents(triage.collapse_repeats(rows, one_batch), stored, one_batch)
     assert examined.dtypes == expected.dtypes
     assert values(examined, "*") == values(expected, "*")
+
+
+def test_a_large_batch_with_few_conflicts_is_refused_in_one_scan(spark, capsys):
+    odd = [staged("1", "19"), staged("1", None), staged("1", "20", 22), staged(None, "20")]
+    rows = frame(spark, STAGED, [staged("1", "20"), staged("2", "20"), *odd])
+    triaged = spilled(triage.with_status(triage.examine(rows, rows.limit(0), triage.batch_sizes(rows))))
+    refused = triage.refused_rows(rows.checkpoint(), triaged, 10**9)
+    refused.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Scan ExistingRDD") == 1 and "hashpartitioning" not in plan
+    expected = [(None, "null:trans_id"), ("1", "conflict"), ("1", "conflict"), ("1", "null:trans_date")]
+    assert values(refused, "trans_id", "violations") == expected

@@ -4,8 +4,8 @@ from unittest.mock import patch
 
 import pytest
 
-from cardmart.operators import triage
-from cardmart.schema import STAGED
+from cardmart.operators import scd2, triage
+from cardmart.schema import CLIENTS, STAGED
 from cardmart.sources.scratch import spilled
 from tests.small_bank import staged
 from tests.support import frame, values
@@ -34,3 +34,25 @@ def test_a_large_batch_with_few_conflicts_is_refused_in_one_scan(spark, capsys):
     assert plan.count("Scan ExistingRDD") == 1 and "hashpartitioning" not in plan
     expected = [(None, "null:trans_id"), ("1", "conflict"), ("1", "conflict"), ("1", "null:trans_date")]
     assert values(refused, "trans_id", "violations") == expected
+
+
+def merge_one_hot_client(spark):
+    """Two hundred rows of one client, whose phone changes with every second one."""
+    rows = frame(spark, STAGED, [staged(f"{n:03d}", "20", phone=f"+7{n // 2:02d}") for n in range(200)])
+    return scd2.merge_history(frame(spark, CLIENTS.history, []), rows.withColumn("client_id", rows.client), CLIENTS, 0)
+
+
+def test_the_rows_of_a_hot_entity_are_walked_before_its_versions_are_dated(spark, as_if_large, capsys):
+    with patch.object(scd2, "pinned", wraps=scd2.pinned) as dating:
+        merge = merge_one_hot_client(spark)
+    dating.call_args.args[0].explain()
+    assert not [step for step in capsys.readouterr().out.splitlines() if "lag(" in step and "_slice" in step]
+    assert list(merge.changes.values()) == [scd2.Changes(inserts=1, updates=99)]
+
+
+def test_many_new_versions_are_numbered_once(spark, as_if_large, capsys):
+    merge = merge_one_hot_client(spark)
+    merge.history().explain()
+    merge.changed_rows().explain()
+    assert "Window" not in capsys.readouterr().out
+    assert values(merge.history(), "client_key", "phone") == [(n + 1, f"+7{n:02d}") for n in range(100)]

@@ -5,6 +5,8 @@ from unittest.mock import patch
 import pytest
 
 from cardmart.operators import scd2, triage
+from cardmart.plans.loading.intake import Intake
+from cardmart.plans.loading.nightly import LINE_OUTCOMES, account_for_lines
 from cardmart.schema import CLIENTS, STAGED
 from cardmart.sources.scratch import spilled
 from tests.small_bank import staged
@@ -56,3 +58,16 @@ def test_many_new_versions_are_numbered_once(spark, as_if_large, capsys):
     merge.changed_rows().explain()
     assert "Window" not in capsys.readouterr().out
     assert values(merge.history(), "client_key", "phone") == [(n + 1, f"+7{n:02d}") for n in range(100)]
+
+
+def test_the_lines_of_a_delivery_are_checked_once_for_its_file_log(spark, capsys):
+    twins = [staged("1", "20"), staged("1", "20"), staged("2", "20"), staged("2", "19")]
+    rows = spilled(frame(spark, STAGED, [*twins, staged("1", None), staged(None, "20")]))
+    lines = rows.selectExpr("*", "'a.csv' AS file_name", "2 AS line_no", "false AS malformed")
+    sizes = triage.batch_sizes(rows)
+    triaged = spilled(triage.with_status(triage.examine(rows, rows.limit(0), sizes)))
+    accounts = account_for_lines(lines, Intake(lines, triaged, sizes))
+    accounts.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert sum("passport_num" in scan for scan in scans) == 1
+    assert values(accounts, "file_name", *LINE_OUTCOMES) == [("a.csv", 0, 2, 2, 1, 0, 0, 1)]

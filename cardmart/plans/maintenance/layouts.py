@@ -10,7 +10,7 @@ from cardmart.operators.profiling import pair_adjacent
 from cardmart.operators.snowflake import Snowflake
 from cardmart.schema import ACCOUNTS, CARDS, CLIENTS, FACT, Dimension, Partition, Table
 from cardmart.session import run_together
-from cardmart.sources.csv_feed import read_export, write_export
+from cardmart.sources.csv_feed import EXPORT_COMPRESSION, read_export, write_export
 from cardmart.sources.files import Folder
 from cardmart.sources.frames import literal_frame, union_all
 from cardmart.sources.scratch import new_folder
@@ -109,17 +109,22 @@ def expiry_band_layout(spark: SparkSession, location: str, output: str | None =
 def flat_records(model: Snowflake) -> DataFrame:
     """Every fact as a feed record, from the versions it links to; null behind a missing link."""
     holders = model.with_card_number(model.holders("left"), "left")
-    records = model.look_up(model.with_terminal(model.fact, "left"), CARDS, holders, "left", wide=True)
+    # Unless a join deals the facts out anyway, they are gathered by day while they are still narrow.
+    facts = model.fact.hint("rebalance", "trans_day") if model.broadcasts(CARDS, wide=True) else model.fact
+    records = model.look_up(model.with_terminal(facts, "left"), CARDS, holders, "left", wide=True)
     return records.withColumnsRenamed({"client_id": "client", "terminal_id": "terminal"})
 
 
-def transaction_flat_export(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def transaction_flat_export(
+    spark: SparkSession, location: str, output: str | None = None, compression: str = EXPORT_COMPRESSION
+) -> DataFrame:
     """Export every stored transaction as a twenty-column CSV record, one folder per day, and read them back.
 
     Each run adds the next of `export=0001`, `export=0002`, … to `output`, where it appears once it is complete.
+    Records repeat their holder and terminal, so the files are gzipped; a `compression` of "none" leaves them plain.
     """
     exports, draft = Folder(spark, output or new_folder(spark, "export")), f"_draft-{uuid4().hex}"
-    write_export(flat_records(Snowflake.open(spark, location)), f"{exports.path}/{draft}")
+    write_export(flat_records(Snowflake.open(spark, location)), f"{exports.path}/{draft}", compression)
     numbers = [int(name.removeprefix("export=")) for name in exports.names() if name.startswith("export=")]
     name = f"export={max(numbers, default=0) + 1:04d}"
     exports.publish(draft, name)

@@ -1,3 +1,4 @@
+import gzip
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from cardmart.plans.maintenance.sql import TABLE_ROWS_AND_LAST_OPERATIONS
 from cardmart.schema import FEED_COLUMNS
 from cardmart.sources.csv_feed import is_data_line, read_feed
 from cardmart.sources.frames import literal_frame
+from tests.small_bank import bank, fact
 from tests.support import assert_matches_sql, run_sql, settings, values, write_tables
 
 
@@ -74,3 +76,17 @@ def test_published_tables_have_statistics_and_join_without_shuffling_the_dimensi
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         spark.sql("SELECT * FROM bank.fact_transactions JOIN bank.dim_cards_hist USING (card_key)").explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_the_export_is_compressed_unless_plain_files_are_asked_for(spark, tmp_path):
+    facts = [fact(str(n), f"{20 + n % 2}", kind=[None, "", ' a,"b" '][n % 3]) for n in range(300)]
+    tables = write_tables(tmp_path / "tables", **bank(*facts))
+    packed = transaction_flat_export(spark, tables, str(tmp_path / "packed"))
+    plain = transaction_flat_export(spark, tables, str(tmp_path / "plain"), compression="none")
+    assert values(packed, *FEED_COLUMNS) == values(plain, *FEED_COLUMNS)
+    assert dict(values(packed, "trans_id", "oper_type")) == {row["trans_id"]: row["oper_type"] for row in facts}
+
+    small = [file.read_bytes() for file in (tmp_path / "packed").rglob("*.csv.gz")]
+    large = [file.read_bytes() for file in (tmp_path / "plain").rglob("*.csv")]
+    assert sorted(map(gzip.decompress, small)) == sorted(large)
+    assert 4 * sum(map(len, small)) < sum(map(len, large))

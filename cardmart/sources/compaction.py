@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardmart.schema import Table
 from cardmart.sources.frames import broadcast_if_few, empty_frame, literal_frame, union_all
-from cardmart.sources.store import Snapshot, Transaction
+from cardmart.sources.store import Snapshot, Transaction, folder_levels
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -66,21 +66,41 @@ def merge_small_files(changes: Transaction, target: int = TARGET_FILE_BYTES, own
 def _rewrite(changes: Transaction, table: Table, parts: list[Row], target: int) -> None:
     """Replace the folders of `parts`, dealing each partition over as many tasks as it fills files."""
     folders = {part.folder for part in parts}
-    folders = (folders - {None}) | set(changes.attached_folders(table.name) if None in folders else ())
+    attached = set(changes.attached_folders(table.name) if None in folders else ())
+    folders = (folders - {None}) | attached
     rows = changes.read_folders(table, folders)
     if not table.bucket_key:
-        sizes = Counter()
+        partition, sizes = _stored_partition(table), Counter()
         for part in parts:
             sizes[part.partition] += part.bytes
+        if attached and (table.partitions or table.shard_key):
+            # Attached files hold rows of any partition. Dealt as one, every task would leave a small file in each.
+            partition = _future_partition(changes, table)
+            counts = Counter(dict(map(tuple, rows.groupBy(partition).count().collect())))
+            row_bytes = sizes.total() / max(1, counts.total())
+            sizes = {name: int(count * row_bytes) for name, count in counts.items()} or sizes
         files = [max(1, size // target) for size in sizes.values()]
         columns = {"_partition": "string", "_files": "int", "_first": "int"}
         tasks = literal_frame(changes.spark, zip(sizes, files, accumulate(files, initial=0)), columns)
         tasks = broadcast_if_few(tasks, len(files))
-        rows = rows.withColumn("_partition", _partition()).join(tasks, "_partition", "left")
+        rows = rows.withColumn("_partition", partition).join(tasks, "_partition", "left")
         task = F.col("_first") + F.pmod(F.xxhash64(*table.columns), "_files")
         rows = rows.repartitionById(sum(files), task.cast("int"))
     changes.replace_folders(table, folders, rows, arranged=True)
 
 
+def _stored_partition(table: Table) -> Column:
+    """The `partition` of a row's file in a table without buckets. Matching a pattern for every row would be slow."""
+    depth = len(folder_levels(table)) - 1
+    levels = F.substring_index(F.substring_index(F.input_file_name(), "/", -depth - 1), "/", depth)
+    return F.concat(F.lit("/"), levels) if depth else F.lit("")
+
+
+def _future_partition(changes: Transaction, table: Table) -> Column:
+    """A name for the finest partition that a row will be written to."""
+    shard = [changes.shard_folder_of(table)] if table.shard_key else []
+    return F.xxhash64(*shard, *table.partition_names).cast("string")
+
+
 def _partition() -> Column:
     return F.concat(*(F.regexp_extract(F.input_file_name(), pattern, 1) for pattern in (_LEVELS, _BUCKET)))

@@ -182,6 +182,10 @@ class Transaction(Snapshot):
             self.shards[table.name] = max(fewest, min(MAX_SHARDS, rows // ROWS_PER_SHARD))
         return F.expr(f"string(pmod(xxhash64({table.shard_key}), {self.shards[table.name]}))")
 
+    def shard_folder_of(self, table: Table) -> Column:
+        """The shard whose folder a row is written to, or `CLOSED`."""
+        return F.when(F.expr(table.closed_when), CLOSED).otherwise(self.shard_of(table))
+
     def folders_to_rewrite(self, table: Table, shards: Collection[str]) -> list[str]:
         """The folders that a change to some `shards` must pass to `replace_folders`.
 
@@ -264,7 +268,7 @@ class Transaction(Snapshot):
             _write_buckets(rows, table.bucket_key, self.shards[table.name], target.uri())
             return [folder]
         if table.shard_key:
-            rows = rows.withColumn(SHARD, F.when(F.expr(table.closed_when), CLOSED).otherwise(self.shard_of(table)))
+            rows = rows.withColumn(SHARD, self.shard_folder_of(table))
         if not arranged and (table.shard_key or any(partition.many_values for partition in table.partitions)):
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *levels)

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -96,6 +97,24 @@ def test_compaction_merges_only_small_files_and_frees_only_what_this_run_wrote(s
     assert set(tmp_path.rglob("part-*.parquet")) == in_use | {earlier_run}
 
 
+def test_attached_facts_are_compacted_in_one_pass_with_a_task_per_day(spark, tmp_path):
+    supplied, store = tmp_path / "supplied", TableStore(spark, str(tmp_path / "store"))
+    facts = [fact(str(number), f"{10 + number % 8}") for number in range(400)]
+    frame(spark, FACT, facts[2:]).repartition(12).write.parquet(str(supplied))
+    with store.transaction() as changes:
+        changes.attach(FACT, str(supplied))
+        for late in (facts[:2], [fact("late", "10"), fact("later", "11")]):
+            changes.append(FACT, frame(spark, FACT, late))
+    rows, target = values(store.read(FACT), "*"), sum(file.stat().st_size for file in supplied.glob("part-*")) // 3
+
+    with store.transaction() as changes, patch.object(changes, "replace_folders", wraps=changes.replace_folders) as spy:
+        merge_small_files(changes, target)
+    assert spy.call_count == 1
+    files = [file for folder in store.snapshot().paths(FACT.name) for file in Path(folder).glob("part-*")]
+    assert len(files) == len({file.name.split("-")[1] for file in files}) == 8
+    assert values(store.read(FACT), "*") == rows
+
+
 @pytest.fixture(scope="module")
 def three_nights(tmp_path_factory):
     feed = [

@@ -69,19 +69,25 @@ class HistoryMerge:
             f"IF(load_ts = opened_by, '{INSERTED}', '{CLOSED}') AS change",
         )
 
-    def link(self, rows: DataFrame, required: bool = True) -> DataFrame:
+    def link(
+        self, rows: DataFrame, required: bool = True, heavy: HeavyKeys | None = None, through: DataFrame | None = None
+    ) -> DataFrame:
         """Add the key of the version that is current after each row's own batch.
 
-        A row without such a version fails the job if the link is `required`, and is dropped otherwise.
+        A row without such a version fails the job if the link is `required`, and is dropped otherwise. `heavy`
+        describes `rows`, if they are not the merged ones. Its column may be another name for the entity, which is
+        looked up `through` a table with a row for each; only the versions are joined to that.
         """
-        entity, key = self.dimension.entity, self.dimension.key
+        entity, key, heavy = self.dimension.entity, self.dimension.key, heavy or self.heavy
         # Without the versions that their own batch closed, an entity has at most one per batch, which bounds the join.
         lasting = self.opened.where("closed_by IS NULL OR opened_by < closed_by")
         spans = lasting.selectExpr(entity, key, "opened_by AS _from", "closed_by AS _until")
         spans = spans.union(self.former.where("is_current").selectExpr(entity, key, "NULL", "closed_by"))
+        if through is not None:
+            spans, entity = spans.join(through.select(entity, heavy.column), entity).drop(entity), heavy.column
         covering = F.expr("(_from IS NULL OR _from <= load_ts) AND (_until IS NULL OR load_ts < _until)")
         resolved = f"coalesce({key}, raise_error(concat_ws(' ', 'no current version for {entity}', string({entity}))))"
-        linked = salted_join(rows, spans, self.heavy, "left" if required else "inner", also=covering)
+        linked = salted_join(rows, spans, heavy, "left" if required else "inner", also=covering)
         return linked.withColumn(key, F.expr(resolved)).drop("_from", "_until")
 
 

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from cardmart.functions.clock import no_earlier_than
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
 from cardmart.operators.sieve import Sieve
-from cardmart.operators.skew import HeavyKeys, heavy_keys
+from cardmart.operators.skew import HeavyKeys, heavy_keys_of, slice_rows
 from cardmart.operators.triage import CONFLICT, NEW, examine, has_status, in_batches, with_status
 from cardmart.plans.loading.seen_ids import add_to_buckets, stored_ids
-from cardmart.schema import FACT, FEED_COLUMNS, STAGED, Table
+from cardmart.schema import DIMENSIONS, FACT, FEED_COLUMNS, STAGED, Table
 from cardmart.sources.compaction import merge_small_files
 from cardmart.sources.frames import union_all
 from cardmart.sources.scratch import pinned
@@ -113,12 +113,14 @@ class Intake:
         return self.triaged.where(wanted).select("*", *map(F.expr, WAREHOUSE_NAMES), applied).drop("status")
 
     @cached_property
-    def heavy_cards(self) -> HeavyKeys:
-        return self.heavy("card_num")
+    def heavy(self) -> dict[str, HeavyKeys]:
+        """For each dimension's natural key, the values with very many rows. One sample serves them all."""
+        keys = [dimension.natural_key for dimension in DIMENSIONS]
+        return heavy_keys_of(self.rows, keys) if self.is_large else {key: HeavyKeys(key) for key in keys}
 
-    def heavy(self, key: str, through: DataFrame | None = None) -> HeavyKeys:
-        """The values of `key` with very many rows."""
-        return heavy_keys(self.rows, key, through, at_most=self.size)
+    @property
+    def heavy_cards(self) -> HeavyKeys:
+        return self.heavy["card_num"]
 
     def sieve(self, key: str) -> Sieve:
         """Catches the stored rows that share a `key` with a row to load."""
@@ -128,6 +130,11 @@ class Intake:
     def size(self) -> int:
         return sum(self.sizes.values())
 
+    @property
+    def is_large(self) -> bool:
+        """Whether there are more rows than one task should handle."""
+        return self.size > slice_rows(self.staged.sparkSession)
+
 
 Step = Callable[[Transaction, Intake], Any]
 

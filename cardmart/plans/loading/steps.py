@@ -17,7 +17,7 @@ from cardmart.operators.periods import with_expiry_band
 from cardmart.operators.scd1 import changed_states, overwritten
 from cardmart.operators.scd2 import Changes, HistoryMerge, merge_history, unseen_states
 from cardmart.operators.sieve import Sieve
-from cardmart.operators.skew import salted_join
+from cardmart.operators.skew import heavy_keys, salted_join
 from cardmart.operators.triage import batch_sizes, in_batches, refused_rows
 from cardmart.plans.loading.intake import Intake
 from cardmart.plans.maintenance.metadata import refresh_metadata
@@ -52,8 +52,8 @@ class FactLinks:
     merges: Merges
 
     def resolve(self, intake: Intake) -> DataFrame:
-        numbered = salted_join(intake.rows, self.directory, intake.heavy_cards, "left")
-        return self.merges[TERMINALS].link(self.merges[CARDS].link(numbered))
+        with_card = self.merges[CARDS].link(intake.rows, heavy=intake.heavy_cards, through=self.directory)
+        return self.merges[TERMINALS].link(with_card, heavy=intake.heavy[TERMINALS.entity])
 
     def changed_rows(self) -> dict[Table, DataFrame]:
         """What the batches added to or altered in each table of the history model's dimensions."""
@@ -75,7 +75,7 @@ def merge_clients(changes: Transaction, intake: Intake) -> HistoryMerge:
 def merge_accounts(changes: Transaction, intake: Intake) -> Merges:
     """Merge clients, then accounts."""
     clients = merge_clients(changes, intake)
-    rows = clients.link(intake.rows, required=not intake.legacy)
+    rows = clients.link(intake.rows, not intake.legacy, intake.heavy[CLIENTS.entity])
     return {CLIENTS: clients, ACCOUNTS: _merge(changes, intake, ACCOUNTS, rows)}
 
 
@@ -84,7 +84,8 @@ def merge_cards(changes: Transaction, intake: Intake) -> tuple[DataFrame, Merges
     parents, directory = run_together(
         changes.spark, lambda: merge_accounts(changes, intake), lambda: extend_directory(changes, intake)
     )
-    rows = salted_join(parents[ACCOUNTS].link(intake.rows, required=not intake.legacy), directory, intake.heavy_cards)
+    rows = parents[ACCOUNTS].link(intake.rows, not intake.legacy, intake.heavy[ACCOUNTS.entity])
+    rows = salted_join(rows, directory, intake.heavy_cards)
     return directory, parents | {CARDS: _merge(changes, intake, CARDS, rows, through=directory)}
 
 
@@ -211,7 +212,7 @@ def _merge(
     if intake.legacy:
         rows, heavy = pinned(unseen_states(entities.caught(changes.read(table)), rows, dimension)), None
     else:
-        heavy = intake.heavy(dimension.entity, through)
+        heavy = heavy_keys(intake.rows, dimension.entity, through, at_most=intake.size)
     history, last_key = entities.caught(changes.read_open(table)), _last_key(changes, dimension.key)
     shard = changes.shard_of(table, intake.size)
     merge = merge_history(history, rows, dimension, last_key, heavy, intake.delayed_until, shard)

@@ -5,10 +5,12 @@ from unittest.mock import patch
 import pytest
 
 from cardmart.operators import scd2, triage
+from cardmart.plans.loading import steps
 from cardmart.plans.loading.intake import Intake
 from cardmart.plans.loading.nightly import LINE_OUTCOMES, account_for_lines
 from cardmart.schema import CLIENTS, STAGED
 from cardmart.sources.scratch import spilled
+from cardmart.sources.store import TableStore
 from tests.small_bank import staged
 from tests.support import frame, values
 
@@ -71,3 +73,19 @@ def test_the_lines_of_a_delivery_are_checked_once_for_its_file_log(spark, capsys
     scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
     assert sum("passport_num" in scan for scan in scans) == 1
     assert values(accounts, "file_name", *LINE_OUTCOMES) == [("a.csv", 0, 2, 2, 1, 0, 0, 1)]
+
+
+def intake_of(spark, feed):
+    rows = frame(spark, STAGED, feed)
+    return Intake(rows, spilled(rows.selectExpr("*", f"'{triage.NEW}' AS status")), triage.batch_sizes(rows))
+
+
+def test_facts_are_shuffled_once_for_each_of_their_two_links(spark, as_if_large, tmp_path, capsys):
+    feed = [staged("1", "20"), staged("2", "20", card_num="card-2"), staged("3", "21", 22, account_num="account-2")]
+    intake = intake_of(spark, feed)
+    with TableStore(spark, str(tmp_path)).transaction() as changes:
+        facts = steps.merge_histories(changes, intake).resolve(intake)
+    facts.explain("formatted")
+    operators = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange\n" in operator and "amt#" in operator for operator in operators) == 2
+    assert values(facts, "trans_id", "card_key", "terminal_key") == [("1", 1, 1), ("2", 2, 1), ("3", 3, 1)]

@@ -341,9 +341,9 @@ class TableStore:
 
 
 def _write_buckets(rows: DataFrame, key: str, count: int, path: str) -> None:
-    """Spark writes buckets only for a table of its catalog."""
+    """Spark writes buckets only for a table of its catalog. They stay unsorted, since a join sorts them anyway."""
     with scratch_table(rows.sparkSession) as name:
-        writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+        writer = rows.repartition(count, key).write.bucketBy(count, key)
         writer.saveAsTable(name, format="parquet", path=path, compression=COMPRESSION)
 
 

@@ -114,6 +114,14 @@ def test_outgrown_shards_are_split_once_and_later_changes_replace_one_of_the_new
     assert later.read(CLIENTS.history).count() == 63
 
 
+def test_ids_are_not_sorted_on_their_way_into_buckets(spark, tmp_path):
+    store, ids = TableStore(spark, str(tmp_path)), spark.range(999, 899, -1, 1).selectExpr("string(id) AS trans_id")
+    with store.transaction() as changes:
+        changes.shards[ID_BUCKETS.name] = 1
+        changes.append(ID_BUCKETS, ids)
+    assert store.read(ID_BUCKETS).collect() == ids.collect()
+
+
 def test_stored_ids_are_not_shuffled_even_when_the_sieve_is_full(spark, tmp_path, monkeypatch, capsys):
     def batch(night, ids):
         return frame(spark, STAGED, [staged(str(number), "20", night) for number in ids])

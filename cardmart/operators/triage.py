@@ -10,10 +10,11 @@ from cardmart.functions.clock import timestamp
 from cardmart.functions.labels import first_that_applies
 from cardmart.functions.validation import is_valid, violations
 from cardmart.operators.periods import Period
-from cardmart.operators.sieve import Sieve, cells_for
+from cardmart.operators.sieve import MAX_CELLS, Sieve, cells_for
 from cardmart.operators.skew import heavy_keys, slice_rows
 from cardmart.schema import FEED_FIELDS, STAGED
 from cardmart.sources.frames import may_broadcast
+from cardmart.sources.scratch import spilled
 
 CONFLICT = "conflict"
 OUT_OF_PERIOD = "out_of_period"
@@ -108,6 +109,9 @@ def examine(staged: DataFrame, stored: DataFrame, sizes: Mapping[datetime, int])
     # Ids that only share a hash are compared in full like any others, so a collision changes no result.
     id_hash = F.xxhash64("trans_id").alias("_id_hash")
     repeated = ids.select(id_hash).groupBy("_id_hash").count().where("count > 1").drop("count")
+    if cells_for(size) < MAX_CELLS:
+        # The few caught ids are needed twice, and finding them scans all. An overfull sieve catches too many to copy.
+        stored = spilled(stored.select("trans_id"))
     recurring = Sieve.bloom(repeated.union(stored.select(id_hash)), "_id_hash", cells_for(size))
     hashed = staged.select(*STAGED.columns, id_hash)
     examined = compared(recurring.caught(hashed))

@@ -89,3 +89,17 @@ def test_facts_are_shuffled_once_for_each_of_their_two_links(spark, as_if_large,
     operators = capsys.readouterr().out.split("\n\n")
     assert sum(") Exchange\n" in operator and "amt#" in operator for operator in operators) == 2
     assert values(facts, "trans_id", "card_key", "terminal_key") == [("1", 1, 1), ("2", 2, 1), ("3", 3, 1)]
+
+
+def test_a_large_batch_scans_the_stored_ids_once(spark, as_if_large):
+    rows, scanned = frame(spark, STAGED, [staged(str(n), "20") for n in range(100)]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    stored = spark.range(98, 598).selectExpr("string(id) AS trans_id").mapInArrow(counted, "trans_id string")
+    examined = spilled(triage.examine(rows, stored, triage.batch_sizes(rows)))
+    assert values(examined.where("stored"), "trans_id") == [("98",), ("99",)]
+    assert scanned.value == 500

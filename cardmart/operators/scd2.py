@@ -14,7 +14,7 @@ from cardmart.functions.clock import no_earlier_than
 from cardmart.operators.keys import assign_keys
 from cardmart.operators.skew import HeavyKeys, heavy_keys, salted_join, slice_rows
 from cardmart.operators.timeline import Timeline, key_min
-from cardmart.schema import CLOSED, INSERTED, TIME_ORDER, Dimension
+from cardmart.schema import CLOSED, INSERTED, PARENTS, TIME_ORDER, Dimension
 from cardmart.sources.frames import broadcast_if_few, union_all
 from cardmart.sources.scratch import pinned, spilled
 
@@ -141,6 +141,17 @@ def merge_history(
     return HistoryMerge(dimension, history, opened, former, changes, touched, last_key + sum(sizes.values()), heavy)
 
 
+def turning_rows(rows: DataFrame, dimension: Dimension, heavy: HeavyKeys | None = None) -> DataFrame:
+    """The feed rows that do not just repeat their entity's previous one. Merging only these gives the same tables.
+
+    An entity with a parent also keeps its first row of every batch, since the parent may have a new version by then.
+    """
+    key, attributes = dimension.natural_key, dimension.overwritten
+    compared = [*attributes, "load_ts"] if dimension in PARENTS else attributes
+    walk = Timeline.of(rows.select(key, *attributes, *WALK_ORDER), key, WALK_ORDER, heavy).with_previous(compared)
+    return walk.rows().where(~F.struct(*compared).eqNullSafe(F.col("prev1"))).drop("prev1")
+
+
 def unseen_states(history: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The first row of each combination of attributes that no stored version of its entity ever had.
 

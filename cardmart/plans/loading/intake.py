@@ -12,9 +12,9 @@ unless a later one was applied before it; history therefore never runs backwards
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,16 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.clock import no_earlier_than
 from cardmart.operators.periods import EXPIRY_COLUMNS, Period, expiry_bounds
+from cardmart.operators.scd2 import turning_rows
 from cardmart.operators.sieve import Sieve
 from cardmart.operators.skew import HeavyKeys, heavy_keys_of, slice_rows
 from cardmart.operators.triage import CONFLICT, NEW, examine, has_status, in_batches, with_status
 from cardmart.plans.loading.seen_ids import add_to_buckets, stored_ids
-from cardmart.schema import DIMENSIONS, FACT, FEED_COLUMNS, STAGED, Table
+from cardmart.schema import DIMENSIONS, FACT, FEED_COLUMNS, STAGED, Dimension, Table
+from cardmart.session import run_together
 from cardmart.sources.compaction import merge_small_files
 from cardmart.sources.frames import union_all
-from cardmart.sources.scratch import pinned
+from cardmart.sources.scratch import pinned, spilled
 from cardmart.sources.store import Snapshot, TableStore, Transaction
 from cardmart.sources.tables import Tables, open_tables, output_store
 
@@ -73,6 +75,7 @@ class Intake:
     not_before: datetime | None = None
     first_load_no: int = 1
     legacy: bool = False
+    _condensed: dict[Dimension, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def following(
@@ -122,9 +125,24 @@ class Intake:
     def heavy_cards(self) -> HeavyKeys:
         return self.heavy["card_num"]
 
+    def condense(self) -> None:
+        """Walk a large intake once per dimension, so that the merges of both models get only its `turning_rows`."""
+
+        def walk(dimension: Dimension) -> tuple[Dimension, DataFrame]:
+            return dimension, spilled(turning_rows(self.rows, dimension, heavy[dimension.natural_key]))
+
+        if self.is_large:
+            heavy = self.heavy
+            self._condensed.update(run_together(self.rows.sparkSession, *(partial(walk, each) for each in DIMENSIONS)))
+
+    def rows_for(self, dimension: Dimension) -> DataFrame:
+        """The `rows`, or after `condense` just those that can change a dimension."""
+        return self._condensed.get(dimension, self.rows)
+
     def sieve(self, key: str) -> Sieve:
         """Catches the stored rows that share a `key` with a row to load."""
-        return Sieve.of(self.rows, key, self.size)
+        by_key = {dimension.natural_key: rows for dimension, rows in self._condensed.items()}
+        return Sieve.of(by_key.get(key, self.rows), key, self.size)
 
     @property
     def size(self) -> int:

@@ -64,18 +64,18 @@ class FactLinks:
 
 def merge_terminals(changes: Transaction, intake: Intake) -> HistoryMerge:
     """Merge terminals into their history."""
-    return _merge(changes, intake, TERMINALS, intake.rows)
+    return _merge(changes, intake, TERMINALS, intake.rows_for(TERMINALS))
 
 
 def merge_clients(changes: Transaction, intake: Intake) -> HistoryMerge:
     """Merge clients into their history."""
-    return _merge(changes, intake, CLIENTS, intake.rows)
+    return _merge(changes, intake, CLIENTS, intake.rows_for(CLIENTS))
 
 
 def merge_accounts(changes: Transaction, intake: Intake) -> Merges:
     """Merge clients, then accounts."""
     clients = merge_clients(changes, intake)
-    rows = clients.link(intake.rows, not intake.legacy, intake.heavy[CLIENTS.entity])
+    rows = clients.link(intake.rows_for(ACCOUNTS), not intake.legacy, intake.heavy[CLIENTS.entity])
     return {CLIENTS: clients, ACCOUNTS: _merge(changes, intake, ACCOUNTS, rows)}
 
 
@@ -84,7 +84,7 @@ def merge_cards(changes: Transaction, intake: Intake) -> tuple[DataFrame, Merges
     parents, directory = run_together(
         changes.spark, lambda: merge_accounts(changes, intake), lambda: extend_directory(changes, intake)
     )
-    rows = parents[ACCOUNTS].link(intake.rows, not intake.legacy, intake.heavy[ACCOUNTS.entity])
+    rows = parents[ACCOUNTS].link(intake.rows_for(CARDS), not intake.legacy, intake.heavy[ACCOUNTS.entity])
     rows = salted_join(rows, directory, intake.heavy_cards)
     return directory, parents | {CARDS: _merge(changes, intake, CARDS, rows, through=directory)}
 
@@ -103,7 +103,7 @@ def extend_directory(changes: Transaction, intake: Intake) -> DataFrame:
     Returns the entries of all the intake's cards; the new ones have the batch that brought them as `added_ts`.
     """
     stored = intake.sieve("card_num").caught(changes.read(CARD_DIRECTORY)).drop("load_ts")
-    mentions = intake.rows.select("card_num", "load_ts").unionByName(stored, allowMissingColumns=True)
+    mentions = intake.rows_for(CARDS).select("card_num", "load_ts").unionByName(stored, allowMissingColumns=True)
     cards = mentions.groupBy("card_num").agg(
         F.min("load_ts").alias("load_ts"), F.max("card_dir_key").alias("card_dir_key")
     )
@@ -140,7 +140,7 @@ def upsert_latest(
     def upsert(dimension: Dimension) -> tuple[Table, DataFrame]:
         table = dimension.latest
         stored = intake.sieve(dimension.natural_key).caught(changes.read(table))
-        states = pinned(changed_states(stored, intake.rows, dimension, intake.delayed_until))
+        states = pinned(changed_states(stored, intake.rows_for(dimension), dimension, intake.delayed_until))
         overwrite_rows(changes, table, with_expiry_band(states.where("is_last"), dimension, changes.notes), intake.size)
         return table, states
 
@@ -167,6 +167,7 @@ def quarantine_refused(changes: Transaction, intake: Intake) -> None:
 
 def load_dimensions(changes: Transaction, intake: Intake) -> tuple[FactLinks, dict[Table, DataFrame]]:
     """Bring the dimensions of both models up to date. Also returns what changed in the overwrite model."""
+    intake.condense()
     links, upserted = run_together(
         changes.spark, lambda: merge_histories(changes, intake), lambda: upsert_latest(changes, intake)
     )
@@ -208,11 +209,11 @@ def _merge(
     replaced, and the versions that this closes leave them for a new closed partition, which no merge touches again.
     """
     table = dimension.history
-    entities = Sieve.of(intake.rows if through is None else through, dimension.entity, intake.size)
+    entities = Sieve.of(intake.rows_for(dimension) if through is None else through, dimension.entity, intake.size)
     if intake.legacy:
         rows, heavy = pinned(unseen_states(entities.caught(changes.read(table)), rows, dimension)), None
     else:
-        heavy = heavy_keys(intake.rows, dimension.entity, through, at_most=intake.size)
+        heavy = heavy_keys(intake.rows_for(dimension), dimension.entity, through, at_most=intake.size)
     history, last_key = entities.caught(changes.read_open(table)), _last_key(changes, dimension.key)
     shard = changes.shard_of(table, intake.size)
     merge = merge_history(history, rows, dimension, last_key, heavy, intake.delayed_until, shard)

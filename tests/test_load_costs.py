@@ -5,14 +5,15 @@ from unittest.mock import patch
 import pytest
 
 from cardmart.operators import scd2, triage
+from cardmart.operators.skew import SLICE_ROWS_SETTING
 from cardmart.plans.loading import steps
 from cardmart.plans.loading.intake import Intake
 from cardmart.plans.loading.nightly import LINE_OUTCOMES, account_for_lines
-from cardmart.schema import CLIENTS, STAGED
+from cardmart.schema import CLIENTS, DIMENSION_TABLES, STAGED
 from cardmart.sources.scratch import spilled
 from cardmart.sources.store import TableStore
 from tests.small_bank import staged
-from tests.support import frame, values
+from tests.support import frame, settings, values
 
 
 @pytest.mark.parametrize("last_night", [21, 22])
@@ -103,3 +104,18 @@ def test_a_large_batch_scans_the_stored_ids_once(spark, as_if_large):
     examined = spilled(triage.examine(rows, stored, triage.batch_sizes(rows)))
     assert values(examined.where("stored"), "trans_id") == [("98",), ("99",)]
     assert scanned.value == 500
+
+
+def test_both_models_merge_only_the_rows_that_can_change_them(spark, as_if_large, tmp_path):
+    odd = {50: {"phone": None}, 51: {"phone": None}, 100: {"terminal_city": "B"}}
+    feed = [staged(f"{n:03d}", "20", 21 + n // 40, **odd.get(n, {})) for n in range(120)]
+    condensed, whole = (TableStore(spark, str(tmp_path / name)) for name in ("condensed", "whole"))
+    with condensed.transaction() as changes, patch.object(steps, "merge_history", wraps=scd2.merge_history) as merges:
+        steps.load_dimensions(changes, intake_of(spark, feed))
+    merged = {call.args[2].name: call.args[1].count() for call in merges.call_args_list}
+    assert merged == {"terminals": 3, "clients": 3, "accounts": 3, "cards": 3}
+
+    with settings(spark, {SLICE_ROWS_SETTING: len(feed)}), whole.transaction() as changes:
+        steps.load_dimensions(changes, intake_of(spark, feed))
+    for table in DIMENSION_TABLES:
+        assert values(condensed.read(table), "*") == values(whole.read(table), "*")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.schema import Table
+from cardmart.schema import BY_TRANS_DAY, Table
 from cardmart.sources.frames import literal_frame, union_all
 
 # 2^14 buckets: a standard error of 0.8% in at most 16 kB.
@@ -15,9 +15,16 @@ SKETCH_BITS = 14
 def summarise_columns(parts: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per table and column with its counts, its lengths or range, and a sketch of its distinct values.
 
-    Columns are lined up by type, so that all the tables share one scan and one aggregate. Of a text, only its hash and
-    its length reach the aggregate.
+    Dimensions share one aggregate. Facts have far more rows and fewer columns, so each fact table gets its own.
     """
+    facts = [{table: rows} for table, rows in parts.items() if BY_TRANS_DAY in table.partitions]
+    others = {table: rows for table, rows in parts.items() if BY_TRANS_DAY not in table.partitions}
+    return union_all(_summarise_together(group) for group in (*facts, others) if group)
+
+
+def _summarise_together(parts: Mapping[Table, DataFrame]) -> DataFrame:
+    """Line columns up by type, for one scan and one aggregate. Of a text, only its hash and length reach that."""
+    first = next(iter(parts))
     types = {slot: type_ for table in parts for slot, (_, type_) in table.slots.items()}
 
     def lined_up(table: Table) -> DataFrame:
@@ -28,22 +35,25 @@ def summarise_columns(parts: Mapping[Table, DataFrame]) -> DataFrame:
 
     def summary(slot: str) -> str:
         name = " ".join(f"WHEN '{table.name}' THEN '{table.slots[slot][0]}'" for table in parts if slot in table.slots)
+        name = f"CASE table_name {name} END" if len(parts) > 1 else f"'{first.slots[slot][0]}'"
         if types[slot] == "string":
             longest, total, least, greatest = f"max({slot})", f"sum({slot})", "NULL", "NULL"
         else:
             longest, total, least, greatest = "NULL", "NULL", f"min({slot})", f"max({slot})"
         return (
-            f"struct(CASE table_name {name} END AS column_name, count(one) AS row_count, "
+            f"struct({name} AS column_name, count(one) AS row_count, "
             f"count(one) - count({slot}) AS null_count, int({longest}) AS max_length, bigint({total}) AS total_length, "
             f"string({least}) AS min_value, string({greatest}) AS max_value, "
             f"hll_sketch_agg(hash_{slot}, {SKETCH_BITS}) AS sketch)"
         )
 
-    # A row of nulls per table keeps the empty ones in the result.
-    spark = next(iter(parts.values())).sparkSession
-    every_table = literal_frame(spark, [(table.name,) for table in parts], {"table_name": "string"})
-    rows = union_all([every_table, *map(lined_up, parts)])
-    summarised = rows.groupBy("table_name").agg(F.expr(f"array({', '.join(map(summary, types))}) AS summaries"))
+    summaries = F.expr(f"array({', '.join(map(summary, types))}) AS summaries")
+    if len(parts) == 1:
+        summarised = lined_up(first).agg(F.lit(first.name).alias("table_name"), summaries)
+    else:
+        # A row of nulls per table keeps the empty ones in the result.
+        names = literal_frame(parts[first].sparkSession, [(table.name,) for table in parts], {"table_name": "string"})
+        summarised = union_all([names, *map(lined_up, parts)]).groupBy("table_name").agg(summaries)
     return summarised.selectExpr("table_name", "inline(summaries)").where("column_name IS NOT NULL")
 
 

@@ -8,14 +8,16 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from cardmart.operators.statistics import summarise_columns
 from cardmart.plans.maintenance.metadata import log_operation, refresh_profiles, refresh_statistics
 from cardmart.plans.maintenance.vacuum import compact
 from cardmart.schema import CLIENTS, FACT, NATURAL_FACT, TABLE_PROFILE
 from cardmart.sources.catalog import Publication, Version, quoted
 from cardmart.sources.periods import WarehouseFolder
 from cardmart.sources.statistics import current_statistics
+from cardmart.sources.store import conform
 from tests.small_bank import client, fact, march
-from tests.support import frame, settings
+from tests.support import frame, settings, values
 
 TABLES = (FACT, CLIENTS.history, NATURAL_FACT)
 
@@ -87,6 +89,17 @@ def test_merged_statistics_equal_those_of_analyze_table(spark, warehouse, public
         assert totals == spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Statistics'").collect()
 
 
+def test_facts_are_summarised_without_the_columns_of_other_tables(spark, capsys):
+    rows = dict(zip(TABLES, (NIGHTS[0], CLIENT_VERSIONS, [])))
+    summaries = summarise_columns({table: conform(frame(spark, table, rows[table]), table) for table in TABLES})
+    with settings(spark, {"spark.sql.debug.maxToStringFields": 1_000}):
+        summaries.explain()
+    sketches = [step.count("partial_hll_sketch_agg") for step in capsys.readouterr().out.splitlines()]
+    assert len(FACT.stored_columns) in sketches
+    expected = sorted((table.name, name, len(rows[table])) for table in TABLES for name in table.stored_columns)
+    assert values(summaries, "table_name", "column_name", "row_count") == expected
+
+
 def test_publishing_a_load_opens_no_earlier_fact_file(warehouse, publication):
     add(warehouse, FACT, NIGHTS[0])
     warehouse.publish(publication.database)
